@@ -1,0 +1,33 @@
+"""Shorthand for naming SQL expressions with keyword arguments."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def with_columns(rows: DataFrame, /, **columns: str) -> DataFrame:
+    """Add or replace columns."""
+    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """One row per group. A key is a column or an expression with ``AS``."""
+    named = (F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items())
+    return rows.groupBy(*(F.expr(key) for key in keys)).agg(*named)
+
+
+def first_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
+    """The first rows of each group, numbered from 1 in ``place``. Spark trims every group before the shuffle."""
+    return with_columns(rows, place=f"row_number() OVER ({window(keys)} ORDER BY {order})").where(f"place <= {count}")
+
+
+def with_scalars(rows: DataFrame, single_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row table, such as a global aggregate, to every row. No row gives nulls."""
+    scalars = single_row.selectExpr("struct(*)").scalar()
+    return rows.withColumn("_scalars", scalars).select("*", "_scalars.*").drop("_scalars")
+
+
+def window(keys: Sequence[str]) -> str:
+    """The PARTITION BY clause for the keys."""
+    return f"PARTITION BY {', '.join(keys)}" if keys else ""

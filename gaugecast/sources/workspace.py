@@ -1,0 +1,49 @@
+"""Working folders on the storage that all executors share."""
+
+from functools import cache
+from tempfile import TemporaryDirectory
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+SHARED_FOLDER = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the cluster names. Only a local session without one falls back on a temporary folder."""
+    named = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
+    return f"file://{_local_scratch().name}"
+
+
+def fresh_folder(spark: SparkSession, label: str) -> str:
+    """A path that no other run uses."""
+    return f"{shared_root(spark)}/gaugecast/{unique_name(label)}"
+
+
+def unique_name(label: str) -> str:
+    return f"{label}-{uuid4().hex[:12]}"
+
+
+def stage(rows: DataFrame, label: str) -> DataFrame:
+    """Compute the rows once and read them back from shared storage, where they outlive any executor."""
+    spark = rows.sparkSession
+    path = fresh_folder(spark, f"staged/{label}")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def stage_and_measure(rows: DataFrame, label: str, **aggregates: str) -> tuple[DataFrame, dict]:
+    """`stage`, and the values of some aggregates that are taken in the same pass."""
+    observation = Observation()
+    observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+    return stage(observed, label), observation.get
+
+
+@cache
+def _local_scratch() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="gaugecast-", ignore_cleanup_errors=True)
