@@ -17,6 +17,11 @@ def short_name(name: str) -> str:
                     ELSE {name} END"""
 
 
+def decoded_path(text: str) -> str:
+    """Part of a scanned file's ``_metadata`` path, without the percent escapes with which Spark reports it."""
+    return f"url_decode(replace({text}, '+', '%2B'))"
+
+
 def json_object(text: str, fields: str) -> str:
     """The text as a struct of ``fields``. Null unless it is exactly one valid JSON object whose fields fit.
 

@@ -4,6 +4,7 @@ A model row has an ``origin``, from which time counts in days, an ``intercept``,
 the slope changes, ``waves``, and the noise deviation ``sigma``. Predictions are plain Spark expressions.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -182,8 +183,11 @@ def _solve(sums: Column) -> Column:
     def solve_trend(systems: pa.Array) -> pa.Array:
         solutions = []
         for flat, n_knots in zip(batches.split_lists(systems.field(0)), systems.field(1).tolist(), strict=True):
-            weights, variance = trend.most_probable(flat.reshape(round(len(flat) ** 0.5), -1), n_knots)
-            solutions.append(np.r_[np.sqrt(variance), weights])
+            try:
+                weights, variance = trend.most_probable(flat.reshape(math.isqrt(len(flat)), -1), n_knots)
+                solutions.append(np.r_[np.sqrt(variance), weights])
+            except np.linalg.LinAlgError:
+                solutions.append(None)
         return batches.join_lists(solutions)
 
     return solve_trend.asNondeterministic()(sums)

@@ -9,6 +9,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import Array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +55,8 @@ def fit(segments: Segments, rule: SplitRule, orders: Sequence[Order]) -> DataFra
 
     def run(work: DataFrame, coefficients: str) -> DataFrame:
         dealt = segments.spread(work.drop("ts"), *candidate, "segment")
-        return dealt.withColumn("fit", _fit("y", "own_from - start", "p", "d", "q", coefficients)).select("*", "fit.*")
+        fitted = dealt.withColumn("fit", _fit("y", "own_from - start", "p", "d", "q", coefficients))
+        return fitted.selectExpr("*", "fit.*", "slice(reverse(y), 1, p + d) AS recent_values")
 
     def estimate(pieces: Segments) -> DataFrame:
         return run(pieces.rows.selectExpr("*", f"inline(array({grid})) AS (grid_pos, p, d, q)"), "array_repeat(0D, 0)")
@@ -121,33 +123,26 @@ def predict_saved(segments: Segments, models: DataFrame) -> DataFrame:
 
 
 def _fit(*arguments: str) -> Column:
-    """Estimate coefficients, unless they are given, and find the errors after the first ``history`` values."""
-
-    @F.arrow_udf("coefficients array<double>, recent_values array<double>, recent_errors array<double>, sse double")
-    def fit_arima(y: pa.Array, history: pa.Array, ps: pa.Array, ds: pa.Array, qs: pa.Array, given: pa.Array) -> pa.Array:
-        values, known, skipped = batches.split_lists(y), batches.split_lists(given), history.to_numpy()
-        lengths = np.array([len(row) for row in values])
-        fields = {name: [None] * len(values) for name in ("coefficients", "recent_values", "recent_errors", "sse")}
-        widths = (batches.padded_width(len(row)) for row in values)
-        for (p, d, q, width), rows in batches.group_rows(ps.tolist(), ds.tolist(), qs.tolist(), widths).items():
-            rows = [row for row in rows if lengths[row] > p + d + q]
-            if not rows:
-                continue
+    """Estimate coefficients, unless they are given, and sum the squared errors after the first ``history`` values."""
+
+    @F.arrow_udf("coefficients array<double>, recent_errors array<double>, sse double")
+    def fit_arima(y: Array, history: Array, ps: Array, ds: Array, qs: Array, given: Array) -> Array:
+        known, d = batches.split_lists(given), ds.to_numpy()
+        z = [np.diff(values, times) for values, times in zip(batches.split_lists(y), d, strict=True)]
+        lengths, first_own = np.array([len(row) for row in z]), np.maximum(history.to_numpy() - d, 0)
+        results = [(None, None, None)] * len(z)
+        shapes = batches.group_rows(ps.tolist(), qs.tolist(), map(batches.padded_width, lengths.tolist()))
+        for (p, q, width), rows in shapes.items():
             with np.errstate(all="ignore"):
-                z = np.diff(batches.stack(values, rows, width), d)
-                if len(known[rows[0]]):
-                    coefficients = batches.stack(known, rows, 1 + p + q)
-                else:
-                    coefficients = arma.estimate(z, lengths[rows] - d, p, q, with_mean=d == 0)
-                for row, model, errors in zip(rows, coefficients, arma.errors(z, coefficients, p), strict=True):
-                    errors = errors[: lengths[row] - d]
-                    own = errors[max(skipped[row] - d, 0) :]
-                    if np.isfinite(sse := own @ own):
-                        found = (model, values[row][::-1][: p + d].copy(), errors[::-1][:q].copy(), sse)
-                        for column, item in zip(fields.values(), found, strict=True):
-                            column[row] = item
-        *lists, sums = fields.values()
-        return pa.StructArray.from_arrays([*map(batches.join_lists, lists), pa.array(sums, pa.float64())], list(fields))
+                stacked, models = batches.stack(z, rows, width + p), batches.stack(known, rows, 1 + p + q)
+                if not len(known[rows[0]]):
+                    models = arma.estimate(stacked, lengths[rows], p, q, with_mean=d[rows] == 0)
+                for row, model, padded in zip(rows, models, arma.errors(stacked, models, p), strict=True):
+                    errors = padded[: lengths[row]]
+                    sse = np.square(errors[first_own[row] :]).sum()
+                    if lengths[row] > p + q and np.isfinite(sse):
+                        results[row] = model, errors[::-1][:q].copy(), sse
+        return batches.join_structs(results, coefficients=batches.LIST, recent_errors=batches.LIST, sse=pa.float64())
 
     return fit_arima.asNondeterministic()(*map(F.expr, arguments))
 
@@ -157,8 +152,8 @@ def _forecast(first: str, end: str) -> Column:
 
     @F.arrow_udf("array<double>")
     def forecast_arima(
-        ars: pa.Array, ds: pa.Array, mas: pa.Array, states: pa.Array, levels: pa.Array, skips: pa.Array, counts: pa.Array
-    ) -> pa.Array:
+        ars: Array, ds: Array, mas: Array, states: Array, levels: Array, skips: Array, counts: Array
+    ) -> Array:
         ar, ma, state = map(batches.split_lists, (ars, mas, states))
         level, count = levels.tolist(), counts.tolist()
         forecasts = [None] * len(count)

@@ -9,18 +9,18 @@ _MAX_STEPS = 50
 _TOLERANCE = 1e-6
 
 
-def estimate(z: np.ndarray, lengths: np.ndarray, p: int, q: int, with_mean: bool) -> np.ndarray:
+def estimate(z: np.ndarray, lengths: np.ndarray, p: int, q: int, with_mean: np.ndarray) -> np.ndarray:
     """Conditional least squares. Each row of the result is the mean, then p AR and q MA coefficients.
 
     The search starts from the best pure autoregression, so MA terms can only lower the error.
     """
     present = np.arange(z.shape[1]) < lengths[:, None]
-    shift = z[:, 0] + ((z - z[:, :1]) * present).sum(axis=1) / lengths if with_mean else np.zeros(len(z))
+    shift = (z[:, 0] + ((z - z[:, :1]) * present).sum(axis=1) / lengths) * with_mean
     z = (z - shift[:, None]) * present
     scale = np.abs(z).max(axis=1)
     scale[scale == 0] = 1
     lags = _lagged(z / scale[:, None], p)
-    signals = np.concatenate([lags[:, :1], np.full_like(lags[:, :1], with_mean), lags[:, 1:]], axis=1)
+    signals = np.insert(lags, 1, with_mean[:, None], axis=2)
 
     point = _descend(signals, present[:, p:], np.zeros((len(z), 1 + p)), p)
     if q:
@@ -33,8 +33,8 @@ def estimate(z: np.ndarray, lengths: np.ndarray, p: int, q: int, with_mean: bool
 def errors(z: np.ndarray, coefficients: np.ndarray, p: int) -> np.ndarray:
     """The one-step errors at every position. The first p have no history and count as 0."""
     lags = _lagged(z - coefficients[:, :1], p)
-    surprises = lags[:, :1] - coefficients[:, None, 1 : 1 + p] @ lags[:, 1:]
-    return np.pad(_divide(surprises, coefficients[:, 1 + p :])[:, 0], ((0, 0), (p, 0)))
+    surprises = lags[:, :, :1] - lags[:, :, 1:] @ coefficients[:, 1 : 1 + p, None]
+    return np.pad(_filter(surprises, _inverse(coefficients[:, 1 + p :], z.shape[1]))[:, :, 0], ((0, 0), (p, 0)))
 
 
 def project(ar: np.ndarray, d: int, ma: np.ndarray, state: np.ndarray, skip: int, steps: int) -> np.ndarray:
@@ -88,17 +88,19 @@ def _descend(signals: np.ndarray, scored: np.ndarray, point: np.ndarray, p: int)
 def _cross_products(signals: np.ndarray, scored: np.ndarray, point: np.ndarray, p: int) -> np.ndarray:
     """All inner products among the errors and their negated derivatives by each coordinate of the point."""
     coefficients = _coefficients(point, p)
-    ma = coefficients[:, 1 + p :]
-    terms = np.zeros((len(point), 1 + point.shape[1], signals.shape[2]))
-    terms[:, : 2 + p] = _divide(signals, ma)
+    n_rows, length, _ = signals.shape
+    passes = _inverse(coefficients[:, 1 + p :], length)
+    terms = np.zeros((n_rows, 1 + point.shape[1], length))
+    terms[:, : 2 + p] = _filter(signals, passes).swapaxes(1, 2)
     terms[:, :1] -= coefficients[:, None, : 1 + p] @ terms[:, 1 : 2 + p]
-    echo = _divide(terms[:, :1], ma)[:, 0]
-    for lag in range(1, ma.shape[1] + 1):
+    echo = _filter(terms[:, 0], passes)
+    for lag in range(1, point.shape[1] - p):
         terms[:, 1 + p + lag, lag:] = echo[:, :-lag]
     terms *= scored[:, None]
 
     # The coefficients are linear in each single coordinate, so unit differences are their exact derivatives.
-    chain = np.tile(np.eye(terms.shape[1]), (len(point), 1, 1))
+    chain = np.zeros((n_rows, terms.shape[1], terms.shape[1]))
+    chain[:, 0, 0] = 1
     chain[:, 1:, 1:] = _coefficients(point[:, None] + np.eye(point.shape[1]), p) - coefficients[:, None]
     return chain @ (terms @ terms.swapaxes(1, 2)) @ chain.swapaxes(1, 2)
 
@@ -113,29 +115,36 @@ def _coefficients(point: np.ndarray, p: int) -> np.ndarray:
     return result
 
 
-def _divide(signals: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """Run the recursion e[t] = signal[t] - ma[0] e[t-1] - ... along the last axis, in log(length) passes.
+def _inverse(ma: np.ndarray, length: int) -> list[np.ndarray]:
+    """The recursion e[t] = x[t] - ma[0] e[t-1] - ... as log(length) moving sums, with strides 1, 2, 4 and so on.
 
-    Multiplying the lag polynomial by its mirror image leaves only even lags, so each pass doubles the stride.
+    Multiplying the lag polynomial by its mirror image leaves only even lags, which is what doubles the stride.
     """
     q = ma.shape[1]
-    polynomial = np.hstack([np.ones((len(ma), 1)), ma])
-    signs = (-1.0) ** np.arange(q + 1)
-    stride = 1
-    while stride < signals.shape[2] and polynomial[:, 1:].any():
+    polynomial = np.vstack([np.ones(len(ma)), ma.T])
+    signs = (-1.0) ** np.arange(q + 1)[:, None]
+    passes = []
+    while 1 << len(passes) < length and polynomial[1:].any():
         mirror = polynomial * signs
-        source, signals = signals, signals.copy()
-        product = np.zeros((len(ma), 2 * q + 1))
-        product[:, : q + 1] = polynomial
-        for k in range(1, q + 1):
-            signals[:, :, k * stride :] += mirror[:, k, None, None] * source[:, :, : -k * stride]
-            product[:, k : k + q + 1] += mirror[:, k, None] * polynomial
-        polynomial = product[:, ::2]
-        polynomial[np.abs(polynomial) < 1e-20] = 0
+        passes.append(mirror[1:, :, None])
+        product = np.zeros((2 * q + 1, len(ma)))
+        for k in range(q + 1):
+            product[k : k + q + 1] += mirror[k] * polynomial
+        polynomial = product[::2] * (np.abs(product[::2]) > 1e-20)
+    return passes
+
+
+def _filter(signals: np.ndarray, passes: list[np.ndarray]) -> np.ndarray:
+    """Apply `_inverse` along the second axis."""
+    flat = signals.reshape(len(signals), -1).copy()
+    stride = flat.shape[1] // signals.shape[1]
+    for weights in passes:
+        for earlier in [weight * flat[:, : -k * stride] for k, weight in enumerate(weights, 1)]:
+            flat[:, flat.shape[1] - earlier.shape[1] :] += earlier
         stride *= 2
-    return signals
+    return flat.reshape(signals.shape)
 
 
 def _lagged(z: np.ndarray, p: int) -> np.ndarray:
-    """For each row, its values from position p on, at lags 0 to p."""
-    return np.stack([z[:, p - lag : z.shape[1] - lag] for lag in range(p + 1)], axis=1)
+    """For each row and position from p on, the values at lags 0 to p."""
+    return np.stack([z[:, p - lag : z.shape[1] - lag] for lag in range(p + 1)], axis=2)

@@ -7,6 +7,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+LIST = pa.list_(pa.float64())
+
 
 def split_lists(column: pa.Array) -> list[np.ndarray]:
     """Each list as a view. A null list is empty."""
@@ -15,7 +17,12 @@ def split_lists(column: pa.Array) -> list[np.ndarray]:
 
 
 def join_lists(rows: Sequence[np.ndarray | None]) -> pa.Array:
-    return pa.array(rows, pa.list_(pa.float64()))
+    return pa.array(rows, LIST)
+
+
+def join_structs(rows: Sequence[tuple], **fields: pa.DataType) -> pa.Array:
+    columns = [pa.array([row[at] for row in rows], kind) for at, kind in enumerate(fields.values())]
+    return pa.StructArray.from_arrays(columns, list(fields))
 
 
 def group_rows(*columns: Iterable) -> dict[tuple, list[int]]:

@@ -23,7 +23,7 @@ LEARNING_RATES = {
 }
 
 _EPSILON = 1e-7
-_ROWS_AT_ONCE = 256
+_BLOCK_ROWS = 48
 
 
 def windows(runs: Sequence[np.ndarray], look_back: int, horizon: int, dtype: type) -> tuple[np.ndarray, np.ndarray]:
@@ -43,9 +43,11 @@ def initial_weights(units: int, look_back: int, horizon: int, seed: int) -> np.n
 
 
 def predict(weights: np.ndarray, x: np.ndarray, horizon: int) -> np.ndarray:
+    """The outputs per window. Blocks are padded to one shape, so that equal windows are rounded alike."""
     layers = _layers(weights, x.shape[1], horizon)
-    starts = range(0, max(len(x), 1), _ROWS_AT_ONCE)
-    return np.vstack([_forward(layers, x[at : at + _ROWS_AT_ONCE])[0].T for at in starts])
+    blocks = np.zeros((len(x) // _BLOCK_ROWS + 1, _BLOCK_ROWS, x.shape[1]), x.dtype)
+    blocks.reshape(-1, x.shape[1])[: len(x)] = x
+    return np.hstack([_forward(layers, block)[0] for block in blocks]).T[: len(x)]
 
 
 def gradient(weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 """The catalog of storage blocks: their time bounds, what they cover and which of them a range selects."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.functions.aggregates import only
@@ -60,8 +60,8 @@ def check_ranges(requests: DataFrame, blocks: DataFrame) -> DataFrame:
     return with_columns(with_scalars(parse_ranges(requests), coverage(blocks)), range_status=status)
 
 
-def choose_blocks(blocks: DataFrame, start: str, end: str) -> DataFrame:
-    """The blocks that lie wholly inside a range. Raises at once if the range is malformed or not covered."""
+def inside_range(blocks: DataFrame, start: str, end: str) -> Column:
+    """The condition that a block lies wholly inside a range. Raises if the range is malformed or not covered."""
     request = blocks.sparkSession.sql("SELECT string(?) AS start_text, string(?) AS end_text", args=[start, end])
     verdict = check_ranges(request, blocks).selectExpr(
         "range_status",
@@ -73,7 +73,7 @@ def choose_blocks(blocks: DataFrame, start: str, end: str) -> DataFrame:
     status, from_ms, to_ms, available_from, available_to = verdict.first()
     if status != "ok":
         raise ValueError(f"the range {start!r} to {end!r} is {status}; blocks span {available_from} to {available_to}")
-    return blocks.where(f"min_ms >= {from_ms} AND max_ms <= {to_ms}")
+    return F.expr(f"min_ms >= {from_ms} AND max_ms <= {to_ms}")
 
 
 def blocks_per_request(requests: DataFrame, blocks: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -67,7 +67,12 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """
     if not keys:
         return with_scalars(rows, table)
-    size = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*))) + 64), 0)").first()[0]
-    if size <= broadcast_bytes(rows.sparkSession):
-        return join_on(rows, F.broadcast(table), keys, how)
-    return skew_join(rows, table, keys, how)
+    return prepare_lookup(table, keys, how)(rows)
+
+
+def prepare_lookup(table: DataFrame, keys: Sequence[str], how: str = "inner") -> Callable[[DataFrame], DataFrame]:
+    """`lookup_join` for repeated use: the table is measured only now."""
+    size = table.selectExpr("nvl(sum(octet_length(to_json(struct(*))) + 64), 0)").collect()[0][0]
+    if size <= broadcast_bytes(table.sparkSession):
+        return lambda rows: join_on(rows, F.broadcast(table), keys, how)
+    return lambda rows: skew_join(rows, table, keys, how)

@@ -5,14 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugecast.operators import blocks
 from gaugecast.operators.frames import aggregate
 from gaugecast.plans import runs
-from gaugecast.plans.common import decoder_lines, output_folder
+from gaugecast.plans.common import block_entries, decoder_lines, output_folder, run_requests
 from gaugecast.sources.dumps import without_preamble
-from gaugecast.sources.tables import read_input
 
 
 def scan_block_catalog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Download the block metadata and read it: each block's bounds and dump name, or that it is unreadable."""
-    listing = runs.download(read_input(spark, data_dir, "block_entries"), output_folder(spark, out, "catalog"))
+    listing = runs.download(block_entries(spark, data_dir), output_folder(spark, out, "catalog"))
     return blocks.block_catalog(listing)
 
 
@@ -46,8 +45,8 @@ def process_blocks_to_dumps(
 
 
 def _blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return blocks.readable_blocks(read_input(spark, data_dir, "block_entries"))
+    return blocks.readable_blocks(block_entries(spark, data_dir))
 
 
 def _range_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "run_requests").where("do_process")
+    return run_requests(spark, data_dir).where("do_process")

@@ -28,6 +28,14 @@ def output_folder(spark: SparkSession, out: str | None, job: str) -> str:
     return folder
 
 
+def block_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "block_entries")
+
+
+def run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "run_requests")
+
+
 def saved_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "metric_samples")
 

@@ -16,9 +16,9 @@ from gaugecast.operators.preparation import observations
 from gaugecast.operators.requests import extract_requests, match_chunks, validate
 from gaugecast.operators.selection import APP_PLUS_SUPPORT, WATCHED
 from gaugecast.plans import runs
-from gaugecast.plans.common import app_memory, decoder_lines, output_folder, series_chunks
+from gaugecast.plans.common import app_memory, block_entries, decoder_lines, output_folder, run_requests, series_chunks
 from gaugecast.sources import dumps
-from gaugecast.sources.tables import read_input, save
+from gaugecast.sources.tables import save
 from gaugecast.sources.workspace import stage, stage_and_measure
 
 _SELECTION = ("metric", "container_level", "pod_prefix")
@@ -27,7 +27,7 @@ _ADDS_BASELINE = f"container_level = '{APP_PLUS_SUPPORT}'"
 
 def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's first problem, or 'ok' and the stages that it would run."""
-    return validate(read_input(spark, data_dir, "run_requests")).select("request_id", "status", "stages")
+    return validate(run_requests(spark, data_dir)).select("request_id", "status", "stages")
 
 
 def run_generate_requests(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def run_generate_requests(spark: SparkSession, data_dir: str, out: str | None =
     Requests for the same metric, level and pod prefix share one extract. The saved ``requests`` table says which.
     """
     out = output_folder(spark, out, "requested-extracts")
-    requests = with_columns(extract_requests(read_input(spark, data_dir, "run_requests")), pod_prefix="nvl(pod_prefix, '')")
+    requests = with_columns(extract_requests(run_requests(spark, data_dir)), pod_prefix="nvl(pod_prefix, '')")
     extracts = aggregate(requests, _SELECTION, extract_id="min(request_id)")
     served = save(requests.select("request_id", *_SELECTION).join(extracts, list(_SELECTION)), f"{out}/requests")
 
@@ -65,10 +65,10 @@ def run_requested_stages(spark: SparkSession, data_dir: str, out: str | None = N
     the same kind of model share it. The errors are means over the request's modelled series.
     """
     out = output_folder(spark, out, "requested-runs")
-    entries = read_input(spark, data_dir, "block_entries")
+    entries = block_entries(spark, data_dir)
     blocks = stage(readable_blocks(entries), "blocks")
     checked = with_columns(
-        check_ranges(validate(read_input(spark, data_dir, "run_requests")), blocks),
+        check_ranges(validate(run_requests(spark, data_dir)), blocks),
         status="IF(status = 'ok' AND do_process, range_status, status)",
         start_ts="IF(do_process, start_ts, available_from)",
         end_ts="IF(do_process, end_ts, available_to)",

@@ -13,7 +13,7 @@ from gaugecast import metrics
 from gaugecast.functions.aggregates import list_by
 from gaugecast.models.segments import pack
 from gaugecast.models.training import FORECASTERS, Backtest, backtest, save_evaluation
-from gaugecast.operators.blocks import choose_blocks, readable_blocks
+from gaugecast.operators.blocks import inside_range, readable_blocks
 from gaugecast.operators.chunks import folder_range
 from gaugecast.operators.extraction import extract_samples
 from gaugecast.operators.features import engineer_features, feature_type_named
@@ -22,11 +22,11 @@ from gaugecast.operators.joins import lookup_join
 from gaugecast.operators.preparation import observations
 from gaugecast.operators.requests import PROBLEMS, STAGES, validate
 from gaugecast.operators.selection import WATCHED, Application, Selection
-from gaugecast.plans.common import decoder_lines, output_folder
+from gaugecast.plans.common import block_entries, decoder_lines, output_folder
 from gaugecast.sources import dumps
 from gaugecast.sources.block_store import mirror_entries, read_entries
 from gaugecast.sources.extracts import read_extract, report, save_extract, selection_tags
-from gaugecast.sources.tables import Table, read_input, save
+from gaugecast.sources.tables import Table, save
 from gaugecast.sources.workspace import unique_name
 
 # In a dump, a container's series is known by its cgroup, and its samples are ordered to the millisecond.
@@ -73,10 +73,13 @@ def run(spark: SparkSession, data_dir: str, request: Request, out: str | None =
     out = output_folder(spark, out, "run")
     index = features = result = None
     if "process" in request.stages:
-        chosen = choose_blocks(readable_blocks(read_input(spark, data_dir, "block_entries")), request.start, request.end)
-        index = process(chosen, decoder_lines(spark, data_dir), out)
-    if "download" in request.stages:
-        download(read_input(spark, data_dir, "block_entries"), out)
+        entries = block_entries(spark, data_dir)
+        inside = inside_range(readable_blocks(entries), request.start, request.end)
+        if "download" in request.stages:
+            entries = download(entries, out)
+        index = process(readable_blocks(entries).where(inside), decoder_lines(spark, data_dir), out)
+    elif "download" in request.stages:
+        download(block_entries(spark, data_dir), out)
     if "generate" in request.stages:
         lines = dumps.read_dumps(spark, request.dump_path or f"{out}/dumps")
         files = lines if request.dump_path else Table(spark, f"{out}/dump_index").read()
@@ -109,7 +112,7 @@ def check_arguments(spark: SparkSession, request: Request) -> None:
 
 
 def download(entries: DataFrame, out: str) -> DataFrame:
-    """Copy the block store's listing and metadata into a new folder tree, and list that tree."""
+    """Copy the block store's metadata into a new folder tree, and return the listing of that tree."""
     root = f"{out}/blocks/{unique_name('copy')}"
     mirror_entries(entries, root)
     return read_entries(entries.sparkSession, root)

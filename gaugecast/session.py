@@ -10,9 +10,19 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Samples compress to a few bytes each, so even small files and shuffles are worth dividing among the cores.
+# A local disk is listed faster than a job that lists it can start.
+_LOCAL_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one key that a single task is given. Larger keys are split."""
@@ -31,8 +41,6 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
     """
     options = dict(_DEFAULTS)
     if local_cores:
-        options["spark.master"] = f"local[{local_cores}]"
-        options["spark.sql.shuffle.partitions"] = str(local_cores)
-        # Samples compress to a few bytes each, so even a small file is worth splitting among the cores.
-        options["spark.sql.files.openCostInBytes"] = str(256 << 10)
+        options |= _LOCAL_DEFAULTS
+        options |= {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
     return SparkSession.builder.appName("gaugecast").config(map=options | (settings or {})).getOrCreate()

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugecast.functions.text import decoded_path
 from gaugecast.sources.files import Folder
-from gaugecast.sources.tables import decoded_path
 
 META_FILE = "meta.json"
 

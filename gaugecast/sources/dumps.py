@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gaugecast.functions.aggregates import only
-from gaugecast.functions.text import is_json_object, json_object
+from gaugecast.functions.text import decoded_path, is_json_object, json_object
 from gaugecast.functions.values import parse_sample
 from gaugecast.metrics import WORKING_LABELS
 from gaugecast.operators.frames import aggregate, with_columns
-from gaugecast.sources.tables import Table, decoded_path
+from gaugecast.sources.tables import Table
 
 log = logging.getLogger(__name__)
 

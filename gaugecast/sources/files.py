@@ -7,8 +7,7 @@ from pyspark.sql import SparkSession
 
 class Folder:
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -27,6 +26,9 @@ class Folder:
             return {}
         return {entry.getPath().getName(): entry.isDirectory() for entry in self._system.listStatus(self._path)}
 
+    def contains(self, name: str) -> bool:
+        return self._system.exists(self._path_class(self._path, name))
+
     def has_match(self, pattern: str) -> bool:
         return bool(self._system.globStatus(self._path_class(self._path, pattern)))
 

@@ -39,6 +39,7 @@ class Table:
         self.partition_by = list(partition_by)
         self._options = {"format": "parquet"} | options
         self._manifests = Folder(spark, f"{self.path}/_manifests")
+        self._known = {"number": 0, "batch": -1, "folders": []}
 
     @property
     def exists(self) -> bool:
@@ -97,11 +98,21 @@ class Table:
         """The values of the first partition column among the rows: one per folder, and none may be null."""
         return {value for (value,) in rows.selectExpr(f"string({self.partition_by[0]})").distinct().collect()}
 
+    def superseded_folders(self) -> list[str]:
+        """The version folders that the table no longer uses. A retention job may remove them while nothing writes."""
+        in_use = {folder.partition("/")[0] for folder in self._manifest()["folders"]}
+        versions = (name for name in Folder(self.spark, self.path).entries() if name.startswith("version="))
+        return sorted(f"{self.path}/{name}" for name in versions if name not in in_use)
+
     def _manifest(self) -> dict:
-        names = [name for name in self._manifests.entries() if name.endswith(".json")]
-        if not names:
-            return {"number": 0, "batch": -1, "folders": []}
-        return json.loads(self._manifests.read_text(max(names)))
+        """The newest manifest. They are numbered without gaps, so a few probes find it among any number."""
+        number, stride = self._known["number"], 1
+        while stride:
+            found = self._manifests.contains(_manifest_name(number + stride))
+            number, stride = (number + stride, 2 * stride) if found else (number, stride // 2)
+        if number > self._known["number"]:
+            self._known = json.loads(self._manifests.read_text(_manifest_name(number)))
+        return self._known
 
     def _read(self, manifest: dict, partitions: Collection[str] | None) -> DataFrame:
         schema = StructType.fromJson(manifest["schema"])
@@ -135,7 +146,8 @@ class Table:
             "options": self._options,
             "schema": rows.schema.jsonValue(),
         }
-        self._manifests.publish_text(f"{number:010d}.json", json.dumps(update))
+        self._manifests.publish_text(_manifest_name(number), json.dumps(update))
+        self._known = update
         return written.get["n"]
 
 
@@ -146,10 +158,9 @@ def save(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options
     return table.read()
 
 
-def _partition_value(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])
+def _manifest_name(number: int) -> str:
+    return f"{number:010d}.json"
 
 
-def decoded_path(text: str) -> str:
-    """SQL for part of a scanned file's ``_metadata`` path, which Spark reports with percent escapes."""
-    return f"url_decode(replace({text}, '+', '%2B'))"
+def _partition_value(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])

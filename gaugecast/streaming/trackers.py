@@ -9,7 +9,7 @@ from gaugecast.functions.times import bucket_start, seconds_between, utc_day
 from gaugecast.models import additive
 from gaugecast.operators.features import CPU_RATE
 from gaugecast.operators.frames import aggregate, first_rows, window, with_columns
-from gaugecast.operators.joins import lookup_join
+from gaugecast.operators.joins import prepare_lookup
 from gaugecast.sources.extracts import SAMPLE_PARTITIONS
 from gaugecast.sources.loading import append_lines
 from gaugecast.sources.tables import Table
@@ -153,10 +153,11 @@ class ForecastErrors:
     def __init__(self, spark: SparkSession, path: str, models: DataFrame):
         """``models`` has one usable model per ``series_id``."""
         self.table = Table(spark, f"{path}/scores", ["day"])
-        self.models = stage(models.select("series_id", "model_id", "trained_until", *additive.PARAMETERS), "models")
+        staged = stage(models.select("series_id", "model_id", "trained_until", *additive.PARAMETERS), "models")
+        self._with_model = prepare_lookup(staged, ["series_id"])
 
     def update(self, observations: DataFrame, batch: int) -> None:
-        later = lookup_join(observations, self.models, ["series_id"]).where("ts > trained_until")
+        later = self._with_model(observations).where("ts > trained_until")
         errors = with_columns(
             with_columns(additive.evaluate(later), error="y - yhat", limit=f"{additive.Z_80}D * sigma"),
             day=utc_day("ts"),

@@ -132,7 +132,8 @@ def test_arima_fit(spark, small, memory):
         if np.ptp(train) == 0:
             assert (row["ar"], row["ma"]) == (0, 0)
         z = np.diff(train)
-        without_ma = mse(one_step_errors(train, z[1:] @ z[:-1] / (z[:-1] @ z[:-1] or 1), 0), 0)
+        best_stationary_ar = np.clip(z[1:] @ z[:-1] / (z[:-1] @ z[:-1] or 1), -1, 1)
+        without_ma = mse(one_step_errors(train, best_stationary_ar, 0), 0)
         assert row["mse"] <= 1.001 * without_ma
         clearly_better.append(row["mse"] < 0.98 * without_ma)
     assert np.mean(clearly_better) >= 0.4
