@@ -10,8 +10,11 @@ def finite(value: str) -> str:
 
 
 def all_finite(values: str) -> str:
-    """True if the array exists and holds nothing but finite numbers, else false."""
-    return f"coalesce(forall({values}, number -> {finite('number')}), false)"
+    """True if the array exists and holds nothing but finite numbers, else false.
+
+    A search that fails in an array with nulls gives null, so no lambda has to visit the items.
+    """
+    return f"nvl(NOT array_contains({values}, -{INFINITY}) AND nvl(array_max({values}), 0D) < {INFINITY}, false)"
 
 
 def mib(value: str) -> str:

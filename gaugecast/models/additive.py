@@ -111,7 +111,8 @@ def evaluate(rows: DataFrame) -> DataFrame:
 
 def predict(segments: Segments, models: DataFrame, how: str = "inner") -> DataFrame:
     """Every sample with its series' model evaluated there. A 'left' join keeps the series that have no model."""
-    return evaluate(unpack_owned(segments.join(models, how).rows, [*models.columns, "n"]))
+    paired = segments.spread(segments.join(models, how).rows, *segments.keys, "segment")
+    return evaluate(unpack_owned(paired, [*models.columns, "n"]))
 
 
 def forecast_hours(models: DataFrame, hours: int) -> DataFrame:
@@ -126,12 +127,14 @@ def best_on_unseen(segments: Segments, models: DataFrame, tolerance: float = 1e-
     Errors within the relative ``tolerance`` of the lowest count as equal; the smallest ``model_id`` then wins.
     """
     keys = segments.keys
-    rivals = aggregate(models, keys, seen_until="max(trained_until)", n_candidates="count(*)")
+    rivals = aggregate(models.where(IS_USABLE), keys, seen_until="max(trained_until)", n_candidates="count(*)")
     seen = f"own_from + size(filter({owned('ts')}, at -> at <= seen_until))"
     unseen = segments.join(rivals).with_columns(first_unseen=seen).where("first_unseen < own_to")
-    paired = unseen.join_many(models.select(*keys, "model_id", *PARAMETERS), "model_id")
-    rows = evaluate(unpack_owned(paired.rows, [*paired.keys, "n_candidates", *PARAMETERS], "first_unseen"))
-    errors = stage(aggregate(rows, [*paired.keys, "n_candidates"], n_scored="count(*)", mse=mean_square("y - yhat")), "errors")
+    paired = unseen.join_many(models, "model_id").where(IS_USABLE)
+    work = paired.spread(paired.rows, "model_id", "segment")
+    candidate = [*paired.keys, "n_candidates"]
+    rows = evaluate(unpack_owned(work, [*candidate, *PARAMETERS], "first_unseen"))
+    errors = stage(aggregate(rows, candidate, n_scored="count(*)", mse=mean_square("y - yhat")), "errors")
 
     close = skew_join(errors, aggregate(errors, keys, lowest="min(mse)"), keys).where(f"mse <= lowest * (1 + {tolerance}D)")
     winners = aggregate(close, keys, winner="min(struct(model_id, n_candidates, n_scored, mse))")

@@ -115,7 +115,7 @@ def predict(segments: Segments, models: DataFrame, rule: SplitRule) -> DataFrame
 
 def predict_saved(segments: Segments, models: DataFrame) -> DataFrame:
     """For every usable ``model_id``, the samples after its ``trained_until``, with their ``step`` and forecast."""
-    paired = segments.join_many(models.select(*segments.keys, "model_id", "trained_until", *PARAMETERS), "model_id")
+    paired = segments.join_many(models, "model_id").where(IS_USABLE)
     counted = paired.with_totals(n_seen=("sum({})", f"bigint(size(filter({owned('ts')}, at -> at <= trained_until)))"))
     forecasts = counted.rows.where("own_to > n_seen").withColumn("yhat", _forecast("n_seen", "n"))
     later = unpack_owned(forecasts, [*paired.keys, "n_seen"], "n_seen", ["yhat"])

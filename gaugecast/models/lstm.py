@@ -37,6 +37,8 @@ IS_USABLE = f"coalesce(size(dense) > 0 AND {_GATES_FIT} AND {all_finite(f'concat
 
 # Shards that train one network average their weights this many times.
 _SYNCS = 5
+# Training costs far more per row than anything else, so the segments of a split series are cut again.
+_SHARDS_PER_SEGMENT = 8
 # A shared network gets up to this many shards early on, so that modest data is trained in parallel too.
 _EARLY_SHARDS = 16
 _EARLY_SHARD_SAMPLES = 8192
@@ -142,8 +144,7 @@ def predict_shared(segments: Segments, model: DataFrame, scaling: DataFrame, rul
 
 def predict_saved(segments: Segments, models: DataFrame) -> DataFrame:
     """For every usable ``model_id`` in the layout of `by_gate`, one-step predictions after its ``trained_until``."""
-    flat = models.selectExpr(*segments.keys, "model_id", "trained_until", "lo", "hi", f"{_SAVED_WEIGHTS} AS weights")
-    paired = segments.join_many(flat, "model_id")
+    paired = segments.join_many(models, "model_id").where(IS_USABLE).with_columns(weights=_SAVED_WEIGHTS)
     first_unseen = f"own_from + size(filter({owned('ts')}, at -> at <= trained_until))"
     return _predict(paired.with_columns(own_from=first_unseen).where("own_from < own_to"), Setup())
 
@@ -171,16 +172,23 @@ def _scaled(values: str) -> str:
 
 
 def _shards(scaled: Segments, rule: SplitRule, setup: Setup) -> DataFrame:
-    """Each train segment as a shard: ``runs`` of scaled values, and where its windows stand among the series'."""
-    first = f"greatest(own_from - {setup.reach}, 0)"
-    shards = scaled.where(f"own_from < {rule.train_end} AND {rule.train_end} > {setup.reach}").with_columns(
-        shard="segment",
-        n_shards=f"({rule.train_end} - 1) div {scaled.size} + 1",
-        n_windows=f"{rule.train_end} - {setup.reach}",
+    """Train as shards: ``runs`` of scaled values, and where their windows stand among those of the series.
+
+    A train that fits one segment is one shard, and so is learned in a single sequence of steps.
+    """
+    train = scaled.with_columns(n_train=rule.train_end).where(f"own_from < n_train AND n_train > {setup.reach}")
+    parts = train.with_columns(parts=f"IF(n_train > {scaled.size}, {_SHARDS_PER_SEGMENT}, 1)").rows
+    first = f"greatest(own_from + part * {scaled.size}L div parts - {setup.reach}, 0)"
+    end = f"least(own_from + (part + 1) * {scaled.size}L div parts, n_train)"
+    shards = with_columns(
+        parts.selectExpr("*", "explode(sequence(0, parts - 1)) AS part"),
+        shard="segment * parts + part",
+        n_shards=f"((n_train - 1) div {scaled.size} + 1) * parts",
+        n_windows=f"n_train - {setup.reach}",
         first_window=first,
-        runs=f"array({_scaled(held('y', first, rule.train_end))})",
+        runs=f"array({_scaled(held('y', first, end))})",
     )
-    return shards.rows.drop("ts", "y")
+    return shards.where(f"{end} - first_window > {setup.reach}").drop("ts", "y")
 
 
 def _fit(scaled: Segments, rule: SplitRule, setup: Setup, score_at: Sequence[int]) -> DataFrame:

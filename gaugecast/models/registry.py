@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.models import additive, arima
 from gaugecast.models.segments import Segments, owned
-from gaugecast.operators.frames import aggregate, first_rows, with_columns, with_scalars
+from gaugecast.operators.frames import aggregate, first_rows, with_columns
 from gaugecast.operators.joins import join_on
 from gaugecast.operators.preparation import ALL_TRAIN
 from gaugecast.sources.tables import Table
@@ -55,25 +55,25 @@ def latest(models: DataFrame) -> DataFrame:
     return first_rows(models, ["series_id"], "saved_at DESC, model_id DESC", 1).drop("place")
 
 
-def keep_usable(models: DataFrame, is_usable: str) -> tuple[DataFrame, int]:
-    """The models that can predict, and the number of others, which is also logged."""
+def count_unusable(models: DataFrame, is_usable: str) -> int:
+    """Log and return the number of models that prediction will skip, such as those of failed fits."""
     n_skipped = models.where(f"NOT {is_usable}").count()
     log.log(logging.WARNING if n_skipped else logging.INFO, "skipping %d unusable models", n_skipped)
-    return models.where(is_usable), n_skipped
+    return n_skipped
 
 
 class Registry:
     """Two tables under one folder, both partitioned by ``kind``: all ``versions``, and the ``current`` ones."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._versions = Table(spark, f"{path}/versions", ["kind"])
-        self._current = Table(spark, f"{path}/current", ["kind"])
+        self._versions = Table(spark, f"{path}/versions", ["kind"], gather=False)
+        self._current = Table(spark, f"{path}/current", ["kind"], gather=False)
 
     def upsert(self, models: Mapping[str, DataFrame]) -> None:
         """Take in models by kind. Known ids are passed over, so a batch may come twice, late, or after a stop."""
         offered = reduce(DataFrame.unionByName, (_as_versions(kind, rows) for kind, rows in models.items()))
         new = offered.join(self._versions.read(list(models)), ["kind", "model_id"], "left_anti") if self._versions.exists else offered
-        self._versions.append(new, clustered=True)
+        self._versions.append(new)
 
         newest = "max(struct(saved_at, model_id, trained_until, params))"
         series = aggregate(self._versions.read(list(models)), ["kind", "series_id"], newest=newest, n_versions="count(*)")
@@ -83,6 +83,11 @@ class Registry:
             lambda rows: first_rows(rows, ["kind", "series_id"], "n_versions DESC", 1).drop("place"),
         )
 
+    def with_new_ids(self, kind: str, rows: DataFrame) -> DataFrame:
+        """Give each row an unused ``model_id``. The ids are written down, so that a retry cannot draw others."""
+        last_id = self.versions(kind).selectExpr("max(model_id)").first()[0] if self._versions.exists else None
+        return stage(with_columns(rows, model_id=f"{(last_id or 0) + 1}L + monotonically_increasing_id()"), "numbered")
+
     def versions(self, kind: str) -> DataFrame:
         """All models of a kind, in the columns in which they came."""
         return self._versions.read([kind]).select(*IDENTITY, f"{kind}.*")
@@ -96,21 +101,15 @@ def refresh_stale(registry: Registry, segments: Segments, min_new: int, order: a
 
     Returns each series' ``action``, which is 'trained', 'kept' or, without a model, 'waiting', and its model now.
     """
-    versions = registry.versions("arima")
-    old = latest(versions).selectExpr("series_id", "struct(*) AS old")
+    old = latest(registry.versions("arima")).selectExpr("series_id", "struct(*) AS old")
     unseen = f"bigint(size(filter({owned('ts')}, at -> old IS NULL OR at > old.trained_until)))"
     counted = segments.join(old, "left").with_totals(n_new=("sum({})", unseen))
 
     fits = arima.fit(counted.where(f"n_new >= {min_new}"), ALL_TRAIN, [order]).where("ar IS NOT NULL")
     series = counted.rows.where("segment = 0").select("series_id", "n", "n_new", "old")
     outcome = join_on(series, fits.selectExpr("series_id", "struct(*) AS new"), ["series_id"], "left")
-    # Ids and times are drawn once and written down, so a retry cannot register one fit under two names.
-    stamped = with_columns(
-        with_scalars(outcome, aggregate(versions, [], last_id="nvl(max(model_id), 0)")),
-        model_id="last_id + 1 + monotonically_increasing_id()",
-        saved_at="greatest(current_timestamp(), timestamp_micros(unix_micros(old.saved_at) + 1))",
-    )
-    outcome = stage(stamped, "refreshed")
+    after_old = "greatest(current_timestamp(), timestamp_micros(unix_micros(old.saved_at) + 1))"
+    outcome = registry.with_new_ids("arima", with_columns(outcome, saved_at=after_old))
     registry.upsert({"arima": outcome.where("new IS NOT NULL").select("model_id", "saved_at", "new.*")})
 
     return outcome.selectExpr(

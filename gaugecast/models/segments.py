@@ -114,6 +114,11 @@ def pack(observations: DataFrame, keys: Sequence[str], order: Sequence[str] = TI
     return Segments(tuple(keys), rows, size, found["longest"] > size, found["n_samples"])
 
 
+def pack_merged(observations: DataFrame, order: Sequence[str] = TIME_ORDER) -> Segments:
+    """`pack` all observations as one series, whose key ``pool`` is 'all'."""
+    return pack(with_columns(observations, pool="'all'"), ["pool"], order)
+
+
 def held(array: str, first: str, end: str) -> str:
     """SQL for what a segment's array holds of the positions from ``first`` up to ``end``, history included."""
     begin = f"greatest({first}, start)"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from gaugecast.models import additive, arima, lstm
 from gaugecast.models.evaluation import MULTI_STEP, ONE_STEP, score
-from gaugecast.models.segments import Segments
+from gaugecast.models.segments import Segments, unpack_owned
 from gaugecast.operators.frames import with_columns
 from gaugecast.operators.joins import join_on
 from gaugecast.operators.preparation import ADDITIVE, CUMULATIVE, SplitRule
@@ -58,6 +58,13 @@ class Backtest:
         series = with_columns(self.segments.lengths, eligible=f"n >= {self.forecaster.min_rows}")
         return join_on(join_on(series, self.models, keys, "left"), score(self.predictions, keys, **more), keys, "left")
 
+    def aligned(self) -> DataFrame:
+        """Every sample of the modelled series with its ``split`` and, where there is one, its prediction."""
+        keys = self.segments.keys
+        actual = unpack_owned(self.segments.join(self.models.select(*keys), "left_semi").rows, [*keys, "n"])
+        paired = join_on(actual, self.predictions.select(*keys, "pos", "yhat"), [*keys, "pos"], "left")
+        return paired.selectExpr(*keys, "pos", "ts", f"{self.forecaster.rule.name_at('pos')} AS split", "y", "yhat")
+
 
 def save_models(models: DataFrame, forecaster: Forecaster, out: str) -> DataFrame:
     """Save models, tagged with their ``kind``, hyperparameters ``params`` and ``saved_at``, and read them back."""

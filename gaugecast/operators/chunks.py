@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gaugecast.functions.times import dump_bounds, dump_name, floor_div, utc_text, whole_second
+from gaugecast.functions.times import dump_bounds, dump_name, floor_div, utc_day_of_millis, utc_text, whole_second
 from gaugecast.operators.frames import aggregate, with_columns, with_scalars
 
 INTACT = "coalesce(array_size(timestamps) = array_size(sample_values), false)"
@@ -23,6 +23,17 @@ def unpack(chunks: DataFrame) -> DataFrame:
     return with_columns(timed, ts=whole_second("ts_ms"))
 
 
+def cut_at_midnight(chunks: DataFrame) -> DataFrame:
+    """The intact chunks in pieces that each lie within one UTC ``day``. Most chunks do so already and stay as they are."""
+    first, last = (utc_day_of_millis(f"{bound}(timestamps)") for bound in ("array_min", "array_max"))
+    days = f"array_distinct(transform(array_compact(timestamps), ms -> {utc_day_of_millis('ms')}))"
+    points = f"filter(arrays_zip(timestamps, sample_values), point -> {utc_day_of_millis('point.timestamps')} = day)"
+    cut = f"transform({days}, day -> struct(day, {points}.timestamps, {points}.sample_values))"
+    pieces = f"IF({first} = {last}, array(struct({first} AS day, timestamps, sample_values)), {cut})"
+    others = chunks.drop("timestamps", "sample_values").columns
+    return chunks.where(INTACT).selectExpr(*others, f"inline({pieces}) AS (day, timestamps, sample_values)")
+
+
 def pack_blocks(
     samples: DataFrame, keys: Sequence[str], labels: Sequence[str], block_millis: int = BLOCK_MILLIS
 ) -> DataFrame:

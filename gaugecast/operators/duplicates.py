@@ -19,20 +19,30 @@ def duplicated_seconds(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def duplicate_origins(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`duplicated_seconds`, with the number of chunks, cgroups and files that the samples come from."""
-    # Ordered times show a chunk's repeats side by side, so chunks can be counted without a distinct.
-    seconds = with_columns(chunks.where(INTACT), seconds=f"sort_array(transform(timestamps, ms -> {whole_second('ms')}))")
+    """`duplicated_seconds`, with the number of chunks, cgroups and files that the samples come from.
+
+    Each sample is counted once under its file and once under its cgroup, so a busy second is spread over many tasks.
+    The long names are digested while they still stand once per chunk.
+    """
+    origins = "inline(array((true, unhex(md5(file_name))), (false, unhex(md5(cgroup))))) AS (is_file, origin)"
+    seconds = f"sort_array(transform(timestamps, ms -> {whole_second('ms')})) AS seconds"
+    packed = chunks.where(INTACT).selectExpr(*keys, "file_name", "cgroup", seconds).selectExpr("*", origins)
+    # In order, a chunk's repeats stand side by side, so chunks are counted without a distinct.
     pairs = "inline(arrays_zip(seconds, array_prepend(seconds, NULL))) AS (ts, ts_before)"
-    samples = seconds.selectExpr(*keys, "cgroup", "file_name", pairs).where("ts IS NOT NULL")
-    origins = aggregate(
-        samples,
-        [*keys, "ts"],
-        extra="count(*) - 1",
+    per_origin = aggregate(
+        packed.where("origin IS NOT NULL").selectExpr("*", pairs).where("ts IS NOT NULL"),
+        [*keys, "ts", "is_file", "origin"],
+        n="count(*)",
         n_chunks="count_if(NOT ts <=> ts_before)",
-        n_cgroups="count(DISTINCT cgroup)",
-        n_files="count(DISTINCT file_name)",
     )
-    return origins.where("extra > 0")
+    return aggregate(
+        per_origin,
+        [*keys, "ts"],
+        extra=f"sum({only('is_file', 'n')}) - 1",
+        n_chunks=f"sum({only('is_file', 'n_chunks')})",
+        n_cgroups="count_if(NOT is_file)",
+        n_files="count_if(is_file)",
+    ).where("extra > 0")
 
 
 def values_by_second(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,13 +1,13 @@
 """Summary statistics of finite ``value`` columns, exact and approximate."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from gaugecast.functions.aggregates import only
 from gaugecast.functions.times import utc_day
-from gaugecast.functions.values import INFINITY
-from gaugecast.operators.frames import aggregate, window, with_columns
+from gaugecast.functions.values import INFINITY, finite
+from gaugecast.operators.frames import aggregate, window
 from gaugecast.operators.joins import join_on, lookup_join
 from gaugecast.operators.ordering import order_series
 from gaugecast.sources.workspace import stage
@@ -66,6 +66,12 @@ def describe(samples: DataFrame, keys: Sequence[str], quantiles: Mapping[str, fl
     return joined.select(*keys, "n", "mean", "std", "min_value", *quantiles, "max_value")
 
 
+def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`describe` the finite values of several columns, one ``column_name`` per row."""
+    cells = stage(rows.select(*columns), "columns").unpivot([], list(columns), "column_name", "value")
+    return describe(cells.where(finite("value")), ["column_name"])
+
+
 def describe_roughly(samples: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
     """`describe` in one scan, with quantiles that are off by at most 0.05% of the rows."""
     groups = aggregate(samples, keys, **_MOMENTS, estimates=_sketch_quantiles(quantiles.values()))
@@ -116,5 +122,5 @@ def daily_cardinality(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _sketch_quantiles(fractions) -> str:
+def _sketch_quantiles(fractions: Iterable[float]) -> str:
     return f"percentile_approx(value, array({', '.join(f'{q}D' for q in fractions)}), {_SKETCH_ACCURACY})"

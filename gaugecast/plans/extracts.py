@@ -7,6 +7,7 @@ from gaugecast.operators import features
 from gaugecast.operators.chunks import with_time_texts
 from gaugecast.operators.extraction import extract_samples, pod_baselines
 from gaugecast.operators.selection import APP_PLUS_SUPPORT, Selection, by_level, finite_samples
+from gaugecast.operators.summaries import describe_columns
 from gaugecast.plans import runs
 from gaugecast.plans.common import SERIES, decoder_lines, output_folder, saved_samples, series_chunks
 from gaugecast.plans.ingest import set_aside_damaged
@@ -61,6 +62,12 @@ def extract_app_plus_support(spark: SparkSession, data_dir: str, out: str | None
     return saved.select("chunk_id", "pod", "ts", "baseline", "value")
 
 
+def extract_all_metrics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Save the application's samples of every metric in one scan, each with its own metric's sandbox baseline added."""
+    saved = extract(series_chunks(spark, data_dir), Selection(level=APP_PLUS_SUPPORT), output_folder(spark, out, "extract"))
+    return saved.select("chunk_id", "metric", "pod", "short_name", "ts", "baseline", "value")
+
+
 def generate_memory_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """From dumps of all decoder output, save the application container's memory in MiB."""
     saved = _generate_from_all(spark, data_dir, out, metrics.MEMORY, "memory")
@@ -91,6 +98,13 @@ def pooled_cpu_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("pos", "series_id", *_DIFFERENCES, "utilization")
 
 
+def describe_cpu_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact summary statistics of the finite values in each column of the application's CPU feature table."""
+    samples = saved_samples(spark, data_dir).where(Selection(metrics.CPU_USAGE, "app").condition)
+    rows = features.cpu_utilization(samples.select(*SERIES, "ts", "value"), SERIES, ["ts", "value"])
+    return describe_columns(rows, ["value", "time_diff", "usage_diff", "utilization"])
+
+
 def cpu_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' CPU use between consecutive samples, in percent of one core. A counter reset reads negative."""
     samples = finite_samples(saved_samples(spark, data_dir), metrics.CPU_USAGE).select(*SERIES, "ts", "value")

@@ -1,21 +1,25 @@
 """Jobs that train ARIMA, additive and LSTM forecasters on the application's memory series, in MiB."""
 
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.functions.aggregates import list_by
 from gaugecast.models import additive, arima, lstm
 from gaugecast.models.evaluation import mark_best, split_mse
+from gaugecast.models.segments import pack_merged
 from gaugecast.models.training import FORECASTERS, MIN_LSTM_ROWS, MIN_ROWS, Backtest, backtest, save_evaluation, save_models
 from gaugecast.operators.frames import with_columns
 from gaugecast.operators.preparation import ADDITIVE, ALL_TRAIN, CUMULATIVE
-from gaugecast.plans.common import SERIES, app_memory_segments, output_folder
+from gaugecast.plans.common import POOLED_ORDER, SERIES, app_memory_segments, output_folder, pooled_app_memory
 from gaugecast.sources.tables import save
 
 # Where the number of epochs is ours to choose, larger steps get a short series there in few of them.
 _THOROUGH = lstm.Setup(epochs=30, learning_rate=0.01)
+_SHARED = lstm.Setup(epochs=15, learning_rate=0.003)
+
+_LATER_SCORES = ("n_valid", "n_holdout", "valid_mse", "holdout_mse")
 
 
 def train_arima(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -78,6 +82,11 @@ def train_lstm(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
     return series.select(*SERIES, "n", "eligible", "units", "optimizer", "train_mse", "valid_mse", "holdout_mse", "holdout_yhat")
 
 
+def lstm_aligned_predictions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Actual values, split names and the tuned LSTM's one-step predictions of each series on one axis, for charts."""
+    return _backtest(spark, data_dir, out, "LSTM").aligned()
+
+
 def lstm_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every LSTM size and optimizer cross-validated on each series, with the winner marked."""
     scores = lstm.score_candidates(app_memory_segments(spark, data_dir, MIN_LSTM_ROWS), ADDITIVE)
@@ -106,7 +115,7 @@ def pooled_lstm(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     """Train one LSTM on all series together, save it with each series' scaling, and predict every window, scaled."""
     out = output_folder(spark, out, "shared-lstm")
     segments = app_memory_segments(spark, data_dir, MIN_LSTM_ROWS)
-    model = save_models(lstm.fit_shared(segments, ADDITIVE, setup=lstm.Setup(epochs=15, learning_rate=0.003)), FORECASTERS["LSTM"], out)
+    model = save_models(lstm.fit_shared(segments, ADDITIVE, setup=_SHARED), FORECASTERS["LSTM"], out)
     bounds = lstm.with_scaling(segments, ADDITIVE).rows.where("segment = 0").select(*SERIES, "trained_until", "lo", "hi")
     rows = lstm.predict_shared(segments, model, save(bounds, f"{out}/scaling"), ADDITIVE)
     return rows.selectExpr(*SERIES, "pos", f"{ADDITIVE.name_at('pos')} AS split", "scaled_y AS target", "scaled_yhat AS prediction")
@@ -127,7 +136,16 @@ def compare_model_families(spark: SparkSession, data_dir: str, out: str | None =
     expected = segments.lengths.selectExpr(*SERIES, f"inline(array({entrants})) AS (model, horizon_kind)")
     complete = expected.join(scores, expected.columns, "left").fillna(0, ["n_valid", "n_holdout"])
     ranked = mark_best(complete, [*SERIES, "horizon_kind"], "valid_mse", "model != 'arima'")
-    return ranked.select(*SERIES, "model", "horizon_kind", "n_valid", "n_holdout", "valid_mse", "holdout_mse", "is_best")
+    return ranked.select(*SERIES, "model", "horizon_kind", *_LATER_SCORES, "is_best")
+
+
+def backtest_merged_containers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Tune, save and score each forecaster once, on all application containers merged into one time-ordered sequence."""
+    out = output_folder(spark, out, "merged")
+    segments = pack_merged(pooled_app_memory(spark, data_dir), POOLED_ORDER)
+    tests, scores = save_evaluation([backtest(segments, forecaster, out) for forecaster in FORECASTERS.values()], out)
+    chosen = reduce(DataFrame.union, (test.models.selectExpr("kind AS model", "params") for test in tests))
+    return chosen.join(scores, "model").select("model", "params", "horizon_kind", *_LATER_SCORES)
 
 
 def _backtest(spark: SparkSession, data_dir: str, out: str | None, model_kind: str) -> Backtest:

@@ -12,7 +12,7 @@ from gaugecast.operators.frames import aggregate
 from gaugecast.operators.selection import finite_samples
 from gaugecast.plans.common import SERIES, decoder_lines, output_folder, saved_samples, series_chunks, successive_ranges
 from gaugecast.sources import dumps
-from gaugecast.sources.extracts import SAMPLE_PARTITIONS, sample_rows
+from gaugecast.sources.extracts import sample_rows, sample_table
 from gaugecast.sources.loading import LatestValues, OutputLoader
 from gaugecast.sources.tables import Table, save
 from gaugecast.sources.workspace import stage
@@ -29,7 +29,7 @@ def dump_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_dump_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Account for every line of each decoder output, and keep the rejected ones in a quarantine with the reason."""
-    verdicts = dumps.parse_lines(decoder_lines(spark, data_dir)).selectExpr(
+    verdicts = dumps.parse_decoder_lines(decoder_lines(spark, data_dir)).selectExpr(
         "output_id",
         "block_id",
         "line_no",
@@ -44,7 +44,7 @@ def audit_dump_lines(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def flatten_labels(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Save the records with a column for every label that any of them has, and tell how each column is filled."""
-    parsed = dumps.parse_lines(dumps.without_preamble(decoder_lines(spark, data_dir)))
+    parsed = dumps.parse_decoder_lines(decoder_lines(spark, data_dir))
     records = stage(dumps.records(parsed).select("output_id", "line_no", "timestamps", "sample_values", "labels"), "records")
     Table(spark, f"{output_folder(spark, out, 'flat-labels')}/records").replace(labels.flatten(records))
     return labels.label_statistics(records)
@@ -62,8 +62,10 @@ def land_sample_table(spark: SparkSession, data_dir: str, out: str | None = None
     out = output_folder(spark, out, "sample-table")
     packed = series_chunks(spark, data_dir)
     set_aside_damaged(packed, out)
+    table = sample_table(spark, f"{out}/samples")
+    table.replace(sample_rows(packed, ["chunk_id"]))
     return aggregate(
-        save(sample_rows(packed, "chunk_id"), f"{out}/samples", SAMPLE_PARTITIONS),
+        table.read(),
         ["metric_label AS metric", "day"],
         n_samples="count(*)",
         n_finite=f"count({FINITE_VALUE})",

@@ -43,7 +43,8 @@ def run_generate_requests(spark: SparkSession, data_dir: str, out: str | None =
     wanted = served.where("request_id = extract_id").drop("request_id")
     pairs = match_chunks(series_chunks(spark, data_dir), wanted).withColumn("is_app", WATCHED.is_container)
     samples = samples_of(pairs.where(f"is_app OR NOT {_ADDS_BASELINE}"))
-    saved = save(samples.select("extract_id", *_SELECTION, "pod", "short_name", "ts", "value"), f"{out}/samples", ["extract_id"])
+    tagged = samples.select("extract_id", *_SELECTION, "pod", "short_name", "ts", "value")
+    saved = save(tagged, f"{out}/samples", ["extract_id"], gather=False)
 
     summaries = aggregate(
         saved,

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from gaugecast import metrics
 from gaugecast.functions.aggregates import list_by
-from gaugecast.models.segments import pack
+from gaugecast.models.segments import pack, pack_merged
 from gaugecast.models.training import FORECASTERS, Backtest, backtest, save_evaluation
 from gaugecast.operators.blocks import inside_range, readable_blocks
 from gaugecast.operators.chunks import folder_range
 from gaugecast.operators.extraction import extract_samples
 from gaugecast.operators.features import engineer_features, feature_type_named
-from gaugecast.operators.frames import aggregate, with_columns
+from gaugecast.operators.frames import aggregate
 from gaugecast.operators.joins import lookup_join
 from gaugecast.operators.preparation import observations
 from gaugecast.operators.requests import PROBLEMS, STAGES, validate
@@ -174,7 +174,7 @@ def train(features: DataFrame, model_kind: str, out: str, target: str = "value",
     exact_time = ["ts_ms"] if "ts_ms" in features.columns else []
     rows = observations(features, [*series, *exact_time], target)
     if pooled or not series:
-        segments = pack(with_columns(rows, pool="'all'"), ["pool"], ["ts", *exact_time, *series, "y"])
+        segments = pack_merged(rows, ["ts", *exact_time, *series, "y"])
     else:
         segments = pack(rows, series, ["ts", *exact_time, "y"])
     (result,), _ = save_evaluation([backtest(segments, FORECASTERS[model_kind], out)], out)

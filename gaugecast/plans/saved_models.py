@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.functions.values import mib
 from gaugecast.models import additive, arima, lstm
-from gaugecast.models.registry import LAYOUTS, Registry, keep_usable, latest, refresh_stale
+from gaugecast.models.registry import LAYOUTS, Registry, count_unusable, latest, refresh_stale
 from gaugecast.models.segments import Segments, pack
-from gaugecast.models.training import MIN_ROWS
+from gaugecast.models.training import FORECASTERS, MIN_ROWS, backtest
 from gaugecast.operators.joins import lookup_join
 from gaugecast.operators.preparation import observations
 from gaugecast.plans.common import SERIES, app_memory_segments, output_folder, saved_samples, successive_ranges
@@ -17,7 +17,8 @@ from gaugecast.sources.tables import read_input
 
 def arima_predict_saved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable ARIMA model's forecast across all later samples, without refitting or seeing them."""
-    models, _ = keep_usable(_models(spark, data_dir, "arima"), arima.IS_USABLE)
+    models = _models(spark, data_dir, "arima")
+    count_unusable(models, arima.IS_USABLE)
     rows = arima.predict_saved(_modelled_series(spark, data_dir, models), models)
     return rows.select("model_id", "step", *SERIES, "ts", "y", "yhat")
 
@@ -31,14 +32,15 @@ def additive_predict_saved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lstm_predict_saved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable LSTM's one-step predictions of later samples from their actual history."""
-    models, _ = keep_usable(_models(spark, data_dir, "lstm"), lstm.IS_USABLE)
+    models = _models(spark, data_dir, "lstm")
+    count_unusable(models, lstm.IS_USABLE)
     rows = lstm.predict_saved(_modelled_series(spark, data_dir, models), models)
     return rows.select("model_id", "pos", *SERIES, "ts", "y", "yhat")
 
 
 def best_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' saved additive model with the lowest error on samples that none of its models has seen."""
-    models = _models(spark, data_dir, "additive").where(additive.IS_USABLE)
+    models = _models(spark, data_dir, "additive")
     return additive.best_on_unseen(_modelled_series(spark, data_dir, models), models)
 
 
@@ -59,6 +61,17 @@ def refresh_stale_models(spark: SparkSession, data_dir: str, out: str | None = N
     return refresh_stale(registry, app_memory_segments(spark, data_dir), MIN_ROWS, (1, 1, 1))
 
 
+def register_trained_models(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Train all three forecasters on the application's memory series and make the results the store's current models."""
+    out = output_folder(spark, out, "registry")
+    registry = Registry(spark, f"{out}/registry")
+    segments = app_memory_segments(spark, data_dir)
+    trained = {forecaster.kind: backtest(segments, forecaster, out).models for forecaster in FORECASTERS.values()}
+    trained["lstm"] = lstm.by_gate(trained["lstm"])
+    registry.upsert({kind: registry.with_new_ids(kind, models) for kind, models in trained.items()})
+    return registry.current()
+
+
 def current_additive_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest(_models(spark, data_dir, "additive").where(additive.IS_USABLE))
 

@@ -40,14 +40,14 @@ def without_preamble(decoder_lines: DataFrame) -> DataFrame:
     return decoder_lines.where(f"NOT {IS_PREAMBLE}")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Give each ``line_text`` a ``verdict``: 'record', one of `REJECT_REASONS`, or 'preamble' if there is a ``line_no``.
+def parse_lines(lines: DataFrame, skip: str = "false") -> DataFrame:
+    """Give each ``line_text`` a ``verdict``: 'record', one of `REJECT_REASONS`, or 'preamble' if it meets ``skip``.
 
     A record also gets the columns of a chunk: the working labels, the whole ``labels`` map and both arrays.
     """
     # As a generator, the parse runs once per line, however many filters follow. Only misfits are read a second time.
     parsed = lines.selectExpr("*", f"explode(array({json_object('line_text', RECORD_FIELDS)})) AS record")
-    verdict = f"""CASE WHEN {IS_PREAMBLE if "line_no" in lines.columns else "false"} THEN 'preamble'
+    verdict = f"""CASE WHEN {skip} THEN 'preamble'
                        WHEN record IS NULL THEN IF({is_json_object("line_text")}, 'incomplete', 'not_json')
                        WHEN record.metric IS NULL OR record.values IS NULL OR record.timestamps IS NULL
                             OR exists(record.timestamps, ms -> ms IS NULL) THEN 'incomplete'
@@ -63,6 +63,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ).drop("record")
 
 
+def parse_decoder_lines(decoder_lines: DataFrame) -> DataFrame:
+    """`parse_lines` for the decoder's output. A few compressed files can hold much text, so they are dealt out first."""
+    cores = decoder_lines.sparkSession.sparkContext.defaultParallelism
+    if 0 < len(decoder_lines.inputFiles()) < cores:
+        decoder_lines = decoder_lines.repartition(cores, "output_id", "line_no")
+    return parse_lines(decoder_lines, skip=IS_PREAMBLE)
+
+
 def records(parsed: DataFrame) -> DataFrame:
     """The chunks among the output of `parse_lines`."""
     return parsed.where(IS_RECORD).drop("verdict", "line_text")
@@ -95,8 +103,8 @@ def sift(lines: DataFrame, path: str, keep: Column | None = None) -> ParsedDump:
         F.expr(f"min({only(IS_RECORD, 'array_min(timestamps)')}) AS first_ms"),
         F.expr(f"max({only(IS_RECORD, 'array_max(timestamps)')}) AS last_ms"),
     )
-    table = Table(lines.sparkSession, path, ["verdict"])
-    table.replace(observed, clustered=True)
+    table = Table(lines.sparkSession, path, ["verdict"], gather=False)
+    table.replace(observed)
     dump = ParsedDump(records(table.read(["record"])), **counts.get)
     log.info("%d lines are not records and were set aside in %s", dump.n_rejected, path)
     return dump

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugecast.functions.aggregates import only
-from gaugecast.functions.times import utc_day_of_millis
 from gaugecast.functions.values import finite
 from gaugecast.metrics import WORKING_LABELS
-from gaugecast.operators.chunks import unpack
+from gaugecast.operators.chunks import cut_at_midnight, unpack
 from gaugecast.operators.frames import aggregate, with_columns
 from gaugecast.operators.selection import Selection
 from gaugecast.sources.files import Folder
@@ -92,14 +91,21 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     return timed.drop("date_col", "values").withColumnRenamed("container", "short_name")
 
 
-def sample_rows(chunks: DataFrame, *origin: str) -> DataFrame:
-    """Chunks as rows of the long-term sample table, with the ``origin`` columns that say where they were found.
+def sample_table(spark: SparkSession, path: str) -> Table:
+    """The long-term sample table, partitioned by metric and day. It takes the output of `sample_rows`."""
+    return Table(spark, path, SAMPLE_PARTITIONS, gather=False)
 
-    Labels beyond the working ones stay available as JSON. Spark cannot tell an empty partition value from a missing
-    one, so ``metric_label`` repeats the metric exactly.
+
+def sample_rows(chunks: DataFrame, origin: Sequence[str], gather: bool = True) -> DataFrame:
+    """Chunks as rows of a sample table, with the ``origin`` columns that say where they were found.
+
+    ``gather`` brings each metric and day together while the chunks are still packed, which shuffles the labels once
+    per chunk instead of once per sample. Labels beyond the working ones stay available as JSON. Spark cannot tell an
+    empty partition value from a missing one, so ``metric_label`` repeats the metric exactly.
     """
     columns = [*origin, *WORKING_LABELS, "metric AS metric_label", "timestamps", "sample_values"]
     if "labels" in chunks.columns:
         others = f"map_filter(labels, (key, text) -> key NOT IN {tuple(WORKING_LABELS.values())})"
         columns.append(f"to_json({others}) AS other_labels")
-    return with_columns(unpack(chunks.selectExpr(*columns)), day=utc_day_of_millis("ts_ms")).drop("ts")
+    pieces = cut_at_midnight(chunks.selectExpr(*columns))
+    return unpack(pieces.hint("rebalance", *SAMPLE_PARTITIONS) if gather else pieces).drop("ts")

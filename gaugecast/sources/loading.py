@@ -11,18 +11,17 @@ from gaugecast.operators.joins import lookup_join
 from gaugecast.sources import dumps
 from gaugecast.sources.extracts import sample_rows
 from gaugecast.sources.tables import Table
+from gaugecast.sources.workspace import cached
 
 log = logging.getLogger(__name__)
 
 
 def append_lines(lines: DataFrame, samples: Table, quarantine: Table, batch: int) -> None:
     """Parse decoder lines once, and add their rejects to one table and then their samples to the other."""
-    parsed = dumps.parse_lines(dumps.without_preamble(lines)).persist()
-    try:
+    with cached(dumps.parse_decoder_lines(lines)) as parsed:
         n_rejected = quarantine.append(dumps.rejects(parsed), batch)
-        n_samples = samples.append(sample_rows(dumps.records(parsed), "block_id", "output_id"), batch)
-    finally:
-        parsed.unpersist()
+        rows = sample_rows(dumps.records(parsed), ["block_id", "output_id"], gather=bool(samples.partition_by))
+        n_samples = samples.append(rows, batch)
     log.info("batch %d: stored %d samples, set aside %d lines", batch, n_samples, n_rejected)
 
 
@@ -66,7 +65,7 @@ class LatestValues:
 
     def __init__(self, spark: SparkSession, path: str):
         self.samples = Table(spark, f"{path}/samples", ["day"])
-        self.quarantine = Table(spark, f"{path}/quarantine", ["load"])
+        self.quarantine = Table(spark, f"{path}/quarantine", ["load"], gather=False)
 
     def merge(self, loaded: DataFrame, name: str) -> int:
         """Merge one load, and return the number of its rows that were set aside for lack of a finite value.

@@ -32,11 +32,18 @@ class Table:
     which makes the replay of a streaming batch harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), **options: str):
-        """``options`` go to Spark's writer; ``format`` is Parquet unless given."""
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), gather: bool = True, **options: str
+    ):
+        """``options`` go to Spark's writer; ``format`` is Parquet unless given.
+
+        With ``gather``, rows are shuffled to their partitions first. That makes few files, and Spark still splits a
+        large partition among several tasks. Without it, every task writes its own file to each partition.
+        """
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.partition_by = list(partition_by)
+        self._gather = gather
         self._options = {"format": "parquet"} | options
         self._manifests = Folder(spark, f"{self.path}/_manifests")
         self._known = {"number": 0, "batch": -1, "folders": []}
@@ -57,42 +64,35 @@ class Table:
             raise FileNotFoundError(f"nothing has been saved to {self.path}")
         return self._read(manifest, partitions)
 
-    def replace(self, rows: DataFrame, *, clustered: bool = False) -> int:
-        """Make the rows the table's whole content and return their number.
-
-        ``clustered`` says that the rows of each partition are together already, which saves a shuffle.
-        """
-        return self._commit(self._manifest(), rows, [], None, clustered)
+    def replace(self, rows: DataFrame) -> int:
+        """Make the rows the table's whole content and return their number."""
+        return self._commit(self._manifest(), rows, [], None)
 
     def replace_partition(self, rows: DataFrame, value: str) -> int:
         """Make the rows the whole content of one partition and return their number."""
         manifest = self._manifest()
         others = [folder for folder in manifest["folders"] if _partition_value(folder) != value]
-        return self._commit(manifest, rows.withColumn(self.partition_by[0], F.lit(value)), others, None, True)
+        return self._commit(manifest, rows.withColumn(self.partition_by[0], F.lit(value)), others, None)
 
-    def append(self, rows: DataFrame, batch: int | None = None, *, clustered: bool = False) -> int:
+    def append(self, rows: DataFrame, batch: int | None = None) -> int:
         """Add the rows and return their number."""
         manifest = self._manifest()
         if batch is not None and batch <= manifest["batch"]:
             return 0
-        return self._commit(manifest, rows, manifest["folders"], batch, clustered)
+        return self._commit(manifest, rows, manifest["folders"], batch)
 
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None) -> None:
-        """Rewrite only the partitions that the updates touch, as ``combine`` of their old rows and the updates."""
+        """Rewrite only the partitions that the updates touch, as ``combine`` of their old rows and the updates.
+
+        The updates are evaluated twice, so cache them if they are costly.
+        """
         manifest = self._manifest()
         if batch is not None and batch <= manifest["batch"]:
             return
-        if not manifest["folders"]:
-            self._commit(manifest, combine(updates), [], batch, False)
-            return
-        updates.persist()
-        try:
-            touched = self.partitions_of(updates)
-            merged = combine(self._read(manifest, touched).unionByName(updates))
-            untouched = [folder for folder in manifest["folders"] if _partition_value(folder) not in touched]
-            self._commit(manifest, merged, untouched, batch, False)
-        finally:
-            updates.unpersist()
+        touched = self.partitions_of(updates) if manifest["folders"] else set()
+        rows = self._read(manifest, touched).unionByName(updates) if touched else updates
+        untouched = [folder for folder in manifest["folders"] if _partition_value(folder) not in touched]
+        self._commit(manifest, combine(rows), untouched, batch)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The values of the first partition column among the rows: one per folder, and none may be null."""
@@ -125,11 +125,10 @@ class Table:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         return self.spark.read.load(paths, schema=schema, basePath=self.path, **manifest["options"]).drop("version")
 
-    def _commit(self, manifest: dict, rows: DataFrame, kept: list[str], batch: int | None, clustered: bool) -> int:
+    def _commit(self, manifest: dict, rows: DataFrame, kept: list[str], batch: int | None) -> int:
         number = manifest["number"] + 1
         version = f"version=v{number}-{uuid4().hex[:8]}"
-        if self.partition_by and not clustered:
-            # Few files per partition, while Spark still splits a large partition among several tasks.
+        if self.partition_by and self._gather:
             rows = rows.hint("rebalance", *self.partition_by)
         written = Observation()
         writer = rows.observe(written, F.expr("count(*) AS n")).write
@@ -151,8 +150,8 @@ class Table:
         return written.get["n"]
 
 
-def save(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
-    """Replace the table at ``path`` with the rows and return them as read back."""
+def save(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options) -> DataFrame:
+    """Replace the `Table` at ``path`` with the rows and return them as read back."""
     table = Table(rows.sparkSession, path, partition_by, **options)
     table.replace(rows)
     return table.read()

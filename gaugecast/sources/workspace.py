@@ -1,5 +1,7 @@
 """Working folders on the storage that all executors share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from tempfile import TemporaryDirectory
 from uuid import uuid4
@@ -9,6 +11,9 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+# A staged row can hold megabytes of arrays, so row groups are kept small and their size is checked early.
+_STAGING_OPTIONS = {"parquet.block.size": str(32 << 20), "parquet.page.size.row.check.min": "4"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names. Only a local session without one falls back on a temporary folder."""
@@ -33,7 +38,7 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once and read them back from shared storage, where they outlive any executor."""
     spark = rows.sparkSession
     path = fresh_folder(spark, f"staged/{label}")
-    rows.write.parquet(path)
+    rows.write.options(**_STAGING_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -44,6 +49,15 @@ def stage_and_measure(rows: DataFrame, label: str, **aggregates: str) -> tuple[D
     return stage(observed, label), observation.get
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a few uses. Their lineage stays, so a lost executor's share is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @cache
 def _local_scratch() -> TemporaryDirectory:
     return TemporaryDirectory(prefix="gaugecast-", ignore_cleanup_errors=True)

@@ -1,6 +1,6 @@
 """What the streams keep. Each tracker takes batches through ``update`` and tells its ``result`` at any time."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,17 +10,17 @@ from gaugecast.models import additive
 from gaugecast.operators.features import CPU_RATE
 from gaugecast.operators.frames import aggregate, first_rows, window, with_columns
 from gaugecast.operators.joins import prepare_lookup
-from gaugecast.sources.extracts import SAMPLE_PARTITIONS
+from gaugecast.sources.extracts import sample_table
 from gaugecast.sources.loading import append_lines
 from gaugecast.sources.tables import Table
-from gaugecast.sources.workspace import stage
+from gaugecast.sources.workspace import cached, stage
 
 
 class DumpIngest:
     """Unpacks decoder lines into a sample table by metric and day, and keeps the bad lines in a quarantine."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.samples = Table(spark, f"{path}/samples", SAMPLE_PARTITIONS)
+        self.samples = sample_table(spark, f"{path}/samples")
         self.quarantine = Table(spark, f"{path}/quarantine")
 
     def update(self, lines: DataFrame, batch: int) -> None:
@@ -46,7 +46,7 @@ class SlidingWindows:
         )
         copies = slides.selectExpr("*", f"explode(sequence(0, {self.slides - 1})) AS age")
         started = with_columns(copies, window_start=f"timestamp_seconds(unix_seconds(slide) - age * {self.slide_seconds})")
-        self.table.merge(with_columns(started, day=utc_day("window_start")).drop("slide", "age"), self._combine, batch)
+        _fold(self.table, with_columns(started, day=utc_day("window_start")).drop("slide", "age"), self._combine, batch)
 
     def result(self) -> DataFrame:
         return self.table.read().selectExpr(*self.keys, "window_start", "n", "total / n AS mean", "peak")
@@ -72,7 +72,7 @@ class CurrentRates:
         updates = first_rows(times, ["series_id"], "ts DESC", 3).selectExpr(
             f"pmod(xxhash64(series_id), {self.buckets}) AS bucket", "series_id", "ts", "value", f"{batch}L AS batch"
         )
-        self.state.merge(updates, self._combine, batch)
+        _fold(self.state, updates, self._combine, batch)
         self.changes.append(self._rates().where(f"batch = {batch}"), batch)
 
     def result(self) -> DataFrame:
@@ -131,7 +131,7 @@ class Sessions:
 
     def update(self, rows: DataFrame, batch: int) -> None:
         slotted = with_columns(rows, slot=bucket_start("ts", self.gap_seconds), first_ts="ts", last_ts="ts", n_samples="1L")
-        self.table.merge(self._combine(with_columns(slotted, day=utc_day("slot"))), self._combine, batch)
+        _fold(self.table, self._combine(with_columns(slotted, day=utc_day("slot"))), self._combine, batch)
 
     def result(self) -> DataFrame:
         over = f"OVER ({window(self.keys)} ORDER BY slot)"
@@ -166,7 +166,7 @@ class ForecastErrors:
             n_above="int(error > limit)",
             n_below="int(error < -limit)",
         )
-        self.table.merge(self._combine(errors), self._combine, batch)
+        _fold(self.table, self._combine(errors), self._combine, batch)
 
     def result(self) -> DataFrame:
         return self.table.read().selectExpr("series_id", "day", "model_id", "n_scored", "sse / n_scored AS mse", "n_above", "n_below")
@@ -175,3 +175,8 @@ class ForecastErrors:
     def _combine(rows: DataFrame) -> DataFrame:
         sums = {name: f"sum({name})" for name in ("n_scored", "sse", "n_above", "n_below")}
         return aggregate(rows, ["day", "series_id", "model_id"], **sums)
+
+
+def _fold(table: Table, summary: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int) -> None:
+    with cached(summary):
+        table.merge(summary, combine, batch)

@@ -1,10 +1,13 @@
 import os
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
-from gaugecast.session import build_session
+from gaugecast.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
 from gaugecast.sources.workspace import SHARED_FOLDER
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +38,26 @@ def tiny(data_root) -> str:
 @pytest.fixture(scope="session")
 def small(data_root) -> str:
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd(tiny, tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), tiny)
+
+
+@pytest.fixture(scope="session")
+def cramped(spark) -> SparkSession:
+    """A session whose limits are so low that small tables take the paths meant for huge keys."""
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK, "150")
+    session.conf.set(BROADCAST_BYTES, "0")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    return session
+
+
+@pytest.fixture(scope="session")
+def pool() -> Iterator[ThreadPoolExecutor]:
+    """Small jobs mostly wait for Spark to plan them, so tests run several side by side."""
+    executor = ThreadPoolExecutor(6)
+    yield executor
+    executor.shutdown(cancel_futures=True)
