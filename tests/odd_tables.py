@@ -137,7 +137,11 @@ def run_requests(draw: random.Random) -> list[dict]:
         "data_path": [None, "", "saved"],
         **{f"do_{stage}": [False, True] for stage in ("download", "process", "generate", "train")},
     }
-    return [{"request_id": k} | {name: draw.choice(options) for name, options in choices.items()} for k in range(80)]
+    rows = [{name: draw.choice(options) for name, options in choices.items()} for _ in range(80)]
+    complete = {name: options[-1] for name, options in choices.items()} | {"pod_prefix": None}
+    rows += [complete | {"model_kind": kind} for kind in ("ARIMA", "ADDITIVE", "LSTM")]
+    rows.append(complete | {"end_text": "2024-03-06 04:00:00", "do_train": False})
+    return [row | {"request_id": k} for k, row in enumerate(rows)]
 
 
 def saved(base: dict, changes: list[dict]) -> list[dict]:
