@@ -1,22 +1,84 @@
-"""The command line for one run."""
+"""The command line: one run from blocks to forecasts, or any of the ready-made jobs."""
 
 import logging
-from argparse import ArgumentParser
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from dataclasses import fields
+from inspect import getdoc
+
+from pyspark.sql import SparkSession
 
 from gaugecast.operators.features import FEATURE_TYPES
 from gaugecast.operators.requests import MODEL_KINDS, STAGES
-from gaugecast.operators.selection import LEVELS, WATCHED, Application
+from gaugecast.operators.selection import LEVELS
+from gaugecast.plans.catalog import all_jobs, options_of
 from gaugecast.plans.runs import Request, run
-from gaugecast.session import build_session
+from gaugecast.session import APPLICATION, build_session
+from gaugecast.sources.tables import save
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("gaugecast").setLevel(logging.INFO)
+    parser = build_parser()
+    arguments = parser.parse_args(argv)
+    try:
+        arguments.command(arguments)
+    except (ValueError, FileNotFoundError) as error:
+        parser.exit(2, f"gaugecast: {error}\n")
 
 
 def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="gaugecast", description="Turn metric blocks into dumps, features and forecasts.")
+    shared = ArgumentParser(add_help=False)
+    shared.add_argument("--tables", default=".", help="the folder of input tables")
+    shared.add_argument("--out", required=True, help="the folder to save to; use it again to go on from there")
+    shared.add_argument("--local-cores", type=int, help="run on this machine rather than where spark-submit points")
+    shared.add_argument("--application", metavar="NAMESPACE,POD_PREFIX,CONTAINER", help="the workload to watch")
+
+    parser = ArgumentParser(prog="gaugecast", description="Extract, profile and forecast container metrics.")
+    commands = parser.add_subparsers(required=True)
+    stages = commands.add_parser("run", parents=[shared], help="turn blocks into dumps, features and forecasts")
+    stages.set_defaults(command=run_stages)
+    _add_run_arguments(stages)
+
+    job = commands.add_parser("job", parents=[shared], help="run a ready-made job and save its result")
+    job.set_defaults(command=run_job)
+    job.add_argument("name", help="see 'gaugecast jobs'")
+    job.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="one of the job's options")
+
+    commands.add_parser("jobs", help="list the ready-made jobs and their options").set_defaults(command=list_jobs)
+    return parser
+
+
+def run_stages(arguments: Namespace) -> None:
+    request = Request(**{field.name: getattr(arguments, field.name) for field in fields(Request)})
+    test = run(_session(arguments), arguments.tables, request, arguments.out).backtest
+    if test:
+        test.per_series().select(*test.segments.keys, "n", "params", "valid_mse", "holdout_mse").show(truncate=40)
+
+
+def run_job(arguments: Namespace) -> None:
+    job = all_jobs().get(arguments.name)
+    if job is None:
+        raise ValueError(f"unknown job {arguments.name!r}; see 'gaugecast jobs'")
+    defaults = options_of(job)
+    options = {"out": arguments.out} if "out" in defaults else {}
+    for name, _, text in (setting.partition("=") for setting in arguments.set):
+        if name not in defaults:
+            raise ValueError(f"{arguments.name} has no option {name!r}")
+        options[name] = _read_like(defaults[name], text)
+    save(job(_session(arguments), arguments.tables, **options), f"{arguments.out}/result").show(truncate=40)
+
+
+def list_jobs(_: Namespace) -> None:
+    for name, job in all_jobs().items():
+        options = (f"[{option}={default}]" for option, default in options_of(job).items() if option != "out")
+        print(name, *options)
+        print(f"    {getdoc(job).splitlines()[0]}")
+
+
+def _add_run_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("stages", nargs="+", choices=STAGES)
-    parser.add_argument("--tables", default=".", help="folder with block_entries.parquet and decoder_lines.parquet")
-    parser.add_argument("--out", required=True, help="the run's folder; use it again to go on from saved dumps")
-    parser.add_argument("--local-cores", type=int, help="run on this machine rather than where spark-submit points")
     parser.add_argument("--pooled", action="store_true", help="merge all series into one sequence")
 
     process = parser.add_argument_group("process")
@@ -29,32 +91,22 @@ def build_parser() -> ArgumentParser:
     generate.add_argument("--feature-type", choices=FEATURE_TYPES)
     generate.add_argument("--pod-prefix", help="keep only some of the application's pods")
     generate.add_argument("--dump-path", help="read this folder of JSON dumps rather than the run's own")
-    generate.add_argument(
-        "--application",
-        nargs=3,
-        metavar=("NAMESPACE", "POD_PREFIX", "CONTAINER"),
-        default=(WATCHED.namespace, WATCHED.pod_prefix, WATCHED.container),
-    )
 
     train = parser.add_argument_group("train")
     train.add_argument("--model-kind", choices=MODEL_KINDS)
     train.add_argument("--data-path", help="saved features to train on, if the run does not generate any")
     train.add_argument("--target", default="value", help="the column to forecast")
-    return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
-    options = vars(parser.parse_args(argv))
-    tables, out, cores = options.pop("tables"), options.pop("out"), options.pop("local_cores")
-    request = Request(**options | {"application": Application(*options["application"])})
+def _session(arguments: Namespace) -> SparkSession:
+    spark = build_session(arguments.local_cores)
+    if arguments.application:
+        spark.conf.set(APPLICATION, arguments.application)
+    return spark
 
-    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("gaugecast").setLevel(logging.INFO)
-    try:
-        outcome = run(build_session(cores), tables, request, out)
-    except ValueError as error:
-        parser.error(str(error))
-    if outcome.backtest:
-        keys = outcome.backtest.segments.keys
-        outcome.backtest.per_series().select(*keys, "n", "params", "valid_mse", "holdout_mse").show(truncate=40)
+
+def _read_like(default: object, text: str) -> object:
+    """An option's text as a value of the same type as its default."""
+    if isinstance(default, tuple):
+        return tuple(map(int, text.split(",")))
+    return text if default is None else type(default)(text)

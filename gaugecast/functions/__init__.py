@@ -1,4 +1,6 @@
 """Scalar building blocks.
 
-Each function takes and returns Spark SQL text, so it fits ``where``, ``selectExpr``, ``expr`` and ``spark.sql`` alike.
+Each function takes and returns Spark SQL text, so it fits ``where``, ``selectExpr``, ``expr`` and ``spark.sql`` alike,
+and a whole formula reaches the JVM in one call. Text from users or from data never goes into such a string: it is
+compared as a column value instead.
 """

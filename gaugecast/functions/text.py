@@ -7,7 +7,9 @@ CONTAINER_KIND = """CASE WHEN container IS NOT NULL THEN 'container'
                          WHEN image IS NOT NULL THEN 'support'
                          ELSE 'upperlimit' END"""
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'bad')"
+_STRICT_JSON = """map('allowSingleQuotes', 'false',
+                      'allowNonNumericNumbers', 'false',
+                      'columnNameOfCorruptRecord', 'bad')"""
 
 
 def short_name(name: str) -> str:
@@ -22,15 +24,16 @@ def decoded_path(text: str) -> str:
     return f"url_decode(replace({text}, '+', '%2B'))"
 
 
-def json_object(text: str, fields: str) -> str:
-    """The text as a struct of ``fields``. Null unless it is exactly one valid JSON object whose fields fit.
+def json_object(text: str, fields: str, result: str = "object") -> str:
+    """The text as a struct of ``fields``, or a ``result`` computed from that ``object``.
 
-    Spark stops reading after the first JSON value, so the text is parsed inside a frame whose end must be reached.
+    Null unless the text is exactly one valid JSON object whose fields fit. Spark stops reading after the first JSON
+    value, so the text is parsed inside a frame whose end must be reached.
     """
     framed = f"""concat('{{"body":[', {text}, '],"closed":true}}')"""
     parsed = f"from_json({framed}, 'body array<struct<{fields}>>, closed boolean, bad string', {_STRICT_JSON})"
-    whole = "frame.bad IS NULL AND frame.closed AND size(frame.body) = 1"
-    return f"transform(array({parsed}), frame -> IF({whole}, frame.body[0], NULL))[0]"
+    whole = "frame.bad IS NULL AND frame.closed AND size(frame.body) = 1 AND frame.body[0] IS NOT NULL"
+    return f"transform(array({parsed}), frame -> IF({whole}, transform(frame.body, object -> {result})[0], NULL))[0]"
 
 
 def is_json_object(text: str) -> str:

@@ -64,8 +64,8 @@ def dump_name(min_ms: str, max_ms: str) -> str:
 def dump_bounds(name: str) -> str:
     """The inverse of `dump_name`, as a struct of ``start`` and ``end``. Null unless both are real times."""
     start, end = (_parse(f"substring({name}, {at}, {len(_NAME_FORMAT)})", _NAME_FORMAT) for at in (1, 17))
-    return rf"""CASE WHEN {name} RLIKE r'\A{_NAME_SHAPE}-{_NAME_SHAPE}\.json\z'
-                     THEN IF({start} IS NULL OR {end} IS NULL, NULL, named_struct('start', {start}, 'end', {end})) END"""
+    bounds = f"IF({start} IS NULL OR {end} IS NULL, NULL, named_struct('start', {start}, 'end', {end}))"
+    return rf"IF({name} RLIKE r'\A{_NAME_SHAPE}-{_NAME_SHAPE}\.json\z', {bounds}, NULL)"
 
 
 def _parse(text: str, pattern: str) -> str:

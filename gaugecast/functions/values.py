@@ -9,6 +9,10 @@ def finite(value: str) -> str:
     return f"(abs({value}) < {INFINITY})"
 
 
+def finite_or_null(value: str) -> str:
+    return f"IF({finite(value)}, {value}, NULL)"
+
+
 def all_finite(values: str) -> str:
     """True if the array exists and holds nothing but finite numbers, else false.
 
@@ -17,6 +21,10 @@ def all_finite(values: str) -> str:
     return f"nvl(NOT array_contains({values}, -{INFINITY}) AND nvl(array_max({values}), 0D) < {INFINITY}, false)"
 
 
+def array_sum(values: str) -> str:
+    return f"aggregate({values}, 0D, (so_far, item) -> so_far + item)"
+
+
 def mib(value: str) -> str:
     return f"({value} / {BYTES_PER_MIB}D)"
 

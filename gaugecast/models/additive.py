@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from gaugecast.functions.aggregates import mean_square, only
 from gaugecast.functions.times import days_between
-from gaugecast.functions.values import all_finite, finite
+from gaugecast.functions.values import all_finite, array_sum, finite
 from gaugecast.models.kernels import batches, trend
-from gaugecast.models.segments import Segments, owned, sum_vectors, unpack_owned
+from gaugecast.models.segments import Segments, owned, owned_until, sum_vectors, unpack_owned
 from gaugecast.operators.frames import aggregate, with_columns
 from gaugecast.operators.joins import join_on, skew_join
 from gaugecast.operators.preparation import SplitRule
@@ -47,9 +47,18 @@ Z_80 = 1.2816
 
 PARAMETERS = ("origin", "intercept", "slope", "changepoints", "waves", "sigma")
 DESCRIPTION = "concat(array_size(changepoints), ',', array_size(waves))"
-_NUMBERS = "concat(array(intercept, slope, sigma), changepoints.at_day, changepoints.delta, waves.period_days, waves.a, waves.b)"
+_NUMBERS = """concat(array(intercept, slope, sigma), changepoints.at_day, changepoints.delta,
+                     waves.period_days, waves.a, waves.b)"""
 IS_USABLE = f"({all_finite(_NUMBERS)} AND forall(waves.period_days, period -> period > 0))"
 
+# The two parts of a model's value ``t`` days after its origin.
+_TREND = """intercept + slope * t
+            + aggregate(changepoints, 0D, (total, change) -> total + change.delta * greatest(t - change.at_day, 0D))"""
+_SEASONAL = """aggregate(waves, 0D, (total, wave) -> total + wave.a * sin(2 * pi() * t / wave.period_days)
+                                                           + wave.b * cos(2 * pi() * t / wave.period_days))"""
+
+_STACK_CELLS = 1 << 17
+
 
 def fit(segments: Segments, rule: SplitRule, cycles: Sequence[Cycle] = CYCLES) -> DataFrame:
     """One model per series with two distinct train times.
@@ -73,22 +82,7 @@ def fit(segments: Segments, rule: SplitRule, cycles: Sequence[Cycle] = CYCLES) -
         summed = join_on(pieces.where("segment = 0"), sums, segments.keys)
         whole = F.expr("struct(total AS products, size(knots) AS n_knots)")
         solved = solved.unionByName(summed.select(*shape, _solve(whole).alias("solution")))
-
-    # The solution is the noise deviation followed by the weights, all in scaled units.
-    changes = "transform(knots, (knot, k) -> struct(knot AS at_day, solution[3 + k] * scale / span AS delta))"
-    sine, cosine = (f"solution[{at} + size(knots) + 2 * k] * scale" for at in (3, 4))
-    models = with_columns(
-        solved.where(all_finite("solution")),
-        intercept="lo + solution[1] * scale",
-        slope="solution[2] * scale / span",
-        changepoints=f"filter({changes}, change -> change.delta != 0)",
-        waves=f"transform(periods, (period, k) -> struct(period AS period_days, {sine} AS a, {cosine} AS b))",
-        sigma="solution[0] * scale",
-    )
-    # If the slope goes on changing as often and as much as it did, the trend's variance after h days is drift * h^3.
-    total_change = "aggregate(changepoints.delta, 0D, (total, delta) -> total + abs(delta))"
-    drift = f"2D / 3 * pow({total_change}, 2) / greatest(size(knots), 1) / span AS drift"
-    return models.selectExpr(*segments.keys, "trained_until", *PARAMETERS, drift)
+    return _in_own_units(solved).select(*segments.keys, "trained_until", *PARAMETERS, "drift")
 
 
 def evaluate(rows: DataFrame) -> DataFrame:
@@ -96,17 +90,16 @@ def evaluate(rows: DataFrame) -> DataFrame:
 
     If the model has a ``drift``, the bounds widen after ``trained_until``.
     """
-    angle = "2 * pi() * t / wave.period_days"
-    parts = with_columns(
-        with_columns(rows, t=days_between("origin", "ts")),
-        trend="intercept + slope * t + aggregate(changepoints, 0D, (total, c) -> total + c.delta * greatest(t - c.at_day, 0D))",
-        seasonal=f"aggregate(waves, 0D, (total, wave) -> total + wave.a * sin({angle}) + wave.b * cos({angle}))",
-    )
+    parts = with_columns(with_columns(rows, t=days_between("origin", "ts")), trend=_TREND, seasonal=_SEASONAL)
     deviation = "sigma"
     if "drift" in rows.columns:
         deviation = f"sqrt(sigma * sigma + drift * pow(greatest({days_between('trained_until', 'ts')}, 0D), 3))"
-    bounds = {name: f"trend + seasonal {sign} {Z_80}D * {deviation}" for name, sign in (("yhat_lower", "-"), ("yhat_upper", "+"))}
-    return with_columns(parts, yhat="trend + seasonal", **bounds).drop("t")
+    return with_columns(
+        parts.drop("t"),
+        yhat="trend + seasonal",
+        yhat_lower=f"trend + seasonal - {Z_80}D * {deviation}",
+        yhat_upper=f"trend + seasonal + {Z_80}D * {deviation}",
+    )
 
 
 def predict(segments: Segments, models: DataFrame, how: str = "inner") -> DataFrame:
@@ -117,7 +110,7 @@ def predict(segments: Segments, models: DataFrame, how: str = "inner") -> DataFr
 
 def forecast_hours(models: DataFrame, hours: int) -> DataFrame:
     """Each model evaluated at every full hour's distance after ``trained_until``."""
-    steps = models.selectExpr("*", f"explode(sequence(1, {hours})) AS hours_ahead")
+    steps = with_columns(models, hours_ahead=f"explode(sequence(1, {hours}))")
     return evaluate(with_columns(steps, ts="timestamp_micros(unix_micros(trained_until) + hours_ahead * 3600000000L)"))
 
 
@@ -128,15 +121,15 @@ def best_on_unseen(segments: Segments, models: DataFrame, tolerance: float = 1e-
     """
     keys = segments.keys
     rivals = aggregate(models.where(IS_USABLE), keys, seen_until="max(trained_until)", n_candidates="count(*)")
-    seen = f"own_from + size(filter({owned('ts')}, at -> at <= seen_until))"
-    unseen = segments.join(rivals).with_columns(first_unseen=seen).where("first_unseen < own_to")
-    paired = unseen.join_many(models, "model_id").where(IS_USABLE)
+    divided = segments.join(rivals).with_columns(first_unseen=f"own_from + {owned_until('seen_until')}")
+    paired = divided.where("first_unseen < own_to").join_many(models, "model_id").where(IS_USABLE)
     work = paired.spread(paired.rows, "model_id", "segment")
     candidate = [*paired.keys, "n_candidates"]
     rows = evaluate(unpack_owned(work, [*candidate, *PARAMETERS], "first_unseen"))
     errors = stage(aggregate(rows, candidate, n_scored="count(*)", mse=mean_square("y - yhat")), "errors")
 
-    close = skew_join(errors, aggregate(errors, keys, lowest="min(mse)"), keys).where(f"mse <= lowest * (1 + {tolerance}D)")
+    compared = skew_join(errors, aggregate(errors, keys, lowest="min(mse)"), keys)
+    close = compared.where(f"mse <= lowest * (1 + {tolerance}D)")
     winners = aggregate(close, keys, winner="min(struct(model_id, n_candidates, n_scored, mse))")
     return winners.select(*keys, "winner.*")
 
@@ -171,26 +164,51 @@ def _layout(segments: Segments, rule: SplitRule, cycles: Sequence[Cycle]) -> Seg
     )
 
 
+def _in_own_units(solved: DataFrame) -> DataFrame:
+    """Turn each ``solution``, which has time and target scaled to at most 1, into a model. Failed ones drop out."""
+    changes = "zip_with(knots, solution.changes, (knot, size) -> struct(knot AS at_day, size * scale / span AS delta))"
+    wave = "struct(period AS period_days, solution.waves[2 * k] * scale AS a, solution.waves[2 * k + 1] * scale AS b)"
+    total_change = array_sum("transform(solution.changes, size -> abs(size) * scale / span)")
+    return with_columns(
+        solved.where(finite("solution.sigma + solution.slope")),
+        intercept="lo + solution.intercept * scale",
+        slope="solution.slope * scale / span",
+        changepoints=f"filter({changes}, change -> change.delta != 0)",
+        waves=f"transform(periods, (period, k) -> {wave})",
+        sigma="solution.sigma * scale",
+        # If the slope goes on changing as often and as much, the trend's variance after h days is drift * h^3.
+        drift=f"2D / 3 * pow({total_change}, 2) / greatest(size(knots), 1) / span",
+    )
+
+
 def _cross_products(*arguments: str) -> Column:
     @F.arrow_udf("products array<double>, n_knots int")
     def trend_products(t: pa.Array, y: pa.Array, knots: pa.Array, periods: pa.Array) -> pa.Array:
         rows = zip(*map(batches.split_lists, (t, y, knots, periods)), strict=True)
         products = batches.join_lists([trend.cross_products(*row).ravel() for row in rows])
-        return pa.StructArray.from_arrays([products, knots.value_lengths()], ["products", "n_knots"])
+        return batches.join_structs(products=products, n_knots=knots.value_lengths())
 
     return trend_products.asNondeterministic()(*map(F.expr, arguments))
 
 
 def _solve(sums: Column) -> Column:
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("intercept double, slope double, changes array<double>, waves array<double>, sigma double")
     def solve_trend(systems: pa.Array) -> pa.Array:
-        solutions = []
-        for flat, n_knots in zip(batches.split_lists(systems.field(0)), systems.field(1).tolist(), strict=True):
-            try:
-                weights, variance = trend.most_probable(flat.reshape(math.isqrt(len(flat)), -1), n_knots)
-                solutions.append(np.r_[np.sqrt(variance), weights])
-            except np.linalg.LinAlgError:
-                solutions.append(None)
-        return batches.join_lists(solutions)
+        products, n_knots = batches.split_lists(systems.field("products")), systems.field("n_knots").tolist()
+        intercept, slope, sigma = np.zeros((3, len(products)))
+        changes, waves = [None] * len(products), [None] * len(products)
+        for (cells, k), rows in batches.stacks(map(len, products), n_knots, cells=_STACK_CELLS):
+            squares = batches.stack(products, rows, cells).reshape(len(rows), math.isqrt(cells), -1)
+            weights, variance = trend.most_probable(squares, k)
+            intercept[rows], slope[rows], sigma[rows] = weights[:, 0], weights[:, 1], np.sqrt(variance)
+            for row, own in zip(rows, weights, strict=True):
+                changes[row], waves[row] = own[2 : 2 + k], own[2 + k :]
+        return batches.join_structs(
+            intercept=pa.array(intercept),
+            slope=pa.array(slope),
+            changes=batches.join_lists(changes),
+            waves=batches.join_lists(waves),
+            sigma=pa.array(sigma),
+        )
 
     return solve_trend.asNondeterministic()(sums)

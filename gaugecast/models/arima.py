@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.functions.aggregates import list_by, only
-from gaugecast.functions.values import all_finite, finite
+from gaugecast.functions.values import all_finite, array_sum, finite
 from gaugecast.models.evaluation import mark_best
 from gaugecast.models.kernels import arma, batches
-from gaugecast.models.segments import Segments, average_vectors, held, owned, unpack_owned
+from gaugecast.models.segments import Segments, average_vectors, held, owned, owned_until, unpack_owned
 from gaugecast.operators.frames import aggregate, with_columns
 from gaugecast.operators.preparation import SplitRule
-from gaugecast.sources.workspace import stage
 
 Order = tuple[int, int, int]
 
@@ -34,63 +33,32 @@ IS_USABLE = f"""coalesce(d IN (0, 1) AND {finite("center")} AND {" AND ".join(ma
 
 _ORDER_COLUMNS = ("grid_pos", "p", "d", "q")
 _FIT_COLUMNS = ("n_train", "trained_until", "center", "ar", "ma", "recent_values", "recent_errors", "mse")
+_STACK_CELLS = 1 << 16
 
 
 def fit(segments: Segments, rule: SplitRule, orders: Sequence[Order]) -> DataFrame:
     """One model per series and order, fitted to train by conditional least squares, with its one-step ``mse``.
 
-    There is a mean only when d is 0. A failed fit has null coefficients. When train spans several segments, each is
-    fitted alone and the coefficients are averaged (Zhang, Duchi and Wainwright, 2013); a second pass then finds the
-    errors under that average.
+    There is a mean only when d is 0. A failed fit has null coefficients.
     """
-    if not orders or any(len(order) != 3 or min(order) < 0 for order in orders):
-        raise ValueError("an ARIMA order is three numbers (p, d, q), none negative")
-    grid = ", ".join(f"({at}, {p}, {d}, {q})" for at, (p, d, q) in enumerate(orders))
-    candidate = [*segments.keys, *_ORDER_COLUMNS]
-    train = segments.where(f"own_from < {rule.train_end}").with_columns(
-        n_train=rule.train_end,
-        trained_until=f"array_max({owned('ts', end=rule.train_end)})",
-        y=held("y", "0", rule.train_end),
-    )
-
-    def run(work: DataFrame, coefficients: str) -> DataFrame:
-        dealt = segments.spread(work.drop("ts"), *candidate, "segment")
-        fitted = dealt.withColumn("fit", _fit("y", "own_from - start", "p", "d", "q", coefficients))
-        return fitted.selectExpr("*", "fit.*", "slice(reverse(y), 1, p + d) AS recent_values")
-
-    def estimate(pieces: Segments) -> DataFrame:
-        return run(pieces.rows.selectExpr("*", f"inline(array({grid})) AS (grid_pos, p, d, q)"), "array_repeat(0D, 0)")
-
-    results = ["n_train", "trained_until", "coefficients", "recent_values", "recent_errors", "sse"]
-    fits = estimate(train.where(f"n_train <= {segments.size}")).select(*candidate, *results)
-    if segments.any_split:
-        long = train.where(f"n_train > {segments.size}")
-        averaged = average_vectors(estimate(long), candidate, "coefficients", "least(own_to, n_train) - own_from")
-        replayed = run(long.join(stage(averaged, "averages")).rows, "average")
-        latest = {name: f"max_by({name}, segment)" for name in results[:-1]}
-        fits = fits.unionByName(aggregate(replayed, candidate, **latest, sse="sum(sse)"))
-
-    models = with_columns(
-        fits,
-        center="coefficients[0]",
-        ar="slice(coefficients, 2, p)",
-        ma="slice(coefficients, 2 + p, q)",
-        mse="try_divide(sse, n_train - d - p)",
-    )
-    return models.select(*candidate, *_FIT_COLUMNS)
+    models = _beside_models(segments, rule, orders).where("segment = 0")
+    return models.select(*segments.keys, *_ORDER_COLUMNS, *_FIT_COLUMNS)
 
 
 def score_orders(segments: Segments, rule: SplitRule, orders: Sequence[Order] = GRID) -> DataFrame:
     """`fit`, plus each model's forecast across the valid split, its ``valid_mse`` and whether it ``is_best``."""
-    valid = segments.where(f"own_to > {rule.train_end} AND own_from < {rule.valid_end}")
-    paired = valid.with_columns(actual=owned("y", rule.train_end, rule.valid_end)).join(fit(segments, rule, orders)).rows
-    squares = "aggregate(zip_with(actual, yhat, (a, b) -> (a - b) * (a - b)), 0D, (total, square) -> total + square)"
+    first, end = rule.train_end, rule.valid_end
+    valid = _beside_models(segments, rule, orders).where(f"own_to > {first} AND own_from < {end}")
+    pieces = with_columns(
+        valid.withColumn("yhat", _forecast(first, end)),
+        sse=array_sum(f"zip_with({owned('y', first, end)}, yhat, (a, b) -> (a - b) * (a - b))"),
+    )
     scored = aggregate(
-        paired.withColumn("yhat", _forecast(rule.train_end, rule.valid_end)),
+        pieces,
         [*segments.keys, *_ORDER_COLUMNS],
         model=f"first(struct({', '.join(_FIT_COLUMNS)}))",
         valid_yhat=f"flatten({list_by('segment', 'yhat')})",
-        valid_mse=f"try_divide(sum({squares}), sum(size(actual)))",
+        valid_mse="try_divide(sum(sse), sum(array_size(yhat)))",
     )
     blanked = {name: only(finite("valid_mse"), name) for name in ("model", "valid_yhat", "valid_mse")}
     candidates = with_columns(scored, **blanked).select("*", "model.*").drop("model")
@@ -99,7 +67,8 @@ def score_orders(segments: Segments, rule: SplitRule, orders: Sequence[Order] =
 
 def tune(segments: Segments, rule: SplitRule, orders: Sequence[Order] = GRID) -> DataFrame:
     """Each series' best model. A series for which every order fails has none."""
-    return score_orders(segments, rule, orders).where("is_best").select(*segments.keys, "trained_until", "p", "q", *PARAMETERS)
+    winners = score_orders(segments, rule, orders).where("is_best")
+    return winners.select(*segments.keys, "trained_until", "p", "q", *PARAMETERS)
 
 
 def predict(segments: Segments, models: DataFrame, rule: SplitRule) -> DataFrame:
@@ -116,35 +85,77 @@ def predict(segments: Segments, models: DataFrame, rule: SplitRule) -> DataFrame
 def predict_saved(segments: Segments, models: DataFrame) -> DataFrame:
     """For every usable ``model_id``, the samples after its ``trained_until``, with their ``step`` and forecast."""
     paired = segments.join_many(models, "model_id").where(IS_USABLE)
-    counted = paired.with_totals(n_seen=("sum({})", f"bigint(size(filter({owned('ts')}, at -> at <= trained_until)))"))
+    counted = paired.with_totals(n_seen=("sum({})", owned_until("trained_until")))
     forecasts = counted.rows.where("own_to > n_seen").withColumn("yhat", _forecast("n_seen", "n"))
     later = unpack_owned(forecasts, [*paired.keys, "n_seen"], "n_seen", ["yhat"])
     return with_columns(later, step="pos - n_seen + 1").drop("n_seen")
 
 
-def _fit(*arguments: str) -> Column:
-    """Estimate coefficients, unless they are given, and sum the squared errors after the first ``history`` values."""
+def _beside_models(segments: Segments, rule: SplitRule, orders: Sequence[Order]) -> DataFrame:
+    """Each segment once per order, with its series' model of that order. A whole series needs no join for this."""
+    if not orders or any(len(order) != 3 or min(order) < 0 for order in orders):
+        raise ValueError("an ARIMA order is three numbers (p, d, q), none negative")
+    grid = [dict(zip(_ORDER_COLUMNS, (at, *order), strict=True)) for at, order in enumerate(orders)]
+    trainable = segments.with_columns(n_train=rule.train_end).where("n_train > 0")
+    rows = _fit_segments(segments.fan_out(trainable.whole.rows, grid, *segments.keys))
+    if segments.any_split:
+        rows = rows.unionByName(trainable.split.join(_fit_split_series(trainable.split, grid)).rows)
+    return with_columns(
+        rows,
+        center="coefficients[0]",
+        ar="slice(coefficients, 2, p)",
+        ma="slice(coefficients, 2 + p, q)",
+        mse="try_divide(sse, n_train - d - p)",
+    )
+
+
+def _fit_split_series(segments: Segments, grid: Sequence[dict]) -> DataFrame:
+    """Fit each segment of train alone and average the coefficients (Zhang, Duchi and Wainwright, 2013).
+
+    A second pass then finds the errors under that average, and the last segment gives the state to forecast from.
+    """
+    candidate = [*segments.keys, *_ORDER_COLUMNS]
+    train = segments.where("own_from < n_train")
+    estimates = _fit_segments(segments.fan_out(train.rows, grid, *segments.keys, "segment"))
+    averages = average_vectors(estimates, candidate, "coefficients", "least(own_to, n_train) - own_from")
+    replayed = _fit_segments(train.join(averages).rows, coefficients="average")
+    state = ("trained_until", "coefficients", "recent_values", "recent_errors")
+    return aggregate(replayed, candidate, **{name: f"max_by({name}, segment)" for name in state}, sse="sum(sse)")
+
+
+def _fit_segments(rows: DataFrame, coefficients: str = "array_repeat(0D, 0)") -> DataFrame:
+    """Estimate ``coefficients``, unless they are given, and add each segment's train ``sse`` and final state."""
 
     @F.arrow_udf("coefficients array<double>, recent_errors array<double>, sse double")
     def fit_arima(y: Array, history: Array, ps: Array, ds: Array, qs: Array, given: Array) -> Array:
         known, d = batches.split_lists(given), ds.to_numpy()
         z = [np.diff(values, times) for values, times in zip(batches.split_lists(y), d, strict=True)]
         lengths, first_own = np.array([len(row) for row in z]), np.maximum(history.to_numpy() - d, 0)
-        results = [(None, None, None)] * len(z)
-        shapes = batches.group_rows(ps.tolist(), qs.tolist(), map(batches.padded_width, lengths.tolist()))
-        for (p, q, width), rows in shapes.items():
+        found, recent, sums = ([None] * len(z) for _ in range(3))
+        widths = map(batches.padded_width, lengths.tolist())
+        for (width, p, q), chosen in batches.stacks(widths, ps.tolist(), qs.tolist(), cells=_STACK_CELLS):
+            stacked, models = batches.stack(z, chosen, width + p), batches.stack(known, chosen, 1 + p + q)
             with np.errstate(all="ignore"):
-                stacked, models = batches.stack(z, rows, width + p), batches.stack(known, rows, 1 + p + q)
-                if not len(known[rows[0]]):
-                    models = arma.estimate(stacked, lengths[rows], p, q, with_mean=d[rows] == 0)
-                for row, model, padded in zip(rows, models, arma.errors(stacked, models, p), strict=True):
+                if not len(known[chosen[0]]):
+                    models = arma.estimate(stacked, lengths[chosen], p, q, with_mean=d[chosen] == 0)
+                for row, model, padded in zip(chosen, models, arma.errors(stacked, models, p), strict=True):
                     errors = padded[: lengths[row]]
                     sse = np.square(errors[first_own[row] :]).sum()
                     if lengths[row] > p + q and np.isfinite(sse):
-                        results[row] = model, errors[::-1][:q].copy(), sse
-        return batches.join_structs(results, coefficients=batches.LIST, recent_errors=batches.LIST, sse=pa.float64())
-
-    return fit_arima.asNondeterministic()(*map(F.expr, arguments))
+                        found[row], recent[row], sums[row] = model, errors[::-1][:q].copy(), sse
+        return batches.join_structs(
+            coefficients=batches.join_lists(found),
+            recent_errors=batches.join_lists(recent),
+            sse=pa.array(sums, pa.float64()),
+        )
+
+    train = held("y", "0", "n_train")
+    arguments = map(F.expr, (train, "own_from - start", "p", "d", "q", coefficients))
+    return with_columns(
+        rows.withColumn("fit", fit_arima.asNondeterministic()(*arguments)).select("*", "fit.*").drop("fit"),
+        trained_until="ts[int(least(own_to, n_train) - start) - 1]",
+        recent_values=f"reverse({held('y', 'n_train - p - d', 'n_train')})",
+    )
 
 
 def _forecast(first: str, end: str) -> Column:
@@ -157,17 +168,19 @@ def _forecast(first: str, end: str) -> Column:
         ar, ma, state = map(batches.split_lists, (ars, mas, states))
         level, count = levels.tolist(), counts.tolist()
         forecasts = [None] * len(count)
-        shapes = map(len, ar), ds.tolist(), map(len, ma), skips.tolist(), map(batches.padded_width, count)
-        for (p, d, q, skip, width), rows in batches.group_rows(*shapes).items():
-            stacked = batches.stack(ar, rows, p), d, batches.stack(ma, rows, q), batches.stack(state, rows, p + d + q)
+        shapes = map(batches.padded_width, count), map(len, ar), ds.tolist(), map(len, ma), skips.tolist()
+        for (width, p, d, q, skip), chosen in batches.stacks(*shapes, cells=_STACK_CELLS):
+            model = batches.stack(ar, chosen, p), d, batches.stack(ma, chosen, q)
             with np.errstate(all="ignore"):
-                for row, path in zip(rows, arma.project(*stacked, skip, width), strict=True):
+                paths = arma.project(*model, batches.stack(state, chosen, p + d + q), skip, width)
+                for row, path in zip(chosen, paths, strict=True):
                     forecasts[row] = None if level[row] is None else level[row] + path[: count[row]]
         return batches.join_lists(forecasts)
 
     # A differenced model does not depend on the level, so any level serves; the last value loses the least precision.
-    level = "IF(d = 0, center, get(recent_values, 0))"
-    state = f"concat(transform(slice(recent_values, 1, size(ar) + d), v -> v - {level}), slice(recent_errors, 1, size(ma)))"
+    level = only("ar IS NOT NULL", "IF(d = 0, center, get(recent_values, 0))")
+    deviations = f"transform(slice(recent_values, 1, array_size(ar) + d), value -> value - {level})"
+    state = f"concat({deviations}, slice(recent_errors, 1, array_size(ma)))"
     begin = f"greatest({first}, own_from)"
-    arguments = "ar", "d", "ma", state, level, f"{begin} - {first}", f"greatest(least({end}, own_to) - {begin}, 0)"
-    return forecast_arima.asNondeterministic()(*map(F.expr, arguments))
+    skip, count = f"{begin} - {first}", f"greatest(least({end}, own_to) - {begin}, 0)"
+    return forecast_arima.asNondeterministic()(*map(F.expr, ("ar", "d", "ma", state, level, skip, count)))

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gaugecast.functions.aggregates import mean_square, only
-from gaugecast.functions.values import finite
+from gaugecast.functions.aggregates import mean_square
+from gaugecast.functions.values import finite_or_null
 from gaugecast.operators.frames import aggregate, window, with_columns
 
 SPLITS = ("train", "valid", "holdout")
@@ -17,8 +17,7 @@ MULTI_STEP = "multi_step"
 
 def split_mse(split: str, prediction: str = "yhat") -> str:
     """The aggregate for the mean squared error over one split; null unless it is finite."""
-    mse = mean_square(f"y - {prediction}", f"split = '{split}'")
-    return only(finite(mse), mse)
+    return finite_or_null(mean_square(f"y - {prediction}", f"split = '{split}'"))
 
 
 def score(predictions: DataFrame, keys: Sequence[str], **more: str) -> DataFrame:
@@ -29,6 +28,6 @@ def score(predictions: DataFrame, keys: Sequence[str], **more: str) -> DataFrame
 
 def mark_best(candidates: DataFrame, keys: Sequence[str], error: str, tie_break: str) -> DataFrame:
     """Add ``is_best``, true for the lowest error among each group's few candidates. A failed one never wins."""
-    usable = only(finite(error), error)
+    usable = finite_or_null(error)
     place = f"row_number() OVER ({window(keys)} ORDER BY {usable} NULLS LAST, {tie_break})"
     return with_columns(candidates, is_best=f"{place} = 1 AND {usable} IS NOT NULL")

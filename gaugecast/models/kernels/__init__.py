@@ -1,6 +1,7 @@
 """The arithmetic that tasks do on one segment, or on a stack of them.
 
 These modules travel inside the functions that use them, so executors need NumPy and Arrow but not this package.
+Those functions are declared nondeterministic only to keep Spark from running a costly one twice for the same row.
 """
 
 import sys

@@ -1,41 +1,36 @@
-"""Between Arrow list columns and NumPy."""
+"""Between Arrow list columns and stacks of NumPy rows."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 
-LIST = pa.list_(pa.float64())
 
+def split_lists(column: pa.Array) -> list:
+    """Each list of numbers as a view, or each list of such lists as a list of views. A null list is empty."""
+    items = column.values
+    items = split_lists(items) if pa.types.is_nested(items.type) else items.to_numpy(zero_copy_only=False)
+    return [items[start:end] for start, end in pairwise(column.offsets.to_numpy().tolist())]
 
-def split_lists(column: pa.Array) -> list[np.ndarray]:
-    """Each list as a view. A null list is empty."""
-    values = column.values.to_numpy(zero_copy_only=False)
-    return [values[start:end] for start, end in pairwise(column.offsets.to_numpy().tolist())]
 
+def join_lists(rows: Sequence) -> pa.Array:
+    return pa.array(rows, pa.list_(pa.float64()))
 
-def join_lists(rows: Sequence[np.ndarray | None]) -> pa.Array:
-    return pa.array(rows, LIST)
 
+def join_structs(**fields: pa.Array) -> pa.Array:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-def join_structs(rows: Sequence[tuple], **fields: pa.DataType) -> pa.Array:
-    columns = [pa.array([row[at] for row in rows], kind) for at, kind in enumerate(fields.values())]
-    return pa.StructArray.from_arrays(columns, list(fields))
 
-
-def group_rows(*columns: Iterable) -> dict[tuple, list[int]]:
-    """The row numbers for each combination of values."""
+def stacks(widths: Iterable[int], *traits: Iterable, cells: int) -> Iterator[tuple[tuple, list[int]]]:
+    """Rows of equal width and traits, as those values and the row numbers, in groups of about so many ``cells``."""
     groups = defaultdict(list)
-    for row, key in enumerate(zip(*columns, strict=True)):
-        groups[key].append(row)
-    return groups
-
-
-def padded_width(length: int) -> int:
-    """The width at which a row is stacked with others. It depends on that row alone, and so does the row's result."""
-    return max(64, 1 << (length - 1).bit_length())
+    for row, shape in enumerate(zip(widths, *traits, strict=True)):
+        groups[shape].append(row)
+    for shape, rows in groups.items():
+        for part in batched(rows, max(1, cells // shape[0])):
+            yield shape, list(part)
 
 
 def stack(rows: Sequence[np.ndarray], chosen: Sequence[int], width: int) -> np.ndarray:
@@ -44,3 +39,11 @@ def stack(rows: Sequence[np.ndarray], chosen: Sequence[int], width: int) -> np.n
     for line, row in zip(matrix, chosen, strict=True):
         line[: len(rows[row])] = rows[row][:width]
     return matrix
+
+
+def padded_width(length: int, step: int | None = None) -> int:
+    """The width at which a row is stacked: a multiple of ``step``, or else a power of two.
+
+    It depends on that row alone, and so does the row's result.
+    """
+    return length + -length % step if step else max(64, 1 << (length - 1).bit_length())

@@ -3,9 +3,13 @@
 From a zero state the forget gate and the recurrent weights have no effect, so they are left out. The weights are one
 vector: the input, cell and output gates, each with a row of inputs and a bias per unit, then a row of unit weights per
 output, then the output biases.
+
+Every function works on a stack of independent networks along the first axis, which share only the cost of the calls.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
@@ -23,18 +27,40 @@ LEARNING_RATES = {
 }
 
 _EPSILON = 1e-7
-_BLOCK_ROWS = 48
+_WINDOWS_AT_ONCE = 192
+
+
+class Windows(NamedTuple):
+    """Per network and slot: inputs ``x`` with a final 1 for the biases, targets ``y``, and if it is ``used``."""
+
+    x: np.ndarray
+    y: np.ndarray
+    used: np.ndarray
+
 
+def count_windows(runs: Sequence[np.ndarray], length: int) -> int:
+    return sum(max(len(run) - length + 1, 0) for run in runs)
 
-def windows(runs: Sequence[np.ndarray], look_back: int, horizon: int, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """The inputs, followed by a 1 for the biases, and the targets of every window inside one of the runs."""
-    offsets = np.arange(look_back + horizon)
-    table = np.vstack([run[np.arange(max(len(run) - offsets[-1], 0))[:, None] + offsets] for run in runs], dtype=dtype)
-    return np.hstack([table[:, :look_back], np.ones((len(table), 1), dtype)]), table[:, look_back:]
+
+def cut_windows(
+    stack: Sequence[Sequence[np.ndarray]], slots: int, look_back: int, horizon: int, dtype: type = np.float32
+) -> Windows:
+    """For each network, the windows inside its runs of values, followed by unused slots."""
+    places = np.arange(slots)[:, None] + np.arange(look_back + horizon)
+    table = np.zeros((len(stack), *places.shape), dtype)
+    filled = [0] * len(stack)
+    for row, runs in enumerate(stack):
+        for run in runs:
+            n = count_windows([run], look_back + horizon)
+            table[row, filled[row] : filled[row] + n] = run[places[:n]]
+            filled[row] += n
+    x = table[..., : look_back + 1].copy()
+    x[..., -1] = 1
+    return Windows(x, table[..., look_back:], np.arange(slots) < np.array(filled)[:, None])
 
 
 def initial_weights(units: int, look_back: int, horizon: int, seed: int) -> np.ndarray:
-    """Uniform weights after Glorot and Bengio (2010), sized as for a layer with all four gates, and zero biases."""
+    """One network's start: weights after Glorot and Bengio (2010), sized as for all four gates, and zero biases."""
     random = np.random.default_rng([seed, units])
     gates = random.uniform(-1, 1, (3 * units, look_back + 1)) * np.sqrt(6 / (look_back + 4 * units))
     gates[:, -1] = 0
@@ -42,39 +68,50 @@ def initial_weights(units: int, look_back: int, horizon: int, seed: int) -> np.n
     return np.concatenate([gates.ravel(), dense, np.zeros(horizon)], dtype=np.float32)
 
 
-def predict(weights: np.ndarray, x: np.ndarray, horizon: int) -> np.ndarray:
-    """The outputs per window. Blocks are padded to one shape, so that equal windows are rounded alike."""
-    layers = _layers(weights, x.shape[1], horizon)
-    blocks = np.zeros((len(x) // _BLOCK_ROWS + 1, _BLOCK_ROWS, x.shape[1]), x.dtype)
-    blocks.reshape(-1, x.shape[1])[: len(x)] = x
-    return np.hstack([_forward(layers, block)[0] for block in blocks]).T[: len(x)]
+def predict(weights: np.ndarray, windows: Windows) -> np.ndarray:
+    """The outputs, shaped like the targets."""
+    layers = _layers(weights, windows)
+    outputs = np.empty_like(windows.y)
+    for at in range(0, outputs.shape[1], _WINDOWS_AT_ONCE):
+        part = np.s_[:, at : at + _WINDOWS_AT_ONCE]
+        outputs[part] = _forward(layers, windows.x[part])[0].mT
+    return outputs
+
+
+def total_loss(weights: np.ndarray, windows: Windows) -> np.ndarray:
+    """Per network, the squared error, averaged over the outputs and summed over the windows."""
+    return (np.square(predict(weights, windows) - windows.y, dtype=float).mean(axis=2) * windows.used).sum(axis=1)
 
 
-def gradient(weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """The derivative of the mean squared error by each weight."""
-    layers = _layers(weights, x.shape[1], y.shape[1])
-    output, (admit, cell, emit), memory, hidden = _forward(layers, x)
-    d_output = (output - y.T) * (2 / y.size)
-    d_hidden = np.dot(layers[1].T, d_output)
+def gradient(weights: np.ndarray, batch: Windows) -> np.ndarray:
+    """The derivative of each network's mean squared error by its weights."""
+    _, dense, _ = layers = _layers(weights, batch)
+    output, admit, cell, emit, memory, hidden = _forward(layers, batch.x)
+    horizon = output.shape[1]
+    shares = batch.used / batch.used.sum(axis=1, keepdims=True, dtype=output.dtype)
+    d_output = (output - batch.y.mT) * shares[:, None] * (2 / horizon)
+    d_hidden = dense.mT * d_output if horizon == 1 else dense.mT @ d_output
     d_admitted = d_hidden * (emit - hidden * memory) * admit
-    d_gates = np.concatenate([d_admitted * cell * (1 - admit), d_admitted * (1 - cell * cell), d_hidden * hidden * (1 - emit)])
-    return np.concatenate([(d_gates @ x).ravel(), (d_output @ hidden.T).ravel(), d_output.sum(axis=1)])
+    d_gates = d_admitted * cell * (1 - admit), d_admitted * (1 - cell * cell), d_hidden * hidden * (1 - emit)
+    parts = *(d_gate @ batch.x for d_gate in d_gates), d_output @ hidden.mT, d_output.sum(axis=2)
+    return np.concatenate([part.reshape(len(weights), -1) for part in parts], axis=1)
 
 
 def train(
-    weights: np.ndarray, x: np.ndarray, y: np.ndarray, optimizer: str, rate: float, random: np.random.Generator
+    weights: np.ndarray, windows: Windows, optimizer: str, rate: float | None, random: np.random.Generator
 ) -> Iterator[np.ndarray]:
-    """The weights as given, and then after each further epoch of shuffled batches."""
+    """The weights as given, and then after each further epoch. All networks must have equally many batches."""
+    rate = rate or LEARNING_RATES[optimizer]
     first, second = np.zeros_like(weights), np.zeros_like(weights)
-    steps = 0
+    n_networks, slots = windows.used.shape
+    steps = count(1)
     while True:
         yield weights
-        order = random.permutation(len(x))
-        inputs, targets = x[order], y[order]
-        for at in range(0, len(x), BATCH_SIZE):
-            steps += 1
-            slope = gradient(weights, inputs[at : at + BATCH_SIZE], targets[at : at + BATCH_SIZE])
-            weights = weights - rate * direction(optimizer, slope, first, second, steps)
+        order = np.argsort(random.random(slots) + ~windows.used, axis=1)
+        shuffled = [part[np.arange(n_networks)[:, None], order] for part in windows]
+        for at in range(0, slots, BATCH_SIZE):
+            slope = gradient(weights, Windows(*(part[:, at : at + BATCH_SIZE] for part in shuffled)))
+            weights = weights - rate * direction(optimizer, slope, first, second, next(steps))
 
 
 def direction(optimizer: str, slope: np.ndarray, first: np.ndarray, second: np.ndarray, step: int) -> np.ndarray:
@@ -104,21 +141,23 @@ def direction(optimizer: str, slope: np.ndarray, first: np.ndarray, second: np.n
     return first / (1 - 0.9**step) / spread
 
 
-def _layers(weights: np.ndarray, width: int, horizon: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    n_gate_weights = (len(weights) - horizon) // (3 * width + horizon) * 3 * width
-    return weights[:n_gate_weights].reshape(-1, width), weights[n_gate_weights:-horizon].reshape(horizon, -1), weights[-horizon:]
+def _layers(weights: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Views of the gate weights, the output weights and the output biases."""
+    width, horizon = windows.x.shape[2], windows.y.shape[2]
+    units = (weights.shape[1] - horizon) // (3 * width + horizon)
+    gates, dense = weights[:, : 3 * units * width], weights[:, 3 * units * width : -horizon]
+    return gates.reshape(-1, 3, units, width), dense.reshape(-1, horizon, units), weights[:, -horizon:, None]
 
 
 def _forward(layers: tuple[np.ndarray, np.ndarray, np.ndarray], x: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The output, gates, squashed memory and hidden state, each with one column per window."""
-    gate_weights, dense, bias = layers
-    gates = (gate_weights @ x.T).reshape(3, dense.shape[1], len(x))
-    # The logistic function of the input and output gates is a shifted tanh, which cannot overflow.
-    logistic = gates[::2]
-    logistic *= 0.5
-    np.tanh(gates, out=gates)
-    logistic *= 0.5
-    logistic += 0.5
-    memory = np.tanh(gates[0] * gates[1])
-    hidden = gates[2] * memory
-    return dense @ hidden + bias[:, None], gates, memory, hidden
+    """The output, the three gates, the squashed memory and the hidden state, each with one column per window."""
+    gates, dense, bias = layers
+    admit, cell, emit = _logistic(gates[:, 0] @ x.mT), np.tanh(gates[:, 1] @ x.mT), _logistic(gates[:, 2] @ x.mT)
+    memory = np.tanh(admit * cell)
+    hidden = emit * memory
+    return dense @ hidden + bias, admit, cell, emit, memory, hidden
+
+
+def _logistic(a: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-a))

@@ -22,42 +22,57 @@ def ridge(products: np.ndarray, penalty: float) -> np.ndarray:
     return np.linalg.solve(products[:-1, :-1] + np.diag([0] + [penalty] * (size - 1)), products[:-1, -1])
 
 
-def most_probable(products: np.ndarray, n_knots: int) -> tuple[np.ndarray, float]:
-    """The weights and noise variance at the posterior's mode (Taylor and Letham, 2018).
+def most_probable(products: np.ndarray, n_knots: int) -> tuple[np.ndarray, np.ndarray]:
+    """For a stack of `cross_products`, the weights and noise variance at the posterior's mode.
 
     For a given variance this is a lasso on the slope changes, solved by an active-set search (Osborne, Presnell and
     Turlach, 2000), so most changes are exactly 0. Waves have a normal prior as wide as the target's own spread.
+    A series drops out of the stack once its changes and its variance have settled.
     """
-    gram, pull, n = products[:-1, :-1], products[:-1, -1], products[0, 0]
-    spread = products[-1, -1] / n - (pull[0] / n) ** 2
-    weights, signs = np.zeros(len(pull)), np.zeros(len(pull))
-    weights[0] = pull[0] / n
-    if spread <= 0:
-        return weights, 0.0
-
-    is_wave = np.arange(len(pull)) >= 2 + n_knots
-    active = is_wave | (np.arange(len(pull)) < 2)
-    variance = spread
+    n, size = products[:, 0, 0], products.shape[1] - 1
+    is_wave = np.arange(size) >= 2 + n_knots
+    is_change = (np.arange(size) >= 2) & ~is_wave
+    weights, signs = np.zeros((2, len(products), size))
+    weights[:, 0] = products[:, 0, -1] / n
+    spread = np.maximum(products[:, -1, -1] / n - weights[:, 0] ** 2, 0)
+    variance = spread.copy()
+
+    rows = np.flatnonzero(spread > 0)
     for _ in range(_MAX_STEPS):
-        threshold = variance / CHANGE_SCALE
-        system = gram + np.diag(is_wave * variance / spread + 1e-13 * n)
-        goal = np.zeros(len(pull))
-        goal[active] = np.linalg.solve(system[active][:, active], (pull - threshold * signs)[active])
-
-        crossing = np.flatnonzero(goal * signs < 0)
-        if len(crossing):
-            shares = weights[crossing] / (weights[crossing] - goal[crossing])
-            weights += shares.min() * (goal - weights)
-            dropped = crossing[shares.argmin()]
-            weights[dropped], signs[dropped], active[dropped] = 0, 0, False
-            continue
-
-        weights, before = goal, variance
-        remaining = pull - gram @ weights
-        variance = max((products[-1, -1] - weights @ (pull + remaining)) / n, 1e-10 * spread)
-        strongest = np.abs(remaining * ~active).argmax()
-        if not active[strongest] and abs(remaining[strongest]) > max(variance, before) / CHANGE_SCALE * (1 + 1e-6):
-            signs[strongest], active[strongest] = np.sign(remaining[strongest]), True
-        elif abs(variance - before) <= 1e-4 * before:
+        if not len(rows):
             break
+        gram, pull, before = products[rows, :-1, :-1], products[rows, :-1, -1], variance[rows]
+        active = ~is_change | (signs[rows] != 0)
+        penalties = is_wave * (before / spread[rows])[:, None] + 1e-13 * n[rows, None]
+        goal = _solve_active(gram, penalties, pull - before[:, None] / CHANGE_SCALE * signs[rows], active)
+        weights[rows], signs[rows], arrived = _walk(weights[rows], goal, signs[rows])
+
+        remaining = pull - (gram @ goal[:, :, None])[:, :, 0]
+        mse = (products[rows, -1, -1] - (goal * (pull + remaining)).sum(axis=1)) / n[rows]
+        variance[rows] = after = np.where(arrived, np.maximum(mse, 1e-10 * spread[rows]), before)
+
+        unused_pull = np.abs(remaining) * ~active
+        joins = arrived & (unused_pull.max(axis=1) > np.maximum(before, after) / CHANGE_SCALE * (1 + 1e-6))
+        strongest = unused_pull[joins].argmax(axis=1)
+        signs[rows[joins], strongest] = np.sign(remaining[joins, strongest])
+        rows = rows[~arrived | joins | (np.abs(after - before) > 1e-4 * before)]
     return weights, variance
+
+
+def _solve_active(gram: np.ndarray, penalties: np.ndarray, pull: np.ndarray, active: np.ndarray) -> np.ndarray:
+    """Solve the penalised systems for the active weights. The others come out as 0."""
+    system = gram * (active[:, :, None] & active[:, None, :])
+    diagonal = np.arange(gram.shape[1])
+    system[:, diagonal, diagonal] += penalties + ~active
+    return np.linalg.solve(system, (pull * active)[:, :, None])[:, :, 0]
+
+
+def _walk(weights: np.ndarray, goal: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Move towards the goal until a slope change would switch its sign, and drop that change.
+
+    Gives the new weights and signs, and whether the goal was reached.
+    """
+    shares = np.divide(weights, weights - goal, out=np.full_like(goal, np.inf), where=goal * signs < 0)
+    share = shares.min(axis=1, keepdims=True, initial=1)
+    kept = shares > share
+    return (weights + share * (goal - weights)) * kept, signs * kept, kept.all(axis=1)

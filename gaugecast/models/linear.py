@@ -21,7 +21,7 @@ _COLLINEAR = 1e-13
 
 
 def baseline_errors(series: Series, rule: SplitRule) -> DataFrame:
-    """Per series and later split, the errors of predicting the train mean, the last train value and the previous value."""
+    """Per series and later split, the errors of guessing the train mean, the last train value and the previous one."""
     horizons = {"train_mean": MULTI_STEP, "last_train": MULTI_STEP, "previous": ONE_STEP}
     predicted = (
         with_split(series.where(f"{rule.train_end} > 0"), rule)
@@ -34,7 +34,7 @@ def baseline_errors(series: Series, rule: SplitRule) -> DataFrame:
     errors = {model: mean_square(f"y - {model}") for model in horizons}
     splits = aggregate(predicted.rows.where("split != 'train'"), [*series.keys, "split"], n_scored="count(*)", **errors)
     each = ", ".join(f"'{model}', '{horizon}', {model}" for model, horizon in horizons.items())
-    return splits.selectExpr(*series.keys, "split", "n_scored", f"stack({len(horizons)}, {each}) AS (model, horizon_kind, mse)")
+    return splits.selectExpr("*", f"stack({len(horizons)}, {each}) AS (model, horizon_kind, mse)").drop(*horizons)
 
 
 def first_order_autoregression(series: Series, rule: SplitRule) -> DataFrame:
@@ -54,7 +54,7 @@ def first_order_autoregression(series: Series, rule: SplitRule) -> DataFrame:
 
 
 def second_order_autoregression(series: Series, rule: SplitRule) -> DataFrame:
-    """Per series and split, the one-step error of the least-squares fit on two lags. Null if that fit is not unique."""
+    """Per series and split, the one-step error of the least-squares fit on two lags. Null if that is not unique."""
     lagged = with_split(series, rule).with_lags(y_1=("y", 1), y_2=("y", 2)).with_columns(y_0="y")
     train = [only("split = 'train' AND pos >= 2", f"y_{lag}") for lag in range(3)]
     moments = lagged.with_totals(
@@ -62,7 +62,8 @@ def second_order_autoregression(series: Series, rule: SplitRule) -> DataFrame:
         **{f"cov_{a}{b}": f"covar_pop({train[a]}, {train[b]})" for a, b in ((0, 1), (0, 2), (1, 1), (1, 2), (2, 2))},
     )
     determinant = "cov_11 * cov_22 - cov_12 * cov_12"
-    fitted = moments.with_columns(determinant=only(f"{determinant} > {_COLLINEAR}D * cov_11 * cov_22", determinant)).with_columns(
+    is_unique = f"{determinant} > {_COLLINEAR}D * cov_11 * cov_22"
+    fitted = moments.with_columns(determinant=only(is_unique, determinant)).with_columns(
         phi1="(cov_01 * cov_22 - cov_02 * cov_12) / determinant",
         phi2="(cov_02 * cov_11 - cov_01 * cov_12) / determinant",
     )
@@ -98,7 +99,7 @@ def damped_step_forecast(series: Series, rule: SplitRule) -> DataFrame:
 
 
 def rolling_origin_errors(series: Series, tenths: Sequence[int]) -> DataFrame:
-    """For each ``tenth``, fit a straight line in time to that many tenths of the series and score it on the next one."""
+    """For each ``tenth``, fit a straight line in time to that many tenths of the series and score it on the next."""
     timed = series.with_totals(origin="min(ts)").with_columns(t=days_between("origin", "ts"))
     moments = {}
     for k in tenths:
@@ -111,7 +112,8 @@ def rolling_origin_errors(series: Series, tenths: Sequence[int]) -> DataFrame:
         return f"""struct({k} AS tenth, max(n) * {k} div 10 AS n_train, count_if({tested}) AS n_test,
                           nvl(max(slope_{k}), 0D) AS slope_per_day, {mse} AS mse)"""
 
-    results = aggregate(timed.with_totals(**moments).rows, series.keys, results=f"array({', '.join(map(result, tenths))})")
+    fitted = timed.with_totals(**moments).rows
+    results = aggregate(fitted, series.keys, results=f"array({', '.join(map(result, tenths))})")
     return results.selectExpr(*series.keys, "inline(results)")
 
 
@@ -124,7 +126,8 @@ def ridge_seasonal_trend(sequence: Series, rule: SplitRule, cycles: Sequence[Cyc
     rows = with_split(sequence.with_totals(origin="min(ts)"), rule).with_columns(t=days_between("origin", "ts")).rows
 
     def reduce_to_products(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(trend.cross_products(part["t"].to_numpy(), part["y"].to_numpy(), np.zeros(0), periods) for part in parts)
+        columns = ((part["t"].to_numpy(), part["y"].to_numpy()) for part in parts)
+        total = sum(trend.cross_products(t, y, np.zeros(0), periods) for t, y in columns)
         if np.ndim(total):
             yield pa.record_batch([batches.join_lists([total.ravel()])], ["products"])
 
@@ -135,4 +138,5 @@ def ridge_seasonal_trend(sequence: Series, rule: SplitRule, cycles: Sequence[Cyc
 
     terms = ["1", "t", *(f"{wave}(2 * pi() * t / {period}D)" for period in periods for wave in ("sin", "cos"))]
     weights = trend.ridge(products.reshape(len(terms) + 1, -1), penalty)
-    return with_columns(rows, yhat=" + ".join(f"double('{w}') * {term}" for w, term in zip(weights, terms, strict=True)))
+    summands = (f"double('{weight}') * {term}" for weight, term in zip(weights, terms, strict=True))
+    return with_columns(rows, yhat=" + ".join(summands))

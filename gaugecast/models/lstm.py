@@ -1,13 +1,11 @@
 """LSTM forecasters for many series: cross-validate sizes and optimizers, fit, and predict from actual history.
 
 A model row has ``units``, ``optimizer``, the scaling bounds ``lo`` and ``hi``, and the flat ``weights`` that
-`gaugecast.models.kernels.network` describes. Windows are cut inside the task, so each value is shipped only once.
+`gaugecast.models.kernels.network` describes.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
-from itertools import pairwise, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.functions.aggregates import list_by
-from gaugecast.functions.values import all_finite, finite, scaling_span
+from gaugecast.functions.values import all_finite, array_sum, finite, scaling_span
 from gaugecast.models.evaluation import mark_best
 from gaugecast.models.kernels import batches, network
-from gaugecast.models.segments import OVERLAP, Segments, average_vectors, held, owned, unpack_owned
+from gaugecast.models.lstm_training import Setup, Training
+from gaugecast.models.segments import Segments, held, owned, owned_until, unpack_owned
 from gaugecast.operators.frames import aggregate, with_columns, with_scalars
-from gaugecast.operators.joins import join_on
+from gaugecast.operators.joins import key_hash
 from gaugecast.operators.preparation import FOLDS, LOOK_BACK, SplitRule, fold_start, unscale
 from gaugecast.sources.workspace import stage
 
@@ -30,86 +29,80 @@ Candidate = tuple[int, str]
 GRID = tuple(product((50, 100, 150), network.LEARNING_RATES))
 DEFAULT = (50, "Adam")
 
+DESCRIPTION = "concat(units, ',', optimizer)"
 GATES = ("input_gate", "cell_gate", "output_gate")
 _SAVED_WEIGHTS = f"concat({', '.join(f'flatten({gate})' for gate in GATES)}, dense, array(bias))"
-_GATES_FIT = " AND ".join(f"size({g}) = size(dense) AND forall({g}, unit -> size(unit) = {LOOK_BACK + 1})" for g in GATES)
-IS_USABLE = f"coalesce(size(dense) > 0 AND {_GATES_FIT} AND {all_finite(f'concat({_SAVED_WEIGHTS}, array(lo, hi))')}, false)"
+_GATES_FIT = (f"size({gate}) = size(dense) AND forall({gate}, unit -> size(unit) = {LOOK_BACK + 1})" for gate in GATES)
+IS_USABLE = f"""coalesce(size(dense) > 0 AND {" AND ".join(_GATES_FIT)}
+                         AND {all_finite(f"concat({_SAVED_WEIGHTS}, array(lo, hi))")}, false)"""
 
-# Shards that train one network average their weights this many times.
-_SYNCS = 5
 # Training costs far more per row than anything else, so the segments of a split series are cut again.
 _SHARDS_PER_SEGMENT = 8
 # A shared network gets up to this many shards early on, so that modest data is trained in parallel too.
 _EARLY_SHARDS = 16
 _EARLY_SHARD_SAMPLES = 8192
+# Matrix routines round a ragged edge differently. With a multiple of this many windows, equal ones give equal results.
+_EVEN_WINDOWS = 48
+_STACK_WEIGHTS = 8192
 
 
-@dataclass(frozen=True)
-class Setup:
-    """What all networks of a job have in common. Without a ``learning_rate`` each optimizer uses its customary one."""
-
-    look_back: int = LOOK_BACK
-    horizon: int = 1
-    epochs: int = 1
-    seed: int = 0
-    learning_rate: float | None = None
-
-    def __post_init__(self):
-        if min(self.look_back, self.horizon, self.epochs) < 1 or self.reach > OVERLAP:
-            raise ValueError(f"look-back, horizon and epochs must be positive, and a window at most {OVERLAP} rows")
-
-    @property
-    def reach(self) -> int:
-        """How many rows a window has before its last one. It belongs to the segment that owns that last row."""
-        return self.look_back + self.horizon - 1
-
-
-def score_candidates(segments: Segments, rule: SplitRule, grid: Sequence[Candidate] = GRID, setup: Setup = Setup()) -> DataFrame:
+def score_candidates(
+    segments: Segments, rule: SplitRule, grid: Sequence[Candidate] = GRID, setup: Setup = Setup()
+) -> DataFrame:
     """Per series and candidate, the scaled error on each contiguous fold of train, their mean, and ``is_best``."""
-    candidate = [*segments.keys, "grid_pos", "units", "optimizer"]
-    jobs = _shards(with_scaling(segments, rule), rule, setup).selectExpr("*", _candidates(grid))
-    jobs = with_columns(
-        jobs.selectExpr("*", f"explode(sequence(1, {FOLDS})) AS fold"),
-        held_from=f"{fold_start('n_windows', 'fold')} - first_window",
-        held_to=f"{fold_start('n_windows', 'fold + 1')} - first_window",
+    _check_candidates(grid)
+    variants = [
+        {"grid_pos": at, "units": units, "optimizer": optimizer, "fold": fold}
+        for at, (units, optimizer) in enumerate(grid)
+        for fold in range(1, FOLDS + 1)
+    ]
+    first, end = (_windows_before(fold, setup) for fold in ("fold", "fold + 1"))
+    folds = Training(
+        segments,
+        _shards(with_scaling(segments, rule), rule, setup),
+        segments.keys,
+        setup,
+        variants=variants,
+        learned=f"array(slice(runs[0], 1, {first} + {setup.reach}), slice(runs[0], {end} + 1, size(runs[0])))",
+        scored=f"array(slice(runs[0], {first} + 1, {end} - {first} + {setup.reach}))",
+        score_at=[setup.epochs],
     )
     scores = aggregate(
-        _train(segments, jobs, [*candidate, "fold"], setup, keep_weights=False, score_at=[setup.epochs]),
-        candidate,
+        folds.run(keep_weights=False).repartition(*segments.keys),
+        [*segments.keys, "grid_pos", "units", "optimizer"],
         fold_sizes=list_by("fold", "n_scored"),
         fold_mse=list_by("fold", "losses[0]"),
     )
-    averaged = with_columns(scores, mean_mse=f"aggregate(fold_mse, 0D, (total, mse) -> total + mse) / {FOLDS}")
+    averaged = with_columns(scores, mean_mse=f"{array_sum('fold_mse')} / {FOLDS}")
     return mark_best(averaged, segments.keys, "mean_mse", "grid_pos")
 
 
 def tune(segments: Segments, rule: SplitRule, grid: Sequence[Candidate] = GRID, setup: Setup = Setup()) -> DataFrame:
     """Each series' best candidate, fitted again to all of train."""
-    winners = score_candidates(segments, rule, grid, setup).where("is_best").select(*segments.keys, "units", "optimizer")
-    return _fit(with_scaling(segments, rule).join(stage(winners, "winners")), rule, setup, [])
+    best = score_candidates(segments, rule, grid, setup).where("is_best")
+    winners = stage(best.select(*segments.keys, "units", "optimizer"), "winners")
+    return _fit(with_scaling(segments, rule).join(winners), rule, setup)
 
 
 def fit(
     segments: Segments, rule: SplitRule, candidate: Candidate = DEFAULT, setup: Setup = Setup(), curve: bool = False
 ) -> DataFrame:
-    """One model per series. With ``curve``, ``losses`` lists the scaled train error before training and after each epoch."""
-    scaled = with_scaling(segments, rule)
-    chosen = replace(scaled, rows=scaled.rows.selectExpr("*", _candidates([candidate])))
-    return _fit(chosen, rule, setup, range(setup.epochs + 1) if curve else [])
+    """One model per series. With ``curve``, ``losses`` lists the scaled train error untrained and after each epoch."""
+    chosen = with_scaling(segments, rule).with_columns(**_candidate_columns(candidate))
+    return _fit(chosen, rule, setup, range(setup.epochs + 1) if curve else ())
 
 
-def fit_shared(segments: Segments, rule: SplitRule, candidate: Candidate = DEFAULT, setup: Setup = Setup()) -> DataFrame:
+def fit_shared(
+    segments: Segments, rule: SplitRule, candidate: Candidate = DEFAULT, setup: Setup = Setup()
+) -> DataFrame:
     """One row with the ``weights`` of a single network that has learned from the train windows of all series."""
-    count = max(1, min(_EARLY_SHARDS, segments.n_samples // _EARLY_SHARD_SAMPLES), segments.n_samples // segments.size)
-    identity = f"xxhash64({', '.join(segments.keys)}, segment)"
-    shards = aggregate(
-        _shards(with_scaling(segments, rule), rule, setup),
-        [f"pmod({identity}, {count}) AS shard"],
-        runs=list_by(identity, "runs[0]"),
-    )
-    jobs = shards.selectExpr("*", f"{count}L AS n_shards", "0L AS held_from", "0L AS held_to", _candidates([candidate]))
-    snapshots = _train_in_shards(segments, stage(jobs, "shards"), ["units", "optimizer"], setup, [])
-    return snapshots.where(f"epoch = {setup.epochs}").select("units", "optimizer", "weights")
+    n_early = min(_EARLY_SHARDS, segments.n_samples // _EARLY_SHARD_SAMPLES)
+    n_shards = max(1, n_early, segments.n_samples // segments.size)
+    pieces = _shards(with_scaling(segments, rule), rule, setup)
+    piece = key_hash([*segments.keys, "first_window"])
+    mixed = aggregate(pieces, [f"pmod({piece}, {n_shards}) AS shard"], runs=list_by(piece, "runs[0]"))
+    shards = with_columns(stage(mixed, "shards"), n_shards=f"{n_shards}L", **_candidate_columns(candidate))
+    return Training(segments, shards, [], setup, carried=["units", "optimizer"]).by_averaging()
 
 
 def with_scaling(segments: Segments, rule: SplitRule) -> Segments:
@@ -126,8 +119,8 @@ def with_scaling(segments: Segments, rule: SplitRule) -> Segments:
 def target_statistics(segments: Segments, rule: SplitRule, look_back: int = LOOK_BACK) -> DataFrame:
     """Per series, the number of train windows and the variance of their scaled targets: the loss to get below."""
     rows = unpack_owned(with_scaling(segments, rule).rows, [*segments.keys, "n", "lo", "hi"], str(look_back))
-    variance = f"var_pop((y - lo) / {scaling_span('lo', 'hi')})"
-    return aggregate(rows.where(f"pos < {rule.train_end}"), segments.keys, n_windows="count(*)", target_variance=variance)
+    targets = rows.where(f"pos < {rule.train_end}")
+    return aggregate(targets, segments.keys, n_windows="count(*)", target_variance=f"var_pop({_scaled('y')})")
 
 
 def predict(segments: Segments, models: DataFrame, rule: SplitRule, setup: Setup = Setup()) -> DataFrame:
@@ -136,7 +129,9 @@ def predict(segments: Segments, models: DataFrame, rule: SplitRule, setup: Setup
     return rows.where(rule.holds_window("pos", setup.look_back, setup.horizon))
 
 
-def predict_shared(segments: Segments, model: DataFrame, scaling: DataFrame, rule: SplitRule, setup: Setup = Setup()) -> DataFrame:
+def predict_shared(
+    segments: Segments, model: DataFrame, scaling: DataFrame, rule: SplitRule, setup: Setup = Setup()
+) -> DataFrame:
     """`predict` with the one model of `fit_shared` and each series' own ``scaling``."""
     rows = _predict(segments.join(scaling.select(*segments.keys, "lo", "hi")), setup, model.select("weights"))
     return rows.where(rule.holds_window("pos", setup.look_back, setup.horizon))
@@ -144,172 +139,112 @@ def predict_shared(segments: Segments, model: DataFrame, scaling: DataFrame, rul
 
 def predict_saved(segments: Segments, models: DataFrame) -> DataFrame:
     """For every usable ``model_id`` in the layout of `by_gate`, one-step predictions after its ``trained_until``."""
-    paired = segments.join_many(models, "model_id").where(IS_USABLE).with_columns(weights=_SAVED_WEIGHTS)
-    first_unseen = f"own_from + size(filter({owned('ts')}, at -> at <= trained_until))"
-    return _predict(paired.with_columns(own_from=first_unseen).where("own_from < own_to"), Setup())
+    paired = segments.join_many(models, "model_id").where(IS_USABLE)
+    unseen = paired.with_columns(weights=_SAVED_WEIGHTS, own_from=f"own_from + {owned_until('trained_until')}")
+    return _predict(unseen.where("own_from < own_to"), Setup())
 
 
 def by_gate(models: DataFrame, look_back: int = LOOK_BACK) -> DataFrame:
-    """Spell out the ``weights`` of one-step models as a table per gate, ``dense`` and ``bias``, as the registry has them."""
+    """Spell out the ``weights`` of one-step models as the registry has them: a table per gate, ``dense``, ``bias``."""
     width = look_back + 1
-    gates = {
-        gate: f"transform(sequence(0, units - 1), unit -> slice(weights, ({at} * units + unit) * {width} + 1, {width}))"
-        for at, gate in enumerate(GATES)
-    }
-    dense = f"slice(weights, {len(GATES) * width} * units + 1, units)"
-    return with_columns(models, **gates, dense=dense, bias="element_at(weights, -1)").drop("weights")
+
+    def gate_table(at: int) -> str:
+        row = f"slice(weights, ({at} * units + unit) * {width} + 1, {width})"
+        return f"transform(sequence(0, units - 1), unit -> {row})"
+
+    return with_columns(
+        models,
+        **{gate: gate_table(at) for at, gate in enumerate(GATES)},
+        dense=f"slice(weights, {len(GATES) * width} * units + 1, units)",
+        bias="element_at(weights, -1)",
+    ).drop("weights")
 
 
-def _candidates(grid: Sequence[Candidate]) -> str:
+def _check_candidates(grid: Sequence[Candidate]) -> None:
     if not grid or any(units < 1 or optimizer not in network.LEARNING_RATES for units, optimizer in grid):
         raise ValueError(f"a candidate is a positive size and one of {', '.join(network.LEARNING_RATES)}")
-    entries = ", ".join(f"({at}, {units}, '{optimizer}')" for at, (units, optimizer) in enumerate(grid))
-    return f"inline(array({entries})) AS (grid_pos, units, optimizer)"
 
 
-def _scaled(values: str) -> str:
-    return f"transform({values}, value -> (value - lo) / {scaling_span('lo', 'hi')})"
+def _candidate_columns(candidate: Candidate) -> dict[str, str]:
+    _check_candidates([candidate])
+    return dict(zip(("units", "optimizer"), map(repr, candidate), strict=True))
+
+
+def _scaled(value: str) -> str:
+    return f"({value} - lo) / {scaling_span('lo', 'hi')}"
+
+
+def _scaled_run(first: str, end: str) -> str:
+    return f"transform({held('y', first, end)}, value -> {_scaled('value')})"
 
 
 def _shards(scaled: Segments, rule: SplitRule, setup: Setup) -> DataFrame:
-    """Train as shards: ``runs`` of scaled values, and where their windows stand among those of the series.
+    """Train as shards of one run each, whose windows are those of the series from ``first_window`` on.
 
     A train that fits one segment is one shard, and so is learned in a single sequence of steps.
     """
-    train = scaled.with_columns(n_train=rule.train_end).where(f"own_from < n_train AND n_train > {setup.reach}")
-    parts = train.with_columns(parts=f"IF(n_train > {scaled.size}, {_SHARDS_PER_SEGMENT}, 1)").rows
-    first = f"greatest(own_from + part * {scaled.size}L div parts - {setup.reach}, 0)"
-    end = f"least(own_from + (part + 1) * {scaled.size}L div parts, n_train)"
+    size, reach = scaled.size, setup.reach
+    train = scaled.with_columns(n_train=rule.train_end).where(f"own_from < n_train AND n_train > {reach}")
+    divided = train.with_columns(parts=f"IF(n_train > {size}, {_SHARDS_PER_SEGMENT}, 1)")
+    first = f"greatest(own_from + part * {size}L div parts - {reach}, 0)"
+    end = f"least(own_from + (part + 1) * {size}L div parts, n_train)"
     shards = with_columns(
-        parts.selectExpr("*", "explode(sequence(0, parts - 1)) AS part"),
+        with_columns(divided.rows, part="explode(sequence(0, parts - 1))"),
         shard="segment * parts + part",
-        n_shards=f"((n_train - 1) div {scaled.size} + 1) * parts",
-        n_windows=f"n_train - {setup.reach}",
+        n_shards=f"((n_train - 1) div {size} + 1) * parts",
+        n_windows=f"n_train - {reach}",
         first_window=first,
-        runs=f"array({_scaled(held('y', first, end))})",
+        runs=f"array(CAST({_scaled_run(first, end)} AS array<float>))",
     )
-    return shards.where(f"{end} - first_window > {setup.reach}").drop("ts", "y")
-
-
-def _fit(scaled: Segments, rule: SplitRule, setup: Setup, score_at: Sequence[int]) -> DataFrame:
-    identity = [*scaled.keys, "trained_until", "units", "optimizer", "lo", "hi"]
-    jobs = with_columns(_shards(scaled, rule, setup), held_from="0L", held_to="0L")
-    models = _train(scaled, jobs, identity, setup, keep_weights=True, score_at=score_at)
-    shape = f"{setup.look_back} AS look_back", f"{setup.horizon} AS horizon", f"{setup.epochs} AS epochs"
-    return models.selectExpr(*identity, *shape, "weights", *(["losses"] if score_at else []))
+    return shards.where(f"{end} - first_window > {reach}").drop("ts", "y")
 
 
-def _train(
-    segments: Segments, jobs: DataFrame, identity: Sequence[str], setup: Setup, keep_weights: bool, score_at: Sequence[int]
-) -> DataFrame:
-    """Per network, its final ``weights`` if wanted, and its ``losses`` on ``n_scored`` windows after some epochs."""
-    learn = _learn(setup, 0, setup.epochs, [setup.epochs] if keep_weights else [], score_at)
-    whole = segments.spread(with_columns(jobs.where("n_shards = 1"), weights="array_repeat(0D, 0)"), *identity)
-    losses = "transform(fit.sse, sse -> try_divide(sse, fit.n_scored)) AS losses"
-    results = whole.withColumn("fit", learn).selectExpr(*identity, "fit.weights", "fit.n_scored", losses)
-    if not segments.any_split:
-        return results
-
-    shards = jobs.where("n_shards > 1")
-    snapshots = _train_in_shards(segments, shards, identity, setup, score_at)
-    final = snapshots.where(f"epoch = {setup.epochs}").select(*identity, "weights")
-    if score_at:
-        paired = _with_weights(shards, snapshots.where(F.col("epoch").isin(*score_at)), identity)
-        scored = segments.spread(paired, *identity, "shard", "epoch").withColumn("fit", _learn(setup, 0, 0, [], [0]))
-        epochs = aggregate(scored, [*identity, "epoch"], n_scored="sum(fit.n_scored)", sse="sum(fit.sse[0])")
-        curves = aggregate(epochs, identity, n_scored="max(n_scored)", losses=list_by("epoch", "try_divide(sse, n_scored)"))
-        final = join_on(final, curves, identity)
-    return results.unionByName(final, allowMissingColumns=True)
-
-
-def _train_in_shards(segments: Segments, shards: DataFrame, identity: Sequence[str], setup: Setup, keep: Sequence[int]) -> DataFrame:
-    """Train networks whose windows lie in several shards, by local steps and periodic averaging (Stich, 2019).
-
-    Gives the averaged ``weights`` at every ``epoch`` in ``keep`` and at the last. Each average is staged, so a lost
-    executor costs one stretch of epochs at most.
-    """
-    state, snapshots = None, []
-    for first, last in pairwise(sorted({setup.epochs * k // _SYNCS for k in range(_SYNCS + 1)})):
-        epochs = sorted({last, *(epoch for epoch in keep if first < epoch < last or epoch == first == 0)})
-        jobs = with_columns(shards, weights="array_repeat(0D, 0)") if state is None else _with_weights(shards, state, identity)
-        trained = segments.spread(jobs, *identity, "shard").withColumn("fit", _learn(setup, first, last, epochs, []))
-        averaged = average_vectors(trained, [*identity, "n_shards"], "fit.weights", "fit.n_fit")
-        size = f"int(size(average) / {len(epochs)})"
-        each = ", ".join(f"({epoch}, slice(average, {at} * {size} + 1, {size}))" for at, epoch in enumerate(epochs))
-        snapshots.append(stage(averaged.selectExpr(*identity, "n_shards", f"inline(array({each})) AS (epoch, weights)"), "weights"))
-        state = snapshots[-1].where(f"epoch = {last}")
-    return reduce(DataFrame.unionByName, snapshots if keep else snapshots[-1:])
-
-
-def _with_weights(shards: DataFrame, snapshots: DataFrame, identity: Sequence[str]) -> DataFrame:
-    copies = snapshots.selectExpr(*identity, "epoch", "weights", "explode(sequence(0L, n_shards - 1)) AS shard")
-    return join_on(shards, copies.hint("merge"), [*identity, "shard"])
-
+def _windows_before(fold: str, setup: Setup) -> str:
+    """SQL for how many of a shard's windows come before a fold of its series."""
+    in_series = fold_start("n_windows", fold)
+    return f"int(least(greatest({in_series} - first_window, 0), size(runs[0]) - {setup.reach}))"
 
-def _learn(setup: Setup, first: int, last: int, keep: Sequence[int], score_at: Sequence[int]) -> Column:
-    """Train each row's network from epoch ``first`` to ``last``, from its ``weights`` or, if they are empty, afresh.
 
-    The windows from ``held_from`` up to ``held_to`` are scored instead of learned. If those bounds are equal, all
-    windows are learned and scored.
-    """
-    look_back, horizon, seed, rate = setup.look_back, setup.horizon, setup.seed, setup.learning_rate
-
-    @F.arrow_udf("weights array<double>, sse array<double>, n_fit long, n_scored long")
-    def train_lstm(
-        runs: pa.Array, held_from: pa.Array, held_to: pa.Array, units: pa.Array, optimizers: pa.Array, given: pa.Array
-    ) -> pa.Array:
-        all_runs = batches.split_lists(runs.values)
-        fresh = {size: network.initial_weights(size, look_back, horizon, seed) for size in set(units.tolist())}
-        columns = held_from.tolist(), held_to.tolist(), units.tolist(), optimizers.tolist(), batches.split_lists(given)
-        results = []
-        for (begin, end), lo, hi, size, optimizer, start in zip(pairwise(runs.offsets.tolist()), *columns, strict=True):
-            x, y = network.windows(all_runs[begin:end], look_back, horizon, np.float32)
-            learned = np.ones(len(x), bool)
-            learned[max(lo, 0) : max(hi, 0)] = False
-            scored = slice(max(lo, 0), max(hi, 0)) if lo < hi else slice(None)
-            epochs = network.train(
-                start.astype(np.float32) if len(start) else fresh[size],
-                x[learned],
-                y[learned],
-                optimizer,
-                rate or network.LEARNING_RATES[optimizer],
-                np.random.default_rng([seed, first]),
-            )
-            kept, sse = [np.zeros(0)], []
-            for epoch, weights in zip(range(first, last + 1), epochs, strict=False):
-                if epoch in keep:
-                    kept.append(weights)
-                if epoch in score_at:
-                    sse.append(np.square(network.predict(weights, x[scored], horizon) - y[scored], dtype=float).sum())
-            results.append((np.concatenate(kept), np.array(sse), int(learned.sum()), len(x[scored])))
-        weights, sse, n_fit, n_scored = zip(*results, strict=True)
-        fields = [batches.join_lists(weights), batches.join_lists(sse), pa.array(n_fit), pa.array(n_scored)]
-        return pa.StructArray.from_arrays(fields, ["weights", "sse", "n_fit", "n_scored"])
-
-    return train_lstm.asNondeterministic()("runs", "held_from", "held_to", "units", "optimizer", "weights")
+def _fit(chosen: Segments, rule: SplitRule, setup: Setup, score_at: Sequence[int] = ()) -> DataFrame:
+    carried = ["trained_until", "units", "optimizer", "lo", "hi"]
+    models = Training(chosen, _shards(chosen, rule, setup), chosen.keys, setup, carried, score_at=score_at).run()
+    shape = f"{setup.look_back} AS look_back", f"{setup.horizon} AS horizon", f"{setup.epochs} AS epochs"
+    return models.selectExpr(*chosen.keys, *carried, *shape, "weights", *(["losses"] if score_at else []))
 
 
 def _predict(paired: Segments, setup: Setup, shared: DataFrame | None = None) -> DataFrame:
     """Predictions for all windows that end in a segment, by the segment's own ``weights`` or the ``shared`` ones."""
-    look_back, horizon = setup.look_back, setup.horizon
-
-    @F.arrow_udf("array<double>")
-    def predict_lstm(values: pa.Array, weights: pa.Array) -> pa.Array:
-        outputs = []
-        for run, model in zip(batches.split_lists(values), batches.split_lists(weights), strict=True):
-            x, _ = network.windows([run], look_back, horizon, np.float64)
-            outputs.append(network.predict(model, x, horizon).ravel())
-        return batches.join_lists(outputs)
-
     work = paired.spread(paired.rows, *paired.keys, "segment")
     work = with_columns(
         work if shared is None else with_scalars(work, shared),
         first_input=f"greatest(own_from - {setup.reach}, 0)",
         span=scaling_span("lo", "hi"),
     )
-    outputs = work.withColumn("outputs", predict_lstm.asNondeterministic()(F.expr(_scaled(held("y", "first_input", "n"))), "weights"))
-    pos = f"first_input + {look_back} + k div {horizon}"
-    target = f"int({pos} + k % {horizon} - start)"
-    point = f"struct({pos} AS pos, k % {horizon} + 1 AS step, ts[{target}] AS ts, y[{target}] AS y, output AS scaled_yhat)"
+    outputs = work.withColumn("outputs", _outputs(_scaled_run("first_input", "n"), setup))
+
+    # The k-th output belongs to window k div horizon and step k % horizon.
+    pos, ahead = f"first_input + {setup.look_back} + k div {setup.horizon}", f"k % {setup.horizon}"
+    target = f"int({pos} + {ahead} - start)"
+    point = f"struct({pos} AS pos, {ahead} + 1 AS step, ts[{target}] AS ts, y[{target}] AS y, output AS scaled_yhat)"
     points = outputs.selectExpr(*paired.keys, "n", "lo", "span", f"inline(transform(outputs, (output, k) -> {point}))")
     return with_columns(points, scaled_y="(y - lo) / span", yhat=unscale("scaled_yhat"))
+
+
+def _outputs(run: str, setup: Setup) -> Column:
+    """The outputs of each row's ``weights`` for every window of a run of values, one window after the other."""
+    look_back, horizon = setup.look_back, setup.horizon
+
+    @F.arrow_udf("array<double>")
+    def predict_lstm(inputs: pa.Array, models: pa.Array) -> pa.Array:
+        runs, weights = batches.split_lists(inputs), batches.split_lists(models)
+        counts = [network.count_windows(own, look_back + horizon) for own in runs]
+        slots = (batches.padded_width(count, _EVEN_WINDOWS) for count in counts)
+        outputs = [None] * len(runs)
+        for (n_weights, n_slots), rows in batches.stacks(map(len, weights), slots, cells=_STACK_WEIGHTS):
+            windows = network.cut_windows([runs[row] for row in rows], n_slots, look_back, horizon, np.float64)
+            predictions = network.predict(batches.stack(weights, rows, n_weights), windows)
+            for row, padded in zip(rows, predictions, strict=True):
+                outputs[row] = padded[: counts[row]].ravel()
+        return batches.join_lists(outputs)
+
+    return predict_lstm.asNondeterministic()(F.expr(f"array({run})"), "weights")

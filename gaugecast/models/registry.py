@@ -7,47 +7,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.models import additive, arima
-from gaugecast.models.segments import Segments, owned
+from gaugecast.models.segments import Segments, owned_until
 from gaugecast.operators.frames import aggregate, first_rows, with_columns
-from gaugecast.operators.joins import join_on
 from gaugecast.operators.preparation import ALL_TRAIN
+from gaugecast.sources.inputs import MODEL_IDENTITY, MODEL_PARAMETERS, ddl
 from gaugecast.sources.tables import Table
 from gaugecast.sources.workspace import stage
 
 log = logging.getLogger(__name__)
 
-IDENTITY = ("model_id", "series_id", "saved_at", "trained_until")
-
-# What a model of each kind consists of.
-LAYOUTS = {
-    "arima": {
-        "d": "int",
-        "center": "double",
-        "ar": "array<double>",
-        "ma": "array<double>",
-        "recent_values": "array<double>",
-        "recent_errors": "array<double>",
-    },
-    "additive": {
-        "origin": "timestamp",
-        "intercept": "double",
-        "slope": "double",
-        "changepoints": "array<struct<at_day: double, delta: double>>",
-        "waves": "array<struct<period_days: double, a: double, b: double>>",
-        "sigma": "double",
-    },
-    "lstm": {
-        "optimizer": "string",
-        "lo": "double",
-        "hi": "double",
-        "input_gate": "array<array<double>>",
-        "cell_gate": "array<array<double>>",
-        "output_gate": "array<array<double>>",
-        "dense": "array<double>",
-        "bias": "double",
-    },
+_DESCRIPTIONS = {
+    "arima": arima.DESCRIPTION,
+    "additive": additive.DESCRIPTION,
+    "lstm": "concat(array_size(dense), ',', optimizer)",
 }
-_DESCRIPTIONS = {"arima": arima.DESCRIPTION, "additive": additive.DESCRIPTION, "lstm": "concat(array_size(dense), ',', optimizer)"}
+_SUMMARY = ("kind", "series_id", "model_id", "saved_at", "trained_until", "params")
 
 
 def latest(models: DataFrame) -> DataFrame:
@@ -70,30 +44,31 @@ class Registry:
         self._current = Table(spark, f"{path}/current", ["kind"], gather=False)
 
     def upsert(self, models: Mapping[str, DataFrame]) -> None:
-        """Take in models by kind. Known ids are passed over, so a batch may come twice, late, or after a stop."""
-        offered = reduce(DataFrame.unionByName, (_as_versions(kind, rows) for kind, rows in models.items()))
-        new = offered.join(self._versions.read(list(models)), ["kind", "model_id"], "left_anti") if self._versions.exists else offered
-        self._versions.append(new)
-
-        newest = "max(struct(saved_at, model_id, trained_until, params))"
-        series = aggregate(self._versions.read(list(models)), ["kind", "series_id"], newest=newest, n_versions="count(*)")
-        touched = series.join(offered.select("kind", "series_id").distinct(), ["kind", "series_id"], "left_semi")
-        self._current.merge(
-            touched.select("kind", "series_id", "newest.*", "n_versions"),
-            lambda rows: first_rows(rows, ["kind", "series_id"], "n_versions DESC", 1).drop("place"),
-        )
+        """Take in models by kind. Known ids are passed over, so a batch may come twice, late, or after a stop.
+
+        New versions are stored under a batch number. The current models then catch up on all batches that they lack.
+        """
+        new = reduce(DataFrame.unionByName, (_as_versions(kind, rows) for kind, rows in models.items()))
+        if self._versions.exists:
+            new = new.join(self._versions.read(list(models)), ["kind", "model_id"], "left_anti")
+        batch = self._versions.last_batch + 1
+        self._versions.append(with_columns(new, batch=f"{batch}L"), batch)
+
+        pending = self._versions.read().where(f"batch > {self._current.last_batch}")
+        self._current.merge(pending.selectExpr(*_SUMMARY, "1L AS n_versions"), _newest_of, batch)
 
     def with_new_ids(self, kind: str, rows: DataFrame) -> DataFrame:
         """Give each row an unused ``model_id``. The ids are written down, so that a retry cannot draw others."""
         last_id = self.versions(kind).selectExpr("max(model_id)").first()[0] if self._versions.exists else None
-        return stage(with_columns(rows, model_id=f"{(last_id or 0) + 1}L + monotonically_increasing_id()"), "numbered")
+        numbered = with_columns(rows, model_id=f"{(last_id or 0) + 1}L + monotonically_increasing_id()")
+        return stage(numbered, "numbered")
 
     def versions(self, kind: str) -> DataFrame:
         """All models of a kind, in the columns in which they came."""
-        return self._versions.read([kind]).select(*IDENTITY, f"{kind}.*")
+        return self._versions.read([kind]).select(*MODEL_IDENTITY, f"{kind}.*")
 
     def current(self) -> DataFrame:
-        return self._current.read().select("kind", "series_id", "model_id", "saved_at", "trained_until", "params", "n_versions")
+        return self._current.read().select(*_SUMMARY, "n_versions")
 
 
 def refresh_stale(registry: Registry, segments: Segments, min_new: int, order: arima.Order) -> DataFrame:
@@ -102,12 +77,12 @@ def refresh_stale(registry: Registry, segments: Segments, min_new: int, order: a
     Returns each series' ``action``, which is 'trained', 'kept' or, without a model, 'waiting', and its model now.
     """
     old = latest(registry.versions("arima")).selectExpr("series_id", "struct(*) AS old")
-    unseen = f"bigint(size(filter({owned('ts')}, at -> old IS NULL OR at > old.trained_until)))"
+    unseen = f"own_to - own_from - {owned_until('old.trained_until')}"
     counted = segments.join(old, "left").with_totals(n_new=("sum({})", unseen))
 
     fits = arima.fit(counted.where(f"n_new >= {min_new}"), ALL_TRAIN, [order]).where("ar IS NOT NULL")
     series = counted.rows.where("segment = 0").select("series_id", "n", "n_new", "old")
-    outcome = join_on(series, fits.selectExpr("series_id", "struct(*) AS new"), ["series_id"], "left")
+    outcome = series.join(fits.selectExpr("series_id", "struct(*) AS new"), "series_id", "left")
     after_old = "greatest(current_timestamp(), timestamp_micros(unix_micros(old.saved_at) + 1))"
     outcome = registry.with_new_ids("arima", with_columns(outcome, saved_at=after_old))
     registry.upsert({"arima": outcome.where("new IS NOT NULL").select("model_id", "saved_at", "new.*")})
@@ -123,11 +98,15 @@ def refresh_stale(registry: Registry, segments: Segments, min_new: int, order: a
 
 
 def _as_versions(kind: str, models: DataFrame) -> DataFrame:
-    """Models in the store's columns, which have one struct per kind."""
-
-    def parameters(column: str) -> str:
-        fields = ", ".join(f"{name}: {sql_type}" for name, sql_type in LAYOUTS[column].items())
-        value = f"struct({', '.join(LAYOUTS[column])})" if column == kind else "NULL"
-        return f"CAST({value} AS struct<{fields}>) AS {column}"
-
-    return models.selectExpr(f"'{kind}' AS kind", *IDENTITY, f"{_DESCRIPTIONS[kind]} AS params", *map(parameters, LAYOUTS))
+    """Models in the store's columns, which have one struct of parameters per kind."""
+    structs = []
+    for column, parameters in MODEL_PARAMETERS.items():
+        value = f"struct({', '.join(parameters)})" if column == kind else "NULL"
+        structs.append(f"CAST({value} AS struct<{ddl(parameters)}>) AS {column}")
+    return models.selectExpr(f"'{kind}' AS kind", *MODEL_IDENTITY, f"{_DESCRIPTIONS[kind]} AS params", *structs)
+
+
+def _newest_of(summaries: DataFrame) -> DataFrame:
+    newest = "max(struct(saved_at, model_id, trained_until, params))"
+    series = aggregate(summaries, ["kind", "series_id"], newest=newest, n_versions="sum(n_versions)")
+    return series.select("kind", "series_id", "newest.*", "n_versions")

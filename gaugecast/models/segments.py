@@ -4,39 +4,54 @@ Nearly every series is a single segment. A long one is cut into several, so no t
 piece of it, and each forecaster has a way of combining what it learns from the pieces.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from gaugecast.functions.aggregates import list_by
+from gaugecast.operators import ordering
 from gaugecast.operators.frames import aggregate, with_columns
-from gaugecast.operators.joins import join_on, lookup_join, skew_join
-from gaugecast.operators.ordering import apply_to_part, number_by_sorting, overlapping_stretches, separate_long, union_parts
+from gaugecast.operators.joins import Lookup, join_on, lookup_join, skew_join
 from gaugecast.operators.preparation import TIME_ORDER
-from gaugecast.session import rows_per_task
-from gaugecast.sources.workspace import stage, stage_and_measure
+from gaugecast.session import rows_per_task, shuffle_partitions
+from gaugecast.sources.workspace import stage_and_measure
 
 # A segment repeats this many rows of history. Over so many, even the slowest ARIMA error fades to 1e-11 of its size.
 OVERLAP = 25_000
 
 _MODELS_PER_TASK = 64
 _TASKS_PER_CORE = 16
+_LANES_PER_TASK = 32
 
 
 @dataclass(frozen=True)
 class Segments:
-    """Rows of keys, the series' length ``n``, the ``segment`` number and the arrays ``ts`` and ``y``.
+    """Rows of keys, the series' length ``n``, the ``segment`` number and the arrays ``ts`` and ``y``. See `pack`.
 
-    The arrays begin at position ``start``. The segment answers for ``own_from`` up to ``own_to``; what lies before
-    that is history, repeated from earlier segments.
+    The arrays begin at position ``start``. The segment answers for ``own_from`` up to ``own_to``, at most ``size``
+    positions; what lies before that is history, repeated from earlier segments. ``last_segments`` lists the series
+    that are split, if there are any.
     """
 
     keys: tuple[str, ...]
     rows: DataFrame
     size: int
-    any_split: bool
     n_samples: int
+    last_segments: Lookup | None
+
+    @property
+    def any_split(self) -> bool:
+        return self.last_segments is not None
+
+    @property
+    def whole(self) -> "Segments":
+        """The series that fit one segment."""
+        return replace(self.where(f"n <= {self.size}"), last_segments=None)
+
+    @property
+    def split(self) -> "Segments":
+        return self.where(f"n > {self.size}")
 
     @property
     def lengths(self) -> DataFrame:
@@ -51,13 +66,13 @@ class Segments:
 
     def with_totals(self, **totals: tuple[str, str]) -> "Segments":
         """Add ``name=(combine, value)``: a value per segment, combined over the series by a template like 'min({})'."""
-        local = with_columns(self.rows, **{name: value for name, (_, value) in totals.items()})
+        local = self.with_columns(**{name: value for name, (_, value) in totals.items()})
         if not self.any_split:
-            return replace(self, rows=local)
-        pieces = local.where(f"n > {self.size}")
-        combined = aggregate(pieces, self.keys, **{name: combine.format(name) for name, (combine, _) in totals.items()})
-        pieces = lookup_join(pieces.drop(*totals), stage(combined, "totals"), self.keys)
-        return replace(self, rows=local.where(f"n <= {self.size}").unionByName(pieces))
+            return local
+        combinations = {name: combine.format(name) for name, (combine, _) in totals.items()}
+        pieces = local.split.rows
+        combined = lookup_join(pieces.drop(*totals), aggregate(pieces, self.keys, **combinations), self.keys)
+        return replace(self, rows=local.whole.rows.unionByName(combined))
 
     def join(self, table: DataFrame, how: str = "inner") -> "Segments":
         """Give each segment the rows of a table that has a few per series. Split series are joined piece by piece."""
@@ -71,17 +86,34 @@ class Segments:
 
     def spread(self, work: DataFrame, *columns: str) -> DataFrame:
         """Deal rows of costly work over the cluster. Left alone, Spark would size the tasks by their few bytes."""
-        spark = work.sparkSession
+        return work.repartition(self._n_tasks, *columns)
+
+    def fan_out(self, work: DataFrame, variants: Sequence[Mapping[str, int | str]], *columns: str) -> DataFrame:
+        """`spread` the work, and repeat each row with the columns of every variant, such as a grid's candidates.
+
+        The copies are made after the shuffle, so a series travels once however many variants there are. Only one that
+        would be a good part of a task's work is sent down several lanes, which share out the variants.
+        """
+        lane_samples = max(1, self.n_samples // (_LANES_PER_TASK * self._n_tasks))
+        sized = with_columns(work, lanes=f"least((own_to - own_from) div {lane_samples} + 1, {len(variants)})")
+        dealt = self.spread(with_columns(sized, lane="explode(sequence(0L, lanes - 1))"), *columns, "lane")
+        fields = (", ".join(f"{value!r} AS {name}" for name, value in variant.items()) for variant in variants)
+        table = ", ".join(f"struct({entry})" for entry in fields)
+        share = f"filter(array({table}), (variant, k) -> k * lanes div {len(variants)} = lane)"
+        return dealt.selectExpr("*", f"inline({share})").drop("lanes", "lane")
+
+    @property
+    def _n_tasks(self) -> int:
+        spark = self.rows.sparkSession
         cores = spark.sparkContext.defaultParallelism
-        most = max(_TASKS_PER_CORE * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        return work.repartition(max(cores, min(most, self.n_samples // self.size)), *columns)
+        waves = max(1, self.n_samples // (self.size * cores))
+        return min(waves * cores, max(_TASKS_PER_CORE * cores, shuffle_partitions(spark)))
 
     def _per_segment(self, table: DataFrame) -> tuple[DataFrame, list[str]]:
         if not self.any_split:
             return table, list(self.keys)
-        split = aggregate(self.rows.where("segment > 0"), self.keys, last_segment="max(segment)")
-        sized = lookup_join(table, split, self.keys, "left")
-        copies = sized.selectExpr("*", "explode(sequence(0L, nvl(last_segment, 0L))) AS segment").drop("last_segment")
+        sized = self.last_segments.join(table, "left")
+        copies = with_columns(sized, segment="explode(sequence(0L, nvl(last_segment, 0L)))").drop("last_segment")
         return copies, [*self.keys, "segment"]
 
 
@@ -98,12 +130,12 @@ def pack(observations: DataFrame, keys: Sequence[str], order: Sequence[str] = TI
         return packed.selectExpr(*keys, "n", "0L AS segment", "points.ts", "points.y")
 
     def in_pieces(rows: DataFrame) -> DataFrame:
-        stretches = overlapping_stretches(number_by_sorting(rows, keys, order), size, back=OVERLAP)
+        stretches = ordering.overlapping_stretches(ordering.number_by_sorting(rows, keys, order), size, back=OVERLAP)
         packed = aggregate(stretches, [*keys, "n", "_stretch AS segment"], points=list_by("pos", "struct(ts, y)"))
         return packed.selectExpr(*keys, "n", "segment", "points.ts", "points.y")
 
-    short, long = separate_long(observations, keys, size)
-    packed = union_parts(apply_to_part(short, whole), apply_to_part(long, in_pieces))
+    short, long = ordering.separate_long(observations, keys, size)
+    packed = ordering.union_parts(ordering.apply_to_part(short, whole), ordering.apply_to_part(long, in_pieces))
     staged, found = stage_and_measure(packed, "segments", n_samples="nvl(sum(size(y)), 0)", longest="nvl(max(n), 0)")
     rows = with_columns(
         staged,
@@ -111,7 +143,11 @@ def pack(observations: DataFrame, keys: Sequence[str], order: Sequence[str] = TI
         own_from=f"segment * {size}",
         own_to=f"least((segment + 1) * {size}, n)",
     )
-    return Segments(tuple(keys), rows, size, found["longest"] > size, found["n_samples"])
+    last_segments = None
+    if found["longest"] > size:
+        split = staged.where("segment = 1").selectExpr(*keys, f"(n - 1) div {size} AS last_segment")
+        last_segments = Lookup(split, keys)
+    return Segments(tuple(keys), rows, size, found["n_samples"], last_segments)
 
 
 def pack_merged(observations: DataFrame, order: Sequence[str] = TIME_ORDER) -> Segments:
@@ -121,8 +157,8 @@ def pack_merged(observations: DataFrame, order: Sequence[str] = TIME_ORDER) -> S
 
 def held(array: str, first: str, end: str) -> str:
     """SQL for what a segment's array holds of the positions from ``first`` up to ``end``, history included."""
-    begin = f"greatest({first}, start)"
-    return f"slice({array}, int(least({begin}, own_to) - start) + 1, int(greatest(least({end}, own_to) - {begin}, 0)))"
+    begin = f"least(greatest({first}, start), own_to)"
+    return f"slice({array}, int({begin} - start) + 1, int(greatest(least({end}, own_to) - {begin}, 0)))"
 
 
 def owned(array: str, first: str = "0", end: str = "n") -> str:
@@ -130,10 +166,16 @@ def owned(array: str, first: str = "0", end: str = "n") -> str:
     return held(array, f"greatest({first}, own_from)", end)
 
 
+def owned_until(time: str) -> str:
+    """SQL for how many of a segment's own samples are not after a time."""
+    return f"bigint(size(filter({owned('ts')}, at -> at <= {time})))"
+
+
 def unpack_owned(rows: DataFrame, keep: Sequence[str], first: str = "0", beside: Sequence[str] = ()) -> DataFrame:
-    """One row of ``pos``, ``ts`` and ``y`` per owned position from ``first`` on, with the items of arrays ``beside``."""
+    """One row of ``pos``, ``ts`` and ``y`` per owned position from ``first`` on, with the items of those ``beside``."""
     zipped = f"arrays_zip({', '.join([owned('ts', first), owned('y', first), *beside])})"
-    points = rows.selectExpr(*keep, f"greatest({first}, own_from) AS first_pos", f"posexplode({zipped}) AS (place, point)")
+    first_pos = f"greatest({first}, own_from) AS first_pos"
+    points = rows.selectExpr(*keep, first_pos, f"posexplode({zipped}) AS (place, point)")
     items = (f"point.{name}" for name in beside)
     return points.selectExpr(*keep, "first_pos + place AS pos", "point.`0` AS ts", "point.`1` AS y", *items)
 
@@ -147,5 +189,5 @@ def sum_vectors(rows: DataFrame, keys: Sequence[str], vector: str) -> DataFrame:
 def average_vectors(rows: DataFrame, keys: Sequence[str], vector: str, weight: str) -> DataFrame:
     """Per group, the element-wise weighted ``average`` of equally long arrays."""
     items = rows.selectExpr(*keys, f"{weight} AS weight", f"posexplode({vector}) AS (place, item)")
-    means = aggregate(items, [*keys, "place"], item="try_divide(sum(item * weight), sum(weight))")
+    means = aggregate(items, [*keys, "place"], item="try_divide(sum(double(item) * weight), sum(weight))")
     return aggregate(means, keys, average=list_by("place", "item"))

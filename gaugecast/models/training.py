@@ -1,10 +1,10 @@
 """One way to train, save and backtest any of the three forecasters."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.models import additive, arima, lstm
 from gaugecast.models.evaluation import MULTI_STEP, ONE_STEP, score
@@ -12,6 +12,7 @@ from gaugecast.models.segments import Segments, unpack_owned
 from gaugecast.operators.frames import with_columns
 from gaugecast.operators.joins import join_on
 from gaugecast.operators.preparation import ADDITIVE, CUMULATIVE, SplitRule
+from gaugecast.session import side_by_side
 from gaugecast.sources.tables import save
 
 MIN_ROWS = 30
@@ -38,8 +39,10 @@ def _predict_additive(segments: Segments, models: DataFrame, _: SplitRule) -> Da
 
 FORECASTERS = {
     "ARIMA": Forecaster("arima", CUMULATIVE, MIN_ROWS, MULTI_STEP, arima.DESCRIPTION, arima.tune, arima.predict),
-    "ADDITIVE": Forecaster("additive", ADDITIVE, MIN_ROWS, MULTI_STEP, additive.DESCRIPTION, additive.fit, _predict_additive),
-    "LSTM": Forecaster("lstm", ADDITIVE, MIN_LSTM_ROWS, ONE_STEP, "concat(units, ',', optimizer)", lstm.tune, lstm.predict),
+    "ADDITIVE": Forecaster(
+        "additive", ADDITIVE, MIN_ROWS, MULTI_STEP, additive.DESCRIPTION, additive.fit, _predict_additive
+    ),
+    "LSTM": Forecaster("lstm", ADDITIVE, MIN_LSTM_ROWS, ONE_STEP, lstm.DESCRIPTION, lstm.tune, lstm.predict),
 }
 
 
@@ -53,7 +56,7 @@ class Backtest:
     predictions: DataFrame
 
     def per_series(self, **more: str) -> DataFrame:
-        """Every series, modelled or not, with ``n``, ``eligible``, its model, its errors and any ``more`` aggregates."""
+        """Every series, modelled or not, with ``n``, ``eligible``, its model, its errors and ``more`` aggregates."""
         keys = self.segments.keys
         series = with_columns(self.segments.lengths, eligible=f"n >= {self.forecaster.min_rows}")
         return join_on(join_on(series, self.models, keys, "left"), score(self.predictions, keys, **more), keys, "left")
@@ -68,8 +71,8 @@ class Backtest:
 
 def save_models(models: DataFrame, forecaster: Forecaster, out: str) -> DataFrame:
     """Save models, tagged with their ``kind``, hyperparameters ``params`` and ``saved_at``, and read them back."""
-    tagged = with_columns(models, kind=f"'{forecaster.kind}'", params=forecaster.description, saved_at="current_timestamp()")
-    return save(tagged, f"{out}/models/{forecaster.kind}")
+    tags = {"kind": repr(forecaster.kind), "params": forecaster.description, "saved_at": "current_timestamp()"}
+    return save(with_columns(models, **tags), f"{out}/models/{forecaster.kind}")
 
 
 def backtest(segments: Segments, forecaster: Forecaster, out: str) -> Backtest:
@@ -77,12 +80,17 @@ def backtest(segments: Segments, forecaster: Forecaster, out: str) -> Backtest:
 
     Predictions come from the models as they are read back, so what is scored is what was saved.
     """
-    eligible = segments.where(f"n >= {forecaster.min_rows}")
-    models = save_models(forecaster.train(eligible, forecaster.rule), forecaster, out)
-    predictions = with_columns(forecaster.predict(eligible, models, forecaster.rule), split=forecaster.rule.name_at("pos"))
+    eligible, rule = segments.where(f"n >= {forecaster.min_rows}"), forecaster.rule
+    models = save_models(forecaster.train(eligible, rule), forecaster, out)
+    predictions = with_columns(forecaster.predict(eligible, models, rule), split=rule.name_at("pos"))
     return Backtest(forecaster, segments, models, predictions)
 
 
+def backtest_all(spark: SparkSession, entries: Iterable[tuple[Segments, Forecaster]], out: str) -> list[Backtest]:
+    """`backtest` forecasters of different kinds at the same time, each on its series."""
+    return side_by_side(spark, *(partial(backtest, segments, forecaster, out) for segments, forecaster in entries))
+
+
 def save_evaluation(backtests: Sequence[Backtest], out: str) -> tuple[list[Backtest], DataFrame]:
     """Write one prediction table and one score table for backtests of different kinds with the same keys.
 
@@ -96,4 +104,5 @@ def save_evaluation(backtests: Sequence[Backtest], out: str) -> tuple[list[Backt
 
     predictions = save(reduce(DataFrame.unionByName, map(tagged, backtests)), f"{out}/predictions")
     scores = save(score(predictions, [*keys, "model", "horizon_kind"]), f"{out}/scores")
-    return [replace(test, predictions=predictions.where(f"model = '{test.forecaster.kind}'")) for test in backtests], scores
+    saved = [replace(test, predictions=predictions.where(f"model = '{test.forecaster.kind}'")) for test in backtests]
+    return saved, scores

@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from gaugecast.functions.aggregates import only
 from gaugecast.functions.text import json_object
 from gaugecast.functions.times import SECONDS_PER_DAY, dump_name, parse_utc_text, utc_text
-from gaugecast.operators.frames import aggregate, with_columns, with_scalars
+from gaugecast.operators.frames import aggregate, with_columns, with_costly_column, with_scalars
 from gaugecast.operators.ordering import order_series
 
 NOTEBOOK_CHECKPOINTS = ".ipynb_checkpoints"
 
+# How a block can lie relative to a span of time.
+_OVERLAPS = "min_ms < to_ms AND max_ms > from_ms"
+_INSIDE = "min_ms >= from_ms AND max_ms <= to_ms"
+
 _MAX_TIME_CELLS = 4096
 
 
@@ -20,14 +24,13 @@ def block_catalog(entries: DataFrame) -> DataFrame:
     A block is ``readable`` if its metadata states both bounds; otherwise its other columns are null.
     """
     folders = entries.where(f"is_dir AND entry_name != '{NOTEBOOK_CHECKPOINTS}'")
-    # As a generator, the parse runs once however often later steps use its fields.
-    parsed = folders.selectExpr("entry_name", f"inline(array({json_object('meta_json', 'minTime: long, maxTime: long')}))")
-    readable = "minTime IS NOT NULL AND maxTime IS NOT NULL"
+    parsed = with_costly_column(folders, "meta", json_object("meta_json", "minTime: long, maxTime: long"))
+    readable = "meta.minTime IS NOT NULL AND meta.maxTime IS NOT NULL"
     bounds = parsed.selectExpr(
         "entry_name AS block_id",
         f"{readable} AS readable",
-        f"{only(readable, 'minTime')} AS min_ms",
-        f"{only(readable, 'maxTime')} AS max_ms",
+        f"{only(readable, 'meta.minTime')} AS min_ms",
+        f"{only(readable, 'meta.maxTime')} AS max_ms",
     )
     return with_columns(
         bounds,
@@ -70,35 +73,21 @@ def inside_range(blocks: DataFrame, start: str, end: str) -> Column:
         utc_text("unix_millis(available_from)"),
         utc_text("unix_millis(available_to)"),
     )
-    status, from_ms, to_ms, available_from, available_to = verdict.first()
+    status, from_ms, to_ms, earliest, latest = verdict.first()
     if status != "ok":
-        raise ValueError(f"the range {start!r} to {end!r} is {status}; blocks span {available_from} to {available_to}")
+        raise ValueError(f"the range {start!r} to {end!r} is {status}; blocks span {earliest} to {latest}")
     return F.expr(f"min_ms >= {from_ms} AND max_ms <= {to_ms}")
 
 
-def blocks_per_request(requests: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Pair parsed ranges with the blocks that they meet. A block is ``selected`` if it lies wholly inside."""
-    spans = with_columns(requests.where("start_ts < end_ts"), from_ms="unix_millis(start_ts)", to_ms="unix_millis(end_ts)")
-    return with_columns(overlapping(spans, blocks), selected="min_ms >= from_ms AND max_ms <= to_ms")
+def blocks_inside(requests: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Pair parsed ranges with the blocks that lie wholly inside them."""
+    return _nearby(_spans(requests), blocks).where(_INSIDE)
 
 
-def overlapping(spans: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Pair each span from ``from_ms`` to ``to_ms`` with the blocks that overlap it.
-
-    Time is cut into cells so that this is an equi-join. A pair counts only in the first cell that both share.
-    """
-    lo, hi = blocks.selectExpr("nvl(min(least(min_ms, max_ms)), 0)", "nvl(max(greatest(min_ms, max_ms)), 0)").first()
-    width = max(SECONDS_PER_DAY * 1000, (hi - lo) // _MAX_TIME_CELLS)
-
-    def cell(ms: str) -> str:
-        return f"(least(greatest({ms}, {lo}L), {hi}L) - {lo}L) div {width}"
-
-    def in_cells(rows: DataFrame, first: str, last: str) -> DataFrame:
-        return rows.selectExpr("*", f"explode(sequence({cell(first)}, {cell(last)})) AS cell")
-
-    pairs = in_cells(spans, "from_ms", "to_ms").join(in_cells(blocks, "min_ms", "max_ms"), "cell")
-    first_shared = cell("greatest(from_ms, least(min_ms, max_ms))")
-    return pairs.where(f"min_ms < to_ms AND max_ms > from_ms AND cell = {first_shared}").drop("cell")
+def blocks_met(requests: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Pair parsed ranges with the blocks that overlap them. A block is ``selected`` if it lies wholly inside."""
+    pairs = _nearby(_spans(requests.where("start_ts < end_ts")), blocks).where(_OVERLAPS)
+    return with_columns(pairs, selected=_INSIDE)
 
 
 def gaps_and_overlaps(blocks: DataFrame) -> DataFrame:
@@ -107,12 +96,35 @@ def gaps_and_overlaps(blocks: DataFrame) -> DataFrame:
     cuts = lasting.selectExpr("explode(array(min_ms, max_ms)) AS from_ms").distinct()
     neighbours = order_series(cuts, [], ["from_ms"]).with_lags(to_ms=("from_ms", -1)).rows
     pieces = neighbours.where("to_ms IS NOT NULL").select("from_ms", "to_ms")
-    covers = overlapping(pieces, lasting).select("from_ms", "to_ms", "block_id")
+    covers = _nearby(pieces, lasting).where(_OVERLAPS).select("from_ms", "to_ms", "block_id")
     counted = aggregate(
-        covers.unionByName(pieces.withColumn("block_id", F.lit(None))),
+        covers.unionByName(pieces, allowMissingColumns=True),
         ["from_ms", "to_ms"],
         kind="IF(count(block_id) = 0, 'gap', 'overlap')",
         n_blocks="count(block_id)",
         block_ids="sort_array(collect_list(block_id))",
     )
     return counted.where("n_blocks != 1")
+
+
+def _spans(requests: DataFrame) -> DataFrame:
+    return with_columns(requests, from_ms="unix_millis(start_ts)", to_ms="unix_millis(end_ts)")
+
+
+def _nearby(spans: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Pair each span from ``from_ms`` to ``to_ms`` with the blocks that might touch it.
+
+    Time is cut into cells, of a day or more, so that this is an equi-join. A pair counts in its first shared cell.
+    """
+    block_start, block_end = "least(min_ms, max_ms)", "greatest(min_ms, max_ms)"
+    lo, hi = blocks.selectExpr(f"nvl(min({block_start}), 0)", f"nvl(max({block_end}), 0)").first()
+    width = max(SECONDS_PER_DAY * 1000, (hi - lo) // _MAX_TIME_CELLS)
+
+    def cell(ms: str) -> str:
+        return f"(least(greatest({ms}, {lo}L), {hi}L) - {lo}L) div {width}"
+
+    def in_cells(rows: DataFrame, first: str, last: str) -> DataFrame:
+        return with_columns(rows, cell=f"explode(sequence({cell(first)}, {cell(last)}))")
+
+    pairs = in_cells(spans, "from_ms", "to_ms").join(in_cells(blocks, "min_ms", "max_ms"), "cell")
+    return pairs.where(f"cell = {cell(f'greatest(least(from_ms, to_ms), {block_start})')}").drop("cell")

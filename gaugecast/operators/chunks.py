@@ -24,7 +24,7 @@ def unpack(chunks: DataFrame) -> DataFrame:
 
 
 def cut_at_midnight(chunks: DataFrame) -> DataFrame:
-    """The intact chunks in pieces that each lie within one UTC ``day``. Most chunks do so already and stay as they are."""
+    """The intact chunks in pieces that each lie within one UTC ``day``. Most do so already and stay as they are."""
     first, last = (utc_day_of_millis(f"{bound}(timestamps)") for bound in ("array_min", "array_max"))
     days = f"array_distinct(transform(array_compact(timestamps), ms -> {utc_day_of_millis('ms')}))"
     points = f"filter(arrays_zip(timestamps, sample_values), point -> {utc_day_of_millis('point.timestamps')} = day)"
@@ -67,6 +67,13 @@ def folder_range(files: DataFrame) -> DataFrame:
     return aggregate(bounds, [], folder_start="min(bounds.start)", folder_end="max(bounds.end)")
 
 
+def stated_range(files: DataFrame) -> tuple[int | None, int | None]:
+    """The `folder_range` in epoch milliseconds. Rows without a ``file_name`` state none."""
+    if "file_name" not in files.columns:
+        return None, None
+    return tuple(folder_range(files).selectExpr("unix_millis(folder_start)", "unix_millis(folder_end)").first())
+
+
 def file_ranges(chunks: DataFrame) -> DataFrame:
     """Each dump's stated time range and size, beside the range of the whole folder."""
     files = with_columns(aggregate(chunks, ["file_name"], n_chunks="count(*)"), bounds=dump_bounds("file_name"))

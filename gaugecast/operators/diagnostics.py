@@ -44,27 +44,29 @@ def resample(observations: DataFrame, keys: Sequence[str], seconds: int) -> Data
     """The mean ``y`` on a regular grid. An empty bucket has ``n`` 0 and repeats the last bucket with samples."""
 
     def per_bucket(rows: DataFrame) -> DataFrame:
-        return aggregate(rows, [*keys, f"{floor_div('unix_seconds(ts)', seconds)} AS bucket"], size="count(*)", y="avg(y)")
+        bucket = f"{floor_div('unix_seconds(ts)', seconds)} AS bucket"
+        return aggregate(rows, [*keys, bucket], size="count(*)", y="avg(y)")
 
     filled = order_series(observations, keys, ["bucket"], per_bucket).with_lags(following=("bucket", -1)).rows
-    grid = filled.selectExpr("*", "explode(sequence(bucket, coalesce(following - 1, bucket))) AS slot")
-    return grid.selectExpr(*keys, f"timestamp_seconds(slot * {seconds}) AS bucket_start", "IF(slot = bucket, size, 0) AS n", "y")
+    grid = with_columns(filled, slot="explode(sequence(bucket, coalesce(following - 1, bucket)))")
+    start = f"timestamp_seconds(slot * {seconds}) AS bucket_start"
+    return grid.selectExpr(*keys, start, "IF(slot = bucket, size, 0) AS n", "y")
 
 
 def autocorrelation(series: Series, max_lag: int) -> DataFrame:
-    """The autocorrelation ``acf`` of ``y`` (``d`` = 0) and of its differences (``d`` = 1), at lags counted in rows."""
-    lags = range(max_lag + 1)
-    lagged = series.with_lags(**{f"y_{k}": ("y", k) for k in range(1, max_lag + 2)}).with_columns(y_0="y")
-    variants = {0: lambda k: f"y_{k}", 1: lambda k: f"(y_{k} - y_{k + 1})"}
-    centred = lagged.with_totals(**{f"mean_{d}": f"avg({z(0)})" for d, z in variants.items()}).rows
-
-    def variant(d: int) -> str:
-        z = variants[d]
-        products = ", ".join(f"sum(({z(0)} - mean_{d}) * ({z(k)} - mean_{d}))" for k in lags)
-        return f"struct({d} AS d, count({z(0)}) AS n, min({z(0)}) < max({z(0)}) AS varies, array({products}) AS sums)"
-
-    sums = aggregate(centred, series.keys, variants=f"array({', '.join(map(variant, variants))})")
-    per_lag = sums.selectExpr(*series.keys, "inline(variants)").selectExpr("*", f"explode(sequence(1, {max_lag})) AS lag")
+    """The autocorrelation ``acf`` of ``y`` (``d`` = 0) and of its differences (``d`` = 1), at lags in rows."""
+
+    def z(d: int, lag: int = 0) -> str:
+        return f"(y_{lag} - y_{lag + 1})" if d else f"y_{lag}"
+
+    def summary(d: int) -> str:
+        products = ", ".join(f"sum(({z(d)} - mean_{d}) * ({z(d, lag)} - mean_{d}))" for lag in range(max_lag + 1))
+        return f"struct({d} AS d, count({z(d)}) AS n, min({z(d)}) < max({z(d)}) AS varies, array({products}) AS sums)"
+
+    lagged = series.with_lags(**{f"y_{lag}": ("y", lag) for lag in range(1, max_lag + 2)}).with_columns(y_0="y")
+    centred = lagged.with_totals(mean_0=f"avg({z(0)})", mean_1=f"avg({z(1)})").rows
+    summaries = aggregate(centred, series.keys, by_d=f"array({summary(0)}, {summary(1)})")
+    per_lag = with_columns(summaries.selectExpr(*series.keys, "inline(by_d)"), lag=f"explode(sequence(1, {max_lag}))")
     ratios = with_columns(per_lag, acf=only("varies", "try_divide(coalesce(sums[lag], 0D), sums[0])"))
     return ratios.select(*series.keys, "d", "lag", "n", "acf")
 

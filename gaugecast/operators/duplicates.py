@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 
 from gaugecast.functions.aggregates import only
 from gaugecast.functions.times import whole_second
-from gaugecast.functions.values import finite
+from gaugecast.functions.values import finite, finite_or_null
 from gaugecast.operators.chunks import INTACT, unpack
 from gaugecast.operators.frames import aggregate, with_columns
 from gaugecast.operators.joins import lookup_join
-from gaugecast.sources.workspace import stage
 
 
 def duplicated_seconds(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,7 +46,7 @@ def duplicate_origins(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def values_by_second(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and second, the number of samples and their finite values in ascending order."""
-    values = f"sort_array(collect_list({only(finite('value'), 'value')}))"
+    values = f"sort_array(collect_list({finite_or_null('value')}))"
     return aggregate(unpack(chunks), [*keys, "ts"], n="count(*)", finite_values=values)
 
 
@@ -73,9 +72,10 @@ def chunks_at(chunks: DataFrame, seconds: DataFrame, keys: Sequence[str]) -> Dat
 
     The chunks are searched in place and stay packed.
     """
-    paired = lookup_join(chunks.where(INTACT), stage(seconds.select(*keys, "ts"), "seconds"), keys)
+    paired = lookup_join(chunks.where(INTACT), seconds.select(*keys, "ts"), keys)
     points = f"filter(arrays_zip(timestamps, sample_values), point -> {whole_second('point.timestamps')} = ts)"
-    hits = with_columns(paired.where(f"exists(timestamps, ms -> {whole_second('ms')} = ts)"), found=f"{points}.sample_values")
+    present = paired.where(f"exists(timestamps, ms -> {whole_second('ms')} = ts)")
+    hits = with_columns(present, found=f"{points}.sample_values")
     finite_values = f"sort_array(filter(found, value -> {finite('value')}))"
     return with_columns(hits, n_samples="bigint(size(found))", finite_values=finite_values).drop("found")
 

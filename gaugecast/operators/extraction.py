@@ -11,7 +11,7 @@ from gaugecast.functions.values import finite, nan_to_null
 from gaugecast.operators.chunks import INTACT, unpack
 from gaugecast.operators.frames import aggregate, with_columns
 from gaugecast.operators.joins import lookup_join
-from gaugecast.operators.selection import APP_PLUS_SUPPORT, IS_SUPPORT, WATCHED, Application, Selection, finite_samples
+from gaugecast.operators.selection import APP_PLUS_SUPPORT, IS_SUPPORT, Application, Selection, finite_samples
 
 
 def extract_samples(chunks: DataFrame, selection: Selection) -> DataFrame:
@@ -35,12 +35,12 @@ def support_baseline(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(usable, keys, baseline="min(struct(first_ms, chunk_id, first_value)).first_value")
 
 
-def with_support_baseline(chunks: DataFrame, keys: Sequence[str], application: Application = WATCHED) -> DataFrame:
+def with_support_baseline(chunks: DataFrame, keys: Sequence[str], application: Application) -> DataFrame:
     """The application container's chunks, each with the ``baseline`` of its group, or null if there is none."""
     return lookup_join(chunks.where(application.is_container), support_baseline(chunks, keys), keys, "left")
 
 
-def pod_baselines(chunks: DataFrame, application: Application = WATCHED) -> DataFrame:
+def pod_baselines(chunks: DataFrame, application: Application) -> DataFrame:
     """Per metric and pod, the sandbox's first and smallest value, and the application's mean on top of the first."""
     named = chunks.where(Selection(level=APP_PLUS_SUPPORT, application=application).condition)
     relevant = named.withColumn("is_app", application.is_container).where(F.expr(f"is_app OR ({IS_SUPPORT})"))

@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from gaugecast.functions.times import seconds_between
 from gaugecast.functions.values import ieee_divide, mib, nan_to_null, zero_if_missing
 from gaugecast.operators.frames import with_columns
-from gaugecast.operators.ordering import Series, order_series
+from gaugecast.operators.ordering import order_series
 
 # The feature types that users may name, and what each name stands for.
-FEATURE_TYPES = {"memory": "memory", "cpu": "cpu", "utilization": "cpu_utilization", "cpu_utilization": "cpu_utilization"}
+FEATURE_TYPES = {
+    "memory": "memory",
+    "cpu": "cpu",
+    "utilization": "cpu_utilization",
+    "cpu_utilization": "cpu_utilization",
+}
 
 CPU_RATE = "try_divide(usage_diff, time_diff) * 100"
 
@@ -31,7 +36,9 @@ def feature_type_named(name: str | None) -> str:
     return FEATURE_TYPES[name or "cpu"]
 
 
-def engineer_features(samples: DataFrame, feature_type: str | None, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def engineer_features(
+    samples: DataFrame, feature_type: str | None, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     """Apply one feature type: 'memory' gives MiB, 'cpu' changes nothing and 'cpu_utilization' adds differences.
 
     Only the last needs the samples in order, and so a shuffle.
@@ -70,7 +77,7 @@ def cpu_rate(samples: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def _differences(samples: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    series: Series = order_series(with_columns(samples, value=nan_to_null("value")), keys, order)
+    series = order_series(with_columns(samples, value=nan_to_null("value")), keys, order)
     lags = {"ts_1": ("ts", 1), "value_1": ("value", 1), "value_2": ("value", 2)}
     differences = with_columns(
         series.with_lags(**lags).rows,

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -11,10 +11,20 @@ def with_columns(rows: DataFrame, /, **columns: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
+def with_costly_column(rows: DataFrame, name: str, sql: str) -> DataFrame:
+    """Add a column that is computed once per row. Spark would copy a plain expression into each filter that uses it."""
+    return rows.selectExpr("*", f"explode(array({sql})) AS {name}")
+
+
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """One row per group. A key is a column or an expression with ``AS``."""
-    named = (F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items())
-    return rows.groupBy(*(F.expr(key) for key in keys)).agg(*named)
+    return rows.groupBy(*map(F.expr, keys)).agg(*_named(aggregates))
+
+
+def observed(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """The same rows, and aggregates over all of them that the next action takes on its way."""
+    observation = Observation()
+    return rows.observe(observation, *_named(aggregates)), observation
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
@@ -31,3 +41,7 @@ def with_scalars(rows: DataFrame, single_row: DataFrame) -> DataFrame:
 def window(keys: Sequence[str]) -> str:
     """The PARTITION BY clause for the keys."""
     return f"PARTITION BY {', '.join(keys)}" if keys else ""
+
+
+def _named(expressions: dict[str, str]) -> list[Column]:
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]

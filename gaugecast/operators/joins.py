@@ -1,29 +1,37 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from gaugecast.operators.frames import aggregate, with_columns, with_scalars
-from gaugecast.session import broadcast_bytes, rows_per_task
+from gaugecast.operators.frames import with_columns, with_scalars
+from gaugecast.session import broadcast_bytes, rows_per_task, shuffle_partitions
+from gaugecast.sources.workspace import stage_and_measure
 
 MAX_HEAVY_KEYS = 10_000
 
+# What a row of a broadcast table takes beyond its content.
+_ROW_OVERHEAD_BYTES = 64
+
 
 def key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> dict[int, int]:
-    """The `key_hash` and row count of keys with more than ``limit`` rows, at most the `MAX_HEAVY_KEYS` heaviest.
+def heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int, share: float = 0) -> dict[int, int]:
+    """The `key_hash` and row count of the keys with more than ``limit`` rows and more than that ``share`` of all.
 
-    This pass reads only the key columns and counts before it shuffles. Hashes keep the answer's size fixed.
-    A collision only makes a light key be treated with the care of a heavy one.
+    This pass reads only the key columns and counts before it shuffles. It returns at most the `MAX_HEAVY_KEYS`
+    heaviest, as hashes of fixed size. A collision only makes a light key be treated with the care of a heavy one.
     """
-    counts = aggregate(rows, [f"{key_hash(keys)} AS hash"], n="count(*)").where(f"n > {limit}")
-    return dict(counts.orderBy(F.desc("n")).limit(MAX_HEAVY_KEYS).collect())
+    counts = rows.selectExpr(f"{key_hash(keys)} AS hash").rollup("hash").count().where(f"count > {limit}")
+    heaviest = dict(counts.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS + 1).collect())
+    total = heaviest.pop(None, 0)
+    return {hashed: n for hashed, n in heaviest.items() if n > share * total}
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,33 +54,41 @@ def skew_join(
     if not heavy:
         return join_on(rows, table, keys, how)
 
-    most = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pieces = pa.table({"_hash": list(heavy), "_pieces": [min(most, -(-n // limit)) for n in heavy.values()]})
+    most = 4 * shuffle_partitions(spark)
+    counts = pa.table({"_hash": list(heavy), "_pieces": [min(most, ceil(n / limit)) for n in heavy.values()]})
+    pieces = F.broadcast(spark.createDataFrame(counts))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        hashed = with_columns(side, _hash=key_hash(keys))
-        counted = hashed.join(F.broadcast(spark.createDataFrame(pieces)), "_hash", "left").fillna({"_pieces": 1})
-        return counted.selectExpr("*", f"{salt} AS _salt").drop("_hash", "_pieces")
+        counted = with_columns(side, _hash=key_hash(keys)).join(pieces, "_hash", "left").fillna({"_pieces": 1})
+        return with_columns(counted, _salt=salt).drop("_hash", "_pieces")
 
     # The partition id separates identical rows. Unlike a random number it is the same when a task is run again.
-    dealt = salted(rows, f"pmod(xxhash64(spark_partition_id(), {', '.join(rows.columns)}), _pieces)")
+    content = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    dealt = salted(rows, f"pmod({key_hash(['spark_partition_id()', *content])}, _pieces)")
     copied = salted(table, "explode(sequence(0L, _pieces - 1))")
     return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join with a table that is usually small: broadcast it if it measures small, or else use `skew_join`.
+class Lookup:
+    """A table that is usually small, computed and measured once, to be joined to large ones.
 
-    The table is evaluated twice, so stage it first if it is costly. Without keys it must have one row at most.
+    It is broadcast if it measures small, and goes through `skew_join` if not. Without keys it has one row at most.
     """
-    if not keys:
-        return with_scalars(rows, table)
-    return prepare_lookup(table, keys, how)(rows)
 
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        row_bytes = f"octet_length(to_json(struct({', '.join(table.columns)}))) + {_ROW_OVERHEAD_BYTES}"
+        self.table, size = stage_and_measure(table, "lookup", n_bytes=f"nvl(sum({row_bytes}), 0)")
+        self.is_small = size["n_bytes"] <= broadcast_bytes(table.sparkSession)
+        self.keys = list(keys)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        if not self.keys:
+            return with_scalars(rows, self.table)
+        if self.is_small:
+            return join_on(rows, F.broadcast(self.table), self.keys, how)
+        return skew_join(rows, self.table, self.keys, how)
 
-def prepare_lookup(table: DataFrame, keys: Sequence[str], how: str = "inner") -> Callable[[DataFrame], DataFrame]:
-    """`lookup_join` for repeated use: the table is measured only now."""
-    size = table.selectExpr("nvl(sum(octet_length(to_json(struct(*))) + 64), 0)").collect()[0][0]
-    if size <= broadcast_bytes(table.sparkSession):
-        return lambda rows: join_on(rows, F.broadcast(table), keys, how)
-    return lambda rows: skew_join(rows, table, keys, how)
+
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join with a `Lookup` that is needed only once."""
+    return Lookup(table, keys).join(rows, how)

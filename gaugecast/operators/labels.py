@@ -55,10 +55,10 @@ def label_statistics(records: DataFrame) -> DataFrame:
 
 def null_profile(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and column, the number of rows and of nulls, from a single aggregation."""
-    counts = (F.struct(F.lit(name).alias("column_name"), F.count(_quoted(name)).alias("n_filled")) for name in columns)
-    groups = rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows"), F.array(*counts).alias("counts"))
-    per_column = groups.selectExpr(*keys, "n_rows", "inline(counts)")
-    return per_column.selectExpr(*keys, "column_name", "n_rows", "n_rows - n_filled AS n_null", "n_filled = 0 AS all_null")
+    counts = ", ".join(f"count(*) - count({_quoted(name)})" for name in columns)
+    groups = aggregate(rows, keys, n_rows="count(*)", nulls=f"array({counts})").withColumn("names", F.lit([*columns]))
+    per_column = groups.selectExpr("*", "inline(arrays_zip(names, nulls)) AS (column_name, n_null)")
+    return per_column.selectExpr(*keys, "column_name", "n_rows", "n_null", "n_null = n_rows AS all_null")
 
 
 def drop_null_columns(rows: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def drop_routine_labels(rows: DataFrame) -> DataFrame:
 
 
 def label_combinations(chunks: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """The distinct combinations of metric and ``labels``, with the labels in use and the chunks and cgroups behind them."""
+    """Each combination of metric and ``labels``, with the labels in use and the chunks and cgroups behind it."""
     combinations = aggregate(chunks, ["metric", *labels], n_chunks="count(*)", n_cgroups="count(DISTINCT cgroup)")
     filled = ", ".join(f"IF({label} IS NULL, NULL, '{label}')" for label in labels)
     return combinations.selectExpr(

@@ -8,13 +8,14 @@ Both ways give the same rows.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.operators.frames import aggregate, window, with_columns
-from gaugecast.operators.joins import MAX_HEAVY_KEYS, heavy_keys, join_on, key_hash, lookup_join
-from gaugecast.session import rows_per_task
+from gaugecast.operators.joins import MAX_HEAVY_KEYS, heavy_keys, key_hash, lookup_join
+from gaugecast.session import rows_per_task, shuffle_partitions
 from gaugecast.sources.workspace import stage
 
 Step = Callable[[DataFrame], DataFrame]
@@ -23,6 +24,16 @@ _WHOLE_SERIES = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
+# How a running aggregate within a stretch takes in that of all earlier stretches. Either may be null.
+_CARRY = {
+    "sum": "coalesce(_earlier + _local, _earlier, _local)",
+    "min": "least(_earlier, _local)",
+    "max": "greatest(_earlier, _local)",
+}
+
+# The lower 33 bits of this id count the rows of a partition.
+_ROW_IN_PARTITION = f"monotonically_increasing_id() % {1 << 33}"
+
 
 @dataclass(frozen=True)
 class Series:
@@ -69,13 +80,12 @@ class Series:
             return with_columns(rows, **{name: f"{call} {over}" for name, call in aggregates.items()})
 
         def joined(rows: DataFrame) -> DataFrame:
-            return lookup_join(rows, stage(aggregate(rows, self.keys, **aggregates), "totals"), self.keys)
+            return lookup_join(rows, aggregate(rows, self.keys, **aggregates), self.keys)
 
         return self._apply(windowed, joined)
 
     def with_running(self, name: str, function: str, value: str) -> "Series":
         """Add the ``sum``, ``min`` or ``max`` of a value from the start of the series up to each row."""
-        both = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}[function]
 
         def running(over: str) -> str:
             return f"{function}({value}) OVER ({over} {_UP_TO_HERE})"
@@ -86,8 +96,8 @@ class Series:
             totals = aggregate(rows, stretch_keys, _total=f"{function}({value})")
             earlier = f"{function}(_total) OVER ({window(self.keys)} ORDER BY _stretch {_BEFORE_HERE}) AS _earlier"
             local = with_columns(rows, _local=running(self._stretch_window))
-            joined = lookup_join(local, stage(totals.selectExpr(*stretch_keys, earlier), "carries"), stretch_keys)
-            return with_columns(joined, **{name: both.format("_earlier", "_local")}).drop("_stretch", "_earlier", "_local")
+            joined = lookup_join(local, totals.selectExpr(*stretch_keys, earlier), stretch_keys)
+            return with_columns(joined, **{name: _CARRY[function]}).drop("_stretch", "_earlier", "_local")
 
         return self._apply(lambda rows: with_columns(rows, **{name: running(self.short_window)}), carried)
 
@@ -96,7 +106,8 @@ class Series:
         return f"{window([*self.keys, '_stretch'])} ORDER BY pos"
 
     def _apply(self, to_short: Step, to_long: Step | None = None) -> "Series":
-        return replace(self, short=apply_to_part(self.short, to_short), long=apply_to_part(self.long, to_long or to_short))
+        short, long = apply_to_part(self.short, to_short), apply_to_part(self.long, to_long or to_short)
+        return replace(self, short=short, long=long)
 
 
 def order_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str], reduce: Step | None = None) -> Series:
@@ -104,9 +115,12 @@ def order_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str], red
 
     Without keys all rows form one sequence. ``reduce`` may first merge rows within a series, for instance those of
     equal time; for short series it then needs no shuffle of its own.
+
+    Windows spill to disk, so a series counts as long only if it would also add half again to an average task.
     """
-    limit = rows_per_task(rows.sparkSession)
-    short, long = separate_long(rows, keys, limit)
+    spark = rows.sparkSession
+    limit = rows_per_task(spark)
+    short, long = separate_long(rows, keys, limit, share=0.5 / shuffle_partitions(spark))
     if reduce:
         short = apply_to_part(short, lambda part: reduce(part.repartition(*keys)))
         long = apply_to_part(long, reduce)
@@ -122,9 +136,11 @@ def order_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str], red
     )
 
 
-def separate_long(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame | None, DataFrame | None]:
-    """The rows of series that are known to have at most ``limit`` rows, and the rest. An empty side is None."""
-    heavy = heavy_keys(rows, keys, limit) if keys else None
+def separate_long(
+    rows: DataFrame, keys: Sequence[str], limit: int, share: float = 0
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """The rows of series that are known not to be `heavy_keys`, and the rest. An empty side is None."""
+    heavy = heavy_keys(rows, keys, limit, share) if keys else None
     if heavy is None or len(heavy) >= MAX_HEAVY_KEYS:
         return None, rows
     if not heavy:
@@ -137,35 +153,29 @@ def number_by_sorting(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     """Add ``pos`` and ``n`` without bringing any series together in one task.
 
     The rows are sorted into ranges and numbered within each. That is written down, because Spark draws the ranges
-    from a sample. A row's position is then its number plus the size of its series in all earlier ranges.
+    from a sample. The size of each range, one number per shuffle partition, then gives every row its overall place.
     """
     # Where a row was read breaks ties, so that even a mass of identical rows is spread over the ranges.
     sort = [F.asc_nulls_last(column) for column in (*keys, *order, "_source")]
     ranges = with_columns(rows, _source="spark_partition_id()").repartitionByRange(*sort).sortWithinPartitions(*sort)
-    numbered = with_columns(ranges.drop("_source"), _range="spark_partition_id()", _row="monotonically_increasing_id()")
-    numbered = stage(numbered, "sorted")
-
-    pieces = aggregate(numbered, [*keys, "_range"], _size="count(*)", _first="min(_row)")
-    over = f"{window(keys)} ORDER BY _range"
-    offsets = pieces.selectExpr(
-        *keys,
-        "_range",
-        f"sum(_size) OVER ({over} {_UP_TO_HERE}) - _size - _first AS _shift",
-        f"sum(_size) OVER ({over} {_WHOLE_SERIES}) AS n",
-    )
-    # Without keys there is exactly one offset per range.
-    if keys:
-        placed = lookup_join(numbered, stage(offsets, "offsets"), [*keys, "_range"])
-    else:
-        placed = join_on(numbered, F.broadcast(offsets), ["_range"])
-    return with_columns(placed, pos="_row + _shift").drop("_range", "_row", "_shift")
+    counted = with_columns(ranges.drop("_source"), _range="spark_partition_id()", _row=_ROW_IN_PARTITION)
+    numbered = stage(counted, "sorted")
+
+    sizes = dict(numbered.groupBy("_range").count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    place = f"array({', '.join(f'{start}L' for start in starts)})[_range] + _row"
+    placed = with_columns(numbered, pos=place).drop("_range", "_row")
+    if not keys:
+        return with_columns(placed, n=f"{sum(sizes.values())}L")
+    series = aggregate(placed, keys, _first="min(pos)", n="count(*)")
+    return with_columns(lookup_join(placed, series, keys), pos="pos - _first").drop("_first")
 
 
 def overlapping_stretches(rows: DataFrame, size: int, back: int, ahead: int = 0) -> DataFrame:
     """Cut numbered rows into stretches, named in ``_stretch``, each with copies of some rows before and after it."""
     first = f"greatest(pos - {ahead}, 0) div {size}"
     last = f"least(pos + {back}, n - 1) div {size}"
-    return rows.selectExpr("*", f"explode(sequence({first}, {last})) AS _stretch")
+    return with_columns(rows, _stretch=f"explode(sequence({first}, {last}))")
 
 
 def apply_to_part(part: DataFrame | None, step: Step) -> DataFrame | None:

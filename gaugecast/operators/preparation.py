@@ -39,10 +39,12 @@ class SplitRule:
         return f"({pos} - {look_back} >= {self.start_at(pos)} AND {pos} + {horizon} <= {self.end_at(pos)})"
 
     def _choose(self, pos: str, train: str, valid: str, holdout: str) -> str:
-        return f"CASE WHEN {pos} < {self.train_end} THEN {train} WHEN {pos} < {self.valid_end} THEN {valid} ELSE {holdout} END"
+        return f"""CASE WHEN {pos} < {self.train_end} THEN {train}
+                        WHEN {pos} < {self.valid_end} THEN {valid}
+                        ELSE {holdout} END"""
 
 
-# Both rules aim at 70/20/10 and are defined in double arithmetic, where they differ: 90 rows give 63/18/9 and 62/18/10.
+# Both rules aim at 70/20/10 in double arithmetic, where they differ: 90 rows give 63/18/9 and 62/18/10.
 CUMULATIVE = SplitRule("floor(n * (1D - 0.2D - 0.1D))", "floor(n * (1D - 0.1D))")
 ADDITIVE = SplitRule("floor(0.7D * n)", "(floor(0.7D * n) + floor(0.2D * n))")
 ALL_TRAIN = SplitRule("n", "n")
@@ -58,7 +60,7 @@ def with_split(series: Series, rule: SplitRule, name: str = "split") -> Series:
 
 
 def minmax_scale(series: Series, rule: SplitRule) -> Series:
-    """Add ``scaled``, with the ``lo`` and ``span`` behind it. Only train rows set the scale, so later ones can leave [0, 1]."""
+    """Add ``scaled``, with its ``lo`` and ``span``. Only train rows set the scale, so others can leave [0, 1]."""
     train_y = only(f"pos < {rule.train_end}", "y")
     bounded = series.where(f"{rule.train_end} > 0").with_totals(lo=f"min({train_y})", hi=f"max({train_y})")
     return bounded.with_columns(span=scaling_span("lo", "hi")).with_columns(scaled="(y - lo) / span")

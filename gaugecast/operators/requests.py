@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugecast.operators.features import FEATURE_TYPES
 from gaugecast.operators.frames import with_columns
 from gaugecast.operators.joins import lookup_join
-from gaugecast.operators.selection import LEVELS, WATCHED, Application
+from gaugecast.operators.selection import LEVELS, Application
 
 STAGES = ("download", "process", "generate", "train")
 MODEL_KINDS = ("ARIMA", "ADDITIVE", "LSTM")
@@ -68,10 +68,11 @@ def extract_requests(requests: DataFrame) -> DataFrame:
     return requests.where(f"do_generate AND {_given('metric')} AND {_one_of('container_level', LEVELS)}")
 
 
-def match_chunks(chunks: DataFrame, requests: DataFrame, application: Application = WATCHED) -> DataFrame:
+def match_chunks(chunks: DataFrame, requests: DataFrame, application: Application) -> DataFrame:
     """Pair the application's chunks with every request whose ``metric``, ``container_level`` and ``pod_prefix`` fit.
 
     All requests are served by one scan, and chunks are still packed when they are copied.
     """
     pairs = lookup_join(chunks.where(application.in_scope), requests, ["metric"])
-    return pairs.where("startswith(pod, coalesce(pod_prefix, ''))").where(application.meets_level(F.col("container_level")))
+    of_pods = pairs.where("startswith(pod, coalesce(pod_prefix, ''))")
+    return of_pods.where(application.meets_level(F.col("container_level")))

@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugecast.functions.values import finite
+from gaugecast.session import APPLICATION
 
 APP_PLUS_SUPPORT = "app+support"
 LEVELS = ("all", "app", "support", "upperlimit", APP_PLUS_SUPPORT)
@@ -44,15 +45,23 @@ class Application:
 
     def level_conditions(self) -> dict[str, Column]:
         """What each level selects. 'app+support' takes every named series, since it needs the sandbox's too."""
-        conditions = (F.lit(True), self.is_container, F.expr(IS_SUPPORT), F.expr(IS_POD_TOTAL), F.expr("name IS NOT NULL"))
-        return dict(zip(LEVELS, conditions, strict=True))
+        return {
+            "all": F.lit(True),
+            "app": self.is_container,
+            "support": F.expr(IS_SUPPORT),
+            "upperlimit": F.expr(IS_POD_TOTAL),
+            APP_PLUS_SUPPORT: F.expr("name IS NOT NULL"),
+        }
 
     def meets_level(self, level: Column) -> Column:
         """Whether a series belongs to the level that a column names."""
         return F.coalesce(*(F.when(level == name, condition) for name, condition in self.level_conditions().items()))
 
 
-WATCHED = Application()
+def watched(spark: SparkSession) -> Application:
+    """The application whose fields the session lists, separated by commas, or else the default one."""
+    fields = spark.conf.get(APPLICATION, "")
+    return Application(*fields.split(",")) if fields else Application()
 
 
 @dataclass(frozen=True)
@@ -62,7 +71,7 @@ class Selection:
     metric: str | None = None
     level: str = "all"
     pod_prefix: str | None = None
-    application: Application = WATCHED
+    application: Application = Application()
 
     def __post_init__(self):
         if self.level not in LEVELS:
@@ -87,7 +96,7 @@ def finite_samples(samples: DataFrame, *metrics: str) -> DataFrame:
     return (of_metric(samples, *metrics) if metrics else samples).where(finite("value"))
 
 
-def by_level(rows: DataFrame, application: Application = WATCHED) -> DataFrame:
+def by_level(rows: DataFrame, application: Application) -> DataFrame:
     """The application's series, once for each ``container_level`` that they belong to."""
     met = F.array(*(F.when(condition, name) for name, condition in application.level_conditions().items()))
     return rows.where(application.in_scope).withColumn("container_level", F.explode(F.array_compact(met)))

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from gaugecast.functions.aggregates import only
 from gaugecast.functions.times import utc_day
 from gaugecast.functions.values import INFINITY, finite
-from gaugecast.operators.frames import aggregate, window
-from gaugecast.operators.joins import join_on, lookup_join
+from gaugecast.operators.frames import aggregate, window, with_columns
+from gaugecast.operators.joins import Lookup
 from gaugecast.operators.ordering import order_series
 from gaugecast.sources.workspace import stage
 
@@ -39,31 +39,11 @@ def describe(samples: DataFrame, keys: Sequence[str], quantiles: Mapping[str, fl
     """
     margin = 3 / _SKETCH_ACCURACY
     edges = [min(max(q + side * margin, 0.0), 1.0) for q in sorted(quantiles.values()) for side in (-1, 1)]
-    groups = stage(aggregate(samples, keys, **_MOMENTS, edges=_sketch_quantiles(edges)), "brackets")
-
-    # In a small group the margin is less than a row wide, so all its values are kept.
-    brackets = [f"value BETWEEN edges[{at}] AND edges[{at + 1}]" for at in range(0, len(edges), 2)]
-    kept = " OR ".join([f"n < {_SKETCH_ACCURACY}", *brackets])
-    edges_below = (only(f"edges[{at}] < value", f"edges[{at}]") for at in range(1, len(edges), 2))
-    cells = aggregate(
-        lookup_join(samples.select(*keys, "value"), groups.select(*keys, "n", "edges"), keys),
-        [*keys, f"IF({kept}, value, greatest(-{INFINITY}, {', '.join(edges_below)})) AS cell", f"NOT ({kept}) AS bulk"],
-        size="count(*)",
-        last_rank="max(n) - 1",
-    )
+    groups = Lookup(aggregate(samples, keys, **_MOMENTS, edges=_sketch_quantiles(edges)), keys)
+    cells = _count_cells(groups.join(samples.select(*keys, "value")), keys, len(quantiles))
     ranked = order_series(stage(cells, "cells"), keys, ["cell", "bulk"]).with_running("through", "sum", "size").rows
-
-    def at_rank(rank: str) -> str:
-        value = "IF(bulk, raise_error('a quantile lies outside its bracket'), cell)"
-        return f"max({only(f'{rank} BETWEEN through - size AND through - 1', value)})"
-
-    def interpolated(q: float) -> str:
-        below, above = at_rank(f"floor(last_rank * {q}D)"), at_rank(f"ceil(last_rank * {q}D)")
-        return f"{below} + ({above} - {below}) * (max(last_rank) * {q}D % 1)"
-
-    exact = aggregate(ranked, keys, **{name: interpolated(q) for name, q in quantiles.items()})
-    joined = join_on(groups, exact, keys) if keys else lookup_join(groups, exact, keys)
-    return joined.select(*keys, "n", "mean", "std", "min_value", *quantiles, "max_value")
+    exact = aggregate(ranked, keys, **{name: _interpolated(q) for name, q in quantiles.items()})
+    return groups.join(exact).select(*keys, "n", "mean", "std", "min_value", *quantiles, "max_value")
 
 
 def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -79,7 +59,7 @@ def describe_roughly(samples: DataFrame, keys: Sequence[str], quantiles: Mapping
 
 
 def trailing_quantiles(samples: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float], days: int) -> DataFrame:
-    """Count, maximum and approximate quantiles over the last ``days`` days, for each day on which a group has samples.
+    """Count, maximum and approximate quantiles over the last ``days`` days, for each day with samples of a group.
 
     Every sample goes into one daily sketch; only the sketches are copied to the windows that they belong to.
     """
@@ -124,3 +104,25 @@ def daily_cardinality(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _sketch_quantiles(fractions: Iterable[float]) -> str:
     return f"percentile_approx(value, array({', '.join(f'{q}D' for q in fractions)}), {_SKETCH_ACCURACY})"
+
+
+def _count_cells(bracketed: DataFrame, keys: Sequence[str], n_brackets: int) -> DataFrame:
+    """Count values by ``cell``. Inside a bracket that is the value; the ``bulk`` between goes by the edge below it."""
+    brackets = [(f"edges[{2 * at}]", f"edges[{2 * at + 1}]") for at in range(n_brackets)]
+    inside = " OR ".join(f"value BETWEEN {lower} AND {upper}" for lower, upper in brackets)
+    edges_below = ", ".join(only(f"{upper} < value", upper) for _, upper in brackets)
+    # In a small group a bracket is less than a row wide, so all its values are kept.
+    marked = with_columns(bracketed, bulk=f"n >= {_SKETCH_ACCURACY} AND NOT ({inside})")
+    cell = f"IF(bulk, greatest(-{INFINITY}, {edges_below}), value) AS cell"
+    return aggregate(marked, [*keys, cell, "bulk"], size="count(*)", last_rank="max(n) - 1")
+
+
+def _interpolated(q: float) -> str:
+    """The aggregate for a quantile of cells that know how many values there are up to and ``through`` them."""
+
+    def at_rank(rank: str) -> str:
+        value = "IF(bulk, raise_error('a quantile lies outside its bracket'), cell)"
+        return f"max({only(f'{rank} BETWEEN through - size AND through - 1', value)})"
+
+    below, above = at_rank(f"floor(last_rank * {q}D)"), at_rank(f"ceil(last_rank * {q}D)")
+    return f"{below} + ({above} - {below}) * (max(last_rank) * {q}D % 1)"

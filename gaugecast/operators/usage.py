@@ -14,6 +14,7 @@ from gaugecast.operators.ordering import order_series
 from gaugecast.operators.selection import IS_POD_TOTAL, finite_samples
 
 _HOUR_START = f"{bucket_start('ts', SECONDS_PER_HOUR)} AS hour_start"
+_IS_INSTANCE = "pod IS NOT NULL AND name IS NOT NULL"
 
 
 def counter_gains(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,17 +26,17 @@ def counter_gains(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
     def per_time(rows: DataFrame) -> DataFrame:
         return aggregate(rows, [*keys, "ts"], value="max(value)")
 
-    steps = order_series(samples, keys, ["ts"], per_time).with_lags(before=("value", 1)).rows.where("before IS NOT NULL")
-    return steps.selectExpr(*keys, "ts", "value < before AS reset", "IF(value < before, value, value - before) AS gain")
+    steps = order_series(samples, keys, ["ts"], per_time).with_lags(before=("value", 1)).rows
+    gain = "IF(value < before, value, value - before) AS gain"
+    return steps.where("before IS NOT NULL").selectExpr(*keys, "ts", "value < before AS reset", gain)
 
 
 def hourly_cpu(samples: DataFrame) -> DataFrame:
     """CPU seconds per pod and hour, from its named containers, so that the pod total is not counted as well."""
-    keys = ["namespace", "pod", "series_id"]
+    keys = ["series_id", "namespace", "pod"]
     counters = finite_samples(samples, metrics.CPU_USAGE).where("pod IS NOT NULL AND container IS NOT NULL")
-    per_series = aggregate(
-        counter_gains(counters, keys), [*keys, _HOUR_START], gain="sum(gain)", steps="count(*)", resets="count_if(reset)"
-    )
+    gains = counter_gains(counters, keys)
+    per_series = aggregate(gains, [*keys, _HOUR_START], gain="sum(gain)", steps="count(*)", resets="count_if(reset)")
     return aggregate(
         per_series,
         ["namespace", "pod", "hour_start"],
@@ -49,7 +50,7 @@ def hourly_cpu(samples: DataFrame) -> DataFrame:
 def daily_cpu_modes(samples: DataFrame) -> DataFrame:
     """User, system and total CPU seconds per container instance and day, and the system's share."""
     modes = {"user_seconds": metrics.CPU_USER, "system_seconds": metrics.CPU_SYSTEM, "usage_seconds": metrics.CPU_USAGE}
-    counters = finite_samples(samples, *modes.values()).where("pod IS NOT NULL AND name IS NOT NULL")
+    counters = finite_samples(samples, *modes.values()).where(_IS_INSTANCE)
     days = aggregate(
         counter_gains(counters, ["series_id", "pod", "name", "metric"]),
         ["pod", "name", f"{utc_day('ts')} AS day"],
@@ -59,7 +60,7 @@ def daily_cpu_modes(samples: DataFrame) -> DataFrame:
 
 
 def reconcile_memory(samples: DataFrame) -> DataFrame:
-    """Per pod and hour, the mean MiB of its containers, sandbox and total, and the share of the total ``explained``."""
+    """Per pod and hour, the mean MiB of containers, sandbox and total, and the share of the total ``explained``."""
     per_series = aggregate(
         finite_samples(samples, metrics.MEMORY).where("pod IS NOT NULL"),
         ["namespace", "pod", _HOUR_START, f"{CONTAINER_KIND} AS kind", "series_id"],
@@ -79,7 +80,7 @@ def thread_saturation(samples: DataFrame) -> DataFrame:
 
     Counts and limits are merged into one sequence per container, along which the newest limit is carried forward.
     """
-    relevant = finite_samples(samples, metrics.THREADS, metrics.THREAD_LIMIT).where("pod IS NOT NULL AND name IS NOT NULL")
+    relevant = finite_samples(samples, metrics.THREADS, metrics.THREAD_LIMIT).where(_IS_INSTANCE)
     events = relevant.selectExpr("pod", "name", "ts", f"metric = '{metrics.THREADS}' AS is_count", "value")
     ordered = order_series(events, ["pod", "name"], ["ts", "is_count"])
     counts = ordered.with_running("in_force", "max", only("NOT is_count", "struct(ts, value)")).rows.where("is_count")
@@ -95,10 +96,12 @@ def thread_saturation(samples: DataFrame) -> DataFrame:
 
 def top_memory_pods(samples: DataFrame, count: int) -> DataFrame:
     """The pods with the highest peak of total memory in each namespace and day, and when they first reached it."""
-    totals = finite_samples(samples, metrics.MEMORY).where(f"namespace IS NOT NULL AND pod IS NOT NULL AND {IS_POD_TOTAL}")
+    placed = finite_samples(samples, metrics.MEMORY).where("namespace IS NOT NULL AND pod IS NOT NULL")
+    totals = placed.where(IS_POD_TOTAL)
     peaks = aggregate(totals, ["namespace", f"{utc_day('ts')} AS day", "pod"], peak="min(struct(-value AS depth, ts))")
     ranked = first_rows(peaks, ["namespace", "day"], "peak.depth, pod", count)
-    return ranked.selectExpr("namespace", "day", "place", "pod", f"{mib('-peak.depth')} AS peak_mib", "peak.ts AS peak_ts")
+    peak = f"{mib('-peak.depth')} AS peak_mib", "peak.ts AS peak_ts"
+    return ranked.selectExpr("namespace", "day", "place", "pod", *peak)
 
 
 def weekly_memory_profile(samples: DataFrame) -> DataFrame:
@@ -113,9 +116,9 @@ def weekly_memory_profile(samples: DataFrame) -> DataFrame:
         total="sum(value)",
         peak="max(value)",
     )
-    levelled = with_columns(cells, level="sum(total) OVER (PARTITION BY series_id) / sum(n) OVER (PARTITION BY series_id)")
+    level = "sum(total) OVER (PARTITION BY series_id) / sum(n) OVER (PARTITION BY series_id)"
     return aggregate(
-        levelled,
+        with_columns(cells, level=level),
         ["container", "weekday", "hour_of_day"],
         n="sum(n)",
         n_series="count(*)",

@@ -24,19 +24,20 @@ def autoregression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arima_aligned_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actual values, split names and ARIMA(1,1,0) forecasts of each application memory series on one axis, for charts."""
+    """Actual values, split names and ARIMA(1,1,0) forecasts of each application memory series, for charts."""
     rows = linear.damped_step_forecast(app_memory_series(spark, data_dir, MIN_ROWS), CUMULATIVE)
     return rows.select(*SERIES, "pos", "ts", "split", "y", "yhat", "yhat_shifted")
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A straight-line forecast of each application memory series from five origins, to see how stable its growth is."""
+    """A straight-line forecast of each application memory series from five origins, to see how stable it is."""
     return linear.rolling_origin_errors(app_memory_series(spark, data_dir, MIN_ROWS), range(5, 10))
 
 
 def pooled_autoregression(spark: SparkSession, data_dir: str) -> DataFrame:
     """One second-order autoregression of all application containers' memory, merged into a single sequence."""
-    return linear.second_order_autoregression(order_series(pooled_app_memory(spark, data_dir), [], POOLED_ORDER), CUMULATIVE)
+    sequence = order_series(pooled_app_memory(spark, data_dir), [], POOLED_ORDER)
+    return linear.second_order_autoregression(sequence, CUMULATIVE)
 
 
 def pooled_seasonal_trend(spark: SparkSession, data_dir: str, penalty: float = 0.01) -> DataFrame:

@@ -18,14 +18,15 @@ def scan_block_catalog(spark: SparkSession, data_dir: str, out: str | None = Non
 def check_request_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each requested time range is well formed and lies within the span of the stored blocks."""
     checked = blocks.check_ranges(_range_requests(spark, data_dir), _blocks(spark, data_dir))
-    return checked.selectExpr("request_id", "start_ts", "end_ts", "available_from", "available_to", "range_status AS status")
+    ranges = "start_ts", "end_ts", "available_from", "available_to"
+    return checked.selectExpr("request_id", *ranges, "range_status AS status")
 
 
 def select_blocks_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks that each range meets, with their sizes. Those that are not ``selected`` stick out and are lost."""
-    pairs = blocks.blocks_per_request(blocks.parse_ranges(_range_requests(spark, data_dir)), _blocks(spark, data_dir))
+    pairs = blocks.blocks_met(blocks.parse_ranges(_range_requests(spark, data_dir)), _blocks(spark, data_dir))
     sizes = aggregate(without_preamble(decoder_lines(spark, data_dir)), ["block_id"], n_lines="count(*)")
-    return pairs.join(sizes, "block_id", "left").selectExpr("request_id", "block_id", "selected", "nvl(n_lines, 0) AS n_lines")
+    return pairs.join(sizes, "block_id", "left").select("request_id", "block_id", "selected", "n_lines").fillna(0)
 
 
 def block_gaps_and_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +38,11 @@ def process_blocks_to_dumps(
     spark: SparkSession,
     data_dir: str,
     out: str | None = None,
-    start: str = "2024-03-05 01:00:00",
-    end: str = "2024-03-30 16:00:00",
+    start: str = runs.DEFAULT_START,
+    end: str = runs.DEFAULT_END,
 ) -> DataFrame:
     """Write a JSON dump for each block inside the range, in place of earlier dumps, and tell the size of each."""
-    return runs.run(spark, data_dir, runs.Request(("process",), start, end), out).dump_index
+    return runs.run(spark, data_dir, runs.Request(["process"], start, end), out).dump_index
 
 
 def _blocks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from gaugecast import metrics
 from gaugecast.functions.values import mib
+from gaugecast.models import additive
+from gaugecast.models.registry import latest
 from gaugecast.models.segments import Segments, pack
 from gaugecast.operators.ordering import Series, order_series
 from gaugecast.operators.preparation import TIME_ORDER, observations
-from gaugecast.operators.selection import WATCHED, Selection, of_metric
-from gaugecast.sources.tables import read_input
+from gaugecast.operators.selection import Selection, of_metric, watched
+from gaugecast.sources.inputs import read_input
 from gaugecast.sources.workspace import fresh_folder
 
 log = logging.getLogger(__name__)
@@ -32,20 +34,34 @@ def block_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "block_entries")
 
 
-def run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "run_requests")
+def decoder_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "decoder_lines")
+
+
+def series_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "series_chunks")
 
 
 def saved_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "metric_samples")
 
 
-def series_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "series_chunks")
+def run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "run_requests")
 
 
-def decoder_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "decoder_lines")
+def models_of_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    return read_input(spark, data_dir, f"{kind}_models")
+
+
+def current_additive_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' latest usable additive model."""
+    return latest(models_of_kind(spark, data_dir, "additive").where(additive.IS_USABLE))
+
+
+def of_application(rows: DataFrame, metric: str) -> DataFrame:
+    """One metric of the containers that make up the watched application."""
+    return rows.where(Selection(metric, "app", application=watched(rows.sparkSession)).condition)
 
 
 def every_series(spark: SparkSession, data_dir: str) -> Series:
@@ -55,7 +71,7 @@ def every_series(spark: SparkSession, data_dir: str) -> Series:
 
 def app_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations of the application container's memory in MiB, wherever it runs."""
-    samples = of_metric(saved_samples(spark, data_dir), metrics.MEMORY).where(WATCHED.is_container)
+    samples = of_metric(saved_samples(spark, data_dir), metrics.MEMORY).where(watched(spark).is_container)
     return observations(samples, SERIES, mib("value"))
 
 
@@ -69,8 +85,7 @@ def app_memory_segments(spark: SparkSession, data_dir: str, min_rows: int = 0) -
 
 def pooled_app_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations of memory in MiB of all containers that make up the application, to be merged into one sequence."""
-    samples = saved_samples(spark, data_dir).where(Selection(metrics.MEMORY, "app").condition)
-    return observations(samples, SERIES, mib("value"))
+    return observations(of_application(saved_samples(spark, data_dir), metrics.MEMORY), SERIES, mib("value"))
 
 
 def successive_ranges(rows: DataFrame, number: str, count: int) -> list[Column]:

@@ -17,4 +17,9 @@ def all_definitions() -> dict[str, str]:
 
 
 def expand(sql: str) -> str:
-    return re.sub(r"\{\{(\w+)}}", lambda match: f"({expand((_FOLDER / 'shared' / f'{match[1]}.sql').read_text())})", sql)
+    """Put the shared subqueries in place of their names."""
+
+    def subquery(mention: re.Match) -> str:
+        return f"({expand((_FOLDER / 'shared' / f'{mention[1]}.sql').read_text())})"
+
+    return re.sub(r"\{\{(\w+)}}", subquery, sql)

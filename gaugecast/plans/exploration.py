@@ -7,7 +7,7 @@ from gaugecast.functions.text import CONTAINER_KIND, short_name
 from gaugecast.functions.values import mib, nan_to_null
 from gaugecast.operators import duplicates, labels, summaries, traces
 from gaugecast.operators.frames import first_rows, with_columns
-from gaugecast.operators.selection import WATCHED, finite_samples, of_metric
+from gaugecast.operators.selection import finite_samples, of_metric, watched
 from gaugecast.plans.common import output_folder, saved_samples, series_chunks
 from gaugecast.sources.tables import Table
 
@@ -15,9 +15,9 @@ _BY_LEVEL = ("metric", "container_level")
 
 
 def null_profile(spark: SparkSession, data_dir: str, out: str | None = None, metric: str = metrics.MEMORY) -> DataFrame:
-    """Count the nulls of every label per metric, and save one metric's chunks without the columns that it never fills."""
-    chunks = series_chunks(spark, data_dir)
-    Table(spark, f"{output_folder(spark, out, 'filled-columns')}/chunks").replace(labels.drop_null_columns(of_metric(chunks, metric)))
+    """Count the nulls of every label per metric, and save one metric's chunks without the columns it never fills."""
+    out, chunks = output_folder(spark, out, "filled-columns"), series_chunks(spark, data_dir)
+    Table(spark, f"{out}/chunks").replace(labels.drop_null_columns(of_metric(chunks, metric)))
     return labels.null_profile(chunks, ["metric"], labels.label_columns(chunks))
 
 
@@ -29,7 +29,7 @@ def focus_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inspect_duplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The application's chunks that collide in each metric's most duplicated second, with labels and values."""
-    chunks = series_chunks(spark, data_dir).where(WATCHED.in_pods)
+    chunks = series_chunks(spark, data_dir).where(watched(spark).in_pods)
     colliding = duplicates.chunks_at(chunks, duplicates.busiest_second(chunks, ["metric"]), ["metric"])
     described = duplicates.with_label_texts(colliding, labels.telling_labels(chunks))
     return described.select("chunk_id", "metric", "ts", "n_samples", "finite_values", "labels")
@@ -42,7 +42,7 @@ def duplicate_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def values_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """All values that the application's pods reported for each metric and second."""
-    return duplicates.values_by_second(series_chunks(spark, data_dir).where(WATCHED.in_pods), ["metric"])
+    return duplicates.values_by_second(series_chunks(spark, data_dir).where(watched(spark).in_pods), ["metric"])
 
 
 def sample_duplicates(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -52,7 +52,7 @@ def sample_duplicates(spark: SparkSession, data_dir: str, seed: int = 0) -> Data
 
 def explore_cpu_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily chart traces of the CPU, process and thread metrics for each container of the application's pods."""
-    chunks = of_metric(series_chunks(spark, data_dir), *metrics.CPU_FAMILY).where(WATCHED.in_pods)
+    chunks = of_metric(series_chunks(spark, data_dir), *metrics.CPU_FAMILY).where(watched(spark).in_pods)
     named = with_columns(chunks, short_name=short_name("name"))
     return traces.daily_traces(named, ["metric", "pod", "short_name"]).drop("n_seconds")
 
@@ -64,12 +64,14 @@ def traces_by_cgroup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explore_file_system_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's pods that report file-system reads, with their devices and reporting times."""
-    return traces.reporting_pods(of_metric(series_chunks(spark, data_dir), metrics.FILE_SYSTEM_READS).where(WATCHED.in_network))
+    reads = of_metric(series_chunks(spark, data_dir), metrics.FILE_SYSTEM_READS)
+    return traces.reporting_pods(reads.where(watched(spark).in_network))
 
 
 def describe_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics, quartiles included, per metric and container level."""
-    return summaries.describe(with_columns(finite_samples(saved_samples(spark, data_dir)), container_level=CONTAINER_KIND), _BY_LEVEL)
+    samples = with_columns(finite_samples(saved_samples(spark, data_dir)), container_level=CONTAINER_KIND)
+    return summaries.describe(samples, _BY_LEVEL)
 
 
 def preview_samples(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -81,7 +83,8 @@ def preview_samples(spark: SparkSession, data_dir: str, count: int = 5) -> DataF
 
 def approx_describe_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics per metric and namespace from a single scan, with approximate quartiles."""
-    return summaries.describe_roughly(finite_samples(saved_samples(spark, data_dir)), ["metric", "namespace"]).drop("std")
+    samples = finite_samples(saved_samples(spark, data_dir))
+    return summaries.describe_roughly(samples, ["metric", "namespace"]).drop("std")
 
 
 def approx_series_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +93,8 @@ def approx_series_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_memory_percentiles(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
-    """The approximate median and 95th percentile of each container's memory in MiB over a trailing week, for sizing."""
+    """The approximate median and 95th percentile of each container's memory over a trailing week, for sizing."""
     memory = finite_samples(saved_samples(spark, data_dir), metrics.MEMORY).where("container IS NOT NULL")
-    windows = summaries.trailing_quantiles(with_columns(memory, value=mib("value")), ["container"], {"p50_mib": 0.5, "p95_mib": 0.95}, days)
+    quantiles = {"p50_mib": 0.5, "p95_mib": 0.95}
+    windows = summaries.trailing_quantiles(with_columns(memory, value=mib("value")), ["container"], quantiles, days)
     return windows.withColumnRenamed("max_value", "max_mib")

@@ -4,40 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast import metrics
 from gaugecast.operators import features
-from gaugecast.operators.chunks import with_time_texts
+from gaugecast.operators.chunks import stated_range, with_time_texts
 from gaugecast.operators.extraction import extract_samples, pod_baselines
-from gaugecast.operators.selection import APP_PLUS_SUPPORT, Selection, by_level, finite_samples
+from gaugecast.operators.selection import APP_PLUS_SUPPORT, Selection, by_level, finite_samples, watched
 from gaugecast.operators.summaries import describe_columns
 from gaugecast.plans import runs
-from gaugecast.plans.common import SERIES, decoder_lines, output_folder, saved_samples, series_chunks
-from gaugecast.plans.ingest import set_aside_damaged
+from gaugecast.plans.common import SERIES, decoder_lines, of_application, output_folder, saved_samples, series_chunks
+from gaugecast.session import side_by_side
 from gaugecast.sources import dumps
-from gaugecast.sources.extracts import report, save_extract, selection_tags
-from gaugecast.sources.tables import input_path
+from gaugecast.sources.extracts import report, save_extract, selection_tags, set_aside_damaged
+from gaugecast.sources.inputs import input_path
 
-_DIFFERENCES = ("ts", "value", "time_diff", "usage_diff")
+_SAMPLE = ("ts", "value")
+_DIFFERENCES = (*_SAMPLE, "time_diff", "usage_diff")
+_EXTRACT_COLUMNS = ("chunk_id", "metric", "pod", "cgroup", "short_name", "ts_ms", *_SAMPLE, "baseline")
 
 
 def select_container_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The application's chunks at each container level that they meet, with the working labels and readable times."""
-    levels = by_level(with_time_texts(series_chunks(spark, data_dir)))
-    return levels.selectExpr("chunk_id", "container_level", *metrics.WORKING_LABELS, "times", "array_size(sample_values) AS n_values")
+    levels = by_level(with_time_texts(series_chunks(spark, data_dir)), watched(spark))
+    n_values = "array_size(sample_values) AS n_values"
+    return levels.selectExpr("chunk_id", "container_level", *metrics.WORKING_LABELS, "times", n_values)
 
 
 def support_baseline_per_pod(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pod's own sandbox baseline, as first and as smallest value, and the application's mean with it added."""
-    return pod_baselines(series_chunks(spark, data_dir))
-
-
-def extract(packed: DataFrame, selection: Selection, out: str, compression: str = "snappy") -> DataFrame:
-    """Save and report the selected samples of a dump folder, tagged with the folder's range, and read them back."""
-    n_damaged = set_aside_damaged(packed.where(selection.condition), out)
-    samples = extract_samples(packed, selection)
-    columns = ["chunk_id", "metric", "pod", "cgroup", "short_name", "ts_ms", "ts", "value", "baseline"]
-    rows = samples.select(*(column for column in columns if column in samples.columns))
-    saved = save_extract(rows, f"{out}/samples", selection_tags(selection, *runs.stated_range(packed)), compression)
-    report(saved, f"{out}/samples", n_damaged_chunks=n_damaged)
-    return saved
+    return pod_baselines(series_chunks(spark, data_dir), watched(spark))
 
 
 def extract_pod_total_samples(
@@ -49,29 +41,27 @@ def extract_pod_total_samples(
     pod_prefix: str | None = None,
 ) -> DataFrame:
     """Save one metric's samples, by default the pod totals of CPU time, as gzip Parquet."""
-    selection = Selection(metric, level, pod_prefix)
-    saved = extract(series_chunks(spark, data_dir), selection, output_folder(spark, out, "extract"), "gzip")
+    saved = _extract(spark, data_dir, out, Selection(metric, level, pod_prefix, watched(spark)), "gzip")
     tags = "tag_level AS container_level", "tag_range_start AS range_start", "tag_range_end AS range_end"
-    return saved.selectExpr("chunk_id", "pod", "short_name", "ts", "value", *tags)
+    return saved.selectExpr("chunk_id", "pod", "short_name", *_SAMPLE, *tags)
 
 
 def extract_app_plus_support(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Save the application's memory samples with the sandbox's baseline added to each."""
-    selection = Selection(metrics.MEMORY, APP_PLUS_SUPPORT)
-    saved = extract(series_chunks(spark, data_dir), selection, output_folder(spark, out, "extract"))
+    saved = _extract(spark, data_dir, out, Selection(metrics.MEMORY, APP_PLUS_SUPPORT, application=watched(spark)))
     return saved.select("chunk_id", "pod", "ts", "baseline", "value")
 
 
 def extract_all_metrics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Save the application's samples of every metric in one scan, each with its own metric's sandbox baseline added."""
-    saved = extract(series_chunks(spark, data_dir), Selection(level=APP_PLUS_SUPPORT), output_folder(spark, out, "extract"))
+    """Save the application's samples of every metric at once, each with its own metric's sandbox baseline added."""
+    saved = _extract(spark, data_dir, out, Selection(level=APP_PLUS_SUPPORT, application=watched(spark)))
     return saved.select("chunk_id", "metric", "pod", "short_name", "ts", "baseline", "value")
 
 
 def generate_memory_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """From dumps of all decoder output, save the application container's memory in MiB."""
     saved = _generate_from_all(spark, data_dir, out, metrics.MEMORY, "memory")
-    return saved.select("pod", "cgroup", "short_name", "ts", "value")
+    return saved.select("pod", "cgroup", "short_name", *_SAMPLE)
 
 
 def generate_cpu_utilization(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -80,11 +70,13 @@ def generate_cpu_utilization(spark: SparkSession, data_dir: str, out: str | None
     return saved.select("cgroup", "pos", *_DIFFERENCES, "utilization")
 
 
-def engineer_saved_features(spark: SparkSession, data_dir: str, out: str | None = None, feature_type: str | None = None) -> DataFrame:
+def engineer_saved_features(
+    spark: SparkSession, data_dir: str, out: str | None = None, feature_type: str | None = None
+) -> DataFrame:
     """Save features of all saved samples: of the given type, or else of the type that suits each metric."""
     suited = {} if feature_type else {metrics.MEMORY: "memory", metrics.CPU_USAGE: "cpu_utilization"}
     typed = features.with_feature_type(saved_samples(spark, data_dir), suited, feature_type)
-    rows = features.engineer_mixed_features(typed.select(*SERIES, "feature_type", "ts", "value"), SERIES, ["ts", "value"])
+    rows = features.engineer_mixed_features(typed.select(*SERIES, "feature_type", *_SAMPLE), SERIES, _SAMPLE)
     path = f"{output_folder(spark, out, 'features')}/features"
     saved = save_extract(rows, path, {"source": input_path(data_dir, "metric_samples")})
     report(saved, path)
@@ -93,25 +85,47 @@ def engineer_saved_features(spark: SparkSession, data_dir: str, out: str | None
 
 def pooled_cpu_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The utilization feature over all application containers as one sequence, so that differences cross series."""
-    samples = saved_samples(spark, data_dir).where(Selection(metrics.CPU_USAGE, "app").condition)
-    rows = features.cpu_utilization(samples.select("series_id", "ts", "value"), [], ["ts", "series_id", "value"])
+    rows = features.cpu_utilization(_app_cpu(spark, data_dir), [], ["ts", "series_id", "value"])
     return rows.select("pos", "series_id", *_DIFFERENCES, "utilization")
 
 
 def describe_cpu_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of the finite values in each column of the application's CPU feature table."""
-    samples = saved_samples(spark, data_dir).where(Selection(metrics.CPU_USAGE, "app").condition)
-    rows = features.cpu_utilization(samples.select(*SERIES, "ts", "value"), SERIES, ["ts", "value"])
+    rows = features.cpu_utilization(_app_cpu(spark, data_dir), SERIES, _SAMPLE)
     return describe_columns(rows, ["value", "time_diff", "usage_diff", "utilization"])
 
 
 def cpu_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' CPU use between consecutive samples, in percent of one core. A counter reset reads negative."""
-    samples = finite_samples(saved_samples(spark, data_dir), metrics.CPU_USAGE).select(*SERIES, "ts", "value")
-    return features.cpu_rate(samples, SERIES, ["ts", "value"]).select(*SERIES, "pos", *_DIFFERENCES, "cpu_rate")
+    samples = finite_samples(saved_samples(spark, data_dir), metrics.CPU_USAGE).select(*SERIES, *_SAMPLE)
+    return features.cpu_rate(samples, SERIES, _SAMPLE).select(*SERIES, "pos", *_DIFFERENCES, "cpu_rate")
+
+
+def _app_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
+    return of_application(saved_samples(spark, data_dir), metrics.CPU_USAGE).select(*SERIES, *_SAMPLE)
 
 
-def _generate_from_all(spark: SparkSession, data_dir: str, out: str | None, metric: str, feature_type: str) -> DataFrame:
+def _extract(
+    spark: SparkSession, data_dir: str, out: str | None, selection: Selection, compression: str = "snappy"
+) -> DataFrame:
+    """Save and report the selected samples of the dump folder, tagged with the folder's range, and read them back."""
+    out, packed = output_folder(spark, out, "extract"), series_chunks(spark, data_dir)
+    n_damaged, time_range, samples = side_by_side(
+        spark,
+        lambda: set_aside_damaged(packed.where(selection.condition), f"{out}/quarantine"),
+        lambda: stated_range(packed),
+        lambda: extract_samples(packed, selection),
+    )
+    rows = samples.select(*(column for column in _EXTRACT_COLUMNS if column in samples.columns))
+    saved = save_extract(rows, f"{out}/samples", selection_tags(selection, *time_range), compression)
+    report(saved, f"{out}/samples", n_damaged_chunks=n_damaged)
+    return saved
+
+
+def _generate_from_all(
+    spark: SparkSession, data_dir: str, out: str | None, metric: str, feature_type: str
+) -> DataFrame:
     out = output_folder(spark, out, "features")
     dumps.write_dumps(dumps.without_preamble(decoder_lines(spark, data_dir)).select("line_text"), f"{out}/dumps")
-    return runs.generate(dumps.read_dumps(spark, f"{out}/dumps"), Selection(metric, "app"), feature_type, out)
+    selection = Selection(metric, "app", application=watched(spark))
+    return runs.generate(dumps.read_dumps(spark, f"{out}/dumps"), selection, feature_type, out)

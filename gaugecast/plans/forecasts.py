@@ -1,33 +1,51 @@
-"""Jobs that train ARIMA, additive and LSTM forecasters on the application's memory series, in MiB."""
+"""Jobs that train ARIMA, additive and LSTM forecasters, by default on the application's memory series in MiB."""
 
 from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugecast import metrics
 from gaugecast.functions.aggregates import list_by
-from gaugecast.models import additive, arima, lstm
-from gaugecast.models.evaluation import mark_best, split_mse
+from gaugecast.models import additive, arima, lstm, training
+from gaugecast.models.evaluation import ONE_STEP, mark_best, split_mse
+from gaugecast.models.lstm_training import Setup
 from gaugecast.models.segments import pack_merged
-from gaugecast.models.training import FORECASTERS, MIN_LSTM_ROWS, MIN_ROWS, Backtest, backtest, save_evaluation, save_models
+from gaugecast.models.training import FORECASTERS, MIN_LSTM_ROWS, MIN_ROWS
 from gaugecast.operators.frames import with_columns
-from gaugecast.operators.preparation import ADDITIVE, ALL_TRAIN, CUMULATIVE
+from gaugecast.operators.preparation import ADDITIVE, ALL_TRAIN, CUMULATIVE, LOOK_BACK
+from gaugecast.plans import runs
 from gaugecast.plans.common import POOLED_ORDER, SERIES, app_memory_segments, output_folder, pooled_app_memory
 from gaugecast.sources.tables import save
 
-# Where the number of epochs is ours to choose, larger steps get a short series there in few of them.
-_THOROUGH = lstm.Setup(epochs=30, learning_rate=0.01)
-_SHARED = lstm.Setup(epochs=15, learning_rate=0.003)
+# Larger steps than the optimizer's customary ones let a short series be learned in few epochs.
+_THOROUGH = Setup(epochs=30, learning_rate=0.01)
+_SHARED = Setup(epochs=15, learning_rate=0.003)
 
+_ERRORS = ("train_mse", "valid_mse", "holdout_mse")
 _LATER_SCORES = ("n_valid", "n_holdout", "valid_mse", "holdout_mse")
+_ARIMA_RESULT = ("n", "eligible", "p", "d", "q", "forecast", "valid_mse", "holdout_mse")
+
+
+def blocks_to_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    start: str = runs.DEFAULT_START,
+    end: str = runs.DEFAULT_END,
+) -> DataFrame:
+    """The whole way from blocks to a tuned ARIMA forecast of each application container's CPU counter."""
+    stages = ["process", "generate", "train"]
+    request = runs.Request(stages, start, end, metrics.CPU_USAGE, "app", feature_type="cpu", model_kind="ARIMA")
+    series = runs.run(spark, data_dir, request, out).backtest.per_series(forecast=list_by("pos", "yhat"))
+    return series.select("cgroup", *_ARIMA_RESULT)
 
 
 def train_arima(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Tune, save and backtest ARIMA for each series. ``shifted_mse`` scores the forecast's start against the holdout."""
-    series = _backtest(spark, data_dir, out, "ARIMA").per_series(
-        forecast=list_by("pos", "yhat"), shifted_mse=split_mse("holdout", "yhat_shifted")
-    )
-    return series.select(*SERIES, "n", "eligible", "p", "d", "q", "forecast", "valid_mse", "holdout_mse", "shifted_mse")
+    """Tune, save and backtest ARIMA for each series. ``shifted_mse`` scores the forecast's start on the holdout."""
+    test = _backtest(spark, data_dir, out, "ARIMA")
+    series = test.per_series(forecast=list_by("pos", "yhat"), shifted_mse=split_mse("holdout", "yhat_shifted"))
+    return series.select(*SERIES, *_ARIMA_RESULT, "shifted_mse")
 
 
 def arima_fit(spark: SparkSession, data_dir: str, order: arima.Order = (1, 1, 1)) -> DataFrame:
@@ -52,13 +70,14 @@ def arima_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_additive(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Fit, save and backtest a trend-plus-seasonality model for each series."""
     series = _backtest(spark, data_dir, out, "ADDITIVE").per_series(yhat=list_by("pos", "yhat"))
-    return series.selectExpr(*SERIES, "n", "origin IS NOT NULL AS eligible", "yhat", "train_mse", "valid_mse", "holdout_mse")
+    return series.selectExpr(*SERIES, "n", "origin IS NOT NULL AS eligible", "yhat", *_ERRORS)
 
 
 def additive_fit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The trend changes and seasonal waves of each series, and how closely they follow its train rows."""
     series = _backtest(spark, data_dir, out, "ADDITIVE").per_series().where("origin IS NOT NULL")
-    return series.selectExpr(*SERIES, "origin", "size(waves) AS n_waves", "intercept", "slope", "changepoints", "waves", "train_mse")
+    model = "origin", "size(waves) AS n_waves", "intercept", "slope", "changepoints", "waves"
+    return series.selectExpr(*SERIES, *model, "train_mse")
 
 
 def additive_forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +97,9 @@ def forecast_next_day(spark: SparkSession, data_dir: str, out: str | None = None
 
 def train_lstm(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Tune, save and backtest an LSTM for each series."""
-    series = _backtest(spark, data_dir, out, "LSTM").per_series(holdout_yhat=list_by("pos", "yhat", "split = 'holdout'"))
-    return series.select(*SERIES, "n", "eligible", "units", "optimizer", "train_mse", "valid_mse", "holdout_mse", "holdout_yhat")
+    test = _backtest(spark, data_dir, out, "LSTM")
+    series = test.per_series(holdout_yhat=list_by("pos", "yhat", "split = 'holdout'"))
+    return series.select(*SERIES, "n", "eligible", "units", "optimizer", *_ERRORS, "holdout_yhat")
 
 
 def lstm_aligned_predictions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -96,8 +116,8 @@ def lstm_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def lstm_fit_epochs(spark: SparkSession, data_dir: str, out: str | None = None, epochs: int = 50) -> DataFrame:
     """Train and save the default LSTM for each series, and return its learning curve."""
     segments = app_memory_segments(spark, data_dir, MIN_LSTM_ROWS)
-    fitted = lstm.fit(segments, ADDITIVE, setup=lstm.Setup(epochs=epochs), curve=True)
-    models = save_models(fitted, FORECASTERS["LSTM"], output_folder(spark, out, "learning-curves"))
+    fitted = lstm.fit(segments, ADDITIVE, setup=Setup(epochs=epochs), curve=True)
+    models = training.save_models(fitted, FORECASTERS["LSTM"], output_folder(spark, out, "learning-curves"))
     curves = models.select(*SERIES, "losses").join(lstm.target_statistics(segments, ADDITIVE), list(SERIES))
     points = curves.selectExpr("*", "posexplode(losses) AS (epoch, loss)")
     return points.select(*SERIES, "epoch", "n_windows", "target_variance", "loss")
@@ -105,48 +125,58 @@ def lstm_fit_epochs(spark: SparkSession, data_dir: str, out: str | None = None,
 
 def lstm_multi_step(spark: SparkSession, data_dir: str, out: str | None = None, horizon: int = 5) -> DataFrame:
     """Train and save an LSTM per series that predicts several steps at once, and return all its predictions."""
-    setup = replace(_THOROUGH, horizon=horizon)
-    forecaster = replace(FORECASTERS["LSTM"], train=partial(lstm.fit, setup=setup), predict=partial(lstm.predict, setup=setup))
-    test = backtest(app_memory_segments(spark, data_dir), forecaster, output_folder(spark, out, "multi-step"))
-    return test.predictions.selectExpr(*SERIES, "pos", "int(step) AS step", "split", "y", "yhat")
+    forecaster = _untuned_lstm(replace(_THOROUGH, horizon=horizon))
+    test = training.backtest(app_memory_segments(spark, data_dir), forecaster, output_folder(spark, out, "multi-step"))
+    return test.predictions.select(*SERIES, "pos", "step", "split", "y", "yhat")
 
 
 def pooled_lstm(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Train one LSTM on all series together, save it with each series' scaling, and predict every window, scaled."""
     out = output_folder(spark, out, "shared-lstm")
     segments = app_memory_segments(spark, data_dir, MIN_LSTM_ROWS)
-    model = save_models(lstm.fit_shared(segments, ADDITIVE, setup=_SHARED), FORECASTERS["LSTM"], out)
-    bounds = lstm.with_scaling(segments, ADDITIVE).rows.where("segment = 0").select(*SERIES, "trained_until", "lo", "hi")
-    rows = lstm.predict_shared(segments, model, save(bounds, f"{out}/scaling"), ADDITIVE)
-    return rows.selectExpr(*SERIES, "pos", f"{ADDITIVE.name_at('pos')} AS split", "scaled_y AS target", "scaled_yhat AS prediction")
+    model = training.save_models(lstm.fit_shared(segments, ADDITIVE, setup=_SHARED), FORECASTERS["LSTM"], out)
+    bounds = lstm.with_scaling(segments, ADDITIVE).rows.where("segment = 0")
+    scaling = save(bounds.select(*SERIES, "trained_until", "lo", "hi"), f"{out}/scaling")
+    rows = with_columns(lstm.predict_shared(segments, model, scaling, ADDITIVE), split=ADDITIVE.name_at("pos"))
+    return rows.selectExpr(*SERIES, "pos", "split", "scaled_y AS target", "scaled_yhat AS prediction")
 
 
 def compare_model_families(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Backtest all three forecasters on the same splits, and mark each series' best among those of like horizon."""
     out = output_folder(spark, out, "comparison")
     segments = app_memory_segments(spark, data_dir, MIN_LSTM_ROWS)
-    forecasters = [
-        replace(FORECASTERS["ARIMA"], rule=ADDITIVE),
-        FORECASTERS["ADDITIVE"],
-        replace(FORECASTERS["LSTM"], train=partial(lstm.fit, setup=_THOROUGH)),
-    ]
-    _, scores = save_evaluation([backtest(segments, forecaster, out) for forecaster in forecasters], out)
-
-    entrants = ", ".join(f"('{forecaster.kind}', '{forecaster.horizon_kind}')" for forecaster in forecasters)
-    expected = segments.lengths.selectExpr(*SERIES, f"inline(array({entrants})) AS (model, horizon_kind)")
-    complete = expected.join(scores, expected.columns, "left").fillna(0, ["n_valid", "n_holdout"])
-    ranked = mark_best(complete, [*SERIES, "horizon_kind"], "valid_mse", "model != 'arima'")
+    forecasters = [replace(FORECASTERS["ARIMA"], rule=ADDITIVE), FORECASTERS["ADDITIVE"], _untuned_lstm(_THOROUGH)]
+    tests = training.backtest_all(spark, [(segments, forecaster) for forecaster in forecasters], out)
+    _, scores = training.save_evaluation(tests, out)
+
+    # A forecaster that fails on a series keeps its row, with the number of samples that it should have predicted.
+    kinds = ", ".join(f"('{forecaster.kind}', '{forecaster.horizon_kind}')" for forecaster in forecasters)
+    skipped = f"IF(horizon_kind = '{ONE_STEP}', {LOOK_BACK}, 0)"
+    entrants = with_columns(
+        segments.lengths.selectExpr("*", f"inline(array({kinds})) AS (model, horizon_kind)"),
+        n_valid=f"{ADDITIVE.valid_end} - {ADDITIVE.train_end} - {skipped}",
+        n_holdout=f"n - {ADDITIVE.valid_end} - {skipped}",
+    )
+    scored = entrants.join(scores.select(*SERIES, "model", *_ERRORS), [*SERIES, "model"], "left")
+    ranked = mark_best(scored, [*SERIES, "horizon_kind"], "valid_mse", "model != 'arima'")
     return ranked.select(*SERIES, "model", "horizon_kind", *_LATER_SCORES, "is_best")
 
 
 def backtest_merged_containers(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Tune, save and score each forecaster once, on all application containers merged into one time-ordered sequence."""
+    """Tune, save and score each forecaster once, on all application containers merged into one sequence."""
     out = output_folder(spark, out, "merged")
     segments = pack_merged(pooled_app_memory(spark, data_dir), POOLED_ORDER)
-    tests, scores = save_evaluation([backtest(segments, forecaster, out) for forecaster in FORECASTERS.values()], out)
+    tests = training.backtest_all(spark, [(segments, forecaster) for forecaster in FORECASTERS.values()], out)
+    _, scores = training.save_evaluation(tests, out)
     chosen = reduce(DataFrame.union, (test.models.selectExpr("kind AS model", "params") for test in tests))
     return chosen.join(scores, "model").select("model", "params", "horizon_kind", *_LATER_SCORES)
 
 
-def _backtest(spark: SparkSession, data_dir: str, out: str | None, model_kind: str) -> Backtest:
-    return backtest(app_memory_segments(spark, data_dir), FORECASTERS[model_kind], output_folder(spark, out, "training"))
+def _backtest(spark: SparkSession, data_dir: str, out: str | None, model_kind: str) -> training.Backtest:
+    out = output_folder(spark, out, "training")
+    return training.backtest(app_memory_segments(spark, data_dir), FORECASTERS[model_kind], out)
+
+
+def _untuned_lstm(setup: Setup) -> training.Forecaster:
+    train, predict = partial(lstm.fit, setup=setup), partial(lstm.predict, setup=setup)
+    return replace(FORECASTERS["LSTM"], train=train, predict=predict)

@@ -1,26 +1,22 @@
 """Jobs that check dumps, load them into sample tables and write samples back as dumps."""
 
-import logging
+from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gaugecast.functions.aggregates import only
-from gaugecast.functions.values import finite
+from gaugecast.functions.values import finite_or_null
 from gaugecast.operators import chunks, labels
-from gaugecast.operators.frames import aggregate
+from gaugecast.operators.frames import aggregate, with_columns
 from gaugecast.operators.selection import finite_samples
 from gaugecast.plans.common import SERIES, decoder_lines, output_folder, saved_samples, series_chunks, successive_ranges
+from gaugecast.session import side_by_side
 from gaugecast.sources import dumps
-from gaugecast.sources.extracts import sample_rows, sample_table
+from gaugecast.sources.extracts import sample_rows, sample_table, set_aside_damaged
 from gaugecast.sources.loading import LatestValues, OutputLoader
-from gaugecast.sources.tables import Table, save
+from gaugecast.sources.tables import Table
 from gaugecast.sources.workspace import stage
 
-log = logging.getLogger(__name__)
-
-FINITE_VALUE = only(finite("value"), "value")
-
 
 def dump_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dump's time range as its name states it, and the range of the whole folder."""
@@ -29,52 +25,40 @@ def dump_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_dump_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Account for every line of each decoder output, and keep the rejected ones in a quarantine with the reason."""
-    verdicts = dumps.parse_decoder_lines(decoder_lines(spark, data_dir)).selectExpr(
-        "output_id",
-        "block_id",
-        "line_no",
-        "verdict",
-        "array_size(timestamps) AS n_values",
-        f"{only(dumps.IS_REJECT, 'line_text')} AS line_text",
-    )
-    verdicts = stage(verdicts, "verdicts")
+    verdicts = stage(dumps.verdicts(dumps.parse_decoder_lines(decoder_lines(spark, data_dir))), "verdicts")
     Table(spark, f"{output_folder(spark, out, 'audit')}/quarantine").replace(dumps.rejects(verdicts))
     return dumps.audit(verdicts, ["output_id", "block_id"])
 
 
 def flatten_labels(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Save the records with a column for every label that any of them has, and tell how each column is filled."""
-    parsed = dumps.parse_decoder_lines(decoder_lines(spark, data_dir))
-    records = stage(dumps.records(parsed).select("output_id", "line_no", "timestamps", "sample_values", "labels"), "records")
+    parsed = dumps.records(dumps.parse_decoder_lines(decoder_lines(spark, data_dir)))
+    records = stage(parsed.select("output_id", "line_no", "timestamps", "sample_values", "labels"), "records")
     Table(spark, f"{output_folder(spark, out, 'flat-labels')}/records").replace(labels.flatten(records))
     return labels.label_statistics(records)
 
 
-def set_aside_damaged(packed: DataFrame, out: str) -> int:
-    """Keep the chunks whose arrays cannot be paired in a quarantine, and return their number."""
-    n_damaged = Table(packed.sparkSession, f"{out}/quarantine").replace(chunks.damaged(packed))
-    log.info("%d damaged chunks were set aside in %s/quarantine", n_damaged, out)
-    return n_damaged
-
-
 def land_sample_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Unpack the whole dump folder into a sample table by metric and day, and summarize each partition."""
     out = output_folder(spark, out, "sample-table")
-    packed = series_chunks(spark, data_dir)
-    set_aside_damaged(packed, out)
-    table = sample_table(spark, f"{out}/samples")
-    table.replace(sample_rows(packed, ["chunk_id"]))
+    packed, table = series_chunks(spark, data_dir), sample_table(spark, f"{out}/samples")
+    side_by_side(
+        spark,
+        lambda: set_aside_damaged(packed, f"{out}/quarantine"),
+        lambda: table.replace(sample_rows(packed, ["chunk_id"])),
+    )
+    usable = finite_or_null("value")
     return aggregate(
         table.read(),
         ["metric_label AS metric", "day"],
         n_samples="count(*)",
-        n_finite=f"count({FINITE_VALUE})",
+        n_finite=f"count({usable})",
         n_chunks="count(DISTINCT chunk_id)",
         n_pods="count(DISTINCT pod)",
         first_ms="min(ts_ms)",
         last_ms="max(ts_ms)",
-        min_value=f"min({FINITE_VALUE})",
-        max_value=f"max({FINITE_VALUE})",
+        min_value=f"min({usable})",
+        max_value=f"max({usable})",
     )
 
 
@@ -82,10 +66,8 @@ def incremental_block_ingest(spark: SparkSession, data_dir: str, out: str | None
     """Catch up on the decoder's outputs in several runs, each offered all outputs so far, and summarize the table."""
     lines = decoder_lines(spark, data_dir)
     loader = OutputLoader(spark, output_folder(spark, out, "ingest"))
-    arrived = F.lit(False)
-    for arrivals in successive_ranges(lines, "output_id", runs):
-        arrived |= arrivals
-        loader.load(lines.where(arrived))
+    for so_far in accumulate(successive_ranges(lines, "output_id", runs), or_):
+        loader.load(lines.where(so_far))
     return aggregate(
         loader.samples.read(),
         ["block_id", "metric"],
@@ -112,4 +94,5 @@ def pack_samples_to_dumps(spark: SparkSession, data_dir: str, out: str | None =
     packed = chunks.pack_blocks(finite_samples(saved_samples(spark, data_dir)), SERIES, names)
     dumps.write_dumps(dumps.render_records(packed, [*names, *SERIES]), path)
     records = dumps.records(dumps.parse_lines(dumps.read_dumps(spark, path)))
-    return records.selectExpr("file_name", "bigint(labels['series_id']) AS series_id", "metric", "pod", "timestamps", "sample_values")
+    identified = with_columns(records, series_id="bigint(labels['series_id'])")
+    return identified.select("file_name", "series_id", "metric", "pod", "timestamps", "sample_values")

@@ -12,14 +12,15 @@ from gaugecast.plans.common import SERIES, app_memory, app_memory_series, every_
 
 def split_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's position and its split under both of the forecasters' rules."""
-    series = with_split(with_split(every_series(spark, data_dir), CUMULATIVE, "split_cumulative"), ADDITIVE, "split_additive")
-    return series.rows.select(*SERIES, "pos", "ts", "y", "split_cumulative", "split_additive")
+    splits = {"split_cumulative": CUMULATIVE.name_at("pos"), "split_additive": ADDITIVE.name_at("pos")}
+    return with_columns(every_series(spark, data_dir).rows, **splits).select(*SERIES, "pos", "ts", "y", *splits)
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series scaled by the range of its train rows, and scaled back."""
     rows = with_split(preparation.minmax_scale(every_series(spark, data_dir), ADDITIVE), ADDITIVE).rows
-    return rows.selectExpr(*SERIES, "pos", "split", "y", "lo", "span", "scaled", f"{preparation.unscale('scaled')} AS restored")
+    restored = f"{preparation.unscale('scaled')} AS restored"
+    return rows.selectExpr(*SERIES, "pos", "split", "y", "lo", "span", "scaled", restored)
 
 
 def lookback_windows(spark: SparkSession, data_dir: str, look_back: int = LOOK_BACK, horizon: int = 1) -> DataFrame:
@@ -34,7 +35,8 @@ def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' length, repeats and spacing, whether it varies, and whether it is long enough for an LSTM."""
-    return with_columns(diagnostics.readiness(saved_samples(spark, data_dir), SERIES), lstm_ready=f"n_finite >= {MIN_LSTM_ROWS}")
+    profiles = diagnostics.readiness(saved_samples(spark, data_dir), SERIES)
+    return with_columns(profiles, lstm_ready=f"n_finite >= {MIN_LSTM_ROWS}")
 
 
 def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,5 +50,5 @@ def resample_series(spark: SparkSession, data_dir: str, seconds: int = 300) -> D
 
 
 def series_autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = LOOK_BACK) -> DataFrame:
-    """The autocorrelation of each application memory series, plain and differenced, to guide orders and look-back."""
+    """The autocorrelation of each application memory series, plain and differenced, to guide model orders."""
     return diagnostics.autocorrelation(app_memory_series(spark, data_dir, MIN_ROWS), max_lag)

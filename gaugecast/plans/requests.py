@@ -2,28 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugecast import metrics
 from gaugecast.functions.aggregates import only
-from gaugecast.functions.values import finite
+from gaugecast.functions.values import finite_or_null
 from gaugecast.models.segments import pack
-from gaugecast.models.training import FORECASTERS, backtest, save_evaluation
-from gaugecast.operators.blocks import blocks_per_request, check_ranges, readable_blocks
+from gaugecast.models.training import FORECASTERS, backtest_all, save_evaluation
+from gaugecast.operators.blocks import blocks_inside, check_ranges, readable_blocks
 from gaugecast.operators.extraction import samples_of, with_support_baseline
 from gaugecast.operators.features import FEATURE_TYPES, engineer_mixed_features
 from gaugecast.operators.frames import aggregate, with_columns
-from gaugecast.operators.joins import join_on, lookup_join
+from gaugecast.operators.joins import Lookup, join_on
 from gaugecast.operators.preparation import observations
 from gaugecast.operators.requests import extract_requests, match_chunks, validate
-from gaugecast.operators.selection import APP_PLUS_SUPPORT, WATCHED
+from gaugecast.operators.selection import APP_PLUS_SUPPORT, watched
 from gaugecast.plans import runs
 from gaugecast.plans.common import app_memory, block_entries, decoder_lines, output_folder, run_requests, series_chunks
 from gaugecast.sources import dumps
 from gaugecast.sources.tables import save
-from gaugecast.sources.workspace import stage, stage_and_measure
+from gaugecast.sources.workspace import stage_and_measure
 
 _SELECTION = ("metric", "container_level", "pod_prefix")
 _ADDS_BASELINE = f"container_level = '{APP_PLUS_SUPPORT}'"
 
+# Requests share models if they agree on these. The source is the request that generates the features, if any does.
+_TRAINING_GROUP = ("model_kind", "source")
+
 
 def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's first problem, or 'ok' and the stages that it would run."""
@@ -35,27 +37,25 @@ def run_generate_requests(spark: SparkSession, data_dir: str, out: str | None =
 
     Requests for the same metric, level and pod prefix share one extract. The saved ``requests`` table says which.
     """
-    out = output_folder(spark, out, "requested-extracts")
+    out, application = output_folder(spark, out, "requested-extracts"), watched(spark)
     requests = with_columns(extract_requests(run_requests(spark, data_dir)), pod_prefix="nvl(pod_prefix, '')")
     extracts = aggregate(requests, _SELECTION, extract_id="min(request_id)")
     served = save(requests.select("request_id", *_SELECTION).join(extracts, list(_SELECTION)), f"{out}/requests")
 
-    wanted = served.where("request_id = extract_id").drop("request_id")
-    pairs = match_chunks(series_chunks(spark, data_dir), wanted).withColumn("is_app", WATCHED.is_container)
-    samples = samples_of(pairs.where(f"is_app OR NOT {_ADDS_BASELINE}"))
+    pairs = match_chunks(series_chunks(spark, data_dir), extracts, application)
+    samples = samples_of(pairs.withColumn("is_app", application.is_container).where(f"is_app OR NOT {_ADDS_BASELINE}"))
     tagged = samples.select("extract_id", *_SELECTION, "pod", "short_name", "ts", "value")
-    saved = save(tagged, f"{out}/samples", ["extract_id"], gather=False)
-
     summaries = aggregate(
-        saved,
+        save(tagged, f"{out}/samples", ["extract_id"], gather=False),
         ["extract_id"],
         n_samples="count(*)",
         n_pods="count(DISTINCT pod)",
         first_ts="min(ts)",
         last_ts="max(ts)",
-        mean_raw=f"avg({only(finite('value'), 'value')})",
+        mean_raw=f"avg({finite_or_null('value')})",
     )
-    return served.select("request_id", "extract_id").join(summaries, "extract_id", "left").drop("extract_id").fillna(0, ["n_samples", "n_pods"])
+    answers = served.select("request_id", "extract_id").join(summaries, "extract_id", "left")
+    return answers.drop("extract_id").fillna(0, ["n_samples", "n_pods"])
 
 
 def run_requested_stages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -65,20 +65,12 @@ def run_requested_stages(spark: SparkSession, data_dir: str, out: str | None = N
     own covers all blocks. One that only trains works on the saved application memory samples, and those that ask for
     the same kind of model share it. The errors are means over the request's modelled series.
     """
-    out = output_folder(spark, out, "requested-runs")
-    entries = block_entries(spark, data_dir)
-    blocks = stage(readable_blocks(entries), "blocks")
-    checked = with_columns(
-        check_ranges(validate(run_requests(spark, data_dir)), blocks),
-        status="IF(status = 'ok' AND do_process, range_status, status)",
-        start_ts="IF(do_process, start_ts, available_from)",
-        end_ts="IF(do_process, end_ts, available_to)",
-        source=only("do_generate", "request_id"),
-    )
+    out, entries = output_folder(spark, out, "requested-runs"), block_entries(spark, data_dir)
+    blocks = Lookup(readable_blocks(entries), ["block_id"])
     requests, needs = stage_and_measure(
-        with_columns(checked, stages="IF(status = 'ok', stages, array())", model_kind=only("status = 'ok' AND do_train", "model_kind")),
+        _resolve(run_requests(spark, data_dir), blocks.table),
         "requests",
-        download="max(status = 'ok' AND do_download)",
+        download="max(array_contains(stages, 'download'))",
         kinds="collect_set(model_kind)",
         kinds_on_saved=f"collect_set({only('source IS NULL', 'model_kind')})",
     )
@@ -86,44 +78,60 @@ def run_requested_stages(spark: SparkSession, data_dir: str, out: str | None = N
     if needs["download"]:
         runs.download(entries, out)
 
-    pairs = blocks_per_request(accepted.where("do_process OR do_generate"), blocks).where("selected")
+    pairs = blocks_inside(accepted.where("do_process OR do_generate"), blocks.table)
     chosen = save(pairs.select("request_id", "block_id", "file_name"), f"{out}/request_blocks")
     runs.process(chosen.select("block_id", "file_name").distinct(), decoder_lines(spark, data_dir), out)
     features = _generate_all(accepted.where("do_generate"), blocks, out)
-    errors = _train_all(features, app_memory(spark, data_dir), list(needs["kinds"]), list(needs["kinds_on_saved"]), out)
+    targets = _training_targets(features, app_memory(spark, data_dir), list(needs["kinds_on_saved"]))
+    errors = _train_all(targets, sorted(needs["kinds"]), out)
 
-    summary = join_on(requests, errors, ["model_kind", "source"], "left")
-    for rows, count in ((chosen, "n_blocks"), (features, "n_samples")):
-        summary = summary.join(aggregate(rows, ["request_id"], **{count: "count(*)"}), "request_id", "left")
+    outcomes = (
+        join_on(requests, errors, _TRAINING_GROUP, "left")
+        .join(aggregate(chosen, ["request_id"], n_blocks="count(*)"), "request_id", "left")
+        .join(aggregate(features, ["request_id"], n_samples="count(*)"), "request_id", "left")
+    )
     counts = ["n_blocks", "n_samples", "n_models"]
-    return summary.fillna(0, counts).select("request_id", "status", "stages", *counts, "valid_mse", "holdout_mse")
+    return outcomes.fillna(0, counts).select("request_id", "status", "stages", *counts, "valid_mse", "holdout_mse")
 
 
-def _generate_all(requests: DataFrame, blocks: DataFrame, out: str) -> DataFrame:
+def _resolve(requests: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Settle each request's ``status`` by its arguments and its range, and with that what it will really do."""
+    checked = with_columns(
+        check_ranges(validate(requests), blocks),
+        status="IF(status = 'ok' AND do_process, range_status, status)",
+        start_ts="IF(do_process, start_ts, available_from)",
+        end_ts="IF(do_process, end_ts, available_to)",
+        source=only("do_generate", "request_id"),
+    )
+    return with_columns(
+        checked,
+        stages="IF(status = 'ok', stages, array())",
+        model_kind=only("status = 'ok' AND do_train", "model_kind"),
+    )
+
+
+def _generate_all(requests: DataFrame, blocks: Lookup, out: str) -> DataFrame:
     """One feature table for all requests, partitioned by request and tagged with each one's arguments."""
-    parsed = dumps.sift(dumps.read_dumps(requests.sparkSession, f"{out}/dumps"), f"{out}/parsed", WATCHED.in_scope)
-    chunks = parsed.chunks.select("block_id", "chunk_id", *metrics.WORKING_LABELS, "timestamps", "sample_values")
-    dated = lookup_join(chunks, blocks.select("block_id", "min_time", "max_time"), ["block_id"])
+    spark = requests.sparkSession
+    application = watched(spark)
+    parsed = dumps.sift(dumps.read_dumps(spark, f"{out}/dumps"), f"{out}/parsed", application.in_scope)
+    dated = blocks.join(parsed.chunks.drop("file_name"))
 
     meanings = ", ".join(f"'{name}', '{kind}'" for name, kind in FEATURE_TYPES.items())
     tags = ["request_id", *_SELECTION, "feature_type", "start_ts", "end_ts", "model_kind"]
     arguments = with_columns(requests, feature_type=f"map({meanings})[feature_type]").select(*tags)
-    pairs = match_chunks(dated, arguments).where("min_time >= start_ts AND max_time <= end_ts")
-    with_baseline = with_support_baseline(pairs.where(_ADDS_BASELINE), ["request_id"])
+    pairs = match_chunks(dated, arguments, application).where("min_time >= start_ts AND max_time <= end_ts")
+    with_baseline = with_support_baseline(pairs.where(_ADDS_BASELINE), ["request_id"], application)
     samples = samples_of(with_baseline.unionByName(pairs.where(f"NOT {_ADDS_BASELINE}"), allowMissingColumns=True))
 
-    rows = samples.select(*tags, "pod", "cgroup", "short_name", "ts_ms", "ts", "value")
-    return save(engineer_mixed_features(rows, ["request_id", "cgroup"], runs.DUMP_ORDER), f"{out}/features", ["request_id"])
-
+    rows = samples.select(*tags, "pod", "cgroup", "short_name", "ts", *runs.DUMP_ORDER)
+    features = engineer_mixed_features(rows, ["request_id", "cgroup"], runs.DUMP_ORDER)
+    return save(features, f"{out}/features", ["request_id"])
 
-def _train_all(features: DataFrame, saved: DataFrame, kinds: list[str], kinds_on_saved: list[str], out: str) -> DataFrame:
-    """Backtest each kind of model once over all series that want it, and average the errors per kind and ``source``."""
-    groups = ["model_kind", "source"]
-    if not kinds:
-        columns = "model_kind string, source long, n_models long, valid_mse double, holdout_mse double"
-        return features.sparkSession.createDataFrame([], columns)
 
-    generated = observations(features.where("model_kind IS NOT NULL"), ["model_kind", "request_id AS source", "cgroup AS series", "ts_ms"])
+def _training_targets(features: DataFrame, saved: DataFrame, kinds_on_saved: list[str]) -> DataFrame:
+    """The observations of every ``series`` in every training group: generated ones, and the ``saved`` ones."""
+    own = ["model_kind", "request_id AS source", "cgroup AS series", "ts_ms"]
     shared = saved.selectExpr(
         f"explode(array({', '.join(map(repr, kinds_on_saved))})) AS model_kind",
         "bigint(NULL) AS source",
@@ -132,7 +140,17 @@ def _train_all(features: DataFrame, saved: DataFrame, kinds: list[str], kinds_on
         "ts",
         "y",
     )
-    segments = pack(generated.unionByName(shared), [*groups, "series"], ["ts_ms", "y"])
-    tests = [backtest(segments.where(f"model_kind = '{kind}'"), FORECASTERS[kind], out) for kind in sorted(kinds)]
+    return observations(features.where("model_kind IS NOT NULL"), own).unionByName(shared)
+
+
+def _train_all(targets: DataFrame, kinds: list[str], out: str) -> DataFrame:
+    """Backtest each kind of model once over all series that want it, and average the errors per training group."""
+    spark = targets.sparkSession
+    if not kinds:
+        columns = "model_kind string, source long, n_models long, valid_mse double, holdout_mse double"
+        return spark.createDataFrame([], columns)
+    segments = pack(targets, [*_TRAINING_GROUP, "series"], ["ts_ms", "y"])
+    tests = backtest_all(spark, [(segments.where(f"model_kind = '{kind}'"), FORECASTERS[kind]) for kind in kinds], out)
     _, scores = save_evaluation(tests, out)
-    return aggregate(scores, groups, n_models="count(*)", valid_mse="avg(valid_mse)", holdout_mse="avg(holdout_mse)")
+    means = {error: f"avg({error})" for error in ("valid_mse", "holdout_mse")}
+    return aggregate(scores, _TRAINING_GROUP, n_models="count(*)", **means)

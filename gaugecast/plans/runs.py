@@ -7,22 +7,19 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gaugecast import metrics
-from gaugecast.functions.aggregates import list_by
 from gaugecast.models.segments import pack, pack_merged
 from gaugecast.models.training import FORECASTERS, Backtest, backtest, save_evaluation
 from gaugecast.operators.blocks import inside_range, readable_blocks
-from gaugecast.operators.chunks import folder_range
+from gaugecast.operators.chunks import stated_range
 from gaugecast.operators.extraction import extract_samples
 from gaugecast.operators.features import engineer_features, feature_type_named
 from gaugecast.operators.frames import aggregate
-from gaugecast.operators.joins import lookup_join
+from gaugecast.operators.joins import Lookup
 from gaugecast.operators.preparation import observations
 from gaugecast.operators.requests import PROBLEMS, STAGES, validate
-from gaugecast.operators.selection import WATCHED, Application, Selection
-from gaugecast.plans.common import block_entries, decoder_lines, output_folder
+from gaugecast.operators.selection import Selection, watched
+from gaugecast.plans.common import SERIES, block_entries, decoder_lines, output_folder
 from gaugecast.sources import dumps
 from gaugecast.sources.block_store import mirror_entries, read_entries
 from gaugecast.sources.extracts import read_extract, report, save_extract, selection_tags
@@ -33,6 +30,12 @@ from gaugecast.sources.workspace import unique_name
 DUMP_SERIES = ("metric", "cgroup")
 DUMP_ORDER = ("ts_ms", "value")
 
+# The range that the ready-made jobs take unless they are given another.
+DEFAULT_START, DEFAULT_END = "2024-03-05 01:00:00", "2024-03-30 16:00:00"
+
+# The columns that can tell the series of a feature table apart, from the best to the last resort.
+_SERIES_COLUMNS = (SERIES, DUMP_SERIES, ("short_name",), ())
+
 
 @dataclass(frozen=True)
 class Request:
@@ -54,7 +57,6 @@ class Request:
     data_path: str | None = None
     target: str = "value"
     pooled: bool = False
-    application: Application = WATCHED
 
 
 @dataclass(frozen=True)
@@ -81,10 +83,10 @@ def run(spark: SparkSession, data_dir: str, request: Request, out: str | None =
     elif "download" in request.stages:
         download(block_entries(spark, data_dir), out)
     if "generate" in request.stages:
+        own_files = None if request.dump_path else Table(spark, f"{out}/dump_index").read()
         lines = dumps.read_dumps(spark, request.dump_path or f"{out}/dumps")
-        files = lines if request.dump_path else Table(spark, f"{out}/dump_index").read()
-        selection = Selection(request.metric, request.level, request.pod_prefix, request.application)
-        features = generate(lines, selection, request.feature_type, out, files, request.pooled)
+        selection = Selection(request.metric, request.level, request.pod_prefix, watched(spark))
+        features = generate(lines, selection, request.feature_type, out, own_files, request.pooled)
     if "train" in request.stages:
         rows = read_extract(spark, request.data_path) if features is None else features
         result = train(rows, request.model_kind, out, request.target, request.pooled)
@@ -92,21 +94,23 @@ def run(spark: SparkSession, data_dir: str, request: Request, out: str | None =
 
 
 def check_arguments(spark: SparkSession, request: Request) -> None:
-    """Hold one request to the rules that `gaugecast.operators.requests.validate` applies to a table of them."""
+    """Hold one request to the rules that `gaugecast.operators.requests.validate` applies to a table of them.
+
+    Features that are generated from a ``dump_path`` serve train as well as those at a ``data_path``.
+    """
     if unknown := set(request.stages) - set(STAGES):
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {', '.join(STAGES)}")
-    texts = {
+    columns = {f"do_{stage}": stage in request.stages for stage in STAGES} | {
         "start_text": request.start,
         "end_text": request.end,
         "container_level": request.level,
         "feature_type": request.feature_type,
         "metric": request.metric,
         "model_kind": request.model_kind,
-        "data_path": request.data_path,
+        "data_path": request.data_path or (request.dump_path if "generate" in request.stages else None),
     }
-    columns = {name: F.lit(text).cast("string") for name, text in texts.items()}
-    columns |= {f"do_{stage}": F.lit(stage in request.stages) for stage in STAGES}
-    status = validate(spark.sql("VALUES (0)").withColumns(columns)).first()["status"]
+    row = spark.sql(f"SELECT {', '.join(f':{name} AS {name}' for name in columns)} FROM VALUES (0)", args=columns)
+    status = validate(row).first()["status"]
     if status != "ok":
         raise ValueError(f"{status}: {PROBLEMS[status][1]}")
 
@@ -120,8 +124,8 @@ def download(entries: DataFrame, out: str) -> DataFrame:
 
 def process(blocks: DataFrame, lines: DataFrame, out: str) -> DataFrame:
     """Replace the run's dumps with those of the blocks, and save and return an index with the size of each."""
-    names = blocks.select("block_id", "file_name")
-    chosen = lookup_join(lines, names, ["block_id"])
+    names = Lookup(blocks.select("block_id", "file_name"), ["block_id"])
+    chosen = names.join(lines)
     dumps.write_dumps(dumps.without_preamble(chosen), f"{out}/dumps")
     sizes = aggregate(
         chosen,
@@ -130,7 +134,7 @@ def process(blocks: DataFrame, lines: DataFrame, out: str) -> DataFrame:
         n_lines=f"count_if(NOT {dumps.IS_PREAMBLE})",
         n_chars=f"sum(IF({dumps.IS_PREAMBLE}, 0, length(line_text)))",
     )
-    return save(names.join(sizes, "block_id", "left").fillna(0), f"{out}/dump_index")
+    return save(names.table.join(sizes, "block_id", "left").fillna(0), f"{out}/dump_index")
 
 
 def generate(
@@ -143,52 +147,33 @@ def generate(
 ) -> DataFrame:
     """Turn dump lines into a saved, tagged and reported feature table, and return it as read back.
 
-    The time range in the tags is the one that the names of the ``files`` state, or else that of the selected records.
+    The time range in the tags is the one that the names of the ``files`` state, by default those of the lines. If
+    they state none, it is that of the selected records.
     """
     kind = feature_type_named(feature_type)
     parsed = dumps.sift(lines, f"{out}/parsed", selection.condition)
-    first_ms, last_ms = stated_range(files)
+    first_ms, last_ms = stated_range(lines if files is None else files)
     if first_ms is None:
         first_ms, last_ms = parsed.first_ms, parsed.last_ms
 
     keys, order = ((), ("ts_ms", *DUMP_SERIES, "value")) if pooled else (DUMP_SERIES, DUMP_ORDER)
-    chunks = parsed.chunks.select("chunk_id", *metrics.WORKING_LABELS, "timestamps", "sample_values")
-    samples = extract_samples(chunks, selection).select("metric", "pod", "cgroup", "short_name", "ts_ms", "ts", "value")
+    samples = extract_samples(parsed.chunks, selection).select(*DUMP_SERIES, "pod", "short_name", "ts", *DUMP_ORDER)
     tags = selection_tags(selection, first_ms, last_ms) | {"feature_type": kind}
     features = save_extract(engineer_features(samples, kind, keys, order), f"{out}/features", tags)
     report(features, f"{out}/features", n_rejected_lines=parsed.n_rejected)
     return features
 
 
-def stated_range(files: DataFrame | None) -> tuple[int | None, int | None]:
-    """The span, in epoch milliseconds, that the ``file_name`` column states, if there is one."""
-    if files is None or "file_name" not in files.columns:
-        return None, None
-    return tuple(folder_range(files).selectExpr("unix_millis(folder_start)", "unix_millis(folder_end)").first())
-
-
 def train(features: DataFrame, model_kind: str, out: str, target: str = "value", pooled: bool = False) -> Backtest:
     """Tune and backtest a forecaster for each series of a feature table, and save models, predictions and scores."""
-    identities = (("series_id",), DUMP_SERIES, ("short_name",), ())
-    series = next(columns for columns in identities if set(columns) <= set(features.columns))
+    if target not in features.columns:
+        raise ValueError(f"the features have no column {target!r}")
+    series = next(columns for columns in _SERIES_COLUMNS if set(columns) <= set(features.columns))
     exact_time = ["ts_ms"] if "ts_ms" in features.columns else []
-    rows = observations(features, [*series, *exact_time], target)
+    rows = observations(features.withColumn("y", features[target]), [*series, *exact_time], "y")
     if pooled or not series:
         segments = pack_merged(rows, ["ts", *exact_time, *series, "y"])
     else:
         segments = pack(rows, series, ["ts", *exact_time, "y"])
     (result,), _ = save_evaluation([backtest(segments, FORECASTERS[model_kind], out)], out)
     return result
-
-
-def blocks_to_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    out: str | None = None,
-    start: str = "2024-03-05 01:00:00",
-    end: str = "2024-03-30 16:00:00",
-) -> DataFrame:
-    """The whole way from blocks to a tuned ARIMA forecast of each application container's CPU counter."""
-    request = Request(("process", "generate", "train"), start, end, metrics.CPU_USAGE, "app", None, "cpu", "ARIMA")
-    series = run(spark, data_dir, request, out).backtest.per_series(forecast=list_by("pos", "yhat"))
-    return series.select("cgroup", "n", "eligible", "p", "d", "q", "forecast", "valid_mse", "holdout_mse")

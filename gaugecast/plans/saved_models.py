@@ -6,18 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.functions.values import mib
 from gaugecast.models import additive, arima, lstm
-from gaugecast.models.registry import LAYOUTS, Registry, count_unusable, latest, refresh_stale
+from gaugecast.models.registry import Registry, count_unusable, refresh_stale
 from gaugecast.models.segments import Segments, pack
-from gaugecast.models.training import FORECASTERS, MIN_ROWS, backtest
-from gaugecast.operators.joins import lookup_join
+from gaugecast.models.training import FORECASTERS, MIN_ROWS, backtest_all
+from gaugecast.operators.joins import Lookup
 from gaugecast.operators.preparation import observations
-from gaugecast.plans.common import SERIES, app_memory_segments, output_folder, saved_samples, successive_ranges
-from gaugecast.sources.tables import read_input
+from gaugecast.plans.common import (
+    SERIES,
+    app_memory_segments,
+    current_additive_models,
+    models_of_kind,
+    output_folder,
+    saved_samples,
+    successive_ranges,
+)
+from gaugecast.sources.inputs import MODEL_PARAMETERS
 
 
 def arima_predict_saved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable ARIMA model's forecast across all later samples, without refitting or seeing them."""
-    models = _models(spark, data_dir, "arima")
+    models = models_of_kind(spark, data_dir, "arima")
     count_unusable(models, arima.IS_USABLE)
     rows = arima.predict_saved(_modelled_series(spark, data_dir, models), models)
     return rows.select("model_id", "step", *SERIES, "ts", "y", "yhat")
@@ -32,7 +40,7 @@ def additive_predict_saved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lstm_predict_saved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable LSTM's one-step predictions of later samples from their actual history."""
-    models = _models(spark, data_dir, "lstm")
+    models = models_of_kind(spark, data_dir, "lstm")
     count_unusable(models, lstm.IS_USABLE)
     rows = lstm.predict_saved(_modelled_series(spark, data_dir, models), models)
     return rows.select("model_id", "pos", *SERIES, "ts", "y", "yhat")
@@ -40,13 +48,13 @@ def lstm_predict_saved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' saved additive model with the lowest error on samples that none of its models has seen."""
-    models = _models(spark, data_dir, "additive")
+    models = models_of_kind(spark, data_dir, "additive")
     return additive.best_on_unseen(_modelled_series(spark, data_dir, models), models)
 
 
 def upsert_model_registry(spark: SparkSession, data_dir: str, out: str | None = None, batches: int = 2) -> DataFrame:
     """Merge the saved models of all kinds into one store, batch by batch, and return each series' current models."""
-    tables = {kind: _models(spark, data_dir, kind) for kind in LAYOUTS}
+    tables = {kind: models_of_kind(spark, data_dir, kind) for kind in MODEL_PARAMETERS}
     registry = Registry(spark, f"{output_folder(spark, out, 'registry')}/registry")
     times = reduce(DataFrame.union, (models.select("saved_at") for models in tables.values()))
     for batch in successive_ranges(times, "unix_micros(saved_at)", batches):
@@ -57,29 +65,24 @@ def upsert_model_registry(spark: SparkSession, data_dir: str, out: str | None =
 def refresh_stale_models(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Copy the ARIMA models into a store, and add a new one for each series that lacks one or has outgrown it."""
     registry = Registry(spark, f"{output_folder(spark, out, 'registry')}/registry")
-    registry.upsert({"arima": _models(spark, data_dir, "arima")})
+    registry.upsert({"arima": models_of_kind(spark, data_dir, "arima")})
     return refresh_stale(registry, app_memory_segments(spark, data_dir), MIN_ROWS, (1, 1, 1))
 
 
 def register_trained_models(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Train all three forecasters on the application's memory series and make the results the store's current models."""
+    """Train all three forecasters on the application's memory series and make them the store's current models."""
     out = output_folder(spark, out, "registry")
     registry = Registry(spark, f"{out}/registry")
     segments = app_memory_segments(spark, data_dir)
-    trained = {forecaster.kind: backtest(segments, forecaster, out).models for forecaster in FORECASTERS.values()}
+    tests = backtest_all(spark, [(segments, forecaster) for forecaster in FORECASTERS.values()], out)
+    trained = {test.forecaster.kind: test.models for test in tests}
     trained["lstm"] = lstm.by_gate(trained["lstm"])
     registry.upsert({kind: registry.with_new_ids(kind, models) for kind, models in trained.items()})
     return registry.current()
 
 
-def current_additive_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest(_models(spark, data_dir, "additive").where(additive.IS_USABLE))
-
-
-def _models(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return read_input(spark, data_dir, f"{kind}_models")
-
-
 def _modelled_series(spark: SparkSession, data_dir: str, models: DataFrame) -> Segments:
+    """The packed series. Those without a model are left out early, provided that this takes no shuffle."""
     samples = observations(saved_samples(spark, data_dir), SERIES, mib("value"))
-    return pack(lookup_join(samples, models.select(*SERIES).distinct(), SERIES, "left_semi"), SERIES)
+    modelled = Lookup(models.select(*SERIES).distinct(), SERIES)
+    return pack(modelled.join(samples, "left_semi") if modelled.is_small else samples, SERIES)

@@ -11,7 +11,10 @@ forecasts AS (
     FROM steps JOIN fits USING (series_id)
     WHERE split <> 'train'
 ),
-placed AS (SELECT *, if(split = 'holdout', row_number() OVER (PARTITION BY series_id, split ORDER BY pos), NULL) AS h FROM steps)
+placed AS (
+    SELECT *, if(split = 'holdout', row_number() OVER (PARTITION BY series_id, split ORDER BY pos), NULL) AS h
+    FROM steps
+)
 SELECT p.series_id, p.pos, ts, split, y, aligned.forecast AS yhat, shifted.forecast AS yhat_shifted
 FROM placed p
 LEFT JOIN forecasts aligned ON aligned.series_id = p.series_id AND aligned.pos = p.pos

@@ -5,13 +5,15 @@ WITH RECURSIVE usable AS (
       AND len(numbers) = len([x FOR x IN numbers IF isfinite(x)])
 ),
 later AS (
-    SELECT model_id, row_number() OVER (PARTITION BY model_id ORDER BY ts, value) AS step, series_id, ts, value / 1048576 AS y
+    SELECT model_id, row_number() OVER (PARTITION BY model_id ORDER BY ts, value) AS step, series_id, ts,
+           value / 1048576 AS y
     FROM usable JOIN {{finite_samples}} USING (series_id)
     WHERE epoch_us(ts) > epoch_us(trained_until)
 ),
 path AS (
     SELECT model_id, d, center, ar, ma, steps, 0::BIGINT AS step,
-           [if(d = 0, recent_values[i] - center, recent_values[i] - recent_values[i + 1]) FOR i IN range(1, len(ar) + 1)] AS zs,
+           [if(d = 0, recent_values[i] - center, recent_values[i] - recent_values[i + 1])
+               FOR i IN range(1, len(ar) + 1)] AS zs,
            recent_errors AS errors, recent_values[1] AS yhat
     FROM usable JOIN (SELECT model_id, count(*) AS steps FROM later GROUP BY model_id) USING (model_id)
     UNION ALL

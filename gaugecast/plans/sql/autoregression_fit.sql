@@ -1,6 +1,7 @@
 WITH pairs AS (SELECT *, lag(y) OVER (PARTITION BY series_id ORDER BY pos) AS x FROM {{app_memory}} WHERE n >= 30),
 fits AS (
-    SELECT series_id, count(*) + 1 AS n_train, if(min(x) = max(x), 0, regr_slope(y, x)) AS phi, avg(y) - phi * avg(x) AS intercept
+    SELECT series_id, count(*) + 1 AS n_train, if(min(x) = max(x), 0, regr_slope(y, x)) AS phi,
+           avg(y) - phi * avg(x) AS intercept
     FROM pairs WHERE split = 'train' AND pos > 0 GROUP BY series_id
 )
 SELECT series_id, n_train, intercept, phi,

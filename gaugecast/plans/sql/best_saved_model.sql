@@ -1,5 +1,7 @@
 WITH rivals AS (
-    SELECT series_id, max(trained_until) AS seen_until, count(*) AS n_candidates FROM {{usable_additive_models}} GROUP BY series_id
+    SELECT series_id, max(trained_until) AS seen_until, count(*) AS n_candidates
+    FROM {{usable_additive_models}}
+    GROUP BY series_id
 ),
 errors AS (
     SELECT series_id, model_id, n_candidates, count(*) AS n_scored, avg((y - yhat) ** 2) AS mse

@@ -4,7 +4,8 @@ WITH steps AS (
            if(difference < 0, counter, difference) AS gain
     FROM {{finite_samples}}
     WHERE pod IS NOT NULL AND name IS NOT NULL
-      AND metric IN ('container_cpu_user_seconds_total', 'container_cpu_system_seconds_total', 'container_cpu_usage_seconds_total')
+      AND metric IN ('container_cpu_user_seconds_total', 'container_cpu_system_seconds_total',
+          'container_cpu_usage_seconds_total')
     GROUP BY pod, name, metric, series_id, ts
 )
 SELECT pod, name, ts::DATE AS day,

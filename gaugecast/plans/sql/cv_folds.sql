@@ -1,5 +1,6 @@
 WITH targets AS (
-    SELECT *, ntile(3) OVER (PARTITION BY series_id ORDER BY pos)::INT AS fold, count(*) OVER (PARTITION BY series_id) AS total
+    SELECT *, ntile(3) OVER (PARTITION BY series_id ORDER BY pos)::INT AS fold,
+           count(*) OVER (PARTITION BY series_id) AS total
     FROM {{every_series}}
     WHERE split = 'train' AND pos >= 10
 )

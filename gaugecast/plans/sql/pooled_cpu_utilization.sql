@@ -5,7 +5,9 @@ WITH numbered AS (
       AND container = 'net-access'
 ),
 steps AS (
-    SELECT *, epoch(ts - lag(ts) OVER w) AS seconds, value - lag(value) OVER w AS gain FROM numbered WINDOW w AS (ORDER BY pos)
+    SELECT *, epoch(ts - lag(ts) OVER w) AS seconds, value - lag(value) OVER w AS gain
+    FROM numbered
+    WINDOW w AS (ORDER BY pos)
 ),
 changes AS (SELECT *, gain - lag(gain) OVER (ORDER BY pos) AS change FROM steps)
 SELECT pos, series_id, ts, value, time_diff, usage_diff, utilization FROM {{filled_changes}}

@@ -1,5 +1,6 @@
 WITH means AS (
-    SELECT namespace, pod, date_trunc('hour', ts) AS hour_start, container_level, series_id, avg(value / 1048576) AS mean
+    SELECT namespace, pod, date_trunc('hour', ts) AS hour_start, container_level, series_id,
+           avg(value / 1048576) AS mean
     FROM {{finite_samples}}
     WHERE metric = 'container_memory_usage_bytes' AND pod IS NOT NULL
     GROUP BY ALL

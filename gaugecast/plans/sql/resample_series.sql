@@ -1,5 +1,7 @@
 WITH buckets AS (
-    SELECT series_id, time_bucket(INTERVAL 5 MINUTE, ts) AS bucket, count(*) AS size, avg(y) AS mib FROM {{app_memory}} GROUP BY ALL
+    SELECT series_id, time_bucket(INTERVAL 5 MINUTE, ts) AS bucket, count(*) AS size, avg(y) AS mib
+    FROM {{app_memory}}
+    GROUP BY ALL
 ),
 grid AS (
     SELECT series_id, unnest(generate_series(min(bucket), max(bucket), INTERVAL 5 MINUTE)) AS bucket_start

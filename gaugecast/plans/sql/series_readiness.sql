@@ -1,5 +1,6 @@
 WITH times AS (
-    SELECT series_id, ts, count(DISTINCT value) AS n_values, epoch(ts - lag(ts) OVER (PARTITION BY series_id ORDER BY ts)) AS step
+    SELECT series_id, ts, count(DISTINCT value) AS n_values,
+           epoch(ts - lag(ts) OVER (PARTITION BY series_id ORDER BY ts)) AS step
     FROM {{finite_samples}}
     GROUP BY series_id, ts
 ),

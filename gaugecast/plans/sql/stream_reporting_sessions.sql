@@ -1,5 +1,6 @@
 WITH times AS (
-    SELECT namespace, pod, ts, count(*) AS n, epoch(ts - lag(ts) OVER (PARTITION BY namespace, pod ORDER BY ts)) > 7200 AS resumes
+    SELECT namespace, pod, ts, count(*) AS n,
+           epoch(ts - lag(ts) OVER (PARTITION BY namespace, pod ORDER BY ts)) > 7200 AS resumes
     FROM {{samples}}
     WHERE pod IS NOT NULL
     GROUP BY namespace, pod, ts

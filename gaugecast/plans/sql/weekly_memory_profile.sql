@@ -1,4 +1,5 @@
-SELECT container, isodow(ts)::INT AS weekday, hour(ts)::INT AS hour_of_day, count(*) AS n, count(DISTINCT series_id) AS n_series,
+SELECT container, isodow(ts)::INT AS weekday, hour(ts)::INT AS hour_of_day, count(*) AS n,
+       count(DISTINCT series_id) AS n_series,
        avg(ratio) AS mean_ratio, max(ratio) AS max_ratio
 FROM (
     SELECT *, value / avg(value) OVER (PARTITION BY series_id) AS ratio

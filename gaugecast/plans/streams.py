@@ -3,20 +3,16 @@
 Run one again with the same ``out`` and it goes on where it stopped.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast import metrics
-from gaugecast.functions.values import mib
+from gaugecast.functions.values import finite_or_null, mib
 from gaugecast.operators.chunks import BLOCK_MILLIS
 from gaugecast.operators.frames import aggregate
 from gaugecast.operators.preparation import observations
-from gaugecast.operators.selection import Selection, finite_samples
-from gaugecast.plans.common import SERIES, output_folder
-from gaugecast.plans.ingest import FINITE_VALUE
-from gaugecast.plans.saved_models import current_additive_models
-from gaugecast.sources.tables import input_path
+from gaugecast.operators.selection import finite_samples
+from gaugecast.plans.common import SERIES, current_additive_models, of_application, output_folder
+from gaugecast.sources.inputs import input_path, read_input
 from gaugecast.streaming import trackers
 from gaugecast.streaming.feed import catch_up, table_stream
 
@@ -26,53 +22,56 @@ _SAMPLE = ("series_id", "ts", "value")
 def stream_dump_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Unpack arriving decoder lines into a sample table, with a quarantine, and summarize it by metric and day."""
     out = output_folder(spark, out, "dump-stream")
-    lines = _arriving(spark, data_dir, out, ["output_id", "block_id", "line_no", "line_text"], "decoder_lines")
+    lines = _arriving(spark, data_dir, out, "*", table="decoder_lines")
     return aggregate(
         catch_up(lines, trackers.DumpIngest(spark, out), f"{out}/checkpoint"),
         ["metric_label AS metric", "day"],
         n_samples="count(*)",
-        n_finite=f"count({FINITE_VALUE})",
+        n_finite=f"count({finite_or_null('value')})",
         n_pods="count(DISTINCT pod)",
-        max_value=f"max({FINITE_VALUE})",
+        max_value=f"max({finite_or_null('value')})",
     )
 
 
 def stream_memory_windows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Memory statistics of each application pod in ten-minute windows that start every five minutes."""
     out = output_folder(spark, out, "window-stream")
-    samples = _arriving(spark, data_dir, out, ["metric", "namespace", "pod", "container", "ts", "value"])
-    memory = observations(samples.where(Selection(metrics.MEMORY, "app").condition), ["pod"], mib("value"))
-    windows = catch_up(memory, trackers.SlidingWindows(spark, out, ["pod"], slide_seconds=300, slides=2), f"{out}/checkpoint")
-    return windows.withColumnsRenamed({"mean": "mean_mib", "peak": "max_mib"})
+    samples = _arriving(spark, data_dir, out, "metric", "namespace", "pod", "container", "ts", "value")
+    memory = observations(of_application(samples, metrics.MEMORY), ["pod"], mib("value"))
+    windows = trackers.SlidingWindows(spark, out, ["pod"], length="10 minutes", slide="5 minutes")
+    return catch_up(memory, windows, f"{out}/checkpoint").withColumnsRenamed({"mean": "mean_mib", "peak": "max_mib"})
 
 
 def stream_cpu_rate(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The current CPU rate and utilization of every series, from samples that arrive out of order."""
     out = output_folder(spark, out, "rate-stream")
-    counters = finite_samples(_arriving(spark, data_dir, out, ["metric", *_SAMPLE]), metrics.CPU_USAGE).select(*_SAMPLE)
-    return catch_up(counters, trackers.CurrentRates(spark, out), f"{out}/checkpoint")
+    counters = finite_samples(_arriving(spark, data_dir, out, "metric", *_SAMPLE), metrics.CPU_USAGE)
+    return catch_up(counters.select(*_SAMPLE), trackers.CurrentRates(spark, out), f"{out}/checkpoint")
 
 
 def stream_dedupe_samples(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each finite sample once, although overlapping loads deliver it several times."""
     out = output_folder(spark, out, "dedupe-stream")
-    samples = finite_samples(_arriving(spark, data_dir, out, _SAMPLE))
+    samples = finite_samples(_arriving(spark, data_dir, out, *_SAMPLE))
     return catch_up(samples, trackers.FirstSightings(spark, out), f"{out}/checkpoint")
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The periods in which each pod keeps reporting, with no pause longer than a block."""
     out = output_folder(spark, out, "session-stream")
-    reports = _arriving(spark, data_dir, out, ["namespace", "pod", "ts"]).where("pod IS NOT NULL")
-    return catch_up(reports, trackers.Sessions(spark, out, ["namespace", "pod"], BLOCK_MILLIS // 1000), f"{out}/checkpoint")
+    reports = _arriving(spark, data_dir, out, "namespace", "pod", "ts").where("pod IS NOT NULL")
+    sessions = trackers.Sessions(spark, out, ["namespace", "pod"], gap_seconds=BLOCK_MILLIS // 1000)
+    return catch_up(reports, sessions, f"{out}/checkpoint")
 
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The daily error of each series' saved additive model on arriving samples, and breaches of its 80% bounds."""
     out = output_folder(spark, out, "error-stream")
-    samples = observations(_arriving(spark, data_dir, out, _SAMPLE), SERIES, mib("value"))
-    return catch_up(samples, trackers.ForecastErrors(spark, out, current_additive_models(spark, data_dir)), f"{out}/checkpoint")
+    samples = observations(_arriving(spark, data_dir, out, *_SAMPLE), SERIES, mib("value"))
+    errors = trackers.ForecastErrors(spark, out, current_additive_models(spark, data_dir))
+    return catch_up(samples, errors, f"{out}/checkpoint")
 
 
-def _arriving(spark: SparkSession, data_dir: str, out: str, columns: Sequence[str], table: str = "metric_samples") -> DataFrame:
-    return table_stream(spark, input_path(data_dir, table), columns, f"{out}/inbox")
+def _arriving(spark: SparkSession, data_dir: str, out: str, *columns: str, table: str = "metric_samples") -> DataFrame:
+    stored = read_input(spark, data_dir, table).select(*columns)
+    return table_stream(stored, input_path(data_dir, table), f"{out}/inbox")

@@ -1,7 +1,12 @@
-"""Session defaults and the library's own settings."""
+"""Session defaults, the library's own settings, and running actions side by side."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+APPLICATION = "spark.gaugecast.application"
 ROWS_PER_TASK = "spark.gaugecast.rowsPerTask"
 BROADCAST_BYTES = "spark.gaugecast.broadcastBytes"
 
@@ -25,7 +30,7 @@ _LOCAL_DEFAULTS = {
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """The most rows of one key that a single task is given. Larger keys are split."""
+    """How many rows of one key a task can always take. Only larger keys are ever split."""
     return int(spark.conf.get(ROWS_PER_TASK, "100000"))
 
 
@@ -34,6 +39,10 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(local_cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session on ``local_cores`` of this machine, or else wherever ``spark-submit`` points.
 
@@ -44,3 +53,10 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
         options |= _LOCAL_DEFAULTS
         options |= {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
     return SparkSession.builder.appName("gaugecast").config(map=options | (settings or {})).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions at once and return their results. Each fills the cores that the others leave idle."""
+    with ThreadPoolExecutor(len(actions)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in running]

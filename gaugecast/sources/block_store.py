@@ -12,6 +12,10 @@ from gaugecast.sources.files import Folder
 
 META_FILE = "meta.json"
 
+# Names come from data, so they are escaped. One that is empty or all dots would still point outside its folder.
+_SAFE_NAME = """concat(IF(replace(entry_name, '.') = '', '%00', ''),
+                       replace(replace(url_encode(entry_name), '+', '%20'), '*', '%2A'))"""
+
 
 def read_entries(spark: SparkSession, root: str) -> DataFrame:
     """The listing of a block store: ``entry_name``, ``is_dir`` and the text ``meta_json``, null where there is none.
@@ -20,15 +24,20 @@ def read_entries(spark: SparkSession, root: str) -> DataFrame:
     """
     folder = Folder(spark, root)
     entries = folder.entries()
-    names = [unquote(name).removeprefix("\0") for name in entries]
-    columns = {"folder": list(entries), "entry_name": names, "is_dir": list(entries.values())}
-    listing = spark.createDataFrame(pa.table(columns), "folder string, entry_name string, is_dir boolean")
-    if not folder.has_match(f"*/{META_FILE}"):
-        return listing.selectExpr("entry_name", "is_dir", "string(NULL) AS meta_json")
-
-    files = spark.read.text(f"{root}/*/{META_FILE}", wholetext=True)
+    files = spark.read.text([f"{root}/*/{META_FILE}"] if folder.has_match(f"*/{META_FILE}") else [], wholetext=True)
+    # An empty file is listed but gives no row.
+    with_file = {unquote(path.split("/")[-2]) for path in files.inputFiles()}
+    columns = {
+        "folder": list(entries),
+        "entry_name": [unquote(name).removeprefix("\0") for name in entries],
+        "is_dir": list(entries.values()),
+        "has_file": [name in with_file for name in entries],
+    }
+    schema = "folder string, entry_name string, is_dir boolean, has_file boolean"
     parent = decoded_path("element_at(split(_metadata.file_path, '/'), -2)")
-    return listing.join(files.selectExpr(f"{parent} AS folder", "value AS meta_json"), "folder", "left").drop("folder")
+    texts = files.selectExpr(f"{parent} AS folder", "value")
+    listing = spark.createDataFrame(pa.table(columns), schema).join(texts, "folder", "left")
+    return listing.selectExpr("entry_name", "is_dir", "IF(has_file, nvl(value, ''), NULL) AS meta_json")
 
 
 def mirror_entries(entries: DataFrame, root: str) -> None:
@@ -50,7 +59,5 @@ def mirror_entries(entries: DataFrame, root: str) -> None:
                     file.write((entry["meta_json"] or "").encode())
             yield batch.select(["name"])
 
-    # Names come from data, so they are escaped; one that is empty or all dots would still point outside its folder.
-    escaped = "replace(replace(url_encode(entry_name), '+', '%20'), '*', '%2A')"
-    name = f"concat(IF(replace(entry_name, '.') = '', '%00', ''), {escaped}) AS name"
-    entries.selectExpr(name, "is_dir", "meta_json").mapInArrow(write, "name string").write.save(format="noop", mode="append")
+    named = entries.selectExpr(f"{_SAFE_NAME} AS name", "is_dir", "meta_json")
+    named.mapInArrow(write, "name string").write.save(format="noop", mode="append")

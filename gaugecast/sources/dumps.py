@@ -4,14 +4,14 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugecast.functions.aggregates import only
 from gaugecast.functions.text import decoded_path, is_json_object, json_object
 from gaugecast.functions.values import parse_sample
 from gaugecast.metrics import WORKING_LABELS
-from gaugecast.operators.frames import aggregate, with_columns
+from gaugecast.operators.frames import aggregate, observed, with_columns, with_costly_column
 from gaugecast.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -20,11 +20,24 @@ log = logging.getLogger(__name__)
 PREAMBLE_LINES = 3
 IS_PREAMBLE = f"line_no <= {PREAMBLE_LINES}"
 
-RECORD_FIELDS = "metric: map<string, string>, values: array<string>, timestamps: array<long>"
 REJECT_REASONS = ("not_json", "incomplete", "unequal")
 IS_RECORD = "verdict = 'record'"
 IS_REJECT = f"verdict IN {REJECT_REASONS}"
 
+# Plain numbers are read several times faster than text, so only records with quoted values get the second schema.
+_PLAIN_RECORD = "metric: map<string, string>, timestamps: array<long>, values: array<double>"
+_QUOTED_RECORD = "metric: map<string, string>, timestamps: array<long>, values: array<string>"
+_UNQUOTED_VALUES = f"transform(object.values, text -> {parse_sample('text')}) AS values"
+_RECORD = f"""coalesce(
+    {json_object("line_text", _PLAIN_RECORD)},
+    {json_object("line_text", _QUOTED_RECORD, f"struct(object.metric, object.timestamps, {_UNQUOTED_VALUES})")})"""
+
+_VERDICT = f"""CASE WHEN record IS NULL THEN IF({is_json_object("line_text")}, 'incomplete', 'not_json')
+                    WHEN record.metric IS NULL OR record.values IS NULL OR record.timestamps IS NULL
+                         OR exists(record.timestamps, ms -> ms IS NULL) THEN 'incomplete'
+                    WHEN size(record.values) != size(record.timestamps) THEN 'unequal'
+                    ELSE 'record' END"""
+
 
 @dataclass(frozen=True)
 class ParsedDump:
@@ -45,30 +58,26 @@ def parse_lines(lines: DataFrame, skip: str = "false") -> DataFrame:
 
     A record also gets the columns of a chunk: the working labels, the whole ``labels`` map and both arrays.
     """
-    # As a generator, the parse runs once per line, however many filters follow. Only misfits are read a second time.
-    parsed = lines.selectExpr("*", f"explode(array({json_object('line_text', RECORD_FIELDS)})) AS record")
-    verdict = f"""CASE WHEN {skip} THEN 'preamble'
-                       WHEN record IS NULL THEN IF({is_json_object("line_text")}, 'incomplete', 'not_json')
-                       WHEN record.metric IS NULL OR record.values IS NULL OR record.timestamps IS NULL
-                            OR exists(record.timestamps, ms -> ms IS NULL) THEN 'incomplete'
-                       WHEN size(record.values) != size(record.timestamps) THEN 'unequal'
-                       ELSE 'record' END"""
+    parsed = with_costly_column(lines, "record", only(f"NOT ({skip})", _RECORD))
     return with_columns(
-        parsed.selectExpr("*", f"explode(array({verdict})) AS verdict"),
+        with_costly_column(parsed, "verdict", f"IF({skip}, 'preamble', {_VERDICT})"),
         chunk_id="xxhash64(line_text)",
         **{column: f"record.metric['{key}']" for column, key in WORKING_LABELS.items()},
         labels="record.metric",
         timestamps="record.timestamps",
-        sample_values=f"transform(record.values, text -> {parse_sample('text')})",
+        sample_values="record.values",
     ).drop("record")
 
 
 def parse_decoder_lines(decoder_lines: DataFrame) -> DataFrame:
-    """`parse_lines` for the decoder's output. A few compressed files can hold much text, so they are dealt out first."""
+    """`parse_lines` for the decoder's output. Only rejects keep their text.
+
+    A few compressed files can hold much text, so those are dealt out over the cores first.
+    """
     cores = decoder_lines.sparkSession.sparkContext.defaultParallelism
     if 0 < len(decoder_lines.inputFiles()) < cores:
         decoder_lines = decoder_lines.repartition(cores, "output_id", "line_no")
-    return parse_lines(decoder_lines, skip=IS_PREAMBLE)
+    return _only_rejected_text(parse_lines(decoder_lines, skip=IS_PREAMBLE))
 
 
 def records(parsed: DataFrame) -> DataFrame:
@@ -82,29 +91,38 @@ def rejects(parsed: DataFrame) -> DataFrame:
     return parsed.where(IS_REJECT).selectExpr(*origin, "verdict AS reason", "line_text")
 
 
-def audit(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, how many lines got each verdict, and the samples in its records."""
-    verdicts = {f"n_{verdict}": f"count_if(verdict = '{verdict}')" for verdict in ("preamble", *REJECT_REASONS)}
-    n_samples = f"sum(IF({IS_RECORD}, n_values, 0))"
-    return aggregate(parsed, keys, n_lines="count(*)", **verdicts, n_records=f"count_if({IS_RECORD})", n_samples=n_samples)
+def verdicts(parsed: DataFrame) -> DataFrame:
+    """Parsed decoder lines, reduced to what `audit` and `rejects` need."""
+    n_samples = f"IF({IS_RECORD}, size(timestamps), 0) AS n_samples"
+    return parsed.selectExpr("block_id", "output_id", "line_no", "verdict", "line_text", n_samples)
 
 
-def sift(lines: DataFrame, path: str, keep: Column | None = None) -> ParsedDump:
+def audit(judged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of `verdicts`, how many lines got each verdict, and the samples in its records."""
+    return aggregate(
+        judged,
+        keys,
+        n_lines="count(*)",
+        **{f"n_{verdict}": f"count_if(verdict = '{verdict}')" for verdict in ("preamble", *REJECT_REASONS)},
+        n_records=f"count_if({IS_RECORD})",
+        n_samples="sum(n_samples)",
+    )
+
+
+def sift(lines: DataFrame, path: str, keep: Column) -> ParsedDump:
     """Parse the lines once into a table that is partitioned by verdict, so that the rejects lie apart with their text.
 
-    Of the records, only those that meet ``keep`` are stored. Later passes read them as Parquet.
+    Of the records, only those that meet ``keep`` are stored, with their working labels. Later passes read Parquet.
     """
-    wanted = F.expr(IS_RECORD) if keep is None else F.expr(IS_RECORD) & keep
-    rows = with_columns(parse_lines(lines).where(F.expr(IS_REJECT) | wanted), line_text=only(IS_REJECT, "line_text"))
-    counts = Observation()
-    observed = rows.observe(
-        counts,
-        F.expr(f"count({only(IS_REJECT, '1')}) AS n_rejected"),
-        F.expr(f"min({only(IS_RECORD, 'array_min(timestamps)')}) AS first_ms"),
-        F.expr(f"max({only(IS_RECORD, 'array_max(timestamps)')}) AS last_ms"),
+    wanted = parse_lines(lines).where(F.expr(IS_REJECT) | keep).drop("labels")
+    rows, counts = observed(
+        _only_rejected_text(wanted),
+        n_rejected=f"count({only(IS_REJECT, '1')})",
+        first_ms=f"min({only(IS_RECORD, 'array_min(timestamps)')})",
+        last_ms=f"max({only(IS_RECORD, 'array_max(timestamps)')})",
     )
     table = Table(lines.sparkSession, path, ["verdict"], gather=False)
-    table.replace(observed)
+    table.replace(rows)
     dump = ParsedDump(records(table.read(["record"])), **counts.get)
     log.info("%d lines are not records and were set aside in %s", dump.n_rejected, path)
     return dump
@@ -112,10 +130,10 @@ def sift(lines: DataFrame, path: str, keep: Column | None = None) -> ParsedDump:
 
 def render_records(chunks: DataFrame, labels: Sequence[str]) -> DataFrame:
     """The inverse of `parse_lines`: each chunk's ``file_name`` and ``line_text``. Null labels are left out."""
-    metric = ", ".join(f"'{WORKING_LABELS.get(label, label)}', string({label})" for label in labels)
-    numbers = "replace(replace(to_json(sample_values), '\"Infinity\"', '\"+Inf\"'), '\"-Infinity\"', '\"-Inf\"')"
-    line = f"""concat('{{"metric":', to_json(named_struct({metric}), map('ignoreNullFields', 'true')),
-                      ',"values":', {numbers}, ',"timestamps":', to_json(timestamps), '}}')"""
+    fields = ", ".join(f"'{WORKING_LABELS.get(label, label)}', string({label})" for label in labels)
+    metric = f"to_json(named_struct({fields}), map('ignoreNullFields', 'true'))"
+    values = """replace(replace(to_json(sample_values), '"Infinity"', '"+Inf"'), '"-Infinity"', '"-Inf"')"""
+    line = f"""concat('{{"metric":', {metric}, ',"values":', {values}, ',"timestamps":', to_json(timestamps), '}}')"""
     return chunks.selectExpr("file_name", f"{line} AS line_text")
 
 
@@ -128,14 +146,19 @@ def write_dumps(lines: DataFrame, path: str) -> int:
     names = [column for column in ("file_name", "block_id") if column in lines.columns]
     if "block_id" in names:
         lines = with_columns(lines, block_id="url_encode(block_id)")
-    return Table(lines.sparkSession, path, names, format="text", lineSep="\n").replace(lines.select("line_text", *names))
+    table = Table(lines.sparkSession, path, names, format="text", lineSep="\n")
+    return table.replace(lines.select("line_text", *names))
 
 
 def read_dumps(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line_text`` of dumps from `write_dumps`, or of a plain folder of dump files, each with its ``file_name``."""
+    """The ``line_text`` of dumps from `write_dumps`, or of a plain folder of dump files, with its ``file_name``."""
     table = Table(spark, path)
     if not table.exists:
         files = spark.read.text(path, lineSep="\n")
         return files.selectExpr("value AS line_text", f"{decoded_path('_metadata.file_name')} AS file_name")
     lines = table.read()
     return with_columns(lines, block_id="url_decode(nvl(block_id, ''))") if "block_id" in lines.columns else lines
+
+
+def _only_rejected_text(parsed: DataFrame) -> DataFrame:
+    return with_columns(parsed, line_text=only(IS_REJECT, "line_text"))

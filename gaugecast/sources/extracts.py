@@ -9,12 +9,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugecast.functions.aggregates import only
-from gaugecast.functions.values import finite
+from gaugecast.functions.values import finite_or_null
 from gaugecast.metrics import WORKING_LABELS
-from gaugecast.operators.chunks import cut_at_midnight, unpack
+from gaugecast.operators.chunks import cut_at_midnight, damaged, unpack
 from gaugecast.operators.frames import aggregate, with_columns
 from gaugecast.operators.selection import Selection
+from gaugecast.session import side_by_side
 from gaugecast.sources.files import Folder
 from gaugecast.sources.tables import Table, save
 
@@ -23,11 +23,21 @@ log = logging.getLogger(__name__)
 PREVIEW_ROWS = 5
 SAMPLE_PARTITIONS = ("metric", "day")
 
+_STATISTICS = """struct(count({x}) AS count, avg({x}) AS mean, stddev({x}) AS std, min({x}) AS min,
+                        percentile_approx({x}, array(0.25D, 0.5D, 0.75D), 500) AS quartiles, max({x}) AS max)"""
+
+# How the ``date_col`` of a table saved from pandas becomes an instant, by the type in which Spark finds it.
+_PANDAS_TIMES = {
+    "bigint": "timestamp_micros(date_col div 1000)",
+    "timestamp_ntz": "timestamp(concat(string(date_col), 'Z'))",
+    "timestamp": "date_col",
+}
+
 
 def selection_tags(selection: Selection, first_ms: int | None, last_ms: int | None) -> dict:
     """The tags that say which series and which time an extract covers."""
     return {
-        "metric": selection.metric,
+        "metric": F.lit(selection.metric).cast("string"),
         "pod_prefix": selection.pod_prefix or selection.application.pod_prefix,
         "level": selection.level,
         "range_start": F.timestamp_millis(F.lit(first_ms).cast("long")),
@@ -37,8 +47,15 @@ def selection_tags(selection: Selection, first_ms: int | None, last_ms: int | No
 
 def save_extract(rows: DataFrame, path: str, tags: Mapping, compression: str = "snappy") -> DataFrame:
     """Save the rows as Parquet with a constant ``tag_<name>`` column per tag, and return them as read back."""
-    columns = {f"tag_{name}": F.expr("string(NULL)") if value is None else F.lit(value) for name, value in tags.items()}
-    return save(rows.withColumns(columns | {"tag_saved_at": F.current_timestamp()}), path, compression=compression)
+    columns = {f"tag_{name}": F.lit(value) for name, value in tags.items()} | {"tag_saved_at": F.current_timestamp()}
+    return save(rows.withColumns(columns), path, compression=compression)
+
+
+def set_aside_damaged(chunks: DataFrame, path: str) -> int:
+    """Keep the chunks whose arrays cannot be paired in a quarantine, and return their number."""
+    n_damaged = Table(chunks.sparkSession, path).replace(damaged(chunks))
+    log.info("%d damaged chunks were set aside in %s", n_damaged, path)
+    return n_damaged
 
 
 def report(rows: DataFrame, path: str, **counts: int) -> dict:
@@ -46,20 +63,17 @@ def report(rows: DataFrame, path: str, **counts: int) -> dict:
 
     The statistics cover the finite values of every double column; their quartiles are estimates.
     """
+    spark = rows.sparkSession
     numbers = [name for name, kind in rows.dtypes if kind == "double"]
-
-    def statistics(name: str) -> str:
-        x = only(finite(name), name)
-        return f"""struct(count({x}) AS count, avg({x}) AS mean, stddev({x}) AS std, min({x}) AS min,
-                          percentile_approx({x}, array(0.25D, 0.5D, 0.75D), 500) AS quartiles, max({x}) AS max)"""
-
-    def as_dicts(few_rows: DataFrame) -> list[dict]:
-        return [json.loads(text) for (text,) in few_rows.selectExpr("to_json(struct(*), map('timeZone', 'UTC'))").collect()]
-
-    (summary,) = as_dicts(aggregate(rows, [], n_rows="count(*)", **{name: statistics(name) for name in numbers}))
-    content = {**counts, "summary": summary, "first_rows": as_dicts(rows.orderBy("ts", *numbers).limit(PREVIEW_ROWS))}
+    statistics = {name: _STATISTICS.format(x=finite_or_null(name)) for name in numbers}
+    (summary,), earliest = side_by_side(
+        spark,
+        lambda: _as_dicts(aggregate(rows, [], n_rows="count(*)", **statistics)),
+        lambda: _as_dicts(rows.orderBy("ts", *numbers).limit(PREVIEW_ROWS)),
+    )
+    content = {**counts, "summary": summary, "first_rows": earliest}
     text = json.dumps(content, indent=1)
-    Folder(rows.sparkSession, f"{path}/_reports").publish_text(f"{datetime.now(UTC):%Y%m%d-%H%M%S-%f}.json", text)
+    Folder(spark, f"{path}/_reports").publish_text(f"{datetime.now(UTC):%Y%m%d-%H%M%S-%f}.json", text)
     log.info("saved %s: %s", path, text)
     return content
 
@@ -82,12 +96,7 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
         rows = spark.read.parquet(path)
     if "date_col" not in rows.columns:
         return rows
-    instants = {
-        "bigint": "timestamp_micros(date_col div 1000)",
-        "timestamp_ntz": "timestamp(concat(string(date_col), 'Z'))",
-        "timestamp": "date_col",
-    }
-    timed = with_columns(rows, ts=instants[dict(rows.dtypes)["date_col"]], value="double(`values`)")
+    timed = with_columns(rows, ts=_PANDAS_TIMES[dict(rows.dtypes)["date_col"]], value="double(`values`)")
     return timed.drop("date_col", "values").withColumnRenamed("container", "short_name")
 
 
@@ -99,13 +108,20 @@ def sample_table(spark: SparkSession, path: str) -> Table:
 def sample_rows(chunks: DataFrame, origin: Sequence[str], gather: bool = True) -> DataFrame:
     """Chunks as rows of a sample table, with the ``origin`` columns that say where they were found.
 
-    ``gather`` brings each metric and day together while the chunks are still packed, which shuffles the labels once
-    per chunk instead of once per sample. Labels beyond the working ones stay available as JSON. Spark cannot tell an
-    empty partition value from a missing one, so ``metric_label`` repeats the metric exactly.
+    ``gather`` brings each metric and day together while the chunks are still packed, which shuffles and sorts the
+    labels once per chunk instead of once per sample. Labels beyond the working ones stay available as JSON. Spark
+    cannot tell an empty partition value from a missing one, so ``metric_label`` repeats the metric exactly.
     """
     columns = [*origin, *WORKING_LABELS, "metric AS metric_label", "timestamps", "sample_values"]
     if "labels" in chunks.columns:
         others = f"map_filter(labels, (key, text) -> key NOT IN {tuple(WORKING_LABELS.values())})"
         columns.append(f"to_json({others}) AS other_labels")
     pieces = cut_at_midnight(chunks.selectExpr(*columns))
-    return unpack(pieces.hint("rebalance", *SAMPLE_PARTITIONS) if gather else pieces).drop("ts")
+    if gather:
+        pieces = pieces.hint("rebalance", *SAMPLE_PARTITIONS).sortWithinPartitions(*SAMPLE_PARTITIONS, "cgroup")
+    return unpack(pieces).drop("ts")
+
+
+def _as_dicts(few_rows: DataFrame) -> list[dict]:
+    texts = few_rows.selectExpr("to_json(struct(*), map('timeZone', 'UTC'))")
+    return [json.loads(text) for (text,) in texts.collect()]

@@ -8,6 +8,7 @@ from gaugecast.functions.times import utc_day
 from gaugecast.functions.values import finite
 from gaugecast.operators.frames import aggregate
 from gaugecast.operators.joins import lookup_join
+from gaugecast.session import side_by_side
 from gaugecast.sources import dumps
 from gaugecast.sources.extracts import sample_rows
 from gaugecast.sources.tables import Table
@@ -73,13 +74,16 @@ class LatestValues:
         Those are kept under the load's ``name``; merging a load again replaces them.
         """
         usable = f"coalesce({finite('value')}, false)"
-        n_unusable = self.quarantine.replace_partition(loaded.where(f"NOT {usable}"), name)
-        log.info("load %s: set aside %d rows without a finite value", name, n_unusable)
-
-        def keep_latest(rows: DataFrame) -> DataFrame:
-            winners = aggregate(rows, ["day", "series_id", "ts"], winner="max(struct(loaded_at, value))")
-            return winners.select("series_id", "ts", "winner.value", "winner.loaded_at", "day")
-
         updates = loaded.where(usable).selectExpr("series_id", "ts", "value", "loaded_at", f"{utc_day('ts')} AS day")
-        self.samples.merge(updates, keep_latest)
+        n_unusable, _ = side_by_side(
+            loaded.sparkSession,
+            lambda: self.quarantine.replace_partition(loaded.where(f"NOT {usable}"), name),
+            lambda: self.samples.merge(updates, self._keep_latest),
+        )
+        log.info("load %s: set aside %d rows without a finite value", name, n_unusable)
         return n_unusable
+
+    @staticmethod
+    def _keep_latest(rows: DataFrame) -> DataFrame:
+        winners = aggregate(rows, ["series_id", "ts", "day"], winner="max(struct(loaded_at, value))")
+        return winners.select("series_id", "ts", "winner.value", "winner.loaded_at", "day")

@@ -1,26 +1,18 @@
-"""The input tables, and the tables that jobs keep."""
+"""The tables that jobs keep: folders of Parquet or text that Spark writes, and a record of which ones count."""
 
 import json
 from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugecast.operators.frames import observed
 from gaugecast.sources.files import Folder
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.parquet(input_path(data_dir, name))
-
-
-def input_path(data_dir: str, name: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
-
-
 class Table:
     """A stored table that changes all at once or not at all.
 
@@ -84,7 +76,7 @@ class Table:
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None) -> None:
         """Rewrite only the partitions that the updates touch, as ``combine`` of their old rows and the updates.
 
-        The updates are evaluated twice, so cache them if they are costly.
+        The updates are read twice: first only to find those partitions.
         """
         manifest = self._manifest()
         if batch is not None and batch <= manifest["batch"]:
@@ -94,6 +86,10 @@ class Table:
         untouched = [folder for folder in manifest["folders"] if _partition_value(folder) not in touched]
         self._commit(manifest, combine(rows), untouched, batch)
 
+    def compact(self) -> None:
+        """Rewrite the rows of many small changes as one. The batch number stays, so replays are still recognised."""
+        self.replace(self.read())
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The values of the first partition column among the rows: one per folder, and none may be null."""
         return {value for (value,) in rows.selectExpr(f"string({self.partition_by[0]})").distinct().collect()}
@@ -130,9 +126,8 @@ class Table:
         version = f"version=v{number}-{uuid4().hex[:8]}"
         if self.partition_by and self._gather:
             rows = rows.hint("rebalance", *self.partition_by)
-        written = Observation()
-        writer = rows.observe(written, F.expr("count(*) AS n")).write
-        writer.save(f"{self.path}/{version}", partitionBy=self.partition_by, **self._options)
+        rows, written = observed(rows, n="count(*)")
+        rows.write.save(f"{self.path}/{version}", partitionBy=self.partition_by, **self._options)
 
         added = [version]
         if self.partition_by:

@@ -6,8 +6,9 @@ from functools import cache
 from tempfile import TemporaryDirectory
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from gaugecast.operators.frames import observed
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -44,14 +45,13 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 
 def stage_and_measure(rows: DataFrame, label: str, **aggregates: str) -> tuple[DataFrame, dict]:
     """`stage`, and the values of some aggregates that are taken in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
-    return stage(observed, label), observation.get
+    rows, measures = observed(rows, **aggregates)
+    return stage(rows, label), measures.get
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for a few uses. Their lineage stays, so a lost executor's share is computed again."""
+    """Keep rows on the executors for a few uses. The lineage stays, so a lost executor's share is computed again."""
     try:
         yield rows.persist()
     finally:

@@ -1,14 +1,17 @@
-"""Reading a Parquet table as a stream, and running a stream until it has caught up."""
+"""Reading a Parquet table as a stream, and feeding a stream to a tracker."""
 
-from collections.abc import Sequence
+from math import ceil
 from typing import Protocol
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugecast.sources.files import Folder
 from gaugecast.sources.tables import Table
 
+MAX_FILES_PER_BATCH = 1000
+
 _PARTS_PER_BATCH = 4
 
 
@@ -20,25 +23,34 @@ class Tracker(Protocol):
         """The outcome of all batches so far."""
 
 
-def table_stream(spark: SparkSession, path: str, columns: Sequence[str], inbox: str, batches: int = 3) -> DataFrame:
-    """Stream some columns of a table, with batches sized to take its present files in about that many.
+def table_stream(stored: DataFrame, path: str, inbox: str, batches: int = 3) -> DataFrame:
+    """Stream the columns ``stored`` at a path. The files that are there already take about that many batches.
 
-    A folder is watched in place. A single file cannot be, so it is cut into parts under ``inbox``, once, where a
-    restarted stream finds them again.
+    A folder is watched in place. A single file cannot be, so its rows are copied unchanged into parts under ``inbox``,
+    once, where a restarted stream finds them again.
     """
-    rows = spark.read.parquet(path)
+    spark = stored.sparkSession
     if not Folder(spark, path).exists:
         if not Table(spark, inbox).exists:
-            part_rows = max(1, -(-rows.count() // (batches * _PARTS_PER_BATCH)))
-            Table(spark, inbox, maxRecordsPerFile=str(part_rows)).replace(rows.select(*columns))
-        rows = Table(spark, inbox).read()
-        path = unquote(rows.inputFiles()[0].rpartition("/")[0])
-    files_per_batch = -(-len(rows.inputFiles()) // batches)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path).select(*columns)
+            part_rows = ceil(stored.count() / (batches * _PARTS_PER_BATCH))
+            Table(spark, inbox, maxRecordsPerFile=str(part_rows)).replace(stored)
+        stored = Table(spark, inbox).read()
+        path = unquote(stored.inputFiles()[0].rpartition("/")[0])
+    files_per_batch = min(max(ceil(len(stored.inputFiles()) / batches), 1), MAX_FILES_PER_BATCH)
+    files = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return files.select(*stored.columns)
 
 
 def catch_up(stream: DataFrame, tracker: Tracker, checkpoint: str) -> DataFrame:
     """Give the tracker everything that has arrived since the checkpoint, batch by batch, and return its result."""
-    writer = stream.writeStream.foreachBatch(tracker.update).option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    _writer(stream, tracker, checkpoint).trigger(availableNow=True).start().awaitTermination()
     return tracker.result()
+
+
+def follow(stream: DataFrame, tracker: Tracker, checkpoint: str, every: str = "1 minute") -> StreamingQuery:
+    """Keep giving the tracker what arrives, until the returned query is stopped."""
+    return _writer(stream, tracker, checkpoint).trigger(processingTime=every).start()
+
+
+def _writer(stream: DataFrame, tracker: Tracker, checkpoint: str) -> DataStreamWriter:
+    return stream.writeStream.foreachBatch(tracker.update).option("checkpointLocation", checkpoint)

@@ -1,19 +1,20 @@
 """What the streams keep. Each tracker takes batches through ``update`` and tells its ``result`` at any time."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugecast.functions.aggregates import only
 from gaugecast.functions.times import bucket_start, seconds_between, utc_day
 from gaugecast.models import additive
 from gaugecast.operators.features import CPU_RATE
 from gaugecast.operators.frames import aggregate, first_rows, window, with_columns
-from gaugecast.operators.joins import prepare_lookup
+from gaugecast.operators.joins import Lookup
 from gaugecast.sources.extracts import sample_table
 from gaugecast.sources.loading import append_lines
 from gaugecast.sources.tables import Table
-from gaugecast.sources.workspace import cached, stage
 
 
 class DumpIngest:
@@ -31,22 +32,17 @@ class DumpIngest:
 
 
 class SlidingWindows:
-    """Count, mean and maximum of ``y`` in windows that last a whole number of slides.
+    """Count, mean and maximum of ``y`` in windows of a ``length``, such as '10 minutes', that start every ``slide``."""
 
-    Samples are summed per slide first; only those sums are copied into the windows that they lie in.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], slide_seconds: int, slides: int):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], length: str, slide: str):
         self.table = Table(spark, f"{path}/windows", ["day"])
-        self.keys, self.slide_seconds, self.slides = list(keys), slide_seconds, slides
+        self.keys, self.length, self.slide = list(keys), length, slide
 
     def update(self, observations: DataFrame, batch: int) -> None:
-        slides = aggregate(
-            observations, [*self.keys, f"{bucket_start('ts', self.slide_seconds)} AS slide"], n="count(*)", total="sum(y)", peak="max(y)"
-        )
-        copies = slides.selectExpr("*", f"explode(sequence(0, {self.slides - 1})) AS age")
-        started = with_columns(copies, window_start=f"timestamp_seconds(unix_seconds(slide) - age * {self.slide_seconds})")
-        _fold(self.table, with_columns(started, day=utc_day("window_start")).drop("slide", "age"), self._combine, batch)
+        placed = observations.withColumn("window_start", F.window("ts", self.length, self.slide)["start"])
+        day = f"{utc_day('window_start')} AS day"
+        rows = placed.selectExpr(day, *self.keys, "window_start", "1L AS n", "y AS total", "y AS peak")
+        self.table.merge(rows, self._combine, batch)
 
     def result(self) -> DataFrame:
         return self.table.read().selectExpr(*self.keys, "window_start", "n", "total / n AS mean", "peak")
@@ -58,7 +54,7 @@ class SlidingWindows:
 class CurrentRates:
     """The latest rate and utilization of every counter.
 
-    Both follow from a series' three latest times, so that is all the state there is, in whatever order samples come.
+    Both follow from a series' ``last`` three times, so that is all the state there is, in whatever order samples come.
     After each batch the series whose state changed are appended to ``changes``.
     """
 
@@ -68,34 +64,36 @@ class CurrentRates:
         self.buckets = buckets
 
     def update(self, samples: DataFrame, batch: int) -> None:
-        times = aggregate(samples, ["series_id", "ts"], value="max(value)")
-        updates = first_rows(times, ["series_id"], "ts DESC", 3).selectExpr(
-            f"pmod(xxhash64(series_id), {self.buckets}) AS bucket", "series_id", "ts", "value", f"{batch}L AS batch"
-        )
-        _fold(self.state, updates, self._combine, batch)
+        bucket = f"pmod(xxhash64(series_id), {self.buckets}) AS bucket"
+        rows = samples.selectExpr(bucket, "series_id", f"array(struct(ts, value, {batch}L AS batch)) AS last")
+        self.state.merge(rows, partial(self._combine, batch=batch), batch)
         self.changes.append(self._rates().where(f"batch = {batch}"), batch)
 
     def result(self) -> DataFrame:
         return self._rates().drop("batch")
 
     @staticmethod
-    def _combine(rows: DataFrame) -> DataFrame:
-        """Keep the greatest value of each time, with the batch that first brought it."""
-        times = aggregate(rows, ["bucket", "series_id", "ts"], best="max(struct(value, -batch AS age))")
-        latest = first_rows(times, ["series_id"], "ts DESC", 3)
-        return latest.selectExpr("bucket", "series_id", "ts", "best.value", "-best.age AS batch")
+    def _combine(rows: DataFrame, batch: int) -> DataFrame:
+        """Keep the greatest value of each of the latest times, with the batch that first brought it."""
+        is_known = f"max(value) = max({only(f'batch < {batch}', 'value')})"
+        times = aggregate(
+            rows.selectExpr("bucket", "series_id", "inline(last)"),
+            ["bucket", "series_id", "ts"],
+            greatest_value="max(value)",
+            since=f"IF({is_known}, min(batch), {batch}L)",
+        )
+        newest_first = "sort_array(collect_list(struct(ts, greatest_value AS value, since AS batch)), false)"
+        return aggregate(first_rows(times, ["series_id"], "ts DESC", 3), ["bucket", "series_id"], last=newest_first)
 
     def _rates(self) -> DataFrame:
-        newest_first = "sort_array(collect_list(struct(ts, value)), false)"
-        series = aggregate(self.state.read(), ["series_id"], last=newest_first, batch="max(batch)")
-        steps = series.selectExpr(
+        steps = self.state.read().selectExpr(
             "series_id",
             "last[0].ts AS ts",
             "last[0].value AS value",
             f"{seconds_between('get(last, 1).ts', 'last[0].ts')} AS time_diff",
             "last[0].value - get(last, 1).value AS usage_diff",
             "get(last, 1).value - get(last, 2).value AS diff_before",
-            "batch",
+            "array_max(last.batch) AS batch",
         )
         utilization = "nvl((usage_diff - diff_before) / time_diff * 100, 0D)"
         return with_columns(steps, cpu_rate=CPU_RATE, utilization=utilization).drop("diff_before")
@@ -130,20 +128,19 @@ class Sessions:
         self.keys, self.gap_seconds = list(keys), gap_seconds
 
     def update(self, rows: DataFrame, batch: int) -> None:
-        slotted = with_columns(rows, slot=bucket_start("ts", self.gap_seconds), first_ts="ts", last_ts="ts", n_samples="1L")
-        _fold(self.table, self._combine(with_columns(slotted, day=utc_day("slot"))), self._combine, batch)
+        slot = bucket_start("ts", self.gap_seconds)
+        spans = "ts AS first_ts", "ts AS last_ts", "1L AS n_samples"
+        slotted = rows.selectExpr(f"{utc_day(slot)} AS day", *self.keys, f"{slot} AS slot", *spans)
+        self.table.merge(slotted, partial(self._join_spans, keys=["day", *self.keys, "slot"]), batch)
 
     def result(self) -> DataFrame:
         over = f"OVER ({window(self.keys)} ORDER BY slot)"
         pauses = with_columns(self.table.read(), pause=seconds_between(f"lag(last_ts) {over}", "first_ts"))
         numbered = with_columns(pauses, session=f"count({only(f'pause > {self.gap_seconds}', '1')}) {over}")
-        return self._span(numbered, [*self.keys, "session"]).drop("session")
-
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return self._span(rows, ["day", *self.keys, "slot"])
+        return self._join_spans(numbered, [*self.keys, "session"]).drop("session")
 
     @staticmethod
-    def _span(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _join_spans(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         return aggregate(rows, keys, first_ts="min(first_ts)", last_ts="max(last_ts)", n_samples="sum(n_samples)")
 
 
@@ -153,30 +150,27 @@ class ForecastErrors:
     def __init__(self, spark: SparkSession, path: str, models: DataFrame):
         """``models`` has one usable model per ``series_id``."""
         self.table = Table(spark, f"{path}/scores", ["day"])
-        staged = stage(models.select("series_id", "model_id", "trained_until", *additive.PARAMETERS), "models")
-        self._with_model = prepare_lookup(staged, ["series_id"])
+        columns = "series_id", "model_id", "trained_until", *additive.PARAMETERS
+        self.models = Lookup(models.select(*columns), ["series_id"])
 
     def update(self, observations: DataFrame, batch: int) -> None:
-        later = self._with_model(observations).where("ts > trained_until")
-        errors = with_columns(
-            with_columns(additive.evaluate(later), error="y - yhat", limit=f"{additive.Z_80}D * sigma"),
-            day=utc_day("ts"),
-            n_scored="1L",
-            sse="error * error",
-            n_above="int(error > limit)",
-            n_below="int(error < -limit)",
+        predicted = additive.evaluate(self.models.join(observations).where("ts > trained_until"))
+        scores = with_columns(predicted, error="y - yhat", margin=f"{additive.Z_80}D * sigma").selectExpr(
+            f"{utc_day('ts')} AS day",
+            "series_id",
+            "model_id",
+            "1L AS n_scored",
+            "error * error AS sse",
+            "bigint(error > margin) AS n_above",
+            "bigint(error < -margin) AS n_below",
         )
-        _fold(self.table, self._combine(errors), self._combine, batch)
+        self.table.merge(scores, self._combine, batch)
 
     def result(self) -> DataFrame:
-        return self.table.read().selectExpr("series_id", "day", "model_id", "n_scored", "sse / n_scored AS mse", "n_above", "n_below")
+        scores = with_columns(self.table.read(), mse="sse / n_scored")
+        return scores.select("series_id", "day", "model_id", "n_scored", "mse", "n_above", "n_below")
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
         sums = {name: f"sum({name})" for name in ("n_scored", "sse", "n_above", "n_below")}
         return aggregate(rows, ["day", "series_id", "model_id"], **sums)
-
-
-def _fold(table: Table, summary: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int) -> None:
-    with cached(summary):
-        table.merge(summary, combine, batch)

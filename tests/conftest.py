@@ -15,6 +15,7 @@ def spark(tmp_path_factory) -> SparkSession:
     """A session in a zone whose clocks change within the test data, so that any use of local time shows."""
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -54,11 +54,13 @@ def millis(seconds: float) -> int:
 
 
 def block_entries() -> list[dict]:
-    hours = [(0, 2), (26, 28), (26, 28), (27, 45), (45, 47), (50, 52), (52, 52), (60, 58), (70, 72), (72, 74), (640, 700)]
+    hours = [(0, 2), (26, 28), (26, 28), (27, 45), (45, 47), (50, 52), (52, 52), (60, 58), (70, 72), (72, 74)]
+    hours.append((640, 700))
     metas = [json.dumps({"minTime": millis(a * HOUR), "maxTime": millis(b * HOUR)}, indent=1) for a, b in hours]
     metas.append(json.dumps({"parent": {"minTime": 1}, "maxTime": millis(30 * HOUR), "minTime": millis(28 * HOUR) + 7}))
-    broken = [None, "", '{"minTime": 1', '{"minTime": 1}', '{"minTime": "1", "maxTime": 2}', '{"minTime": 1.5, "maxTime": 2}']
-    broken += ['{"minTime": 1, "maxTime": 2} x', '[{"minTime": 1, "maxTime": 2}]', '{"a": {"minTime": 1, "maxTime": 2}}']
+    good = '{"minTime": 1, "maxTime": 2}'
+    broken = [None, "", '{"minTime": 1', '{"minTime": 1}', good.replace("1", '"1"'), good.replace("1", "1.5")]
+    broken += [f"{good} x", f"[{good}]", f'{{"a": {good}}}']
     folders = [*zip(BLOCK_NAMES, metas, strict=True), *((f"broken{k}", text) for k, text in enumerate(broken))]
     folders.append((".ipynb_checkpoints", '{"minTime": 0, "maxTime": 5}'))
     rows = [{"entry_name": name, "is_dir": True, "meta_json": meta} for name, meta in folders]
@@ -76,12 +78,15 @@ def decoder_lines(draw: random.Random) -> list[dict]:
         return json.dumps({"metric": labels, "values": values, "timestamps": times}, ensure_ascii=draw.random() < 0.5)
 
     damaged = ["", " ", "level=warn", "null", "5", "{}", record()[:-9], record() + "x", record() * 2, f"[{record()}]"]
-    damaged += [f" {record()}\t", '{"metric": null, "values": [], "timestamps": []}', '{"metric": {}, "values": [+Inf]}']
-    damaged += [f'{{"metric": {{}}, "values": [1], "timestamps": {text}}}' for text in ("[]", "[null]", '["1"]', "[1.5]", "[-1]")]
+    damaged += [f" {record()}\t", '{"metric": null, "values": [], "timestamps": []}']
+    damaged.append('{"metric": {}, "values": [+Inf]}')
+    for times in ([], [None], ["1"], [1.5], [-1]):
+        damaged.append(json.dumps({"metric": {}, "values": [1], "timestamps": times}))
     rows = []
     for output, block in enumerate([*BLOCK_NAMES[:-1], "B2", "B2", "unlisted"]):
-        texts = ["opening", record(), "", *[record() for _ in range(12)] * 2, *damaged][: 2 if block == "50% + *" else None]
-        rows += [{"output_id": output, "block_id": block, "line_no": k, "line_text": text} for k, text in enumerate(texts, 1)]
+        texts = ["opening", record(), "", *[record() for _ in range(12)] * 2, *damaged]
+        for line_no, text in enumerate(texts[:2] if block == "50% + *" else texts, 1):
+            rows.append({"output_id": output, "block_id": block, "line_no": line_no, "line_text": text})
     return rows
 
 
@@ -94,9 +99,11 @@ def series_chunks(draw: random.Random) -> list[dict]:
         size, start = draw.choice([0, 1, 5, 20]), draw.choice([millis(DAY - 5), millis(6 * DAY + 5.5 * HOUR), -3000])
         times = [draw.choice([None, *[start + draw.randrange(30) * 400] * 9]) for _ in range(size)]
         values = [draw.choice([None, NAN, INF, -INF, 0.0, 1.0, *[draw.uniform(-5, 50)] * 6]) for _ in range(size)]
-        times, values = draw.choice([(None, values), (times, None), (None, None), (times, [*values, 1.0]), *[(times, values)] * 9])
+        damaged = [(None, values), (times, None), (None, None), (times, [*values, 1.0])]
+        times, values = draw.choice([*damaged, *[(times, values)] * 9])
         others = {label: draw.choice([None, None, "", "é", "é", "E"]) for label in ("cgroup", "device", "note")}
-        chunk = {"file_name": draw.choice(files), "metric": draw.choice(names), "timestamps": times, "sample_values": values}
+        chunk = {"file_name": draw.choice(files), "metric": draw.choice(names)}
+        chunk |= {"timestamps": times, "sample_values": values}
         rows += [chunk | others | draw.choice([APP, *LABEL_SETS])] * draw.choice([1, 1, 2])
     return [row | {"chunk_id": 100 - k} for k, row in enumerate(rows)]
 
@@ -107,8 +114,10 @@ def metric_samples(draw: random.Random) -> list[dict]:
         for k in range(n):
             level = abs(level + spread * draw.gauss(0.2, 1)) * (draw.random() > 0.02 * spread)
             value = level * 1048576 if metric == metrics.MEMORY else float(int(level))
-            row = {"series_id": series_id, "metric": metric, "ts": at(5 * DAY + step * (k + 9 * (k > 20))), "value": value}
-            extras = [{}, {"value": value + spread}, {"value": draw.choice([None, NAN, INF, -INF])}, draw.choice(LABEL_SETS)]
+            ts = at(5 * DAY + step * (k + 9 * (k > 20)))
+            row = {"series_id": series_id, "metric": metric, "ts": ts, "value": value}
+            unusable = {"value": draw.choice([None, NAN, INF, -INF])}
+            extras = [{}, {"value": value + spread}, unusable, draw.choice(LABEL_SETS)]
             for change in [{}, *draw.sample(extras, draw.choice([0, 0, 0, 0, 1, 2]))]:
                 rows.append(labels | row | change | {"loaded_at": at(draw.randrange(6, 10) * DAY)})
         return rows
@@ -116,7 +125,8 @@ def metric_samples(draw: random.Random) -> list[dict]:
     rows = series(1, metrics.MEMORY, 700, 1800, APP) + series(2, metrics.CPU_USAGE, 300, 15.5, APP)
     rows += series(3, metrics.MEMORY, 105, 60, APP, spread=0) + series(4, metrics.MEMORY, 40, 0, APP)
     rows += series(5, metrics.THREADS, 200, 60, APP) + series(6, metrics.THREAD_LIMIT, 9, 600, APP, spread=20)[2:]
-    rows += [rows[0]] * 160 + [rows[0] | {"series_id": 7, "value": None}, rows[0] | {"series_id": -8, "ts": at(-60 * 365 * DAY)}]
+    rows += [rows[0]] * 160
+    rows += [rows[0] | {"series_id": 7, "value": None}, rows[0] | {"series_id": -8, "ts": at(-60 * 365 * DAY)}]
     kinds = product((metrics.MEMORY, metrics.CPU_USAGE, metrics.CPU_USER, metrics.CPU_SYSTEM), LABEL_SETS)
     for series_id, (metric, labels) in enumerate(kinds, 10):
         rows += series(series_id, metric, draw.choice([1, 2, 19, 45]), draw.choice([30, 2 * HOUR]), labels)
@@ -146,16 +156,21 @@ def run_requests(draw: random.Random) -> list[dict]:
 
 def saved(base: dict, changes: list[dict]) -> list[dict]:
     """Variants of one model for a long, a short and an unknown series, with ties in the time of saving."""
-    variants = product((1, 3, 999), changes)
-    times = ({"saved_at": at(k % 3), "trained_until": at(5 * DAY + k % 4 * 900)} for k in range(10_000))
-    return [base | {"model_id": k, "series_id": series} | next(times) | change for k, (series, change) in enumerate(variants)]
+    rows = []
+    for k, (series, change) in enumerate(product((1, 3, 999), changes)):
+        times = {"saved_at": at(k % 3), "trained_until": at(5 * DAY + k % 4 * 900)}
+        rows.append(base | {"model_id": k, "series_id": series} | times | change)
+    return rows
 
 
 def arima_models() -> list[dict]:
-    base = {"d": 1, "center": 50.0, "ar": [0.5, -0.2], "ma": [0.3], "recent_values": [52.0, 51, 49], "recent_errors": [1.0]}
+    base = {"d": 1, "center": 50.0, "ar": [0.5, -0.2], "ma": [0.3]}
+    base |= {"recent_values": [52.0, 51, 49], "recent_errors": [1.0]}
     usable = [{}, {"d": 0}, {"ar": [], "ma": []}, {"d": 0, "ar": [], "recent_values": []}, {"d": 0, "ar": [], "ma": []}]
-    usable += [{"d": 0, "ar": [0.5, 0.2, 0.1], "ma": [0.1] * 3, "recent_errors": [1.0, 2, 3, 4]}, {"trained_until": at(15 * DAY)}]
-    failed = [{"d": 2}, {"d": None}, {"center": NAN}, {"ar": None}, {"ma": [None]}, {"ar": [INF]}, {"recent_values": [1.0]}]
+    usable.append({"d": 0, "ar": [0.5, 0.2, 0.1], "ma": [0.1] * 3, "recent_errors": [1.0, 2, 3, 4]})
+    usable.append({"trained_until": at(15 * DAY)})
+    failed = [{"d": 2}, {"d": None}, {"center": NAN}, {"ar": None}, {"ma": [None]}, {"ar": [INF]}]
+    failed.append({"recent_values": [1.0]})
     return saved(base, [*usable, *failed, {"trained_until": at(99 * DAY)}])
 
 
@@ -164,7 +179,8 @@ def additive_models() -> list[dict]:
     base = {"origin": at(5 * DAY), "intercept": 50.0, "slope": 1.0, "sigma": 2.0}
     base |= {"changepoints": [{"at_day": 0.01, "delta": -0.5}], "waves": [wave]}
     usable = [{}, {}, {"changepoints": [], "waves": []}, {"sigma": 0.0}, *({"slope": k / 10} for k in range(70))]
-    failed = [{"slope": NAN}, {"sigma": None}, {"waves": None}, {"changepoints": [None]}, {"waves": [wave | {"period_days": 0.0}]}]
+    failed = [{"slope": NAN}, {"sigma": None}, {"waves": None}, {"changepoints": [None]}]
+    failed.append({"waves": [wave | {"period_days": 0.0}]})
     return saved(base, [*usable, *failed])
 
 

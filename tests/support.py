@@ -1,9 +1,8 @@
 """Helpers that many tests share."""
 
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import UTC, datetime
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -14,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from gaugecast.plans.definitions import expand
 
+Rows = DataFrame | pa.Table
+
 
 @contextmanager
 def settings(spark: SparkSession, values: dict):
@@ -38,9 +39,7 @@ def frame(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -51,20 +50,22 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(expand(sql)).to_arrow_table()
 
 
-def dicts(table: DataFrame | pa.Table) -> list[dict]:
+def dicts(table: Rows) -> list[dict]:
     """Rows as dictionaries, with all times as naive UTC."""
-    return [_plain(row) for row in (table.toArrow() if isinstance(table, DataFrame) else table).to_pylist()]
+    return [_plain(row) for row in _arrow(table).to_pylist()]
 
 
-def tuples(table: DataFrame | pa.Table) -> list[tuple]:
+def tuples(table: Rows) -> list[tuple]:
     """Rows as tuples in a fixed order."""
     return sorted((tuple(row.values()) for row in dicts(table)), key=_sort_key)
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[tuple], tolerance: float = 1e-9):
+def assert_same_rows(actual: Rows, expected: Rows | list[tuple], tolerance: float = 1e-9):
     """Equal rows in any order, with floating-point numbers equal to within an absolute or relative tolerance."""
-    got = tuples(actual)
-    wanted = sorted(expected, key=_sort_key) if isinstance(expected, list) else tuples(expected)
+    if isinstance(expected, list):
+        got, wanted = tuples(actual), sorted(expected, key=_sort_key)
+    else:
+        got, wanted = map(tuples, _without_exact_matches(_arrow(actual), _arrow(expected)))
     differing = [(a, b) for a, b in zip(got, wanted, strict=False) if a != b and not _close(a, b, tolerance)]
     assert not differing, f"{len(differing)} of {len(got)} rows differ, such as {differing[0]}"
     assert len(got) == len(wanted)
@@ -80,6 +81,20 @@ def naive(seconds: float) -> datetime:
     return at(seconds).replace(tzinfo=None)
 
 
+def _arrow(table: Rows) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
+def _without_exact_matches(left: pa.Table, right: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Pair off identical rows quickly, so that only the rest have to be compared one by one."""
+    names = [f"c{number}" for number in range(left.num_columns)]
+    with duckdb.connect() as connection:
+        connection.sql("SET TimeZone = 'UTC'")
+        connection.register("a", left.rename_columns(names))
+        connection.register("b", right.rename_columns(names))
+        return tuple(connection.sql(f"FROM {x} EXCEPT ALL FROM {y}").to_arrow_table() for x, y in ("ab", "ba"))
+
+
 def _plain(value):
     if isinstance(value, dict):
         return {key: _plain(item) for key, item in value.items()}

@@ -1,27 +1,19 @@
 """Every job that has a definition in SQL must return exactly that: on the sample data, on odd rows and on none."""
 
-from collections.abc import Callable
 from concurrent.futures import Future
-from importlib import import_module
 from pathlib import Path
-from pkgutil import iter_modules
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from gaugecast import plans
+from gaugecast.plans.catalog import all_jobs
 from gaugecast.plans.definitions import all_definitions
 from tests.support import assert_same_rows, run_sql
 
 DEFINITIONS = all_definitions()
 
 
-def job_named(name: str) -> Callable:
-    modules = (import_module(f"{plans.__name__}.{module.name}") for module in iter_modules(plans.__path__))
-    return next(getattr(module, name) for module in modules if hasattr(module, name))
-
-
 @pytest.fixture(scope="module")
 def empty(odd, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
@@ -37,7 +29,7 @@ def results(request, pool, spark, cramped, small, odd, empty) -> dict[tuple[str,
 
     def both(name: str, tables: str) -> tuple[pa.Table, pa.Table]:
         session, folder = inputs[tables]
-        return job_named(name)(session, folder).toArrow(), run_sql(folder, DEFINITIONS[name])
+        return all_jobs()[name](session, folder).toArrow(), run_sql(folder, DEFINITIONS[name])
 
     selected = (item.callspec.params for item in request.session.items if item.module is request.module)
     return {(case["name"], case["tables"]): pool.submit(both, **case) for case in selected}

@@ -11,7 +11,8 @@ from gaugecast.plans import ingest
 from gaugecast.sources import dumps
 from gaugecast.sources.block_store import mirror_entries, read_entries
 from gaugecast.sources.extracts import read_extract
-from gaugecast.sources.tables import Table, read_input
+from gaugecast.sources.inputs import read_input
+from gaugecast.sources.tables import Table
 from tests.support import assert_same_rows, at, dicts, frame, naive, run_sql, settings, tuples
 
 INF = float("inf")
@@ -45,11 +46,13 @@ def test_lines_are_judged_by_strict_json(spark):
     assert dict(tuples(parsed.select("line_text", "verdict"))) == VERDICTS
 
 
-def test_sample_spellings(spark):
-    spellings = [1, "2.5", -1e-3, "+Inf", "-Inf", "NaN", None, "inf", "1d", "", True, [1]]
-    line = json.dumps({"metric": {}, "values": spellings, "timestamps": [0] * len(spellings)})
-    (record,) = dicts(dumps.records(dumps.parse_lines(frame(spark, [(line,)], "line_text string"))))
-    assert record["sample_values"] == [1, 2.5, -1e-3, INF, -INF, *[None] * 7]
+def test_sample_spellings_mean_the_same_together_and_alone(spark):
+    spellings = [1, "2.5", -1e-3, 10**30, "+Inf", "-Inf", "NaN", None, "inf", "Infinity", "1d", "", True, [1]]
+    arrays = [spellings, *([spelling] for spelling in spellings)]
+    lines = [(json.dumps({"metric": {}, "values": values, "timestamps": [0] * len(values)}),) for values in arrays]
+    together, *alone = dicts(dumps.records(dumps.parse_lines(frame(spark, lines, "line_text string"))))
+    assert together["sample_values"] == [1, 2.5, -1e-3, 1e30, INF, -INF, *[None] * 8]
+    assert [record["sample_values"][0] for record in alone] == together["sample_values"]
 
 
 def test_samples_survive_the_trip_through_dumps(spark, tmp_path):
@@ -76,7 +79,8 @@ def test_a_plain_folder_of_dumps_is_read_as_one_table(spark, tmp_path):
 
 def test_rejects_are_kept_with_their_origin(spark, odd, tmp_path):
     ingest.audit_dump_lines(spark, odd, tmp_path)
-    sql = "SELECT block_id, output_id, line_no, verdict, line_text FROM {{lines}} WHERE verdict NOT IN ('record', 'preamble')"
+    sql = """SELECT block_id, output_id, line_no, verdict, line_text FROM {{lines}}
+             WHERE verdict NOT IN ('record', 'preamble')"""
     assert_same_rows(Table(spark, tmp_path / "quarantine").read(), run_sql(odd, sql))
 
 
@@ -100,6 +104,11 @@ def test_a_block_folder_tree_is_listed(spark, tmp_path):
     assert tuples(catalog) == [("B1", True, "20230606 140000-20230606 160000.json"), ("wal", False, None)]
 
 
+def test_a_block_store_without_metadata_has_no_readable_blocks(spark, tmp_path):
+    (tmp_path / "wal").mkdir()
+    assert tuples(block_catalog(read_entries(spark, str(tmp_path))).select("block_id", "readable")) == [("wal", False)]
+
+
 def test_a_mirror_stays_inside_its_folder(spark, odd, tmp_path):
     entries = read_input(spark, odd, "block_entries")
     mirror_entries(entries, str(tmp_path / "my copy"))
@@ -113,4 +122,5 @@ def test_an_extract_saved_by_pandas_is_understood(spark, tmp_path, unit):
     times = pd.Series([moment], dtype=f"datetime64[{unit}]")
     pd.DataFrame({"date_col": times, "values": [3], "container": ["abc"]}).to_parquet(tmp_path / "old.parquet")
     with settings(spark, {"spark.sql.legacy.parquet.nanosAsLong": False}):
-        assert dicts(read_extract(spark, str(tmp_path / "old.parquet"))) == [{"short_name": "abc", "ts": moment, "value": 3.0}]
+        rows = dicts(read_extract(spark, str(tmp_path / "old.parquet")))
+    assert rows == [{"short_name": "abc", "ts": moment, "value": 3.0}]

@@ -27,7 +27,8 @@ def keyed(table) -> dict[tuple, tuple]:
 
 
 def test_exact_quantiles_of_awkward_distributions(cramped):
-    shapes = "id % 3, IF(id % 2 = 0, 7, xxhash64(id) % 1000), exp(id / 900), -id, IF(id < 2001, id * id, NULL), IF(id = 0, 4, NULL)"
+    shapes = """id % 3, IF(id % 2 = 0, 7, xxhash64(id) % 1000), exp(id / 900), -id,
+                IF(id < 2001, id * id, NULL), IF(id = 0, 4, NULL)"""
     samples = cramped.range(40_000).selectExpr(f"posexplode(array({shapes})) AS (shape, value)").dropna()
     fractions = {"lowest": 0.0, "p25": 0.25, "third": 1 / 3, "p50": 0.5, "p999": 0.999, "highest": 1.0}
     groups = samples.toArrow().to_pandas().groupby("shape")["value"]

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from gaugecast.plans import baselines, forecasts, runs, saved_models
+from gaugecast.plans import baselines, forecasts, saved_models
 from gaugecast.sources.tables import Table
 from tests.support import assert_same_rows, dicts, run_sql
 
@@ -50,7 +50,8 @@ class History:
         return ("train", "valid", "holdout")[sum(pos >= cut for cut in self.additive)]
 
     def window_targets(self, horizon: int = 1) -> list[int]:
-        return [pos for pos in range(10, self.n - horizon + 1) if self.split_at(pos - 10) == self.split_at(pos + horizon - 1)]
+        positions = range(10, self.n - horizon + 1)
+        return [pos for pos in positions if self.split_at(pos - 10) == self.split_at(pos + horizon - 1)]
 
     def line_mse(self) -> float:
         t, y = self.days[: self.additive[0]], self.y[: self.additive[0]]
@@ -93,7 +94,8 @@ def one_step_errors(y: np.ndarray, ar: float, ma: float) -> np.ndarray:
 def additive_curve(model: dict, t: np.ndarray) -> np.ndarray:
     bends = sum(c["delta"] * np.maximum(0, t - c["at_day"]) for c in model["changepoints"])
     angles = ((w, 2 * np.pi * t / w["period_days"]) for w in model["waves"])
-    return model["intercept"] + model["slope"] * t + bends + sum(w["a"] * np.sin(x) + w["b"] * np.cos(x) for w, x in angles)
+    waves = sum(w["a"] * np.sin(x) + w["b"] * np.cos(x) for w, x in angles)
+    return model["intercept"] + model["slope"] * t + bends + waves
 
 
 def test_train_arima(spark, small, memory, tmp_path):
@@ -114,8 +116,8 @@ def test_train_arima(spark, small, memory, tmp_path):
         good.append(row["valid_mse"] <= 1.1 * mse(y[a:b], y[a - 1]))
     assert np.mean(good) >= 0.6
 
-    saved = {row["series_id"]: (row["kind"], row["params"]) for row in dicts(Table(spark, tmp_path / "models/arima").read())}
-    assert saved == {row["series_id"]: ("arima", f"{row['p']},{row['d']},{row['q']}") for row in rows if row["eligible"]}
+    winners = [(row["series_id"], "arima", "{p},{d},{q}".format(**row)) for row in rows if row["eligible"]]
+    assert_same_rows(Table(spark, tmp_path / "models/arima").read().select("series_id", "kind", "params"), winners)
 
 
 def test_arima_fit(spark, small, memory):
@@ -159,8 +161,9 @@ def test_blocks_to_forecast(spark, small, tmp_path):
                AND container = 'net-access' AND isfinite(value)
              GROUP BY ALL"""
     counters = {row["cgroup"]: History([], np.array(row["y"])) for row in dicts(run_sql(small, sql))}
-    rows = dicts(runs.blocks_to_forecast(spark, small, tmp_path))
-    assert {row["cgroup"]: (row["n"], row["eligible"]) for row in rows} == {key: (s.n, s.n >= 30) for key, s in counters.items()}
+    rows = dicts(forecasts.blocks_to_forecast(spark, small, tmp_path))
+    lengths = {key: (series.n, series.n >= 30) for key, series in counters.items()}
+    assert {row["cgroup"]: (row["n"], row["eligible"]) for row in rows} == lengths
     wins = []
     for row in (row for row in rows if row["eligible"]):
         (a, b), y = counters[row["cgroup"]].cumulative, counters[row["cgroup"]].y
@@ -208,7 +211,8 @@ def test_additive_forecast_components(spark, small, memory):
     for key, rows in groups.items():
         series, a = memory[key], memory[key].additive[0]
         y, trend, seasonal, yhat, lower, upper = (column(rows, name) for name in list(rows[0])[4:])
-        assert list(y) == list(series.y) and [row["split"] for row in rows] == list(map(series.split_at, range(series.n)))
+        assert list(y) == list(series.y)
+        assert [row["split"] for row in rows] == list(map(series.split_at, range(series.n)))
         assert yhat == approx(trend + seasonal) and all(lower <= yhat) and all(yhat <= upper)
         assert series.days[a - 1] >= 2 or not seasonal.any()
         later = series.days[a - 1 :]
@@ -228,7 +232,7 @@ def test_forecast_next_day(spark, small, memory):
         assert [row["ts"] for row in rows] == [memory[key].ts[-1] + timedelta(hours=h) for h in range(1, 25)]
         assert all(column(rows, "yhat_lower") <= yhat) and all(yhat <= column(rows, "yhat_upper"))
         if np.ptp(y):
-            plausible.append(np.ptp(yhat) > 0 and y.min() - np.ptp(y) <= yhat.min() and yhat.max() <= y.max() + np.ptp(y))
+            plausible.append(y.min() - np.ptp(y) <= yhat.min() < yhat.max() <= y.max() + np.ptp(y))
         else:
             assert yhat == approx(y[0])
     assert np.mean(plausible) >= 0.9
@@ -287,7 +291,8 @@ def test_lstm_multi_step(spark, small, memory):
     beats_mean = []
     for key, rows in groups.items():
         series = memory[key]
-        expected = [(pos, k, series.split_at(pos), series.y[pos + k - 1]) for pos in series.window_targets(5) for k in range(1, 6)]
+        targets = product(series.window_targets(5), range(1, 6))
+        expected = [(pos, step, series.split_at(pos), series.y[pos + step - 1]) for pos, step in targets]
         assert [(row["pos"], row["step"], row["split"], row["y"]) for row in rows] == expected
         assert np.isfinite(column(rows, "yhat")).all()
         train = [row for row in rows if row["split"] == "train"]
@@ -318,8 +323,10 @@ def test_compare_model_families(spark, small, memory, tmp_path):
     for key, (additive, arima, lstm) in groups.items():
         (a, b), y = memory[key].additive, memory[key].y
         for row, kind, skipped in ((additive, "multi_step", 0), (arima, "multi_step", 0), (lstm, "one_step", 10)):
-            assert (row["horizon_kind"], row["n_valid"], row["n_holdout"]) == (kind, b - a - skipped, len(y) - b - skipped)
-        assert arima["is_best"] == (arima["valid_mse"] <= additive["valid_mse"]) != additive["is_best"] and lstm["is_best"]
+            assert row["horizon_kind"] == kind
+            assert (row["n_valid"], row["n_holdout"]) == (b - a - skipped, len(y) - b - skipped)
+        assert arima["is_best"] == (arima["valid_mse"] <= additive["valid_mse"]) != additive["is_best"]
+        assert lstm["is_best"]
         good.append(min(arima["valid_mse"], additive["valid_mse"]) <= 1.1 * mse(y[a:b], y[a - 1]))
     assert np.mean(good) >= 0.6
     assert Table(spark, tmp_path / "scores").read().count() == 3 * len(groups)
@@ -327,7 +334,8 @@ def test_compare_model_families(spark, small, memory, tmp_path):
 
 
 def test_refresh_stale_models(spark, small, memory, tmp_path):
-    sql = "FROM arima_models QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY saved_at DESC, model_id DESC) = 1"
+    sql = """FROM arima_models
+             QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY saved_at DESC, model_id DESC) = 1"""
     saved = {row["series_id"]: row for row in dicts(run_sql(small, sql))}
     rows = dicts(saved_models.refresh_stale_models(spark, small, tmp_path))
     assert {row["series_id"]: row["n"] for row in rows} == {key: series.n for key, series in memory.items()}
@@ -341,7 +349,7 @@ def test_refresh_stale_models(spark, small, memory, tmp_path):
             assert row["trained_until"] == series.ts[-1]
             wins.append(mse(one_step_errors(series.y, *row["ar"], *row["ma"]), 0) < mse(np.diff(series.y)[1:], 0))
         else:
-            assert repr([row[name] for name in ("trained_until", "ar", "ma")]) == repr([old.get(name) for name in ("trained_until", "ar", "ma")])
+            assert all(repr(row[name]) == repr(old.get(name)) for name in ("trained_until", "ar", "ma"))
     assert np.mean(wins) >= 0.7
 
     again = {row["series_id"]: row for row in dicts(saved_models.refresh_stale_models(spark, small, tmp_path))}
@@ -365,6 +373,7 @@ def test_pooled_seasonal_trend(spark, small):
     for pos, ts in enumerate(pooled.ts):
         cells[pooled.split_at(pos), ts.date()].append(pos)
     expected = [
-        (*cell, len(at), float(pooled.y[at].mean()), float(yhat[at].mean()), mse(pooled.y[at], yhat[at])) for cell, at in cells.items()
+        (*cell, len(at), float(pooled.y[at].mean()), float(yhat[at].mean()), mse(pooled.y[at], yhat[at]))
+        for cell, at in cells.items()
     ]
     assert_same_rows(baselines.pooled_seasonal_trend(spark, small), expected)

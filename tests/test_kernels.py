@@ -71,8 +71,8 @@ def test_trend_recovers_a_break_and_a_daily_wave():
     knots, periods = np.linspace(0, 0.8, 21)[1:], np.array([1 / 30])
     truth = 0.3 + 0.2 * t + 0.4 * np.maximum(t - 0.4, 0) + 0.05 * np.sin(2 * np.pi * 30 * t)
     y = truth + np.random.default_rng(0).normal(0, 0.005, len(t))
-    products = trend.cross_products(t[:100], y[:100], knots, periods) + trend.cross_products(t[100:], y[100:], knots, periods)
-    weights, variance = trend.most_probable(products, len(knots))
+    products = sum(trend.cross_products(t[part], y[part], knots, periods) for part in (slice(100), slice(100, None)))
+    (weights,), (variance,) = trend.most_probable(products[None], len(knots))
     changes = weights[2:-2]
     assert (knots[changes.argmax()], changes.sum()) == approx((0.4, 0.4), abs=0.03)
     assert (*weights[-2:], np.sqrt(variance)) == approx((0.05, 0, 0.005), abs=0.001)
@@ -83,18 +83,28 @@ def test_trend_recovers_a_break_and_a_daily_wave():
     assert np.abs(pull[changes == 0]).max() <= 1
 
 
+def test_a_stacked_trend_equals_one_solved_alone():
+    t, knots = np.linspace(0, 1, 90), np.linspace(0, 0.8, 26)[1:]
+    targets = [np.zeros(90), *np.random.default_rng(1).normal(0, 0.01, (5, 90)).cumsum(axis=1)]
+    products = np.stack([trend.cross_products(t, y, knots, np.zeros(0)) for y in targets])
+    together, _ = trend.most_probable(products, len(knots))
+    assert together == approx(np.vstack([trend.most_probable(own[None], len(knots))[0] for own in products]))
+    assert not together[0].any()
+
+
 @pytest.mark.parametrize("horizon", [1, 3])
 def test_network_gradient_matches_finite_differences(horizon):
     draw = np.random.default_rng(0)
-    x, y = network.windows([draw.random(12), draw.random(2), draw.random(9)], 4, horizon, np.float64)
-    weights = draw.normal(size=len(network.initial_weights(3, 4, horizon, 0)))
+    windows = network.cut_windows([[draw.random(12), draw.random(2), draw.random(9)]], 20, 4, horizon, np.float64)
+    weights = draw.normal(size=(1, len(network.initial_weights(3, 4, horizon, 0))))
 
     def loss(at: np.ndarray) -> float:
-        return np.mean((network.predict(at, x, horizon) - y) ** 2)
+        return np.mean((network.predict(at, windows) - windows.y)[windows.used] ** 2)
 
-    assert len(x) == 12 + 9 - 2 * (3 + horizon)
-    expected = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(weights))]
-    assert network.gradient(weights, x, y) == approx(expected, abs=1e-7)
+    assert windows.used.sum() == 12 + 9 - 2 * (3 + horizon)
+    assert network.total_loss(weights, windows) == approx(loss(weights) * windows.used.sum())
+    expected = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(weights.size)]
+    assert network.gradient(weights, windows)[0] == approx(expected, abs=1e-7)
 
 
 # The second move of each optimizer after slopes of 2 and then 1, worked out by hand.
@@ -116,7 +126,18 @@ def test_optimizer_moves(optimizer, expected):
     assert network.direction(optimizer, np.array([1.0]), first, second, 2) == approx(expected, rel=1e-5)
 
 
+def trained(runs: list[np.ndarray], slots: int, epochs: int) -> np.ndarray:
+    start = np.tile(network.initial_weights(50, 10, 1, 0), (len(runs), 1))
+    windows = network.cut_windows([[run] for run in runs], slots, 10, 1)
+    return next(islice(network.train(start, windows, "Adam", None, np.random.default_rng(0)), epochs, None))
+
+
 def test_network_learns_a_sine():
-    x, y = network.windows([0.5 + np.sin(np.arange(600) / 5) / 2], 10, 1, np.float32)
-    epochs = network.train(network.initial_weights(50, 10, 1, 0), x[:400], y[:400], "Adam", 0.001, np.random.default_rng(0))
-    assert np.mean((network.predict(next(islice(epochs, 60, None)), x[400:], 1) - y[400:]) ** 2) < 0.02 * y.var()
+    sine = 0.5 + np.sin(np.arange(600) / 5) / 2
+    unseen = network.cut_windows([[sine[400:]]], 190, 10, 1)
+    assert np.mean((network.predict(trained([sine[:410]], 400, 60), unseen) - unseen.y) ** 2) < 0.02 * sine.var()
+
+
+def test_a_stacked_network_equals_one_trained_alone():
+    runs = [np.random.default_rng(n).random(n) for n in (43, 47, 50)]
+    assert np.array_equal(trained(runs, 40, 3), np.vstack([trained([run], 40, 3) for run in runs]))

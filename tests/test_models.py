@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pytest import approx
 
 from gaugecast.models import additive, arima, lstm, segments
 from gaugecast.models.kernels import network
+from gaugecast.models.lstm_training import Setup
 from gaugecast.models.segments import pack, unpack_owned
 from gaugecast.models.training import FORECASTERS, backtest
 from gaugecast.operators.preparation import ADDITIVE, CUMULATIVE
@@ -51,6 +53,14 @@ def test_segments_are_bounded_and_lose_nothing(cramped, monkeypatch):
     assert_same_rows(unpack_owned(pieces.rows, []).drop("ts"), list(enumerate(wavy(N).tolist())), tolerance=0)
 
 
+@pytest.mark.parametrize("n_samples", [1, 60_000, 10**6])
+def test_every_series_meets_every_variant_once(whole, n_samples):
+    variants = [{"number": k, "label": f"v{k}"} for k in range(7)]
+    copies = replace(whole, n_samples=n_samples).fan_out(whole.rows, variants, "id")
+    expected = [(key, k, f"v{k}") for key in (None, "short") for k in range(7)]
+    assert_same_rows(copies.select("id", "number", "label"), expected)
+
+
 def test_a_split_series_gets_the_same_additive_model(split, whole):
     split_fit, whole_fit = (additive.predict(part, additive.fit(part, ADDITIVE)) for part in (split, whole))
     assert split.any_split and not whole.any_split
@@ -88,12 +98,12 @@ def test_orders_are_scored_across_segments(split):
 
 
 def test_shards_train_one_network(split):
-    setup = lstm.Setup(horizon=2, epochs=12, learning_rate=0.03)
+    setup = Setup(horizon=2, epochs=12, learning_rate=0.03)
     models = stage(lstm.fit(split, ADDITIVE, (8, "Adam"), setup, curve=True), "models")
     (model,) = long_only(models)
     span, n_train = model["hi"] - model["lo"], int(0.7 * N)
-    x, y = network.windows([(wavy(N) - model["lo"]) / span], 10, 2, np.float64)
-    outputs = network.predict(np.array(model["weights"]), x, 2)
+    windows = network.cut_windows([[(wavy(N) - model["lo"]) / span]], N - 11, 10, 2, np.float64)
+    (outputs,), (y,) = network.predict(np.array([model["weights"]]), windows), windows.y
     assert len(model["losses"]) == 13 and model["losses"][-1] < 0.3 * model["losses"][0]
     assert model["losses"][-1] == approx(np.mean((outputs - y)[: n_train - 11] ** 2), rel=1e-4)
 
@@ -109,6 +119,18 @@ def test_folds_reach_across_shards(split, whole):
     assert all(row in whole_scores for row in split_scores if row["id"] == "short")
 
 
+def test_a_fold_is_scored_by_a_network_that_never_saw_it(whole):
+    (scores,) = dicts(lstm.score_candidates(whole.where("id = 'short'"), ADDITIVE, [(6, "RMSprop")]))
+    train = wavy(120, 1)[:84]
+    windows = list(np.lib.stride_tricks.sliding_window_view((train - train.min()) / np.ptp(train), 11))
+    for mse, (first, end) in zip(scores["fold_mse"], [(0, 25), (25, 50), (50, 74)], strict=True):
+        lesson = network.cut_windows([windows[:first] + windows[end:]], 56, 10, 1)
+        start = network.initial_weights(6, 10, 1, seed=0)[None]
+        _, weights = islice(network.train(start, lesson, "RMSprop", None, np.random.default_rng([0, 0])), 2)
+        test = network.cut_windows([windows[first:end]], end - first, 10, 1)
+        assert mse == approx(np.mean((network.predict(weights, test) - test.y) ** 2), rel=1e-5)
+
+
 @pytest.mark.parametrize("kind", FORECASTERS)
 def test_neither_the_holdout_nor_a_bad_neighbour_changes_a_model(spark, tmp_path, kind):
     forecaster = FORECASTERS[kind]
@@ -131,4 +153,4 @@ def test_impossible_settings_are_refused(whole):
     with pytest.raises(ValueError):
         lstm.fit(whole, ADDITIVE, (50, "adam"))
     with pytest.raises(ValueError):
-        lstm.Setup(look_back=0)
+        Setup(look_back=0)

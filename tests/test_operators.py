@@ -67,7 +67,8 @@ def test_a_range_takes_whole_blocks_and_must_be_covered(spark):
     stored = blocks.readable_blocks(frame(spark, metas, "entry_name string, is_dir boolean, meta_json string"))
 
     def chosen(start: str, end: str) -> list[tuple]:
-        return tuples(stored.where(blocks.inside_range(stored, f"1970-01-01 {start}", f"1970-01-01 {end}")).select("block_id"))
+        inside = blocks.inside_range(stored, f"1970-01-01 {start}", f"1970-01-01 {end}")
+        return tuples(stored.where(inside).select("block_id"))
 
     assert chosen("13:00:00", "16:00:00") == [("14",)]
     assert chosen("14:30:00", "15:00:00") == []

@@ -43,7 +43,8 @@ def all_steps(rows, keys):
 
 @pytest.mark.parametrize("session", ["spark", "cramped"])
 def test_short_and_long_series_give_the_same_rows(request, session):
-    series, rows = all_steps(frame(request.getfixturevalue(session), skewed_rows(), "key string, t int, v int"), ["key"])
+    table = frame(request.getfixturevalue(session), skewed_rows(), "key string, t int, v int")
+    series, rows = all_steps(table, ["key"])
     assert (series.long is not None) == (session == "cramped")
     assert_same_rows(rows, brute_force(skewed_rows()))
 
@@ -74,7 +75,9 @@ def test_identical_rows_are_sorted_by_several_tasks(cramped):
 
 
 def test_heavy_keys_are_counted(spark):
-    assert sorted(heavy_keys(frame(spark, skewed_rows(), "key string, t int, v int"), ["key"], 100).values()) == [400, 500]
+    rows = frame(spark, skewed_rows(), "key string, t int, v int")
+    assert sorted(heavy_keys(rows, ["key"], limit=100).values()) == [400, 500]
+    assert sorted(heavy_keys(rows, ["key"], limit=100, share=0.4).values()) == [500]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

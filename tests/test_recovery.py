@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gaugecast.models.registry import LAYOUTS, Registry
+from gaugecast.models.registry import Registry
 from gaugecast.plans import ingest, streams
 from gaugecast.plans.definitions import all_definitions
 from gaugecast.sources.files import Folder
+from gaugecast.sources.inputs import MODEL_PARAMETERS, read_input
 from gaugecast.sources.loading import LatestValues, OutputLoader
-from gaugecast.sources.tables import Table, read_input
-from gaugecast.streaming.trackers import CurrentRates, Sessions
+from gaugecast.streaming.feed import follow, table_stream
+from gaugecast.streaming.trackers import CurrentRates, FirstSightings, Sessions
 from tests.support import assert_same_rows, at, frame, naive, run_sql, tuples
 
 DEFINITIONS = all_definitions()
@@ -46,7 +47,7 @@ def stop_at():
             raise Stopped
 
     def plan(out: Path, change: int, moment: str) -> None:
-        plans[out] = (moment if number == change else None for number in count(1))
+        plans[out] = map({change: moment}.get, count(1))
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "publish_text", publish_or_stop)
@@ -80,7 +81,8 @@ def test_a_stopped_load_is_finished_before_newer_outputs(spark, odd, stop_at, tm
 
     files = set(tmp_path.rglob("*"))
     assert loader.load(lines) == 0 and set(tmp_path.rglob("*")) == files
-    assert loader.quarantine.read().count() == run_sql(odd, "FROM {{lines}} WHERE verdict NOT IN ('record', 'preamble')").num_rows
+    rejects = run_sql(odd, "FROM {{lines}} WHERE verdict NOT IN ('record', 'preamble')")
+    assert loader.quarantine.read().count() == rejects.num_rows
     stored = loader.samples.read().select("output_id", "metric", "pod", "cgroup", "ts_ms", "value")
     assert_same_rows(stored, run_sql(odd, f"SELECT {', '.join(stored.columns)} FROM {{{{line_samples}}}}"))
 
@@ -90,11 +92,12 @@ def test_loads_merge_in_any_order(spark, odd, tmp_path):
     for day in (9, 6, 8, 9, 7):
         table.merge(samples.where(samples.loaded_at == at(day * 86400)), f"day {day}")
     assert_same_rows(table.samples.read().drop("day"), run_sql(odd, DEFINITIONS["upsert_late_samples"]))
-    assert table.quarantine.read().count() == run_sql(odd, "FROM metric_samples WHERE isfinite(value) IS NOT TRUE").num_rows
+    unusable = run_sql(odd, "FROM metric_samples WHERE isfinite(value) IS NOT TRUE")
+    assert table.quarantine.read().count() == unusable.num_rows
 
 
 def test_the_registry_keeps_every_version_once(spark, odd, tmp_path):
-    tables = {kind: read_input(spark, odd, f"{kind}_models") for kind in LAYOUTS}
+    tables = {kind: read_input(spark, odd, f"{kind}_models") for kind in MODEL_PARAMETERS}
     registry = Registry(spark, str(tmp_path))
     for second in (2, 0, 2, 1):
         registry.upsert({kind: models.where(models.saved_at == at(second)) for kind, models in tables.items()})
@@ -103,6 +106,33 @@ def test_the_registry_keeps_every_version_once(spark, odd, tmp_path):
         assert_same_rows(registry.versions(kind), models, tolerance=0)
 
 
+def test_the_registry_catches_up_after_a_stop(spark, odd, stop_at, tmp_path):
+    tables = {kind: read_input(spark, odd, f"{kind}_models") for kind in MODEL_PARAMETERS}
+    stop_at(tmp_path, 1, "after")
+    with pytest.raises(Stopped):
+        Registry(spark, str(tmp_path)).upsert({"arima": tables.pop("arima")})
+    registry = Registry(spark, str(tmp_path))
+    registry.upsert(tables)
+    assert_same_rows(registry.current(), run_sql(odd, DEFINITIONS["upsert_model_registry"]))
+
+
+def test_a_followed_folder_may_start_empty(spark, tmp_path):
+    folder, columns = tmp_path / "arrivals", "ts timestamp, value double"
+    folder.mkdir()
+    stream = table_stream(spark.read.schema(columns).parquet(str(folder)), str(folder), f"{tmp_path}/inbox")
+    sightings = FirstSightings(spark, f"{tmp_path}/out")
+    query = follow(stream, sightings, f"{tmp_path}/checkpoint", every="100 milliseconds")
+    try:
+        for values in ([1.0, 2.0], [2.0, 3.0]):
+            frame(spark, [(at(0), value) for value in values], columns).write.parquet(str(folder), mode="append")
+            # The first wait can end on a listing from just before the write.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(sightings.result().select("value")) == [(1.0,), (2.0,), (3.0,)]
+
+
 def test_a_watched_folder_goes_on_with_new_files(spark, odd, tmp_path):
     samples, folder = pq.read_table(f"{odd}/metric_samples.parquet"), tmp_path / "metric_samples.parquet"
     folder.mkdir()

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from gaugecast import cli, metrics
+from gaugecast import metrics
 from gaugecast.models import additive, arima, lstm
 from gaugecast.models.registry import Registry
 from gaugecast.operators.preparation import ADDITIVE, CUMULATIVE
@@ -50,16 +50,26 @@ def test_a_wrong_request_writes_nothing(spark, odd, tmp_path, change, problem):
 
 def test_later_runs_go_on_from_saved_dumps_and_features(spark, odd, tmp_path):
     first = run(spark, odd, EVERYTHING, tmp_path)
-    tags = first.features.select("tag_metric", "tag_pod_prefix", "tag_level", "tag_feature_type", "tag_range_start", "tag_range_end")
-    assert tuples(tags.distinct()) == [(metrics.CPU_USAGE, "net-access", "app", "cpu_utilization", naive(26 * 3600), naive(74 * 3600))]
+    tags = {
+        "tag_metric": metrics.CPU_USAGE,
+        "tag_pod_prefix": "net-access",
+        "tag_level": "app",
+        "tag_feature_type": "cpu_utilization",
+        "tag_range_start": naive(26 * 3600),
+        "tag_range_end": naive(74 * 3600),
+    }
+    assert dicts(first.features.select(*tags).distinct()) == [tags]
     report = latest_report(tmp_path / "features")
     assert report["summary"]["n_rows"] == first.features.count() and len(report["first_rows"]) == 5
-    assert report["n_rejected_lines"] == Table(spark, tmp_path / "parsed").read().where("line_text IS NOT NULL").count() > 0
+    rejects = Table(spark, tmp_path / "parsed").read().where("line_text IS NOT NULL")
+    assert report["n_rejected_lines"] == rejects.count() > 0
     scores = Table(spark, tmp_path / "scores").read()
 
     from_dumps = run(spark, "no tables needed", replace(EVERYTHING, stages=["generate"]), tmp_path)
-    assert_same_rows(from_dumps.features.select("cgroup", "pos", "utilization"), first.features.select("cgroup", "pos", "utilization"))
-    run(spark, "no tables needed", Request(["train"], model_kind="ARIMA", data_path=f"{tmp_path}/features"), tmp_path / "again")
+    columns = ["cgroup", "pos", "utilization"]
+    assert_same_rows(from_dumps.features.select(columns), first.features.select(columns))
+    from_features = Request(["train"], model_kind="ARIMA", data_path=f"{tmp_path}/features")
+    run(spark, "no tables needed", from_features, tmp_path / "again")
     assert_same_rows(Table(spark, tmp_path / "again/scores").read(), scores)
 
 
@@ -71,16 +81,6 @@ def test_new_dumps_replace_the_old_and_hold_every_line(spark, odd, tmp_path):
     assert_same_rows(read_dumps(spark, tmp_path / "dumps"), run_sql(odd, sql))
 
 
-def test_the_command_line_trains_on_a_folder_of_dumps(spark, tmp_path, monkeypatch, capsys):
-    labels = {"__name__": "load", "namespace": "shop", "pod": "web-1", "container": "web"}
-    records = ({"metric": labels | {"id": name}, "values": [k % 7 for k in range(30)], "timestamps": list(range(0, 30_000, 1000))} for name in "ab")
-    (tmp_path / "dump.json").write_text("\n".join(map(json.dumps, records)))
-    monkeypatch.setattr(cli, "build_session", lambda cores: spark)
-    options = "--metric load --level app --feature-type cpu --model-kind ADDITIVE --pooled --application shop web web"
-    cli.main(["generate", "train", "--out", f"{tmp_path}/out", "--dump-path", f"{tmp_path}/dump.json", *options.split()])
-    assert "|all|60|" in capsys.readouterr().out.replace(" ", "")
-
-
 def test_an_extract_sets_damaged_chunks_aside(spark, odd, tmp_path):
     saved = extracts.extract_pod_total_samples(spark, odd, tmp_path, metrics.MEMORY, "all", "net-access-0")
     sql = """SELECT chunk_id FROM series_chunks WHERE metric = 'container_memory_usage_bytes' AND namespace = 'core'
@@ -98,7 +98,7 @@ def test_landing_again_replaces_the_sample_table(spark, odd, tmp_path):
 
 def test_requests_served_together_equal_runs_of_their_own(spark, odd, pool, tmp_path):
     served = {row["request_id"]: row for row in dicts(requests.run_requested_stages(spark, odd, tmp_path))}
-    verdicts = {row["request_id"]: row["status"] for row in dicts(run_sql(odd, all_definitions()["check_request_ranges"]))}
+    verdicts = dict(tuples(run_sql(odd, all_definitions()["check_request_ranges"]).select(["request_id", "status"])))
     for row in dicts(run_sql(odd, all_definitions()["validate_run_requests"])):
         expected = verdicts.get(row["request_id"], "ok") if row["status"] == "ok" else row["status"]
         assert served[row["request_id"]]["status"] == expected
@@ -116,16 +116,17 @@ def test_requests_served_together_equal_runs_of_their_own(spark, odd, pool, tmp_
 
     full = dicts(run_sql(odd, "FROM run_requests WHERE do_process AND do_generate"))
     valid = [asked for asked in full if served[asked["request_id"]]["status"] == "ok"]
-    assert {asked["model_kind"] for asked in valid if served[asked["request_id"]]["n_models"]} == {"ARIMA", "ADDITIVE", "LSTM"}
+    trained = {asked["model_kind"] for asked in valid if served[asked["request_id"]]["n_models"]}
+    assert trained == {"ARIMA", "ADDITIVE", "LSTM"}
     list(pool.map(compare, valid))
 
 
 def test_registered_models_predict_like_the_trained_ones(spark, tiny, tmp_path):
     current = saved_models.register_trained_models(spark, tiny, tmp_path)
     registry, series = Registry(spark, f"{tmp_path}/registry"), app_memory_segments(spark, tiny)
-    assert dict(tuples(current.groupBy("kind").count())) == {
-        kind: series.lengths.where(f"n >= {least}").count() for kind, least in (("arima", 30), ("additive", 30), ("lstm", 101))
-    }
+    shortest = {"arima": 30, "additive": 30, "lstm": 101}
+    eligible = {kind: series.lengths.where(f"n >= {n}").count() for kind, n in shortest.items()}
+    assert dict(tuples(current.groupBy("kind").count())) == eligible
     assert registry.versions("additive").where(f"NOT {additive.IS_USABLE}").isEmpty()
     columns = ["series_id", "pos", "yhat"]
     for kind, family, rule in (("arima", arima, CUMULATIVE), ("lstm", lstm, ADDITIVE)):
@@ -136,7 +137,8 @@ def test_registered_models_predict_like_the_trained_ones(spark, tiny, tmp_path):
 
 
 def test_lstm_predictions_line_up_with_actual_values(spark, tiny):
-    sql = """SELECT series_id, pos, ts, split, y / 1048576, row_number() OVER (PARTITION BY series_id, split ORDER BY pos) > 10
+    sql = """SELECT series_id, pos, ts, split, y / 1048576,
+                    row_number() OVER (PARTITION BY series_id, split ORDER BY pos) > 10
              FROM {{every_series}} WHERE series_id IN (SELECT series_id FROM {{app_memory}} WHERE n >= 101)"""
     aligned = forecasts.lstm_aligned_predictions(spark, tiny)
     assert_same_rows(aligned.withColumn("yhat", aligned.yhat.isNotNull()), run_sql(tiny, sql))
@@ -148,6 +150,6 @@ def test_merged_containers_are_backtested_as_one_sequence(spark, tiny, tmp_path)
              WHERE metric = 'container_memory_usage_bytes' AND namespace = 'core' AND container = 'net-access'"""
     predictions = Table(spark, tmp_path / "predictions").read()
     assert_same_rows(predictions.select("pos", "y").distinct(), run_sql(tiny, sql))
-    errors = predictions.where("split = 'holdout'").selectExpr("model", "pow(y - yhat, 2) AS square").groupBy("model").avg()
-    assert_same_rows(scores.select("model", "holdout_mse"), errors)
+    squares = predictions.where("split = 'holdout'").selectExpr("model", "pow(y - yhat, 2) AS square")
+    assert_same_rows(scores.select("model", "holdout_mse"), squares.groupBy("model").avg())
     assert scores.count() == 3

@@ -53,6 +53,16 @@ def test_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
     assert table.read(["a"]).inputFiles() == files
 
 
+def test_compaction_keeps_the_rows_and_the_batch_number(spark, tmp_path):
+    table = Table(spark, tmp_path, ["part"])
+    for batch in range(3):
+        table.append(frame(spark, [("a", batch)], COLUMNS), batch)
+    table.compact()
+    assert table.append(frame(spark, [("a", 2)], COLUMNS), batch=2) == 0
+    assert content(table) == [("a", 0), ("a", 1), ("a", 2)]
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     def overtaken(rows):
         Table(spark, tmp_path, ["part"]).append(frame(spark, [("fast", 1)], COLUMNS))
