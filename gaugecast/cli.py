@@ -1,4 +1,4 @@
-"""The command line: one run from blocks to forecasts, or any of the ready-made jobs."""
+"""The command line: import raw files, run from blocks to forecasts, or run any of the ready-made jobs."""
 
 import logging
 from argparse import ArgumentParser, Namespace
@@ -14,6 +14,7 @@ from gaugecast.operators.selection import LEVELS
 from gaugecast.plans.catalog import all_jobs, options_of
 from gaugecast.plans.runs import Request, run
 from gaugecast.session import APPLICATION, build_session
+from gaugecast.sources import importing
 from gaugecast.sources.tables import save
 
 
@@ -29,14 +30,21 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> ArgumentParser:
-    shared = ArgumentParser(add_help=False)
-    shared.add_argument("--tables", default=".", help="the folder of input tables")
+    basic = ArgumentParser(add_help=False)
+    basic.add_argument("--tables", default=".", help="the folder of input tables")
+    basic.add_argument("--local-cores", type=int, help="run on this machine rather than where spark-submit points")
+    shared = ArgumentParser(add_help=False, parents=[basic])
     shared.add_argument("--out", required=True, help="the folder to save to; use it again to go on from there")
-    shared.add_argument("--local-cores", type=int, help="run on this machine rather than where spark-submit points")
     shared.add_argument("--application", metavar="NAMESPACE,POD_PREFIX,CONTAINER", help="the workload to watch")
 
     parser = ArgumentParser(prog="gaugecast", description="Extract, profile and forecast container metrics.")
     commands = parser.add_subparsers(required=True)
+    files = commands.add_parser("import", parents=[basic], help="build the input tables from raw files")
+    files.set_defaults(command=import_files)
+    files.add_argument("--block-store", help="a folder tree with one meta.json per block")
+    files.add_argument("--decoder-outputs", help="a folder of text files, each named after the block that it decodes")
+    files.add_argument("--dumps", help="a folder of JSON dumps")
+
     stages = commands.add_parser("run", parents=[shared], help="turn blocks into dumps, features and forecasts")
     stages.set_defaults(command=run_stages)
     _add_run_arguments(stages)
@@ -50,6 +58,20 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def import_files(arguments: Namespace) -> None:
+    sources = {
+        importing.import_block_store: arguments.block_store,
+        importing.import_decoder_outputs: arguments.decoder_outputs,
+        importing.import_dumps: arguments.dumps,
+    }
+    if not any(sources.values()):
+        raise ValueError("name a block store, decoder outputs or dumps")
+    spark = build_session(arguments.local_cores)
+    for load, folder in sources.items():
+        if folder:
+            load(spark, folder, arguments.tables)
+
+
 def run_stages(arguments: Namespace) -> None:
     request = Request(**{field.name: getattr(arguments, field.name) for field in fields(Request)})
     test = run(_session(arguments), arguments.tables, request, arguments.out).backtest

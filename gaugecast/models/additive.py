@@ -66,7 +66,7 @@ def fit(segments: Segments, rule: SplitRule, cycles: Sequence[Cycle] = CYCLES) -
     Each segment is reduced to cross products, these are added up per series, and a small system is solved. So a split
     series gets exactly the model that it would get in one piece.
     """
-    layout = _layout(segments, rule, cycles)
+    work = _layout(segments, rule, cycles).spread()
     shape = [*segments.keys, "origin", "trained_until", "span", "lo", "scale", "knots", "periods"]
     products = _cross_products(
         f"transform({owned('ts', end='n_train')}, at -> {days_between('origin', 'at')} / span)",
@@ -74,7 +74,6 @@ def fit(segments: Segments, rule: SplitRule, cycles: Sequence[Cycle] = CYCLES) -
         "transform(knots, knot -> knot / span)",
         "transform(periods, period -> period / span)",
     )
-    work = segments.spread(layout.rows, *segments.keys, "segment")
     solved = work.where(f"n_train <= {segments.size}").select(*shape, _solve(products).alias("solution"))
     if segments.any_split:
         pieces = work.where(f"n_train > {segments.size}")
@@ -104,8 +103,7 @@ def evaluate(rows: DataFrame) -> DataFrame:
 
 def predict(segments: Segments, models: DataFrame, how: str = "inner") -> DataFrame:
     """Every sample with its series' model evaluated there. A 'left' join keeps the series that have no model."""
-    paired = segments.spread(segments.join(models, how).rows, *segments.keys, "segment")
-    return evaluate(unpack_owned(paired, [*models.columns, "n"]))
+    return evaluate(unpack_owned(segments.join(models, how).spread(), [*models.columns, "n"]))
 
 
 def forecast_hours(models: DataFrame, hours: int) -> DataFrame:
@@ -123,9 +121,8 @@ def best_on_unseen(segments: Segments, models: DataFrame, tolerance: float = 1e-
     rivals = aggregate(models.where(IS_USABLE), keys, seen_until="max(trained_until)", n_candidates="count(*)")
     divided = segments.join(rivals).with_columns(first_unseen=f"own_from + {owned_until('seen_until')}")
     paired = divided.where("first_unseen < own_to").join_many(models, "model_id").where(IS_USABLE)
-    work = paired.spread(paired.rows, "model_id", "segment")
     candidate = [*paired.keys, "n_candidates"]
-    rows = evaluate(unpack_owned(work, [*candidate, *PARAMETERS], "first_unseen"))
+    rows = evaluate(unpack_owned(paired.spread(), [*candidate, *PARAMETERS], "first_unseen"))
     errors = stage(aggregate(rows, candidate, n_scored="count(*)", mse=mean_square("y - yhat")), "errors")
 
     compared = skew_join(errors, aggregate(errors, keys, lowest="min(mse)"), keys)
@@ -158,7 +155,7 @@ def _layout(segments: Segments, rule: SplitRule, cycles: Sequence[Cycle]) -> Seg
     own_places = f"filter({places}, pos -> pos >= own_from AND pos < own_to)"
     knots = f"transform({own_places}, pos -> {days_between('origin', 'ts[int(pos - start)]')})"
     periods = (only(f"span >= {cycle.min_span_days}", f"{period}D") for cycle in cycles for period in cycle.periods)
-    return bounded.with_totals(knots=("flatten(collect_list({}))", knots)).with_columns(
+    return bounded.with_totals(knots=("flatten(collect_set({}))", knots)).with_columns(
         knots="sort_array(array_distinct(filter(knots, knot -> knot > 0 AND knot < span)))",
         periods=f"array_compact(array({', '.join(['double(NULL)', *periods])}))",
     )

@@ -97,7 +97,7 @@ def _beside_models(segments: Segments, rule: SplitRule, orders: Sequence[Order])
         raise ValueError("an ARIMA order is three numbers (p, d, q), none negative")
     grid = [dict(zip(_ORDER_COLUMNS, (at, *order), strict=True)) for at, order in enumerate(orders)]
     trainable = segments.with_columns(n_train=rule.train_end).where("n_train > 0")
-    rows = _fit_segments(segments.fan_out(trainable.whole.rows, grid, *segments.keys))
+    rows = _fit_segments(trainable.whole.fan_out(grid))
     if segments.any_split:
         rows = rows.unionByName(trainable.split.join(_fit_split_series(trainable.split, grid)).rows)
     return with_columns(
@@ -116,7 +116,7 @@ def _fit_split_series(segments: Segments, grid: Sequence[dict]) -> DataFrame:
     """
     candidate = [*segments.keys, *_ORDER_COLUMNS]
     train = segments.where("own_from < n_train")
-    estimates = _fit_segments(segments.fan_out(train.rows, grid, *segments.keys, "segment"))
+    estimates = _fit_segments(train.fan_out(grid))
     averages = average_vectors(estimates, candidate, "coefficients", "least(own_to, n_train) - own_from")
     replayed = _fit_segments(train.join(averages).rows, coefficients="average")
     state = ("trained_until", "coefficients", "recent_values", "recent_errors")

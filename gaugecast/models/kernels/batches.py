@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched, pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +42,10 @@ def stack(rows: Sequence[np.ndarray], chosen: Sequence[int], width: int) -> np.n
     return matrix
 
 
-def padded_width(length: int, step: int | None = None) -> int:
-    """The width at which a row is stacked: a multiple of ``step``, or else a power of two.
+def padded_width(length: int, step: int = 64, linear_up_to: int = 0) -> int:
+    """The width at which a row is stacked: the ``step`` doubled until it fits, or for short rows any multiple of it.
 
     It depends on that row alone, and so does the row's result.
     """
-    return length + -length % step if step else max(64, 1 << (length - 1).bit_length())
+    steps = max(ceil(length / step), 1)
+    return step * steps if length <= linear_up_to else step << (steps - 1).bit_length()

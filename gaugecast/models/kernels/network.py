@@ -7,11 +7,12 @@ output, then the output biases.
 Every function works on a stack of independent networks along the first axis, which share only the cost of the calls.
 """
 
+import itertools
 from collections.abc import Iterator, Sequence
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 BATCH_SIZE = 32
 
@@ -26,11 +27,13 @@ LEARNING_RATES = {
     "Nadam": 0.001,
 }
 
+# Matrix routines round a ragged edge differently. In full blocks of this size, equal windows give equal outputs.
+PREDICTION_BLOCK = 48
+
 _EPSILON = 1e-7
-_WINDOWS_AT_ONCE = 192
 
 
-class Windows(NamedTuple):
+class Batch(NamedTuple):
     """Per network and slot: inputs ``x`` with a final 1 for the biases, targets ``y``, and if it is ``used``."""
 
     x: np.ndarray
@@ -38,25 +41,35 @@ class Windows(NamedTuple):
     used: np.ndarray
 
 
-def count_windows(runs: Sequence[np.ndarray], length: int) -> int:
-    return sum(max(len(run) - length + 1, 0) for run in runs)
+class Windows:
+    """For each network, so many ``slots`` that start with the windows inside its runs of values."""
+
+    def __init__(self, stack: Sequence[Sequence[np.ndarray]], slots: int, look_back: int, horizon: int):
+        runs, length = [run for own in stack for run in own], look_back + horizon
+        sizes = np.array([len(run) for run in runs], int)
+        fits_run = np.arange(sizes.sum()) + length <= np.repeat(sizes.cumsum(), sizes)
+        self.look_back, self.horizon = look_back, horizon
+        self.counts = np.array([count_windows(own, length) for own in stack])
+        # Unused slots point to the last window, which is all zeros.
+        self._table = sliding_window_view(np.concatenate([*runs, np.zeros(length, np.float32)]), length)
+        self._starts = np.full((len(stack), slots), -1)
+        self._starts[np.arange(slots) < self.counts[:, None]] = np.flatnonzero(fits_run)
+
+    def batches(self, size: int, random: np.random.Generator | None = None) -> Iterator[Batch]:
+        """The windows in order, or shuffled. A batch ends with the last network that has any left."""
+        starts = self._starts
+        if random:
+            starts = np.take_along_axis(starts, np.argsort(random.random(starts.shape[1]) + (starts < 0)), axis=1)
+        for at in range(0, self.counts.max(), size):
+            chosen = starts[: np.flatnonzero(self.counts > at)[-1] + 1, at : at + size]
+            values = self._table[chosen]
+            targets = values[..., self.look_back :].copy()
+            values[..., self.look_back] = 1
+            yield Batch(values[..., : self.look_back + 1], targets, chosen >= 0)
 
 
-def cut_windows(
-    stack: Sequence[Sequence[np.ndarray]], slots: int, look_back: int, horizon: int, dtype: type = np.float32
-) -> Windows:
-    """For each network, the windows inside its runs of values, followed by unused slots."""
-    places = np.arange(slots)[:, None] + np.arange(look_back + horizon)
-    table = np.zeros((len(stack), *places.shape), dtype)
-    filled = [0] * len(stack)
-    for row, runs in enumerate(stack):
-        for run in runs:
-            n = count_windows([run], look_back + horizon)
-            table[row, filled[row] : filled[row] + n] = run[places[:n]]
-            filled[row] += n
-    x = table[..., : look_back + 1].copy()
-    x[..., -1] = 1
-    return Windows(x, table[..., look_back:], np.arange(slots) < np.array(filled)[:, None])
+def count_windows(runs: Sequence[np.ndarray], length: int) -> int:
+    return sum(max(len(run) - length + 1, 0) for run in runs)
 
 
 def initial_weights(units: int, look_back: int, horizon: int, seed: int) -> np.ndarray:
@@ -68,23 +81,26 @@ def initial_weights(units: int, look_back: int, horizon: int, seed: int) -> np.n
     return np.concatenate([gates.ravel(), dense, np.zeros(horizon)], dtype=np.float32)
 
 
-def predict(weights: np.ndarray, windows: Windows) -> np.ndarray:
-    """The outputs, shaped like the targets."""
-    layers = _layers(weights, windows)
-    outputs = np.empty_like(windows.y)
-    for at in range(0, outputs.shape[1], _WINDOWS_AT_ONCE):
-        part = np.s_[:, at : at + _WINDOWS_AT_ONCE]
-        outputs[part] = _forward(layers, windows.x[part])[0].mT
-    return outputs
+def predict(weights: np.ndarray, windows: Windows) -> list[np.ndarray]:
+    """Per network, a row of outputs for each of its windows."""
+    outputs = np.zeros((len(weights), windows.counts.max() + PREDICTION_BLOCK, windows.horizon))
+    for number, batch in enumerate(windows.batches(PREDICTION_BLOCK)):
+        at, (n_networks, n_slots) = number * PREDICTION_BLOCK, batch.used.shape
+        outputs[:n_networks, at : at + n_slots] = _forward(_layers(weights, batch), batch.x)[0].mT
+    return [padded[:count] for padded, count in zip(outputs, windows.counts, strict=True)]
 
 
 def total_loss(weights: np.ndarray, windows: Windows) -> np.ndarray:
     """Per network, the squared error, averaged over the outputs and summed over the windows."""
-    return (np.square(predict(weights, windows) - windows.y, dtype=float).mean(axis=2) * windows.used).sum(axis=1)
+    totals = np.zeros(len(weights))
+    for batch in windows.batches(PREDICTION_BLOCK):
+        errors = _forward(_layers(weights, batch), batch.x)[0].mT - batch.y
+        totals[: len(errors)] += (np.square(errors, dtype=float).sum(axis=2) * batch.used).sum(axis=1)
+    return totals / windows.horizon
 
 
-def gradient(weights: np.ndarray, batch: Windows) -> np.ndarray:
-    """The derivative of each network's mean squared error by its weights."""
+def gradient(weights: np.ndarray, batch: Batch) -> np.ndarray:
+    """For each network in the batch, the derivative of its mean squared error by its weights."""
     _, dense, _ = layers = _layers(weights, batch)
     output, admit, cell, emit, memory, hidden = _forward(layers, batch.x)
     horizon = output.shape[1]
@@ -94,27 +110,25 @@ def gradient(weights: np.ndarray, batch: Windows) -> np.ndarray:
     d_admitted = d_hidden * (emit - hidden * memory) * admit
     d_gates = d_admitted * cell * (1 - admit), d_admitted * (1 - cell * cell), d_hidden * hidden * (1 - emit)
     parts = *(d_gate @ batch.x for d_gate in d_gates), d_output @ hidden.mT, d_output.sum(axis=2)
-    return np.concatenate([part.reshape(len(weights), -1) for part in parts], axis=1)
+    return np.concatenate([part.reshape(len(part), -1) for part in parts], axis=1)
 
 
 def train(
-    weights: np.ndarray, windows: Windows, optimizer: str, rate: float | None, random: np.random.Generator
+    weights: np.ndarray, windows: Windows, optimizer: str, rate: float | None, seed: int, first_epoch: int = 0
 ) -> Iterator[np.ndarray]:
-    """The weights as given, and then after each further epoch. All networks must have equally many batches."""
+    """The weights as given, and then after each further epoch. Networks with more batches must come first."""
     rate = rate or LEARNING_RATES[optimizer]
-    first, second = np.zeros_like(weights), np.zeros_like(weights)
-    n_networks, slots = windows.used.shape
-    steps = count(1)
-    while True:
+    first, second, steps = np.zeros_like(weights), np.zeros_like(weights), np.zeros_like(weights[:, :1])
+    for epoch in itertools.count(first_epoch):
         yield weights
-        order = np.argsort(random.random(slots) + ~windows.used, axis=1)
-        shuffled = [part[np.arange(n_networks)[:, None], order] for part in windows]
-        for at in range(0, slots, BATCH_SIZE):
-            slope = gradient(weights, Windows(*(part[:, at : at + BATCH_SIZE] for part in shuffled)))
-            weights = weights - rate * direction(optimizer, slope, first, second, next(steps))
+        weights = weights.copy()
+        for batch in windows.batches(BATCH_SIZE, np.random.default_rng([seed, epoch])):
+            busy, slope = slice(len(batch.x)), gradient(weights, batch)
+            steps[busy] += 1
+            weights[busy] -= rate * direction(optimizer, slope, first[busy], second[busy], steps[busy])
 
 
-def direction(optimizer: str, slope: np.ndarray, first: np.ndarray, second: np.ndarray, step: int) -> np.ndarray:
+def direction(optimizer: str, slope: np.ndarray, first: np.ndarray, second: np.ndarray, step: np.ndarray) -> np.ndarray:
     """An optimizer's move before the learning rate. Its two running averages are updated in place."""
     if optimizer == "SGD":
         return slope
@@ -141,9 +155,9 @@ def direction(optimizer: str, slope: np.ndarray, first: np.ndarray, second: np.n
     return first / (1 - 0.9**step) / spread
 
 
-def _layers(weights: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Views of the gate weights, the output weights and the output biases."""
-    width, horizon = windows.x.shape[2], windows.y.shape[2]
+def _layers(weights: np.ndarray, batch: Batch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Views of the gate weights, the output weights and the output biases of the networks in the batch."""
+    weights, width, horizon = weights[: len(batch.x)], batch.x.shape[2], batch.y.shape[2]
     units = (weights.shape[1] - horizon) // (3 * width + horizon)
     gates, dense = weights[:, : 3 * units * width], weights[:, 3 * units * width : -horizon]
     return gates.reshape(-1, 3, units, width), dense.reshape(-1, horizon, units), weights[:, -horizon:, None]

@@ -7,7 +7,6 @@ A model row has ``units``, ``optimizer``, the scaling bounds ``lo`` and ``hi``,
 from collections.abc import Sequence
 from itertools import product
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,12 +37,7 @@ IS_USABLE = f"""coalesce(size(dense) > 0 AND {" AND ".join(_GATES_FIT)}
 
 # Training costs far more per row than anything else, so the segments of a split series are cut again.
 _SHARDS_PER_SEGMENT = 8
-# A shared network gets up to this many shards early on, so that modest data is trained in parallel too.
-_EARLY_SHARDS = 16
-_EARLY_SHARD_SAMPLES = 8192
-# Matrix routines round a ragged edge differently. With a multiple of this many windows, equal ones give equal results.
-_EVEN_WINDOWS = 48
-_STACK_WEIGHTS = 8192
+_STACK_WEIGHTS = 1 << 14
 
 
 def score_candidates(
@@ -96,8 +90,7 @@ def fit_shared(
     segments: Segments, rule: SplitRule, candidate: Candidate = DEFAULT, setup: Setup = Setup()
 ) -> DataFrame:
     """One row with the ``weights`` of a single network that has learned from the train windows of all series."""
-    n_early = min(_EARLY_SHARDS, segments.n_samples // _EARLY_SHARD_SAMPLES)
-    n_shards = max(1, n_early, segments.n_samples // segments.size)
+    n_shards = max(1, segments.n_samples * _SHARDS_PER_SEGMENT // segments.size)
     pieces = _shards(with_scaling(segments, rule), rule, setup)
     piece = key_hash([*segments.keys, "first_window"])
     mixed = aggregate(pieces, [f"pmod({piece}, {n_shards}) AS shard"], runs=list_by(piece, "runs[0]"))
@@ -214,9 +207,8 @@ def _fit(chosen: Segments, rule: SplitRule, setup: Setup, score_at: Sequence[int
 
 def _predict(paired: Segments, setup: Setup, shared: DataFrame | None = None) -> DataFrame:
     """Predictions for all windows that end in a segment, by the segment's own ``weights`` or the ``shared`` ones."""
-    work = paired.spread(paired.rows, *paired.keys, "segment")
     work = with_columns(
-        work if shared is None else with_scalars(work, shared),
+        paired.spread() if shared is None else with_scalars(paired.spread(), shared),
         first_input=f"greatest(own_from - {setup.reach}, 0)",
         span=scaling_span("lo", "hi"),
     )
@@ -238,13 +230,12 @@ def _outputs(run: str, setup: Setup) -> Column:
     def predict_lstm(inputs: pa.Array, models: pa.Array) -> pa.Array:
         runs, weights = batches.split_lists(inputs), batches.split_lists(models)
         counts = [network.count_windows(own, look_back + horizon) for own in runs]
-        slots = (batches.padded_width(count, _EVEN_WINDOWS) for count in counts)
+        slots = (batches.padded_width(count, network.PREDICTION_BLOCK) for count in counts)
         outputs = [None] * len(runs)
         for (n_weights, n_slots), rows in batches.stacks(map(len, weights), slots, cells=_STACK_WEIGHTS):
-            windows = network.cut_windows([runs[row] for row in rows], n_slots, look_back, horizon, np.float64)
-            predictions = network.predict(batches.stack(weights, rows, n_weights), windows)
-            for row, padded in zip(rows, predictions, strict=True):
-                outputs[row] = padded[: counts[row]].ravel()
+            windows = network.Windows([runs[row] for row in rows], n_slots, look_back, horizon)
+            for row, own in zip(rows, network.predict(batches.stack(weights, rows, n_weights), windows), strict=True):
+                outputs[row] = own.ravel()
         return batches.join_lists(outputs)
 
     return predict_lstm.asNondeterministic()(F.expr(f"array({run})"), "weights")

@@ -102,19 +102,13 @@ class Training:
     def _untrained(self) -> DataFrame:
         jobs = with_columns(self.shards, weights="array_repeat(0F, 0)")
         if self.variants:
-            return self.segments.fan_out(jobs, self.variants, *self.keys, "shard")
-        return self.segments.spread(jobs, *self.keys, "shard")
+            return self.segments.workload.fan_out(jobs, self.keys, "shard", "size(runs[0])", self.variants)
+        return self.segments.workload.spread(jobs, self.keys, "shard")
 
     def _beside(self, snapshots: DataFrame) -> DataFrame:
-        """Each shard with every snapshot of its networks. Both are dealt out alike, so shards are copied in place."""
-
-        def dealt(side: DataFrame) -> DataFrame:
-            placed = with_columns(side, place=f"struct({', '.join([*self.keys, 'shard'])})")
-            return self.segments.spread(placed, "place")
-
-        copies = dealt(with_columns(snapshots, shard="explode(sequence(0L, n_shards - 1))"))
-        weights = copies.drop(*self.keys, *self.carried, "shard", "n_shards")
-        return dealt(self.shards).join(weights.hint("merge"), "place")
+        """Each shard with every snapshot of its networks."""
+        weights = snapshots.drop(*self.carried)
+        return self.segments.workload.spread_with(self.shards, self.keys, "shard", weights, "n_shards")
 
     def _average_after(self, jobs: DataFrame, first: int, last: int) -> DataFrame:
         """Train on, and give snapshots of averaged ``weights`` at the last ``epoch`` and at those to be scored."""
@@ -149,16 +143,17 @@ def _trainer(setup: Setup, epochs: range, keep_at: Sequence[int], score_at: Sequ
         lessons, tests, starts = map(batches.split_lists, (learned, scored, given))
         n_learned = [network.count_windows(runs, look_back + horizon) for runs in lessons]
         n_scored = [network.count_windows(runs, look_back + horizon) for runs in tests]
-        slots = ([batches.padded_width(n, network.BATCH_SIZE // 4) for n in counts] for counts in (n_learned, n_scored))
+        slots = ([batches.padded_width(n, step=8, linear_up_to=64) for n in side] for side in (n_learned, n_scored))
         fresh = {size: network.initial_weights(size, look_back, horizon, seed) for size in set(units.tolist())}
         kept, losses = [[] for _ in starts], [[] for _ in starts]
 
         stacks = batches.stacks(units.tolist(), optimizers.tolist(), *slots, cells=_STACK_UNITS)
         for (size, optimizer, lesson_slots, test_slots), rows in stacks:
-            lesson = network.cut_windows([lessons[row] for row in rows], lesson_slots, look_back, horizon)
-            test = network.cut_windows([tests[row] for row in rows], test_slots, look_back, horizon)
+            rows.sort(key=lambda row: -n_learned[row])
+            lesson = network.Windows([lessons[row] for row in rows], lesson_slots, look_back, horizon)
+            test = network.Windows([tests[row] for row in rows], test_slots, look_back, horizon)
             start = np.stack([starts[row] if len(starts[row]) else fresh[size] for row in rows])
-            progress = network.train(start, lesson, optimizer, rate, np.random.default_rng([seed, epochs.start]))
+            progress = network.train(start, lesson, optimizer, rate, seed, epochs.start)
             for epoch, weights in zip(epochs, progress, strict=False):
                 if epoch in keep_at:
                     for row, own_weights in zip(rows, weights, strict=True):

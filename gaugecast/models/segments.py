@@ -4,25 +4,24 @@ Nearly every series is a single segment. A long one is cut into several, so no t
 piece of it, and each forecaster has a way of combining what it learns from the pieces.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from gaugecast.functions.aggregates import list_by
+from gaugecast.models.workload import Variants, Workload
 from gaugecast.operators import ordering
 from gaugecast.operators.frames import aggregate, with_columns
 from gaugecast.operators.joins import Lookup, join_on, lookup_join, skew_join
 from gaugecast.operators.preparation import TIME_ORDER
-from gaugecast.session import rows_per_task, shuffle_partitions
+from gaugecast.session import rows_per_task
 from gaugecast.sources.workspace import stage_and_measure
 
 # A segment repeats this many rows of history. Over so many, even the slowest ARIMA error fades to 1e-11 of its size.
 OVERLAP = 25_000
 
 _MODELS_PER_TASK = 64
-_TASKS_PER_CORE = 16
-_LANES_PER_TASK = 32
 
 
 @dataclass(frozen=True)
@@ -37,7 +36,7 @@ class Segments:
     keys: tuple[str, ...]
     rows: DataFrame
     size: int
-    n_samples: int
+    workload: Workload
     last_segments: Lookup | None
 
     @property
@@ -76,45 +75,31 @@ class Segments:
 
     def join(self, table: DataFrame, how: str = "inner") -> "Segments":
         """Give each segment the rows of a table that has a few per series. Split series are joined piece by piece."""
-        copies, on = self._per_segment(table)
-        return replace(self, rows=join_on(self.rows, copies, on, how))
+        rows, copies, on = self._by_piece(table)
+        return replace(self, rows=join_on(rows, copies, on, how).drop("_piece"))
 
     def join_many(self, table: DataFrame, identity: str) -> "Segments":
         """`join` for a table with any number of rows per series. Its ``identity`` column becomes one more key."""
-        copies, on = self._per_segment(table)
-        return replace(self, keys=(*self.keys, identity), rows=skew_join(copies, self.rows, on, limit=_MODELS_PER_TASK))
-
-    def spread(self, work: DataFrame, *columns: str) -> DataFrame:
-        """Deal rows of costly work over the cluster. Left alone, Spark would size the tasks by their few bytes."""
-        return work.repartition(self._n_tasks, *columns)
-
-    def fan_out(self, work: DataFrame, variants: Sequence[Mapping[str, int | str]], *columns: str) -> DataFrame:
-        """`spread` the work, and repeat each row with the columns of every variant, such as a grid's candidates.
-
-        The copies are made after the shuffle, so a series travels once however many variants there are. Only one that
-        would be a good part of a task's work is sent down several lanes, which share out the variants.
-        """
-        lane_samples = max(1, self.n_samples // (_LANES_PER_TASK * self._n_tasks))
-        sized = with_columns(work, lanes=f"least((own_to - own_from) div {lane_samples} + 1, {len(variants)})")
-        dealt = self.spread(with_columns(sized, lane="explode(sequence(0L, lanes - 1))"), *columns, "lane")
-        fields = (", ".join(f"{value!r} AS {name}" for name, value in variant.items()) for variant in variants)
-        table = ", ".join(f"struct({entry})" for entry in fields)
-        share = f"filter(array({table}), (variant, k) -> k * lanes div {len(variants)} = lane)"
-        return dealt.selectExpr("*", f"inline({share})").drop("lanes", "lane")
+        rows, copies, on = self._by_piece(table)
+        pairs = skew_join(copies, rows, on, limit=_MODELS_PER_TASK).drop("_piece")
+        return replace(self, keys=(*self.keys, identity), rows=pairs)
 
-    @property
-    def _n_tasks(self) -> int:
-        spark = self.rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        waves = max(1, self.n_samples // (self.size * cores))
-        return min(waves * cores, max(_TASKS_PER_CORE * cores, shuffle_partitions(spark)))
+    def spread(self) -> DataFrame:
+        """The rows, dealt out for costly work."""
+        return self.workload.spread(self.rows, self.keys, "segment")
+
+    def fan_out(self, variants: Variants) -> DataFrame:
+        """The rows, dealt out for costly work and repeated for every variant."""
+        return self.workload.fan_out(self.rows, self.keys, "segment", "size(y)", variants)
 
-    def _per_segment(self, table: DataFrame) -> tuple[DataFrame, list[str]]:
+    def _by_piece(self, table: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both sides of a join and its keys. A split series' rows of the table are copied, at most once per task."""
         if not self.any_split:
-            return table, list(self.keys)
-        sized = self.last_segments.join(table, "left")
-        copies = with_columns(sized, segment="explode(sequence(0L, nvl(last_segment, 0L)))").drop("last_segment")
-        return copies, [*self.keys, "segment"]
+            return self.rows, table, list(self.keys)
+        most = self.workload.n_tasks
+        pieces = f"explode(sequence(0L, least(nvl(last_segment, 0L), {most - 1})))"
+        copies = with_columns(self.last_segments.join(table, "left"), _piece=pieces).drop("last_segment")
+        return with_columns(self.rows, _piece=f"segment % {most}"), copies, [*self.keys, "_piece"]
 
 
 def pack(observations: DataFrame, keys: Sequence[str], order: Sequence[str] = TIME_ORDER) -> Segments:
@@ -147,7 +132,7 @@ def pack(observations: DataFrame, keys: Sequence[str], order: Sequence[str] = TI
     if found["longest"] > size:
         split = staged.where("segment = 1").selectExpr(*keys, f"(n - 1) div {size} AS last_segment")
         last_segments = Lookup(split, keys)
-    return Segments(tuple(keys), rows, size, found["n_samples"], last_segments)
+    return Segments(tuple(keys), rows, size, Workload.of(rows.sparkSession, found["n_samples"]), last_segments)
 
 
 def pack_merged(observations: DataFrame, order: Sequence[str] = TIME_ORDER) -> Segments:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -77,10 +77,16 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         row_bytes = f"octet_length(to_json(struct({', '.join(table.columns)}))) + {_ROW_OVERHEAD_BYTES}"
-        self.table, size = stage_and_measure(table, "lookup", n_bytes=f"nvl(sum({row_bytes}), 0)")
-        self.is_small = size["n_bytes"] <= broadcast_bytes(table.sparkSession)
+        bounds = {"lowest": f"min({keys[0]})", "highest": f"max({keys[0]})"} if keys else {}
+        self.table, self._measures = stage_and_measure(table, "lookup", n_bytes=f"nvl(sum({row_bytes}), 0)", **bounds)
+        self.is_small = self._measures["n_bytes"] <= broadcast_bytes(table.sparkSession)
         self.keys = list(keys)
 
+    @property
+    def key_range(self) -> Column:
+        """The condition that the first key lies within its bounds in the table. A scan can skip whole files by it."""
+        return F.col(self.keys[0]).between(F.lit(self._measures["lowest"]), F.lit(self._measures["highest"]))
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         if not self.keys:
             return with_scalars(rows, self.table)

@@ -5,23 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gaugecast.functions.aggregates import only
-from gaugecast.functions.times import utc_day, whole_second
-from gaugecast.operators.chunks import INTACT, unpack
-from gaugecast.operators.frames import aggregate, with_columns
-from gaugecast.operators.selection import finite_samples
+from gaugecast.functions.times import whole_second
+from gaugecast.functions.values import finite
+from gaugecast.operators.chunks import INTACT, cut_at_midnight
+from gaugecast.operators.frames import aggregate, with_columns, with_costly_column
 
 
 def daily_traces(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One line of a chart per group and day: parallel ``times`` and finite ``sample_values`` in time order.
 
-    Cutting at midnight keeps a trace from growing with the length of the history.
+    Cutting at midnight keeps a trace from growing with the length of the history. The chunks are shuffled packed.
     """
-    traces = aggregate(
-        finite_samples(unpack(chunks)),
-        [*keys, f"{utc_day('ts')} AS day"],
-        points="sort_array(collect_list(struct(ts, value)))",
-    )
-    return traces.selectExpr(
+    pieces = cut_at_midnight(chunks.select(*keys, "timestamps", "sample_values"))
+    days = aggregate(pieces, [*keys, "day"], pieces="collect_list(struct(timestamps, sample_values))")
+    point = only(f"ms IS NOT NULL AND {finite('value')}", f"struct({whole_second('ms')} AS ts, value AS value)")
+    points = f"zip_with(flatten(pieces.timestamps), flatten(pieces.sample_values), (ms, value) -> {point})"
+    traces = with_costly_column(days, "points", f"sort_array(array_compact({points}))")
+    return traces.where("size(points) > 0").selectExpr(
         *keys,
         "day",
         "bigint(size(points)) AS n",

@@ -1,7 +1,6 @@
 """Inputs and output folders that many jobs share."""
 
 import logging
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,8 +87,13 @@ def pooled_app_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations(of_application(saved_samples(spark, data_dir), metrics.MEMORY), SERIES, mib("value"))
 
 
-def successive_ranges(rows: DataFrame, number: str, count: int) -> list[Column]:
-    """Conditions that divide the rows into ``count`` successive batches of equal width in an integer expression."""
-    lo, hi = rows.selectExpr(f"nvl(min({number}), 0)", f"nvl(max({number}), 0)").first()
-    bounds = (lo + (hi + 1 - lo) * k // count for k in range(count + 1))
-    return [F.expr(f"{number} BETWEEN {first} AND {end - 1}") for first, end in pairwise(bounds)]
+def successive_ranges(rows: DataFrame, column: str, count: int) -> list[Column]:
+    """Conditions that divide the rows into ``count`` batches of equal width in an integer or timestamp column.
+
+    They compare the bare column, so a scan skips the files of other batches.
+    """
+    lo, hi = rows.selectExpr(f"nvl(bigint(min({column})), 0)", f"nvl(bigint(max({column})), 0)").first()
+    cuts = [f"CAST({lo + (hi + 1 - lo) * k // count} AS {dict(rows.dtypes)[column]})" for k in range(1, count)]
+    starts = ["true", *(f"{column} >= {cut}" for cut in cuts)]
+    ends = [*(f"{column} < {cut}" for cut in cuts), "true"]
+    return [F.expr(f"{start} AND {end}") for start, end in zip(starts, ends, strict=True)]

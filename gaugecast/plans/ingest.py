@@ -82,7 +82,7 @@ def upsert_late_samples(spark: SparkSession, data_dir: str, out: str | None = No
     """Merge the loads, batch by batch, into a table with the latest value of each series and time."""
     samples = saved_samples(spark, data_dir)
     table = LatestValues(spark, output_folder(spark, out, "latest-values"))
-    for number, batch in enumerate(successive_ranges(samples, "unix_micros(loaded_at)", batches), 1):
+    for number, batch in enumerate(successive_ranges(samples, "loaded_at", batches), 1):
         table.merge(samples.where(batch), f"{number}-of-{batches}")
     return table.samples.read().drop("day")
 

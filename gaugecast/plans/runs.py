@@ -125,7 +125,7 @@ def download(entries: DataFrame, out: str) -> DataFrame:
 def process(blocks: DataFrame, lines: DataFrame, out: str) -> DataFrame:
     """Replace the run's dumps with those of the blocks, and save and return an index with the size of each."""
     names = Lookup(blocks.select("block_id", "file_name"), ["block_id"])
-    chosen = names.join(lines)
+    chosen = names.join(lines.where(names.key_range))
     dumps.write_dumps(dumps.without_preamble(chosen), f"{out}/dumps")
     sizes = aggregate(
         chosen,

@@ -57,7 +57,7 @@ def upsert_model_registry(spark: SparkSession, data_dir: str, out: str | None =
     tables = {kind: models_of_kind(spark, data_dir, kind) for kind in MODEL_PARAMETERS}
     registry = Registry(spark, f"{output_folder(spark, out, 'registry')}/registry")
     times = reduce(DataFrame.union, (models.select("saved_at") for models in tables.values()))
-    for batch in successive_ranges(times, "unix_micros(saved_at)", batches):
+    for batch in successive_ranges(times, "saved_at", batches):
         registry.upsert({kind: models.where(batch) for kind, models in tables.items()})
     return registry.current()
 

@@ -23,6 +23,8 @@ def read_entries(spark: SparkSession, root: str) -> DataFrame:
     Percent escapes in names, as `mirror_entries` writes them, are decoded.
     """
     folder = Folder(spark, root)
+    if not folder.exists:
+        raise FileNotFoundError(f"there is no block store at {root}")
     entries = folder.entries()
     files = spark.read.text([f"{root}/*/{META_FILE}"] if folder.has_match(f"*/{META_FILE}") else [], wholetext=True)
     # An empty file is listed but gives no row.
@@ -42,11 +44,12 @@ def read_entries(spark: SparkSession, root: str) -> DataFrame:
 
 def mirror_entries(entries: DataFrame, root: str) -> None:
     """Lay a listing out as a folder tree under ``root``. Tasks write the files, and may safely write them again."""
-    uri = Folder(entries.sparkSession, root).uri.replace("s3a://", "s3://", 1)
+    folder = Folder(entries.sparkSession, root)
+    folder.create()
+    uri = folder.uri.replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(uri)
-        system.create_dir(base)
         for batch in batches:
             for entry in batch.to_pylist():
                 path = f"{base}/{entry['name']}"

@@ -77,7 +77,12 @@ def parse_decoder_lines(decoder_lines: DataFrame) -> DataFrame:
     cores = decoder_lines.sparkSession.sparkContext.defaultParallelism
     if 0 < len(decoder_lines.inputFiles()) < cores:
         decoder_lines = decoder_lines.repartition(cores, "output_id", "line_no")
-    return _only_rejected_text(parse_lines(decoder_lines, skip=IS_PREAMBLE))
+    return only_rejected_text(parse_lines(decoder_lines, skip=IS_PREAMBLE))
+
+
+def only_rejected_text(parsed: DataFrame) -> DataFrame:
+    """Forget the text of records, whose columns say the same, before parsed lines are stored."""
+    return with_columns(parsed, line_text=only(IS_REJECT, "line_text"))
 
 
 def records(parsed: DataFrame) -> DataFrame:
@@ -116,7 +121,7 @@ def sift(lines: DataFrame, path: str, keep: Column) -> ParsedDump:
     """
     wanted = parse_lines(lines).where(F.expr(IS_REJECT) | keep).drop("labels")
     rows, counts = observed(
-        _only_rejected_text(wanted),
+        only_rejected_text(wanted),
         n_rejected=f"count({only(IS_REJECT, '1')})",
         first_ms=f"min({only(IS_RECORD, 'array_min(timestamps)')})",
         last_ms=f"max({only(IS_RECORD, 'array_max(timestamps)')})",
@@ -158,7 +163,3 @@ def read_dumps(spark: SparkSession, path: str) -> DataFrame:
         return files.selectExpr("value AS line_text", f"{decoded_path('_metadata.file_name')} AS file_name")
     lines = table.read()
     return with_columns(lines, block_id="url_decode(nvl(block_id, ''))") if "block_id" in lines.columns else lines
-
-
-def _only_rejected_text(parsed: DataFrame) -> DataFrame:
-    return with_columns(parsed, line_text=only(IS_REJECT, "line_text"))

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
+    """A folder as Hadoop's file system sees it, for which PySpark has no interface of its own."""
+
     def __init__(self, spark: SparkSession, path: str):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
@@ -20,6 +22,9 @@ class Folder:
     def exists(self) -> bool:
         return self._system.isDirectory(self._path)
 
+    def create(self) -> None:
+        self._system.mkdirs(self._path)
+
     def entries(self) -> dict[str, bool]:
         """The name of everything directly inside, and whether it is a folder. Empty if the folder is missing."""
         if not self.exists:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugecast.functions.times import utc_day
 from gaugecast.functions.values import finite
 from gaugecast.operators.frames import aggregate
-from gaugecast.operators.joins import lookup_join
+from gaugecast.operators.joins import Lookup
 from gaugecast.session import side_by_side
 from gaugecast.sources import dumps
 from gaugecast.sources.extracts import sample_rows
@@ -27,14 +27,14 @@ def append_lines(lines: DataFrame, samples: Table, quarantine: Table, batch: int
 
 
 class OutputLoader:
-    """Loads each decoder output exactly once.
+    """Loads each decoder output exactly once. An output must be complete when it is first offered.
 
     A run first claims its new outputs in the ``ledger`` and only then stores them. If it stops in between, the next
     run finds the claim and finishes it with the same outputs before it looks at anything newer.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.ledger = Table(spark, f"{path}/ledger")
+        self.ledger = Table(spark, f"{path}/ledger", ["run"], gather=False)
         self.samples = Table(spark, f"{path}/samples")
         self.quarantine = Table(spark, f"{path}/quarantine")
 
@@ -54,8 +54,8 @@ class OutputLoader:
         return n_outputs
 
     def _store(self, offered: DataFrame, run: int) -> None:
-        claimed = self.ledger.read().where(f"run = {run}").select("output_id")
-        append_lines(lookup_join(offered, claimed, ["output_id"], "left_semi"), self.samples, self.quarantine, run)
+        claimed = Lookup(self.ledger.read([str(run)]), ["output_id"])
+        append_lines(claimed.join(offered.where(claimed.key_range), "left_semi"), self.samples, self.quarantine, run)
 
 
 class LatestValues:

@@ -95,10 +95,14 @@ class Table:
         return {value for (value,) in rows.selectExpr(f"string({self.partition_by[0]})").distinct().collect()}
 
     def superseded_folders(self) -> list[str]:
-        """The version folders that the table no longer uses. A retention job may remove them while nothing writes."""
-        in_use = {folder.partition("/")[0] for folder in self._manifest()["folders"]}
+        """The folders that the table no longer uses. A retention job may remove them while nothing writes."""
         versions = (name for name in Folder(self.spark, self.path).entries() if name.startswith("version="))
-        return sorted(f"{self.path}/{name}" for name in versions if name not in in_use)
+        written = {folder for version in versions for folder in self._partition_folders(version) or [version]}
+        return sorted(f"{self.path}/{folder}" for folder in written - set(self._manifest()["folders"]))
+
+    def _partition_folders(self, version: str) -> list[str]:
+        entries = Folder(self.spark, f"{self.path}/{version}").entries()
+        return sorted(f"{version}/{name}" for name in entries if "=" in name)
 
     def _manifest(self) -> dict:
         """The newest manifest. They are numbered without gaps, so a few probes find it among any number."""
@@ -129,10 +133,7 @@ class Table:
         rows, written = observed(rows, n="count(*)")
         rows.write.save(f"{self.path}/{version}", partitionBy=self.partition_by, **self._options)
 
-        added = [version]
-        if self.partition_by:
-            entries = Folder(self.spark, f"{self.path}/{version}").entries()
-            added = sorted(f"{version}/{name}" for name in entries if "=" in name)
+        added = self._partition_folders(version) if self.partition_by else [version]
         update = {
             "number": number,
             "batch": manifest["batch"] if batch is None else batch,

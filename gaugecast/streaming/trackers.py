@@ -100,7 +100,7 @@ class CurrentRates:
 
 
 class FirstSightings:
-    """Passes each distinct row on once. A batch is compared only with the stored days of ``ts`` that it touches."""
+    """Passes each distinct row on once. A batch is compared only with the part of each stored day that it spans."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, f"{path}/samples", ["day"])
@@ -109,12 +109,17 @@ class FirstSightings:
         dated = with_columns(rows, day=utc_day("ts"))
         new = dated.distinct()
         if self.table.exists:
-            new = new.join(self.table.read(self.table.partitions_of(dated)), dated.columns, "left_anti")
+            new = new.join(self._stored_around(dated), dated.columns, "left_anti")
         self.table.append(new, batch)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("day")
 
+    def _stored_around(self, dated: DataFrame) -> DataFrame:
+        days = aggregate(dated, ["string(day)"], first="unix_micros(min(ts))", last="unix_micros(max(ts))").collect()
+        spans = (f"ts BETWEEN timestamp_micros({first}) AND timestamp_micros({last})" for _, first, last in days)
+        return self.table.read([day for day, _, _ in days]).where(" OR ".join(spans) or "false")
+
 
 class Sessions:
     """The periods in which a group keeps reporting with pauses of at most ``gap_seconds``.

@@ -32,15 +32,17 @@ def test_a_job_takes_options_and_saves_its_result(spark, tiny, tmp_path):
 @pytest.mark.parametrize(
     "words, message",
     [
-        ("job nothing", "unknown job"),
-        ("job cpu_rate --set count=1", "no option 'count'"),
-        ("run process", "needs a start and an end"),
-        ("run generate --metric up --level app --feature-type cpu", "nothing has been saved"),
+        ("job nothing --out {}", "unknown job"),
+        ("job cpu_rate --set count=1 --out {}", "no option 'count'"),
+        ("run process --out {}", "needs a start and an end"),
+        ("run generate --metric up --level app --feature-type cpu --out {}", "nothing has been saved"),
+        ("import --tables {}", "name a block store"),
+        ("import --tables {0} --block-store {0}/missing", "there is no block store"),
     ],
 )
 def test_mistakes_are_explained(tmp_path, capsys, words, message):
     with pytest.raises(SystemExit, match="2"):
-        cli.main([*words.split(), "--out", str(tmp_path)])
+        cli.main(words.format(tmp_path).split())
     assert message in capsys.readouterr().err
 
 

@@ -95,16 +95,18 @@ def test_a_stacked_trend_equals_one_solved_alone():
 @pytest.mark.parametrize("horizon", [1, 3])
 def test_network_gradient_matches_finite_differences(horizon):
     draw = np.random.default_rng(0)
-    windows = network.cut_windows([[draw.random(12), draw.random(2), draw.random(9)]], 20, 4, horizon, np.float64)
+    runs = [draw.random(12), draw.random(2), draw.random(9)]
+    targets = [run[at : at + horizon] for run in runs for at in range(4, len(run) - horizon + 1)]
+    windows = network.Windows([runs], 20, 4, horizon)
     weights = draw.normal(size=(1, len(network.initial_weights(3, 4, horizon, 0))))
 
     def loss(at: np.ndarray) -> float:
-        return np.mean((network.predict(at, windows) - windows.y)[windows.used] ** 2)
+        return np.mean((network.predict(at, windows)[0] - targets) ** 2)
 
-    assert windows.used.sum() == 12 + 9 - 2 * (3 + horizon)
-    assert network.total_loss(weights, windows) == approx(loss(weights) * windows.used.sum())
+    assert windows.counts == [12 + 9 - 2 * (3 + horizon)]
+    assert network.total_loss(weights, windows) == approx(loss(weights) * len(targets))
     expected = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(weights.size)]
-    assert network.gradient(weights, windows)[0] == approx(expected, abs=1e-7)
+    assert network.gradient(weights, next(windows.batches(20)))[0] == approx(expected, abs=1e-7)
 
 
 # The second move of each optimizer after slopes of 2 and then 1, worked out by hand.
@@ -128,16 +130,16 @@ def test_optimizer_moves(optimizer, expected):
 
 def trained(runs: list[np.ndarray], slots: int, epochs: int) -> np.ndarray:
     start = np.tile(network.initial_weights(50, 10, 1, 0), (len(runs), 1))
-    windows = network.cut_windows([[run] for run in runs], slots, 10, 1)
-    return next(islice(network.train(start, windows, "Adam", None, np.random.default_rng(0)), epochs, None))
+    windows = network.Windows([[run] for run in runs], slots, 10, 1)
+    return next(islice(network.train(start, windows, "Adam", rate=None, seed=0), epochs, None))
 
 
 def test_network_learns_a_sine():
     sine = 0.5 + np.sin(np.arange(600) / 5) / 2
-    unseen = network.cut_windows([[sine[400:]]], 190, 10, 1)
-    assert np.mean((network.predict(trained([sine[:410]], 400, 60), unseen) - unseen.y) ** 2) < 0.02 * sine.var()
+    (outputs,) = network.predict(trained([sine[:410]], 400, 60), network.Windows([[sine[400:]]], 190, 10, 1))
+    assert np.mean((outputs[:, 0] - sine[410:]) ** 2) < 0.02 * sine.var()
 
 
 def test_a_stacked_network_equals_one_trained_alone():
-    runs = [np.random.default_rng(n).random(n) for n in (43, 47, 50)]
-    assert np.array_equal(trained(runs, 40, 3), np.vstack([trained([run], 40, 3) for run in runs]))
+    runs = [np.random.default_rng(n).random(n, np.float32) for n in (130, 75, 74, 11, 5)]
+    assert np.array_equal(trained(runs, 128, 3), np.vstack([trained([run], 128, 3) for run in runs]))

@@ -13,9 +13,10 @@ from gaugecast.models.kernels import network
 from gaugecast.models.lstm_training import Setup
 from gaugecast.models.segments import pack, unpack_owned
 from gaugecast.models.training import FORECASTERS, backtest
+from gaugecast.models.workload import Workload
 from gaugecast.operators.preparation import ADDITIVE, CUMULATIVE
 from gaugecast.sources.workspace import stage
-from tests.support import assert_same_rows, at, dicts, frame, tuples
+from tests.support import assert_same_rows, at, dicts, frame, physical_plan, tuples
 
 N = 700
 SMALL_GRID = [(4, "SGD"), (6, "RMSprop")]
@@ -56,11 +57,27 @@ def test_segments_are_bounded_and_lose_nothing(cramped, monkeypatch):
 @pytest.mark.parametrize("n_samples", [1, 60_000, 10**6])
 def test_every_series_meets_every_variant_once(whole, n_samples):
     variants = [{"number": k, "label": f"v{k}"} for k in range(7)]
-    copies = replace(whole, n_samples=n_samples).fan_out(whole.rows, variants, "id")
+    copies = replace(whole, workload=Workload(n_samples, n_tasks=8)).fan_out(variants)
     expected = [(key, k, f"v{k}") for key in (None, "short") for k in range(7)]
     assert_same_rows(copies.select("id", "number", "label"), expected)
 
 
+def test_the_pieces_of_one_series_go_evenly_to_the_tasks(spark):
+    pieces = spark.range(40).selectExpr("IF(id >= 0, NULL, 'other') AS series", "id AS piece")
+    table = frame(spark, [(None, 40, "a"), (None, 40, "b"), ("other", 9, "c")], "series string, n long, tag string")
+    pairs = Workload(n_samples=1, n_tasks=4).spread_with(pieces, ["series"], "piece", table, "n")
+    assert physical_plan(pairs).count("Exchange") == 2
+    assert_same_rows(pairs.select("piece", "tag"), [(piece, tag) for piece in range(40) for tag in "ab"])
+    loads = pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert_same_rows(loads, [(task, 20) for task in range(4)])
+
+
+def test_more_segments_than_tasks_all_find_their_model(split):
+    models = frame(split.rows.sparkSession, [(None, 1), (None, 2)], "id string, model_id int")
+    paired = replace(split, workload=Workload(N, n_tasks=2)).join_many(models, "model_id")
+    assert_same_rows(paired.rows.select("segment", "model_id"), [(k, model) for k in range(5) for model in (1, 2)])
+
+
 def test_a_split_series_gets_the_same_additive_model(split, whole):
     split_fit, whole_fit = (additive.predict(part, additive.fit(part, ADDITIVE)) for part in (split, whole))
     assert split.any_split and not whole.any_split
@@ -102,8 +119,9 @@ def test_shards_train_one_network(split):
     models = stage(lstm.fit(split, ADDITIVE, (8, "Adam"), setup, curve=True), "models")
     (model,) = long_only(models)
     span, n_train = model["hi"] - model["lo"], int(0.7 * N)
-    windows = network.cut_windows([[(wavy(N) - model["lo"]) / span]], N - 11, 10, 2, np.float64)
-    (outputs,), (y,) = network.predict(np.array([model["weights"]]), windows), windows.y
+    scaled = (wavy(N) - model["lo"]) / span
+    (outputs,) = network.predict(np.array([model["weights"]]), network.Windows([[scaled]], N, 10, 2))
+    y = np.column_stack([scaled[10:-1], scaled[11:]])
     assert len(model["losses"]) == 13 and model["losses"][-1] < 0.3 * model["losses"][0]
     assert model["losses"][-1] == approx(np.mean((outputs - y)[: n_train - 11] ** 2), rel=1e-4)
 
@@ -124,11 +142,11 @@ def test_a_fold_is_scored_by_a_network_that_never_saw_it(whole):
     train = wavy(120, 1)[:84]
     windows = list(np.lib.stride_tricks.sliding_window_view((train - train.min()) / np.ptp(train), 11))
     for mse, (first, end) in zip(scores["fold_mse"], [(0, 25), (25, 50), (50, 74)], strict=True):
-        lesson = network.cut_windows([windows[:first] + windows[end:]], 56, 10, 1)
+        lesson = network.Windows([windows[:first] + windows[end:]], 56, 10, 1)
         start = network.initial_weights(6, 10, 1, seed=0)[None]
-        _, weights = islice(network.train(start, lesson, "RMSprop", None, np.random.default_rng([0, 0])), 2)
-        test = network.cut_windows([windows[first:end]], end - first, 10, 1)
-        assert mse == approx(np.mean((network.predict(weights, test) - test.y) ** 2), rel=1e-5)
+        _, weights = islice(network.train(start, lesson, "RMSprop", rate=None, seed=0), 2)
+        (outputs,) = network.predict(weights, network.Windows([windows[first:end]], end - first, 10, 1))
+        assert mse == approx(np.mean((outputs - np.array(windows)[first:end, 10:]) ** 2), rel=1e-5)
 
 
 @pytest.mark.parametrize("kind", FORECASTERS)

@@ -27,7 +27,7 @@ def test_replace_hides_earlier_rows_without_deleting_them(spark, tmp_path):
     table.replace(frame(spark, [("007", 3)], COLUMNS))
     assert content(Table(spark, tmp_path)) == [("007", 3)]
     assert earlier.count() == 2
-    assert [Path(folder).name[:10] for folder in table.superseded_folders()] == ["version=v1"]
+    assert table.superseded_folders() == sorted(map(str, tmp_path.glob("version=v1-*/part=*")))
 
 
 def test_a_failed_write_changes_nothing(spark, tmp_path):
@@ -51,6 +51,7 @@ def test_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
     table.merge(frame(spark, [("b", 5), ("c", 7)], COLUMNS), add_up)
     assert content(table) == [("a", 1), ("b", 7), ("c", 7)]
     assert table.read(["a"]).inputFiles() == files
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["part=b"]
 
 
 def test_compaction_keeps_the_rows_and_the_batch_number(spark, tmp_path):
