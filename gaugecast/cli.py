@@ -76,7 +76,8 @@ def run_stages(arguments: Namespace) -> None:
     request = Request(**{field.name: getattr(arguments, field.name) for field in fields(Request)})
     test = run(_session(arguments), arguments.tables, request, arguments.out).backtest
     if test:
-        test.per_series().select(*test.segments.keys, "n", "params", "valid_mse", "holdout_mse").show(truncate=40)
+        longest_first = test.per_series().orderBy("n", ascending=False)
+        longest_first.select(*test.segments.keys, "n", "params", "valid_mse", "holdout_mse").show(truncate=40)
 
 
 def run_job(arguments: Namespace) -> None:

@@ -13,15 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugecast.frames import aggregate, with_columns
 from gaugecast.functions.aggregates import mean_square, only
 from gaugecast.functions.times import days_between
 from gaugecast.functions.values import all_finite, array_sum, finite
 from gaugecast.models.kernels import batches, trend
 from gaugecast.models.segments import Segments, owned, owned_until, sum_vectors, unpack_owned
-from gaugecast.operators.frames import aggregate, with_columns
 from gaugecast.operators.joins import join_on, skew_join
 from gaugecast.operators.preparation import SplitRule
-from gaugecast.sources.workspace import stage
+from gaugecast.workspace import stage
 
 
 @dataclass(frozen=True)

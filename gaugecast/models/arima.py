@@ -13,12 +13,12 @@ from pyarrow import Array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugecast.frames import aggregate, with_columns
 from gaugecast.functions.aggregates import list_by, only
 from gaugecast.functions.values import all_finite, array_sum, finite
 from gaugecast.models.evaluation import mark_best
 from gaugecast.models.kernels import arma, batches
 from gaugecast.models.segments import Segments, average_vectors, held, owned, owned_until, unpack_owned
-from gaugecast.operators.frames import aggregate, with_columns
 from gaugecast.operators.preparation import SplitRule
 
 Order = tuple[int, int, int]

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from gaugecast.frames import aggregate, window, with_columns
 from gaugecast.functions.aggregates import mean_square
 from gaugecast.functions.values import finite_or_null
-from gaugecast.operators.frames import aggregate, window, with_columns
 
 SPLITS = ("train", "valid", "holdout")
 

@@ -6,13 +6,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gaugecast.frames import aggregate, with_columns
 from gaugecast.functions.aggregates import mean_square, only
 from gaugecast.functions.times import days_between
 from gaugecast.models.additive import Cycle
 from gaugecast.models.evaluation import MULTI_STEP, ONE_STEP, split_mse
 from gaugecast.models.kernels import arma, batches, trend
 from gaugecast.models.segments import sum_vectors
-from gaugecast.operators.frames import aggregate, with_columns
 from gaugecast.operators.ordering import Series
 from gaugecast.operators.preparation import SplitRule, with_split
 

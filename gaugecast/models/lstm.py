@@ -11,16 +11,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugecast.frames import aggregate, with_columns, with_scalars
 from gaugecast.functions.aggregates import list_by
 from gaugecast.functions.values import all_finite, array_sum, finite, scaling_span
 from gaugecast.models.evaluation import mark_best
 from gaugecast.models.kernels import batches, network
 from gaugecast.models.lstm_training import Setup, Training
 from gaugecast.models.segments import Segments, held, owned, owned_until, unpack_owned
-from gaugecast.operators.frames import aggregate, with_columns, with_scalars
 from gaugecast.operators.joins import key_hash
 from gaugecast.operators.preparation import FOLDS, LOOK_BACK, SplitRule, fold_start, unscale
-from gaugecast.sources.workspace import stage
+from gaugecast.workspace import stage
 
 Candidate = tuple[int, str]
 
@@ -90,7 +90,7 @@ def fit_shared(
     segments: Segments, rule: SplitRule, candidate: Candidate = DEFAULT, setup: Setup = Setup()
 ) -> DataFrame:
     """One row with the ``weights`` of a single network that has learned from the train windows of all series."""
-    n_shards = max(1, segments.n_samples * _SHARDS_PER_SEGMENT // segments.size)
+    n_shards = max(1, segments.workload.n_samples * _SHARDS_PER_SEGMENT // segments.size)
     pieces = _shards(with_scaling(segments, rule), rule, setup)
     piece = key_hash([*segments.keys, "first_window"])
     mixed = aggregate(pieces, [f"pmod({piece}, {n_shards}) AS shard"], runs=list_by(piece, "runs[0]"))

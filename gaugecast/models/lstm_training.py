@@ -16,13 +16,13 @@ from pyarrow import Array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugecast.frames import aggregate, with_columns
 from gaugecast.functions.aggregates import list_by
 from gaugecast.models.kernels import batches, network
 from gaugecast.models.segments import OVERLAP, Segments, average_vectors
-from gaugecast.operators.frames import aggregate, with_columns
 from gaugecast.operators.joins import join_on
 from gaugecast.operators.preparation import LOOK_BACK
-from gaugecast.sources.workspace import stage
+from gaugecast.workspace import stage
 
 _AVERAGINGS = 5
 _STACK_UNITS = 1200

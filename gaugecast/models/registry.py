@@ -6,13 +6,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugecast.frames import aggregate, first_rows, with_columns
 from gaugecast.models import additive, arima
 from gaugecast.models.segments import Segments, owned_until
-from gaugecast.operators.frames import aggregate, first_rows, with_columns
 from gaugecast.operators.preparation import ALL_TRAIN
 from gaugecast.sources.inputs import MODEL_IDENTITY, MODEL_PARAMETERS, ddl
 from gaugecast.sources.tables import Table
-from gaugecast.sources.workspace import stage
+from gaugecast.workspace import stage
 
 log = logging.getLogger(__name__)
 

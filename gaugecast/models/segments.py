@@ -9,14 +9,14 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from gaugecast.frames import aggregate, with_columns
 from gaugecast.functions.aggregates import list_by
 from gaugecast.models.workload import Variants, Workload
 from gaugecast.operators import ordering
-from gaugecast.operators.frames import aggregate, with_columns
 from gaugecast.operators.joins import Lookup, join_on, lookup_join, skew_join
 from gaugecast.operators.preparation import TIME_ORDER
 from gaugecast.session import rows_per_task
-from gaugecast.sources.workspace import stage_and_measure
+from gaugecast.workspace import stage_and_measure
 
 # A segment repeats this many rows of history. Over so many, even the slowest ARIMA error fades to 1e-11 of its size.
 OVERLAP = 25_000

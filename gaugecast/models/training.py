@@ -6,10 +6,10 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugecast.frames import with_columns
 from gaugecast.models import additive, arima, lstm
 from gaugecast.models.evaluation import MULTI_STEP, ONE_STEP, score
 from gaugecast.models.segments import Segments, unpack_owned
-from gaugecast.operators.frames import with_columns
 from gaugecast.operators.joins import join_on
 from gaugecast.operators.preparation import ADDITIVE, CUMULATIVE, SplitRule
 from gaugecast.session import side_by_side

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugecast.operators.frames import with_columns
+from gaugecast.frames import with_columns
 from gaugecast.operators.joins import key_hash
 from gaugecast.session import rows_per_task, shuffle_partitions
 

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugecast.frames import aggregate, with_columns, with_costly_column, with_scalars
 from gaugecast.functions.aggregates import only
 from gaugecast.functions.text import json_object
 from gaugecast.functions.times import SECONDS_PER_DAY, dump_name, parse_utc_text, utc_text
-from gaugecast.operators.frames import aggregate, with_columns, with_costly_column, with_scalars
 from gaugecast.operators.ordering import order_series
 
 NOTEBOOK_CHECKPOINTS = ".ipynb_checkpoints"

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from gaugecast.frames import aggregate, with_columns, with_scalars
 from gaugecast.functions.times import dump_bounds, dump_name, floor_div, utc_day_of_millis, utc_text, whole_second
-from gaugecast.operators.frames import aggregate, with_columns, with_scalars
 
 INTACT = "coalesce(array_size(timestamps) = array_size(sample_values), false)"
 BLOCK_MILLIS = 2 * 3600 * 1000

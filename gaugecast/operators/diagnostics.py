@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from gaugecast.frames import aggregate, with_columns
 from gaugecast.functions.aggregates import only
 from gaugecast.functions.times import floor_div, seconds_between
 from gaugecast.functions.values import finite
-from gaugecast.operators.frames import aggregate, with_columns
 from gaugecast.operators.ordering import Series, order_series
 
 

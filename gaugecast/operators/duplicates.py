@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from gaugecast.frames import aggregate, with_columns
 from gaugecast.functions.aggregates import only
 from gaugecast.functions.times import whole_second
 from gaugecast.functions.values import finite, finite_or_null
 from gaugecast.operators.chunks import INTACT, unpack
-from gaugecast.operators.frames import aggregate, with_columns
 from gaugecast.operators.joins import lookup_join
 
 

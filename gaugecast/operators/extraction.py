@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugecast.frames import aggregate, with_columns
 from gaugecast.functions.aggregates import only
 from gaugecast.functions.text import short_name
 from gaugecast.functions.values import finite, nan_to_null
 from gaugecast.operators.chunks import INTACT, unpack
-from gaugecast.operators.frames import aggregate, with_columns
 from gaugecast.operators.joins import lookup_join
 from gaugecast.operators.selection import APP_PLUS_SUPPORT, IS_SUPPORT, Application, Selection, finite_samples
 

@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugecast.frames import with_columns
 from gaugecast.functions.times import seconds_between
 from gaugecast.functions.values import ieee_divide, mib, nan_to_null, zero_if_missing
-from gaugecast.operators.frames import with_columns
 from gaugecast.operators.ordering import order_series
 
 # The feature types that users may name, and what each name stands for.

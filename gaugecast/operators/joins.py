@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from gaugecast.operators.frames import with_columns, with_scalars
+from gaugecast.frames import with_columns, with_scalars
 from gaugecast.session import broadcast_bytes, rows_per_task, shuffle_partitions
-from gaugecast.sources.workspace import stage_and_measure
+from gaugecast.workspace import stage_and_measure
 
 MAX_HEAVY_KEYS = 10_000
 

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugecast.frames import aggregate, with_scalars
 from gaugecast.metrics import ROUTINE_LABELS
-from gaugecast.operators.frames import aggregate, with_columns, with_scalars
 
 LABEL_PREFIX = "metric_"
 MAX_LABEL_COLUMNS = 10_000

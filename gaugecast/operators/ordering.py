@@ -13,10 +13,10 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugecast.operators.frames import aggregate, window, with_columns
+from gaugecast.frames import aggregate, window, with_columns
 from gaugecast.operators.joins import MAX_HEAVY_KEYS, heavy_keys, key_hash, lookup_join
 from gaugecast.session import rows_per_task, shuffle_partitions
-from gaugecast.sources.workspace import stage
+from gaugecast.workspace import stage
 
 Step = Callable[[DataFrame], DataFrame]
 

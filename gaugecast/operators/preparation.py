@@ -5,9 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from gaugecast.frames import aggregate, with_columns
 from gaugecast.functions.aggregates import only
 from gaugecast.functions.values import finite, scaling_span
-from gaugecast.operators.frames import aggregate, with_columns
 from gaugecast.operators.ordering import Series
 
 # Observations of one series are taken by time; the target settles ties, so arrival order never matters.

@@ -5,8 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugecast.frames import with_columns
 from gaugecast.operators.features import FEATURE_TYPES
-from gaugecast.operators.frames import with_columns
 from gaugecast.operators.joins import lookup_join
 from gaugecast.operators.selection import LEVELS, Application
 

@@ -4,13 +4,13 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from gaugecast.frames import aggregate, window, with_columns
 from gaugecast.functions.aggregates import only
 from gaugecast.functions.times import utc_day
 from gaugecast.functions.values import INFINITY, finite
-from gaugecast.operators.frames import aggregate, window, with_columns
 from gaugecast.operators.joins import Lookup
 from gaugecast.operators.ordering import order_series
-from gaugecast.sources.workspace import stage
+from gaugecast.workspace import stage
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 

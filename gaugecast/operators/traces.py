@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from gaugecast.frames import aggregate, with_columns, with_costly_column
 from gaugecast.functions.aggregates import only
 from gaugecast.functions.times import whole_second
 from gaugecast.functions.values import finite
 from gaugecast.operators.chunks import INTACT, cut_at_midnight
-from gaugecast.operators.frames import aggregate, with_columns, with_costly_column
 
 
 def daily_traces(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gaugecast import metrics
+from gaugecast.frames import aggregate, first_rows, with_columns
 from gaugecast.functions.aggregates import only
 from gaugecast.functions.text import CONTAINER_KIND
 from gaugecast.functions.times import SECONDS_PER_HOUR, bucket_start, utc_day, utc_hour
 from gaugecast.functions.values import mib
-from gaugecast.operators.frames import aggregate, first_rows, with_columns
 from gaugecast.operators.ordering import order_series
 from gaugecast.operators.selection import IS_POD_TOTAL, finite_samples
 

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugecast.frames import aggregate
 from gaugecast.functions.aggregates import mean_square
 from gaugecast.functions.times import utc_day
 from gaugecast.models import additive, linear
 from gaugecast.models.training import MIN_ROWS
-from gaugecast.operators.frames import aggregate
 from gaugecast.operators.ordering import order_series
 from gaugecast.operators.preparation import ADDITIVE, CUMULATIVE
 from gaugecast.plans.common import POOLED_ORDER, SERIES, app_memory_series, every_series, pooled_app_memory

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugecast.frames import aggregate
 from gaugecast.operators import blocks
-from gaugecast.operators.frames import aggregate
 from gaugecast.plans import runs
 from gaugecast.plans.common import block_entries, decoder_lines, output_folder, run_requests
 from gaugecast.sources.dumps import without_preamble

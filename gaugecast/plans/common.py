@@ -14,7 +14,7 @@ from gaugecast.operators.ordering import Series, order_series
 from gaugecast.operators.preparation import TIME_ORDER, observations
 from gaugecast.operators.selection import Selection, of_metric, watched
 from gaugecast.sources.inputs import read_input
-from gaugecast.sources.workspace import fresh_folder
+from gaugecast.workspace import fresh_folder
 
 log = logging.getLogger(__name__)
 

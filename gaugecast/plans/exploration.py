@@ -1,12 +1,14 @@
 """Jobs for getting to know the data: labels, colliding samples, chart traces and summaries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast import metrics
+from gaugecast.frames import first_rows, with_columns
 from gaugecast.functions.text import CONTAINER_KIND, short_name
 from gaugecast.functions.values import mib, nan_to_null
 from gaugecast.operators import duplicates, labels, summaries, traces
-from gaugecast.operators.frames import first_rows, with_columns
 from gaugecast.operators.selection import finite_samples, of_metric, watched
 from gaugecast.plans.common import output_folder, saved_samples, series_chunks
 from gaugecast.sources.tables import Table
@@ -27,10 +29,14 @@ def focus_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.label_combinations(chunks, labels.telling_labels(chunks))
 
 
-def inspect_duplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The application's chunks that collide in each metric's most duplicated second, with labels and values."""
+def inspect_duplicate(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
+    """The application's chunks that collide in each metric's most duplicated second, with labels and values.
+
+    With a ``seed``, the second is drawn at random instead.
+    """
     chunks = series_chunks(spark, data_dir).where(watched(spark).in_pods)
-    colliding = duplicates.chunks_at(chunks, duplicates.busiest_second(chunks, ["metric"]), ["metric"])
+    choose = duplicates.busiest_second if seed is None else partial(duplicates.draw_duplicate, seed=seed)
+    colliding = duplicates.chunks_at(chunks, choose(chunks, ["metric"]), ["metric"])
     described = duplicates.with_label_texts(colliding, labels.telling_labels(chunks))
     return described.select("chunk_id", "metric", "ts", "n_samples", "finite_values", "labels")
 

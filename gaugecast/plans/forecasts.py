@@ -6,13 +6,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast import metrics
+from gaugecast.frames import with_columns
 from gaugecast.functions.aggregates import list_by
 from gaugecast.models import additive, arima, lstm, training
 from gaugecast.models.evaluation import ONE_STEP, mark_best, split_mse
 from gaugecast.models.lstm_training import Setup
 from gaugecast.models.segments import pack_merged
 from gaugecast.models.training import FORECASTERS, MIN_LSTM_ROWS, MIN_ROWS
-from gaugecast.operators.frames import with_columns
 from gaugecast.operators.preparation import ADDITIVE, ALL_TRAIN, CUMULATIVE, LOOK_BACK
 from gaugecast.plans import runs
 from gaugecast.plans.common import POOLED_ORDER, SERIES, app_memory_segments, output_folder, pooled_app_memory

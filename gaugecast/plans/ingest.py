@@ -5,9 +5,9 @@ from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugecast.frames import aggregate, with_columns
 from gaugecast.functions.values import finite_or_null
 from gaugecast.operators import chunks, labels
-from gaugecast.operators.frames import aggregate, with_columns
 from gaugecast.operators.selection import finite_samples
 from gaugecast.plans.common import SERIES, decoder_lines, output_folder, saved_samples, series_chunks, successive_ranges
 from gaugecast.session import side_by_side
@@ -15,7 +15,7 @@ from gaugecast.sources import dumps
 from gaugecast.sources.extracts import sample_rows, sample_table, set_aside_damaged
 from gaugecast.sources.loading import LatestValues, OutputLoader
 from gaugecast.sources.tables import Table
-from gaugecast.sources.workspace import stage
+from gaugecast.workspace import stage
 
 
 def dump_time_range(spark: SparkSession, data_dir: str) -> DataFrame:

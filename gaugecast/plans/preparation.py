@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugecast.frames import with_columns
 from gaugecast.models.training import MIN_LSTM_ROWS, MIN_ROWS
 from gaugecast.operators import diagnostics, preparation
-from gaugecast.operators.frames import with_columns
 from gaugecast.operators.preparation import ADDITIVE, CUMULATIVE, LOOK_BACK, with_split
 from gaugecast.operators.selection import finite_samples
 from gaugecast.plans.common import SERIES, app_memory, app_memory_series, every_series, saved_samples

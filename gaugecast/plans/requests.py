@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugecast.frames import aggregate, with_columns
 from gaugecast.functions.aggregates import only
 from gaugecast.functions.values import finite_or_null
 from gaugecast.models.segments import pack
@@ -9,7 +10,6 @@ from gaugecast.models.training import FORECASTERS, backtest_all, save_evaluation
 from gaugecast.operators.blocks import blocks_inside, check_ranges, readable_blocks
 from gaugecast.operators.extraction import samples_of, with_support_baseline
 from gaugecast.operators.features import FEATURE_TYPES, engineer_mixed_features
-from gaugecast.operators.frames import aggregate, with_columns
 from gaugecast.operators.joins import Lookup, join_on
 from gaugecast.operators.preparation import observations
 from gaugecast.operators.requests import extract_requests, match_chunks, validate
@@ -18,7 +18,7 @@ from gaugecast.plans import runs
 from gaugecast.plans.common import app_memory, block_entries, decoder_lines, output_folder, run_requests, series_chunks
 from gaugecast.sources import dumps
 from gaugecast.sources.tables import save
-from gaugecast.sources.workspace import stage_and_measure
+from gaugecast.workspace import stage_and_measure
 
 _SELECTION = ("metric", "container_level", "pod_prefix")
 _ADDS_BASELINE = f"container_level = '{APP_PLUS_SUPPORT}'"

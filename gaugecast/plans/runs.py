@@ -8,13 +8,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugecast.frames import aggregate
 from gaugecast.models.segments import pack, pack_merged
 from gaugecast.models.training import FORECASTERS, Backtest, backtest, save_evaluation
 from gaugecast.operators.blocks import inside_range, readable_blocks
 from gaugecast.operators.chunks import stated_range
 from gaugecast.operators.extraction import extract_samples
 from gaugecast.operators.features import engineer_features, feature_type_named
-from gaugecast.operators.frames import aggregate
 from gaugecast.operators.joins import Lookup
 from gaugecast.operators.preparation import observations
 from gaugecast.operators.requests import PROBLEMS, STAGES, validate
@@ -24,7 +24,7 @@ from gaugecast.sources import dumps
 from gaugecast.sources.block_store import mirror_entries, read_entries
 from gaugecast.sources.extracts import read_extract, report, save_extract, selection_tags
 from gaugecast.sources.tables import Table, save
-from gaugecast.sources.workspace import unique_name
+from gaugecast.workspace import unique_name
 
 # In a dump, a container's series is known by its cgroup, and its samples are ordered to the millisecond.
 DUMP_SERIES = ("metric", "cgroup")

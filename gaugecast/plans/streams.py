@@ -6,9 +6,9 @@ Run one again with the same ``out`` and it goes on where it stopped.
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast import metrics
+from gaugecast.frames import aggregate
 from gaugecast.functions.values import finite_or_null, mib
 from gaugecast.operators.chunks import BLOCK_MILLIS
-from gaugecast.operators.frames import aggregate
 from gaugecast.operators.preparation import observations
 from gaugecast.operators.selection import finite_samples
 from gaugecast.plans.common import SERIES, current_additive_models, of_application, output_folder

@@ -21,8 +21,10 @@ _DEFAULTS = {
 }
 
 # Samples compress to a few bytes each, so even small files and shuffles are worth dividing among the cores.
-# A local disk is listed faster than a job that lists it can start.
+# A local disk is listed faster than a job that lists it can start. The JVM is set for throughput, not short pauses.
 _LOCAL_DEFAULTS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",

@@ -1,5 +1,6 @@
 """A block store as a folder tree: one folder per block, each with a ``meta.json``."""
 
+import re
 from collections.abc import Iterator
 from urllib.parse import unquote
 
@@ -12,6 +13,8 @@ from gaugecast.sources.files import Folder
 
 META_FILE = "meta.json"
 
+_WILDCARD = re.compile(r"[*?\[\]{}\\]")
+
 # Names come from data, so they are escaped. One that is empty or all dots would still point outside its folder.
 _SAFE_NAME = """concat(IF(replace(entry_name, '.') = '', '%00', ''),
                        replace(replace(url_encode(entry_name), '+', '%20'), '*', '%2A'))"""
@@ -25,10 +28,10 @@ def read_entries(spark: SparkSession, root: str) -> DataFrame:
     folder = Folder(spark, root)
     if not folder.exists:
         raise FileNotFoundError(f"there is no block store at {root}")
-    entries = folder.entries()
-    files = spark.read.text([f"{root}/*/{META_FILE}"] if folder.has_match(f"*/{META_FILE}") else [], wholetext=True)
+    entries, paths = folder.entries(), folder.matches(f"*/{META_FILE}")
+    files = spark.read.text([_WILDCARD.sub(r"\\\g<0>", path) for path in paths], wholetext=True)
     # An empty file is listed but gives no row.
-    with_file = {unquote(path.split("/")[-2]) for path in files.inputFiles()}
+    with_file = {path.split("/")[-2] for path in paths}
     columns = {
         "folder": list(entries),
         "entry_name": [unquote(name).removeprefix("\0") for name in entries],

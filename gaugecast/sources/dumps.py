@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugecast.frames import aggregate, observed, with_columns, with_costly_column
 from gaugecast.functions.aggregates import only
 from gaugecast.functions.text import decoded_path, is_json_object, json_object
 from gaugecast.functions.values import parse_sample
 from gaugecast.metrics import WORKING_LABELS
-from gaugecast.operators.frames import aggregate, observed, with_columns, with_costly_column
 from gaugecast.sources.tables import Table
 
 log = logging.getLogger(__name__)

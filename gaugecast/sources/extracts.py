@@ -9,10 +9,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugecast.frames import aggregate, with_columns
 from gaugecast.functions.values import finite_or_null
 from gaugecast.metrics import WORKING_LABELS
 from gaugecast.operators.chunks import cut_at_midnight, damaged, unpack
-from gaugecast.operators.frames import aggregate, with_columns
 from gaugecast.operators.selection import Selection
 from gaugecast.session import side_by_side
 from gaugecast.sources.files import Folder

@@ -34,8 +34,9 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._system.exists(self._path_class(self._path, name))
 
-    def has_match(self, pattern: str) -> bool:
-        return bool(self._system.globStatus(self._path_class(self._path, pattern)))
+    def matches(self, pattern: str) -> list[str]:
+        """The full paths that fit a pattern below this folder."""
+        return [match.getPath().toString() for match in self._system.globStatus(self._path_class(self._path, pattern))]
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path_class(self._path, name))

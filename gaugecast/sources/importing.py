@@ -4,15 +4,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugecast.frames import with_columns
 from gaugecast.functions.text import decoded_path
 from gaugecast.operators.chunks import unpack
-from gaugecast.operators.frames import with_columns
 from gaugecast.operators.ordering import order_series
 from gaugecast.sources import dumps
 from gaugecast.sources.block_store import read_entries
 from gaugecast.sources.inputs import SCHEMAS, input_path
 from gaugecast.sources.tables import Table
-from gaugecast.sources.workspace import stage
+from gaugecast.workspace import stage
 
 log = logging.getLogger(__name__)
 

@@ -4,15 +4,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugecast.frames import aggregate
 from gaugecast.functions.times import utc_day
 from gaugecast.functions.values import finite
-from gaugecast.operators.frames import aggregate
 from gaugecast.operators.joins import Lookup
 from gaugecast.session import side_by_side
 from gaugecast.sources import dumps
 from gaugecast.sources.extracts import sample_rows
 from gaugecast.sources.tables import Table
-from gaugecast.sources.workspace import cached
+from gaugecast.workspace import cached
 
 log = logging.getLogger(__name__)
 

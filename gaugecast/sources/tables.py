@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugecast.operators.frames import observed
+from gaugecast.frames import observed
 from gaugecast.sources.files import Folder
 
 

@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugecast.frames import aggregate, first_rows, window, with_columns
 from gaugecast.functions.aggregates import only
 from gaugecast.functions.times import bucket_start, seconds_between, utc_day
 from gaugecast.models import additive
 from gaugecast.operators.features import CPU_RATE
-from gaugecast.operators.frames import aggregate, first_rows, window, with_columns
 from gaugecast.operators.joins import Lookup
 from gaugecast.sources.extracts import sample_table
 from gaugecast.sources.loading import append_lines

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugecast.operators.frames import observed
+from gaugecast.frames import observed
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 

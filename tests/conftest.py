@@ -6,16 +6,19 @@ import pytest
 from pyspark.sql import SparkSession
 
 from gaugecast.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
-from gaugecast.sources.workspace import SHARED_FOLDER
-from tests.odd_tables import write_odd_tables
+from gaugecast.workspace import SHARED_FOLDER
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    """A session in a zone whose clocks change within the test data, so that any use of local time shows."""
+    """A session in a zone whose clocks change within the test data, so that any use of local time shows.
+
+    Its Python workers do not look in the current folder, so they lack this package as on a cluster.
+    """
     settings = {
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -43,7 +46,7 @@ def small(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd(tiny, tmp_path_factory) -> str:
-    return write_odd_tables(tmp_path_factory.mktemp("odd"), tiny)
+    return write_tables(odd_tables(), tmp_path_factory.mktemp("odd"), tiny)
 
 
 @pytest.fixture(scope="session")

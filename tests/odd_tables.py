@@ -1,8 +1,9 @@
 """Small input tables full of awkward rows. Everything here is made up for the tests, the damage included."""
 
 import json
+import math
 import random
-from itertools import product
+from itertools import accumulate, product
 from pathlib import Path
 
 import pyarrow as pa
@@ -30,10 +31,17 @@ LABEL_SETS = [
 BLOCK_NAMES = ["B1", "B2", "007", "a/b", "a:b=c", "50% + *", "Übersicht", "..", "", "_hidden", ".hidden", "B1.bak"]
 
 
-def write_odd_tables(folder: Path, schemas_from: str) -> str:
-    """Write all input tables, with the columns of those in another folder."""
+def write_tables(tables: dict[str, list[dict]], folder: Path, schemas_from: str) -> str:
+    """Write input tables with the columns of those in another folder."""
+    for name, rows in tables.items():
+        schema = pq.read_schema(f"{schemas_from}/{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def odd_tables() -> dict[str, list[dict]]:
     draw = random.Random(7)
-    tables = {
+    return {
         "block_entries": block_entries(),
         "decoder_lines": decoder_lines(draw),
         "series_chunks": series_chunks(draw),
@@ -43,10 +51,17 @@ def write_odd_tables(folder: Path, schemas_from: str) -> str:
         "additive_models": additive_models(),
         "lstm_models": lstm_models(draw),
     }
-    for name, rows in tables.items():
-        schema = pq.read_schema(f"{schemas_from}/{name}.parquet")
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
-    return str(folder)
+
+
+def learnable_tables() -> dict[str, list[dict]]:
+    """Tables in which most series follow a pattern that a forecaster should find, among awkward ones."""
+    draw = random.Random(7)
+    return {
+        "block_entries": block_entries(),
+        "decoder_lines": counter_lines(draw),
+        "metric_samples": cyclic_memory(draw),
+        "arima_models": arima_models(),
+    }
 
 
 def millis(seconds: float) -> int:
@@ -134,6 +149,37 @@ def metric_samples(draw: random.Random) -> list[dict]:
     return rows
 
 
+def counter_lines(draw: random.Random) -> list[dict]:
+    texts = ["opening", "", "", '{"metric": {"cut']
+    for cgroup, n in (("/a", 80), (None, 60), ("/shortest", 30), ("/too-short", 29)):
+        values = [str(0.0), *accumulate(draw.uniform(2, 3) for _ in range(n - 1)), "NaN", None, "+Inf"]
+        times = [millis(26 * HOUR + 30 * k) for k in range(len(values))]
+        labels = APP | {"__name__": metrics.CPU_USAGE, "id": cgroup}
+        texts.append(json.dumps({"metric": labels, "values": values[::-1], "timestamps": times[::-1]}))
+    return [
+        {"output_id": output, "block_id": block, "line_no": line_no, "line_text": text}
+        for output, block in enumerate(["B1", "B2"])
+        for line_no, text in enumerate(texts, 1)
+    ]
+
+
+def cyclic_memory(draw: random.Random) -> list[dict]:
+    """Series at the lengths where eligibility changes, a constant one, one at a single time and one with repeats."""
+
+    def wave(n: int) -> list[tuple[float, float]]:
+        return [(k * HOUR, 200 + k / 20 + 9 * math.sin(k * math.tau / 24) + draw.gauss(0, 1)) for k in range(n)]
+
+    series = [wave(n) for n in (1, 500, 29, 30, 100, 101, 150, 180, 220, 260)]
+    series += [[(k * HOUR, 64.0) for k in range(110)], [(0, y) for _, y in wave(105)], wave(70) * 2]
+    rows = [
+        APP | {"series_id": key, "metric": metrics.MEMORY, "ts": at(second), "value": value, "loaded_at": at(0)}
+        for key, points in enumerate([*series, []])
+        for second, value in [*((t, y * 1048576) for t, y in points), *((7, bad) for bad in (None, NAN, INF, -INF))]
+    ]
+    draw.shuffle(rows)
+    return rows
+
+
 def run_requests(draw: random.Random) -> list[dict]:
     bad_times = [None, "", "2024-02-30 00:00:00", " 2024-03-05 00:00:00", "2024-03-05T00:00:00", "2024-3-5 0:00:00"]
     choices = {

@@ -4,7 +4,6 @@ from datetime import datetime
 import pandas as pd
 import pytest
 
-from gaugecast import metrics
 from gaugecast.operators import chunks, labels
 from gaugecast.operators.blocks import block_catalog
 from gaugecast.plans import ingest
@@ -95,13 +94,13 @@ def test_every_label_becomes_a_column(spark, tmp_path):
 
 
 def test_a_block_folder_tree_is_listed(spark, tmp_path):
-    for name in ("B1", ".ipynb_checkpoints"):
+    for name in ("B[1]", ".ipynb_checkpoints"):
         (tmp_path / name).mkdir()
         (tmp_path / name / "meta.json").write_text('{\n"minTime": 1686060000999,\n"maxTime": 1686067200000\n}')
     (tmp_path / "wal").mkdir()
     (tmp_path / "lock").touch()
     catalog = block_catalog(read_entries(spark, str(tmp_path))).select("block_id", "readable", "file_name")
-    assert tuples(catalog) == [("B1", True, "20230606 140000-20230606 160000.json"), ("wal", False, None)]
+    assert tuples(catalog) == [("B[1]", True, "20230606 140000-20230606 160000.json"), ("wal", False, None)]
 
 
 def test_a_block_store_without_metadata_has_no_readable_blocks(spark, tmp_path):

@@ -83,6 +83,15 @@ def test_sample_duplicates(spark, tables):
     assert sorted(row[:2] for row in drawn) == sorted({row[:2] for row in possible})
 
 
+def test_a_drawn_second_is_inspected_in_full(spark, odd):
+    sql = """SELECT metric, ts, count(*) FROM {{chunk_samples}} WHERE pod ^@ 'net-access'
+             GROUP BY ALL HAVING count(*) > 1"""
+    duplicated = tuples(run_sql(odd, sql))
+    inspected = tuples(exploration.inspect_duplicate(spark, odd, seed=1).groupBy("metric", "ts").sum("n_samples"))
+    assert set(inspected) <= set(duplicated)
+    assert sorted(row[0] for row in inspected) == sorted({row[0] for row in duplicated})
+
+
 def test_draws_follow_the_weights_and_the_seed(spark):
     times = "array(0L, 1000L, 1001L, 2000L, 2001L, 2002L, 2003L) AS timestamps"
     chunks = spark.range(4000).selectExpr("id", times, "array_repeat(1D, 7) AS sample_values")

@@ -1,16 +1,22 @@
 """The trained forecasters have no exact answer in SQL. They are held to recomputed errors and to simple rivals."""
 
 from collections import defaultdict
+from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from itertools import product
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pytest import approx
 
-from gaugecast.plans import baselines, forecasts, saved_models
+from gaugecast.plans import forecasts, saved_models
+from gaugecast.plans.catalog import all_jobs, options_of
 from gaugecast.sources.tables import Table
+from tests.odd_tables import learnable_tables, write_tables
 from tests.support import assert_same_rows, dicts, run_sql
 
 OPTIMIZERS = ["SGD", "RMSprop", "Adagrad", "Adadelta", "Adam", "Adamax", "Nadam"]
@@ -58,10 +64,39 @@ class History:
         return mse(y, np.polyval(np.polyfit(t, y, 1), t))
 
 
+@pytest.fixture(scope="module", params=["sample", "made-up"])
+def tables(request, small, tmp_path_factory) -> str:
+    if request.param == "sample":
+        return small
+    return write_tables(learnable_tables(), tmp_path_factory.mktemp("learnable"), small)
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, pool, tables, tmp_path_factory) -> dict[str, tuple[Future, Path]]:
+    """For every selected test, the rows and the output folder of the job that it is named after."""
+
+    def run(job: Callable, folder: Path) -> pa.Table:
+        return job(spark, tables, **({"out": folder} if "out" in options_of(job) else {})).toArrow()
+
+    tests = {item.originalname for item in request.session.items if item.module is request.module}
+    folders = {test: tmp_path_factory.mktemp("out") for test in tests}
+    return {test: (pool.submit(run, all_jobs()[test.removeprefix("test_")], to), to) for test, to in folders.items()}
+
+
+@pytest.fixture
+def result(request, runs) -> pa.Table:
+    return runs[request.node.originalname][0].result()
+
+
+@pytest.fixture
+def out(request, runs) -> Path:
+    return runs[request.node.originalname][1]
+
+
 @pytest.fixture(scope="module")
-def memory(small) -> dict[int, History]:
+def memory(tables) -> dict[int, History]:
     sql = "SELECT series_id, list(ts ORDER BY pos) AS ts, list(y ORDER BY pos) AS y FROM {{app_memory}} GROUP BY ALL"
-    return {row["series_id"]: History(row["ts"], np.array(row["y"])) for row in dicts(run_sql(small, sql))}
+    return {row["series_id"]: History(row["ts"], np.array(row["y"])) for row in dicts(run_sql(tables, sql))}
 
 
 def mse(actual, predicted) -> float:
@@ -98,8 +133,8 @@ def additive_curve(model: dict, t: np.ndarray) -> np.ndarray:
     return model["intercept"] + model["slope"] * t + bends + waves
 
 
-def test_train_arima(spark, small, memory, tmp_path):
-    rows = dicts(forecasts.train_arima(spark, small, tmp_path))
+def test_train_arima(spark, memory, result, out):
+    rows = dicts(result)
     assert sorted((row["series_id"], row["n"]) for row in rows) == sorted((key, s.n) for key, s in memory.items())
     good = []
     for row in rows:
@@ -117,11 +152,11 @@ def test_train_arima(spark, small, memory, tmp_path):
     assert np.mean(good) >= 0.6
 
     winners = [(row["series_id"], "arima", "{p},{d},{q}".format(**row)) for row in rows if row["eligible"]]
-    assert_same_rows(Table(spark, tmp_path / "models/arima").read().select("series_id", "kind", "params"), winners)
+    assert_same_rows(Table(spark, out / "models/arima").read().select("series_id", "kind", "params"), winners)
 
 
-def test_arima_fit(spark, small, memory):
-    rows = dicts(forecasts.arima_fit(spark, small))
+def test_arima_fit(memory, result):
+    rows = dicts(result)
     assert {row["series_id"] for row in rows} == at_least(memory, 30)
     clearly_better = []
     for row in rows:
@@ -141,8 +176,8 @@ def test_arima_fit(spark, small, memory):
     assert np.mean(clearly_better) >= 0.4
 
 
-def test_arima_grid_scores(spark, small, memory):
-    groups = by_series(forecasts.arima_grid_scores(spark, small), "grid_pos")
+def test_arima_grid_scores(memory, result):
+    groups = by_series(result, "grid_pos")
     assert set(groups) == at_least(memory, 30)
     for key, rows in groups.items():
         a, b = memory[key].cumulative
@@ -153,15 +188,15 @@ def test_arima_grid_scores(spark, small, memory):
         assert list(np.flatnonzero(column(rows, "is_best"))) == [column(rows, "valid_mse").argmin()]
 
 
-def test_blocks_to_forecast(spark, small, tmp_path):
+def test_blocks_to_forecast(tables, result):
     sql = """SELECT cgroup, list(value ORDER BY ts_ms, value) AS y
              FROM {{line_samples}} JOIN {{catalog}} USING (block_id)
              WHERE epoch_ms(min_ms) >= '2024-03-05 01:00:00' AND epoch_ms(max_ms) <= '2024-03-30 16:00:00'
                AND metric = 'container_cpu_usage_seconds_total' AND namespace = 'core' AND pod ^@ 'net-access'
                AND container = 'net-access' AND isfinite(value)
              GROUP BY ALL"""
-    counters = {row["cgroup"]: History([], np.array(row["y"])) for row in dicts(run_sql(small, sql))}
-    rows = dicts(forecasts.blocks_to_forecast(spark, small, tmp_path))
+    counters = {row["cgroup"]: History([], np.array(row["y"])) for row in dicts(run_sql(tables, sql))}
+    rows = dicts(result)
     lengths = {key: (series.n, series.n >= 30) for key, series in counters.items()}
     assert {row["cgroup"]: (row["n"], row["eligible"]) for row in rows} == lengths
     wins = []
@@ -173,8 +208,8 @@ def test_blocks_to_forecast(spark, small, tmp_path):
     assert np.mean(wins) >= 0.7
 
 
-def test_train_additive(spark, small, memory):
-    rows = dicts(forecasts.train_additive(spark, small))
+def test_train_additive(memory, result):
+    rows = dicts(result)
     assert {row["series_id"]: row["eligible"] for row in rows} == {key: s.has_trend for key, s in memory.items()}
     for row in rows:
         series = memory[row["series_id"]]
@@ -185,8 +220,8 @@ def test_train_additive(spark, small, memory):
             assert row["yhat"] is None and errors == [None] * 3
 
 
-def test_additive_fit(spark, small, memory):
-    rows = dicts(forecasts.additive_fit(spark, small))
+def test_additive_fit(memory, result):
+    rows = dicts(result)
     assert {row["series_id"] for row in rows} == {key for key, series in memory.items() if series.has_trend}
     cycles_help = []
     for row in rows:
@@ -204,8 +239,8 @@ def test_additive_fit(spark, small, memory):
     assert np.median([len(row["changepoints"]) for row in rows]) <= 10
 
 
-def test_additive_forecast_components(spark, small, memory):
-    groups = by_series(forecasts.additive_forecast_components(spark, small), "pos")
+def test_additive_forecast_components(memory, result):
+    groups = by_series(result, "pos")
     assert set(groups) == {key for key, series in memory.items() if series.has_trend}
     covered = []
     for key, rows in groups.items():
@@ -223,8 +258,8 @@ def test_additive_forecast_components(spark, small, memory):
     assert 0.75 <= np.mean(covered) <= 0.92
 
 
-def test_forecast_next_day(spark, small, memory):
-    groups = by_series(forecasts.forecast_next_day(spark, small), "hours_ahead")
+def test_forecast_next_day(memory, result):
+    groups = by_series(result, "hours_ahead")
     assert set(groups) == {key for key in at_least(memory, 30) if memory[key].days[-1] >= 2}
     plausible = []
     for key, rows in groups.items():
@@ -238,8 +273,8 @@ def test_forecast_next_day(spark, small, memory):
     assert np.mean(plausible) >= 0.9
 
 
-def test_train_lstm(spark, small, memory):
-    rows = dicts(forecasts.train_lstm(spark, small))
+def test_train_lstm(memory, result):
+    rows = dicts(result)
     assert {row["series_id"]: row["eligible"] for row in rows} == {key: s.n >= 101 for key, s in memory.items()}
     learned = []
     for row in rows:
@@ -253,9 +288,8 @@ def test_train_lstm(spark, small, memory):
     assert np.mean(learned) >= 0.7
 
 
-def test_lstm_grid_scores(spark, small, memory):
-    scores = forecasts.lstm_grid_scores(spark, small).toArrow()
-    groups = by_series(scores, "units")
+def test_lstm_grid_scores(spark, tables, memory, result):
+    groups = by_series(result, "units")
     assert set(groups) == at_least(memory, 101)
     learned = []
     for key, rows in groups.items():
@@ -268,11 +302,11 @@ def test_lstm_grid_scores(spark, small, memory):
         assert [row for row in rows if row["is_best"]] == [best]
         learned.append(best["mean_mse"] < 0.8 * mse(targets, 0))
     assert np.mean(learned) >= 0.7
-    assert_same_rows(forecasts.lstm_grid_scores(spark, small), scores, tolerance=0)
+    assert_same_rows(forecasts.lstm_grid_scores(spark, tables), result, tolerance=0)
 
 
-def test_lstm_fit_epochs(spark, small, memory):
-    groups = by_series(forecasts.lstm_fit_epochs(spark, small), "epoch")
+def test_lstm_fit_epochs(memory, result):
+    groups = by_series(result, "epoch")
     assert set(groups) == at_least(memory, 101)
     beats_mean = []
     for key, rows in groups.items():
@@ -285,8 +319,8 @@ def test_lstm_fit_epochs(spark, small, memory):
     assert np.mean(beats_mean) >= 0.65
 
 
-def test_lstm_multi_step(spark, small, memory):
-    groups = by_series(forecasts.lstm_multi_step(spark, small), "pos", "step")
+def test_lstm_multi_step(memory, result):
+    groups = by_series(result, "pos", "step")
     assert set(groups) == at_least(memory, 101)
     beats_mean = []
     for key, rows in groups.items():
@@ -300,8 +334,8 @@ def test_lstm_multi_step(spark, small, memory):
     assert np.mean(beats_mean) >= 0.65
 
 
-def test_pooled_lstm(spark, small, memory):
-    groups = by_series(forecasts.pooled_lstm(spark, small), "pos")
+def test_pooled_lstm(memory, result):
+    groups = by_series(result, "pos")
     assert set(groups) == at_least(memory, 101)
     errors, naive_errors, answers = [], [], defaultdict(set)
     for key, rows in groups.items():
@@ -316,8 +350,8 @@ def test_pooled_lstm(spark, small, memory):
     assert all(len(predictions) == 1 for predictions in answers.values())
 
 
-def test_compare_model_families(spark, small, memory, tmp_path):
-    groups = by_series(forecasts.compare_model_families(spark, small, tmp_path), "model")
+def test_compare_model_families(spark, memory, result, out):
+    groups = by_series(result, "model")
     assert set(groups) == at_least(memory, 101)
     good = []
     for key, (additive, arima, lstm) in groups.items():
@@ -325,19 +359,21 @@ def test_compare_model_families(spark, small, memory, tmp_path):
         for row, kind, skipped in ((additive, "multi_step", 0), (arima, "multi_step", 0), (lstm, "one_step", 10)):
             assert row["horizon_kind"] == kind
             assert (row["n_valid"], row["n_holdout"]) == (b - a - skipped, len(y) - b - skipped)
-        assert arima["is_best"] == (arima["valid_mse"] <= additive["valid_mse"]) != additive["is_best"]
+        assert (additive["valid_mse"] is not None) == memory[key].has_trend
+        rival = additive["valid_mse"] if memory[key].has_trend else np.inf
+        assert arima["is_best"] == (arima["valid_mse"] <= rival) != additive["is_best"]
         assert lstm["is_best"]
-        good.append(min(arima["valid_mse"], additive["valid_mse"]) <= 1.1 * mse(y[a:b], y[a - 1]))
+        good.append(min(arima["valid_mse"], rival) <= 1.1 * mse(y[a:b], y[a - 1]))
     assert np.mean(good) >= 0.6
-    assert Table(spark, tmp_path / "scores").read().count() == 3 * len(groups)
-    assert Table(spark, tmp_path / "predictions").read().select("model").distinct().count() == 3
+    assert Table(spark, out / "scores").read().count() == sum(2 + memory[key].has_trend for key in groups)
+    assert Table(spark, out / "predictions").read().select("model").distinct().count() == 3
 
 
-def test_refresh_stale_models(spark, small, memory, tmp_path):
+def test_refresh_stale_models(spark, tables, memory, result, out):
     sql = """FROM arima_models
              QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY saved_at DESC, model_id DESC) = 1"""
-    saved = {row["series_id"]: row for row in dicts(run_sql(small, sql))}
-    rows = dicts(saved_models.refresh_stale_models(spark, small, tmp_path))
+    saved = {row["series_id"]: row for row in dicts(run_sql(tables, sql))}
+    rows = dicts(result)
     assert {row["series_id"]: row["n"] for row in rows} == {key: series.n for key, series in memory.items()}
     wins = []
     for row in rows:
@@ -352,18 +388,18 @@ def test_refresh_stale_models(spark, small, memory, tmp_path):
             assert all(repr(row[name]) == repr(old.get(name)) for name in ("trained_until", "ar", "ma"))
     assert np.mean(wins) >= 0.7
 
-    again = {row["series_id"]: row for row in dicts(saved_models.refresh_stale_models(spark, small, tmp_path))}
+    again = {row["series_id"]: row for row in dicts(saved_models.refresh_stale_models(spark, tables, out))}
     for row in rows:
         assert again[row["series_id"]]["action"] == ("waiting" if row["action"] == "waiting" else "kept")
         assert repr(again[row["series_id"]]["ar"]) == repr(row["ar"])
 
 
-def test_pooled_seasonal_trend(spark, small):
+def test_pooled_seasonal_trend(tables, result):
     sql = """SELECT ts, value / 1048576 AS y FROM {{finite_samples}}
              WHERE metric = 'container_memory_usage_bytes' AND namespace = 'core' AND pod ^@ 'net-access'
                AND container = 'net-access'
              ORDER BY ts, series_id, value"""
-    samples = dicts(run_sql(small, sql))
+    samples = dicts(run_sql(tables, sql))
     pooled = History([row["ts"] for row in samples], column(samples, "y"))
     t, a = pooled.days, pooled.additive[0]
     frequencies = [1, 2, 3, 4, 1 / 7, 2 / 7, 3 / 7]
@@ -376,4 +412,4 @@ def test_pooled_seasonal_trend(spark, small):
         (*cell, len(at), float(pooled.y[at].mean()), float(yhat[at].mean()), mse(pooled.y[at], yhat[at]))
         for cell, at in cells.items()
     ]
-    assert_same_rows(baselines.pooled_seasonal_trend(spark, small), expected)
+    assert_same_rows(result, expected)

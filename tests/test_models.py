@@ -15,7 +15,7 @@ from gaugecast.models.segments import pack, unpack_owned
 from gaugecast.models.training import FORECASTERS, backtest
 from gaugecast.models.workload import Workload
 from gaugecast.operators.preparation import ADDITIVE, CUMULATIVE
-from gaugecast.sources.workspace import stage
+from gaugecast.workspace import stage
 from tests.support import assert_same_rows, at, dicts, frame, physical_plan, tuples
 
 N = 700

@@ -4,9 +4,9 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PySparkException
 
-from gaugecast.operators.frames import aggregate
+from gaugecast.frames import aggregate
 from gaugecast.sources.tables import Table
-from gaugecast.sources.workspace import shared_root, stage
+from gaugecast.workspace import shared_root, stage
 from tests.support import frame, tuples
 
 COLUMNS = "part string, n long"
