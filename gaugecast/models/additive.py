@@ -57,6 +57,7 @@ _TREND = """intercept + slope * t
 _SEASONAL = """aggregate(waves, 0D, (total, wave) -> total + wave.a * sin(2 * pi() * t / wave.period_days)
                                                            + wave.b * cos(2 * pi() * t / wave.period_days))"""
 
+# How many numbers the solver takes at once.
 _STACK_CELLS = 1 << 17
 
 
@@ -179,6 +180,8 @@ def _in_own_units(solved: DataFrame) -> DataFrame:
 
 
 def _cross_products(*arguments: str) -> Column:
+    """A segment's `trend.cross_products`, flattened, from SQL for that function's arguments."""
+
     @F.arrow_udf("products array<double>, n_knots int")
     def trend_products(t: pa.Array, y: pa.Array, knots: pa.Array, periods: pa.Array) -> pa.Array:
         rows = zip(*map(batches.split_lists, (t, y, knots, periods)), strict=True)
@@ -189,6 +192,8 @@ def _cross_products(*arguments: str) -> Column:
 
 
 def _solve(sums: Column) -> Column:
+    """The most probable model for a whole series' `_cross_products`."""
+
     @F.arrow_udf("intercept double, slope double, changes array<double>, waves array<double>, sigma double")
     def solve_trend(systems: pa.Array) -> pa.Array:
         products, n_knots = batches.split_lists(systems.field("products")), systems.field("n_knots").tolist()

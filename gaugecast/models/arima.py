@@ -33,6 +33,8 @@ IS_USABLE = f"""coalesce(d IN (0, 1) AND {finite("center")} AND {" AND ".join(ma
 
 _ORDER_COLUMNS = ("grid_pos", "p", "d", "q")
 _FIT_COLUMNS = ("n_train", "trained_until", "center", "ar", "ma", "recent_values", "recent_errors", "mse")
+
+# How many values the arithmetic takes at once.
 _STACK_CELLS = 1 << 16
 
 

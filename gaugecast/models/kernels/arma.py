@@ -1,4 +1,8 @@
-"""ARMA arithmetic on a stack of zero-padded series, one per row (Box and Jenkins, 1970)."""
+"""ARMA arithmetic on a stack of zero-padded series, one per row (Box and Jenkins, 1970).
+
+The search moves a ``point``: a constant, then p partial autocorrelations for the AR part and q for the MA part. It
+reads ``signals``: for each position, the value, a 1 if there is a constant, and the p values before.
+"""
 
 import numpy as np
 

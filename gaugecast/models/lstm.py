@@ -37,6 +37,7 @@ IS_USABLE = f"""coalesce(size(dense) > 0 AND {" AND ".join(_GATES_FIT)}
 
 # Training costs far more per row than anything else, so the segments of a split series are cut again.
 _SHARDS_PER_SEGMENT = 8
+# Networks with this many weights in all predict in one stack.
 _STACK_WEIGHTS = 1 << 14
 
 

@@ -5,7 +5,7 @@ once. A network with a single shard is trained in one go. One with several is tr
 and its weights are averaged now and then (Stich, 2019).
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import pairwise
@@ -20,11 +20,14 @@ from gaugecast.frames import aggregate, with_columns
 from gaugecast.functions.aggregates import list_by
 from gaugecast.models.kernels import batches, network
 from gaugecast.models.segments import OVERLAP, Segments, average_vectors
+from gaugecast.models.workload import Variants
 from gaugecast.operators.joins import join_on
 from gaugecast.operators.preparation import LOOK_BACK
 from gaugecast.workspace import stage
 
+# How often the shards of one network are averaged. Their optimizers start afresh each time.
 _AVERAGINGS = 5
+# Networks with this many units in all are stacked, which keeps a batch's arrays in the processor's cache.
 _STACK_UNITS = 1200
 _NO_RUNS = "slice(runs, 1, 0)"
 
@@ -63,7 +66,7 @@ class Training:
     keys: Sequence[str]
     setup: Setup
     carried: Sequence[str] = ()
-    variants: Sequence[Mapping[str, int | str]] = ()
+    variants: Variants = ()
     learned: str = "runs"
     scored: str = "runs"
     score_at: Sequence[int] = ()
@@ -129,12 +132,13 @@ class Training:
         return aggregate(epochs, self._identity, n_scored="max(n_scored)", losses=losses)
 
     def _learn(self, first: int, last: int, keep_at: Sequence[int] = (), score_at: Sequence[int] = ()) -> Column:
-        learned, scored = self.learned if first < last else _NO_RUNS, self.scored if score_at else _NO_RUNS
+        learned = self.learned if first < last else _NO_RUNS
+        scored = self.scored if score_at else _NO_RUNS
         trainer = _trainer(self.setup, range(first, last + 1), keep_at, score_at)
         return trainer(F.expr(learned), F.expr(scored), "units", "optimizer", "weights")
 
 
-def _trainer(setup: Setup, epochs: range, keep_at: Sequence[int], score_at: Sequence[int]):
+def _trainer(setup: Setup, epochs: range, keep_at: Sequence[int], score_at: Sequence[int]) -> Callable[..., Column]:
     """The function that trains each row's network through the epochs, from its weights or, if it has none, afresh."""
     look_back, horizon, seed, rate = setup.look_back, setup.horizon, setup.seed, setup.learning_rate
 

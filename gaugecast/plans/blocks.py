@@ -6,13 +6,14 @@ from gaugecast.frames import aggregate
 from gaugecast.operators import blocks
 from gaugecast.plans import runs
 from gaugecast.plans.common import block_entries, decoder_lines, output_folder, run_requests
+from gaugecast.sources.block_store import read_entries
 from gaugecast.sources.dumps import without_preamble
 
 
 def scan_block_catalog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Download the block metadata and read it: each block's bounds and dump name, or that it is unreadable."""
-    listing = runs.download(block_entries(spark, data_dir), output_folder(spark, out, "catalog"))
-    return blocks.block_catalog(listing)
+    root = runs.download(block_entries(spark, data_dir), output_folder(spark, out, "catalog"))
+    return blocks.block_catalog(read_entries(spark, root))
 
 
 def check_request_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def run(spark: SparkSession, data_dir: str, request: Request, out: str | None =
         entries = block_entries(spark, data_dir)
         inside = inside_range(readable_blocks(entries), request.start, request.end)
         if "download" in request.stages:
-            entries = download(entries, out)
+            entries = read_entries(spark, download(entries, out))
         index = process(readable_blocks(entries).where(inside), decoder_lines(spark, data_dir), out)
     elif "download" in request.stages:
         download(block_entries(spark, data_dir), out)
@@ -115,11 +115,11 @@ def check_arguments(spark: SparkSession, request: Request) -> None:
         raise ValueError(f"{status}: {PROBLEMS[status][1]}")
 
 
-def download(entries: DataFrame, out: str) -> DataFrame:
-    """Copy the block store's metadata into a new folder tree, and return the listing of that tree."""
+def download(entries: DataFrame, out: str) -> str:
+    """Copy the block store's metadata into a new folder tree, and return its root."""
     root = f"{out}/blocks/{unique_name('copy')}"
     mirror_entries(entries, root)
-    return read_entries(entries.sparkSession, root)
+    return root
 
 
 def process(blocks: DataFrame, lines: DataFrame, out: str) -> DataFrame:

@@ -15,8 +15,8 @@ windows AS (
     SELECT model_id, pos, series_id, ts, y / 1048576 AS y, lo, span, bias,
            [(v / 1048576 - lo) / span FOR v IN history] || [1::DOUBLE] AS x
     FROM usable JOIN (
-        SELECT *, list(y) OVER (PARTITION BY series_id ORDER BY pos ROWS BETWEEN 10 PRECEDING
-        AND 1 PRECEDING) AS history
+        SELECT *,
+               list(y) OVER (PARTITION BY series_id ORDER BY pos ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS history
         FROM {{every_series}}
     ) USING (series_id)
     WHERE pos >= 10 AND epoch_us(ts) > epoch_us(trained_until)

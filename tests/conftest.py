@@ -14,10 +14,12 @@ from tests.odd_tables import odd_tables, write_tables
 def spark(tmp_path_factory) -> SparkSession:
     """A session in a zone whose clocks change within the test data, so that any use of local time shows.
 
-    Its Python workers do not look in the current folder, so they lack this package as on a cluster.
+    Its Python workers do not look in the current folder, so they lack this package as on a cluster. Failed tasks are
+    tried once more.
     """
     settings = {
         "spark.executorEnv.PYTHONSAFEPATH": "1",
+        "spark.master": "local[8,2]",
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.ui.showConsoleProgress": "false",

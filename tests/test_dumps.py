@@ -93,6 +93,12 @@ def test_every_label_becomes_a_column(spark, tmp_path):
     assert labels.drop_null_columns(flat.limit(0)).columns == flat.columns
 
 
+def test_labels_beyond_the_widest_schema_stay_in_the_map(spark, monkeypatch):
+    monkeypatch.setattr(labels, "MAX_LABEL_COLUMNS", 1)
+    records = frame(spark, [({"pod": "a", "note": "b"},), ({"pod": "c"},)], "labels map<string, string>")
+    assert_same_rows(labels.flatten(records).selectExpr("metric_pod", "labels.note"), [("a", "b"), ("c", None)])
+
+
 def test_a_block_folder_tree_is_listed(spark, tmp_path):
     for name in ("B[1]", ".ipynb_checkpoints"):
         (tmp_path / name).mkdir()

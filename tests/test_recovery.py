@@ -5,14 +5,19 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from gaugecast.models.registry import Registry
+from gaugecast.operators.ordering import order_series
+from gaugecast.operators.preparation import ADDITIVE, TIME_ORDER, lookback_windows, observations
 from gaugecast.plans import ingest, streams
 from gaugecast.plans.definitions import all_definitions
 from gaugecast.sources.files import Folder
 from gaugecast.sources.inputs import MODEL_PARAMETERS, read_input
 from gaugecast.sources.loading import LatestValues, OutputLoader
+from gaugecast.sources.tables import Table
 from gaugecast.streaming.feed import follow, table_stream
 from gaugecast.streaming.trackers import CurrentRates, FirstSightings, Sessions
 from tests.support import assert_same_rows, at, frame, naive, run_sql, tuples
@@ -72,6 +77,25 @@ def test_a_stopped_job_resumes_without_loss_or_doubling(resumed, odd, job, momen
     assert_same_rows(resumed[job, moment].result(), run_sql(odd, DEFINITIONS[job.__name__]))
 
 
+def dying_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks that pass everything on and then fail, unless they are a second attempt."""
+
+    def pass_on(batches):
+        yield from batches
+        if not TaskContext.get().attemptNumber():
+            raise RuntimeError("lost")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
+def test_tasks_that_die_halfway_neither_lose_nor_double_rows(cramped, odd, tmp_path):
+    samples = dying_once(observations(read_input(cramped, odd, "metric_samples"), ["series_id"]))
+    windows = lookback_windows(order_series(samples, ["series_id"], TIME_ORDER), ADDITIVE)
+    table, expected = Table(cramped, tmp_path), run_sql(odd, DEFINITIONS["lookback_windows"])
+    assert table.replace(dying_once(windows)) == expected.num_rows
+    assert_same_rows(table.read(), expected)
+
+
 def test_a_stopped_load_is_finished_before_newer_outputs(spark, odd, stop_at, tmp_path):
     lines, loader = read_input(spark, odd, "decoder_lines"), OutputLoader(spark, str(tmp_path))
     stop_at(tmp_path, 2, "after")
