@@ -12,9 +12,10 @@ from gaugecast.operators.features import FEATURE_TYPES
 from gaugecast.operators.requests import MODEL_KINDS, STAGES
 from gaugecast.operators.selection import LEVELS
 from gaugecast.plans.catalog import all_jobs, options_of
-from gaugecast.plans.runs import Request, run
+from gaugecast.plans.runs import Request, engineer, run
 from gaugecast.session import APPLICATION, build_session
 from gaugecast.sources import importing
+from gaugecast.sources.extracts import read_extract
 from gaugecast.sources.tables import save
 
 
@@ -49,6 +50,12 @@ def build_parser() -> ArgumentParser:
     stages.set_defaults(command=run_stages)
     _add_run_arguments(stages)
 
+    features = commands.add_parser("features", parents=[shared], help="derive features from a saved extract")
+    features.set_defaults(command=derive_features)
+    features.add_argument("--data-path", required=True)
+    features.add_argument("--feature-type", required=True, choices=FEATURE_TYPES)
+    features.add_argument("--pooled", action="store_true", help="merge all series into one sequence")
+
     job = commands.add_parser("job", parents=[shared], help="run a ready-made job and save its result")
     job.set_defaults(command=run_job)
     job.add_argument("name", help="see 'gaugecast jobs'")
@@ -80,6 +87,11 @@ def run_stages(arguments: Namespace) -> None:
         longest_first.select(*test.segments.keys, "n", "params", "valid_mse", "holdout_mse").show(truncate=40)
 
 
+def derive_features(arguments: Namespace) -> None:
+    samples = read_extract(_session(arguments), arguments.data_path)
+    engineer(samples, arguments.feature_type, arguments.out, {"source": arguments.data_path}, arguments.pooled)
+
+
 def run_job(arguments: Namespace) -> None:
     job = all_jobs().get(arguments.name)
     if job is None:

@@ -105,12 +105,13 @@ class Segments:
 def pack(observations: DataFrame, keys: Sequence[str], order: Sequence[str] = TIME_ORDER) -> Segments:
     """Order and pack observations of ``ts`` and ``y``, and stage the result for the many passes of training.
 
-    There must be at least one key, and the order columns may not be null.
+    There must be at least one key. The order is ascending with nulls last.
     """
     size = rows_per_task(observations.sparkSession)
 
     def whole(rows: DataFrame) -> DataFrame:
-        fields = ", ".join(dict.fromkeys([*order, "ts", "y"]))
+        ranks = (column if column in TIME_ORDER else f"{column} IS NULL, {column}" for column in order)
+        fields = ", ".join(dict.fromkeys([*ranks, *TIME_ORDER]))
         packed = aggregate(rows, keys, n="count(*)", points=f"sort_array(collect_list(struct({fields})))")
         return packed.selectExpr(*keys, "n", "0L AS segment", "points.ts", "points.y")
 

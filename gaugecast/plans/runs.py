@@ -3,7 +3,7 @@
 Every stage saves its result under the run's folder, so a later run can pick up from the dumps or the features.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -150,17 +150,24 @@ def generate(
     The time range in the tags is the one that the names of the ``files`` state, by default those of the lines. If
     they state none, it is that of the selected records.
     """
-    kind = feature_type_named(feature_type)
     parsed = dumps.sift(lines, f"{out}/parsed", selection.condition)
     first_ms, last_ms = stated_range(lines if files is None else files)
     if first_ms is None:
         first_ms, last_ms = parsed.first_ms, parsed.last_ms
-
-    keys, order = ((), ("ts_ms", *DUMP_SERIES, "value")) if pooled else (DUMP_SERIES, DUMP_ORDER)
     samples = extract_samples(parsed.chunks, selection).select(*DUMP_SERIES, "pod", "short_name", "ts", *DUMP_ORDER)
-    tags = selection_tags(selection, first_ms, last_ms) | {"feature_type": kind}
-    features = save_extract(engineer_features(samples, kind, keys, order), f"{out}/features", tags)
-    report(features, f"{out}/features", n_rejected_lines=parsed.n_rejected)
+    tags = selection_tags(selection, first_ms, last_ms)
+    return engineer(samples, feature_type, out, tags, pooled, n_rejected_lines=parsed.n_rejected)
+
+
+def engineer(
+    samples: DataFrame, feature_type: str | None, out: str, tags: dict, pooled: bool = False, **counts: int
+) -> DataFrame:
+    """Save the features of any sample table with the ``tags``, report them with the ``counts``, and read them back."""
+    kind = feature_type_named(feature_type)
+    keys, order = _keys_and_order(samples, pooled)
+    rows = engineer_features(samples, kind, keys, [*order, "value"])
+    features = save_extract(rows, f"{out}/features", tags | {"feature_type": kind})
+    report(features, f"{out}/features", **counts)
     return features
 
 
@@ -168,12 +175,16 @@ def train(features: DataFrame, model_kind: str, out: str, target: str = "value",
     """Tune and backtest a forecaster for each series of a feature table, and save models, predictions and scores."""
     if target not in features.columns:
         raise ValueError(f"the features have no column {target!r}")
-    series = next(columns for columns in _SERIES_COLUMNS if set(columns) <= set(features.columns))
-    exact_time = ["ts_ms"] if "ts_ms" in features.columns else []
-    rows = observations(features.withColumn("y", features[target]), [*series, *exact_time], "y")
-    if pooled or not series:
-        segments = pack_merged(rows, ["ts", *exact_time, *series, "y"])
-    else:
-        segments = pack(rows, series, ["ts", *exact_time, "y"])
+    keys, order = _keys_and_order(features, pooled)
+    needed = [column for column in (*keys, *order) if column != "ts"]
+    rows = observations(features.withColumn("y", features[target]), needed, "y")
+    segments = pack(rows, keys, [*order, "y"]) if keys else pack_merged(rows, [*order, "y"])
     (result,), _ = save_evaluation([backtest(segments, FORECASTERS[model_kind], out)], out)
     return result
+
+
+def _keys_and_order(rows: DataFrame, pooled: bool) -> tuple[Sequence[str], Sequence[str]]:
+    """The columns that tell a table's sequences apart, and those that order one. Pooled series take turns."""
+    series = next(columns for columns in _SERIES_COLUMNS if set(columns) <= set(rows.columns))
+    time = "ts_ms" if "ts_ms" in rows.columns else "ts"
+    return ((), (time, *series)) if pooled else (series, (time,))

@@ -1,11 +1,12 @@
 import json
 
+import pandas as pd
 import pytest
 
 from gaugecast import cli
 from gaugecast.plans.catalog import all_jobs
 from gaugecast.sources.tables import Table
-from tests.support import tuples
+from tests.support import dicts, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -24,6 +25,16 @@ def test_a_run_trains_on_another_application_s_dumps(tmp_path, capsys):
     assert "|all|60|" in capsys.readouterr().out.replace(" ", "")
 
 
+@pytest.mark.parametrize("option, gains", [([], [0, 0, 2, 10]), (["--pooled"], [-7, 0, 9, 17])])
+def test_features_are_derived_from_a_saved_extract(spark, tmp_path, option, gains):
+    times = pd.date_range("2024-03-04", periods=4, freq="10s", unit="us")
+    extract = pd.DataFrame({"date_col": times, "values": [1, 10, 3, 20], "container": list("abab")})
+    extract.to_parquet(tmp_path / "extract.parquet")
+    paths = ["--data-path", f"{tmp_path}/extract.parquet", "--out", str(tmp_path)]
+    cli.main(["features", *paths, "--feature-type", "utilization", *option])
+    assert sorted(row["usage_diff"] for row in dicts(Table(spark, tmp_path / "features").read())) == gains
+
+
 def test_a_job_takes_options_and_saves_its_result(spark, tiny, tmp_path):
     cli.main(["job", "top_memory_pods", "--tables", tiny, "--out", str(tmp_path), "--set", "count=1"])
     assert tuples(Table(spark, tmp_path / "result").read().select("place").distinct()) == [(1,)]

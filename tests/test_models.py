@@ -54,6 +54,14 @@ def test_segments_are_bounded_and_lose_nothing(cramped, monkeypatch):
     assert_same_rows(unpack_owned(pieces.rows, []).drop("ts"), list(enumerate(wavy(N).tolist())), tolerance=0)
 
 
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_a_null_label_takes_its_turn_last_in_a_merged_series(request, session):
+    rows = [(at(k // 2), None if k % 2 else "a", -float(k)) for k in range(200)]
+    table = frame(request.getfixturevalue(session), rows, "ts timestamp, label string, y double")
+    merged = segments.pack_merged(table, ["ts", "label", "y"])
+    assert_same_rows(unpack_owned(merged.rows, []).drop("ts"), [(k, -float(k)) for k in range(200)])
+
+
 @pytest.mark.parametrize("n_samples", [1, 60_000, 10**6])
 def test_every_series_meets_every_variant_once(whole, n_samples):
     variants = [{"number": k, "label": f"v{k}"} for k in range(7)]
