@@ -4,6 +4,7 @@ A model row has ``d``, ``center``, the coefficients ``ar`` and ``ma``, and ``rec
 newest first. ARIMA counts rows, not time.
 """
 
+import sys
 from collections.abc import Sequence
 from itertools import product
 
@@ -114,12 +115,15 @@ def _beside_models(segments: Segments, rule: SplitRule, orders: Sequence[Order])
 def _fit_split_series(segments: Segments, grid: Sequence[dict]) -> DataFrame:
     """Fit each segment of train alone and average the coefficients (Zhang, Duchi and Wainwright, 2013).
 
-    A second pass then finds the errors under that average, and the last segment gives the state to forecast from.
+    The mean is weighted by rows. The other coefficients are weighted by squared error, since in a single fit a flat
+    stretch would have no say either. A second pass then finds the errors under that average, and the last segment gives
+    the state to forecast from.
     """
     candidate = [*segments.keys, *_ORDER_COLUMNS]
     train = segments.where("own_from < n_train")
     estimates = _fit_segments(train.fan_out(grid))
-    averages = average_vectors(estimates, candidate, "coefficients", "least(own_to, n_train) - own_from")
+    weight = f"IF(place = 0, least(own_to, n_train) - own_from, greatest(sse, {sys.float_info.min}D))"
+    averages = average_vectors(estimates, candidate, "coefficients", weight)
     replayed = _fit_segments(train.join(averages).rows, coefficients="average")
     state = ("trained_until", "coefficients", "recent_values", "recent_errors")
     return aggregate(replayed, candidate, **{name: f"max_by({name}, segment)" for name in state}, sse="sum(sse)")

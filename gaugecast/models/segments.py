@@ -173,7 +173,7 @@ def sum_vectors(rows: DataFrame, keys: Sequence[str], vector: str) -> DataFrame:
 
 
 def average_vectors(rows: DataFrame, keys: Sequence[str], vector: str, weight: str) -> DataFrame:
-    """Per group, the element-wise weighted ``average`` of equally long arrays."""
-    items = rows.selectExpr(*keys, f"{weight} AS weight", f"posexplode({vector}) AS (place, item)")
+    """Per group, the element-wise ``average`` of equally long arrays. The weight may depend on an item's ``place``."""
+    items = with_columns(rows.selectExpr("*", f"posexplode({vector}) AS (place, item)"), weight=weight)
     means = aggregate(items, [*keys, "place"], item="try_divide(sum(double(item) * weight), sum(weight))")
     return aggregate(means, keys, average=list_by("place", "item"))

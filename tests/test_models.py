@@ -115,6 +115,14 @@ def test_a_split_series_gets_a_consistent_arima_model(split, whole):
     assert [row["yhat_shifted"] for row in forecast] == approx([None] * 140 + list(path[:70]))
 
 
+def test_flat_segments_do_not_dilute_an_arima_model(spark, cramped):
+    series = {None: np.r_[wavy(150), np.full(550, wavy(150)[-1])], "constant": np.full(N, 3.0)}
+    split_fit, whole_fit = (arima.fit(packed(session, series), CUMULATIVE, [(1, 1, 1)]) for session in (cramped, spark))
+    models = {row["id"]: row for row in dicts(split_fit)}
+    assert models[None]["mse"] <= 1.005 * long_only(whole_fit)[0]["mse"]
+    assert models["constant"]["ar"] == models["constant"]["ma"] == [0]
+
+
 def test_orders_are_scored_across_segments(split):
     scores = long_only(arima.score_orders(split, CUMULATIVE), "grid_pos")
     assert len(scores) == 12 and sum(row["is_best"] for row in scores) == 1
