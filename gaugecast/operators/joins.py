@@ -6,31 +6,33 @@ from math import ceil
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from gaugecast.frames import with_columns, with_scalars
+from gaugecast.frames import aggregate, with_columns, with_scalars
 from gaugecast.session import broadcast_bytes, rows_per_task, shuffle_partitions
 from gaugecast.workspace import stage_and_measure
 
 MAX_HEAVY_KEYS = 10_000
 
-# What a row of a broadcast table takes beyond its content.
+# What a row of a broadcast table, and each field in it, takes beyond its content.
 _ROW_OVERHEAD_BYTES = 64
+_FIELD_BYTES = 8
 
 
 def key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int, share: float = 0) -> dict[int, int]:
+def heavy_keys(rows: DataFrame, keys: Sequence[str], limit: int, share: float = 0, weight: str = "1") -> dict[int, int]:
     """The `key_hash` and row count of the keys with more than ``limit`` rows and more than that ``share`` of all.
 
-    This pass reads only the key columns and counts before it shuffles. It returns at most the `MAX_HEAVY_KEYS`
-    heaviest, as hashes of fixed size. A collision only makes a light key be treated with the care of a heavy one.
+    This pass reads only the key columns and counts before it shuffles; a row counts ``weight`` times. It returns at
+    most the `MAX_HEAVY_KEYS` heaviest, as hashes of fixed size. A collision only makes a light key be treated with the
+    care of a heavy one.
     """
-    counts = rows.selectExpr(f"{key_hash(keys)} AS hash").rollup("hash").count().where(f"count > {limit}")
-    heaviest = dict(counts.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS + 1).collect())
-    total = heaviest.pop(None, 0)
+    counts = aggregate(rows, [f"{key_hash(keys)} AS hash"], count=f"sum({weight})").where(f"count > {limit}")
+    heaviest = dict(counts.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect())
+    total = rows.selectExpr(f"sum({weight})").first()[0] if heaviest and share else 0
     return {hashed: n for hashed, n in heaviest.items() if n > share * total}
 
 
@@ -42,15 +44,21 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def skew_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", limit: int | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    limit: int | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join two tables of any size, dealing each heavy key of ``rows`` into pieces of about ``limit`` rows.
 
-    Only the rows of ``table`` that belong to heavy keys are copied, once per piece.
+    Only the rows of ``table`` that belong to heavy keys are copied, once per piece. If its column ``counted_in``
+    already tells how many ``rows`` each key has, these are not counted again.
     """
     spark = rows.sparkSession
     limit = limit or rows_per_task(spark)
-    heavy = heavy_keys(rows, keys, limit)
+    heavy = heavy_keys(table, keys, limit, weight=counted_in) if counted_in else heavy_keys(rows, keys, limit)
     if not heavy:
         return join_on(rows, table, keys, how)
 
@@ -76,9 +84,10 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        row_bytes = f"octet_length(to_json(struct({', '.join(table.columns)}))) + {_ROW_OVERHEAD_BYTES}"
+        row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_field_bytes, table.schema)])
         bounds = {"lowest": f"min({keys[0]})", "highest": f"max({keys[0]})"} if keys else {}
         self.table, self._measures = stage_and_measure(table, "lookup", n_bytes=f"nvl(sum({row_bytes}), 0)", **bounds)
+        self.is_empty = not self._measures["n_bytes"]
         self.is_small = self._measures["n_bytes"] <= broadcast_bytes(table.sparkSession)
         self.keys = list(keys)
 
@@ -87,14 +96,31 @@ class Lookup:
         """The condition that the first key lies within its bounds in the table. A scan can skip whole files by it."""
         return F.col(self.keys[0]).between(F.lit(self._measures["lowest"]), F.lit(self._measures["highest"]))
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "inner", counted_in: str | None = None) -> DataFrame:
         if not self.keys:
             return with_scalars(rows, self.table)
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), self.keys, how)
-        return skew_join(rows, self.table, self.keys, how)
+        return skew_join(rows, self.table, self.keys, how, counted_in=counted_in)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join with a `Lookup` that is needed only once."""
     return Lookup(table, keys).join(rows, how)
+
+
+def with_group_facts(rows: DataFrame, keys: Sequence[str], having: str, how: str = "inner", **facts: str) -> DataFrame:
+    """Add aggregates of each row's group, and its size ``n_rows``, where the group meets the condition ``having``.
+
+    A window would do the same, but only by taking each whole group to one task. ``rows`` is read twice.
+    """
+    groups = aggregate(rows, keys, n_rows="count(*)", **facts).where(having)
+    return Lookup(groups, keys).join(rows, how, counted_in="n_rows")
+
+
+def _field_bytes(field: StructField) -> str:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return f"{_FIELD_BYTES} + nvl(octet_length({field.name}), 0)"
+    if isinstance(field.dataType, AtomicType):
+        return str(_FIELD_BYTES)
+    return f"{_FIELD_BYTES} + octet_length(to_json(struct({field.name})))"

@@ -25,6 +25,10 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Delete the folder and all in it. This is only for folders that the running job has made itself."""
+        self._system.delete(self._path, True)
+
     def entries(self) -> dict[str, bool]:
         """The name of everything directly inside, and whether it is a folder. Empty if the folder is missing."""
         if not self.exists:

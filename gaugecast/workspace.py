@@ -2,19 +2,25 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from tempfile import TemporaryDirectory
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.frames import observed
+from gaugecast.sources.files import Folder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 # A staged row can hold megabytes of arrays, so row groups are kept small and their size is checked early.
 _STAGING_OPTIONS = {"parquet.block.size": str(32 << 20), "parquet.page.size.row.check.min": "4"}
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names. Only a local session without one falls back on a temporary folder."""
@@ -37,10 +43,7 @@ def unique_name(label: str) -> str:
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once and read them back from shared storage, where they outlive any executor."""
-    spark = rows.sparkSession
-    path = fresh_folder(spark, f"staged/{label}")
-    rows.write.options(**_STAGING_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stage_in(_scratch_folder.get(), rows, label)
 
 
 def stage_and_measure(rows: DataFrame, label: str, **aggregates: str) -> tuple[DataFrame, dict]:
@@ -49,6 +52,34 @@ def stage_and_measure(rows: DataFrame, label: str, **aggregates: str) -> tuple[D
     return stage(rows, label), measures.get
 
 
+class Scratch:
+    """A stretch of work that cleans up after itself. Of all that is staged in it, only what `keep` stages outlives it.
+
+    Meanwhile Spark frees each query's shuffle files as soon as the query ends, unless the session says otherwise.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = fresh_folder(spark, "staged/scratch")
+        self._outer_folder = _scratch_folder.get()
+        self._frees_shuffles = spark.conf.get(_FREE_SHUFFLES, None) is None
+
+    def __enter__(self) -> Self:
+        _scratch_folder.set(self._folder)
+        if self._frees_shuffles:
+            self._spark.conf.set(_FREE_SHUFFLES, "true")
+        return self
+
+    def keep(self, rows: DataFrame, label: str) -> DataFrame:
+        return _stage_in(self._outer_folder, rows, label)
+
+    def __exit__(self, *error) -> None:
+        _scratch_folder.set(self._outer_folder)
+        if self._frees_shuffles:
+            self._spark.conf.unset(_FREE_SHUFFLES)
+        Folder(self._spark, self._folder).remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for a few uses. The lineage stays, so a lost executor's share is computed again."""
@@ -58,6 +89,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _stage_in(folder: str | None, rows: DataFrame, label: str) -> DataFrame:
+    spark = rows.sparkSession
+    path = f"{folder}/{unique_name(label)}" if folder else fresh_folder(spark, f"staged/{label}")
+    rows.write.options(**_STAGING_OPTIONS).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @cache
 def _local_scratch() -> TemporaryDirectory:
     return TemporaryDirectory(prefix="gaugecast-", ignore_cleanup_errors=True)
