@@ -12,7 +12,7 @@ from gaugecast.llm.kernels.text import is_space, split_words, text_portions
 
 # The library keeps about a hundred bytes for each byte that it is given.
 _CALL_BYTES = 1 << 17
-_MAX_MEMO_BYTES = 16 << 20
+_MAX_MEMO_BYTES = 24 << 20
 
 _WORD_BREAK = "\n"
 _PROBE = " It's 12\t3 o'clock,\n\n. ́e\vand\fall\r\nis  well "
@@ -50,7 +50,9 @@ class TextEncoder:
         """Where each of these different words is in the memo, once the new ones have been added."""
         if self._memo_words.nbytes > _MAX_MEMO_BYTES:
             self._forget()
-        entries = to_numpy(pc.index_in(words, self._memo_words).fill_null(-1)).astype(np.int64)
+        # The memo is looked up among the words, because it is their table that is built anew for each call.
+        found, entries = pc.index_in(self._memo_words, words), np.full(len(words), -1)
+        entries[to_numpy(found.drop_null())] = np.flatnonzero(to_numpy(found.is_valid()))
         new = words.filter(entries < 0)
         entries[entries < 0] = len(self._memo_words) + np.arange(len(new))
         encoded = (self._encode_words(new[part]) for part in text_portions(new, _CALL_BYTES))

@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
@@ -53,7 +53,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -
     n_ids = max(end_id, *tokenizer.get_vocab().values()) + 1
     id_type = np.uint16 if n_ids <= 1 << 16 else np.uint32
     with Scratch(spark):
-        tokenize = partial(_tokenize, definition=tokenizer.to_str(), end_id=end_id, id_type=id_type)
+        shared = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
+        tokenize = partial(_tokenize, shared=shared, end_id=end_id, id_type=id_type)
         tokens = texts_of(docs).mapInArrow(tokenize, "doc_id long, ids binary")
         # The row id lets the sort divide even a mass of identical rows.
         ties = ["xxhash64(ids) AS variant", "monotonically_increasing_id() AS row_id"]
@@ -99,13 +100,14 @@ def _count_ids(tokens: DataFrame, n_ids: int, id_type: type) -> np.ndarray:
     return totals
 
 
-def _tokenize(batches: Batches, definition: str, end_id: int, id_type: type) -> Iterator[pa.RecordBatch]:
+def _tokenize(batches: Batches, shared: Broadcast, end_id: int, id_type: type) -> Iterator[pa.RecordBatch]:
+    """A worker keeps a broadcast value from task to task, so the encoder and its memo are left in there."""
     # Spark has given the other cores to other tasks.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    encoder = None
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = TextEncoder(shared.value["definition"])
     for batch in in_portions(batches, limit=_TOKENIZING_BYTES):
-        encoder = encoder or TextEncoder(definition)
-        ids = encoder(batch["text"])
+        ids = shared.value["encoder"](batch["text"])
         ended = Ragged.of_sizes(np.insert(ids.values.astype(id_type), ids.bounds[1:], end_id), ids.sizes + 1)
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ended.to_binary()})
 
