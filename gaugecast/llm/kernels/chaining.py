@@ -139,7 +139,7 @@ class Aligner:
         best, best_slack = Alignment(0, 0, 0, 0, 0), 0.0
         for edits, front in enumerate(_wavefronts(words, source)):
             diagonal = max(front, key=front.get)
-            if (slack := self.tolerance * front[diagonal] - edits) >= best_slack:
+            if (slack := self.tolerance * front[diagonal] - edits) >= best_slack - _ROUNDING:
                 best, best_slack = Alignment(0, front[diagonal], 0, front[diagonal] + diagonal, edits), slack
             if front[diagonal] == len(words) or slack < best_slack - _PATIENCE * (1 - self.tolerance):
                 break

@@ -47,7 +47,8 @@ def repeated_passages(
     ``1 - min_identity`` of its length. Words are runs of anything but white space, with A to Z in lower case.
 
     Returns ``doc_id, source_id, start, end, source_start, source_end, edits``, in words from 0 with the ends excluded.
-    Passages may overlap. Repeats within one document do not count. Odd rows are read as in `remove_repeated_passages`.
+    Passages may overlap, but none lies within another; of equal ones, that with the first source is given. Repeats
+    within one document do not count. Odd rows are read as in `remove_repeated_passages`.
     """
     finder = RepeatFinder(min_words, min_identity, seed_words, window, max_gap)
     if not (1 <= window <= MAX_WINDOW and seed_words >= 1 and finder.sure_words <= min_words and 0 < min_identity <= 1):
@@ -61,7 +62,7 @@ def repeated_passages(
         missed = _missed_matches(matches, passages, words, finder)
         if missed is not None:
             passages = passages.union(_aligned(missed, min_words, words, finder))
-        return scratch.keep(passages.distinct(), "repeated-passages")
+        return scratch.keep(_outermost(passages), "repeated-passages")
 
 
 def _seed_matches(texts: DataFrame, finder: RepeatFinder) -> DataFrame:
@@ -100,3 +101,9 @@ def _missed_matches(matches: DataFrame, passages: DataFrame, words: DataFrame, f
     ends = "array_distinct(array(min(struct(at, first)), max(struct(at, first))))"
     thinned = aggregate(found, ["doc_id", f"at div {finder.min_words}"], ends=ends)
     return thinned.selectExpr("doc_id", "inline(ends)").select("doc_id", "at", "first.*")
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    order = "PARTITION BY doc_id ORDER BY start, end DESC, source_id, source_start, source_end, edits"
+    reached = with_columns(passages, reached=f"max(end) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
+    return reached.where("end > nvl(reached, 0)").drop("reached")
