@@ -42,7 +42,8 @@ def benchmark_matches(
         texts = one_row_per_id(texts_of(docs)).where("doc_id IS NOT NULL").toDF("id", "text")
         windows = stage(texts.mapInArrow(scan, WINDOWS).drop("n_windows"), "windows")
         renamed = ["id AS item_id", "at AS item_at", "slots AS item_slots"]
-        hits = lookup_join(windows, items.selectExpr("key", "is_template", "n_windows", *renamed), ["key", "is_template"])
+        keys = ["key", "is_template"]
+        hits = lookup_join(windows, items.selectExpr(*keys, "n_windows", *renamed), keys)
         return scratch.keep(_stretches(hits).where(f"consistency >= {min_consistency}D").distinct(), "matches")
 
 

@@ -45,4 +45,5 @@ def _grouped_by_full_hash(texts: DataFrame) -> DataFrame:
         f"unhex(sha2({CONTENT}, 256)) AS digest",
     )
     grouped = with_group_facts(stage(hashed, "digests"), ["digest"], "true", best=f"min({_PREFERENCE})")
-    return grouped.selectExpr("doc_id", "best.doc_id AS keep_id", "n_rows AS group_size", "row_id = best.row_id AS kept")
+    verdict = ["best.doc_id AS keep_id", "n_rows AS group_size", "row_id = best.row_id AS kept"]
+    return grouped.selectExpr("doc_id", *verdict)

@@ -48,7 +48,8 @@ SIMILAR_DOCUMENTS_SQL = r"""
     ),
     sizes AS (SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
     shared AS (
-        SELECT a.doc_id, b.doc_id AS other_id, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+        SELECT a.doc_id, b.doc_id AS other_id, count(*) AS n
+        FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
     ),
     links AS (
         SELECT shared.doc_id, other_id

@@ -103,7 +103,7 @@ class Aligner:
     reach: int
 
     def passages(self, chain: list[Anchor], words: list[int], source: list[int]) -> Iterator[Alignment]:
-        """A chain is cut at each gap that is too unlike, and then at its worst gaps until the pieces are alike enough."""
+        """A chain is cut at each gap that is too unlike, and then at its worst gaps until the pieces are alike."""
         chain = [link for link in chain if words[link.at : link.end] == source[link.source_at : link.source_end]]
         gaps = [self._gap_edits(one, other, words, source) for one, other in pairwise(chain)]
         cuts = [0, *(at for at, edits in enumerate(gaps, 1) if edits is None), len(chain)]
@@ -123,7 +123,8 @@ class Aligner:
         return edit_distance(*between, limit=2 * _PATIENCE + int(self.tolerance * _gap(one, other)))
 
     def _extended(self, first: Anchor, last: Anchor, edits: int, words: list[int], source: list[int]) -> Alignment:
-        before = (text[max(0, at - self.reach) : at][::-1] for text, at in ((words, first.at), (source, first.source_at)))
+        starts = (words, first.at), (source, first.source_at)
+        before = (text[max(0, at - self.reach) : at][::-1] for text, at in starts)
         after = (text[at : at + self.reach] for text, at in ((words, last.end), (source, last.source_end)))
         back, ahead = self._extension(*before), self._extension(*after)
         return Alignment(

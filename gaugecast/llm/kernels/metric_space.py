@@ -51,7 +51,8 @@ def whole_sets(batches: Batches, width: int) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches):
         sets = shingle_sets(batch["text"], width)
         digests = [blake2b(row, digest_size=16).digest() for row in sets]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n": sets.sizes, "digest": digests, "shingles": sets.to_lists()})
+        columns = {"doc_id": batch["doc_id"], "n": sets.sizes, "digest": digests, "shingles": sets.to_lists()}
+        yield pa.record_batch(columns)
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,8 @@ class Points:
         lacks[owners[holds_usual], (np.cumsum(is_usual) - 1)[codes[holds_usual]]] = False
         lacking, lacked = np.nonzero(lacks)
         owners, codes = np.append(owners[~holds_usual], lacking), np.append(codes[~holds_usual], usual[lacked])
-        differences = Ragged.of_sizes(codes[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(sets)))
+        by_owner = np.argsort(owners, kind="stable")
+        differences = Ragged.of_sizes(codes[by_owner], np.bincount(owners, minlength=len(sets)))
         is_shared = np.minimum(counts, len(sets) - counts) > 1
         return cls(sets.sizes, differences.sizes, differences.where(is_shared[differences.values]), len(counts))
 

@@ -79,7 +79,7 @@ class RepeatFinder:
             yield pa.record_batch(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names)
 
     def unexplained_windows(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """The windows of ``min_words`` whose seeds are all among the ``matched``, but that ``passages`` do not cover."""
+        """The windows of ``min_words`` whose seeds are all ``matched``, but that ``passages`` do not cover."""
         for batch in in_portions(batches, "words"):
             words, matched = Ragged.from_binary(batch["words"], np.uint32), Ragged.from_lists(batch["matched"])
             minima = self._window_minima(words)
@@ -102,7 +102,8 @@ class RepeatFinder:
 
     def _window_minima(self, words: Ragged) -> Ragged:
         kmers = window_hashes(words, self.seed_words)
-        return kmers.holding(kmers.values & ~_PLACE_BITS | kmers.positions & _PLACE_BITS).windows(self.window, np.minimum)
+        placed = kmers.holding(kmers.values & ~_PLACE_BITS | kmers.positions & _PLACE_BITS)
+        return placed.windows(self.window, np.minimum)
 
     def _framed(self, chain: list[Anchor]) -> dict:
         start, source_start = max(0, chain[0].at - self.max_gap), max(0, chain[0].source_at - self.max_gap)

@@ -84,7 +84,9 @@ def _aligned(matches: DataFrame, size: int, words: DataFrame, finder: RepeatFind
     return both.mapInArrow(finder.align, PASSAGES)
 
 
-def _missed_matches(matches: DataFrame, passages: DataFrame, words: DataFrame, finder: RepeatFinder) -> DataFrame | None:
+def _missed_matches(
+    matches: DataFrame, passages: DataFrame, words: DataFrame, finder: RepeatFinder
+) -> DataFrame | None:
     """Matches of whole passages for the exact repeats that no chain has led to, if there can be any.
 
     The seeds of a passage may all have been seen first in documents that hold only parts of it. Such windows are few,
@@ -97,7 +99,8 @@ def _missed_matches(matches: DataFrame, passages: DataFrame, words: DataFrame, f
     if not count["n"]:
         return None
     places = words.mapInArrow(partial(finder.windows_that_pass, key_filter=key_filter(wanted, count["n"])), SEEDS)
-    found = lookup_join(wanted, aggregate(places, ["key"], first=_FIRST_PLACE), ["key"]).where("first.source_id < doc_id")
+    firsts = aggregate(places, ["key"], first=_FIRST_PLACE)
+    found = lookup_join(wanted, firsts, ["key"]).where("first.source_id < doc_id")
     ends = "array_distinct(array(min(struct(at, first)), max(struct(at, first))))"
     thinned = aggregate(found, ["doc_id", f"at div {finder.min_words}"], ends=ends)
     return thinned.selectExpr("doc_id", "inline(ends)").select("doc_id", "at", "first.*")
@@ -105,5 +108,6 @@ def _missed_matches(matches: DataFrame, passages: DataFrame, words: DataFrame, f
 
 def _outermost(passages: DataFrame) -> DataFrame:
     order = "PARTITION BY doc_id ORDER BY start, end DESC, source_id, source_start, source_end, edits"
-    reached = with_columns(passages, reached=f"max(end) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    reached = with_columns(passages, reached=f"max(end) OVER ({order} {earlier})")
     return reached.where("end > nvl(reached, 0)").drop("reached")

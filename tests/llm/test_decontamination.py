@@ -16,7 +16,7 @@ SHORT = "which river runs through the old capital"
 TEXTS = {
     "verbatim": f"Some notes é. {QUESTION} The end.",
     "other case and spacing": QUESTION.upper().replace(" ", "\n "),
-    "other values": RIDE.format("Mary Ann", "1,250.5", "miles", "Émile", "twenty-one", "miles", *["Mary Ann"] * 2, "Émile"),
+    "other values": RIDE.format("Mo Li", "1,250.5", "miles", "Émile", "twenty-one", "miles", "Mo Li", "Mo Li", "Émile"),
     "short item": f"Tell me {SHORT}, please.",
     "in a long text": " ".join([*prose(0, 200_000), QUESTION]),
     "inconsistent slots": RIDE.format("Cy", 7, "miles", "Di", 7, "hours", "Ed", "Flo", "Gus"),
@@ -61,8 +61,9 @@ def test_plain_words_match_as_all_windows_compared_would(cramped):
     def windows(words: list[str]) -> set[tuple]:
         return set(zip(*(words[skip:] for skip in range(10)), strict=False))
 
-    items, docs = ([stock[at : at + random.randint(10, 25)] for at in random.choices(range(140), k=n)] for n in (9, 400))
-    tables = ([(at, " ".join(words)) for at, words in enumerate(texts)] for texts in (docs, items))
+    texts = [stock[at : at + random.randint(10, 25)] for at in random.choices(range(140), k=409)]
+    items, docs = texts[:9], texts[9:]
+    tables = ([(at, " ".join(words)) for at, words in enumerate(side)] for side in (docs, items))
     found = benchmark_matches(corpus(cramped, next(tables)), frame(cramped, next(tables), ITEMS))
     expected = [(a, b) for a, doc in enumerate(docs) for b, item in enumerate(items) if windows(doc) & windows(item)]
     assert_same_rows(found.select("doc_id", "item_id"), expected)

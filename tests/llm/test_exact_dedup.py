@@ -19,6 +19,6 @@ def test_equal_texts_are_grouped_and_the_longest_stays(cramped):
 
 def test_only_texts_of_equal_length_and_prefix_are_hashed_in_full(spark, monkeypatch):
     hashed, group = [], exact_dedup._grouped_by_full_hash
-    monkeypatch.setattr(exact_dedup, "_grouped_by_full_hash", lambda texts: hashed.extend(tuples(texts)) or group(texts))
+    monkeypatch.setattr(exact_dedup, "_grouped_by_full_hash", lambda rows: hashed.extend(tuples(rows)) or group(rows))
     exact_duplicates(corpus(spark, [(1, "abc"), (2, "abd"), (3, "xbc"), (4, "abcd")]), prefix_chars=2)
     assert hashed == [(1, "abc"), (2, "abd")]

@@ -43,8 +43,9 @@ def test_regions_too_large_for_a_task_give_the_same_components(cramped):
 
 def test_odd_documents_and_a_pair_right_at_the_threshold(spark):
     ten, long = prose(0, 12), prose(1, 150_000)
-    rows = [(1, " ".join(ten)), (2, "\t".join(ten[:-1])), (3, " ".join(ten[2:])), (4, None), (5, ""), (6, " "), (7, "a b")]
-    rows += [(8, "A\nB"), (9, "a"), (10, "É"), (11, "é"), (None, "a b"), (12, " ".join(long)), (13, " ".join(long[99:]))]
+    rows = [(1, " ".join(ten)), (2, "\t".join(ten[:-1])), (3, " ".join(ten[2:])), (4, None), (5, ""), (6, " ")]
+    rows += [(7, "a b"), (8, "A\nB"), (9, "a"), (10, "É"), (11, "é"), (None, "a b")]
+    rows += [(12, " ".join(long)), (13, " ".join(long[99:]))]
     found = jaccard_components(corpus(spark, [*rows, rows[0], (9, None)]), 3, 0.9)
     assert_same_rows(found, brute_force(rows, 3, 0.9))
     assert_same_rows(found.where("component_id != doc_id").drop("n_shingles"), [(2, 1), (8, 7), (13, 12)])

@@ -66,7 +66,10 @@ def test_no_documents_give_no_rows_of_the_same_columns(results, small, empty, jo
 
 @pytest.mark.parametrize(
     "job, sql",
-    [(jobs.exact_duplicate_groups, jobs.EXACT_DUPLICATES_SQL), (jobs.similar_document_groups, jobs.SIMILAR_DOCUMENTS_SQL)],
+    [
+        (jobs.exact_duplicate_groups, jobs.EXACT_DUPLICATES_SQL),
+        (jobs.similar_document_groups, jobs.SIMILAR_DOCUMENTS_SQL),
+    ],
     ids=["exact", "similar"],
 )
 def test_duplicates_match_their_definition(results, small, job, sql):
@@ -83,7 +86,8 @@ def test_held_out_documents_get_their_quality(beside_documents):
     rows = beside_documents(jobs.quality_scores)
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2) for row in rows)
     for label in (0, 1):
-        assert np.mean([row["predicted"] == label for row in rows if row["held_out"] and row["quality"] == label]) >= 0.9
+        hits = [row["predicted"] == label for row in rows if row["held_out"] and row["quality"] == label]
+        assert np.mean(hits) >= 0.9
 
 
 def test_good_documents_are_more_like_the_target_than_bad_ones(beside_documents):
@@ -114,7 +118,8 @@ def test_the_pipeline_encodes_only_distinct_and_clean_documents(beside_documents
         start += len(ids)
     texts = {row["doc_id"]: row["original"] for row in rows}
     assert len(set(texts.values())) == len(texts) < len(rows) and list(texts) == sorted(texts)
-    assert not any(row["doc_id"] in texts for row in beside_documents(jobs.contaminated_documents) if row["contaminated"])
+    leaks = {row["doc_id"] for row in beside_documents(jobs.contaminated_documents) if row["contaminated"]}
+    assert leaks.isdisjoint(texts)
 
 
 def test_each_stage_acts_on_odd_rows_and_keeps_their_columns(spark, small):

@@ -50,7 +50,8 @@ def test_crowded_segments_are_joined_again_on_what_is_left(cramped):
 
 def test_repeated_lines_are_taken_out_of_odd_documents(spark):
     line, long = "A line that is long enough to match with edits", " ".join(prose(0, 100_000))
-    rows = [(1, f"{line}\n\nok\n{long}"), (2, f"new\n{line}!!\n\nok\nOk\n{line}???\n"), (3, None), (4, ""), (None, line)]
+    rows = [(1, f"{line}\n\nok\n{long}"), (2, f"new\n{line}!!\n\nok\nOk\n{line}???\n")]
+    rows += [(3, None), (4, ""), (None, line)]
     rows += [(5, "twice"), (5, "twice"), (6, f"{long[:9999]}#{long[9999:]}"), (7, "again\nagain"), (7, "a lesser text")]
     expected = [(1, rows[0][1], 4, 0, 0), (2, f"new\n\nOk\n{line}???\n", 7, 2, 1), (3, None, 0, 0, 0), (4, "", 1, 0, 0)]
     expected += [(None, line, 1, 0, 0), (5, "twice", 1, 0, 0), (6, "", 1, 1, 1), (7, "again", 2, 1, 0)]

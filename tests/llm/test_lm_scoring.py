@@ -35,7 +35,8 @@ def brute_force(rows: list[tuple], order: int, vocabulary_size: int, prior_weigh
     results = []
     for at, ((doc_id, _, in_target), text) in enumerate(zip(rows, texts, strict=True)):
         others = [k for k in range(len(rows)) if k != at]
-        target, background = loss(text, [texts[k] for k in others if rows[k][2]]), loss(text, [texts[k] for k in others])
+        target = loss(text, [texts[k] for k in others if rows[k][2]])
+        background = loss(text, [texts[k] for k in others])
         counts = len(text) - 1, text.count(UNKNOWN)
         results.append((doc_id, bool(in_target), *counts, target, background, target - background))
     return results

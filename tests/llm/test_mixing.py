@@ -34,7 +34,8 @@ def test_targets_are_capped_shared_anew_and_nearly_met(cramped):
 
 
 def test_chances_follow_the_quality_weights(spark):
-    measured = spark.range(40_000).selectExpr("id AS doc_id", "'web' AS source", "1 AS size", "1 + id % 2 * 3 AS quality")
+    columns = "id AS doc_id", "'web' AS source", "1 AS size", "1 + id % 2 * 3 AS quality"
+    measured = spark.range(40_000).selectExpr(*columns)
     drawn = dicts(plan_mix(measured, {"web": 1, "missing": 9}, budget_share=0.025).where("copies > 0"))
     assert len(drawn) == 1000 and sum(row["doc_id"] % 2 for row in drawn) == approx(800, abs=45)
 

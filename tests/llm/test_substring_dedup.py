@@ -54,7 +54,8 @@ def test_edited_passages_are_taken_out_of_odd_documents(spark):
     rows = [(1, " ".join(original)), (2, f" Before é\n{changed.replace('É', 'é')}\n\tafter "), (3, None), (4, "")]
     rows += [(None, changed), (5, " ".join(original[:49])), (6, long), (6, long), (7, f"{long} and more")]
     found = by_id(remove_repeated_passages(corpus(spark, rows)))
-    assert {doc_id: row["text"] for doc_id, row in found.items()} == dict(rows) | {2: " Before é\nafter ", 7: "and more"}
+    expected = dict(rows) | {2: " Before é\nafter ", 7: "and more"}
+    assert {doc_id: row["text"] for doc_id, row in found.items()} == expected
     assert [tuple(passage.values()) for passage in found[2]["passages"]] == [(2, 202, 1, 0, 200, 7)]
     for doc_id, text in rows:
         assert found[doc_id]["n_removed_words"] == len(words_of(text)) - len(words_of(found[doc_id]["text"]))
