@@ -81,20 +81,22 @@ class Lookup:
     """A table that is usually small, computed and measured once, to be joined to large ones.
 
     It is broadcast if it measures small, and goes through `skew_join` if not. Without keys it has one row at most.
+    Any further ``aggregates`` over the table are taken in the same pass, and are found in ``measures``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], **aggregates: str):
         row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_field_bytes, table.schema)])
-        bounds = {"lowest": f"min({keys[0]})", "highest": f"max({keys[0]})"} if keys else {}
-        self.table, self._measures = stage_and_measure(table, "lookup", n_bytes=f"nvl(sum({row_bytes}), 0)", **bounds)
-        self.is_empty = not self._measures["n_bytes"]
-        self.is_small = self._measures["n_bytes"] <= broadcast_bytes(table.sparkSession)
+        aggregates["n_bytes"] = f"nvl(sum({row_bytes}), 0)"
+        if keys:
+            aggregates |= {"lowest": f"min({keys[0]})", "highest": f"max({keys[0]})"}
+        self.table, self.measures = stage_and_measure(table, "lookup", **aggregates)
+        self.is_small = self.measures["n_bytes"] <= broadcast_bytes(table.sparkSession)
         self.keys = list(keys)
 
     @property
     def key_range(self) -> Column:
         """The condition that the first key lies within its bounds in the table. A scan can skip whole files by it."""
-        return F.col(self.keys[0]).between(F.lit(self._measures["lowest"]), F.lit(self._measures["highest"]))
+        return F.col(self.keys[0]).between(F.lit(self.measures["lowest"]), F.lit(self.measures["highest"]))
 
     def join(self, rows: DataFrame, how: str = "inner", counted_in: str | None = None) -> DataFrame:
         if not self.keys:

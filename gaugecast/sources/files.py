@@ -29,6 +29,11 @@ class Folder:
         """Delete the folder and all in it. This is only for folders that the running job has made itself."""
         self._system.delete(self._path, True)
 
+    def move_into(self, parent: "Folder") -> None:
+        parent.create()
+        if not self._system.rename(self._path, self._path_class(parent._path, self._path.getName())):
+            raise OSError(f"{self.uri} could not be moved into {parent.uri}")
+
     def entries(self) -> dict[str, bool]:
         """The name of everything directly inside, and whether it is a folder. Empty if the folder is missing."""
         if not self.exists:

@@ -1,7 +1,10 @@
 """The tables that jobs keep: folders of Parquet or text that Spark writes, and a record of which ones count."""
 
 import json
+import re
+from collections import deque
 from collections.abc import Callable, Collection, Sequence
+from functools import reduce
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -12,13 +15,30 @@ from pyspark.sql.types import StructType
 from gaugecast.frames import observed
 from gaugecast.sources.files import Folder
 
+Combine = Callable[[DataFrame], DataFrame]
+
+# So many appended versions are rewritten as one, and so many of those once more.
+VERSIONS_PER_FOLD = 16
+# A reader may go on with a state of the table while so many further changes are made.
+GRACE_CHANGES = 2
+
+# How a version's folder starts: the whole table, a rewritten part of it, and appended rows after 0, 1 and 2 folds.
+_CHANGES, _RETIRED = "_changes", "_retired"
+_WHOLE, _REWRITTEN = "version=v", f"{_CHANGES}/version=m"
+_APPENDED = tuple(f"{_CHANGES}/version={tier}" for tier in "abc")
+_VERSION = re.compile(rf"({_CHANGES}/)?version=[a-z]\d+-[0-9a-f]{{8}}")
+
 
 class Table:
     """A stored table that changes all at once or not at all.
 
     Spark writes every change to a new ``version=...`` folder. A small manifest, published last, lists the folders
     that now make up the table. A job that stops before that leaves the table as it was and can simply be run again.
-    Nothing is ever deleted, so running readers are safe. One job at a time may write.
+    One job at a time may write.
+
+    After `replace`, any Parquet reader finds just the new rows under the path: the earlier version is kept, but under
+    ``_retired``, where readers do not look. Partial changes lie under ``_changes`` and need `read`. Of those, this
+    object removes the ones that it has itself written and superseded. It never removes anything else.
 
     A change may carry an ascending ``batch`` number. It is skipped if the table has reached that number already,
     which makes the replay of a streaming batch harmless.
@@ -39,6 +59,8 @@ class Table:
         self._options = {"format": "parquet"} | options
         self._manifests = Folder(spark, f"{self.path}/_manifests")
         self._known = {"number": 0, "batch": -1, "folders": []}
+        self._own_changes: set[str] = set()
+        self._recent_states: deque[list[str]] = deque(maxlen=GRACE_CHANGES + 1)
 
     @property
     def exists(self) -> bool:
@@ -54,26 +76,31 @@ class Table:
         manifest = self._manifest()
         if not manifest["number"]:
             raise FileNotFoundError(f"nothing has been saved to {self.path}")
-        return self._read(manifest, partitions)
+        return self._read(manifest, _folders_of(manifest, partitions))
 
     def replace(self, rows: DataFrame) -> int:
         """Make the rows the table's whole content and return their number."""
-        return self._commit(self._manifest(), rows, [], None)
+        manifest = self._manifest()
+        return self._commit(manifest, rows, _WHOLE, manifest["folders"])
 
     def replace_partition(self, rows: DataFrame, value: str) -> int:
         """Make the rows the whole content of one partition and return their number."""
-        manifest = self._manifest()
-        others = [folder for folder in manifest["folders"] if _partition_value(folder) != value]
-        return self._commit(manifest, rows.withColumn(self.partition_by[0], F.lit(value)), others, None)
+        manifest, placed = self._manifest(), rows.withColumn(self.partition_by[0], F.lit(value))
+        return self._commit(manifest, placed, _REWRITTEN, _folders_of(manifest, [value]))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
-        """Add the rows and return their number."""
+        """Add the rows and return their number. Now and then many small versions are folded into one."""
         manifest = self._manifest()
         if batch is not None and batch <= manifest["batch"]:
             return 0
-        return self._commit(manifest, rows, manifest["folders"], batch)
-
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None) -> None:
+        n_rows = self._commit(manifest, rows, _APPENDED[0], [], batch)
+        for tier, next_tier in zip(_APPENDED, _APPENDED[1:], strict=False):
+            folders = [folder for folder in self._known["folders"] if folder.startswith(tier)]
+            if len(set(map(_version_of, folders))) >= VERSIONS_PER_FOLD:
+                self._commit(self._known, self._read(self._known, folders), next_tier, folders)
+        return n_rows
+
+    def merge(self, updates: DataFrame, combine: Combine, batch: int | None = None) -> None:
         """Rewrite only the partitions that the updates touch, as ``combine`` of their old rows and the updates.
 
         The updates are read twice: first only to find those partitions.
@@ -81,14 +108,14 @@ class Table:
         manifest = self._manifest()
         if batch is not None and batch <= manifest["batch"]:
             return
-        touched = self.partitions_of(updates) if manifest["folders"] else set()
+        touched = _folders_of(manifest, self.partitions_of(updates)) if manifest["folders"] else []
         rows = self._read(manifest, touched).unionByName(updates) if touched else updates
-        untouched = [folder for folder in manifest["folders"] if _partition_value(folder) not in touched]
-        self._commit(manifest, combine(rows), untouched, batch)
+        self._commit(manifest, combine(rows), _REWRITTEN, touched, batch)
 
-    def compact(self) -> None:
+    def compact(self, combine: Combine = lambda rows: rows) -> None:
         """Rewrite the rows of many small changes as one. The batch number stays, so replays are still recognised."""
-        self.replace(self.read())
+        manifest = self._manifest()
+        self._commit(manifest, combine(self.read()), _REWRITTEN, manifest["folders"])
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The values of the first partition column among the rows: one per folder, and none may be null."""
@@ -96,10 +123,14 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer uses. A retention job may remove them while nothing writes."""
-        versions = (name for name in Folder(self.spark, self.path).entries() if name.startswith("version="))
+        versions = [version for place in ("", f"{_CHANGES}/", f"{_RETIRED}/") for version in self._versions_in(place)]
         written = {folder for version in versions for folder in self._partition_folders(version) or [version]}
         return sorted(f"{self.path}/{folder}" for folder in written - set(self._manifest()["folders"]))
 
+    def _versions_in(self, place: str) -> list[str]:
+        names = Folder(self.spark, f"{self.path}/{place}").entries()
+        return [place + name for name in names if _VERSION.fullmatch(name)]
+
     def _partition_folders(self, version: str) -> list[str]:
         entries = Folder(self.spark, f"{self.path}/{version}").entries()
         return sorted(f"{version}/{name}" for name in entries if "=" in name)
@@ -114,20 +145,22 @@ class Table:
             self._known = json.loads(self._manifests.read_text(_manifest_name(number)))
         return self._known
 
-    def _read(self, manifest: dict, partitions: Collection[str] | None) -> DataFrame:
+    def _read(self, manifest: dict, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(manifest["schema"])
-        paths = [
-            f"{self.path}/{folder}"
-            for folder in manifest["folders"]
-            if partitions is None or _partition_value(folder) in partitions
-        ]
-        if not paths:
+        if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.load(paths, schema=schema, basePath=self.path, **manifest["options"]).drop("version")
-
-    def _commit(self, manifest: dict, rows: DataFrame, kept: list[str], batch: int | None) -> int:
+        by_base: dict[str, list[str]] = {}
+        for folder in folders:
+            by_base.setdefault(f"{self.path}/{folder.partition('version=')[0]}", []).append(f"{self.path}/{folder}")
+        options = {"schema": schema} | manifest["options"]
+        parts = (self.spark.read.load(paths, basePath=base, **options) for base, paths in by_base.items())
+        return reduce(DataFrame.union, parts).drop("version")
+
+    def _commit(
+        self, manifest: dict, rows: DataFrame, kind: str, superseded: list[str], batch: int | None = None
+    ) -> int:
         number = manifest["number"] + 1
-        version = f"version=v{number}-{uuid4().hex[:8]}"
+        version = f"{kind}{number}-{uuid4().hex[:8]}"
         if self.partition_by and self._gather:
             rows = rows.hint("rebalance", *self.partition_by)
         rows, written = observed(rows, n="count(*)")
@@ -137,14 +170,33 @@ class Table:
         update = {
             "number": number,
             "batch": manifest["batch"] if batch is None else batch,
-            "folders": kept + added,
+            "folders": sorted(set(manifest["folders"]) - set(superseded)) + added,
             "options": self._options,
             "schema": rows.schema.jsonValue(),
         }
         self._manifests.publish_text(_manifest_name(number), json.dumps(update))
         self._known = update
+        if kind == _WHOLE:
+            self._retire_all_but(version)
+        else:
+            self._own_changes.update(added or [version])
+        self._remove_own_leftovers()
         return written.get["n"]
 
+    def _retire_all_but(self, current: str) -> None:
+        """This also takes in a version that a stopped job has left behind."""
+        for version in set(self._versions_in("")) - {current}:
+            Folder(self.spark, f"{self.path}/{version}").move_into(Folder(self.spark, f"{self.path}/{_RETIRED}"))
+
+    def _remove_own_leftovers(self) -> None:
+        self._recent_states.append(self._known["folders"])
+        in_use = set().union(*self._recent_states)
+        versions_in_use = set(map(_version_of, in_use))
+        for folder in self._own_changes - in_use:
+            unused = folder if _version_of(folder) in versions_in_use else _version_of(folder)
+            Folder(self.spark, f"{self.path}/{unused}").remove()
+        self._own_changes &= in_use
+
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options) -> DataFrame:
     """Replace the `Table` at ``path`` with the rows and return them as read back."""
@@ -157,5 +209,10 @@ def _manifest_name(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def _partition_value(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])
+def _folders_of(manifest: dict, partitions: Collection[str] | None) -> list[str]:
+    folders = manifest["folders"]
+    return [folder for folder in folders if partitions is None or unquote(folder.rpartition("=")[2]) in partitions]
+
+
+def _version_of(folder: str) -> str:
+    return _VERSION.match(folder)[0]

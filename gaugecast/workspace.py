@@ -1,13 +1,15 @@
 """Working folders on the storage that all executors share."""
 
+import atexit
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from functools import cache
 from tempfile import TemporaryDirectory
 from typing import Self
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.frames import observed
@@ -20,6 +22,7 @@ _STAGING_OPTIONS = {"parquet.block.size": str(32 << 20), "parquet.page.size.row.
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_staging_folders: dict[str, str] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,7 +45,10 @@ def unique_name(label: str) -> str:
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once and read them back from shared storage, where they outlive any executor."""
+    """Compute the rows once and read them back from shared storage, where they outlive any executor.
+
+    They are removed at the end of the enclosing `Scratch`, or else when this program ends.
+    """
     return _stage_in(_scratch_folder.get(), rows, label)
 
 
@@ -60,7 +66,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = fresh_folder(spark, "staged/scratch")
+        self._folder = f"{_staging_folder(spark)}/{unique_name('scratch')}"
         self._outer_folder = _scratch_folder.get()
         self._frees_shuffles = spark.conf.get(_FREE_SHUFFLES, None) is None
 
@@ -91,11 +97,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _stage_in(folder: str | None, rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
-    path = f"{folder}/{unique_name(label)}" if folder else fresh_folder(spark, f"staged/{label}")
+    path = f"{folder or _staging_folder(spark)}/{unique_name(label)}"
     rows.write.options(**_STAGING_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _staging_folder(spark: SparkSession) -> str:
+    """This program's own new folder within the shared one."""
+    root = shared_root(spark)
+    if root not in _staging_folders:
+        _staging_folders[root] = path = fresh_folder(spark, "staged")
+        atexit.register(_remove_unless_disconnected, Folder(spark, path))
+    return _staging_folders[root]
+
+
+def _remove_unless_disconnected(folder: Folder) -> None:
+    with suppress(Py4JError, ConnectionError):
+        folder.remove()
+
+
 @cache
 def _local_scratch() -> TemporaryDirectory:
     return TemporaryDirectory(prefix="gaugecast-", ignore_cleanup_errors=True)

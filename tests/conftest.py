@@ -33,6 +33,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder with the sample tables")
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -1,12 +1,15 @@
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from gaugecast.frames import aggregate
+from gaugecast.sources import tables
 from gaugecast.sources.tables import Table
-from gaugecast.workspace import shared_root, stage
+from gaugecast.workspace import Scratch, shared_root, stage
 from tests.support import frame, tuples
 
 COLUMNS = "part string, n long"
@@ -20,14 +23,31 @@ def content(table: Table) -> list[tuple]:
     return tuples(table.read().select("part", "n"))
 
 
-def test_replace_hides_earlier_rows_without_deleting_them(spark, tmp_path):
+def test_replace_hides_earlier_rows_from_any_reader_without_deleting_them(spark, tmp_path):
     table = Table(spark, tmp_path, ["part"])
     assert table.replace(frame(spark, [("a", 1), ("b", 2)], COLUMNS)) == 2
-    earlier = table.read()
-    table.replace(frame(spark, [("007", 3)], COLUMNS))
+    Table(spark, tmp_path, ["part"]).replace(frame(spark, [("007", 3)], COLUMNS))
     assert content(Table(spark, tmp_path)) == [("007", 3)]
-    assert earlier.count() == 2
-    assert table.superseded_folders() == sorted(map(str, tmp_path.glob("version=v1-*/part=*")))
+    for plain in (spark.read.parquet(str(tmp_path)), pq.read_table(tmp_path)):
+        assert tuples(plain.select(["n"])) == [(3,)]
+    assert table.superseded_folders() == sorted(map(str, tmp_path.glob("_retired/version=v1-*/part=*")))
+    assert spark.read.parquet(*table.superseded_folders()).count() == 2
+
+
+def test_many_changes_leave_few_folders_and_spare_those_of_other_runs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "VERSIONS_PER_FOLD", 3)
+    Table(spark, tmp_path / "merged", ["part"]).append(frame(spark, [("a", 100)], COLUMNS))
+    (foreign,) = tmp_path.glob("merged/_changes/*/*/*.parquet")
+    merged, appended = (Table(spark, tmp_path / name, ["part"]) for name in ("merged", "appended"))
+    appended.replace(frame(spark, [("b", 0)], COLUMNS))
+    for batch in range(11):
+        before = merged.read()
+        merged.merge(frame(spark, [("a", 1)], COLUMNS), add_up, batch)
+        appended.append(frame(spark, [("a", batch)], COLUMNS), batch)
+    assert content(merged) == [("a", 111)] and tuples(before.select("n")) == [(110,)]
+    assert set(content(appended)) == {("b", 0), *(("a", n) for n in range(11))} and appended.read().count() == 12
+    assert [len(list(tmp_path.glob(f"{name}/_changes/*"))) for name in ("merged", "appended")] == [4, 3]
+    assert foreign.exists()
 
 
 def test_a_failed_write_changes_nothing(spark, tmp_path):
@@ -84,6 +104,16 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(folder in path for path in stage(spark.range(3), "numbers").inputFiles())
 
 
+def test_a_scratch_leaves_only_what_it_keeps(spark):
+    with Scratch(spark) as outer:
+        with Scratch(spark) as inner:
+            steps = [stage(spark.range(3), "numbers")]
+            steps.append(inner.keep(steps[-1], "numbers"))
+        steps.append(outer.keep(steps[-1], "numbers"))
+    assert [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in steps] == [False, False, True]
+    assert steps[-1].count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_local_folder(master):
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
