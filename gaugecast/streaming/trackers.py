@@ -16,6 +16,8 @@ from gaugecast.sources.extracts import sample_table
 from gaugecast.sources.loading import append_lines
 from gaugecast.sources.tables import Table
 
+COMPACTION_BATCHES = 50
+
 
 class DumpIngest:
     """Unpacks decoder lines into a sample table by metric and day, and keeps the bad lines in a quarantine."""
@@ -55,45 +57,55 @@ class CurrentRates:
     """The latest rate and utilization of every counter.
 
     Both follow from a series' ``last`` three times, so that is all the state there is, in whatever order samples come.
-    After each batch the series whose state changed are appended to ``changes``.
+    A batch appends a new ``state`` for the series that it changes, and for no others, and publishes them in
+    ``changes``. Every `COMPACTION_BATCHES` the outdated states are cleared away.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
-        self.state = Table(spark, f"{path}/state", ["bucket"])
+    def __init__(self, spark: SparkSession, path: str):
+        self.state = Table(spark, f"{path}/state")
         self.changes = Table(spark, f"{path}/changes")
-        self.buckets = buckets
 
     def update(self, samples: DataFrame, batch: int) -> None:
-        bucket = f"pmod(xxhash64(series_id), {self.buckets}) AS bucket"
-        rows = samples.selectExpr(bucket, "series_id", f"array(struct(ts, value, {batch}L AS batch)) AS last")
-        self.state.merge(rows, partial(self._combine, batch=batch), batch)
-        self.changes.append(self._rates().where(f"batch = {batch}"), batch)
+        rows = samples.selectExpr("series_id", f"array(struct(ts, value, {batch}L AS batch)) AS last")
+        if self.state.exists:
+            known = self.state.read().join(samples.select("series_id").distinct(), "series_id", "left_semi")
+            rows = rows.unionByName(known.drop("batch"))
+        states = with_columns(self._combine(rows, batch), batch="array_max(last.batch)")
+        self.state.append(states.where(f"batch = {batch}"), batch)
+        self.changes.append(self._rates(self.state.read().where(f"batch = {batch}")), batch)
+        if batch and batch % COMPACTION_BATCHES == 0:
+            self.state.compact(self._newest)
 
     def result(self) -> DataFrame:
-        return self._rates().drop("batch")
+        return self._rates(self._newest(self.state.read())).drop("batch")
+
+    @staticmethod
+    def _newest(states: DataFrame) -> DataFrame:
+        return aggregate(states, ["series_id"], last="max_by(last, batch)", batch="max(batch)")
 
     @staticmethod
     def _combine(rows: DataFrame, batch: int) -> DataFrame:
         """Keep the greatest value of each of the latest times, with the batch that first brought it."""
         is_known = f"max(value) = max({only(f'batch < {batch}', 'value')})"
         times = aggregate(
-            rows.selectExpr("bucket", "series_id", "inline(last)"),
-            ["bucket", "series_id", "ts"],
+            rows.selectExpr("series_id", "inline(last)"),
+            ["series_id", "ts"],
             greatest_value="max(value)",
             since=f"IF({is_known}, min(batch), {batch}L)",
         )
         newest_first = "sort_array(collect_list(struct(ts, greatest_value AS value, since AS batch)), false)"
-        return aggregate(first_rows(times, ["series_id"], "ts DESC", 3), ["bucket", "series_id"], last=newest_first)
+        return aggregate(first_rows(times, ["series_id"], "ts DESC", 3), ["series_id"], last=newest_first)
 
-    def _rates(self) -> DataFrame:
-        steps = self.state.read().selectExpr(
+    @staticmethod
+    def _rates(states: DataFrame) -> DataFrame:
+        steps = states.selectExpr(
             "series_id",
             "last[0].ts AS ts",
             "last[0].value AS value",
             f"{seconds_between('get(last, 1).ts', 'last[0].ts')} AS time_diff",
             "last[0].value - get(last, 1).value AS usage_diff",
             "get(last, 1).value - get(last, 2).value AS diff_before",
-            "array_max(last.batch) AS batch",
+            "batch",
         )
         utilization = "nvl((usage_diff - diff_before) / time_diff * 100, 0D)"
         return with_columns(steps, cpu_rate=CPU_RATE, utilization=utilization).drop("diff_before")

@@ -19,7 +19,7 @@ from gaugecast.sources.inputs import MODEL_PARAMETERS, read_input
 from gaugecast.sources.loading import LatestValues, OutputLoader
 from gaugecast.sources.tables import Table
 from gaugecast.streaming.feed import follow, table_stream
-from gaugecast.streaming.trackers import CurrentRates, FirstSightings, Sessions
+from gaugecast.streaming.trackers import COMPACTION_BATCHES, CurrentRates, FirstSightings, Sessions
 from tests.support import assert_same_rows, at, frame, naive, run_sql, tuples
 
 DEFINITIONS = all_definitions()
@@ -182,3 +182,8 @@ def test_only_changed_rates_are_published(spark, tmp_path):
     rates.update(frame(spark, [too_old, repeated, in_between], columns), 1)
     published = rates.changes.read().select("batch", "series_id", "cpu_rate")
     assert_same_rows(published, [(0, 1, 10.0), (0, 2, 10.0), (0, 3, 10.0), (1, 3, 20.0)])
+    assert_same_rows(rates.state.read().select("batch", "series_id"), [(0, 1), (0, 2), (0, 3), (1, 3)])
+
+    rates.update(frame(spark, [(1, at(50), 9.0)], columns), COMPACTION_BATCHES)
+    assert_same_rows(rates.state.read().select("batch", "series_id"), [(COMPACTION_BATCHES, 1), (0, 2), (1, 3)])
+    assert_same_rows(rates.result().select("series_id", "cpu_rate"), [(1, 50.0), (2, 10.0), (3, 20.0)])
