@@ -9,7 +9,9 @@ from gaugecast.functions.aggregates import only
 from gaugecast.functions.times import whole_second
 from gaugecast.functions.values import finite, finite_or_null
 from gaugecast.operators.chunks import INTACT, unpack
-from gaugecast.operators.joins import lookup_join
+from gaugecast.operators.joins import join_on, lookup_join
+from gaugecast.operators.ordering import apply_to_part, list_by_sorting, list_in_parts, separate_long, union_parts
+from gaugecast.session import rows_per_task
 
 
 def duplicated_seconds(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,9 +47,29 @@ def duplicate_origins(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def values_by_second(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group and second, the number of samples and their finite values in ascending order."""
-    values = f"sort_array(collect_list({finite_or_null('value')}))"
-    return aggregate(unpack(chunks), [*keys, "ts"], n="count(*)", finite_values=values)
+    """Per group and second, the number of samples and their finite values in ascending order.
+
+    Only finite values are shuffled. A busy second is sorted by many tasks; if no row can hold it, see `value_parts`.
+    """
+    second = [*keys, "ts"]
+
+    def in_one_task(samples: DataFrame) -> DataFrame:
+        values = f"sort_array(collect_list({finite_or_null('value')}))"
+        return aggregate(samples, second, n="count(*)", finite_values=values)
+
+    def in_many_tasks(samples: DataFrame) -> DataFrame:
+        values = list_by_sorting(samples.where(finite("value")), second, ["value"])
+        counted = join_on(aggregate(samples, second, n="count(*)"), values, second, "left")
+        return counted.selectExpr(*second, "n", "nvl(items.value, array()) AS finite_values")
+
+    quiet, busy = separate_long(unpack(chunks).select(*second, "value"), second, rows_per_task(chunks.sparkSession))
+    return union_parts(apply_to_part(quiet, in_one_task), apply_to_part(busy, in_many_tasks))
+
+
+def value_parts(chunks: DataFrame, keys: Sequence[str], part_size: int) -> DataFrame:
+    """The ``finite_values`` of `values_by_second`, cut into numbered parts of at most so many."""
+    parts = list_in_parts(unpack(chunks).where(finite("value")), [*keys, "ts"], ["value"], part_size)
+    return parts.selectExpr(*keys, "ts", "part", "items.value AS finite_values")
 
 
 def draw_duplicate(chunks: DataFrame, keys: Sequence[str], seed: int = 0) -> DataFrame:

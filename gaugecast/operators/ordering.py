@@ -10,10 +10,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.frames import aggregate, window, with_columns
+from gaugecast.functions.aggregates import list_by
 from gaugecast.operators.joins import MAX_HEAVY_KEYS, heavy_keys, key_hash, lookup_join
 from gaugecast.session import rows_per_task, shuffle_partitions
 from gaugecast.workspace import stage
@@ -137,10 +138,10 @@ def order_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str], red
 
 
 def separate_long(
-    rows: DataFrame, keys: Sequence[str], limit: int, share: float = 0
+    rows: DataFrame, keys: Sequence[str], limit: int, share: float = 0, weight: str = "1"
 ) -> tuple[DataFrame | None, DataFrame | None]:
     """The rows of series that are known not to be `heavy_keys`, and the rest. An empty side is None."""
-    heavy = heavy_keys(rows, keys, limit, share) if keys else None
+    heavy = heavy_keys(rows, keys, limit, share, weight) if keys else None
     if heavy is None or len(heavy) >= MAX_HEAVY_KEYS:
         return None, rows
     if not heavy:
@@ -155,10 +156,8 @@ def number_by_sorting(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     The rows are sorted into ranges and numbered within each. That is written down, because Spark draws the ranges
     from a sample. The size of each range, one number per shuffle partition, then gives every row its overall place.
     """
-    # Where a row was read breaks ties, so that even a mass of identical rows is spread over the ranges.
-    sort = [F.asc_nulls_last(column) for column in (*keys, *order, "_source")]
-    ranges = with_columns(rows, _source="spark_partition_id()").repartitionByRange(*sort).sortWithinPartitions(*sort)
-    counted = with_columns(ranges.drop("_source"), _range="spark_partition_id()", _row=_ROW_IN_PARTITION)
+    sort = _sort_order(keys, order)
+    counted = with_columns(_in_ranges(rows, sort).sortWithinPartitions(*sort).drop("_source"), _row=_ROW_IN_PARTITION)
     numbered = stage(counted, "sorted")
 
     sizes = dict(numbered.groupBy("_range").count().collect())
@@ -171,6 +170,23 @@ def number_by_sorting(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     return with_columns(lookup_join(placed, series, keys), pos="pos - _first").drop("_first")
 
 
+def list_by_sorting(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For heavy groups, the sorted array ``items`` of the ``order`` columns, which have no nulls.
+
+    Many tasks each sort one range of a group, and the task that has to hold the array only joins the ranges.
+    """
+    items = f"sort_array(collect_list(struct({', '.join(order)})))"
+    ranges = aggregate(_in_ranges(rows, _sort_order(keys, order)), [*keys, "_range"], items=items)
+    return aggregate(ranges, keys, items=f"flatten({list_by('_range', 'items')})")
+
+
+def list_in_parts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], part_size: int) -> DataFrame:
+    """The ``items`` of `list_by_sorting` for groups of any size: in a row for each ``part`` of so many, from 0."""
+    numbered = order_series(rows.select(*keys, *order), keys, order).rows
+    items = f"sort_array(collect_list(struct({', '.join(order)})))"
+    return aggregate(numbered, [*keys, f"pos div {part_size} AS part"], items=items)
+
+
 def overlapping_stretches(rows: DataFrame, size: int, back: int, ahead: int = 0) -> DataFrame:
     """Cut numbered rows into stretches, named in ``_stretch``, each with copies of some rows before and after it."""
     first = f"greatest(pos - {ahead}, 0) div {size}"
@@ -186,3 +202,13 @@ def union_parts(short: DataFrame | None, long: DataFrame | None) -> DataFrame:
     if short is None or long is None:
         return long if short is None else short
     return short.unionByName(long)
+
+
+def _sort_order(keys: Sequence[str], order: Sequence[str]) -> list[Column]:
+    """Where a row was read breaks ties, so that even a mass of identical rows is spread over the ranges."""
+    return [F.asc_nulls_last(column) for column in (*keys, *order, "_source")]
+
+
+def _in_ranges(rows: DataFrame, sort: Sequence[Column]) -> DataFrame:
+    dealt = with_columns(rows, _source="spark_partition_id()").repartitionByRange(*sort)
+    return with_columns(dealt, _range="spark_partition_id()")

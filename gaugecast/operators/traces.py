@@ -8,27 +8,46 @@ from gaugecast.frames import aggregate, with_columns, with_costly_column
 from gaugecast.functions.aggregates import only
 from gaugecast.functions.times import whole_second
 from gaugecast.functions.values import finite
-from gaugecast.operators.chunks import INTACT, cut_at_midnight
+from gaugecast.operators.chunks import INTACT, cut_at_midnight, unpack
+from gaugecast.operators.ordering import apply_to_part, list_by_sorting, list_in_parts, separate_long, union_parts
+from gaugecast.session import rows_per_task
+
+_POINT = ("ts", "value")
+_ARRAYS = ("items.ts AS times", "items.value AS sample_values")
 
 
 def daily_traces(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One line of a chart per group and day: parallel ``times`` and finite ``sample_values`` in time order.
 
-    Cutting at midnight keeps a trace from growing with the length of the history. The chunks are shuffled packed.
+    Cutting at midnight keeps a trace from growing with the length of the history. Chunks lose their unusable samples
+    and are shuffled packed. A heavy trace is sorted by many tasks; for one that no row can hold, see `trace_parts`.
     """
-    pieces = cut_at_midnight(chunks.select(*keys, "timestamps", "sample_values"))
-    days = aggregate(pieces, [*keys, "day"], pieces="collect_list(struct(timestamps, sample_values))")
-    point = only(f"ms IS NOT NULL AND {finite('value')}", f"struct({whole_second('ms')} AS ts, value AS value)")
-    points = f"zip_with(flatten(pieces.timestamps), flatten(pieces.sample_values), (ms, value) -> {point})"
-    traces = with_costly_column(days, "points", f"sort_array(array_compact({points}))")
-    return traces.where("size(points) > 0").selectExpr(
-        *keys,
-        "day",
-        "bigint(size(points)) AS n",
-        "bigint(size(array_distinct(points.ts))) AS n_seconds",
-        "points.ts AS times",
-        "points.value AS sample_values",
-    )
+    trace = [*keys, "day"]
+
+    def in_one_task(pieces: DataFrame) -> DataFrame:
+        is_usable = f"point.timestamps IS NOT NULL AND {finite('point.sample_values')}"
+        kept = f"filter(arrays_zip(timestamps, sample_values), point -> {is_usable})"
+        usable = with_costly_column(pieces, "kept", kept)
+        packed = "collect_list(struct(kept.timestamps AS ms, kept.sample_values AS value))"
+        days = aggregate(usable.where("size(kept) > 0"), trace, pieces=packed)
+        point = f"struct({whole_second('ms')} AS ts, value AS value)"
+        points = f"zip_with(flatten(pieces.ms), flatten(pieces.value), (ms, value) -> {point})"
+        return with_costly_column(days, "items", f"sort_array({points})").drop("pieces")
+
+    def in_many_tasks(pieces: DataFrame) -> DataFrame:
+        return list_by_sorting(_points(pieces), trace, _POINT)
+
+    limit = rows_per_task(chunks.sparkSession)
+    light, heavy = separate_long(_by_day(chunks, keys), trace, limit, weight="size(timestamps)")
+    traces = union_parts(apply_to_part(light, in_one_task), apply_to_part(heavy, in_many_tasks))
+    counts = "bigint(size(items)) AS n", "bigint(size(array_distinct(items.ts))) AS n_seconds"
+    return traces.selectExpr(*trace, *counts, *_ARRAYS)
+
+
+def trace_parts(chunks: DataFrame, keys: Sequence[str], part_size: int) -> DataFrame:
+    """The arrays of `daily_traces`, cut into numbered parts of at most so many points."""
+    parts = list_in_parts(_points(_by_day(chunks, keys)), [*keys, "day"], _POINT, part_size)
+    return parts.selectExpr(*keys, "day", "part", *_ARRAYS)
 
 
 def reporting_pods(chunks: DataFrame) -> DataFrame:
@@ -42,3 +61,11 @@ def reporting_pods(chunks: DataFrame) -> DataFrame:
         first_ts=whole_second("min(array_min(paired_ms))"),
         last_ts=whole_second("max(array_max(paired_ms))"),
     )
+
+
+def _by_day(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return cut_at_midnight(chunks.select(*keys, "timestamps", "sample_values"))
+
+
+def _points(pieces: DataFrame) -> DataFrame:
+    return unpack(pieces).where(finite("value")).drop("ts_ms")

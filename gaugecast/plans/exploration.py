@@ -51,6 +51,12 @@ def values_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.values_by_second(series_chunks(spark, data_dir).where(watched(spark).in_pods), ["metric"])
 
 
+def values_by_timestamp_in_parts(spark: SparkSession, data_dir: str, part_size: int = 1000) -> DataFrame:
+    """The values of each metric and second in parts of bounded size, for a fleet too large for one list."""
+    chunks = series_chunks(spark, data_dir).where(watched(spark).in_pods)
+    return duplicates.value_parts(chunks, ["metric"], part_size)
+
+
 def sample_duplicates(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """One duplicated second per metric and pod, drawn at random in proportion to how often it repeats."""
     return duplicates.draw_duplicate(series_chunks(spark, data_dir).where("pod IS NOT NULL"), ["metric", "pod"], seed)
@@ -68,6 +74,11 @@ def traces_by_cgroup(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.daily_traces(series_chunks(spark, data_dir), ["metric", "cgroup"])
 
 
+def traces_by_cgroup_in_parts(spark: SparkSession, data_dir: str, part_size: int = 1000) -> DataFrame:
+    """The daily traces per metric and cgroup in parts of bounded size, for traces too long for one row."""
+    return traces.trace_parts(series_chunks(spark, data_dir), ["metric", "cgroup"], part_size)
+
+
 def explore_file_system_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's pods that report file-system reads, with their devices and reporting times."""
     reads = of_metric(series_chunks(spark, data_dir), metrics.FILE_SYSTEM_READS)
