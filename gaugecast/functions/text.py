@@ -1,5 +1,7 @@
 """Expressions over labels and JSON text."""
 
+from secrets import randbits
+
 SHORT_NAME_LENGTH = 7
 
 # What kind of series a row belongs to: a named container, the pod's sandbox or the pod total.
@@ -11,6 +13,9 @@ _STRICT_JSON = """map('allowSingleQuotes', 'false',
                       'allowNonNumericNumbers', 'false',
                       'columnNameOfCorruptRecord', 'bad')"""
 
+# No text can know this number, and so none can pass off its own end as the end of the frame.
+_SEAL = randbits(62)
+
 
 def short_name(name: str) -> str:
     """A container instance's name, shortened for a chart legend. It is not unique."""
@@ -30,9 +35,9 @@ def json_object(text: str, fields: str, result: str = "object") -> str:
     Null unless the text is exactly one valid JSON object whose fields fit. Spark stops reading after the first JSON
     value, so the text is parsed inside a frame whose end must be reached.
     """
-    framed = f"""concat('{{"body":[', {text}, '],"closed":true}}')"""
-    parsed = f"from_json({framed}, 'body array<struct<{fields}>>, closed boolean, bad string', {_STRICT_JSON})"
-    whole = "frame.bad IS NULL AND frame.closed AND size(frame.body) = 1 AND frame.body[0] IS NOT NULL"
+    framed = f"""concat('{{"body":[', {text}, '],"seal":{_SEAL}}}')"""
+    parsed = f"from_json({framed}, 'body array<struct<{fields}>>, seal long, bad string', {_STRICT_JSON})"
+    whole = f"frame.bad IS NULL AND frame.seal = {_SEAL}L AND size(frame.body) = 1 AND frame.body[0] IS NOT NULL"
     return f"transform(array({parsed}), frame -> IF({whole}, transform(frame.body, object -> {result})[0], NULL))[0]"
 
 

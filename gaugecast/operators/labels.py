@@ -10,20 +10,17 @@ from gaugecast.frames import aggregate, with_scalars
 from gaugecast.metrics import ROUTINE_LABELS
 
 LABEL_PREFIX = "metric_"
-MAX_LABEL_COLUMNS = 10_000
 
 
 def label_keys(records: DataFrame) -> list[str]:
-    """The keys found in any record's ``labels`` map; the commonest, if there are more than a schema can take."""
-    counts = aggregate(records.selectExpr("explode(map_keys(labels)) AS key"), ["key"], n="count(*)")
-    return sorted(key for key, _ in counts.orderBy(F.desc("n"), "key").limit(MAX_LABEL_COLUMNS).collect())
+    """The keys found in any record's ``labels`` map. They are to be the names in a schema."""
+    return sorted(records.selectExpr("explode(map_keys(labels)) AS key").distinct().toArrow()["key"].to_pylist())
 
 
 def flatten(records: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Turn the ``labels`` map into one ``metric_<key>`` column per label.
 
     Column names ignore case, so a key that differs from an earlier one only by case gets a suffix such as '~2'.
-    With `MAX_LABEL_COLUMNS` or more labels the map stays as well, so that none is lost.
     """
     keys = label_keys(records) if keys is None else keys
     seen = Counter()
@@ -32,8 +29,7 @@ def flatten(records: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         seen[key.lower()] += 1
         suffix = f"~{seen[key.lower()]}" if seen[key.lower()] > 1 else ""
         columns.append(F.try_element_at("labels", F.lit(key)).alias(f"{LABEL_PREFIX}{key}{suffix}"))
-    flat = records.select("*", *columns)
-    return flat.drop("labels") if len(keys) < MAX_LABEL_COLUMNS else flat
+    return records.select("*", *columns).drop("labels")
 
 
 def label_statistics(records: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """Summary statistics of finite ``value`` columns, exact and approximate."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from gaugecast.frames import aggregate, window, with_columns
-from gaugecast.functions.aggregates import only
+from gaugecast.frames import aggregate, first_rows, window, with_columns
+from gaugecast.functions.aggregates import list_by, only
 from gaugecast.functions.times import utc_day
-from gaugecast.functions.values import INFINITY, finite
-from gaugecast.operators.joins import Lookup
+from gaugecast.functions.values import INFINITY, finite, nan_to_null
+from gaugecast.operators.joins import Lookup, join_on
 from gaugecast.operators.ordering import order_series
 from gaugecast.workspace import stage
 
@@ -18,6 +19,8 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 _SKETCH_ACCURACY = 2000
 # Distinct counts use 2 ** 14 registers, for a standard error of 0.8%.
 _REGISTER_BITS = 14
+# Up to this rank, sums of 2 ** -rank over all registers are exact, and so the same in any order.
+_MAX_RANK = 52 - _REGISTER_BITS
 # Mergeable quantile sketches of this size are off by about 0.2% of the rows.
 _MERGEABLE_SKETCH_SIZE = 1600
 
@@ -48,10 +51,32 @@ def describe(samples: DataFrame, keys: Sequence[str], quantiles: Mapping[str, fl
 
 def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`describe` the finite values of several columns, one ``column_name`` per row."""
-    cells = stage(rows.select(*columns), "columns").unpivot([], list(columns), "column_name", "value")
+    cells = _cells(stage(rows.select(*columns), "columns"), [], columns)
     return describe(cells.where(finite("value")), ["column_name"])
 
 
+def column_reports(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[str], n_first: int
+) -> DataFrame:
+    """For each group and column that it fills: its null and infinite entries, `describe` of the rest, and a preview.
+
+    NaN counts as null. ``first_values`` are those of the group's first rows by the ``order`` and then by the columns.
+    """
+    rows, per_column = with_columns(rows, **{name: nan_to_null(name) for name in columns}), [*keys, "column_name"]
+    cells = _cells(rows, keys, columns)
+    counts = aggregate(
+        cells,
+        per_column,
+        n_null="count(*) - count(value)",
+        n_infinite=f"count_if(NOT {finite('value')})",
+        is_filled="count(value) > 0",
+    )
+    first = first_rows(rows, keys, ", ".join(f"{name} NULLS LAST" for name in (*order, *columns)), n_first)
+    previews = aggregate(_cells(first, [*keys, "place"], columns), per_column, first_values=list_by("place", "value"))
+    described = join_on(counts, describe(cells.where(finite("value")), per_column), per_column, "left")
+    return join_on(described.where("is_filled").drop("is_filled").fillna(0, ["n"]), previews, per_column)
+
+
 def describe_roughly(samples: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float] = QUARTILES) -> DataFrame:
     """`describe` in one scan, with quantiles that are off by at most 0.05% of the rows."""
     groups = aggregate(samples, keys, **_MOMENTS, estimates=_sketch_quantiles(quantiles.values()))
@@ -83,24 +108,58 @@ def trailing_quantiles(samples: DataFrame, keys: Sequence[str], quantiles: Mappi
 
 
 def daily_cardinality(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group and day, the rows and the estimated distinct series and pods, and the series seen up to that day."""
-    # Pods are hashed first because a sketch would pass over the empty name.
-    daily = aggregate(
-        samples,
-        [*keys, f"{utc_day('ts')} AS day"],
+    """Per group and day, the rows and the estimated distinct series and pods, and the series seen up to that day.
+
+    These are HyperLogLog estimates from the extremes in each register and nothing else. So they depend only on the set
+    of values, which those of Spark's own sketches do not: they change with the order in which sketches are merged.
+    """
+    hashes = f"stack(2, true, xxhash64(series_id), false, {only('pod IS NOT NULL', 'xxhash64(pod)')})"
+    hashed = samples.selectExpr(*keys, f"{utc_day('ts')} AS day", f"{hashes} AS (is_series, hash)")
+    ranked = f"(hash | {1 << _MAX_RANK - 1})"
+    registers = aggregate(
+        hashed.where("hash IS NOT NULL"),
+        [*keys, "day", "is_series", f"hash >>> {64 - _REGISTER_BITS} AS register"],
         n_rows="count(*)",
-        series=f"hll_sketch_agg(series_id, {_REGISTER_BITS})",
-        pods=f"hll_sketch_agg({only('pod IS NOT NULL', 'xxhash64(pod)')}, {_REGISTER_BITS})",
+        weight=f"0.5D / max({ranked} & -{ranked})",
+        lo="min(hash)",
+        hi="max(hash)",
     )
-    return daily.selectExpr(
-        *keys,
-        "day",
-        "n_rows",
-        "hll_sketch_estimate(series) AS n_series",
-        "hll_sketch_estimate(pods) AS n_pods",
-        f"hll_sketch_estimate(hll_union_agg(series) OVER ({window(keys)} ORDER BY day)) AS n_series_so_far",
+    # A register's facts are 1 for being filled, its 2 ** -rank, and how many values it is known to hold.
+    over_days = f"OVER ({window([*keys, 'is_series', 'register'])} ORDER BY day)"
+    facts = with_columns(
+        registers,
+        today="array(1D, weight, IF(lo < hi, 2, 1))",
+        so_far=f"array(1D, min(weight) {over_days}, IF(min(lo) {over_days} < max(hi) {over_days}, 2, 1))",
     )
 
+    def each_fact(template: str) -> str:
+        return f"array({', '.join(template.format(k) for k in range(3))})"
+
+    daily = aggregate(
+        with_columns(facts, before=f"lag(so_far) {over_days}"),
+        [*keys, "day"],
+        n_rows="sum(IF(is_series, n_rows, 0))",
+        series=each_fact("sum(IF(is_series, today[{}], 0))"),
+        pods=each_fact("sum(IF(is_series, 0, today[{}]))"),
+        news=each_fact("sum(IF(is_series, so_far[{0}] - nvl(before[{0}], 0), 0))"),
+    )
+    summed = with_columns(daily, series_so_far=each_fact(f"sum(news[{{}}]) OVER ({window(keys)} ORDER BY day)"))
+    estimates = (f"{_distinct_count(name)} AS n_{name}" for name in ("series", "pods", "series_so_far"))
+    return summed.selectExpr(*keys, "day", "n_rows", *estimates)
+
+
+def _distinct_count(facts: str) -> str:
+    """The estimate from the sums of the registers' facts. One formula holds at every size (Ertl, 2017)."""
+    size = 1 << _REGISTER_BITS
+    empty = f"(1 - {facts}[0] / {size})"
+    of_empty = f"aggregate(sequence(1, 24), {empty}, (total, k) -> total + pow({empty}, 1 << k) * (1 << (k - 1)))"
+    estimate = f"{size**2 / (2 * math.log(2))}D / ({size} * {of_empty} + {facts}[1])"
+    return f"bigint(greatest(round({estimate}), {facts}[2]))"
+
+
+def _cells(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return rows.unpivot(list(keep), list(columns), "column_name", "value")
+
 
 def _sketch_quantiles(fractions: Iterable[float]) -> str:
     return f"percentile_approx(value, array({', '.join(f'{q}D' for q in fractions)}), {_SKETCH_ACCURACY})"

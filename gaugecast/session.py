@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 APPLICATION = "spark.gaugecast.application"
 ROWS_PER_TASK = "spark.gaugecast.rowsPerTask"
 BROADCAST_BYTES = "spark.gaugecast.broadcastBytes"
+EXACT_REPORTS = "spark.gaugecast.exactReports"
+DUMP_COMPRESSION = "spark.gaugecast.dumpCompression"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",

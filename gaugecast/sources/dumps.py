@@ -12,6 +12,7 @@ from gaugecast.functions.aggregates import only
 from gaugecast.functions.text import decoded_path, is_json_object, json_object
 from gaugecast.functions.values import parse_sample
 from gaugecast.metrics import WORKING_LABELS
+from gaugecast.session import DUMP_COMPRESSION
 from gaugecast.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,10 @@ REJECT_REASONS = ("not_json", "incomplete", "unequal")
 IS_RECORD = "verdict = 'record'"
 IS_REJECT = f"verdict IN {REJECT_REASONS}"
 
+# A series is a set of labels, so its id is a hash of them all. Those beyond the working ones stay readable as JSON.
+SERIES_ID = "xxhash64(sort_array(filter(map_entries(labels), label -> label.value IS NOT NULL)))"
+OTHER_LABELS = f"to_json(map_filter(labels, (key, text) -> key NOT IN {tuple(WORKING_LABELS.values())}))"
+
 # Plain numbers are read several times faster than text, so only records with quoted values get the second schema.
 _PLAIN_RECORD = "metric: map<string, string>, timestamps: array<long>, values: array<double>"
 _QUOTED_RECORD = "metric: map<string, string>, timestamps: array<long>, values: array<string>"
@@ -117,11 +122,11 @@ def audit(judged: DataFrame, keys: Sequence[str]) -> DataFrame:
 def sift(lines: DataFrame, path: str, keep: Column) -> ParsedDump:
     """Parse the lines once into a table that is partitioned by verdict, so that the rejects lie apart with their text.
 
-    Of the records, only those that meet ``keep`` are stored, with their working labels. Later passes read Parquet.
+    Of the records, only those that meet ``keep`` are stored, with their ``series_id``. Later passes read Parquet.
     """
-    wanted = parse_lines(lines).where(F.expr(IS_REJECT) | keep).drop("labels")
+    wanted = parse_lines(lines).where(F.expr(IS_REJECT) | keep)
     rows, counts = observed(
-        only_rejected_text(wanted),
+        with_columns(only_rejected_text(wanted), series_id=SERIES_ID, other_labels=OTHER_LABELS).drop("labels"),
         n_rejected=f"count({only(IS_REJECT, '1')})",
         first_ms=f"min({only(IS_RECORD, 'array_min(timestamps)')})",
         last_ms=f"max({only(IS_RECORD, 'array_max(timestamps)')})",
@@ -151,7 +156,8 @@ def write_dumps(lines: DataFrame, path: str) -> int:
     names = [column for column in ("file_name", "block_id") if column in lines.columns]
     if "block_id" in names:
         lines = with_columns(lines, block_id="url_encode(block_id)")
-    table = Table(lines.sparkSession, path, names, format="text", lineSep="\n")
+    compression = lines.sparkSession.conf.get(DUMP_COMPRESSION, "none")
+    table = Table(lines.sparkSession, path, names, format="text", lineSep="\n", compression=compression)
     return table.replace(lines.select("line_text", *names))
 
 

@@ -9,14 +9,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugecast.frames import aggregate, with_columns
+from gaugecast.frames import observed, with_columns
 from gaugecast.functions.values import finite_or_null
 from gaugecast.metrics import WORKING_LABELS
 from gaugecast.operators.chunks import cut_at_midnight, damaged, unpack
 from gaugecast.operators.selection import Selection
-from gaugecast.session import side_by_side
+from gaugecast.operators.summaries import QUARTILES, describe_columns
+from gaugecast.session import EXACT_REPORTS
+from gaugecast.sources.dumps import OTHER_LABELS
 from gaugecast.sources.files import Folder
 from gaugecast.sources.tables import Table, save
+from gaugecast.workspace import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +29,8 @@ SAMPLE_PARTITIONS = ("metric", "day")
 _STATISTICS = """struct(count({x}) AS count, avg({x}) AS mean, stddev({x}) AS std, min({x}) AS min,
                         percentile_approx({x}, array(0.25D, 0.5D, 0.75D), 500) AS quartiles, max({x}) AS max)"""
 
+_NANOS_AS_NUMBERS = "spark.sql.legacy.parquet.nanosAsLong"
+
 # How the ``date_col`` of a table saved from pandas becomes an instant, by the type in which Spark finds it.
 _PANDAS_TIMES = {
     "bigint": "timestamp_micros(date_col div 1000)",
@@ -61,17 +66,22 @@ def set_aside_damaged(chunks: DataFrame, path: str) -> int:
 def report(rows: DataFrame, path: str, **counts: int) -> dict:
     """Log summary statistics and the earliest rows of a saved table, and keep them beside it under ``_reports``.
 
-    The statistics cover the finite values of every double column; their quartiles are estimates.
+    The statistics cover the finite values of every double column, and are taken on the way to the earliest rows. Their
+    quartiles are estimates, unless the session's `EXACT_REPORTS` asks for the further passes that make them exact.
     """
     spark = rows.sparkSession
     numbers = [name for name, kind in rows.dtypes if kind == "double"]
-    statistics = {name: _STATISTICS.format(x=finite_or_null(name)) for name in numbers}
-    (summary,), earliest = side_by_side(
-        spark,
-        lambda: _as_dicts(aggregate(rows, [], n_rows="count(*)", **statistics)),
-        lambda: _as_dicts(rows.orderBy("ts", *numbers).limit(PREVIEW_ROWS)),
-    )
-    content = {**counts, "summary": summary, "first_rows": earliest}
+    per_column = (f"{_STATISTICS.format(x=finite_or_null(name))} AS {name}" for name in numbers)
+    statistics = ", ".join(["count(*) AS n_rows", *per_column])
+    scanned, measures = observed(rows, summary=f"to_json(struct({statistics}))")
+    earliest = scanned.orderBy("ts", *numbers).limit(PREVIEW_ROWS)
+    ((first_rows,),) = earliest.selectExpr("to_json(collect_list(struct(*)), map('timeZone', 'UTC'))").collect()
+    summary = json.loads(measures.get["summary"])
+    if numbers and spark.conf.get(EXACT_REPORTS, "false").lower() == "true":
+        with Scratch(spark):
+            for name, *quartiles in describe_columns(rows, numbers).select("column_name", *QUARTILES).collect():
+                summary[name]["quartiles"] = quartiles
+    content = {**counts, "summary": summary, "first_rows": json.loads(first_rows)}
     text = json.dumps(content, indent=1)
     Folder(spark, f"{path}/_reports").publish_text(f"{datetime.now(UTC):%Y%m%d-%H%M%S-%f}.json", text)
     log.info("saved %s: %s", path, text)
@@ -91,9 +101,7 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     except AnalysisException as error:
         if error.getCondition() != "PARQUET_TYPE_ILLEGAL":
             raise
-        # pandas writes nanoseconds, which Spark reads only as numbers and only on request.
-        spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-        rows = spark.read.parquet(path)
+        rows = _read_with_nanoseconds(spark, path)
     if "date_col" not in rows.columns:
         return rows
     timed = with_columns(rows, ts=_PANDAS_TIMES[dict(rows.dtypes)["date_col"]], value="double(`values`)")
@@ -114,14 +122,18 @@ def sample_rows(chunks: DataFrame, origin: Sequence[str], gather: bool = True) -
     """
     columns = [*origin, *WORKING_LABELS, "metric AS metric_label", "timestamps", "sample_values"]
     if "labels" in chunks.columns:
-        others = f"map_filter(labels, (key, text) -> key NOT IN {tuple(WORKING_LABELS.values())})"
-        columns.append(f"to_json({others}) AS other_labels")
+        columns.append(f"{OTHER_LABELS} AS other_labels")
     pieces = cut_at_midnight(chunks.selectExpr(*columns))
     if gather:
         pieces = pieces.hint("rebalance", *SAMPLE_PARTITIONS).sortWithinPartitions(*SAMPLE_PARTITIONS, "cgroup")
     return unpack(pieces).drop("ts")
 
 
-def _as_dicts(few_rows: DataFrame) -> list[dict]:
-    texts = few_rows.selectExpr("to_json(struct(*), map('timeZone', 'UTC'))")
-    return [json.loads(text) for (text,) in texts.collect()]
+def _read_with_nanoseconds(spark: SparkSession, path: str) -> DataFrame:
+    """pandas writes nanoseconds, which Spark takes only as numbers and only if told so while it finds the schema."""
+    before = spark.conf.get(_NANOS_AS_NUMBERS)
+    spark.conf.set(_NANOS_AS_NUMBERS, "true")
+    try:
+        return spark.read.parquet(path)
+    finally:
+        spark.conf.set(_NANOS_AS_NUMBERS, before)

@@ -40,12 +40,8 @@ def import_dumps(spark: SparkSession, folder: str, data_dir: str) -> None:
     lines = dumps.parse_lines(dumps.read_dumps(spark, folder))
     parsed = stage(with_columns(dumps.only_rejected_text(lines), chunk_id="monotonically_increasing_id()"), "parsed")
     other_labels = {name: f"labels['{name}']" for name in SCHEMAS["series_chunks"] if name not in parsed.columns}
-    chunks = with_columns(
-        dumps.records(parsed),
-        **other_labels,
-        series_id="xxhash64(sort_array(map_entries(labels)))",
-        loaded_at="current_timestamp()",
-    )
+    records = dumps.records(parsed)
+    chunks = with_columns(records, **other_labels, series_id=dumps.SERIES_ID, loaded_at="current_timestamp()")
     _write(chunks, data_dir, "series_chunks")
     _write(unpack(chunks), data_dir, "metric_samples")
     n_rejected = Table(spark, f"{data_dir}/quarantine").append(dumps.rejects(parsed))

@@ -57,6 +57,12 @@ SCHEMAS = {
         "value": "double",
         "loaded_at": "timestamp",
     },
+    "saved_features": {
+        "series_id": "long",
+        **_texts("data_path metric container_level feature_type pod short_name"),
+        "ts": "timestamp",
+        **dict.fromkeys(["value", "time_diff", "usage_diff", "utilization"], "double"),
+    },
     "run_requests": {
         "request_id": "long",
         **dict.fromkeys(["do_download", "do_process", "do_generate", "do_train"], "boolean"),

@@ -7,6 +7,7 @@ import pytest
 from gaugecast.operators import chunks, labels
 from gaugecast.operators.blocks import block_catalog
 from gaugecast.plans import ingest
+from gaugecast.session import DUMP_COMPRESSION
 from gaugecast.sources import dumps
 from gaugecast.sources.block_store import mirror_entries, read_entries
 from gaugecast.sources.extracts import read_extract
@@ -37,6 +38,7 @@ VERDICTS = {
     GOOD[:-2]: "not_json",
     f"{GOOD},{GOOD}": "not_json",
     f"{GOOD}]}}": "not_json",
+    f'{GOOD}],"seal":0}} junk': "not_json",
 }
 
 
@@ -93,10 +95,24 @@ def test_every_label_becomes_a_column(spark, tmp_path):
     assert labels.drop_null_columns(flat.limit(0)).columns == flat.columns
 
 
-def test_labels_beyond_the_widest_schema_stay_in_the_map(spark, monkeypatch):
-    monkeypatch.setattr(labels, "MAX_LABEL_COLUMNS", 1)
-    records = frame(spark, [({"pod": "a", "note": "b"},), ({"pod": "c"},)], "labels map<string, string>")
-    assert_same_rows(labels.flatten(records).selectExpr("metric_pod", "labels.note"), [("a", "b"), ("c", None)])
+def test_the_saved_flat_table_has_every_label_of_every_record(spark, odd, tmp_path):
+    statistics = dicts(ingest.flatten_labels(spark, odd, tmp_path))
+    flat = Table(spark, tmp_path / "records").read().toArrow()
+    assert flat.column_names[:4] == ["output_id", "line_no", "timestamps", "sample_values"]
+    nulls = {name.removesuffix("~2"): flat[name].null_count for name in flat.column_names[4:]}
+    assert nulls == {row["column_name"]: row["n_null"] for row in statistics}
+    assert len(flat) == statistics[0]["n_filled"] + statistics[0]["n_null"]
+
+
+def test_no_label_is_too_rare_for_a_column(spark):
+    records = spark.range(10_050).selectExpr("map('pod', 'a', string(id), 'b') AS labels")
+    assert len(labels.label_keys(records)) == 10_051
+
+
+def test_dumps_can_be_compressed(spark, tmp_path):
+    with settings(spark, {DUMP_COMPRESSION: "gzip"}):
+        dumps.write_dumps(frame(spark, [(GOOD,)], "line_text string"), tmp_path)
+    assert list(tmp_path.rglob("*.gz")) and tuples(dumps.read_dumps(spark, tmp_path)) == [(GOOD,)]
 
 
 def test_a_block_folder_tree_is_listed(spark, tmp_path):
@@ -128,4 +144,5 @@ def test_an_extract_saved_by_pandas_is_understood(spark, tmp_path, unit):
     pd.DataFrame({"date_col": times, "values": [3], "container": ["abc"]}).to_parquet(tmp_path / "old.parquet")
     with settings(spark, {"spark.sql.legacy.parquet.nanosAsLong": False}):
         rows = dicts(read_extract(spark, str(tmp_path / "old.parquet")))
+        assert spark.conf.get("spark.sql.legacy.parquet.nanosAsLong").lower() == "false"
     assert rows == [{"short_name": "abc", "ts": moment, "value": 3.0}]

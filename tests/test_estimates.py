@@ -7,7 +7,7 @@ import pytest
 from pytest import approx
 
 from gaugecast.operators.duplicates import draw_duplicate
-from gaugecast.operators.summaries import describe
+from gaugecast.operators.summaries import daily_cardinality, describe
 from gaugecast.plans import exploration
 from tests.support import assert_same_rows, dicts, run_sql, tuples
 
@@ -75,6 +75,15 @@ def test_approx_series_cardinality(spark, tables):
         assert estimated[group][1:] == approx(distinct, rel=0.03)
 
 
+def test_repeated_and_shuffled_rows_change_no_cardinality(spark):
+    columns = "id % 50000 AS series_id", "string(id) AS pod", "timestamp_seconds(id div 30000 * 86400) AS ts"
+    samples = spark.range(90_000).selectExpr(*columns)
+    once = tuples(daily_cardinality(samples, []).drop("n_rows"))
+    assert tuples(daily_cardinality(samples.union(samples).repartition(37), []).drop("n_rows")) == once
+    exact = [30_000, 30_000, 30_000, *[30_000, 30_000, 50_000] * 2]
+    assert [estimate for row in once for estimate in row[1:]] == approx(exact, rel=0.025)
+
+
 def test_sample_duplicates(spark, tables):
     sql = """SELECT metric, pod, (sum(count(*) - 1) OVER (PARTITION BY metric, pod))::BIGINT, ts, count(*) - 1
              FROM {{chunk_samples}} WHERE pod IS NOT NULL GROUP BY metric, pod, ts HAVING count(*) > 1"""
