@@ -8,6 +8,7 @@ from inspect import getdoc
 
 from pyspark.sql import SparkSession
 
+from gaugecast.models.training import ERRORS
 from gaugecast.operators.features import FEATURE_TYPES
 from gaugecast.operators.requests import MODEL_KINDS, STAGES
 from gaugecast.operators.selection import LEVELS
@@ -84,7 +85,7 @@ def run_stages(arguments: Namespace) -> None:
     test = run(_session(arguments), arguments.tables, request, arguments.out).backtest
     if test:
         longest_first = test.per_series().orderBy("n", ascending=False)
-        longest_first.select(*test.segments.keys, "n", "params", "valid_mse", "holdout_mse").show(truncate=40)
+        longest_first.select(*test.segments.keys, "n", "status", "params", *ERRORS[1:]).show(truncate=40)
 
 
 def derive_features(arguments: Namespace) -> None:
@@ -125,6 +126,7 @@ def _add_run_arguments(parser: ArgumentParser) -> None:
     generate.add_argument("--level", choices=LEVELS)
     generate.add_argument("--feature-type", choices=FEATURE_TYPES)
     generate.add_argument("--pod-prefix", help="keep only some of the application's pods")
+    generate.add_argument("--by-cgroup", action="store_true", help="merge the series of a cgroup, such as its devices")
     generate.add_argument("--dump-path", help="read this folder of JSON dumps rather than the run's own")
 
     train = parser.add_argument_group("train")

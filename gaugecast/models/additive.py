@@ -107,6 +107,12 @@ def predict(segments: Segments, models: DataFrame, how: str = "inner") -> DataFr
     return evaluate(unpack_owned(segments.join(models, how).spread(), [*models.columns, "n"]))
 
 
+def forecast(modelled: Segments, _: SplitRule) -> DataFrame:
+    """Give segments that have their model's columns the array ``yhat``, with the model's value at each time."""
+    days = f"transform({owned('ts')}, at -> {days_between('origin', 'at')})"
+    return with_columns(modelled.spread(), yhat=f"transform({days}, t -> {_TREND} + {_SEASONAL})")
+
+
 def forecast_hours(models: DataFrame, hours: int) -> DataFrame:
     """Each model evaluated at every full hour's distance after ``trained_until``."""
     steps = with_columns(models, hours_ahead=f"explode(sequence(1, {hours}))")

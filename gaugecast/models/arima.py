@@ -4,8 +4,8 @@ A model row has ``d``, ``center``, the coefficients ``ar`` and ``ma``, and ``rec
 newest first. ARIMA counts rows, not time.
 """
 
-import sys
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -18,9 +18,11 @@ from gaugecast.frames import aggregate, with_columns
 from gaugecast.functions.aggregates import list_by, only
 from gaugecast.functions.values import all_finite, array_sum, finite
 from gaugecast.models.evaluation import mark_best
-from gaugecast.models.kernels import arma, batches
-from gaugecast.models.segments import Segments, average_vectors, held, owned, owned_until, unpack_owned
+from gaugecast.models.kernels import arma, arma_search, batches
+from gaugecast.models.segments import Segments, for_all_owned, held, owned, owned_until, unpack_owned
+from gaugecast.operators.joins import Lookup
 from gaugecast.operators.preparation import SplitRule
+from gaugecast.workspace import Scratch, stage
 
 Order = tuple[int, int, int]
 
@@ -35,6 +37,12 @@ IS_USABLE = f"""coalesce(d IN (0, 1) AND {finite("center")} AND {" AND ".join(ma
 _ORDER_COLUMNS = ("grid_pos", "p", "d", "q")
 _FIT_COLUMNS = ("n_train", "trained_until", "center", "ar", "ma", "recent_values", "recent_errors", "mse")
 
+# What the last segment of train tells about the end of it.
+_TRAIN_END = {
+    "trained_until": "ts[int(least(own_to, n_train) - start) - 1]",
+    "recent_values": f"reverse({held('y', 'n_train - p - d', 'n_train')})",
+}
+
 # How many values the arithmetic takes at once.
 _STACK_CELLS = 1 << 16
 
@@ -74,15 +82,20 @@ def tune(segments: Segments, rule: SplitRule, orders: Sequence[Order] = GRID) ->
     return winners.select(*segments.keys, "trained_until", "p", "q", *PARAMETERS)
 
 
-def predict(segments: Segments, models: DataFrame, rule: SplitRule) -> DataFrame:
-    """The rows after train, each with the forecast ``yhat`` for its position.
+def forecast(modelled: Segments, rule: SplitRule) -> DataFrame:
+    """Give segments that have their model's columns the array ``yhat``, with the forecasts for positions after train.
 
-    Holdout rows also get ``yhat_shifted``: the forecast as if the holdout followed train at once.
+    ``yhat_shifted`` has the forecast on the holdout as if that followed train at once.
     """
-    later = segments.where(f"own_to > {rule.train_end}").join(models.select(*segments.keys, *PARAMETERS)).rows
-    forecasts = later.withColumns({"yhat": _forecast(rule.train_end, "n"), "early": _forecast(rule.valid_end, "n")})
-    padded = with_columns(forecasts, yhat_shifted="concat(array_repeat(double(NULL), size(yhat) - size(early)), early)")
-    return unpack_owned(padded, [*segments.keys, "n"], rule.train_end, ["yhat", "yhat_shifted"])
+    arrays = {"yhat": _forecast(rule.train_end, "n"), "yhat_shifted": _forecast(rule.valid_end, "n")}
+    return with_columns(modelled.rows.withColumns(arrays), **{name: for_all_owned(name) for name in arrays})
+
+
+def predict(segments: Segments, models: DataFrame, rule: SplitRule) -> DataFrame:
+    """`forecast` as a row for each position after train."""
+    forecasts = forecast(segments.join(models.select(*segments.keys, *PARAMETERS)), rule)
+    rows = unpack_owned(forecasts, [*segments.keys, "n"], beside=["yhat", "yhat_shifted"])
+    return rows.where(f"pos >= {rule.train_end}")
 
 
 def predict_saved(segments: Segments, models: DataFrame) -> DataFrame:
@@ -100,7 +113,7 @@ def _beside_models(segments: Segments, rule: SplitRule, orders: Sequence[Order])
         raise ValueError("an ARIMA order is three numbers (p, d, q), none negative")
     grid = [dict(zip(_ORDER_COLUMNS, (at, *order), strict=True)) for at, order in enumerate(orders)]
     trainable = segments.with_columns(n_train=rule.train_end).where("n_train > 0")
-    rows = _fit_segments(trainable.whole.fan_out(grid))
+    rows = _fit_whole_series(trainable.whole.fan_out(grid))
     if segments.any_split:
         rows = rows.unionByName(trainable.split.join(_fit_split_series(trainable.split, grid)).rows)
     return with_columns(
@@ -112,41 +125,23 @@ def _beside_models(segments: Segments, rule: SplitRule, orders: Sequence[Order])
     )
 
 
-def _fit_split_series(segments: Segments, grid: Sequence[dict]) -> DataFrame:
-    """Fit each segment of train alone and average the coefficients (Zhang, Duchi and Wainwright, 2013).
-
-    The mean is weighted by rows. The other coefficients are weighted by squared error, since in a single fit a flat
-    stretch would have no say either. A second pass then finds the errors under that average, and the last segment gives
-    the state to forecast from.
-    """
-    candidate = [*segments.keys, *_ORDER_COLUMNS]
-    train = segments.where("own_from < n_train")
-    estimates = _fit_segments(train.fan_out(grid))
-    weight = f"IF(place = 0, least(own_to, n_train) - own_from, greatest(sse, {sys.float_info.min}D))"
-    averages = average_vectors(estimates, candidate, "coefficients", weight)
-    replayed = _fit_segments(train.join(averages).rows, coefficients="average")
-    state = ("trained_until", "coefficients", "recent_values", "recent_errors")
-    return aggregate(replayed, candidate, **{name: f"max_by({name}, segment)" for name in state}, sse="sum(sse)")
-
-
-def _fit_segments(rows: DataFrame, coefficients: str = "array_repeat(0D, 0)") -> DataFrame:
-    """Estimate ``coefficients``, unless they are given, and add each segment's train ``sse`` and final state."""
+def _fit_whole_series(rows: DataFrame) -> DataFrame:
+    """Add each row's ``coefficients``, its ``sse`` on train and the state to forecast from."""
 
     @F.arrow_udf("coefficients array<double>, recent_errors array<double>, sse double")
-    def fit_arima(y: Array, history: Array, ps: Array, ds: Array, qs: Array, given: Array) -> Array:
-        known, d = batches.split_lists(given), ds.to_numpy()
+    def fit_arima(y: Array, ps: Array, ds: Array, qs: Array) -> Array:
+        d = ds.to_numpy()
         z = [np.diff(values, times) for values, times in zip(batches.split_lists(y), d, strict=True)]
-        lengths, first_own = np.array([len(row) for row in z]), np.maximum(history.to_numpy() - d, 0)
+        lengths = np.array([len(row) for row in z])
         found, recent, sums = ([None] * len(z) for _ in range(3))
         widths = map(batches.padded_width, lengths.tolist())
         for (width, p, q), chosen in batches.stacks(widths, ps.tolist(), qs.tolist(), cells=_STACK_CELLS):
-            stacked, models = batches.stack(z, chosen, width + p), batches.stack(known, chosen, 1 + p + q)
+            stacked = batches.stack(z, chosen, width + p)
             with np.errstate(all="ignore"):
-                if not len(known[chosen[0]]):
-                    models = arma.estimate(stacked, lengths[chosen], p, q, with_mean=d[chosen] == 0)
+                models = arma.estimate(stacked, lengths[chosen], p, q, with_mean=d[chosen] == 0)
                 for row, model, padded in zip(chosen, models, arma.errors(stacked, models, p), strict=True):
                     errors = padded[: lengths[row]]
-                    sse = np.square(errors[first_own[row] :]).sum()
+                    sse = np.square(errors).sum()
                     if lengths[row] > p + q and np.isfinite(sse):
                         found[row], recent[row], sums[row] = model, errors[::-1][:q].copy(), sse
         return batches.join_structs(
@@ -155,13 +150,56 @@ def _fit_segments(rows: DataFrame, coefficients: str = "array_repeat(0D, 0)") ->
             sse=pa.array(sums, pa.float64()),
         )
 
-    train = held("y", "0", "n_train")
-    arguments = map(F.expr, (train, "own_from - start", "p", "d", "q", coefficients))
-    return with_columns(
-        rows.withColumn("fit", fit_arima.asNondeterministic()(*arguments)).select("*", "fit.*").drop("fit"),
-        trained_until="ts[int(least(own_to, n_train) - start) - 1]",
-        recent_values=f"reverse({held('y', 'n_train - p - d', 'n_train')})",
+    fitted = rows.withColumn("fit", fit_arima.asNondeterministic()(F.expr(held("y", "0", "n_train")), "p", "d", "q"))
+    return with_columns(fitted.select("*", "fit.*").drop("fit"), **_TRAIN_END)
+
+
+def _fit_split_series(segments: Segments, grid: Sequence[dict]) -> DataFrame:
+    """The same search as for whole series, with a pass over the segments for each of its steps. See `arma_search`.
+
+    All series and orders advance together. Each step is staged, so a lost executor costs no more than one.
+    """
+    candidate = [*segments.keys, *_ORDER_COLUMNS]
+    with Scratch(segments.rows.sparkSession) as scratch:
+        train = replace(segments, rows=stage(segments.where("own_from < n_train").spread(), "train"))
+        searches = _first_trials(train, grid)
+        while (current := Lookup(searches, train.keys, n_open="count(trial)")).measures["n_open"]:
+            beside = current.join(train.rows) if current.is_small else train.join(current.table).rows
+            summaries = beside.where("trial IS NOT NULL").withColumn("summary", _segment_summary())
+            pieces = summaries.selectExpr(*searches.columns, "segment", "own_to >= n_train AS is_last", "summary")
+            in_order = pieces.repartition(*candidate).sortWithinPartitions(*candidate, "segment")
+            advanced = in_order.drop("segment").mapInArrow(arma_search.take_steps, current.table.schema)
+            searches = advanced.union(current.table.where("trial IS NULL"))
+        return scratch.keep(current.table.select(*candidate, *_TRAIN_END, *arma_search.RESULT), "models")
+
+
+def _first_trials(train: Segments, grid: Sequence[dict]) -> DataFrame:
+    """A row per series and order to start its search from, with the ``shift`` and ``scale`` of its differences."""
+    step = "(z, once) -> zip_with(slice(z, 2, size(z)), slice(z, 1, size(z) - 1), (now, before) -> now - before)"
+    z = f"aggregate(array_repeat(0, d), {held('y', 'own_from - d', 'n_train')}, {step})"
+    series = aggregate(
+        with_columns(train.fan_out(grid), z=z),
+        [*train.keys, *_ORDER_COLUMNS],
+        **{name: f"max_by({value}, segment)" for name, value in _TRAIN_END.items()},
+        mean=f"try_divide(sum({array_sum('z')}), sum(size(z)))",
+        lo="min(array_min(z))",
+        hi="max(array_max(z))",
     )
+    centered = with_columns(series, shift="IF(d = 0, least(greatest(mean, lo), hi), 0D)")
+    blank = {name: f"CAST(NULL AS {kind})" for name, kind in (arma_search.STATE | arma_search.RESULT).items()}
+    start = {"scale": "nvl(nullif(greatest(hi - shift, shift - lo), 0D), 1D)", "trial": "array_repeat(0D, 1 + p)"}
+    return with_columns(centered, **blank | start).drop("mean", "lo", "hi")
+
+
+def _segment_summary() -> Column:
+    @F.arrow_udf("array<double>")
+    def summarize_arima(y: Array, trials: Array, ps: Array, ds: Array, shifts: Array, scales: Array) -> Array:
+        arguments = *map(batches.split_lists, (y, trials)), *(column.tolist() for column in (ps, ds, shifts, scales))
+        with np.errstate(all="ignore"):
+            return batches.join_lists(list(map(arma_search.summarize, *arguments)))
+
+    train = F.expr(held("y", "own_from - p - d", "n_train"))
+    return summarize_arima.asNondeterministic()(train, "trial", "p", "d", "shift", "scale")
 
 
 def _forecast(first: str, end: str) -> Column:

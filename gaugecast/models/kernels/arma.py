@@ -9,7 +9,8 @@ import numpy as np
 # Partial autocorrelations stay within this bound, which keeps every model stationary and invertible.
 BOUND = 0.999
 
-_MAX_STEPS = 50
+MAX_STEPS = 50
+FIRST_DAMPING = 1e-4
 _TOLERANCE = 1e-6
 
 
@@ -23,22 +24,28 @@ def estimate(z: np.ndarray, lengths: np.ndarray, p: int, q: int, with_mean: np.n
     z = (z - shift[:, None]) * present
     scale = np.abs(z).max(axis=1)
     scale[scale == 0] = 1
-    lags = _lagged(z / scale[:, None], p)
+    lags = lagged(z / scale[:, None], p)
     signals = np.insert(lags, 1, with_mean[:, None], axis=2)
 
     point = _descend(signals, present[:, p:], np.zeros((len(z), 1 + p)), p)
     if q:
         point = _descend(signals, present[:, p:], np.pad(point, ((0, 0), (0, q))), p)
-    coefficients = _coefficients(point, p)
+    return unscaled_coefficients(point, p, shift, scale)
+
+
+def unscaled_coefficients(point: np.ndarray, p: int, shift: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """The mean and the coefficients of series whose search ran on ``(z - shift) / scale``."""
+    coefficients = coefficients_at(point, p)
     coefficients[:, 0] = shift + scale * coefficients[:, 0] / (1 - coefficients[:, 1 : 1 + p].sum(axis=1))
     return coefficients + 0.0
 
 
 def errors(z: np.ndarray, coefficients: np.ndarray, p: int) -> np.ndarray:
     """The one-step errors at every position. The first p have no history and count as 0."""
-    lags = _lagged(z - coefficients[:, :1], p)
+    lags = lagged(z - coefficients[:, :1], p)
     surprises = lags[:, :, :1] - lags[:, :, 1:] @ coefficients[:, 1 : 1 + p, None]
-    return np.pad(_filter(surprises, _inverse(coefficients[:, 1 + p :], z.shape[1]))[:, :, 0], ((0, 0), (p, 0)))
+    passes = inverse_passes(coefficients[:, 1 + p :], z.shape[1])
+    return np.pad(apply_passes(surprises, passes)[:, :, 0], ((0, 0), (p, 0)))
 
 
 def project(ar: np.ndarray, d: int, ma: np.ndarray, state: np.ndarray, skip: int, steps: int) -> np.ndarray:
@@ -64,52 +71,63 @@ def project(ar: np.ndarray, d: int, ma: np.ndarray, state: np.ndarray, skip: int
     return states[:, 0, :steps]
 
 
-def _descend(signals: np.ndarray, scored: np.ndarray, point: np.ndarray, p: int) -> np.ndarray:
-    """Levenberg-Marquardt steps inside the bounds. A row drops out of the stack once it has converged."""
+def propose(point: np.ndarray, products: np.ndarray, damping: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's Levenberg-Marquardt step inside the bounds: whether it promises any gain, and where it leads."""
     size = point.shape[1]
     bounds = np.r_[np.inf, np.full(size - 1, BOUND)]
+    sse, pull, curvature = products[:, 0, 0], products[:, 0, 1:], products[:, 1:, 1:]
+    free = (np.abs(point) < bounds) | (pull * point < 0)
+    system = curvature * free[:, :, None] * free[:, None, :] * (1 + damping[:, None, None] * np.eye(size))
+    move = np.linalg.solve(system + 1e-12 * np.eye(size), (pull * free)[:, :, None])[:, :, 0]
+    return (move * pull).sum(axis=1) > _TOLERANCE * sse, np.clip(point + move, -bounds, bounds)
+
+
+def next_damping(damping: np.ndarray, was_better: np.ndarray) -> np.ndarray:
+    return np.maximum(damping * np.where(was_better, 0.3, 10), 1e-10)
+
+
+def _descend(signals: np.ndarray, scored: np.ndarray, point: np.ndarray, p: int) -> np.ndarray:
+    """Take steps while they promise a gain. A row drops out of the stack once it has converged."""
     products = _cross_products(signals, scored, point, p)
-    damping = np.full(len(point), 1e-4)
+    damping = np.full(len(point), FIRST_DAMPING)
     rows = np.arange(len(point))
-    for _ in range(_MAX_STEPS):
-        sse, pull, curvature = products[rows, 0, 0], products[rows, 0, 1:], products[rows, 1:, 1:]
-        free = (np.abs(point[rows]) < bounds) | (pull * point[rows] < 0)
-        system = curvature * free[:, :, None] * free[:, None, :] * (1 + damping[rows, None, None] * np.eye(size))
-        move = np.linalg.solve(system + 1e-12 * np.eye(size), (pull * free)[:, :, None])[:, :, 0]
-
-        promising = (move * pull).sum(axis=1) > _TOLERANCE * sse
-        rows, move = rows[promising], move[promising]
+    for _ in range(MAX_STEPS):
+        promising, trial = propose(point[rows], products[rows], damping[rows])
+        rows, trial = rows[promising], trial[promising]
         if not len(rows):
             break
-        trial = np.clip(point[rows] + move, -bounds, bounds)
         trial_products = _cross_products(signals[rows], scored[rows], trial, p)
         better = trial_products[:, 0, 0] < products[rows, 0, 0]
         point[rows[better]], products[rows[better]] = trial[better], trial_products[better]
-        damping[rows] = np.maximum(damping[rows] * np.where(better, 0.3, 10), 1e-10)
+        damping[rows] = next_damping(damping[rows], better)
     return point
 
 
 def _cross_products(signals: np.ndarray, scored: np.ndarray, point: np.ndarray, p: int) -> np.ndarray:
     """All inner products among the errors and their negated derivatives by each coordinate of the point."""
-    coefficients = _coefficients(point, p)
+    coefficients = coefficients_at(point, p)
     n_rows, length, _ = signals.shape
-    passes = _inverse(coefficients[:, 1 + p :], length)
+    passes = inverse_passes(coefficients[:, 1 + p :], length)
     terms = np.zeros((n_rows, 1 + point.shape[1], length))
-    terms[:, : 2 + p] = _filter(signals, passes).swapaxes(1, 2)
+    terms[:, : 2 + p] = apply_passes(signals, passes).swapaxes(1, 2)
     terms[:, :1] -= coefficients[:, None, : 1 + p] @ terms[:, 1 : 2 + p]
-    echo = _filter(terms[:, 0], passes)
+    echo = apply_passes(terms[:, 0], passes)
     for lag in range(1, point.shape[1] - p):
         terms[:, 1 + p + lag, lag:] = echo[:, :-lag]
     terms *= scored[:, None]
+    return by_coordinates(terms @ terms.swapaxes(1, 2), point, p)
+
 
+def by_coordinates(products: np.ndarray, point: np.ndarray, p: int) -> np.ndarray:
+    """Turn inner products of the errors and their derivatives by the coefficients into those by the coordinates."""
     # The coefficients are linear in each single coordinate, so unit differences are their exact derivatives.
-    chain = np.zeros((n_rows, terms.shape[1], terms.shape[1]))
+    chain = np.zeros_like(products)
     chain[:, 0, 0] = 1
-    chain[:, 1:, 1:] = _coefficients(point[:, None] + np.eye(point.shape[1]), p) - coefficients[:, None]
-    return chain @ (terms @ terms.swapaxes(1, 2)) @ chain.swapaxes(1, 2)
+    chain[:, 1:, 1:] = coefficients_at(point[:, None] + np.eye(point.shape[1]), p) - coefficients_at(point, p)[:, None]
+    return chain @ products @ chain.swapaxes(1, 2)
 
 
-def _coefficients(point: np.ndarray, p: int) -> np.ndarray:
+def coefficients_at(point: np.ndarray, p: int) -> np.ndarray:
     """Keep the constant and turn both runs of partial autocorrelations into coefficients (Jones, 1980)."""
     result = point.copy()
     for part in (result[..., 1 : 1 + p], result[..., 1 + p :]):
@@ -119,7 +137,7 @@ def _coefficients(point: np.ndarray, p: int) -> np.ndarray:
     return result
 
 
-def _inverse(ma: np.ndarray, length: int) -> list[np.ndarray]:
+def inverse_passes(ma: np.ndarray, length: int) -> list[np.ndarray]:
     """The recursion e[t] = x[t] - ma[0] e[t-1] - ... as log(length) moving sums, with strides 1, 2, 4 and so on.
 
     Multiplying the lag polynomial by its mirror image leaves only even lags, which is what doubles the stride.
@@ -138,8 +156,8 @@ def _inverse(ma: np.ndarray, length: int) -> list[np.ndarray]:
     return passes
 
 
-def _filter(signals: np.ndarray, passes: list[np.ndarray]) -> np.ndarray:
-    """Apply `_inverse` along the second axis."""
+def apply_passes(signals: np.ndarray, passes: list[np.ndarray]) -> np.ndarray:
+    """Apply `inverse_passes` along the second axis."""
     flat = signals.reshape(len(signals), -1).copy()
     stride = flat.shape[1] // signals.shape[1]
     for weights in passes:
@@ -149,6 +167,6 @@ def _filter(signals: np.ndarray, passes: list[np.ndarray]) -> np.ndarray:
     return flat.reshape(signals.shape)
 
 
-def _lagged(z: np.ndarray, p: int) -> np.ndarray:
+def lagged(z: np.ndarray, p: int) -> np.ndarray:
     """For each row and position from p on, the values at lags 0 to p."""
     return np.stack([z[:, p - lag : z.shape[1] - lag] for lag in range(p + 1)], axis=2)

@@ -7,9 +7,8 @@ output, then the output biases.
 Every function works on a stack of independent networks along the first axis, which share only the cost of the calls.
 """
 
-import itertools
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -40,6 +39,13 @@ class Batch(NamedTuple):
     y: np.ndarray
     used: np.ndarray
 
+    @classmethod
+    def of_windows(cls, values: np.ndarray, look_back: int, used: np.ndarray) -> Self:
+        """The values are overwritten."""
+        targets = values[..., look_back:].copy()
+        values[..., look_back] = 1
+        return cls(values[..., : look_back + 1], targets, used)
+
 
 class Windows:
     """For each network, so many ``slots`` that start with the windows inside its runs of values."""
@@ -55,17 +61,51 @@ class Windows:
         self._starts = np.full((len(stack), slots), -1)
         self._starts[np.arange(slots) < self.counts[:, None]] = np.flatnonzero(fits_run)
 
-    def batches(self, size: int, random: np.random.Generator | None = None) -> Iterator[Batch]:
-        """The windows in order, or shuffled. A batch ends with the last network that has any left."""
+    def batches(self, size: int, shuffle: tuple[int, int] | None = None) -> Iterator[Batch]:
+        """The windows in order, or by the `lots` of a seed and epoch. A batch ends with the last network with any."""
         starts = self._starts
-        if random:
-            starts = np.take_along_axis(starts, np.argsort(random.random(starts.shape[1]) + (starts < 0)), axis=1)
+        if shuffle:
+            starts = np.take_along_axis(starts, np.argsort(lots(*shuffle, 0, starts.shape[1]) + (starts < 0)), axis=1)
         for at in range(0, self.counts.max(), size):
             chosen = starts[: np.flatnonzero(self.counts > at)[-1] + 1, at : at + size]
-            values = self._table[chosen]
-            targets = values[..., self.look_back :].copy()
-            values[..., self.look_back] = 1
-            yield Batch(values[..., : self.look_back + 1], targets, chosen >= 0)
+            yield Batch.of_windows(self._table[chosen], self.look_back, chosen >= 0)
+
+
+class Learner:
+    """Networks in training. The ``states`` hold all that is needed to go on in another task.
+
+    A state is the weights, the optimizer's two running averages of each, and its number of steps.
+    """
+
+    def __init__(self, states: np.ndarray, optimizer: str, rate: float | None):
+        parts = np.split(states, states.shape[1] // 3 * np.arange(1, 4), axis=1)
+        self.weights, self._first, self._second, self._steps = (part.copy() for part in parts)
+        self._optimizer, self._rate = optimizer, rate or LEARNING_RATES[optimizer]
+
+    @property
+    def states(self) -> np.ndarray:
+        return np.hstack([self.weights, self._first, self._second, self._steps])
+
+    def run_epoch(self, windows: Windows, seed: int, epoch: int) -> None:
+        """Networks with more batches must come first."""
+        for batch in windows.batches(BATCH_SIZE, (seed, epoch)):
+            self.step(batch)
+
+    def step(self, batch: Batch) -> None:
+        busy, slope = slice(len(batch.x)), gradient(self.weights, batch)
+        self._steps[busy] += 1
+        move = direction(self._optimizer, slope, self._first[busy], self._second[busy], self._steps[busy])
+        self.weights[busy] -= self._rate * move
+
+
+def first_state(weights: np.ndarray) -> np.ndarray:
+    """The state of one network whose optimizer has not taken a step."""
+    return np.pad(weights, (0, 2 * len(weights) + 1))
+
+
+def lots(seed: int, epoch: int, first: int, count: int) -> np.ndarray:
+    """An epoch takes a network's windows by ascending lot. These are the lots of those from number ``first`` on."""
+    return np.random.Generator(np.random.PCG64([seed, epoch]).advance(first)).random(count)
 
 
 def count_windows(runs: Sequence[np.ndarray], length: int) -> int:
@@ -113,21 +153,6 @@ def gradient(weights: np.ndarray, batch: Batch) -> np.ndarray:
     return np.concatenate([part.reshape(len(part), -1) for part in parts], axis=1)
 
 
-def train(
-    weights: np.ndarray, windows: Windows, optimizer: str, rate: float | None, seed: int, first_epoch: int = 0
-) -> Iterator[np.ndarray]:
-    """The weights as given, and then after each further epoch. Networks with more batches must come first."""
-    rate = rate or LEARNING_RATES[optimizer]
-    first, second, steps = np.zeros_like(weights), np.zeros_like(weights), np.zeros_like(weights[:, :1])
-    for epoch in itertools.count(first_epoch):
-        yield weights
-        weights = weights.copy()
-        for batch in windows.batches(BATCH_SIZE, np.random.default_rng([seed, epoch])):
-            busy, slope = slice(len(batch.x)), gradient(weights, batch)
-            steps[busy] += 1
-            weights[busy] -= rate * direction(optimizer, slope, first[busy], second[busy], steps[busy])
-
-
 def direction(optimizer: str, slope: np.ndarray, first: np.ndarray, second: np.ndarray, step: np.ndarray) -> np.ndarray:
     """An optimizer's move before the learning rate. Its two running averages are updated in place."""
     if optimizer == "SGD":

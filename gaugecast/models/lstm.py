@@ -12,14 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.frames import aggregate, with_columns, with_scalars
-from gaugecast.functions.aggregates import list_by
+from gaugecast.functions.aggregates import list_by, only
 from gaugecast.functions.values import all_finite, array_sum, finite, scaling_span
 from gaugecast.models.evaluation import mark_best
 from gaugecast.models.kernels import batches, network
-from gaugecast.models.lstm_training import Setup, Training
-from gaugecast.models.segments import Segments, held, owned, owned_until, unpack_owned
-from gaugecast.operators.joins import key_hash
-from gaugecast.operators.preparation import FOLDS, LOOK_BACK, SplitRule, fold_start, unscale
+from gaugecast.models.lstm_training import Setup, Training, scaled, scaled_run
+from gaugecast.models.segments import Segments, for_all_owned, owned, owned_until, unpack_owned
+from gaugecast.operators.preparation import FOLDS, LOOK_BACK, SplitRule, unscale
 from gaugecast.workspace import stage
 
 Candidate = tuple[int, str]
@@ -35,8 +34,6 @@ _GATES_FIT = (f"size({gate}) = size(dense) AND forall({gate}, unit -> size(unit)
 IS_USABLE = f"""coalesce(size(dense) > 0 AND {" AND ".join(_GATES_FIT)}
                          AND {all_finite(f"concat({_SAVED_WEIGHTS}, array(lo, hi))")}, false)"""
 
-# Training costs far more per row than anything else, so the segments of a split series are cut again.
-_SHARDS_PER_SEGMENT = 8
 # Networks with this many weights in all predict in one stack.
 _STACK_WEIGHTS = 1 << 14
 
@@ -51,17 +48,7 @@ def score_candidates(
         for at, (units, optimizer) in enumerate(grid)
         for fold in range(1, FOLDS + 1)
     ]
-    first, end = (_windows_before(fold, setup) for fold in ("fold", "fold + 1"))
-    folds = Training(
-        segments,
-        _shards(with_scaling(segments, rule), rule, setup),
-        segments.keys,
-        setup,
-        variants=variants,
-        learned=f"array(slice(runs[0], 1, {first} + {setup.reach}), slice(runs[0], {end} + 1, size(runs[0])))",
-        scored=f"array(slice(runs[0], {first} + 1, {end} - {first} + {setup.reach}))",
-        score_at=[setup.epochs],
-    )
+    folds = Training(with_scaling(segments, rule), rule, setup, variants=variants, score_at=[setup.epochs])
     scores = aggregate(
         folds.run(keep_weights=False).repartition(*segments.keys),
         [*segments.keys, "grid_pos", "units", "optimizer"],
@@ -91,12 +78,8 @@ def fit_shared(
     segments: Segments, rule: SplitRule, candidate: Candidate = DEFAULT, setup: Setup = Setup()
 ) -> DataFrame:
     """One row with the ``weights`` of a single network that has learned from the train windows of all series."""
-    n_shards = max(1, segments.workload.n_samples * _SHARDS_PER_SEGMENT // segments.size)
-    pieces = _shards(with_scaling(segments, rule), rule, setup)
-    piece = key_hash([*segments.keys, "first_window"])
-    mixed = aggregate(pieces, [f"pmod({piece}, {n_shards}) AS shard"], runs=list_by(piece, "runs[0]"))
-    shards = with_columns(stage(mixed, "shards"), n_shards=f"{n_shards}L", **_candidate_columns(candidate))
-    return Training(segments, shards, [], setup, carried=["units", "optimizer"]).by_averaging()
+    chosen = with_scaling(segments, rule).with_columns(**_candidate_columns(candidate))
+    return Training(chosen, rule, setup, carried=["units", "optimizer"], is_shared=True).run()
 
 
 def with_scaling(segments: Segments, rule: SplitRule) -> Segments:
@@ -114,7 +97,15 @@ def target_statistics(segments: Segments, rule: SplitRule, look_back: int = LOOK
     """Per series, the number of train windows and the variance of their scaled targets: the loss to get below."""
     rows = unpack_owned(with_scaling(segments, rule).rows, [*segments.keys, "n", "lo", "hi"], str(look_back))
     targets = rows.where(f"pos < {rule.train_end}")
-    return aggregate(targets, segments.keys, n_windows="count(*)", target_variance=f"var_pop({_scaled('y')})")
+    return aggregate(targets, segments.keys, n_windows="count(*)", target_variance=f"var_pop({scaled('y')})")
+
+
+def forecast(modelled: Segments, rule: SplitRule, look_back: int = LOOK_BACK) -> DataFrame:
+    """Give segments that have a one-step model's columns the array ``yhat``, for the windows inside a split."""
+    outputs = _with_outputs(modelled.spread(), Setup(look_back))
+    prediction = only(rule.holds_window("(own_from + k)", look_back, 1), unscale("output"))
+    yhat = f"transform({for_all_owned('outputs')}, (output, k) -> {prediction})"
+    return with_columns(outputs, yhat=yhat).drop("outputs")
 
 
 def predict(segments: Segments, models: DataFrame, rule: SplitRule, setup: Setup = Setup()) -> DataFrame:
@@ -164,56 +155,16 @@ def _candidate_columns(candidate: Candidate) -> dict[str, str]:
     return dict(zip(("units", "optimizer"), map(repr, candidate), strict=True))
 
 
-def _scaled(value: str) -> str:
-    return f"({value} - lo) / {scaling_span('lo', 'hi')}"
-
-
-def _scaled_run(first: str, end: str) -> str:
-    return f"transform({held('y', first, end)}, value -> {_scaled('value')})"
-
-
-def _shards(scaled: Segments, rule: SplitRule, setup: Setup) -> DataFrame:
-    """Train as shards of one run each, whose windows are those of the series from ``first_window`` on.
-
-    A train that fits one segment is one shard, and so is learned in a single sequence of steps.
-    """
-    size, reach = scaled.size, setup.reach
-    train = scaled.with_columns(n_train=rule.train_end).where(f"own_from < n_train AND n_train > {reach}")
-    divided = train.with_columns(parts=f"IF(n_train > {size}, {_SHARDS_PER_SEGMENT}, 1)")
-    first = f"greatest(own_from + part * {size}L div parts - {reach}, 0)"
-    end = f"least(own_from + (part + 1) * {size}L div parts, n_train)"
-    shards = with_columns(
-        with_columns(divided.rows, part="explode(sequence(0, parts - 1))"),
-        shard="segment * parts + part",
-        n_shards=f"((n_train - 1) div {size} + 1) * parts",
-        n_windows=f"n_train - {reach}",
-        first_window=first,
-        runs=f"array(CAST({_scaled_run(first, end)} AS array<float>))",
-    )
-    return shards.where(f"{end} - first_window > {reach}").drop("ts", "y")
-
-
-def _windows_before(fold: str, setup: Setup) -> str:
-    """SQL for how many of a shard's windows come before a fold of its series."""
-    in_series = fold_start("n_windows", fold)
-    return f"int(least(greatest({in_series} - first_window, 0), size(runs[0]) - {setup.reach}))"
-
-
 def _fit(chosen: Segments, rule: SplitRule, setup: Setup, score_at: Sequence[int] = ()) -> DataFrame:
     carried = ["trained_until", "units", "optimizer", "lo", "hi"]
-    models = Training(chosen, _shards(chosen, rule, setup), chosen.keys, setup, carried, score_at=score_at).run()
+    models = Training(chosen, rule, setup, carried, score_at=score_at).run()
     shape = f"{setup.look_back} AS look_back", f"{setup.horizon} AS horizon", f"{setup.epochs} AS epochs"
     return models.selectExpr(*chosen.keys, *carried, *shape, "weights", *(["losses"] if score_at else []))
 
 
 def _predict(paired: Segments, setup: Setup, shared: DataFrame | None = None) -> DataFrame:
     """Predictions for all windows that end in a segment, by the segment's own ``weights`` or the ``shared`` ones."""
-    work = with_columns(
-        paired.spread() if shared is None else with_scalars(paired.spread(), shared),
-        first_input=f"greatest(own_from - {setup.reach}, 0)",
-        span=scaling_span("lo", "hi"),
-    )
-    outputs = work.withColumn("outputs", _outputs(_scaled_run("first_input", "n"), setup))
+    outputs = _with_outputs(paired.spread() if shared is None else with_scalars(paired.spread(), shared), setup)
 
     # The k-th output belongs to window k div horizon and step k % horizon.
     pos, ahead = f"first_input + {setup.look_back} + k div {setup.horizon}", f"k % {setup.horizon}"
@@ -223,6 +174,11 @@ def _predict(paired: Segments, setup: Setup, shared: DataFrame | None = None) ->
     return with_columns(points, scaled_y="(y - lo) / span", yhat=unscale("scaled_yhat"))
 
 
+def _with_outputs(work: DataFrame, setup: Setup) -> DataFrame:
+    framed = with_columns(work, first_input=f"greatest(own_from - {setup.reach}, 0)", span=scaling_span("lo", "hi"))
+    return framed.withColumn("outputs", _outputs(scaled_run("first_input", "n"), setup))
+
+
 def _outputs(run: str, setup: Setup) -> Column:
     """The outputs of each row's ``weights`` for every window of a run of values, one window after the other."""
     look_back, horizon = setup.look_back, setup.horizon

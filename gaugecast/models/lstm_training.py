@@ -1,14 +1,16 @@
-"""Training many LSTMs at once, each on as many tasks as its windows need.
+"""Training many LSTMs at once, on pieces of scaled train values from which the tasks cut the windows.
 
-A shard holds ``runs`` of scaled train values. Windows are cut from them inside the task, so each value is shipped only
-once. A network with a single shard is trained in one go. One with several is trained on all of them at the same time,
-and its weights are averaged now and then (Stich, 2019).
+The network of a series takes one sequence of steps, however long the series is: in one task if it fits, and otherwise
+in a `relay` of tasks. Series, candidates and folds run side by side. A network that learns from all the data has none
+of that to fill a cluster with, so it is trained on many shards at once and averaged after each wave (Stich, 2019).
+Neither result depends on the size or the number of tasks.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +20,24 @@ from pyspark.sql import functions as F
 
 from gaugecast.frames import aggregate, with_columns
 from gaugecast.functions.aggregates import list_by
-from gaugecast.models.kernels import batches, network
-from gaugecast.models.segments import OVERLAP, Segments, average_vectors
+from gaugecast.functions.values import scaling_span
+from gaugecast.models.kernels import batches, network, relay
+from gaugecast.models.segments import OVERLAP, Segments, average_vectors, held
 from gaugecast.models.workload import Variants
-from gaugecast.operators.joins import join_on
-from gaugecast.operators.preparation import LOOK_BACK
-from gaugecast.workspace import stage
+from gaugecast.operators.joins import join_on, key_hash
+from gaugecast.operators.preparation import FOLDS, LOOK_BACK, SplitRule, fold_start
+from gaugecast.workspace import Scratch, stage, stage_and_measure
+
+# A shard of all the data is a random mix of pieces, and gives about 500 steps between two averages.
+PIECE_WINDOWS = 256
+SHARD_WINDOWS = 16_384
+
+MAX_WINDOW = OVERLAP - PIECE_WINDOWS
 
-# How often the shards of one network are averaged. Their optimizers start afresh each time.
-_AVERAGINGS = 5
 # Networks with this many units in all are stacked, which keeps a batch's arrays in the processor's cache.
 _STACK_UNITS = 1200
-_NO_RUNS = "slice(runs, 1, 0)"
+_SEGMENTS_PER_LEG = 2
+_NO_VALUES, _NO_RUNS = "array_repeat(0F, 0)", "array_repeat(array(0F), 0)"
 
 
 @dataclass(frozen=True)
@@ -43,8 +51,8 @@ class Setup:
     learning_rate: float | None = None
 
     def __post_init__(self):
-        if min(self.look_back, self.horizon, self.epochs) < 1 or self.reach > OVERLAP:
-            raise ValueError(f"look-back, horizon and epochs must be positive, and a window at most {OVERLAP} rows")
+        if min(self.look_back, self.horizon, self.epochs) < 1 or self.reach >= MAX_WINDOW:
+            raise ValueError(f"look-back, horizon and epochs must be positive, and a window at most {MAX_WINDOW} rows")
 
     @property
     def reach(self) -> int:
@@ -52,124 +60,239 @@ class Setup:
         return self.look_back + self.horizon - 1
 
 
+def scaled(value: str) -> str:
+    return f"({value} - lo) / {scaling_span('lo', 'hi')}"
+
+
+def scaled_run(first: str, end: str) -> str:
+    return f"transform({held('y', first, end)}, value -> {scaled('value')})"
+
+
 @dataclass(frozen=True)
 class Training:
-    """One network per group of ``shards`` with equal ``keys``, or one for each of the ``variants`` of such a group.
+    """One network for the train split of each series, or one for each of the ``variants`` of a series.
 
-    Shards are numbered in ``shard``, below ``n_shards``. They or the variants give ``units`` and ``optimizer``, and
-    their ``carried`` columns reach the result. ``learned`` and ``scored`` are SQL for the runs whose windows a network
-    learns from, and on which its loss is taken after each epoch in ``score_at``.
+    The segments have their scaling bounds ``lo`` and ``hi``. They or the variants give ``units`` and ``optimizer``, and
+    their ``carried`` columns reach the result. A variant has a ``grid_pos`` and a ``fold``, which it is scored on and
+    does not learn from. Losses are taken after the epochs in ``score_at``. ``is_shared`` gives all series one network.
     """
 
     segments: Segments
-    shards: DataFrame
-    keys: Sequence[str]
+    rule: SplitRule
     setup: Setup
     carried: Sequence[str] = ()
     variants: Variants = ()
-    learned: str = "runs"
-    scored: str = "runs"
     score_at: Sequence[int] = ()
+    is_shared: bool = False
 
     def run(self, keep_weights: bool = True) -> DataFrame:
         """Per network, its final ``weights``, and its mean squared ``losses`` on ``n_scored`` windows."""
-        results = replace(self, shards=self.shards.where("n_shards = 1")).in_one_go(keep_weights)
-        if not self.segments.any_split:
-            return results
-        averaged = replace(self, shards=self.shards.where("n_shards > 1")).by_averaging()
-        return results.unionByName(averaged, allowMissingColumns=True)
+        if self.is_shared or self.segments.is_merged:
+            return self._in_waves()
+        size = self.segments.size
+        shards = with_columns(self._pieces(size), pieces="array(piece)", n_shards=f"(n_train - 1) div {size} + 1")
+        shards = shards.selectExpr(*self._keys, *self.carried, "number AS shard", "n_shards", "pieces")
+        results = self._in_one_go(shards.where("n_shards = 1"), keep_weights)
+        if self.segments.any_split:
+            results = results.unionByName(self._in_relay(shards.where("n_shards > 1")), allowMissingColumns=True)
+        return results
 
-    def in_one_go(self, keep_weights: bool) -> DataFrame:
+    def _in_one_go(self, shards: DataFrame, keep_weights: bool) -> DataFrame:
         epochs = self.setup.epochs
-        fit = self._learn(0, epochs, keep_at=[epochs] if keep_weights else [], score_at=self.score_at)
-        trained = self._untrained().withColumn("fit", fit)
+        learn = self._learn(range(epochs + 1), _NO_VALUES, keep="weights" * keep_weights, score_at=self.score_at)
+        trained = self._with_variants(shards, "shard", "size(pieces[0].run)").withColumn("fit", learn)
         losses = "transform(fit.losses, total -> try_divide(total, fit.n_scored)) AS losses"
-        return trained.selectExpr(*self._identity, "get(fit.weights, 0) AS weights", "fit.n_scored", losses)
+        return trained.selectExpr(*self._identity, "fit.kept AS weights", "fit.n_scored", losses)
 
-    def by_averaging(self) -> DataFrame:
-        """Each average is staged, so a lost executor costs one stretch of epochs at most."""
-        stretches = []
-        for first, last in pairwise(sorted({self.setup.epochs * k // _AVERAGINGS for k in range(_AVERAGINGS + 1)})):
-            jobs = self._beside(stretches[-1].where(f"epoch = {first}")) if stretches else self._untrained()
-            stretches.append(stage(self._average_after(jobs, first, last), "weights"))
+    def _in_relay(self, shards: DataFrame) -> DataFrame:
+        """Each leg is staged, so a lost executor costs no more than one."""
+        lesson, number = ([*self._keys, "fold"], "grid_pos") if self.variants else (self._keys, "0")
+        start = f"""struct({_NO_VALUES} AS state, {_NO_VALUES} AS waiting, 0L AS n_seen,
+                           array({_NO_VALUES}) AS snapshots)"""
+        with Scratch(shards.sparkSession) as scratch:
+            dealt, found = stage_and_measure(self._dealt(shards, lesson), "legs", n_legs="nvl(max(leg) + 1, 0)")
+            runners = with_columns(self._networks(shards, "n_shards"), progress=start)
+            for leg in range(found["n_legs"]):
+                parts = "collect_list(struct(turns, windows))"
+                course = aggregate(dealt.where(f"leg = {leg}"), [*lesson, "n_learned"], parts=parts)
+                course = with_columns(course, n_runners=str(len(self.variants) // FOLDS or 1))
+                placed = self.segments.workload.spread_with(runners, lesson, number, course, "n_runners", "left")
+                runners = stage(placed.withColumn("progress", _run_leg(self.setup)).select(runners.columns), "runners")
+            snapshots = runners.selectExpr("* EXCEPT (progress)", "posexplode(progress.snapshots) AS (epoch, weights)")
+            return scratch.keep(self._outcome(snapshots, shards), "networks")
 
-        final = stretches[-1].where(f"epoch = {self.setup.epochs}").select(*self._identity, "weights")
-        if not self.score_at:
-            return final
-        return join_on(final, self._losses(reduce(DataFrame.unionByName, stretches)), self._identity)
+    def _in_waves(self) -> DataFrame:
+        """The more data there is, the more waves an epoch has and the wider they are. Optimizers are averaged too."""
+        pieces, lot = self._pieces(PIECE_WINDOWS), key_hash([*self.segments.keys, "number"])
+        (n_windows,) = pieces.selectExpr("nvl(sum(n_own), 0)").first()
+        n_shards = max(1, n_windows // SHARD_WINDOWS)
+        waves = list(pairwise(n_shards * wave // isqrt(n_shards) for wave in range(isqrt(n_shards) + 1)))
+        with Scratch(pieces.sparkSession) as scratch:
+            mixed = aggregate(pieces, [*self._keys, f"pmod({lot}, {n_shards}) AS shard"], pieces=list_by(lot, "piece"))
+            shards = stage(mixed.sortWithinPartitions("shard"), "shards")
+            history = [with_columns(self._networks(pieces), state=_NO_VALUES)]
+            for epoch in range(self.setup.epochs):
+                history.append(reduce(partial(self._after_wave, shards, epoch), waves, history[-1]))
+            dated = (with_columns(states, epoch=str(epoch)) for epoch, states in enumerate(history))
+            weights = "slice(state, 1, size(state) div 3)"
+            snapshots = with_columns(reduce(DataFrame.unionByName, dated), n_shards=f"{n_shards}L", weights=weights)
+            return scratch.keep(self._outcome(snapshots.drop("state"), shards), "networks")
+
+    def _after_wave(self, shards: DataFrame, epoch: int, states: DataFrame, wave: tuple[int, int]) -> DataFrame:
+        first, end = wave
+        work = shards.where(f"shard >= {first} AND shard < {end}")
+        counted = with_columns(states, width=str(end - first))
+        jobs = self.segments.workload.spread_with(work, self._keys, f"shard - {first}", counted, "width")
+        trained = jobs.withColumn("fit", self._learn(range(epoch, epoch + 2), "state", keep="states"))
+        averages = average_vectors(trained, self._identity, "fit.kept", "greatest(fit.n_learned, 1)")
+        return stage(averages.selectExpr(*self._identity, "CAST(average AS array<float>) AS state"), "states")
+
+    @property
+    def _keys(self) -> list[str]:
+        return [] if self.is_shared else list(self.segments.keys)
 
     @property
     def _identity(self) -> list[str]:
-        return [*self.keys, *self.carried, *(self.variants[0] if self.variants else ())]
+        return [*self._keys, *self.carried, *(self.variants[0] if self.variants else ())]
+
+    def _pieces(self, length: int) -> DataFrame:
+        """Train cut after every so many rows. A ``piece`` has the ``run`` of values for the windows that end in it."""
+        reach = self.setup.reach
+        train = self.segments.with_columns(n_train=self.rule.train_end).where("own_from < n_train").rows
+        numbers = f"explode(sequence(own_from div {length}, (least(own_to, n_train) - 1) div {length}))"
+        first, end = f"greatest(number * {length} - {reach}, 0)", f"least((number + 1) * {length}, n_train)"
+        run = f"CAST({scaled_run(first, end)} AS array<float>)"
+        pieces = with_columns(
+            with_columns(train, number=numbers),
+            n_own=f"{end} - {first} - {reach}",
+            piece=f"struct({first} AS first_window, n_train - {reach} AS n_windows, {run} AS run)",
+        )
+        return pieces.where(f"n_own > 0 AND {end} <= own_to")
+
+    def _with_variants(self, rows: DataFrame, piece: str, length: str) -> DataFrame:
+        if self.variants:
+            return self.segments.workload.fan_out(rows, self._keys, piece, length, self.variants)
+        return self.segments.workload.spread(rows, self._keys, piece)
+
+    def _networks(self, pieces: DataFrame, *more: str) -> DataFrame:
+        owners = pieces.select(*self._keys, *self.carried, *more).distinct()
+        return self._with_variants(owners, "0", "0") if self.variants else owners
 
-    def _untrained(self) -> DataFrame:
-        jobs = with_columns(self.shards, weights="array_repeat(0F, 0)")
+    def _runs(self) -> tuple[str, str]:
+        """SQL for the runs in a shard's ``pieces`` that a network learns from, and for those that it is scored on."""
+        if not self.variants:
+            return "pieces.run", "pieces.run"
+        reach = self.setup.reach
+        in_piece = "int(least(greatest({} - piece.first_window, 0), size(piece.run) - {}))"
+        first, end = (in_piece.format(fold_start("piece.n_windows", fold), reach) for fold in ("fold", "fold + 1"))
+        around = f"array(slice(piece.run, 1, {first} + {reach}), slice(piece.run, {end} + 1, size(piece.run)))"
+        inside = f"slice(piece.run, {first} + 1, {end} - {first} + {reach})"
+        return f"flatten(transform(pieces, piece -> {around}))", f"transform(pieces, piece -> {inside})"
+
+    def _dealt(self, shards: DataFrame, lesson: Sequence[str]) -> DataFrame:
+        """The windows of each series and fold by the leg in which they are learned. All candidates share them."""
+        first, count = "pieces[0].first_window", "pieces[0].n_windows"
         if self.variants:
-            return self.segments.workload.fan_out(jobs, self.keys, "shard", "size(runs[0])", self.variants)
-        return self.segments.workload.spread(jobs, self.keys, "shard")
-
-    def _beside(self, snapshots: DataFrame) -> DataFrame:
-        """Each shard with every snapshot of its networks."""
-        weights = snapshots.drop(*self.carried)
-        return self.segments.workload.spread_with(self.shards, self.keys, "shard", weights, "n_shards")
-
-    def _average_after(self, jobs: DataFrame, first: int, last: int) -> DataFrame:
-        """Train on, and give snapshots of averaged ``weights`` at the last ``epoch`` and at those to be scored."""
-        begin = first + 1 if first else 0
-        epochs = [epoch for epoch in range(begin, last + 1) if epoch == last or epoch in self.score_at]
-        trained = jobs.withColumn("fit", self._learn(first, last, keep_at=epochs))
-        each = f"inline(arrays_zip(array({', '.join(map(str, epochs))}), fit.weights)) AS (epoch, weights)"
-        local = trained.selectExpr(*self._identity, "n_shards", "fit.n_learned", each)
-        snapshot = [*self._identity, "n_shards", "epoch"]
-        averages = average_vectors(local, snapshot, "weights", "n_learned")
-        return averages.selectExpr(*snapshot, "CAST(average AS array<float>) AS weights")
-
-    def _losses(self, snapshots: DataFrame) -> DataFrame:
-        paired = self._beside(snapshots.where(F.col("epoch").isin(*self.score_at)))
-        scored = paired.withColumn("fit", self._learn(0, 0, score_at=[0]))
+            shards = with_columns(shards, fold=f"explode(sequence(1, {FOLDS}))")
+            skip_from, skip_to = fold_start(count, "fold"), fold_start(count, "fold + 1")
+            first = f"least({first}, {skip_from}) + greatest({first} - {skip_to}, 0)"
+            count = f"{count} - {skip_to} + {skip_from}"
+        runs, _ = self._runs()
+        learned = shards.selectExpr(*lesson, f"{count} AS n_learned", f"{first} AS first_learned", f"{runs} AS runs")
+        deal = partial(
+            relay.deal_windows,
+            length=self.setup.reach + 1,
+            epochs=self.setup.epochs,
+            seed=self.setup.seed,
+            leg_windows=_SEGMENTS_PER_LEG * self.segments.size,
+        )
+        kept = learned.drop("first_learned", "runs").schema.toDDL()
+        dealt = learned.mapInArrow(deal, f"{kept}, leg long, turns array<double>, windows array<float>")
+        return dealt.hint("rebalance", "leg").sortWithinPartitions("leg")
+
+    def _outcome(self, snapshots: DataFrame, shards: DataFrame) -> DataFrame:
+        """The result of `run`, from the ``weights`` of each network after each ``epoch``."""
+        final = snapshots.where(f"epoch = {self.setup.epochs}").select(*self._identity, "weights")
+        if not self.score_at:
+            return final
+        wanted = snapshots.where(F.col("epoch").isin(*self.score_at))
+        work = shards.select(*self._keys, "shard", "pieces")
+        paired = self.segments.workload.spread_with(work, self._keys, "shard", wanted, "n_shards")
+        scored = paired.withColumn("fit", self._learn(range(1), "weights", score_at=[0]))
         epochs = aggregate(scored, [*self._identity, "epoch"], n_scored="sum(fit.n_scored)", total="sum(fit.losses[0])")
         losses = list_by("epoch", "try_divide(total, n_scored)")
-        return aggregate(epochs, self._identity, n_scored="max(n_scored)", losses=losses)
+        curves = aggregate(epochs, self._identity, n_scored="max(n_scored)", losses=losses)
+        return join_on(final, curves, self._identity)
 
-    def _learn(self, first: int, last: int, keep_at: Sequence[int] = (), score_at: Sequence[int] = ()) -> Column:
-        learned = self.learned if first < last else _NO_RUNS
-        scored = self.scored if score_at else _NO_RUNS
-        trainer = _trainer(self.setup, range(first, last + 1), keep_at, score_at)
-        return trainer(F.expr(learned), F.expr(scored), "units", "optimizer", "weights")
+    def _learn(self, epochs: range, start: str, keep: str = "", score_at: Sequence[int] = ()) -> Column:
+        learned, scored = self._runs()
+        arguments = learned if len(epochs) > 1 else _NO_RUNS, scored if score_at else _NO_RUNS, start
+        return _trainer(self.setup, epochs, keep, score_at)(*map(F.expr, arguments), "units", "optimizer")
 
 
-def _trainer(setup: Setup, epochs: range, keep_at: Sequence[int], score_at: Sequence[int]) -> Callable[..., Column]:
-    """The function that trains each row's network through the epochs, from its weights or, if it has none, afresh."""
+def _trainer(setup: Setup, epochs: range, keep: str, score_at: Sequence[int]) -> Callable[..., Column]:
+    """The function that takes each row's network from the first of the epochs to the last, and may ``keep`` its end.
+
+    A network starts from the state or the weights that it is given, or else afresh.
+    """
     look_back, horizon, seed, rate = setup.look_back, setup.horizon, setup.seed, setup.learning_rate
 
-    @F.arrow_udf("weights array<array<float>>, losses array<double>, n_learned long, n_scored long")
-    def train_lstm(learned: Array, scored: Array, units: Array, optimizers: Array, given: Array) -> Array:
+    @F.arrow_udf("kept array<float>, losses array<double>, n_learned long, n_scored long")
+    def train_lstm(learned: Array, scored: Array, given: Array, units: Array, optimizers: Array) -> Array:
         lessons, tests, starts = map(batches.split_lists, (learned, scored, given))
         n_learned = [network.count_windows(runs, look_back + horizon) for runs in lessons]
         n_scored = [network.count_windows(runs, look_back + horizon) for runs in tests]
         slots = ([batches.padded_width(n, step=8, linear_up_to=64) for n in side] for side in (n_learned, n_scored))
         fresh = {size: network.initial_weights(size, look_back, horizon, seed) for size in set(units.tolist())}
-        kept, losses = [[] for _ in starts], [[] for _ in starts]
+        kept, losses = [None] * len(starts), [[] for _ in starts]
 
         stacks = batches.stacks(units.tolist(), optimizers.tolist(), *slots, cells=_STACK_UNITS)
         for (size, optimizer, lesson_slots, test_slots), rows in stacks:
             rows.sort(key=lambda row: -n_learned[row])
             lesson = network.Windows([lessons[row] for row in rows], lesson_slots, look_back, horizon)
             test = network.Windows([tests[row] for row in rows], test_slots, look_back, horizon)
-            start = np.stack([starts[row] if len(starts[row]) else fresh[size] for row in rows])
-            progress = network.train(start, lesson, optimizer, rate, seed, epochs.start)
-            for epoch, weights in zip(epochs, progress, strict=False):
-                if epoch in keep_at:
-                    for row, own_weights in zip(rows, weights, strict=True):
-                        kept[row].append(own_weights)
+            states = np.tile(network.first_state(fresh[size]), (len(rows), 1))
+            for state, row in zip(states, rows, strict=True):
+                state[: len(starts[row])] = starts[row]
+            learner = network.Learner(states, optimizer, rate)
+            for epoch in epochs:
+                if epoch > epochs.start:
+                    learner.run_epoch(lesson, seed, epoch - 1)
                 if epoch in score_at:
-                    for row, loss in zip(rows, network.total_loss(weights, test).tolist(), strict=True):
+                    for row, loss in zip(rows, network.total_loss(learner.weights, test).tolist(), strict=True):
                         losses[row].append(loss)
+            if keep:
+                for row, own in zip(rows, learner.states if keep == "states" else learner.weights, strict=True):
+                    kept[row] = own
         return batches.join_structs(
-            weights=pa.array(kept, pa.list_(pa.list_(pa.float32()))),
+            kept=pa.array(kept, pa.list_(pa.float32())),
             losses=batches.join_lists(losses),
             n_learned=pa.array(n_learned, pa.int64()),
             n_scored=pa.array(n_scored, pa.int64()),
         )
 
     return train_lstm.asNondeterministic()
+
+
+def _run_leg(setup: Setup) -> Column:
+    """Each network's ``progress`` after the ``parts`` of one more leg. One that has none in it stays as it is."""
+    look_back, horizon, seed, rate = setup.look_back, setup.horizon, setup.seed, setup.learning_rate
+
+    @F.arrow_udf("state array<float>, waiting array<float>, n_seen long, snapshots array<array<float>>")
+    def continue_lstm(given: Array, turns: Array, values: Array, counts: Array, units: Array, kinds: Array) -> Array:
+        networks, legs = given.tolist(), zip(*map(batches.split_lists, (turns, values)), counts.tolist(), strict=True)
+        for row, (progress, (own_turns, own_values, n_learned)) in enumerate(zip(networks, legs, strict=True)):
+            if not n_learned:
+                continue
+            fresh = network.first_state(network.initial_weights(units[row].as_py(), look_back, horizon, seed))
+            learner = network.Learner(np.array([progress["state"] or fresh], np.float32), kinds[row].as_py(), rate)
+            new = own_values.reshape(len(own_turns), -1)[np.argsort(own_turns)]
+            windows = np.append(np.float32(progress["waiting"]), new).reshape(-1, look_back + horizon)
+            n_used, snapshots = relay.run_leg(learner, windows, progress["n_seen"], n_learned, look_back)
+            progress |= {"state": learner.states[0], "waiting": windows[n_used:].ravel()}
+            progress["n_seen"] += n_used
+            progress["snapshots"] += snapshots
+        return pa.array(networks, given.type)
+
+    leg = F.expr("flatten(parts.turns)"), F.expr("flatten(parts.windows)"), "n_learned"
+    return continue_lstm.asNondeterministic()("progress", *leg, "units", "optimizer")

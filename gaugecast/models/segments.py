@@ -1,7 +1,7 @@
 """Series packed into arrays of bounded length, the form in which forecasters work on them.
 
 Nearly every series is a single segment. A long one is cut into several, so no task ever holds more than one bounded
-piece of it, and each forecaster has a way of combining what it learns from the pieces.
+piece of it. Each forecaster has a way to learn from the pieces just what it would learn from the whole.
 """
 
 from collections.abc import Sequence
@@ -9,17 +9,17 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from gaugecast.frames import aggregate, with_columns
+from gaugecast.frames import aggregate, observed, with_columns
 from gaugecast.functions.aggregates import list_by
 from gaugecast.models.workload import Variants, Workload
 from gaugecast.operators import ordering
 from gaugecast.operators.joins import Lookup, join_on, lookup_join, skew_join
 from gaugecast.operators.preparation import TIME_ORDER
 from gaugecast.session import rows_per_task
-from gaugecast.workspace import stage_and_measure
+from gaugecast.workspace import Scratch
 
-# A segment repeats this many rows of history. Over so many, even the slowest ARIMA error fades to 1e-11 of its size.
-OVERLAP = 25_000
+# A segment repeats this many rows of history, which bounds how far a model may look back.
+OVERLAP = 2_000
 
 _MODELS_PER_TASK = 64
 
@@ -30,7 +30,7 @@ class Segments:
 
     The arrays begin at position ``start``. The segment answers for ``own_from`` up to ``own_to``, at most ``size``
     positions; what lies before that is history, repeated from earlier segments. ``last_segments`` lists the series
-    that are split, if there are any.
+    that are split, if there are any. ``is_merged`` says that all the data is one series.
     """
 
     keys: tuple[str, ...]
@@ -38,6 +38,7 @@ class Segments:
     size: int
     workload: Workload
     last_segments: Lookup | None
+    is_merged: bool = False
 
     @property
     def any_split(self) -> bool:
@@ -120,9 +121,11 @@ def pack(observations: DataFrame, keys: Sequence[str], order: Sequence[str] = TI
         packed = aggregate(stretches, [*keys, "n", "_stretch AS segment"], points=list_by("pos", "struct(ts, y)"))
         return packed.selectExpr(*keys, "n", "segment", "points.ts", "points.y")
 
-    short, long = ordering.separate_long(observations, keys, size)
-    packed = ordering.union_parts(ordering.apply_to_part(short, whole), ordering.apply_to_part(long, in_pieces))
-    staged, found = stage_and_measure(packed, "segments", n_samples="nvl(sum(size(y)), 0)", longest="nvl(max(n), 0)")
+    with Scratch(observations.sparkSession) as scratch:
+        short, long = ordering.separate_long(observations, keys, size)
+        packed = ordering.union_parts(ordering.apply_to_part(short, whole), ordering.apply_to_part(long, in_pieces))
+        packed, sizes = observed(packed, n_samples="nvl(sum(size(y)), 0)", longest="nvl(max(n), 0)")
+        staged, found = scratch.keep(packed, "segments"), sizes.get
     rows = with_columns(
         staged,
         start=f"greatest(segment * {size} - {OVERLAP}, 0)",
@@ -138,13 +141,18 @@ def pack(observations: DataFrame, keys: Sequence[str], order: Sequence[str] = TI
 
 def pack_merged(observations: DataFrame, order: Sequence[str] = TIME_ORDER) -> Segments:
     """`pack` all observations as one series, whose key ``pool`` is 'all'."""
-    return pack(with_columns(observations, pool="'all'"), ["pool"], order)
+    return replace(pack(with_columns(observations, pool="'all'"), ["pool"], order), is_merged=True)
 
 
-def held(array: str, first: str, end: str) -> str:
-    """SQL for what a segment's array holds of the positions from ``first`` up to ``end``, history included."""
-    begin = f"least(greatest({first}, start), own_to)"
-    return f"slice({array}, int({begin} - start) + 1, int(greatest(least({end}, own_to) - {begin}, 0)))"
+def held(array: str, first: str, end: str, start: str = "start") -> str:
+    """SQL for what an array that begins at ``start`` holds of the positions from ``first`` up to ``end``."""
+    begin = f"least(greatest({first}, {start}), own_to)"
+    return f"slice({array}, int({begin} - {start}) + 1, int(greatest(least({end}, own_to) - {begin}, 0)))"
+
+
+def for_all_owned(array: str) -> str:
+    """SQL for an array of numbers for a segment's last positions, with nulls for its own positions before those."""
+    return f"concat(array_repeat(double(NULL), int(own_to - own_from) - size({array})), {array})"
 
 
 def owned(array: str, first: str = "0", end: str = "n") -> str:
@@ -173,7 +181,7 @@ def sum_vectors(rows: DataFrame, keys: Sequence[str], vector: str) -> DataFrame:
 
 
 def average_vectors(rows: DataFrame, keys: Sequence[str], vector: str, weight: str) -> DataFrame:
-    """Per group, the element-wise ``average`` of equally long arrays. The weight may depend on an item's ``place``."""
+    """Per group, the weighted element-wise ``average`` of equally long arrays."""
     items = with_columns(rows.selectExpr("*", f"posexplode({vector}) AS (place, item)"), weight=weight)
     means = aggregate(items, [*keys, "place"], item="try_divide(sum(double(item) * weight), sum(weight))")
     return aggregate(means, keys, average=list_by("place", "item"))

@@ -6,23 +6,30 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugecast.frames import with_columns
+from gaugecast.frames import aggregate, with_columns
+from gaugecast.functions.aggregates import list_by, only
+from gaugecast.functions.values import array_sum, finite_or_null
 from gaugecast.models import additive, arima, lstm
-from gaugecast.models.evaluation import MULTI_STEP, ONE_STEP, score
-from gaugecast.models.segments import Segments, unpack_owned
-from gaugecast.operators.joins import join_on
+from gaugecast.models.evaluation import MULTI_STEP, ONE_STEP, SPLITS
+from gaugecast.models.segments import Segments, held, owned, unpack_owned
 from gaugecast.operators.preparation import ADDITIVE, CUMULATIVE, SplitRule
 from gaugecast.session import side_by_side
 from gaugecast.sources.tables import save
+from gaugecast.workspace import Scratch, stage
 
 MIN_ROWS = 30
 # From this length on, each of the three splits holds at least one window.
 MIN_LSTM_ROWS = 101
 
+ERRORS = tuple(f"{split}_mse" for split in SPLITS)
+
 
 @dataclass(frozen=True)
 class Forecaster:
-    """A model family with its way of splitting, training and predicting. ``description`` is SQL over a model row."""
+    """A model family with its way of splitting, training and forecasting. ``description`` is SQL over a model row.
+
+    ``forecast`` gives segments that have their model's columns an array ``yhat``, with an item per owned position.
+    """
 
     kind: str
     rule: SplitRule
@@ -30,43 +37,68 @@ class Forecaster:
     horizon_kind: str
     description: str
     train: Callable[[Segments, SplitRule], DataFrame]
-    predict: Callable[[Segments, DataFrame, SplitRule], DataFrame]
-
-
-def _predict_additive(segments: Segments, models: DataFrame, _: SplitRule) -> DataFrame:
-    return additive.predict(segments, models)
+    forecast: Callable[[Segments, SplitRule], DataFrame]
+    needs_two_times: bool = False
 
 
 FORECASTERS = {
-    "ARIMA": Forecaster("arima", CUMULATIVE, MIN_ROWS, MULTI_STEP, arima.DESCRIPTION, arima.tune, arima.predict),
+    "ARIMA": Forecaster("arima", CUMULATIVE, MIN_ROWS, MULTI_STEP, arima.DESCRIPTION, arima.tune, arima.forecast),
     "ADDITIVE": Forecaster(
-        "additive", ADDITIVE, MIN_ROWS, MULTI_STEP, additive.DESCRIPTION, additive.fit, _predict_additive
+        "additive", ADDITIVE, MIN_ROWS, MULTI_STEP, additive.DESCRIPTION, additive.fit, additive.forecast, True
     ),
-    "LSTM": Forecaster("lstm", ADDITIVE, MIN_LSTM_ROWS, ONE_STEP, lstm.DESCRIPTION, lstm.tune, lstm.predict),
+    "LSTM": Forecaster("lstm", ADDITIVE, MIN_LSTM_ROWS, ONE_STEP, lstm.DESCRIPTION, lstm.tune, lstm.forecast),
 }
 
 
 @dataclass(frozen=True)
 class Backtest:
-    """Saved ``models`` and their ``predictions``: rows of keys, ``pos``, ``ts``, ``split``, ``y`` and ``yhat``."""
+    """Saved ``models``, and ``forecasts``: every segment with its model, its predictions and its squared errors.
+
+    Predictions stay packed in arrays, where a position without one is null. A series that is not fit for training has
+    the reason in ``obstacle``.
+    """
 
     forecaster: Forecaster
     segments: Segments
     models: DataFrame
-    predictions: DataFrame
+    forecasts: DataFrame
 
     def per_series(self, **more: str) -> DataFrame:
-        """Every series, modelled or not, with ``n``, ``eligible``, its model, its errors and ``more`` aggregates."""
-        keys = self.segments.keys
-        series = with_columns(self.segments.lengths, eligible=f"n >= {self.forecaster.min_rows}")
-        return join_on(join_on(series, self.models, keys, "left"), score(self.predictions, keys, **more), keys, "left")
+        """Every series with ``n``, its model, the count and error of each split's predictions, and ``more`` aggregates.
 
-    def aligned(self) -> DataFrame:
-        """Every sample of the modelled series with its ``split`` and, where there is one, its prediction."""
+        ``status`` is 'ok', or why there is no usable model: 'too_short', 'one_time' if a trend has a single train time
+        to go by, or 'failed' for an ``eligible`` series whose fit or errors are not finite.
+        """
         keys = self.segments.keys
-        actual = unpack_owned(self.segments.join(self.models.select(*keys), "left_semi").rows, [*keys, "n"])
-        paired = join_on(actual, self.predictions.select(*keys, "pos", "yhat"), [*keys, "pos"], "left")
-        return paired.selectExpr(*keys, "pos", "ts", f"{self.forecaster.rule.name_at('pos')} AS split", "y", "yhat")
+        series = aggregate(
+            self.forecasts,
+            [*keys, "n", "obstacle"],
+            **{name: f"first({name})" for name in self.models.drop(*keys).columns if name in self.forecasts.columns},
+            **{f"n_{split}": f"sum(errors.n_{split})" for split in SPLITS},
+            **{f"{split}_mse": _mean(f"errors.sse_{split}", f"errors.n_{split}") for split in SPLITS},
+            **more,
+        )
+        is_scored = " AND ".join(f"(n_{split} = 0 OR {split}_mse IS NOT NULL)" for split in SPLITS)
+        status = f"nvl(obstacle, IF({is_scored}, 'ok', 'failed'))"
+        return with_columns(series, eligible="obstacle IS NULL", status=status).drop("obstacle")
+
+    def aligned(self, *model_columns: str) -> DataFrame:
+        """Every sample of the eligible series with its ``split``, some model columns, and any predictions for it."""
+        keys, arrays = self.segments.keys, [name for name in self.forecasts.columns if name.startswith("yhat")]
+        rows = unpack_owned(self.forecasts.where("obstacle IS NULL"), [*keys, "n", *model_columns], beside=arrays)
+        split = f"{self.forecaster.rule.name_at('pos')} AS split"
+        return rows.selectExpr(*keys, "pos", "ts", split, "y", *model_columns, *arrays)
+
+
+def listed(first: str = "0") -> str:
+    """An aggregate for `Backtest.per_series`: the predictions from a position on, in order, or null without a model."""
+    own = f"array_compact({held('yhat', first, 'n', 'own_from')})"
+    return only("count(yhat) > 0", f"flatten({list_by('segment', own)})")
+
+
+def mean_squared_error(predictions: str, first: str, end: str) -> str:
+    """An aggregate for `Backtest.per_series`: the error of an array of predictions on a range of positions."""
+    return _mean(*_squared_errors(predictions, first, end))
 
 
 def save_models(models: DataFrame, forecaster: Forecaster, out: str) -> DataFrame:
@@ -76,14 +108,20 @@ def save_models(models: DataFrame, forecaster: Forecaster, out: str) -> DataFram
 
 
 def backtest(segments: Segments, forecaster: Forecaster, out: str) -> Backtest:
-    """Train every series that is long enough and save the models under ``out``.
+    """Train every series that is fit for it and save the models under ``out``.
 
     Predictions come from the models as they are read back, so what is scored is what was saved.
     """
-    eligible, rule = segments.where(f"n >= {forecaster.min_rows}"), forecaster.rule
-    models = save_models(forecaster.train(eligible, rule), forecaster, out)
-    predictions = with_columns(forecaster.predict(eligible, models, rule), split=rule.name_at("pos"))
-    return Backtest(forecaster, segments, models, predictions)
+    long_enough, rule = segments.where(f"n >= {forecaster.min_rows}"), forecaster.rule
+    with Scratch(segments.rows.sparkSession):
+        models = save_models(forecaster.train(long_enough, rule), forecaster, out)
+
+    cuts = ("0", rule.train_end, rule.valid_end, "n")
+    sums = {split: _squared_errors("yhat", *cuts[at : at + 2]) for at, split in enumerate(SPLITS)}
+    errors = ", ".join(f"{sse} AS sse_{split}, {count} AS n_{split}" for split, (sse, count) in sums.items())
+    modelled = with_columns(forecaster.forecast(long_enough.join(models), rule), errors=f"struct({errors})")
+    others = _with_obstacles(segments.join(models.select(*segments.keys), "left_anti"), forecaster)
+    return Backtest(forecaster, segments, models, modelled.unionByName(others, allowMissingColumns=True))
 
 
 def backtest_all(spark: SparkSession, entries: Iterable[tuple[Segments, Forecaster]], out: str) -> list[Backtest]:
@@ -92,17 +130,52 @@ def backtest_all(spark: SparkSession, entries: Iterable[tuple[Segments, Forecast
 
 
 def save_evaluation(backtests: Sequence[Backtest], out: str) -> tuple[list[Backtest], DataFrame]:
-    """Write one prediction table and one score table for backtests of different kinds with the same keys.
+    """Write one prediction table, and one of each series' status and scores, for backtests with the same keys.
 
-    Returns the backtests, which now read their predictions from that table, and the scores.
+    Returns the backtests, whose forecasts are now staged without the models' arrays, and the scores.
     """
-    keys = backtests[0].segments.keys
+    spark = backtests[0].models.sparkSession
+
+    def staged(test: Backtest) -> Backtest:
+        arrays = (name for name, kind in test.models.dtypes if kind.startswith("array"))
+        return replace(test, forecasts=stage(test.forecasts.drop(*arrays), "forecasts"))
+
+    def tags(test: Backtest) -> list[str]:
+        kind, horizon_kind = test.forecaster.kind, test.forecaster.horizon_kind
+        return [*test.segments.keys, f"'{kind}' AS model", f"'{horizon_kind}' AS horizon_kind"]
+
+    def predictions(test: Backtest) -> DataFrame:
+        return test.aligned().where("yhat IS NOT NULL").selectExpr(*tags(test), "pos", "ts", "split", "y", "yhat")
+
+    def scores(test: Backtest) -> DataFrame:
+        counts = (f"n_{split}" for split in SPLITS)
+        return test.per_series().selectExpr(*tags(test), "n", "status", "params", *counts, *ERRORS)
+
+    done = side_by_side(spark, *(partial(staged, test) for test in backtests))
+    _, saved_scores = side_by_side(
+        spark,
+        lambda: save(reduce(DataFrame.union, map(predictions, done)), f"{out}/predictions"),
+        lambda: save(reduce(DataFrame.union, map(scores, done)), f"{out}/scores"),
+    )
+    return done, saved_scores
+
+
+def _with_obstacles(segments: Segments, forecaster: Forecaster) -> DataFrame:
+    cases = f"WHEN n < {forecaster.min_rows} THEN 'too_short'"
+    if forecaster.needs_two_times:
+        times = owned("ts", end=forecaster.rule.train_end)
+        ends = {"since": ("min({})", f"array_min({times})"), "until": ("max({})", f"array_max({times})")}
+        segments = segments.with_totals(**ends)
+        cases += " WHEN since = until THEN 'one_time'"
+    return with_columns(segments.rows, obstacle=f"CASE {cases} END").drop("since", "until")
+
+
+def _squared_errors(predictions: str, first: str, end: str) -> tuple[str, str]:
+    """SQL for the sum and the number of a segment's squared errors on the positions from ``first`` up to ``end``."""
+    predicted = held(predictions, first, end, "own_from")
+    squares = f"zip_with({owned('y', first, end)}, {predicted}, (a, b) -> nvl((a - b) * (a - b), 0D))"
+    return array_sum(squares), f"size(array_compact({predicted}))"
 
-    def tagged(test: Backtest) -> DataFrame:
-        tags = f"'{test.forecaster.kind}' AS model", f"'{test.forecaster.horizon_kind}' AS horizon_kind"
-        return test.predictions.selectExpr(*keys, *tags, "pos", "ts", "split", "y", "yhat")
 
-    predictions = save(reduce(DataFrame.unionByName, map(tagged, backtests)), f"{out}/predictions")
-    scores = save(score(predictions, [*keys, "model", "horizon_kind"]), f"{out}/scores")
-    saved = [replace(test, predictions=predictions.where(f"model = '{test.forecaster.kind}'")) for test in backtests]
-    return saved, scores
+def _mean(total: str, count: str) -> str:
+    return finite_or_null(f"try_divide(sum({total}), sum({count}))")

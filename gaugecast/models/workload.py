@@ -48,7 +48,9 @@ class Workload:
         share = f"inline(filter(array({table}), (variant, k) -> k * lanes div {len(variants)} = lane))"
         return self.spread(laned, keys, f"{piece} * lanes + lane").selectExpr("*", share).drop("lanes", "lane")
 
-    def spread_with(self, work: DataFrame, keys: Sequence[str], piece: str, table: DataFrame, count: str) -> DataFrame:
+    def spread_with(
+        self, work: DataFrame, keys: Sequence[str], piece: str, table: DataFrame, count: str, how: str = "inner"
+    ) -> DataFrame:
         """`spread` the work, and join it with a table whose column ``count`` tells how many pieces a series has.
 
         The table's rows go to the tasks that hold their series, so the join needs no shuffle of its own.
@@ -57,7 +59,7 @@ class Workload:
         wanted = with_columns(table, _piece=f"explode(sequence(0L, least({count}, {self.n_tasks}) - 1))")
         copies = with_columns(self._to_tasks(wanted, keys, "_piece"), _series=series).drop(*keys, count, "_piece")
         pieces = with_columns(self._to_tasks(work, keys, piece), _series=series)
-        return pieces.join(copies.hint("merge"), ["_task", "_series"]).drop("_task", "_series")
+        return pieces.join(copies.hint("merge"), ["_task", "_series"], how).drop("_task", "_series")
 
     def _to_tasks(self, rows: DataFrame, keys: Sequence[str], piece: str) -> DataFrame:
         first = f"pmod({key_hash(keys)}, {self.n_tasks})" if keys else "0"

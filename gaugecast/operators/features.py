@@ -18,6 +18,8 @@ FEATURE_TYPES = {
     "cpu_utilization": "cpu_utilization",
 }
 
+FEATURE_COLUMNS = ("value", "time_diff", "usage_diff", "utilization")
+
 CPU_RATE = "try_divide(usage_diff, time_diff) * 100"
 
 # Utilization is built on the change of the counter's gain, so a steady load reads as 0. Gaps are filled last.

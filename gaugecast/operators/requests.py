@@ -68,6 +68,11 @@ def extract_requests(requests: DataFrame) -> DataFrame:
     return requests.where(f"do_generate AND {_given('metric')} AND {_one_of('container_level', LEVELS)}")
 
 
+def training_requests(requests: DataFrame) -> DataFrame:
+    """The requests for a known kind of model of features that they do not generate, whatever else they ask for."""
+    return requests.where(f"do_train AND NOT do_generate AND {_one_of('model_kind', MODEL_KINDS)}")
+
+
 def match_chunks(chunks: DataFrame, requests: DataFrame, application: Application) -> DataFrame:
     """Pair the application's chunks with every request whose ``metric``, ``container_level`` and ``pod_prefix`` fit.
 

@@ -45,6 +45,10 @@ def saved_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "metric_samples")
 
 
+def saved_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "saved_features")
+
+
 def run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "run_requests")
 

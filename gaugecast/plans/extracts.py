@@ -7,13 +7,23 @@ from gaugecast.operators import features
 from gaugecast.operators.chunks import stated_range, with_time_texts
 from gaugecast.operators.extraction import extract_samples, pod_baselines
 from gaugecast.operators.selection import APP_PLUS_SUPPORT, Selection, by_level, finite_samples, watched
-from gaugecast.operators.summaries import describe_columns
+from gaugecast.operators.summaries import column_reports, describe_columns
 from gaugecast.plans import runs
-from gaugecast.plans.common import SERIES, decoder_lines, of_application, output_folder, saved_samples, series_chunks
+from gaugecast.plans.common import (
+    SERIES,
+    decoder_lines,
+    of_application,
+    output_folder,
+    saved_features,
+    saved_samples,
+    series_chunks,
+)
 from gaugecast.session import side_by_side
 from gaugecast.sources import dumps
-from gaugecast.sources.extracts import report, save_extract, selection_tags, set_aside_damaged
+from gaugecast.sources.extracts import PREVIEW_ROWS, report, save_extract, selection_tags, set_aside_damaged
 from gaugecast.sources.inputs import input_path
+from gaugecast.sources.tables import save
+from gaugecast.workspace import Scratch
 
 _SAMPLE = ("ts", "value")
 _DIFFERENCES = (*_SAMPLE, "time_diff", "usage_diff")
@@ -76,9 +86,10 @@ def engineer_saved_features(
     """Save features of all saved samples: of the given type, or else of the type that suits each metric."""
     suited = {} if feature_type else {metrics.MEMORY: "memory", metrics.CPU_USAGE: "cpu_utilization"}
     typed = features.with_feature_type(saved_samples(spark, data_dir), suited, feature_type)
-    rows = features.engineer_mixed_features(typed.select(*SERIES, "feature_type", *_SAMPLE), SERIES, _SAMPLE)
     path = f"{output_folder(spark, out, 'features')}/features"
-    saved = save_extract(rows, path, {"source": input_path(data_dir, "metric_samples")})
+    with Scratch(spark):
+        rows = features.engineer_mixed_features(typed.select(*SERIES, "feature_type", *_SAMPLE), SERIES, _SAMPLE)
+        saved = save_extract(rows, path, {"source": input_path(data_dir, "metric_samples")})
     report(saved, path)
     return saved.select(*SERIES, "feature_type", "pos", *_DIFFERENCES, "utilization")
 
@@ -92,7 +103,15 @@ def pooled_cpu_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_cpu_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of the finite values in each column of the application's CPU feature table."""
     rows = features.cpu_utilization(_app_cpu(spark, data_dir), SERIES, _SAMPLE)
-    return describe_columns(rows, ["value", "time_diff", "usage_diff", "utilization"])
+    return describe_columns(rows, features.FEATURE_COLUMNS)
+
+
+def report_saved_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Save a report on every saved feature table: exact statistics and the first values of each numeric column."""
+    rows, order = saved_features(spark, data_dir), ["ts", "series_id"]
+    with Scratch(spark):
+        reports = column_reports(rows, ["data_path"], features.FEATURE_COLUMNS, order, PREVIEW_ROWS)
+        return save(reports, f"{output_folder(spark, out, 'feature-reports')}/reports")
 
 
 def cpu_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,4 +147,4 @@ def _generate_from_all(
     out = output_folder(spark, out, "features")
     dumps.write_dumps(dumps.without_preamble(decoder_lines(spark, data_dir)).select("line_text"), f"{out}/dumps")
     selection = Selection(metric, "app", application=watched(spark))
-    return runs.generate(dumps.read_dumps(spark, f"{out}/dumps"), selection, feature_type, out)
+    return runs.generate(dumps.read_dumps(spark, f"{out}/dumps"), selection, feature_type, out, by_cgroup=True)

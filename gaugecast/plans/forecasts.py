@@ -1,18 +1,17 @@
 """Jobs that train ARIMA, additive and LSTM forecasters, by default on the application's memory series in MiB."""
 
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast import metrics
 from gaugecast.frames import with_columns
-from gaugecast.functions.aggregates import list_by
 from gaugecast.models import additive, arima, lstm, training
-from gaugecast.models.evaluation import ONE_STEP, mark_best, split_mse
+from gaugecast.models.evaluation import ONE_STEP, mark_best
 from gaugecast.models.lstm_training import Setup
 from gaugecast.models.segments import pack_merged
-from gaugecast.models.training import FORECASTERS, MIN_LSTM_ROWS, MIN_ROWS
+from gaugecast.models.training import ERRORS, FORECASTERS, MIN_LSTM_ROWS, MIN_ROWS, listed, mean_squared_error
 from gaugecast.operators.preparation import ADDITIVE, ALL_TRAIN, CUMULATIVE, LOOK_BACK
 from gaugecast.plans import runs
 from gaugecast.plans.common import POOLED_ORDER, SERIES, app_memory_segments, output_folder, pooled_app_memory
@@ -22,7 +21,6 @@ from gaugecast.sources.tables import save
 _THOROUGH = Setup(epochs=30, learning_rate=0.01)
 _SHARED = Setup(epochs=15, learning_rate=0.003)
 
-_ERRORS = ("train_mse", "valid_mse", "holdout_mse")
 _LATER_SCORES = ("n_valid", "n_holdout", "valid_mse", "holdout_mse")
 _ARIMA_RESULT = ("n", "eligible", "p", "d", "q", "forecast", "valid_mse", "holdout_mse")
 
@@ -36,18 +34,24 @@ def blocks_to_forecast(
 ) -> DataFrame:
     """The whole way from blocks to a tuned ARIMA forecast of each application container's CPU counter."""
     stages = ["process", "generate", "train"]
-    request = runs.Request(stages, start, end, metrics.CPU_USAGE, "app", feature_type="cpu", model_kind="ARIMA")
-    series = runs.run(spark, data_dir, request, out).backtest.per_series(forecast=list_by("pos", "yhat"))
+    settings = {"feature_type": "cpu", "model_kind": "ARIMA", "by_cgroup": True}
+    request = runs.Request(stages, start, end, metrics.CPU_USAGE, "app", **settings)
+    series = runs.run(spark, data_dir, request, out).backtest.per_series(forecast=listed())
     return series.select("cgroup", *_ARIMA_RESULT)
 
 
 def train_arima(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Tune, save and backtest ARIMA for each series. ``shifted_mse`` scores the forecast's start on the holdout."""
-    test = _backtest(spark, data_dir, out, "ARIMA")
-    series = test.per_series(forecast=list_by("pos", "yhat"), shifted_mse=split_mse("holdout", "yhat_shifted"))
+    shifted = mean_squared_error("yhat_shifted", CUMULATIVE.valid_end, "n")
+    series = _backtest(spark, data_dir, out, "ARIMA").per_series(forecast=listed(), shifted_mse=shifted)
     return series.select(*SERIES, *_ARIMA_RESULT, "shifted_mse")
 
 
+def arima_tuned_predictions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Actual values, split names and the tuned ARIMA's forecast, aligned and shifted onto the holdout, for charts."""
+    return _backtest(spark, data_dir, out, "ARIMA").aligned("p", "d", "q")
+
+
 def arima_fit(spark: SparkSession, data_dir: str, order: arima.Order = (1, 1, 1)) -> DataFrame:
     """Fit one order to each series' train rows: the lag-one coefficients, the error and the state to forecast from."""
     return arima.fit(app_memory_segments(spark, data_dir, MIN_ROWS), CUMULATIVE, [order]).selectExpr(
@@ -69,8 +73,8 @@ def arima_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_additive(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Fit, save and backtest a trend-plus-seasonality model for each series."""
-    series = _backtest(spark, data_dir, out, "ADDITIVE").per_series(yhat=list_by("pos", "yhat"))
-    return series.selectExpr(*SERIES, "n", "origin IS NOT NULL AS eligible", "yhat", *_ERRORS)
+    series = _backtest(spark, data_dir, out, "ADDITIVE").per_series(predictions=listed())
+    return series.selectExpr(*SERIES, "n", "eligible", "predictions AS yhat", *ERRORS)
 
 
 def additive_fit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -97,9 +101,8 @@ def forecast_next_day(spark: SparkSession, data_dir: str, out: str | None = None
 
 def train_lstm(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Tune, save and backtest an LSTM for each series."""
-    test = _backtest(spark, data_dir, out, "LSTM")
-    series = test.per_series(holdout_yhat=list_by("pos", "yhat", "split = 'holdout'"))
-    return series.select(*SERIES, "n", "eligible", "units", "optimizer", *_ERRORS, "holdout_yhat")
+    series = _backtest(spark, data_dir, out, "LSTM").per_series(holdout_yhat=listed(ADDITIVE.valid_end))
+    return series.select(*SERIES, "n", "eligible", "units", "optimizer", *ERRORS, "holdout_yhat")
 
 
 def lstm_aligned_predictions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -125,9 +128,11 @@ def lstm_fit_epochs(spark: SparkSession, data_dir: str, out: str | None = None,
 
 def lstm_multi_step(spark: SparkSession, data_dir: str, out: str | None = None, horizon: int = 5) -> DataFrame:
     """Train and save an LSTM per series that predicts several steps at once, and return all its predictions."""
-    forecaster = _untuned_lstm(replace(_THOROUGH, horizon=horizon))
-    test = training.backtest(app_memory_segments(spark, data_dir), forecaster, output_folder(spark, out, "multi-step"))
-    return test.predictions.select(*SERIES, "pos", "step", "split", "y", "yhat")
+    out, setup = output_folder(spark, out, "multi-step"), replace(_THOROUGH, horizon=horizon)
+    segments = app_memory_segments(spark, data_dir, MIN_LSTM_ROWS)
+    models = training.save_models(lstm.fit(segments, ADDITIVE, setup=setup), FORECASTERS["LSTM"], out)
+    rows = with_columns(lstm.predict(segments, models, ADDITIVE, setup), split=ADDITIVE.name_at("pos"))
+    return rows.select(*SERIES, "pos", "step", "split", "y", "yhat")
 
 
 def pooled_lstm(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -145,7 +150,8 @@ def compare_model_families(spark: SparkSession, data_dir: str, out: str | None =
     """Backtest all three forecasters on the same splits, and mark each series' best among those of like horizon."""
     out = output_folder(spark, out, "comparison")
     segments = app_memory_segments(spark, data_dir, MIN_LSTM_ROWS)
-    forecasters = [replace(FORECASTERS["ARIMA"], rule=ADDITIVE), FORECASTERS["ADDITIVE"], _untuned_lstm(_THOROUGH)]
+    untuned_lstm = replace(FORECASTERS["LSTM"], train=partial(lstm.fit, setup=_THOROUGH))
+    forecasters = [replace(FORECASTERS["ARIMA"], rule=ADDITIVE), FORECASTERS["ADDITIVE"], untuned_lstm]
     tests = training.backtest_all(spark, [(segments, forecaster) for forecaster in forecasters], out)
     _, scores = training.save_evaluation(tests, out)
 
@@ -157,7 +163,7 @@ def compare_model_families(spark: SparkSession, data_dir: str, out: str | None =
         n_valid=f"{ADDITIVE.valid_end} - {ADDITIVE.train_end} - {skipped}",
         n_holdout=f"n - {ADDITIVE.valid_end} - {skipped}",
     )
-    scored = entrants.join(scores.select(*SERIES, "model", *_ERRORS), [*SERIES, "model"], "left")
+    scored = entrants.join(scores.select(*SERIES, "model", *ERRORS), [*SERIES, "model"], "left")
     ranked = mark_best(scored, [*SERIES, "horizon_kind"], "valid_mse", "model != 'arima'")
     return ranked.select(*SERIES, "model", "horizon_kind", *_LATER_SCORES, "is_best")
 
@@ -168,15 +174,9 @@ def backtest_merged_containers(spark: SparkSession, data_dir: str, out: str | No
     segments = pack_merged(pooled_app_memory(spark, data_dir), POOLED_ORDER)
     tests = training.backtest_all(spark, [(segments, forecaster) for forecaster in FORECASTERS.values()], out)
     _, scores = training.save_evaluation(tests, out)
-    chosen = reduce(DataFrame.union, (test.models.selectExpr("kind AS model", "params") for test in tests))
-    return chosen.join(scores, "model").select("model", "params", "horizon_kind", *_LATER_SCORES)
+    return scores.where("params IS NOT NULL").select("model", "params", "horizon_kind", *_LATER_SCORES)
 
 
 def _backtest(spark: SparkSession, data_dir: str, out: str | None, model_kind: str) -> training.Backtest:
     out = output_folder(spark, out, "training")
     return training.backtest(app_memory_segments(spark, data_dir), FORECASTERS[model_kind], out)
-
-
-def _untuned_lstm(setup: Setup) -> training.Forecaster:
-    train, predict = partial(lstm.fit, setup=setup), partial(lstm.predict, setup=setup)
-    return replace(FORECASTERS["LSTM"], train=train, predict=predict)

@@ -1,30 +1,48 @@
 """Jobs over the table of users' requests. All requests are served together, by joins rather than one run each."""
 
+import logging
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.frames import aggregate, with_columns
 from gaugecast.functions.aggregates import only
-from gaugecast.functions.values import finite_or_null
-from gaugecast.models.segments import pack
-from gaugecast.models.training import FORECASTERS, backtest_all, save_evaluation
+from gaugecast.functions.values import finite, finite_or_null
+from gaugecast.models.segments import Segments, pack
+from gaugecast.models.training import ERRORS, FORECASTERS, Backtest, backtest_all, listed, save_evaluation
 from gaugecast.operators.blocks import blocks_inside, check_ranges, readable_blocks
 from gaugecast.operators.extraction import samples_of, with_support_baseline
 from gaugecast.operators.features import FEATURE_TYPES, engineer_mixed_features
-from gaugecast.operators.joins import Lookup, join_on
+from gaugecast.operators.joins import Lookup, join_on, lookup_join
 from gaugecast.operators.preparation import observations
-from gaugecast.operators.requests import extract_requests, match_chunks, validate
+from gaugecast.operators.requests import extract_requests, match_chunks, training_requests, validate
 from gaugecast.operators.selection import APP_PLUS_SUPPORT, watched
 from gaugecast.plans import runs
-from gaugecast.plans.common import app_memory, block_entries, decoder_lines, output_folder, run_requests, series_chunks
+from gaugecast.plans.common import (
+    SERIES,
+    block_entries,
+    decoder_lines,
+    output_folder,
+    run_requests,
+    saved_features,
+    series_chunks,
+)
 from gaugecast.sources import dumps
-from gaugecast.sources.tables import save
-from gaugecast.workspace import stage_and_measure
+from gaugecast.sources.tables import Table, save
+from gaugecast.workspace import Scratch
+
+log = logging.getLogger(__name__)
 
 _SELECTION = ("metric", "container_level", "pod_prefix")
 _ADDS_BASELINE = f"container_level = '{APP_PLUS_SUPPORT}'"
 
-# Requests share models if they agree on these. The source is the request that generates the features, if any does.
-_TRAINING_GROUP = ("model_kind", "source")
+# Requests share their features if they agree on these.
+_EXTRACT = (*_SELECTION, "feature_type", "start_ts", "end_ts")
+# Features are either generated or saved ones. Requests for one kind of model of the same features share the models.
+_SOURCE = ("extract_id", "data_path")
+_SAVED_SERIES = ("data_path", *SERIES)
 
 
 def validate_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,99 +76,120 @@ def run_generate_requests(spark: SparkSession, data_dir: str, out: str | None =
     return answers.drop("extract_id").fillna(0, ["n_samples", "n_pods"])
 
 
+def train_requested_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Train each request's forecaster on the saved feature table that it names, and tell every series' status.
+
+    Requests for the same table and kind share their models. Those whose table does not exist are saved apart. The
+    ``status`` is that of `Backtest.per_series`, or 'no_values' for a series without a finite one.
+    """
+    out, features = output_folder(spark, out, "requested-models"), saved_features(spark, data_dir)
+    requests = training_requests(run_requests(spark, data_dir)).select("request_id", "data_path", "model_kind")
+    homeless = requests.join(features.select("data_path").distinct(), "data_path", "left_anti")
+    if n_homeless := Table(spark, f"{out}/requests_without_table").replace(homeless):
+        log.warning("%d requests name no saved table; see %s/requests_without_table", n_homeless, out)
+
+    with Scratch(spark):
+        wanted = requests.drop("request_id").distinct()
+        named = lookup_join(features, wanted.select("data_path"), ["data_path"], "left_semi")
+        tests = _backtest_wanted(pack(observations(named, _SAVED_SERIES), _SAVED_SERIES), wanted, out)
+        lengths = aggregate(named, _SAVED_SERIES, n=f"count_if({finite('value')})")
+        valueless = with_columns(lengths.where("n = 0"), status="'no_values'")
+        outcomes = reduce(DataFrame.union, map(_outcomes, tests))
+        saved = save(outcomes.unionByName(valueless.join(wanted, "data_path"), True), f"{out}/scores")
+    answers = lookup_join(saved, requests, ["data_path", "model_kind"])
+    return answers.select("request_id", *SERIES, "model_kind", "n", "status", "params", "yhat", *ERRORS)
+
+
 def run_requested_stages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Run every valid request through its stages, and tell for each request what came of it.
 
-    A block is dumped and parsed once however many requests want it. A request that generates without a range of its
-    own covers all blocks. One that only trains works on the saved application memory samples, and those that ask for
-    the same kind of model share it. The errors are means over the request's modelled series.
+    A block is dumped and parsed once however many requests want it, and equal requests share features and models; the
+    saved ``requests`` table says which. A request that generates without a range of its own covers all blocks. One that
+    only trains takes the saved features at its ``data_path``. The errors are means over its modelled series.
     """
     out, entries = output_folder(spark, out, "requested-runs"), block_entries(spark, data_dir)
-    blocks = Lookup(readable_blocks(entries), ["block_id"])
-    requests, needs = stage_and_measure(
-        _resolve(run_requests(spark, data_dir), blocks.table),
-        "requests",
-        download="max(array_contains(stages, 'download'))",
-        kinds="collect_set(model_kind)",
-        kinds_on_saved=f"collect_set({only('source IS NULL', 'model_kind')})",
-    )
-    accepted = requests.where("status = 'ok'")
-    if needs["download"]:
-        runs.download(entries, out)
-
-    pairs = blocks_inside(accepted.where("do_process OR do_generate"), blocks.table)
-    chosen = save(pairs.select("request_id", "block_id", "file_name"), f"{out}/request_blocks")
-    runs.process(chosen.select("block_id", "file_name").distinct(), decoder_lines(spark, data_dir), out)
-    features = _generate_all(accepted.where("do_generate"), blocks, out)
-    targets = _training_targets(features, app_memory(spark, data_dir), list(needs["kinds_on_saved"]))
-    errors = _train_all(targets, sorted(needs["kinds"]), out)
-
+    with Scratch(spark):
+        blocks = Lookup(readable_blocks(entries), ["block_id"])
+        requests = save(_resolve(run_requests(spark, data_dir), blocks.table), f"{out}/requests")
+        accepted = requests.where("status = 'ok'")
+        if not accepted.where("do_download").isEmpty():
+            runs.download(entries, out)
+
+        pairs = blocks_inside(accepted.where("do_process OR do_generate"), blocks.table)
+        chosen = save(pairs.select("request_id", "block_id", "file_name"), f"{out}/request_blocks")
+        runs.process(chosen.select("block_id", "file_name").distinct(), decoder_lines(spark, data_dir), out)
+        features = _generate_all(accepted.where("request_id = extract_id"), blocks, out)
+
+        wanted = accepted.where("do_train").select("model_kind", *_SOURCE).distinct()
+        stored = with_columns(saved_features(spark, data_dir), ts_ms="unix_millis(ts)")
+        targets = observations(features.unionByName(stored, allowMissingColumns=True), [*_SOURCE, *SERIES, "ts_ms"])
+        segments = pack(lookup_join(targets, wanted, _SOURCE, "left_semi"), [*_SOURCE, *SERIES], ["ts_ms", "y"])
+        _, scores = save_evaluation(_backtest_wanted(segments, wanted, out), out)
+
+    means = {error: f"avg({error})" for error in ERRORS[1:]}
+    errors = aggregate(scores, ["upper(model) AS model_kind", *_SOURCE], n_models="count(params)", **means)
     outcomes = (
-        join_on(requests, errors, _TRAINING_GROUP, "left")
+        join_on(requests, errors, wanted.columns, "left")
         .join(aggregate(chosen, ["request_id"], n_blocks="count(*)"), "request_id", "left")
-        .join(aggregate(features, ["request_id"], n_samples="count(*)"), "request_id", "left")
+        .join(aggregate(features, ["extract_id"], n_samples="count(*)"), "extract_id", "left")
     )
     counts = ["n_blocks", "n_samples", "n_models"]
-    return outcomes.fillna(0, counts).select("request_id", "status", "stages", *counts, "valid_mse", "holdout_mse")
+    return outcomes.fillna(0, counts).select("request_id", "status", "stages", *counts, *means)
 
 
 def _resolve(requests: DataFrame, blocks: DataFrame) -> DataFrame:
     """Settle each request's ``status`` by its arguments and its range, and with that what it will really do."""
+    meanings = ", ".join(f"'{name}', '{kind}'" for name, kind in FEATURE_TYPES.items())
     checked = with_columns(
         check_ranges(validate(requests), blocks),
         status="IF(status = 'ok' AND do_process, range_status, status)",
         start_ts="IF(do_process, start_ts, available_from)",
         end_ts="IF(do_process, end_ts, available_to)",
-        source=only("do_generate", "request_id"),
+        feature_type=f"try_element_at(map({meanings}), feature_type)",
+        pod_prefix="nvl(pod_prefix, '')",
     )
+    generates = "status = 'ok' AND do_generate"
+    first_alike = f"min({only(generates, 'request_id')}) OVER (PARTITION BY {', '.join(_EXTRACT)})"
     return with_columns(
         checked,
         stages="IF(status = 'ok', stages, array())",
         model_kind=only("status = 'ok' AND do_train", "model_kind"),
+        extract_id=only(generates, first_alike),
+        data_path=only("NOT do_generate", "data_path"),
     )
 
 
-def _generate_all(requests: DataFrame, blocks: Lookup, out: str) -> DataFrame:
-    """One feature table for all requests, partitioned by request and tagged with each one's arguments."""
-    spark = requests.sparkSession
+def _generate_all(extracts: DataFrame, blocks: Lookup, out: str) -> DataFrame:
+    """One feature table for all extracts, partitioned by extract and tagged with each one's arguments."""
+    spark, tags = extracts.sparkSession, ["extract_id", *_EXTRACT]
     application = watched(spark)
     parsed = dumps.sift(dumps.read_dumps(spark, f"{out}/dumps"), f"{out}/parsed", application.in_scope)
     dated = blocks.join(parsed.chunks.drop("file_name"))
 
-    meanings = ", ".join(f"'{name}', '{kind}'" for name, kind in FEATURE_TYPES.items())
-    tags = ["request_id", *_SELECTION, "feature_type", "start_ts", "end_ts", "model_kind"]
-    arguments = with_columns(requests, feature_type=f"map({meanings})[feature_type]").select(*tags)
-    pairs = match_chunks(dated, arguments, application).where("min_time >= start_ts AND max_time <= end_ts")
-    with_baseline = with_support_baseline(pairs.where(_ADDS_BASELINE), ["request_id"], application)
+    matching = match_chunks(dated, extracts.select(*tags), application)
+    pairs = matching.where("min_time >= start_ts AND max_time <= end_ts")
+    with_baseline = with_support_baseline(pairs.where(_ADDS_BASELINE), ["extract_id"], application)
     samples = samples_of(with_baseline.unionByName(pairs.where(f"NOT {_ADDS_BASELINE}"), allowMissingColumns=True))
 
-    rows = samples.select(*tags, "pod", "cgroup", "short_name", "ts", *runs.DUMP_ORDER)
-    features = engineer_mixed_features(rows, ["request_id", "cgroup"], runs.DUMP_ORDER)
-    return save(features, f"{out}/features", ["request_id"])
-
-
-def _training_targets(features: DataFrame, saved: DataFrame, kinds_on_saved: list[str]) -> DataFrame:
-    """The observations of every ``series`` in every training group: generated ones, and the ``saved`` ones."""
-    own = ["model_kind", "request_id AS source", "cgroup AS series", "ts_ms"]
-    shared = saved.selectExpr(
-        f"explode(array({', '.join(map(repr, kinds_on_saved))})) AS model_kind",
-        "bigint(NULL) AS source",
-        "string(series_id) AS series",
-        "unix_millis(ts) AS ts_ms",
-        "ts",
-        "y",
-    )
-    return observations(features.where("model_kind IS NOT NULL"), own).unionByName(shared)
-
-
-def _train_all(targets: DataFrame, kinds: list[str], out: str) -> DataFrame:
-    """Backtest each kind of model once over all series that want it, and average the errors per training group."""
-    spark = targets.sparkSession
-    if not kinds:
-        columns = "model_kind string, source long, n_models long, valid_mse double, holdout_mse double"
-        return spark.createDataFrame([], columns)
-    segments = pack(targets, [*_TRAINING_GROUP, "series"], ["ts_ms", "y"])
-    tests = backtest_all(spark, [(segments.where(f"model_kind = '{kind}'"), FORECASTERS[kind]) for kind in kinds], out)
-    _, scores = save_evaluation(tests, out)
-    means = {error: f"avg({error})" for error in ("valid_mse", "holdout_mse")}
-    return aggregate(scores, _TRAINING_GROUP, n_models="count(*)", **means)
+    rows = samples.select(*tags, *SERIES, "pod", "cgroup", "other_labels", "short_name", "ts", *runs.DUMP_ORDER)
+    features = engineer_mixed_features(rows, ["extract_id", *SERIES], runs.DUMP_ORDER)
+    return save(features, f"{out}/features", ["extract_id"])
+
+
+def _backtest_wanted(segments: Segments, wanted: DataFrame, out: str) -> Sequence[Backtest]:
+    """Backtest each ``model_kind`` once, on all series that match the other columns of a row that wants it.
+
+    If none is wanted, one still runs on no series, which leaves empty tables with the usual columns.
+    """
+    sources = Lookup(wanted, wanted.drop("model_kind").columns, kinds="collect_set(model_kind)")
+    marked, kinds = replace(segments, rows=sources.join(segments.rows)), sorted(sources.measures["kinds"]) or ["ARIMA"]
+    entries = [(marked.where(f"model_kind = '{kind}'"), FORECASTERS[kind]) for kind in kinds]
+    return backtest_all(wanted.sparkSession, entries, out)
+
+
+def _outcomes(test: Backtest) -> DataFrame:
+    """Each series' status and, if that is 'ok', its results. An additive model is not tuned, and so has no winner."""
+    results = {"params": "IF(kind = 'additive', NULL, params)", "yhat": "predictions"} | dict(zip(ERRORS, ERRORS))
+    usable = (f"IF(status = 'ok', {value}, NULL) AS {name}" for name, value in results.items())
+    kind = f"'{test.forecaster.kind.upper()}' AS model_kind"
+    return test.per_series(predictions=listed()).selectExpr(*test.segments.keys, kind, "n", "status", *usable)

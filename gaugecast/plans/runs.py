@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.frames import aggregate
+from gaugecast.functions.times import dump_bounds
 from gaugecast.models.segments import pack, pack_merged
 from gaugecast.models.training import FORECASTERS, Backtest, backtest, save_evaluation
 from gaugecast.operators.blocks import inside_range, readable_blocks
@@ -20,21 +21,25 @@ from gaugecast.operators.preparation import observations
 from gaugecast.operators.requests import PROBLEMS, STAGES, validate
 from gaugecast.operators.selection import Selection, watched
 from gaugecast.plans.common import SERIES, block_entries, decoder_lines, output_folder
+from gaugecast.session import side_by_side
 from gaugecast.sources import dumps
 from gaugecast.sources.block_store import mirror_entries, read_entries
 from gaugecast.sources.extracts import read_extract, report, save_extract, selection_tags
 from gaugecast.sources.tables import Table, save
-from gaugecast.workspace import unique_name
+from gaugecast.workspace import Scratch, unique_name
 
-# In a dump, a container's series is known by its cgroup, and its samples are ordered to the millisecond.
-DUMP_SERIES = ("metric", "cgroup")
+TimeRange = tuple[int | None, int | None]
+
+# A cgroup can have several series of a metric, say one per device. Samples in a dump are ordered to the millisecond.
+CGROUP_SERIES = ("metric", "cgroup")
+DUMP_SERIES = (*CGROUP_SERIES, *SERIES)
 DUMP_ORDER = ("ts_ms", "value")
 
 # The range that the ready-made jobs take unless they are given another.
 DEFAULT_START, DEFAULT_END = "2024-03-05 01:00:00", "2024-03-30 16:00:00"
 
 # The columns that can tell the series of a feature table apart, from the best to the last resort.
-_SERIES_COLUMNS = (SERIES, DUMP_SERIES, ("short_name",), ())
+_SERIES_COLUMNS = (DUMP_SERIES, SERIES, CGROUP_SERIES, ("short_name",), ())
 
 
 @dataclass(frozen=True)
@@ -42,7 +47,8 @@ class Request:
     """What a run should do.
 
     ``dump_path`` lets generate read a folder of existing dumps, and ``data_path`` lets train read saved features.
-    ``target`` is the column to forecast. ``pooled`` merges all series into one sequence instead of keeping them apart.
+    ``target`` is the column to forecast. Series that differ in any label are kept apart, unless ``by_cgroup`` merges
+    those of each cgroup into one sequence, or ``pooled`` all of them.
     """
 
     stages: Collection[str]
@@ -57,6 +63,7 @@ class Request:
     data_path: str | None = None
     target: str = "value"
     pooled: bool = False
+    by_cgroup: bool = False
 
 
 @dataclass(frozen=True)
@@ -73,20 +80,23 @@ def run(spark: SparkSession, data_dir: str, request: Request, out: str | None =
     """Run the requested stages. Wrong arguments or a wrong range raise ValueError before anything is written."""
     check_arguments(spark, request)
     out = output_folder(spark, out, "run")
-    index = features = result = None
+    index = stated = features = result = None
     if "process" in request.stages:
         entries = block_entries(spark, data_dir)
         inside = inside_range(readable_blocks(entries), request.start, request.end)
         if "download" in request.stages:
             entries = read_entries(spark, download(entries, out))
-        index = process(readable_blocks(entries).where(inside), decoder_lines(spark, data_dir), out)
+        index, stated = process(readable_blocks(entries).where(inside), decoder_lines(spark, data_dir), out)
     elif "download" in request.stages:
         download(block_entries(spark, data_dir), out)
     if "generate" in request.stages:
-        own_files = None if request.dump_path else Table(spark, f"{out}/dump_index").read()
+        if request.dump_path:
+            stated = None
+        elif not stated:
+            stated = stated_range(Table(spark, f"{out}/dump_index").read())
         lines = dumps.read_dumps(spark, request.dump_path or f"{out}/dumps")
         selection = Selection(request.metric, request.level, request.pod_prefix, watched(spark))
-        features = generate(lines, selection, request.feature_type, out, own_files, request.pooled)
+        features = generate(lines, selection, request.feature_type, out, stated, request.pooled, request.by_cgroup)
     if "train" in request.stages:
         rows = read_extract(spark, request.data_path) if features is None else features
         result = train(rows, request.model_kind, out, request.target, request.pooled)
@@ -122,11 +132,12 @@ def download(entries: DataFrame, out: str) -> str:
     return root
 
 
-def process(blocks: DataFrame, lines: DataFrame, out: str) -> DataFrame:
-    """Replace the run's dumps with those of the blocks, and save and return an index with the size of each."""
-    names = Lookup(blocks.select("block_id", "file_name"), ["block_id"])
+def process(blocks: DataFrame, lines: DataFrame, out: str) -> tuple[DataFrame, TimeRange]:
+    """Replace the run's dumps with those of the blocks. Gives a saved index of their sizes, and their time range."""
+    bounds = dump_bounds("file_name")
+    stated = {"first_ms": f"unix_millis(min(({bounds}).start))", "last_ms": f"unix_millis(max(({bounds}).end))"}
+    names = Lookup(blocks.select("block_id", "file_name"), ["block_id"], **stated)
     chosen = names.join(lines.where(names.key_range))
-    dumps.write_dumps(dumps.without_preamble(chosen), f"{out}/dumps")
     sizes = aggregate(
         chosen,
         ["block_id"],
@@ -134,7 +145,12 @@ def process(blocks: DataFrame, lines: DataFrame, out: str) -> DataFrame:
         n_lines=f"count_if(NOT {dumps.IS_PREAMBLE})",
         n_chars=f"sum(IF({dumps.IS_PREAMBLE}, 0, length(line_text)))",
     )
-    return save(names.table.join(sizes, "block_id", "left").fillna(0), f"{out}/dump_index")
+    _, index = side_by_side(
+        lines.sparkSession,
+        lambda: dumps.write_dumps(dumps.without_preamble(chosen), f"{out}/dumps"),
+        lambda: save(names.table.join(sizes, "block_id", "left").fillna(0), f"{out}/dump_index"),
+    )
+    return index, (names.measures["first_ms"], names.measures["last_ms"])
 
 
 def generate(
@@ -142,19 +158,21 @@ def generate(
     selection: Selection,
     feature_type: str | None,
     out: str,
-    files: DataFrame | None = None,
+    stated: TimeRange | None = None,
     pooled: bool = False,
+    by_cgroup: bool = False,
 ) -> DataFrame:
     """Turn dump lines into a saved, tagged and reported feature table, and return it as read back.
 
-    The time range in the tags is the one that the names of the ``files`` state, by default those of the lines. If
-    they state none, it is that of the selected records.
+    The time range in the tags is the ``stated`` one, by default that of the lines' file names. If these state none, it
+    is that of the selected records.
     """
     parsed = dumps.sift(lines, f"{out}/parsed", selection.condition)
-    first_ms, last_ms = stated_range(lines if files is None else files)
+    first_ms, last_ms = stated or stated_range(lines)
     if first_ms is None:
         first_ms, last_ms = parsed.first_ms, parsed.last_ms
-    samples = extract_samples(parsed.chunks, selection).select(*DUMP_SERIES, "pod", "short_name", "ts", *DUMP_ORDER)
+    series = CGROUP_SERIES if by_cgroup else (*DUMP_SERIES, "other_labels")
+    samples = extract_samples(parsed.chunks, selection).select(*series, "pod", "short_name", "ts", *DUMP_ORDER)
     tags = selection_tags(selection, first_ms, last_ms)
     return engineer(samples, feature_type, out, tags, pooled, n_rejected_lines=parsed.n_rejected)
 
@@ -165,8 +183,9 @@ def engineer(
     """Save the features of any sample table with the ``tags``, report them with the ``counts``, and read them back."""
     kind = feature_type_named(feature_type)
     keys, order = _keys_and_order(samples, pooled)
-    rows = engineer_features(samples, kind, keys, [*order, "value"])
-    features = save_extract(rows, f"{out}/features", tags | {"feature_type": kind})
+    with Scratch(samples.sparkSession):
+        rows = engineer_features(samples, kind, keys, [*order, "value"])
+        features = save_extract(rows, f"{out}/features", tags | {"feature_type": kind})
     report(features, f"{out}/features", **counts)
     return features
 

@@ -50,6 +50,7 @@ def odd_tables() -> dict[str, list[dict]]:
         "arima_models": arima_models(),
         "additive_models": additive_models(),
         "lstm_models": lstm_models(draw),
+        "saved_features": saved_features(draw),
     }
 
 
@@ -102,7 +103,9 @@ def decoder_lines(draw: random.Random) -> list[dict]:
         texts = ["opening", record(), "", *[record() for _ in range(12)] * 2, *damaged]
         for line_no, text in enumerate(texts[:2] if block == "50% + *" else texts, 1):
             rows.append({"output_id": output, "block_id": block, "line_no": line_no, "line_text": text})
-    return rows
+    samples = {"values": [k + k % 7 for k in range(110)], "timestamps": [millis(DAY + k) for k in range(110)]}
+    long_series = json.dumps({"metric": APP | {"__name__": metrics.CPU_USAGE, "id": "/hot"}, **samples})
+    return [*rows, {"output_id": 1, "block_id": "B2", "line_no": 99, "line_text": long_series}]
 
 
 def series_chunks(draw: random.Random) -> list[dict]:
@@ -149,6 +152,26 @@ def metric_samples(draw: random.Random) -> list[dict]:
     return rows
 
 
+def saved_features(draw: random.Random) -> list[dict]:
+    """Under 'saved', the series 1 to 6 are long, short, too short, at one time, constant and valueless."""
+    walk = list(accumulate(draw.gauss(0, 1) for _ in range(220)))
+    series = [(walk, 60), (walk[:40], 60), (walk[:29], 60), (walk[:110], 0), ([5.0] * 120, 15)]
+    series.append(([None, NAN, INF], 60))
+    tags = {"metric": metrics.CPU_USAGE, "container_level": "app", "feature_type": "cpu"}
+    rows = [
+        tags | {"data_path": "saved", "series_id": key, "ts": at(k * step), "value": value}
+        for key, (values, step) in enumerate(series, 1)
+        for k, value in enumerate([*values, -INF])
+    ]
+    for path, n in (("Saved", 400), ("", 3), ("one row", 1)):
+        for k in range(n):
+            numbers = {name: draw.choice([None, NAN, INF, k, 1.5, 1.5]) for name in ("value", "time_diff")}
+            numbers |= {"usage_diff": NAN, "utilization": -INF}
+            rows.append(tags | {"data_path": path, "series_id": k % 2, "ts": at(k // 9)} | numbers)
+    draw.shuffle(rows)
+    return rows
+
+
 def counter_lines(draw: random.Random) -> list[dict]:
     texts = ["opening", "", "", '{"metric": {"cut']
     for cgroup, n in (("/a", 80), (None, 60), ("/shortest", 30), ("/too-short", 29)):
@@ -197,6 +220,9 @@ def run_requests(draw: random.Random) -> list[dict]:
     complete = {name: options[-1] for name, options in choices.items()} | {"pod_prefix": None}
     rows += [complete | {"model_kind": kind} for kind in ("ARIMA", "ADDITIVE", "LSTM")]
     rows.append(complete | {"end_text": "2024-03-06 04:00:00", "do_train": False})
+    train_only = complete | dict.fromkeys(("do_download", "do_process", "do_generate"), False)
+    rows += [train_only | {"model_kind": kind} for kind in ("ARIMA", "ADDITIVE", "LSTM", "LSTM")]
+    rows.append(train_only | {"data_path": "nowhere"})
     return [row | {"request_id": k} for k, row in enumerate(rows)]
 
 

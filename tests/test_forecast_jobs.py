@@ -155,6 +155,23 @@ def test_train_arima(spark, memory, result, out):
     assert_same_rows(Table(spark, out / "models/arima").read().select("series_id", "kind", "params"), winners)
 
 
+def test_arima_tuned_predictions(memory, result):
+    groups = by_series(result, "pos")
+    assert set(groups) == at_least(memory, 30)
+    good = []
+    for key, rows in groups.items():
+        (a, b), y, n = memory[key].cumulative, memory[key].y, memory[key].n
+        yhat = [row["yhat"] for row in rows]
+        assert list(column(rows, "y")) == list(y) and list(column(rows, "ts")) == memory[key].ts
+        assert list(column(rows, "split")) == ["train"] * a + ["valid"] * (b - a) + ["holdout"] * (n - b)
+        assert yhat[:a] == [None] * a and np.isfinite(yhat[a:]).all()
+        assert [row["yhat_shifted"] for row in rows] == [None] * b + yhat[a : a + n - b]
+        (order,) = {(row["p"], row["d"], row["q"]) for row in rows}
+        assert order in product((1, 2), (0, 1), (0, 1, 2))
+        good.append(mse(y[a:b], yhat[a:b]) <= 1.1 * mse(y[a:b], y[a - 1]))
+    assert np.mean(good) >= 0.6
+
+
 def test_arima_fit(memory, result):
     rows = dicts(result)
     assert {row["series_id"] for row in rows} == at_least(memory, 30)
@@ -365,7 +382,9 @@ def test_compare_model_families(spark, memory, result, out):
         assert lstm["is_best"]
         good.append(min(arima["valid_mse"], rival) <= 1.1 * mse(y[a:b], y[a - 1]))
     assert np.mean(good) >= 0.6
-    assert Table(spark, out / "scores").read().count() == sum(2 + memory[key].has_trend for key in groups)
+    statuses = [(key, model, "ok") for key in groups for model in ("arima", "lstm")]
+    statuses += [(key, "additive", "ok" if memory[key].has_trend else "one_time") for key in groups]
+    assert_same_rows(Table(spark, out / "scores").read().select("series_id", "model", "status"), statuses)
     assert Table(spark, out / "predictions").read().select("model").distinct().count() == 3
 
 

@@ -1,12 +1,13 @@
-from itertools import islice, product
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pytest import approx
 
-from gaugecast.models.kernels import arma, network, trend
+from gaugecast.models.kernels import arma, arma_search, network, trend
 
 coefficients = st.lists(st.floats(-0.3, 0.3), max_size=3)
 repeatable = settings(deadline=None, derandomize=True, database=None)
@@ -39,6 +40,30 @@ def test_arma_is_no_worse_than_a_grid_search(seed):
     assert sse[0] <= sse[1:].min() * 1.001
 
 
+@pytest.mark.parametrize("shape", ["counter", "drift"])
+@pytest.mark.parametrize("p, d, q", [*product((1, 2), (0, 1), (0, 1, 2)), (0, 2, 3)])
+def test_a_search_over_segments_ends_where_one_over_the_whole_does(shape, p, d, q):
+    noise = np.random.default_rng(0).normal(size=1201)
+    y = np.cumsum(3 + noise) if shape == "counter" else 200 + np.arange(1201) / 100 + noise
+    z = np.diff(y, d)
+    shift = z.mean() * (d == 0)
+    search = dict.fromkeys(arma_search.STATE | arma_search.RESULT)
+    search |= {"p": p, "q": q, "shift": shift, "scale": np.abs(z - shift).max(), "trial": np.zeros(1 + p)}
+    kinds = {"array<double>": pa.list_(pa.float64()), "double": pa.float64(), "int": pa.int32(), "boolean": pa.bool_()}
+    columns = {"p": "int", "q": "int", "shift": "double", "scale": "double", "is_last": "boolean"}
+    columns |= {"summary": "array<double>"} | arma_search.STATE | arma_search.RESULT
+    while search["trial"] is not None:
+        settings = np.array(search["trial"]), p, d, shift, search["scale"]
+        summaries = [arma_search.summarize(y[max(at - p - d, 0) : at + 300], *settings) for at in range(0, 1201, 300)]
+        rows = [search | {"summary": summary, "is_last": summary is summaries[-1]} for summary in summaries]
+        table = pa.Table.from_pylist(rows, pa.schema({name: kinds[kind] for name, kind in columns.items()}))
+        (search,) = pa.Table.from_batches(arma_search.take_steps(table.to_batches(2))).to_pylist()
+    whole = estimate_one(z, p, q, d == 0)
+    (errors,) = arma.errors(z[None], whole[None], p)
+    assert search["coefficients"] == approx(whole, abs=1e-6, rel=1e-6)
+    assert [search["sse"], *search["recent_errors"]] == approx([errors @ errors, *errors[::-1][:q]], rel=1e-5)
+
+
 def test_arma_stays_stationary_and_leaves_constants_alone():
     assert estimate_one(1.1 ** np.arange(50), 1, 0, False)[1] == arma.BOUND
     assert list(estimate_one(np.full(50, 0.1), 2, 2, True)) == [0.1, 0, 0, 0, 0]
@@ -129,9 +154,11 @@ def test_optimizer_moves(optimizer, expected):
 
 
 def trained(runs: list[np.ndarray], slots: int, epochs: int) -> np.ndarray:
-    start = np.tile(network.initial_weights(50, 10, 1, 0), (len(runs), 1))
-    windows = network.Windows([[run] for run in runs], slots, 10, 1)
-    return next(islice(network.train(start, windows, "Adam", rate=None, seed=0), epochs, None))
+    start = np.tile(network.first_state(network.initial_weights(50, 10, 1, 0)), (len(runs), 1))
+    learner, windows = network.Learner(start, "Adam", rate=None), network.Windows([[run] for run in runs], slots, 10, 1)
+    for epoch in range(epochs):
+        learner.run_epoch(windows, 0, epoch)
+    return learner.weights
 
 
 def test_network_learns_a_sine():

@@ -2,13 +2,13 @@
 
 from dataclasses import replace
 from functools import partial
-from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pytest import approx
 
-from gaugecast.models import additive, arima, lstm, segments
+from gaugecast.models import additive, arima, lstm, lstm_training, segments
 from gaugecast.models.kernels import network
 from gaugecast.models.lstm_training import Setup
 from gaugecast.models.segments import pack, unpack_owned
@@ -107,7 +107,7 @@ def test_a_split_series_gets_a_consistent_arima_model(split, whole):
     for before, now in zip(z, z[1:], strict=False):
         errors.append(now - ar * before - ma * errors[-1])
     assert (model["mse"], *model["recent_errors"]) == approx((np.mean(np.square(errors[1:])), errors[-1]))
-    assert model["mse"] <= 1.05 * exact["mse"]
+    assert (ar, ma, model["mse"]) == approx((*exact["ar"], *exact["ma"], exact["mse"]))
 
     path = train[-1] + np.cumsum((ar * z[-1] + ma * errors[-1]) * ar ** np.arange(210))
     forecast = long_only(arima.predict(split, models, CUMULATIVE), "pos")
@@ -119,20 +119,23 @@ def test_flat_segments_do_not_dilute_an_arima_model(spark, cramped):
     series = {None: np.r_[wavy(150), np.full(550, wavy(150)[-1])], "constant": np.full(N, 3.0)}
     split_fit, whole_fit = (arima.fit(packed(session, series), CUMULATIVE, [(1, 1, 1)]) for session in (cramped, spark))
     models = {row["id"]: row for row in dicts(split_fit)}
-    assert models[None]["mse"] <= 1.005 * long_only(whole_fit)[0]["mse"]
+    assert models[None]["mse"] == approx(long_only(whole_fit)[0]["mse"])
     assert models["constant"]["ar"] == models["constant"]["ma"] == [0]
 
 
-def test_orders_are_scored_across_segments(split):
-    scores = long_only(arima.score_orders(split, CUMULATIVE), "grid_pos")
+def test_orders_are_scored_across_segments_as_on_the_whole(split, whole):
+    split_scores = arima.score_orders(split, CUMULATIVE).toArrow()
+    assert_same_rows(split_scores, arima.score_orders(whole, CUMULATIVE), tolerance=1e-6)
+    scores = long_only(split_scores, "grid_pos")
     assert len(scores) == 12 and sum(row["is_best"] for row in scores) == 1
     for row in scores:
         assert row["valid_mse"] == approx(np.mean((wavy(N)[490:630] - row["valid_yhat"]) ** 2))
 
 
-def test_shards_train_one_network(split):
+def test_a_relay_of_tasks_trains_the_same_network_as_one_task(split, whole):
     setup = Setup(horizon=2, epochs=12, learning_rate=0.03)
     models = stage(lstm.fit(split, ADDITIVE, (8, "Adam"), setup, curve=True), "models")
+    assert_same_rows(models, lstm.fit(whole, ADDITIVE, (8, "Adam"), setup, curve=True), tolerance=1e-4)
     (model,) = long_only(models)
     span, n_train = model["hi"] - model["lo"], int(0.7 * N)
     scaled = (wavy(N) - model["lo"]) / span
@@ -151,6 +154,20 @@ def test_folds_reach_across_shards(split, whole):
     split_scores, whole_scores = (dicts(lstm.score_candidates(part, ADDITIVE, SMALL_GRID)) for part in (split, whole))
     assert [row["fold_sizes"] for row in split_scores if row["id"] is None] == [[160, 160, 159]] * 2
     assert all(row in whole_scores for row in split_scores if row["id"] == "short")
+    assert_same_rows(*map(pa.Table.from_pylist, (split_scores, whole_scores)), tolerance=1e-6)
+
+
+@pytest.mark.parametrize("is_merged", [False, True])
+def test_networks_of_all_the_data_do_not_depend_on_the_size_of_tasks(split, whole, monkeypatch, is_merged):
+    monkeypatch.setattr(lstm_training, "PIECE_WINDOWS", 16)
+    monkeypatch.setattr(lstm_training, "SHARD_WINDOWS", 100)
+
+    def train(part):
+        if is_merged:
+            return lstm.score_candidates(replace(part.where("id IS NULL"), is_merged=True), ADDITIVE, SMALL_GRID)
+        return lstm.fit_shared(part, ADDITIVE, (4, "Adam"), Setup(epochs=2))
+
+    assert_same_rows(train(split), train(whole), tolerance=1e-6)
 
 
 def test_a_fold_is_scored_by_a_network_that_never_saw_it(whole):
@@ -159,9 +176,9 @@ def test_a_fold_is_scored_by_a_network_that_never_saw_it(whole):
     windows = list(np.lib.stride_tricks.sliding_window_view((train - train.min()) / np.ptp(train), 11))
     for mse, (first, end) in zip(scores["fold_mse"], [(0, 25), (25, 50), (50, 74)], strict=True):
         lesson = network.Windows([windows[:first] + windows[end:]], 56, 10, 1)
-        start = network.initial_weights(6, 10, 1, seed=0)[None]
-        _, weights = islice(network.train(start, lesson, "RMSprop", rate=None, seed=0), 2)
-        (outputs,) = network.predict(weights, network.Windows([windows[first:end]], end - first, 10, 1))
+        learner = network.Learner(network.first_state(network.initial_weights(6, 10, 1, seed=0))[None], "RMSprop", None)
+        learner.run_epoch(lesson, seed=0, epoch=0)
+        (outputs,) = network.predict(learner.weights, network.Windows([windows[first:end]], end - first, 10, 1))
         assert mse == approx(np.mean((outputs - np.array(windows)[first:end, 10:]) ** 2), rel=1e-5)
 
 
@@ -177,6 +194,8 @@ def test_neither_the_holdout_nor_a_bad_neighbour_changes_a_model(spark, tmp_path
     assert rows.keys() == series.keys()
     assert (rows["few"]["eligible"], rows["few"]["params"]) == (False, None)
     assert rows["constant"]["valid_mse"] == 0
+    assert [rows[key]["status"] for key in ("plain", "few", "huge")] == ["ok", "too_short", "failed"]
+    assert rows["huge"]["eligible"]
     differing = {name for name, value in rows["plain"].items() if value != rows["changed"][name]}
     assert differing == {"id", "holdout_mse"}
 

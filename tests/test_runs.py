@@ -1,21 +1,27 @@
 """Whole runs, from blocks to saved models."""
 
 import json
+from collections import defaultdict
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
 from gaugecast import metrics
 from gaugecast.models import additive, arima, lstm
 from gaugecast.models.registry import Registry
 from gaugecast.operators.preparation import ADDITIVE, CUMULATIVE
-from gaugecast.plans import extracts, forecasts, ingest, requests, saved_models
-from gaugecast.plans.common import app_memory_segments
+from gaugecast.plans import exploration, extracts, forecasts, ingest, requests, saved_models
+from gaugecast.plans.common import app_memory_segments, pooled_app_memory
 from gaugecast.plans.definitions import all_definitions
 from gaugecast.plans.runs import Request, run
+from gaugecast.session import EXACT_REPORTS, ROWS_PER_TASK
 from gaugecast.sources.dumps import read_dumps
-from gaugecast.sources.tables import Table
-from tests.support import assert_same_rows, dicts, naive, run_sql, tuples
+from gaugecast.sources.extracts import report as write_report
+from gaugecast.sources.inputs import read_input
+from gaugecast.sources.tables import Table, save
+from tests.odd_tables import APP, HOUR, block_entries, millis, write_tables
+from tests.support import assert_same_rows, at, dicts, frame, naive, run_sql, settings, tuples
 
 EVERYTHING = Request(
     stages=("download", "process", "generate", "train"),
@@ -63,11 +69,12 @@ def test_later_runs_go_on_from_saved_dumps_and_features(spark, odd, tmp_path):
     assert report["summary"]["n_rows"] == first.features.count() and len(report["first_rows"]) == 5
     rejects = Table(spark, tmp_path / "parsed").read().where("line_text IS NOT NULL")
     assert report["n_rejected_lines"] == rejects.count() > 0
-    scores = Table(spark, tmp_path / "scores").read()
+    columns = ["series_id", "pos", "utilization"]
+    scores, features = Table(spark, tmp_path / "scores").read(), first.features.select(columns).toArrow()
 
     from_dumps = run(spark, "no tables needed", replace(EVERYTHING, stages=["generate"]), tmp_path)
-    columns = ["cgroup", "pos", "utilization"]
-    assert_same_rows(from_dumps.features.select(columns), first.features.select(columns))
+    assert_same_rows(from_dumps.features.select(columns), features)
+    assert dicts(from_dumps.features.select(*tags).distinct()) == [tags]
     from_features = Request(["train"], model_kind="ARIMA", data_path=f"{tmp_path}/features")
     run(spark, "no tables needed", from_features, tmp_path / "again")
     assert_same_rows(Table(spark, tmp_path / "again/scores").read(), scores)
@@ -79,6 +86,7 @@ def test_new_dumps_replace_the_old_and_hold_every_line(spark, odd, tmp_path):
     sql = """SELECT line_text, file_name, block_id FROM decoder_lines JOIN {{catalog}} USING (block_id)
              WHERE line_no > 3 AND epoch_ms(min_ms) >= '2024-03-05 02:00:00' AND epoch_ms(max_ms) <= '2024-03-08'"""
     assert_same_rows(read_dumps(spark, tmp_path / "dumps"), run_sql(odd, sql))
+    assert spark.read.text(f"{tmp_path}/dumps", lineSep="\n").count() == run_sql(odd, sql).num_rows
 
 
 def test_an_extract_sets_damaged_chunks_aside(spark, odd, tmp_path):
@@ -91,8 +99,9 @@ def test_an_extract_sets_damaged_chunks_aside(spark, odd, tmp_path):
 
 
 def test_landing_again_replaces_the_sample_table(spark, odd, tmp_path):
-    first = ingest.land_sample_table(spark, odd, tmp_path)
+    first = ingest.land_sample_table(spark, odd, tmp_path).toArrow()
     assert_same_rows(ingest.land_sample_table(spark, odd, tmp_path), first)
+    assert spark.read.parquet(f"{tmp_path}/samples").count() == sum(first["n_samples"].to_pylist())
     assert list(tmp_path.glob(f"samples/*/metric={metrics.MEMORY}/day=2024-03-05/*.parquet"))
 
 
@@ -107,13 +116,16 @@ def test_requests_served_together_equal_runs_of_their_own(spark, odd, pool, tmp_
         outcome = served[asked["request_id"]]
         names = ("start_text", "end_text", "metric", "container_level", "pod_prefix", "feature_type", "model_kind")
         alone = run(spark, odd, Request(outcome["stages"], *(asked[name] for name in names)))
-        together = Table(spark, tmp_path / "features").read([str(asked["request_id"])])
-        assert_same_rows(together.select("cgroup", "ts_ms", "value"), alone.features.select("cgroup", "ts_ms", "value"))
+        together = Table(spark, tmp_path / "features").read([str(extracts_of[asked["request_id"]])])
+        assert_same_rows(*(rows.select("series_id", "ts_ms", "value") for rows in (together, alone.features)))
         assert (outcome["n_blocks"], outcome["n_samples"]) == (alone.dump_index.count(), alone.features.count())
         if alone.backtest:
             errors = alone.backtest.per_series().selectExpr("count(params)", "avg(valid_mse)")
             assert_same_rows(errors, [(outcome["n_models"], outcome["valid_mse"])], tolerance=1e-6)
 
+    extracts_of = dict(tuples(Table(spark, tmp_path / "requests").read().select("request_id", "extract_id")))
+    assert [served[request]["n_models"] for request in range(84, 89)] == [4, 3, 3, 3, 0]
+    assert extracts_of[80] == extracts_of[81] == extracts_of[82]
     full = dicts(run_sql(odd, "FROM run_requests WHERE do_process AND do_generate"))
     valid = [asked for asked in full if served[asked["request_id"]]["status"] == "ok"]
     trained = {asked["model_kind"] for asked in valid if served[asked["request_id"]]["n_models"]}
@@ -144,7 +156,10 @@ def test_lstm_predictions_line_up_with_actual_values(spark, tiny):
     assert_same_rows(aligned.withColumn("yhat", aligned.yhat.isNotNull()), run_sql(tiny, sql))
 
 
-def test_merged_containers_are_backtested_as_one_sequence(spark, tiny, tmp_path):
+def test_merged_containers_are_backtested_as_one_sequence_split_or_whole(spark, tiny, pool, tmp_path):
+    small_tasks = spark.newSession()
+    small_tasks.conf.set(ROWS_PER_TASK, pooled_app_memory(spark, tiny).count() // 3)
+    split_scores = pool.submit(forecasts.backtest_merged_containers, small_tasks, tiny)
     scores = forecasts.backtest_merged_containers(spark, tiny, tmp_path)
     sql = """SELECT row_number() OVER (ORDER BY ts, series_id, value) - 1, value / 1048576 FROM {{finite_samples}}
              WHERE metric = 'container_memory_usage_bytes' AND namespace = 'core' AND container = 'net-access'"""
@@ -153,3 +168,102 @@ def test_merged_containers_are_backtested_as_one_sequence(spark, tiny, tmp_path)
     squares = predictions.where("split = 'holdout'").selectExpr("model", "pow(y - yhat, 2) AS square")
     assert_same_rows(scores.select("model", "holdout_mse"), squares.groupBy("model").avg())
     assert scores.count() == 3
+    assert_same_rows(split_scores.result(), scores, tolerance=1e-4)
+
+
+def test_two_devices_of_one_cgroup_are_two_series(spark, odd, tmp_path):
+    def line(device: str, speed: int) -> str:
+        labels = APP | {"__name__": metrics.FILE_SYSTEM_READS, "id": "/shared", "device": device}
+        times = [millis(26 * HOUR + 10 * k) for k in range(40)]
+        return json.dumps({"metric": labels, "values": [speed * k for k in range(40)], "timestamps": times})
+
+    texts = enumerate(["", "", "", line("sda", 1), line("sdb", 50)], 1)
+    (asked,) = dicts(run_sql(odd, "FROM run_requests WHERE request_id = 80"))
+    tables = {
+        "decoder_lines": [{"output_id": 1, "block_id": "B2", "line_no": at, "line_text": text} for at, text in texts],
+        "run_requests": [asked | {"metric": metrics.FILE_SYSTEM_READS}],
+    }
+    folder = write_tables(tables | {"block_entries": block_entries(), "saved_features": []}, tmp_path, odd)
+    run(spark, folder, replace(EVERYTHING, metric=metrics.FILE_SYSTEM_READS), tmp_path / "alone")
+    requests.run_requested_stages(spark, folder, tmp_path / "served")
+    for out in (tmp_path / "alone", tmp_path / "served"):
+        features = Table(spark, out / "features").read()
+        steady = features.where("pos > 1").select("other_labels", "usage_diff", "utilization")
+        assert tuples(steady.distinct()) == [('{"device":"sda"}', 1, 0), ('{"device":"sdb"}', 50, 0)]
+        assert Table(spark, out / "models/arima").read().count() == 2
+
+
+def test_requested_tables_are_trained_with_a_reason_for_every_missing_model(spark, odd, tmp_path):
+    rows = dicts(requests.train_requested_features(spark, odd, tmp_path))
+    answers = defaultdict(list)
+    for row in sorted(rows, key=lambda row: row["series_id"]):
+        answers[row["request_id"]].append(row | {"request_id": None})
+    assert [[row["status"] for row in answers[request]] for request in (84, 85, 86)] == [
+        ["ok", "ok", "too_short", "ok", "ok", "no_values"],
+        ["ok", "ok", "too_short", "one_time", "ok", "no_values"],
+        ["ok", "too_short", "too_short", "ok", "ok", "no_values"],
+    ]
+    assert answers[86] == answers[87] and 88 not in answers
+    assert (88,) in tuples(Table(spark, tmp_path / "requests_without_table").read().select("request_id"))
+
+    sql = """SELECT request_id, series_id, list(value ORDER BY ts, value) FILTER (isfinite(value))
+             FROM saved_features JOIN run_requests USING (data_path)
+             WHERE do_train AND NOT do_generate AND model_kind IN ('ARIMA', 'ADDITIVE', 'LSTM') GROUP BY ALL"""
+    targets = {(request, series): np.array(y or []) for request, series, y in tuples(run_sql(odd, sql))}
+    assert len(rows) == len(targets)
+    for row in rows:
+        request, series, kind, _, _, params, yhat, *errors = row.values()
+        y = targets[request, series]
+        assert row["n"] == (n := len(y)) and (params is None) == (row["status"] != "ok" or kind == "ADDITIVE")
+        if row["status"] != "ok":
+            assert [yhat, *errors] == [None] * 4
+            continue
+        cuts = [int(n * (1 - 0.2 - 0.1)), int(n * 0.9)] if kind == "ARIMA" else np.cumsum([int(0.7 * n), int(0.2 * n)])
+        skips = {"ARIMA": (n, 0, 0), "ADDITIVE": (0, 0, 0), "LSTM": (10, 10, 10)}[kind]
+        actual = [split[skip:] for split, skip in zip(np.split(y, cuts), skips, strict=True)]
+        misses = np.split(np.concatenate(actual) - yhat, np.cumsum([len(split) for split in actual[:2]]))
+        assert errors == pytest.approx([np.mean(miss**2) if len(miss) else None for miss in misses])
+    models = Table(spark, tmp_path / "models/lstm").read().where("saved_at IS NOT NULL")
+    winners = [("saved", row["series_id"], "lstm", row["params"]) for row in answers[86] if row["params"]]
+    assert_same_rows(models.select("data_path", "series_id", "kind", "params"), winners)
+
+
+def test_saved_outputs_carry_their_tags(spark, odd, tmp_path):
+    counts = dict(tuples(requests.run_generate_requests(spark, odd, tmp_path).select("request_id", "n_samples")))
+    served, samples = (Table(spark, tmp_path / name).read() for name in ("requests", "samples"))
+    tags = ["extract_id", "metric", "container_level", "pod_prefix"]
+    tagged = served.join(samples, tags).groupBy("request_id").count()
+    assert dict(tuples(tagged)) == {request: n for request, n in counts.items() if n} != {}
+
+    extracts.engineer_saved_features(spark, odd, tmp_path, "utilization")
+    tags = Table(spark, tmp_path / "features").read().selectExpr("tag_source", "feature_type", "tag_saved_at <= now()")
+    assert tuples(tags.distinct()) == [(f"{odd}/metric_samples.parquet", "cpu_utilization", True)]
+    with pytest.raises(ValueError, match="unknown feature type"):
+        extracts.engineer_saved_features(spark, odd, tmp_path, "disk")
+
+    assert_same_rows(extracts.report_saved_features(spark, odd, tmp_path), Table(spark, tmp_path / "reports").read())
+
+
+def test_a_metric_s_chunks_are_delivered_without_its_empty_columns(spark, odd, tmp_path):
+    profile = exploration.null_profile(spark, odd, tmp_path).where(f"metric = '{metrics.MEMORY}' AND all_null")
+    empty = [name for (name,) in tuples(profile.select("column_name"))]
+    chunks = read_input(spark, odd, "series_chunks").where(f"metric = '{metrics.MEMORY}'").drop(*empty)
+    delivered = Table(spark, tmp_path / "chunks").read()
+    assert "le" in empty and delivered.columns == chunks.columns
+    assert_same_rows(delivered, chunks)
+
+
+@pytest.mark.parametrize("job", [saved_models.arima_predict_saved, saved_models.lstm_predict_saved])
+def test_unusable_models_are_counted(spark, odd, caplog, job):
+    job(spark, odd)
+    assert "skipping 21 unusable models" in caplog.messages
+
+
+@pytest.mark.parametrize("is_exact, quartiles", [(False, [1, 2, 3]), (True, [1.75, 2.5, 3.25])])
+def test_a_report_has_exact_quartiles_on_request(spark, tmp_path, is_exact, quartiles):
+    values = [4.0, None, 3.0, float("inf"), 2.0, 1.0]
+    rows = save(frame(spark, [(at(-k), y) for k, y in enumerate(values)], "ts timestamp, value double"), tmp_path)
+    with settings(spark, {EXACT_REPORTS: is_exact}):
+        content = write_report(rows, str(tmp_path))
+    assert content["summary"]["n_rows"] == 6 and content["summary"]["value"]["quartiles"] == quartiles
+    assert [row.get("value") for row in content["first_rows"]] == [1, 2, "Infinity", 3, None]
