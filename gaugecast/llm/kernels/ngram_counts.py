@@ -1,139 +1,141 @@
-"""Exact n-gram counts of a whole corpus, exchanged between its blocks as compact parcels, and the losses they give.
-
-A block sends each bucket one parcel with its different n-grams and their counts. The bucket adds them up and answers
-each parcel with the totals, in the same order. Counts have two rows: the target's and the background's.
-"""
+"""What a block of documents does to learn its words' tokens, and then its n-grams' counts, through `parcels`."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count, groupby
+from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from gaugecast.llm.kernels.arrays import Batches, Ragged, pack_numbers, runs, starts_run, to_numpy, unpack_numbers
-from gaugecast.llm.kernels.hashing import scramble
+from gaugecast.llm.kernels import parcels
+from gaugecast.llm.kernels.arrays import Batches, Ragged, pack_numbers, to_numpy, unpack_numbers
 from gaugecast.llm.kernels.text import in_portions, split_words
 
-# No token is 0, so n-grams of different orders, read as numbers, never coincide.
+# No token is 0, so n-grams of different orders, read as numbers, do not coincide.
 BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
 
-BLOCKS = "block long, n_tokens long, doc_ids array<long>, in_target array<boolean>, tokens array<binary>"
-PARCELS = "block long, bucket long, grams binary, target binary, background binary"
-ANSWERS = "block long, bucket long, target binary, background binary"
+_BLOCK = "block long, doc_ids array<long>, in_target array<boolean>, texts array<binary>"
+WORD_BLOCKS, TOKEN_BLOCKS = f"{_BLOCK}, words binary, n_words long", f"{_BLOCK}, n_tokens long"
+TOKEN_ANSWERS = "block long, bucket long, token binary, n_known long"
+COUNT_ANSWERS = "block long, bucket long, target binary, background binary"
 LOSSES = "doc_id long, in_target boolean, n_tokens long, n_unknown long, target_loss double, background_loss double"
 
-_MODELS = ("target", "background")
 _BLOCK_BYTES = 3 << 20
+_KEY_BITS = (1 << 63) - 1
 
 
-def count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in in_portions(batches, limit=_BLOCK_BYTES):
-        words, counts = np.unique(split_words(batch["text"]).hashes().values, return_counts=True)
-        yield pa.record_batch({"word": words, "count": counts})
+def word_blocks(batches: Batches, first_block: int) -> Iterator[pa.RecordBatch]:
+    """Pack documents into blocks that list their ``words`` as hashes, commonest first, and refer to them by place."""
+    for block, batch in zip(count(first_block), in_portions(batches, limit=_BLOCK_BYTES)):
+        hashes = split_words(batch["text"]).hashes()
+        words, places, counts = np.unique(hashes.values & _KEY_BITS, return_inverse=True, return_counts=True)
+        by_count = np.argsort(-counts)
+        texts = pack_numbers(hashes.holding(np.argsort(by_count)[places]))
+        columns = {"doc_ids": batch["doc_id"], "in_target": batch["in_target"], "texts": texts}
+        lists = {name: _one_list(column) for name, column in columns.items()}
+        listed = {"words": [words[by_count].tobytes()], "n_words": [len(words)]}
+        yield pa.record_batch({"block": [block]} | lists | listed)
 
 
-def encode_blocks(batches: Batches, vocabulary: np.ndarray, first_block: int) -> Iterator[pa.RecordBatch]:
-    """Pack documents into blocks of token numbers. Each document ends with `BOUNDARY`."""
-    index = pd.Index(vocabulary)
-    for block, batch in zip(count(first_block), in_portions(batches, limit=_BLOCK_BYTES)):
-        words = split_words(batch["text"]).hashes()
-        numbers = FIRST_WORD + index.get_indexer(words.values)
-        tokens = Ragged.of_sizes(np.insert(numbers, words.bounds[1:], BOUNDARY), words.sizes + 1)
-        columns = {"doc_ids": batch["doc_id"], "in_target": batch["in_target"], "tokens": pack_numbers(tokens)}
-        lists = {name: pa.ListArray.from_arrays([0, len(batch)], column) for name, column in columns.items()}
-        yield pa.record_batch({"block": [block], "n_tokens": [len(tokens.values)], **lists})
+@dataclass(frozen=True)
+class Vocabulary:
+    """The words that the target has ``min_count`` times. Each bucket numbers its own, so nobody holds them all."""
+
+    min_count: int
+    n_buckets: int
+
+    def ask(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        for block in _rows(batches):
+            yield _parcels_of(block, *self._index(block), self.n_buckets)
+
+    def reply(self, bucket: int, totals: np.ndarray) -> dict:
+        """The buckets take the numbers in turn, commonest words first, which keeps the usual tokens short."""
+        in_target, _ = totals
+        ranks, is_known = np.argsort(np.argsort(-in_target, kind="stable")), in_target >= self.min_count
+        tokens = np.where(is_known, FIRST_WORD + ranks * self.n_buckets + bucket, UNKNOWN)
+        return {"token": tokens, "n_known": is_known.sum()}
+
+    def conclude(self, blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        """One block with tokens in the place of its words. Each document ends with `BOUNDARY`."""
+        (block,) = blocks.to_struct_array()
+        texts, _, places = self._index(block)
+        (tokens,) = parcels.unwrap(answers, "token")
+        ended = Ragged.of_sizes(np.insert(tokens[places], texts.bounds[1:], BOUNDARY), texts.sizes + 1)
+        columns = {name: blocks[name] for name in ("block", "doc_ids", "in_target")}
+        return pa.table(columns | {"texts": _one_list(pack_numbers(ended)), "n_tokens": [len(ended.values)]})
+
+    def _index(self, block: pa.StructScalar) -> tuple[Ragged, Ragged, np.ndarray]:
+        texts = unpack_numbers(block["texts"].values)
+        ascending, ranks = np.unique(np.frombuffer(block["words"].as_py(), np.int64), return_inverse=True)
+        words, moved_to = parcels.by_bucket(ascending, self.n_buckets)
+        return texts, words, moved_to[ranks][texts.values]
 
 
 @dataclass(frozen=True)
 class NgramModels:
-    """What the two models have in common. ``base`` is more than the highest token."""
+    """What the two models have in common. They know ``n_symbols`` different tokens, all below the odd ``base``.
+
+    An n-gram's key is its tokens as the digits of a number. Where that exceeds 63 bits, its low bits are a hash of it.
+    """
 
     order: int
-    base: int
     prior_weight: float
+    n_symbols: int
+    base: int
     n_buckets: int
 
-    def parcels(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        for block in (block for batch in batches for block in batch.to_struct_array()):
-            tokens = unpack_numbers(block["tokens"].values)
-            grams, places = self._index(tokens)
-            in_target = tokens.spread(to_numpy(block["in_target"].values))
-            counts = (np.bincount(seen.ravel(), minlength=len(grams.values)) for seen in (places[:, in_target], places))
-            steps = np.diff(grams.values, prepend=0)
-            steps[grams.bounds[:-1]] = firsts = grams.values[grams.bounds[:-1]]
-            address = {"block": np.full(len(grams), block["block"].as_py()), "bucket": self._bucket(firsts)}
-            yield pa.record_batch(address | {"grams": pack_numbers(grams.holding(steps))} | _pack_counts(grams, counts))
-
-    def losses(self, blocks: pa.Table, answers: pa.Table) -> pa.Table:
-        """The mean loss in bits of each document of one block, from the answers to the block's parcels."""
+    def ask(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        for block in _rows(batches):
+            yield _parcels_of(block, *self._index(block), self.n_buckets)
+
+    def reply(self, _: int, totals: np.ndarray) -> dict:
+        return dict(zip(parcels.COUNTS, totals, strict=True))
+
+    def conclude(self, blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        """The mean loss in bits of each document of one block. Arrays have a row for the target and the background."""
         (block,) = blocks.to_struct_array()
-        tokens = unpack_numbers(block["tokens"].values)
-        _, places = self._index(tokens)
-        totals = _unpack_counts(answers.sort_by("bucket"))
+        tokens, _, places = self._index(block)
+        totals = parcels.unwrap(answers, *parcels.COUNTS)
         learned_by = np.stack([tokens.spread(to_numpy(block["in_target"].values)), np.ones(len(tokens.values), bool)])
 
         def seen_elsewhere(order: int) -> np.ndarray:
             return totals.take(places[order], axis=1) - learned_by * _repeats_in_row(tokens.holding(places[order]))
 
         seen = seen_elsewhere(1)
-        chances = (seen + 1) / (seen_elsewhere(0) + self.base - 1)
+        chances = (seen + 1) / (seen_elsewhere(0) + self.n_symbols)
         for order in range(2, self.order + 1):
             contexts, seen = seen.take(_previous(tokens), axis=1), seen_elsewhere(order)
             smoothed = (seen + self.prior_weight * chances) / (contexts + self.prior_weight)
             chances = np.where(tokens.positions >= order - 2, smoothed, chances)
         means = (tokens.holding(-np.log2(row)).reduce() / tokens.sizes for row in chances)
         facts = {"n_tokens": tokens.sizes, "n_unknown": tokens.where(tokens.values == UNKNOWN).sizes}
-        losses = {f"{model}_loss": mean for model, mean in zip(_MODELS, means, strict=True)}
+        losses = {f"{model}_loss": mean for model, mean in zip(parcels.COUNTS, means, strict=True)}
         return pa.table({"doc_id": block["doc_ids"].values, "in_target": block["in_target"].values} | facts | losses)
 
-    def _index(self, tokens: Ragged) -> tuple[Ragged, np.ndarray]:
-        """The different n-grams, a sorted row per bucket, and for orders from 0 up, which one ends at each token."""
-        grams, previous = np.zeros_like(tokens.values), _previous(tokens)
-        distinct, places = [grams[:1]], [grams]
-        for _ in range(self.order):
-            grams = grams[previous] * self.base + tokens.values
-            found, inverse = np.unique(grams, return_inverse=True)
-            places.append(inverse + sum(map(len, distinct)))
-            distinct.append(found)
-        distinct = np.concatenate(distinct)
-        buckets, by_bucket = np.divmod(np.sort(self._bucket(distinct) << 32 | np.arange(len(distinct))), 1 << 32)
-        moved_to = np.empty_like(by_bucket)
-        moved_to[by_bucket] = np.arange(len(distinct))
-        bounds = np.append(np.flatnonzero(starts_run(buckets)), len(distinct))
-        return Ragged(distinct[by_bucket], bounds), moved_to[np.stack(places)]
-
-    def _bucket(self, grams: np.ndarray) -> np.ndarray:
-        return scramble(grams) % self.n_buckets
-
-
-def answer_parcels(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Answer parcels that come sorted by bucket, each twice: first to be counted, and then with ``is_answered``.
-
-    So a task holds only the totals of one bucket, however many blocks have sent it the same n-gram.
-    """
-    pieces = (
-        batch[run]
-        for batch in in_portions(batches, "grams")
-        for run in runs(to_numpy(batch["bucket"]), to_numpy(batch["is_answered"]))
-    )
-    for _, parcels_of_bucket in groupby(pieces, lambda piece: piece["bucket"][0]):
-        known, totals = np.empty(0, np.int64), np.empty((len(_MODELS), 0), np.int64)
-        for parcels in parcels_of_bucket:
-            grams = _unpack_grams(parcels)
-            if parcels["is_answered"][0].as_py():
-                counts = totals.take(np.searchsorted(known, grams.values), axis=1)
-                address = {"block": parcels["block"], "bucket": parcels["bucket"]}
-                yield pa.record_batch(address | _pack_counts(grams, counts))
-            else:
-                known, totals = _add_up(np.append(known, grams.values), np.hstack([totals, _unpack_counts(parcels)]))
-
-
-def _add_up(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(grams)
-    firsts = np.flatnonzero(starts_run(grams[order]))
-    return grams[order[firsts]], np.add.reduceat(counts.take(order, axis=1), firsts, axis=1)
+    def _index(self, block: pa.StructScalar) -> tuple[Ragged, Ragged, np.ndarray]:
+        """The tokens, the different n-grams by bucket, and for orders from 0 up, which one ends at each token."""
+        tokens = unpack_numbers(block["texts"].values)
+        grams, previous = [tokens.values], _previous(tokens)
+        while len(grams) < self.order:
+            grams.append(grams[-1][previous] * self.base + tokens.values & _KEY_BITS)
+        distinct, inverse = np.unique(np.append(0, grams), return_inverse=True)
+        keys, moved_to = parcels.by_bucket(distinct, self.n_buckets)
+        return tokens, keys, moved_to[np.pad(inverse[1:].reshape(self.order, -1), ((1, 0), (0, 0)))]
+
+
+def _rows(batches: Batches) -> Iterator[pa.StructScalar]:
+    return (row for batch in batches for row in batch.to_struct_array())
+
+
+def _one_list(items: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(items)], items)
+
+
+def _parcels_of(
+    block: pa.StructScalar, texts: Ragged, keys: Ragged, places: np.ndarray, n_buckets: int
+) -> pa.RecordBatch:
+    in_target = texts.spread(to_numpy(block["in_target"].values))
+    return parcels.wrap(block["block"].as_py(), keys, places, in_target, n_buckets)
 
 
 def _previous(tokens: Ragged) -> np.ndarray:
@@ -145,21 +147,7 @@ def _previous(tokens: Ragged) -> np.ndarray:
 
 def _repeats_in_row(rows: Ragged) -> np.ndarray:
     """How often each value, which is below 2^32, stands in its own row."""
-    if not rows.values.any():
+    if not np.ptp(rows.values):
         return rows.spread(rows.sizes)
     _, inverse, counts = np.unique(rows.owners << 32 | rows.values, return_inverse=True, return_counts=True)
     return counts[inverse]
-
-
-def _pack_counts(grams: Ragged, counts) -> dict[str, pa.Array]:
-    return {model: pack_numbers(grams.holding(row)) for model, row in zip(_MODELS, counts, strict=True)}
-
-
-def _unpack_counts(parcels: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.stack([unpack_numbers(parcels[model]).values for model in _MODELS])
-
-
-def _unpack_grams(parcels: pa.RecordBatch) -> Ragged:
-    steps = unpack_numbers(parcels["grams"])
-    sums = np.cumsum(steps.values)
-    return steps.holding(sums - steps.spread((sums - steps.values)[steps.bounds[:-1]]))

@@ -1,71 +1,76 @@
 """Scoring documents by the cross-entropy difference of two n-gram models (Moore and Lewis, 2010)."""
 
-import numpy as np
+from functools import partial
+
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from gaugecast.frames import aggregate, with_columns
 from gaugecast.llm.corpus import texts_of
-from gaugecast.llm.kernels import ngram_counts
-from gaugecast.llm.kernels.arrays import Batches, to_numpy
-from gaugecast.llm.kernels.ngram_counts import ANSWERS, BLOCKS, FIRST_WORD, LOSSES, PARCELS, NgramModels
+from gaugecast.llm.kernels import ngram_counts, parcels
+from gaugecast.llm.kernels.arrays import Batches
+from gaugecast.llm.kernels.ngram_counts import FIRST_WORD, NgramModels, Vocabulary
 from gaugecast.session import shuffle_partitions
-from gaugecast.workspace import Scratch, stage, stage_and_measure
+from gaugecast.workspace import Scratch, stage
 
-GRAMS_PER_BUCKET = 1_000_000
+KEYS_PER_BUCKET = 1_000_000
 
 # Buckets are dealt to tasks by a hash, which is even only if there are several for each task.
 _MIN_BUCKETS_PER_TASK = 4
 
 
 def cross_entropy_difference(
-    docs: DataFrame,
-    in_target: str,
-    order: int = 2,
-    vocabulary_size: int = 1_000_000,
-    min_count: int = 2,
-    prior_weight: float = 500.0,
+    docs: DataFrame, in_target: str, order: int = 2, min_count: int = 2, prior_weight: float = 500.0
 ) -> DataFrame:
     """Score how much more each document is like the target, which the SQL condition ``in_target`` marks, than like all.
 
-    The target model counts every n-gram of the target, and the background model every n-gram of the corpus. The counts
-    are exact and stay spread over the cluster. Both models have the same ``order``, the same smoothing toward the next
-    lower order with ``prior_weight``, and the same vocabulary: the target's most frequent words, seen ``min_count``
-    times or more and ``vocabulary_size`` at most. All other words are one unknown word. A word is a run of anything
-    but white space, with A to Z in lower case. A document's own counts are left out when it is scored, so that it
-    gains nothing from being in the target.
+    The target model counts every n-gram of the target, and the background model every n-gram of the corpus. Both have
+    the same ``order``, the same smoothing toward the next lower order with ``prior_weight``, and the same vocabulary:
+    every word that the target has ``min_count`` times or more. All others are one unknown word. Vocabulary and counts
+    have no limit, and stay spread over the cluster. A word is a run of anything but white space, with A to Z in lower
+    case. A document's own n-grams are left out of the counts when it is scored.
 
     Returns ``doc_id, in_target, n_tokens, n_unknown, target_loss, background_loss, score``. Losses are in bits per
     token; the score is their difference, and lower is more like the target. Each text ends with one more token, which
     is all that a null or blank one has. Every row is a document of its own, also if it is repeated or lacks an id. A
     null condition is false, and without a target no word is known. Other columns are ignored; no rows give no rows.
     """
-    if order < 1 or (FIRST_WORD + vocabulary_size) ** order >= 1 << 63:
-        raise ValueError("order must be at least 1, and an n-gram must fit 63 bits: lower order or vocabulary_size")
-    spark, texts = docs.sparkSession, texts_of(docs, f"({in_target}) IS TRUE AS in_target")
-    with Scratch(spark) as scratch:
-        vocabulary = _vocabulary(texts.where("in_target"), vocabulary_size, min_count)
-
-        def encode(batches: Batches) -> Batches:
-            return ngram_counts.encode_blocks(batches, vocabulary, TaskContext.get().partitionId() << 32)
-
-        blocks, corpus = stage_and_measure(texts.mapInArrow(encode, BLOCKS), "blocks", size="nvl(sum(n_tokens), 0)")
-        n_buckets = max(_MIN_BUCKETS_PER_TASK * shuffle_partitions(spark), order * corpus["size"] // GRAMS_PER_BUCKET)
-        models = NgramModels(order, FIRST_WORD + len(vocabulary), prior_weight, n_buckets)
-
-        parcels = blocks.mapInArrow(models.parcels, PARCELS).repartition("bucket")
-        twice = with_columns(parcels, is_answered="explode(array(false, true))")
-        answers = twice.sortWithinPartitions("bucket", "is_answered").mapInArrow(ngram_counts.answer_parcels, ANSWERS)
-        answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        losses = answered.applyInArrow(lambda block, its_answers: models.losses(block, its_answers), LOSSES)
+    if min(order, min_count) < 1 or prior_weight <= 0:
+        raise ValueError("order, min_count and prior_weight must be positive")
+    with Scratch(docs.sparkSession) as scratch:
+        blocks, n_symbols, base = _tokenized(texts_of(docs, f"({in_target}) IS TRUE AS in_target"), min_count)
+        models = NgramModels(order, prior_weight, n_symbols, base, _n_buckets(blocks, f"{order} * n_tokens"))
+        losses = _concluded(blocks, _answers(blocks, models, ngram_counts.COUNT_ANSWERS), models, ngram_counts.LOSSES)
         return scratch.keep(with_columns(losses, score="target_loss - background_loss"), "losses")
 
 
-def _vocabulary(target: DataFrame, size: int, min_count: int) -> np.ndarray:
-    """The hashes of the most frequent words, those first. Words of equal count are all in or all out."""
-    per_block = target.select("text").mapInArrow(ngram_counts.count_words, "word long, count long")
-    words = stage(aggregate(per_block, ["word"], count="sum(count)").where(f"count >= {min_count}"), "words")
-    ranks = with_columns(aggregate(words, ["count"], n="count(*)"), last_rank="sum(n) OVER (ORDER BY count DESC)")
-    (too_rare,) = ranks.where(f"last_rank > {size}").selectExpr("nvl(max(count), 0)").first()
-    chosen = words.where(f"count > {too_rare}").toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    return to_numpy(chosen["word"])
+def _tokenized(texts: DataFrame, min_count: int) -> tuple[DataFrame, int, int]:
+    """Blocks of documents as tokens, the number of different tokens, and an odd number above them all."""
+
+    def pack(batches: Batches) -> Batches:
+        return ngram_counts.word_blocks(batches, first_block=TaskContext.get().partitionId() << 32)
+
+    with Scratch(texts.sparkSession) as scratch:
+        blocks = stage(texts.mapInArrow(pack, ngram_counts.WORD_BLOCKS), "blocks")
+        vocabulary = Vocabulary(min_count, _n_buckets(blocks, "n_words"))
+        answers = stage(_answers(blocks, vocabulary, ngram_counts.TOKEN_ANSWERS), "tokens")
+        buckets = aggregate(answers, ["bucket"], n_known="max(n_known)")
+        n_known, most = buckets.selectExpr("nvl(sum(n_known), 0)", "nvl(max(n_known), 0)").first()
+        tokens = scratch.keep(_concluded(blocks, answers, vocabulary, ngram_counts.TOKEN_BLOCKS), "blocks")
+    return tokens, FIRST_WORD - 1 + n_known, FIRST_WORD + most * vocabulary.n_buckets | 1
+
+
+def _n_buckets(blocks: DataFrame, n_keys: str) -> int:
+    (total,) = blocks.selectExpr(f"nvl(sum({n_keys}), 0)").first()
+    return max(_MIN_BUCKETS_PER_TASK * shuffle_partitions(blocks.sparkSession), total // KEYS_PER_BUCKET)
+
+
+def _answers(blocks: DataFrame, subject: Vocabulary | NgramModels, columns: str) -> DataFrame:
+    sent = blocks.mapInArrow(subject.ask, parcels.PARCELS).repartition("bucket")
+    twice = with_columns(sent, is_answered="explode(array(false, true))").sortWithinPartitions("bucket", "is_answered")
+    return twice.mapInArrow(partial(parcels.answer, reply=subject.reply), columns)
+
+
+def _concluded(blocks: DataFrame, answers: DataFrame, subject: Vocabulary | NgramModels, columns: str) -> DataFrame:
+    answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return answered.applyInArrow(lambda block, its_answers: subject.conclude(block, its_answers), columns)

@@ -12,9 +12,9 @@ from tests.support import assert_same_rows
 END, UNKNOWN = " end", " unknown"
 
 
-def brute_force(rows: list[tuple], order: int, vocabulary_size: int, prior_weight: float) -> list[tuple]:
+def brute_force(rows: list[tuple], order: int, min_count: int, prior_weight: float) -> list[tuple]:
     seen = Counter(word for _, text, in_target in rows if in_target for word in words_of(text))
-    known = {word for word, n in seen.items() if n >= 2 and sum(m >= n for m in seen.values()) <= vocabulary_size}
+    known = {word for word, n in seen.items() if n >= min_count}
     texts = [(END, *(word if word in known else UNKNOWN for word in words_of(text)), END) for _, text, _ in rows]
 
     def events(text: tuple) -> list[list[tuple]]:
@@ -42,15 +42,15 @@ def brute_force(rows: list[tuple], order: int, vocabulary_size: int, prior_weigh
     return results
 
 
-@pytest.mark.parametrize("order, vocabulary_size", [(1, 1000), (2, 1000), (3, 5)])
-def test_losses_equal_those_of_models_counted_without_the_document(spark, order, vocabulary_size):
+@pytest.mark.parametrize("order, min_count", [(1, 1), (2, 2), (3, 9), (12, 2)])
+def test_losses_equal_those_of_models_counted_without_the_document(spark, order, min_count):
     random, words = Random(0), [*"a A b c d é É e f".split(), *prose(0, 200)]
     weights = [1 / rank for rank in range(1, len(words) + 1)]
     rows = [(k, " ".join(random.choices(words, weights, k=random.randint(1, 90))), k % 3 == 0) for k in range(24)]
     rows += [(30, None, True), (31, " \n", None), (None, "a b", True), rows[0], (32, "a b c " * 500, False)]
     docs = corpus(spark, rows, "good boolean")
-    found = cross_entropy_difference(docs, "good", order, vocabulary_size, prior_weight=3)
-    assert_same_rows(found, brute_force(rows, order, vocabulary_size, prior_weight=3))
+    found = cross_entropy_difference(docs, "good", order, min_count, prior_weight=3)
+    assert_same_rows(found, brute_force(rows, order, min_count, prior_weight=3))
 
 
 def test_unlabelled_documents_like_the_target_score_lowest(spark):
@@ -61,7 +61,7 @@ def test_unlabelled_documents_like_the_target_score_lowest(spark):
     assert scores[59]["n_tokens"] == 400_001
 
 
-def test_without_a_target_no_word_is_known(spark):
-    rows = [(1, "a a b", False), (2, "b", False)]
+@pytest.mark.parametrize("rows", [[(1, "a a b", False), (2, "b", False)], [(1, None, True)]])
+def test_without_words_in_the_target_none_is_known(spark, rows):
     found = cross_entropy_difference(corpus(spark, rows, "good boolean"), "good", prior_weight=3)
-    assert_same_rows(found, brute_force(rows, 2, 10, prior_weight=3))
+    assert_same_rows(found, brute_force(rows, 2, 2, prior_weight=3))
