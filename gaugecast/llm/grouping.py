@@ -71,7 +71,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For ``links`` (node, other), each ``node`` that can reach a smaller one, and the smallest that it can: ``root``.
 
     Large-star and small-star steps take turns until only stars are left (Kiveris et al., 2014). The links never grow
-    in number, and even a long chain takes only about as many rounds as its length has bits.
+    in number, and even a long chain takes only about as many turns as its length has bits.
     """
     downward = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS root").where("node != root")
     edges = stage(downward.distinct(), "links")

@@ -16,7 +16,7 @@ from gaugecast.frames import aggregate, first_rows, with_columns
 from gaugecast.llm.corpus import drop_documents, one_row_per_id, texts_of
 from gaugecast.llm.grouping import connected_components, gathered, in_tiles
 from gaugecast.llm.kernels import metric_space
-from gaugecast.llm.kernels.metric_space import DIVISION, LINKS, N_PIVOTS, SAMPLES, SETS
+from gaugecast.llm.kernels.metric_space import DIVISION, LINKS, N_PIVOTS, SAMPLES, SETS, Join
 from gaugecast.operators.joins import lookup_join, with_group_facts
 from gaugecast.workspace import Scratch, stage, stage_and_measure
 
@@ -47,19 +47,38 @@ def jaccard_components(
     text has no shingles and no links. Rows that repeat an id are one document, with the greatest of their texts. A row
     without an id links to nothing and has a null component. Other columns are ignored, and no rows give no rows.
     """
+    with Scratch(docs.sparkSession) as scratch:
+        members, links = _joined(docs, shingle_words, threshold, tile_shingles, every_link=False)
+        rooted = lookup_join(members, connected_components(links).toDF("twin_id", "root"), ["twin_id"], "left")
+        return scratch.keep(rooted.selectExpr("doc_id", "n_shingles", "nvl(root, twin_id) AS component_id"), "groups")
+
+
+def jaccard_links(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_shingles: int = 1_000_000
+) -> tuple[DataFrame, DataFrame]:
+    """The links behind `jaccard_components`, which has no need to list them: a group of near copies has very many.
+
+    Returns every document's ``doc_id, n_shingles, twin_id``, where the twin is the smallest id with the very same set,
+    and every link between two twins: ``doc_id, other_id, similarity``, the smaller id first.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        members, links = _joined(docs, shingle_words, threshold, tile_shingles, every_link=True)
+        pairs = links.selectExpr("least(node, other) AS doc_id", "greatest(node, other) AS other_id", "similarity")
+        return scratch.keep(members, "twins"), scratch.keep(pairs.where("doc_id < other_id").distinct(), "links")
+
+
+def _joined(
+    docs: DataFrame, shingle_words: int, threshold: float, tile_shingles: int, every_link: bool
+) -> tuple[DataFrame, DataFrame]:
     if not (0 < threshold <= 1 and shingle_words >= 1):
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle must have a word")
-    threshold = Fraction(threshold).limit_denominator(1_000_000)
-    with Scratch(docs.sparkSession) as scratch:
-        texts = one_row_per_id(texts_of(docs))
-        sizes = _screen(texts, shingle_words, threshold)
-        suspects = lookup_join(texts, sizes.where("may_link").select("doc_id"), ["doc_id"], "semi")
-        sets, twins = _distinct_sets(suspects, shingle_words)
-        links = _links(_first_regions(sets, threshold), sets, threshold, tile_shingles)
-        roots = connected_components(reduce(DataFrame.union, links)).toDF("twin_id", "root")
-        rooted = sizes.join(lookup_join(twins, roots, ["twin_id"], "left"), "doc_id", "left")
-        columns = ["doc_id", "n AS n_shingles", "coalesce(root, twin_id, doc_id) AS component_id"]
-        return scratch.keep(rooted.selectExpr(*columns), "components")
+    texts, join = one_row_per_id(texts_of(docs)), Join(Fraction(threshold).limit_denominator(1_000_000), every_link)
+    sizes = _screen(texts, shingle_words, join.threshold)
+    suspects = lookup_join(texts, sizes.where("may_link").select("doc_id"), ["doc_id"], "semi")
+    sets, twins = _distinct_sets(suspects, shingle_words)
+    links = reduce(DataFrame.union, _links(_first_regions(sets, join.threshold), sets, join, tile_shingles))
+    members = sizes.join(twins, "doc_id", "left")
+    return members.selectExpr("doc_id", "n AS n_shingles", "nvl(twin_id, doc_id) AS twin_id"), links
 
 
 def _spare(share: Fraction) -> str:
@@ -117,7 +136,7 @@ def _first_regions(sets: DataFrame, threshold: Fraction) -> DataFrame:
         return scratch.keep(with_columns(members, pairs_before="double('inf')"), "members")
 
 
-def _links(members: DataFrame, sets: DataFrame, threshold: Fraction, tile_shingles: int) -> Iterator[DataFrame]:
+def _links(members: DataFrame, sets: DataFrame, join: Join, tile_shingles: int) -> Iterator[DataFrame]:
     """Join each region in a task if it fits one, and divide it if not.
 
     Where all members are about equally far apart, pivots divide nothing. A region that has kept over half the pairs
@@ -135,18 +154,18 @@ def _links(members: DataFrame, sets: DataFrame, threshold: Fraction, tile_shingl
         measured = with_group_facts(members, ["region"], "n_rows > 1 AND pairs > 0", **totals)
         measured, large = stage_and_measure(measured, "members", n=f"count_if({is_divided})")
         tiles = in_tiles(measured.where(f"NOT ({is_divided})"), "region", "doc_id", *pieces)
-        yield _with_sets(tiles, sets).mapInArrow(partial(metric_space.join_tiles, threshold=threshold), LINKS)
+        yield _with_sets(tiles, sets).mapInArrow(join.in_tiles, LINKS)
         if not large["n"]:
             return
         parents = measured.where(is_divided)
-        division = _divide(parents, sets, threshold, tile_shingles)
-        yield division.where("pivot_id IS NOT NULL").select("doc_id", "pivot_id")
+        division = _divide(parents, sets, join, tile_shingles)
+        yield division.where("pivot_id IS NOT NULL").select("doc_id", "pivot_id", "similarity")
         children = division.where("part IS NOT NULL").join(parents.drop("is_left", "is_right"), ["region", "doc_id"])
         children = with_columns(children, region="xxhash64(region, part)", pairs_before="pairs")
         members = stage(children.select(*_MEMBER, "pairs_before"), "members")
 
 
-def _divide(members: DataFrame, sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
+def _divide(members: DataFrame, sets: DataFrame, join: Join, tile_shingles: int) -> DataFrame:
     """Compare each region's members with its pivots, in as many tasks as its size calls for."""
     pivots = first_rows(members.where("is_left"), ["region"], ", ".join(_PIVOT_ORDER), N_PIVOTS)
     marked = members.join(pivots.select("region", "doc_id", "place"), ["region", "doc_id"], "left")
@@ -154,7 +173,7 @@ def _divide(members: DataFrame, sets: DataFrame, threshold: Fraction, tile_shing
     shares = f"IF(place IS NULL, array(pmod(xxhash64(doc_id, region), {n_shares})), sequence(0L, {n_shares} - 1))"
     dealt = with_columns(marked, share=f"explode({shares})")
     tiles = _with_sets(with_columns(dealt, tile="xxhash64(region, share)"), sets, "place IS NOT NULL AS is_pivot")
-    return stage(tiles.mapInArrow(partial(metric_space.divide_tiles, threshold=threshold), DIVISION), "division")
+    return stage(tiles.mapInArrow(join.divide, DIVISION), "division")
 
 
 def _with_sets(tiles: DataFrame, sets: DataFrame, *more: str) -> DataFrame:

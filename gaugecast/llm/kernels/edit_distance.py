@@ -60,7 +60,7 @@ def within_edits(lines: Ragged, shorter: np.ndarray, longer: np.ndarray, max_edi
 def _candidates(lines: pa.Table, characters: Ragged, max_edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of an indexed and a probing line of one tile that their lengths and characters do not rule out.
 
-    An edit changes the parity of two characters' counts at most. Lines of equal length are paired one way round only.
+    An edit changes the parity of two characters' counts at most. Lines of equal length are paired in one direction.
     """
     tiles = np.cumsum(starts_run(to_numpy(lines["tile"]))) - 1
     indexed, probing = (np.flatnonzero(to_numpy(lines[side])) for side in ("is_left", "is_right"))

@@ -1,10 +1,10 @@
 """Sets of shingles as points under the Jaccard distance, and regions of them that pivots divide.
 
-A region asks for the links between its ``is_left`` and its ``is_right`` members; a member may be both. A link may be
-left out only if its ends are connected by links that are found. The recursion follows Jacox and Samet (2008).
+A region asks for the links between its ``is_left`` and its ``is_right`` members; a member may be both. The recursion
+follows Jacox and Samet (2008).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from hashlib import blake2b
@@ -18,8 +18,8 @@ from gaugecast.llm.kernels.text import in_portions, split_words
 
 SAMPLES = "doc_id long, n long, sample array<long>"
 SETS = "doc_id long, n long, digest binary, shingles array<long>"
-LINKS = "node long, other long"
-DIVISION = "region long, doc_id long, pivot_id long, part long, is_left boolean, is_right boolean"
+LINKS = "node long, other long, similarity double"
+DIVISION = "region long, doc_id long, pivot_id long, similarity double, part long, is_left boolean, is_right boolean"
 
 N_PIVOTS = 8
 
@@ -95,95 +95,106 @@ class Points:
         return apart / union, threshold.denominator * (union - apart) >= threshold.numerator * union
 
 
-def voronoi_parts(
-    distances: np.ndarray, is_linked: np.ndarray, is_left: np.ndarray, is_right: np.ndarray, radius: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The left and right members of the regions that replace one, two for each pivot. Pivots are the rows.
-
-    A left member belongs to its nearest pivot. By the triangle inequality, whatever lies within ``radius`` of it is at
-    most twice that further from this pivot than from its own, and is copied in. If every left member is a right one
-    too, copies go one way only. Members that link to the pivot are connected through it: they are a region of their
-    own, and meet only the others that are within twice the radius of the pivot.
-    """
-    homes, reach = distances.argmin(axis=0), 2 * radius + _ROUNDING
-    is_near = distances <= distances.min(axis=0) + reach
-    is_mirrored = is_left & (is_left <= is_right).all()
-    for pivot, linked in enumerate(is_linked):
-        at_home = is_left & (homes == pivot)
-        window = is_right & is_near[pivot] & ~(is_mirrored & (homes < pivot))
-        yield at_home & ~linked, window
-        yield at_home & linked, window & ~linked & ~(is_mirrored & at_home) & (distances[pivot] <= reach)
-
-
-def connect_region(points: Points, is_left: np.ndarray, is_right: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Join a region that fits a task, and give each member the number of the first member that it is connected to."""
-    labels = np.arange(len(is_left))
-
-    def compare(local: Points, members: np.ndarray, pivot: int) -> tuple[np.ndarray, np.ndarray]:
-        distances, is_linked = local.compare(pivot, threshold)
-        met = labels[members[is_linked]]
-        if met.min() < met.max():
-            merged = np.arange(len(labels))
-            merged[met] = met.min()
-            labels[:] = merged[labels]
-        return distances, is_linked
-
-    regions = [(labels.copy(), is_left, is_right, True)]
-    while regions:
-        members, is_left, is_right, may_divide = regions.pop()
-        if not (is_left.any() and is_right.any() and np.ptp(labels[members])):
-            continue
-        local, lefts = points.take(members), np.flatnonzero(is_left)
-        if len(lefts) <= N_PIVOTS or not may_divide:
-            for pivot in lefts:
-                compare(local, members, pivot)
-            continue
-        distances, is_linked = map(np.array, zip(*(compare(local, members, pivot) for pivot in lefts[:N_PIVOTS])))
-        is_other = ~np.isin(np.arange(len(members)), lefts[:N_PIVOTS])
-        sides = is_left & is_other, is_right & is_other
-        for left, right in voronoi_parts(distances, is_linked, *sides, float(1 - threshold)):
-            inside, has_shrunk = left | right, 2 * left.sum() * right.sum() <= len(lefts) * is_right.sum()
-            regions.append((members[inside], left[inside], right[inside], has_shrunk))
-    return labels
-
-
-def join_tiles(batches: Batches, threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    """Links that connect what each tile's links do, at most one for each member. Tiles come sorted."""
-    for rows in whole_groups(_in_portions(batches), "tile"):
-        ids, is_left, is_right = (to_numpy(rows[name]) for name in ("doc_id", "is_left", "is_right"))
-        labels = np.arange(len(rows))
-        for tile, points in _tiles(rows):
-            labels[tile] = tile.start + connect_region(points, is_left[tile], is_right[tile], threshold)
-        smallest = ids.copy()
-        np.minimum.at(smallest, labels, ids)
-        is_linked = smallest[labels] < ids
-        yield pa.record_batch({"node": ids[is_linked], "other": smallest[labels[is_linked]]})
-
-
-def divide_tiles(batches: Batches, threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    """One step of the recursion for large regions, on tiles that hold a share of a region and then all its pivots.
-
-    Gives a row with a ``pivot_id`` for each link to a pivot, and one with a ``part`` for each place in a new region.
-    """
-    for rows in whole_groups(_in_portions(batches), "tile"):
-        for tile, points in _tiles(rows):
-            names = ("region", "doc_id", "is_pivot", "is_left", "is_right")
-            region, ids, is_pivot, is_left, is_right = (to_numpy(rows[name][tile]) for name in names)
-            pivots = np.flatnonzero(is_pivot)
-            distances, is_linked = map(np.array, zip(*(points.compare(pivot, threshold) for pivot in pivots)))
-            parts = voronoi_parts(distances, is_linked, is_left & ~is_pivot, is_right & ~is_pivot, float(1 - threshold))
-            lefts, rights = map(np.array, zip(*parts))
-            (to_pivot, linked), (part, placed) = np.nonzero(is_linked), np.nonzero(lefts | rights)
-            members, is_link = np.append(linked, placed), np.arange(len(linked) + len(placed)) < len(linked)
-            columns = {
-                "region": region[members],
-                "doc_id": ids[members],
-                "pivot_id": pa.array(np.pad(ids[pivots[to_pivot]], (0, len(placed))), mask=~is_link),
-                "part": pa.array(np.pad(part, (len(linked), 0)), mask=is_link),
-                "is_left": np.pad(lefts[part, placed], (len(linked), 0)),
-                "is_right": np.pad(rights[part, placed], (len(linked), 0)),
-            }
-            yield pa.record_batch(columns)
+@dataclass(frozen=True)
+class Join:
+    """Finds ``every_link`` at or above the threshold, or else enough links to connect all that they connect."""
+
+    threshold: Fraction
+    every_link: bool = False
+
+    def in_tiles(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """The `LINKS` of each tile. Tiles come sorted. Links that only connect have no similarity."""
+        for rows in whole_groups(_in_portions(batches), "tile"):
+            ids, is_left, is_right = (to_numpy(rows[name]) for name in ("doc_id", "is_left", "is_right"))
+            labels = np.arange(len(rows))
+            for tile, points in _tiles(rows):
+                if not self.every_link:
+                    labels[tile] = tile.start + self.connect(points, is_left[tile], is_right[tile])
+                    continue
+                for pivot, linked, distances in self.links(points, is_left[tile], is_right[tile]):
+                    ends = {"node": ids[tile][linked], "other": np.full(len(linked), ids[tile][pivot])}
+                    yield pa.record_batch(ends | {"similarity": 1 - distances})
+            smallest = ids.copy()
+            np.minimum.at(smallest, labels, ids)
+            stars = {"node": ids, "other": smallest[labels], "similarity": pa.nulls(len(ids), pa.float64())}
+            yield pa.record_batch(stars).filter(smallest[labels] < ids)
+
+    def divide(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """One step of the recursion for large regions, on tiles that hold a share of a region and all its pivots.
+
+        Gives a row with a ``pivot_id`` for each link to a pivot, and one with a ``part`` for each new membership.
+        """
+        for rows in whole_groups(_in_portions(batches), "tile"):
+            for tile, points in _tiles(rows):
+                members = rows[tile].select(["region", "doc_id"])
+                is_pivot, is_left, is_right = (to_numpy(rows[x][tile]) for x in ("is_pivot", "is_left", "is_right"))
+                pivots = np.flatnonzero(is_pivot)
+                distances, is_linked = map(np.array, zip(*(points.compare(pivot, self.threshold) for pivot in pivots)))
+                parts = self._voronoi_parts(distances, is_linked, is_left & ~is_pivot, is_right & ~is_pivot)
+                lefts, rights = map(np.array, zip(*parts))
+                (pivot, linked), (part, placed) = np.nonzero(is_linked), np.nonzero(lefts | rights)
+                links = {"pivot_id": members["doc_id"].take(pivots[pivot]), "similarity": 1 - distances[pivot, linked]}
+                places = {"part": part, "is_left": lefts[part, placed], "is_right": rights[part, placed]}
+                tables = _beside(members.take(linked), links), _beside(members.take(placed), places)
+                yield from pa.concat_tables(tables, promote_options="default").to_batches()
+
+    def connect(self, points: Points, is_left: np.ndarray, is_right: np.ndarray) -> np.ndarray:
+        """Give each member of a region the number of the first member that it is connected to."""
+        labels = np.arange(len(is_left))
+        for _, linked, _ in self.links(points, is_left, is_right, lambda members: not np.ptp(labels[members])):
+            if np.ptp(met := labels[linked]):
+                merged = np.arange(len(labels))
+                merged[met] = met.min()
+                labels[:] = merged[labels]
+        return labels
+
+    def links(
+        self, points: Points, is_left: np.ndarray, is_right: np.ndarray, is_done: Callable = lambda members: False
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Join a region that fits a task. Gives pivots, each with the members that it links to and their distances.
+
+        In a small region, and in one that has kept over half the pairs of the one before, all left members are pivots.
+        """
+        regions = [(np.arange(len(is_left)), is_left, is_right, True)]
+        while regions:
+            members, is_left, is_right, has_shrunk = regions.pop()
+            if not (is_left.any() and is_right.any()) or is_done(members):
+                continue
+            local, lefts, compared = points.take(members), np.flatnonzero(is_left), []
+            is_divided = has_shrunk and len(lefts) > N_PIVOTS
+            for pivot in lefts[:N_PIVOTS] if is_divided else lefts:
+                distances, is_linked = local.compare(pivot, self.threshold)
+                compared += [(distances, is_linked)] * is_divided
+                yield members[pivot], members[is_linked], distances[is_linked]
+            if is_divided:
+                is_other = ~np.isin(np.arange(len(members)), lefts[:N_PIVOTS])
+                sides = is_left & is_other, is_right & is_other
+                for left, right in self._voronoi_parts(*map(np.array, zip(*compared)), *sides):
+                    inside, is_smaller = left | right, 2 * left.sum() * right.sum() <= len(lefts) * is_right.sum()
+                    regions.append((members[inside], left[inside], right[inside], bool(is_smaller)))
+
+    def _voronoi_parts(
+        self, distances: np.ndarray, is_linked: np.ndarray, is_left: np.ndarray, is_right: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The left and right members of the regions that replace one, two for each pivot. Pivots are the rows.
+
+        A left member belongs to its nearest pivot. By the triangle inequality, whatever links to it is at most two
+        link lengths further from this pivot than from its own, and is copied in. If every left member is a right one
+        too, copies go one way only. Members that link to the pivot are connected through it. Where that is enough,
+        they are a region of their own, and meet only the others that are within two link lengths of the pivot.
+        """
+        homes, reach = distances.argmin(axis=0), 2 * float(1 - self.threshold) + _ROUNDING
+        is_near = distances <= distances.min(axis=0) + reach
+        is_mirrored = is_left & (is_left <= is_right).all()
+        for pivot, connected in enumerate(is_linked & (not self.every_link)):
+            at_home = is_left & (homes == pivot)
+            window = is_right & is_near[pivot] & ~(is_mirrored & (homes < pivot))
+            yield at_home & ~connected, window
+            yield at_home & connected, window & ~connected & ~(is_mirrored & at_home) & (distances[pivot] <= reach)
+
+
+def _beside(rows: pa.Table, columns: dict) -> pa.Table:
+    return pa.table(dict(zip(rows.column_names, rows.columns, strict=True)) | columns)
 
 
 def _in_portions(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -4,16 +4,21 @@ from random import Random
 
 import pytest
 
-from gaugecast.llm.jaccard_join import jaccard_components
+from gaugecast.llm.jaccard_join import jaccard_components, jaccard_links
 from tests.llm.support import corpus, edited, prose, words_of
 from tests.support import assert_same_rows
 
 
+def shingle_sets(rows: list[tuple], width: int) -> dict[int, frozenset]:
+    texts = {doc_id: words_of(text) for doc_id, text in rows}
+    return {
+        doc_id: frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1) if words)
+        for doc_id, words in texts.items()
+    }
+
+
 def brute_force(rows: list[tuple], width: int, threshold: float) -> list[tuple]:
-    sets, least = {}, Fraction(str(threshold))
-    for doc_id, text in rows:
-        words = words_of(text)
-        sets[doc_id] = {tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1) if words}
+    sets, least = shingle_sets(rows, width), Fraction(str(threshold))
     roots = {doc_id: doc_id for doc_id in sets}
     for a, b in combinations(sets.keys() - {None}, 2):
         if sets[a] and roots[a] != roots[b] and len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b]):
@@ -41,6 +46,16 @@ def test_regions_too_large_for_a_task_give_the_same_components(cramped):
     assert_same_rows(jaccard_components(corpus(cramped, rows), tile_shingles=1500), brute_force(rows, 5, 0.8))
 
 
+def test_every_link_between_different_sets_can_be_listed(spark):
+    rows = drifting_texts(200)
+    members, links = jaccard_links(corpus(spark, rows), tile_shingles=3000)
+    sets = shingle_sets(rows, 5)
+    twins = {own: doc_id for doc_id, own in sorted(sets.items(), reverse=True)}
+    assert_same_rows(members, [(doc_id, len(own), twins[own]) for doc_id, own in sets.items()])
+    pairs = ((*sorted((twins[a], twins[b])), len(a & b) / len(a | b)) for a, b in combinations(twins, 2))
+    assert_same_rows(links, [pair for pair in pairs if pair[2] >= 0.8])
+
+
 def test_odd_documents_and_a_pair_right_at_the_threshold(spark):
     ten, long = prose(0, 12), prose(1, 150_000)
     rows = [(1, " ".join(ten)), (2, "\t".join(ten[:-1])), (3, " ".join(ten[2:])), (4, None), (5, ""), (6, " ")]

@@ -97,14 +97,19 @@ def test_pivots_lose_no_link_and_invent_none(seed):
         sets.append(set(edited(sorted(random.choice(sets[-9:])), random.randint(1, 5 + seed), random, range(300))))
     is_left = np.array([random.random() < 0.7 for _ in sets])
     is_right = [np.ones(150, bool), ~is_left, np.arange(150) % 3 > 0][seed % 3]
-    labels = metric_space.connect_region(metric_space.Points.of_sets(ragged(sets)), is_left, is_right, threshold)
+    points = metric_space.Points.of_sets(ragged(sets))
+    labels = metric_space.Join(threshold).connect(points, is_left, is_right)
+    found = metric_space.Join(threshold, every_link=True).links(points, is_left, is_right)
+    links = {frozenset((pivot, member)) for pivot, linked, _ in found for member in linked if member != pivot}
 
     components = list(range(150))
     for a, b in combinations(range(150), 2):
         if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
-            assert labels[a] == labels[b] or not (is_left[a] and is_right[b] or is_left[b] and is_right[a])
+            if is_left[a] and is_right[b] or is_left[b] and is_right[a]:
+                assert labels[a] == labels[b] and {a, b} in links
+            links.discard({a, b})
             components = [components[a] if own == components[b] else own for own in components]
-    assert all(components[member] == components[label] for member, label in enumerate(labels))
+    assert not links and all(components[member] == components[label] for member, label in enumerate(labels))
 
 
 @pytest.mark.parametrize("n_ids, n_tokens", [(1, 1), (1, 100), (3, 33), (70_000, 3 * rans.MAX_BLOCK_IDS + 5)])
