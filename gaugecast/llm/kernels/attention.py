@@ -7,7 +7,7 @@ import numpy as np
 from gaugecast.llm.kernels.arrays import Ragged
 
 _HIDDEN_UNITS, _ATTENTION_UNITS = 32, 16
-_STEPS, _BATCH_BAGS = 800, 64
+_STEPS, _BATCH_BAGS, _INSTANCES_PER_STEP = 800, 64, 512
 _LEARNING_RATE, _WEIGHT_DECAY = 0.01, 1e-5
 
 
@@ -90,7 +90,7 @@ def fit(bags: Ragged, labels: np.ndarray, seed: int) -> Network:
     means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
     for step in range(1, _STEPS + 1 if len(bags) else 0):
         batch = random.choice(len(bags), min(len(bags), _BATCH_BAGS), replace=False)
-        slopes = gradients(network, bags.take(batch), labels[batch])
+        slopes = gradients(network, _thinned(bags, batch, random), labels[batch])
         rate = _LEARNING_RATE * (1 - step / _STEPS) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
         for weights, slope, mean, square in zip(network, slopes, means, squares, strict=True):
             slope += _WEIGHT_DECAY * weights
@@ -100,5 +100,14 @@ def fit(bags: Ragged, labels: np.ndarray, seed: int) -> Network:
     return network
 
 
+def _thinned(bags: Ragged, batch: np.ndarray, random: np.random.Generator) -> Ragged:
+    """The bags of one step. A very large one shows another draw of its instances each time, which bounds the step."""
+    shown = [
+        bag if len(bag) <= _INSTANCES_PER_STEP else random.choice(bag, _INSTANCES_PER_STEP, replace=False)
+        for bag in map(bags.__getitem__, batch)
+    ]
+    return Ragged.of_sizes(np.concatenate(shown), list(map(len, shown)))
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return (np.tanh(values / 2) + 1) / 2

@@ -97,18 +97,23 @@ def ngram_features(texts: Column, alphabet: Alphabet) -> tuple[Ragged, np.ndarra
 
 
 def fit(texts: list[str], labels: list[str], seed: int) -> LanguageModel:
-    """Train the classifiers of all bits together, by Adagrad on batches in which all languages are equally likely."""
-    snippets: dict[str, list[str]] = {}
+    """Train the classifiers of all bits together, by Adagrad on batches of snippets.
+
+    All languages are equally likely in a batch, and so are all texts of a language, however long they are.
+    """
+    snippets: dict[str, list[list[str]]] = {}
     for text, label in zip(texts, labels, strict=True):
-        for snippet in _snippets(text):
-            snippets.setdefault(label, []).append(snippet)
-    snippets = dict(sorted(snippets.items())) or {UNDETERMINED: [""]}
+        if own := list(_snippets(text)):
+            snippets.setdefault(label, []).append(own)
+    snippets = dict(sorted(snippets.items())) or {UNDETERMINED: [[""]]}
     pools, code = list(snippets.values()), codewords(len(snippets))
     alphabet, random = Alphabet(), np.random.default_rng(seed)
 
+    def one_of_each(lists: list[list]) -> list:
+        return [items[place] for items, place in zip(lists, random.integers(list(map(len, lists))), strict=True)]
+
     def draw(languages: np.ndarray) -> tuple[Ragged, np.ndarray]:
-        places = random.integers([len(pools[language]) for language in languages])
-        batch = [pools[language][place] for language, place in zip(languages, places, strict=True)]
+        batch = one_of_each(one_of_each([pools[language] for language in languages]))
         return ngram_features(pa.array(batch), alphabet)[:2]
 
     weights = np.zeros((1 << FEATURE_BITS, code.shape[1]), np.float32)
