@@ -5,6 +5,7 @@ from typing import Protocol
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugecast.sources.files import Folder
@@ -13,6 +14,7 @@ from gaugecast.sources.tables import Table
 MAX_FILES_PER_BATCH = 1000
 
 _PARTS_PER_BATCH = 4
+_FILE_NAME = "_metadata.file_name"
 
 
 class Tracker(Protocol):
@@ -26,19 +28,24 @@ class Tracker(Protocol):
 def table_stream(stored: DataFrame, path: str, inbox: str, batches: int = 3) -> DataFrame:
     """Stream the columns ``stored`` at a path. The files that are there already take about that many batches.
 
-    A folder is watched in place. A single file cannot be, so its rows are copied unchanged into parts under ``inbox``,
-    once, where a restarted stream finds them again.
+    A folder is watched in place. A single file would be one batch, whether it is the table or all that the folder has
+    at the first start. So its rows are copied unchanged into parts under ``inbox``, where a restart finds them again.
     """
     spark = stored.sparkSession
-    if not Folder(spark, path).exists:
-        if not Table(spark, inbox).exists:
-            part_rows = ceil(stored.count() / (batches * _PARTS_PER_BATCH))
-            Table(spark, inbox, maxRecordsPerFile=str(part_rows)).replace(stored)
-        stored = Table(spark, inbox).read()
-        path = unquote(stored.inputFiles()[0].rpartition("/")[0])
-    files_per_batch = min(max(ceil(len(stored.inputFiles()) / batches), 1), MAX_FILES_PER_BATCH)
-    files = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    return files.select(*stored.columns)
+    is_folder, is_restart = Folder(spark, path).exists, Folder(spark, inbox).exists
+    Folder(spark, inbox).create()
+    if not Table(spark, inbox).exists and not (is_folder and is_restart) and len(stored.inputFiles()) == 1:
+        part_rows = ceil(stored.count() / (batches * _PARTS_PER_BATCH))
+        Table(spark, inbox, maxRecordsPerFile=str(part_rows)).replace(stored.withColumn("origin", F.col(_FILE_NAME)))
+    if not Table(spark, inbox).exists:
+        return _watch(stored, path, batches)
+
+    parts = Table(spark, inbox).read()
+    stream = _watch(parts.drop("origin"), unquote(parts.inputFiles()[0].rpartition("/")[0]), batches)
+    if not is_folder:
+        return stream
+    copied = [name for (name,) in parts.select("origin").take(1)]
+    return stream.union(_watch(stored, path, batches).where(~F.col(_FILE_NAME).isin(copied)))
 
 
 def catch_up(stream: DataFrame, tracker: Tracker, checkpoint: str) -> DataFrame:
@@ -52,5 +59,11 @@ def follow(stream: DataFrame, tracker: Tracker, checkpoint: str, every: str = "1
     return _writer(stream, tracker, checkpoint).trigger(processingTime=every).start()
 
 
+def _watch(stored: DataFrame, folder: str, batches: int) -> DataFrame:
+    files_per_batch = min(max(ceil(len(stored.inputFiles()) / batches), 1), MAX_FILES_PER_BATCH)
+    files = stored.sparkSession.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch)
+    return files.parquet(folder).select(*stored.columns)
+
+
 def _writer(stream: DataFrame, tracker: Tracker, checkpoint: str) -> DataStreamWriter:
     return stream.writeStream.foreachBatch(tracker.update).option("checkpointLocation", checkpoint)

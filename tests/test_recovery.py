@@ -157,14 +157,27 @@ def test_a_followed_folder_may_start_empty(spark, tmp_path):
     assert tuples(sightings.result().select("value")) == [(1.0,), (2.0,), (3.0,)]
 
 
-def test_a_watched_folder_goes_on_with_new_files(spark, odd, tmp_path):
+@pytest.mark.parametrize("n_first_files", [1, 3])
+def test_a_watched_folder_takes_several_batches_and_goes_on_with_new_files(spark, odd, tmp_path, n_first_files):
+    samples, folder = pq.read_table(f"{odd}/metric_samples.parquet"), tmp_path / "metric_samples.parquet"
+    folder.mkdir()
+    for at in range(0, 900, 900 // n_first_files):
+        pq.write_table(samples.slice(at, 900 // n_first_files), folder / f"first {at}.parquet")
+    streams.stream_reporting_sessions(spark, str(tmp_path), tmp_path / "out")
+    assert Table(spark, tmp_path / "out/slots").last_batch == 2
+    pq.write_table(samples[900:], folder / "later.parquet")
+    result = streams.stream_reporting_sessions(spark, str(tmp_path), tmp_path / "out")
+    assert_same_rows(result, run_sql(odd, DEFINITIONS["stream_reporting_sessions"]))
+    assert Table(spark, tmp_path / "out/inbox").exists == (n_first_files == 1)
+
+
+def test_a_later_file_may_overlap_an_earlier_one(spark, odd, tmp_path):
     samples, folder = pq.read_table(f"{odd}/metric_samples.parquet"), tmp_path / "metric_samples.parquet"
     folder.mkdir()
     for name, part in (("first", samples[:900]), ("overlapping", samples[400:])):
         pq.write_table(part, folder / f"{name}.parquet")
         result = streams.stream_dedupe_samples(spark, str(tmp_path), tmp_path / "out")
     assert_same_rows(result, run_sql(odd, DEFINITIONS["stream_dedupe_samples"]))
-    assert not (tmp_path / "out" / "inbox").exists()
 
 
 def test_a_late_sample_joins_two_sessions(spark, tmp_path):
