@@ -16,6 +16,17 @@ SCHEMAS = {
 
 WHITE_SPACE = " \t\n\v\f\r"
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python 4 MiB at a time, unless it has a limit of its own. No result changes.
+
+    By default a batch is a whole task's texts, and the JVM and the Python worker each hold it twice, outside the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "4m")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))

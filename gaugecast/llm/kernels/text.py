@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from gaugecast.llm.kernels.arrays import Batches, Column, Ragged, portions, to_numpy
 from gaugecast.llm.kernels.hashing import span_hashes
 
-PORTION_BYTES = 1 << 20
+# The working arrays for so much text stay in the processor's cache.
+PORTION_BYTES = 1 << 18
 
 # What a row counts for beyond its text, so that a portion of empty texts is bounded too.
 _ROW_BYTES = 128
@@ -57,10 +58,15 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == ord(" ")) | (data - ord("\t") < 5)
 
 
+def decoded(texts: Column) -> list[str]:
+    """Invalid bytes become U+FFFD."""
+    return [raw.decode(errors="replace") for raw in _as_bytes(texts).to_pylist()]
+
+
 def code_points(texts: Column, border: str = "") -> Ragged:
-    """The characters of each text, with ``border`` before and after them. Invalid bytes become U+FFFD."""
-    decoded = [f"{border}{raw.decode(errors='replace')}{border}" for raw in _as_bytes(texts).to_pylist()]
-    return Ragged.of_sizes(np.frombuffer("".join(decoded).encode("utf-32-le"), np.uint32), list(map(len, decoded)))
+    """The characters of each text, with ``border`` before and after them."""
+    framed = [f"{border}{text}{border}" for text in decoded(texts)]
+    return Ragged.of_sizes(np.frombuffer("".join(framed).encode("utf-32-le"), np.uint32), list(map(len, framed)))
 
 
 class Alphabet:

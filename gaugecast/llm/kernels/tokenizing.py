@@ -3,19 +3,19 @@
 from itertools import chain
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
-from gaugecast.llm.kernels.arrays import Column, Ragged, to_numpy
-from gaugecast.llm.kernels.text import is_space, split_words, text_portions
+from gaugecast.llm.kernels.arrays import Column, Ragged, offsets, ranges
+from gaugecast.llm.kernels.hashing import span_hashes
+from gaugecast.llm.kernels.text import decoded, split_words
 
-# The library keeps about a hundred bytes for each byte that it is given.
-_CALL_BYTES = 1 << 17
-_MAX_MEMO_BYTES = 24 << 20
+MEMO_SLOTS = 1 << 21
+
+_MAX_MEMO_LOAD = 0.75
+_MEMO_IDS_PER_SLOT = 4
 
 _WORD_BREAK = "\n"
-_PROBE = " It's 12\t3 o'clock,\n\n. ́e\vand\fall\r\nis  well "
+_PROBE = " It's 12\t3 o'clock,\n\n. \N{COMBINING ACUTE ACCENT}e\vand\fall\r\nis  well "
 
 
 class TextEncoder:
@@ -25,47 +25,38 @@ class TextEncoder:
     For such a one, each different word is encoded once and remembered, which is several times faster.
     """
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: str, id_type: type = np.uint32, memo_slots: int = MEMO_SLOTS):
+        self._tokenizer, self._id_type, self._memo_slots = Tokenizer.from_str(definition), id_type, memo_slots
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         whole, apart = (self._encode(texts).values for texts in ([_PROBE], _PROBE.split()))
         self.works_by_word = np.array_equal(whole, apart)
         if self.works_by_word:
             self._tokenizer.add_tokens([AddedToken(_WORD_BREAK, normalized=False)])
-            self._forget()
+            self._memo = WordMemo(memo_slots, id_type)
 
     def __call__(self, texts: Column) -> Ragged:
         if not self.works_by_word:
-            return Ragged.joined([self._encode(_strings(texts[part])) for part in text_portions(texts, _CALL_BYTES)])
+            ids = self._encode(decoded(texts))
+            return ids.holding(ids.values.astype(self._id_type))
         words = split_words(texts)
-        data = words.text.values
-        spelled = Ragged.of_sizes(data[~is_space(data)], words.ends.values - words.starts.values)
-        distinct = spelled.to_binary().dictionary_encode()
-        entries = self._memo_entries(distinct.dictionary)
-        ids = self._memo_ids.take(entries).take(to_numpy(distinct.indices))
+        data, starts, ends = words.text.values, words.starts.values, words.ends.values
+        hashes = span_hashes(data, starts, ends)
+        if not self._memo.has_room(len(hashes)):
+            self._memo = WordMemo(max(self._memo_slots, 2 << len(hashes).bit_length()), self._id_type)
+        entries = self._memo.find(hashes)
+        missing = np.flatnonzero(entries == 0)
+        new, firsts, places = np.unique(hashes[missing], return_index=True, return_inverse=True)
+        encoded = self._encode_words(data, starts[missing[firsts]], ends[missing[firsts]])
+        entries[missing] = self._memo.add(new, encoded)[places]
+        ids = self._memo.ids.take(entries)
         return Ragged(ids.values, ids.bounds[words.starts.bounds])
 
-    def _memo_entries(self, words: pa.Array) -> np.ndarray:
-        """Where each of these different words is in the memo, once the new ones have been added."""
-        if self._memo_words.nbytes > _MAX_MEMO_BYTES:
-            self._forget()
-        # The memo is looked up among the words, because it is their table that is built anew for each call.
-        found, entries = pc.index_in(self._memo_words, words), np.full(len(words), -1)
-        entries[to_numpy(found.drop_null())] = np.flatnonzero(to_numpy(found.is_valid()))
-        new = words.filter(entries < 0)
-        entries[entries < 0] = len(self._memo_words) + np.arange(len(new))
-        encoded = (self._encode_words(new[part]) for part in text_portions(new, _CALL_BYTES))
-        self._memo_words = pa.concat_arrays([self._memo_words, new])
-        self._memo_ids = Ragged.joined([self._memo_ids, *encoded])
-        return entries
-
-    def _forget(self) -> None:
-        self._memo_words, self._memo_ids = pa.array([], pa.binary()), self._encode([])
-
-    def _encode_words(self, words: pa.Array) -> Ragged:
-        """Many words go in one call, with a token between them that tells where the ids of each end."""
-        ids = self._encode([_WORD_BREAK.join([*_strings(words), ""])]).values
+    def _encode_words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Ragged:
+        """All words go in one call, with a token after each that tells where its ids end."""
+        listed = data[ranges(starts, ends + 1 - starts)]
+        listed[np.cumsum(ends + 1 - starts) - 1] = ord(_WORD_BREAK)
+        ids = self._encode([listed.tobytes().decode(errors="replace")]).values
         is_break = ids == self._tokenizer.token_to_id(_WORD_BREAK)
         return Ragged(ids, np.append(0, np.flatnonzero(is_break) + 1)).where(~is_break)
 
@@ -74,5 +65,43 @@ class TextEncoder:
         return Ragged.of_sizes(np.fromiter(chain.from_iterable(rows), np.uint32), list(map(len, rows)))
 
 
-def _strings(texts: Column) -> list[str]:
-    return [(raw or b"").decode(errors="replace") for raw in texts.cast(pa.large_binary()).to_numpy(False)]
+class WordMemo:
+    """A table of fixed size, with linear probing, from 64-bit hashes of words to their entries: rows of ``ids``.
+
+    Entry 0 stands for no word. ``n_slots`` is a power of two.
+    """
+
+    def __init__(self, n_slots: int, id_type: type):
+        self._slots, self._hashes = np.zeros(n_slots, np.int32), np.zeros(n_slots, np.int64)
+        self._n_entries = 1
+        self.ids = Ragged(np.zeros(2 * _MEMO_IDS_PER_SLOT * n_slots, id_type), np.zeros(n_slots + 1, np.int32))
+
+    def has_room(self, n_words: int) -> bool:
+        n_slots, n_ids = len(self._slots), self.ids.bounds[self._n_entries]
+        return self._n_entries + n_words <= _MAX_MEMO_LOAD * n_slots and n_ids <= _MEMO_IDS_PER_SLOT * n_slots
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        entries, skipped = self._slots[hashes & len(self._slots) - 1].astype(np.intp), 0
+        looking = np.flatnonzero((self._hashes[entries] != hashes) & (entries > 0))
+        while len(looking):
+            skipped += 1
+            entries[looking] = found = self._slots[hashes[looking] + skipped & len(self._slots) - 1]
+            looking = looking[(self._hashes[found] != hashes[looking]) & (found > 0)]
+        return entries
+
+    def add(self, hashes: np.ndarray, ids: Ragged) -> np.ndarray:
+        """Take in different words that are not in the table yet, and give their entries."""
+        first, self._n_entries = self._n_entries, self._n_entries + len(hashes)
+        self._hashes[first : self._n_entries] = hashes
+        self.ids.bounds[first : self._n_entries + 1] = bounds = self.ids.bounds[first] + offsets(ids.sizes)
+        if bounds[-1] > len(self.ids.values):
+            self.ids = self.ids.holding(np.resize(self.ids.values, bounds[-1]))
+        self.ids.values[bounds[0] : bounds[-1]] = ids.values
+
+        homeless, skipped = np.arange(first, self._n_entries), 0
+        while len(homeless):
+            slots = self._hashes[homeless] + skipped & len(self._slots) - 1
+            is_free = self._slots[slots] == 0
+            self._slots[slots[is_free]] = homeless[is_free]
+            homeless, skipped = homeless[self._slots[slots] != homeless], skipped + 1
+        return np.arange(first, self._n_entries)

@@ -26,7 +26,7 @@ from gaugecast.llm.kernels.tokenizing import TextEncoder
 from gaugecast.operators.joins import lookup_join
 from gaugecast.workspace import Scratch, stage
 
-FRAME_TOKENS = 1 << 21
+FRAME_TOKENS = 1 << 20
 
 _FREQUENCIES = "token_id long, frequency long"
 _SHARDS = "shard int, shard_start long"
@@ -35,8 +35,6 @@ _FRAMES = """
     cursors array<long>, states array<long>, checksums array<long>, payload binary
 """
 
-_TOKENIZING_BYTES = 4 << 20
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, or else in the one that the variable ``TOKENIZER_DIR`` names."""
@@ -105,10 +103,10 @@ def _tokenize(batches: Batches, shared: Broadcast, end_id: int, id_type: type) -
     # Spark has given the other cores to other tasks.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     if "encoder" not in shared.value:
-        shared.value["encoder"] = TextEncoder(shared.value["definition"])
-    for batch in in_portions(batches, limit=_TOKENIZING_BYTES):
+        shared.value["encoder"] = TextEncoder(shared.value["definition"], id_type)
+    for batch in in_portions(batches):
         ids = shared.value["encoder"](batch["text"])
-        ended = Ragged.of_sizes(np.insert(ids.values.astype(id_type), ids.bounds[1:], end_id), ids.sizes + 1)
+        ended = Ragged.of_sizes(np.insert(ids.values, ids.bounds[1:], end_id), ids.sizes + 1)
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ended.to_binary()})
 
 

@@ -32,6 +32,14 @@ def test_the_store_gives_back_the_tokenizers_ids_in_id_order(cramped, tmp_path,
     assert len(pq.read_table(tmp_path / "shards")) == 3
 
 
+def test_a_memo_that_keeps_filling_up_gives_the_same_ids():
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    encode = TextEncoder(tokenizer.to_str(), np.uint16, memo_slots=64)
+    for text in [*(" ".join(prose(seed % 5, 3 * seed)) for seed in range(30)), *ODD_TEXTS * 3, "😀" * 900, "a"]:
+        (ids,) = encode(pa.array([text], pa.string()))
+        assert ids.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def test_a_store_is_never_overwritten_and_damage_is_noticed(spark, tmp_path):
     docs, tokenizer = corpus(spark, [(1, " ".join(prose(0, 2000)))]), tokenizer_file("word_bpe_49k.json")
     write_tokens(docs, str(tmp_path), tokenizer, end_id=2)
