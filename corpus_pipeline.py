@@ -3,14 +3,15 @@
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py CORPUS_FOLDER STORE_FOLDER
 
 Each stage takes what the one before has kept. All but the last return rows of their input with all its columns,
-whatever these are called. No rows give no rows, and no text is too long.
+whatever these are called. No rows give no rows, and no text is too long. The first stage gives the session a small
+Arrow batch size, if it has none, so that the pipeline fits executors with little memory beside their heap.
 """
 
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugecast.llm.corpus import read_table
+from gaugecast.llm.corpus import prefer_small_batches, read_table
 from gaugecast.llm.decontamination import drop_contaminated
 from gaugecast.llm.jaccard_join import drop_near_duplicates
 from gaugecast.llm.jobs import SOURCE_WEIGHTS, store_and_list_tokens
@@ -25,6 +26,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Each row is judged by its text alone, also if it is repeated or lacks an id or a tag.
     """
+    prefer_small_batches(spark)
     return keep_identified(docs, fit_languages(docs))
 
 
