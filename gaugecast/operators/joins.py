@@ -98,12 +98,12 @@ class Lookup:
         """The condition that the first key lies within its bounds in the table. A scan can skip whole files by it."""
         return F.col(self.keys[0]).between(F.lit(self.measures["lowest"]), F.lit(self.measures["highest"]))
 
-    def join(self, rows: DataFrame, how: str = "inner", counted_in: str | None = None) -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         if not self.keys:
             return with_scalars(rows, self.table)
         if self.is_small:
             return join_on(rows, F.broadcast(self.table), self.keys, how)
-        return skew_join(rows, self.table, self.keys, how, counted_in=counted_in)
+        return skew_join(rows, self.table, self.keys, how)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -114,10 +114,14 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 def with_group_facts(rows: DataFrame, keys: Sequence[str], having: str, how: str = "inner", **facts: str) -> DataFrame:
     """Add aggregates of each row's group, and its size ``n_rows``, where the group meets the condition ``having``.
 
-    A window would do the same, but only by taking each whole group to one task. ``rows`` is read twice.
+    A window would do the same, but only by taking each whole group to one task. ``rows`` is read twice. The groups grow
+    with the rows, so they are no `Lookup`.
     """
     groups = aggregate(rows, keys, n_rows="count(*)", **facts).where(having)
-    return Lookup(groups, keys).join(rows, how, counted_in="n_rows")
+    groups, largest = stage_and_measure(groups, "groups", n_rows="nvl(max(n_rows), 0)")
+    if largest["n_rows"] <= rows_per_task(rows.sparkSession):
+        return join_on(rows, groups, keys, how)
+    return skew_join(rows, groups, keys, how, counted_in="n_rows")
 
 
 def _field_bytes(field: StructField) -> str:
