@@ -45,15 +45,16 @@ class RepeatFinder:
             at = window_starts + (keys - window_starts & _PLACE_BITS)
             yield pa.record_batch({"key": keys | _PLACE_BITS, "doc_id": batch["doc_id"].take(owners), "at": at})
 
-    def chains(self, batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
-        """Chain matches of ``size`` words, sorted by document, source, diagonal and place.
+    def chains(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """Chain matches of seeds, sorted by document, source, diagonal and place.
 
         A chain comes with the stretch of either text that its alignment needs, and its anchors count from there.
         """
         for matches in whole_groups(batches, "doc_id"):
             docs, sources, at, source_at = (to_numpy(matches[x]) for x in ("doc_id", "source_id", "at", "source_at"))
-            firsts = np.flatnonzero(starts_run(docs, sources, at - source_at) | (np.diff(at, prepend=0) > size))
-            sizes = at[np.append(firsts[1:], len(at)) - 1] + size - at[firsts]
+            is_apart = np.diff(at, prepend=0) > self.seed_words
+            firsts = np.flatnonzero(starts_run(docs, sources, at - source_at) | is_apart)
+            sizes = at[np.append(firsts[1:], len(at)) - 1] + self.seed_words - at[firsts]
             anchors = list(map(Anchor, at[firsts].tolist(), source_at[firsts].tolist(), sizes.tolist()))
             docs, sources = docs[firsts], sources[firsts]
             rows = [

@@ -58,11 +58,8 @@ def repeated_passages(
         matches = _seed_matches(texts, finder)
         involved = matches.selectExpr("explode(array(doc_id, source_id)) AS doc_id").distinct()
         words = stage(lookup_join(texts, involved, ["doc_id"], "semi").mapInArrow(repeats.encode_words, WORDS), "words")
-        passages = stage(_aligned(matches, seed_words, words, finder), "passages")
-        missed = _missed_matches(matches, passages, words, finder)
-        if missed is not None:
-            passages = passages.union(_aligned(missed, min_words, words, finder))
-        return scratch.keep(_outermost(passages), "repeated-passages")
+        passages = stage(_aligned(matches, words, finder), "passages")
+        return scratch.keep(_outermost(_with_missed_repeats(passages, matches, words, finder)), "repeated-passages")
 
 
 def _seed_matches(texts: DataFrame, finder: RepeatFinder) -> DataFrame:
@@ -72,10 +69,10 @@ def _seed_matches(texts: DataFrame, finder: RepeatFinder) -> DataFrame:
         return scratch.keep(shared.select("key", "doc_id", "at", "first.*").where("source_id < doc_id"), "matches")
 
 
-def _aligned(matches: DataFrame, size: int, words: DataFrame, finder: RepeatFinder) -> DataFrame:
-    """Chain matches of ``size`` words, and align each chain on only the stretches of the two texts that it spans."""
+def _aligned(matches: DataFrame, words: DataFrame, finder: RepeatFinder) -> DataFrame:
+    """Chain the matches, and align each chain on only the stretches of the two texts that it spans."""
     in_order = gathered(matches.drop("key"), "doc_id", "source_id", "at - source_at", "at")
-    chains = stage(in_order.mapInArrow(partial(finder.chains, size=size), CHAINS), "chains")
+    chains = stage(in_order.mapInArrow(finder.chains, CHAINS), "chains")
     own = with_columns(chains.join(words, "doc_id"), words="substr(words, int(4 * start + 1), int(4 * size))")
     both = with_columns(
         skew_join(own, words.toDF("source_id", "source_words"), ["source_id"]),
@@ -84,10 +81,8 @@ def _aligned(matches: DataFrame, size: int, words: DataFrame, finder: RepeatFind
     return both.mapInArrow(finder.align, PASSAGES)
 
 
-def _missed_matches(
-    matches: DataFrame, passages: DataFrame, words: DataFrame, finder: RepeatFinder
-) -> DataFrame | None:
-    """Matches of whole passages for the exact repeats that no chain has led to, if there can be any.
+def _with_missed_repeats(passages: DataFrame, matches: DataFrame, words: DataFrame, finder: RepeatFinder) -> DataFrame:
+    """Add the exact repeats that no chain has led to.
 
     The seeds of a passage may all have been seen first in documents that hold only parts of it. Such windows are few,
     and are looked up whole. Of those that start close together, the first and the last cover the others.
@@ -97,13 +92,29 @@ def _missed_matches(
     suspects = words.join(matched, "doc_id").join(covered, "doc_id", "left")
     wanted, count = stage_and_measure(suspects.mapInArrow(finder.unexplained_windows, SEEDS), "windows", n="count(*)")
     if not count["n"]:
-        return None
+        return passages
     places = words.mapInArrow(partial(finder.windows_that_pass, key_filter=key_filter(wanted, count["n"])), SEEDS)
     firsts = aggregate(places, ["key"], first=_FIRST_PLACE)
     found = lookup_join(wanted, firsts, ["key"]).where("first.source_id < doc_id")
     ends = "array_distinct(array(min(struct(at, first)), max(struct(at, first))))"
     thinned = aggregate(found, ["doc_id", f"at div {finder.min_words}"], ends=ends)
-    return thinned.selectExpr("doc_id", "inline(ends)").select("doc_id", "at", "first.*")
+    windows = thinned.selectExpr("doc_id", "inline(ends)").select("doc_id", "at", "first.*")
+    return passages.unionByName(_merged_windows(windows, finder.min_words))
+
+
+def _merged_windows(windows: DataFrame, size: int) -> DataFrame:
+    """Equal windows that touch in both texts are one passage."""
+    diagonal = "OVER (PARTITION BY doc_id, source_id, at - source_at ORDER BY at)"
+    marked = with_columns(windows.repartition("doc_id"), is_apart=f"at > lag(at) {diagonal} + {size}")
+    return aggregate(
+        with_columns(marked, run=f"struct(at - source_at, count_if(is_apart) {diagonal})"),
+        ["doc_id", "source_id", "run"],
+        start="min(at)",
+        end=f"max(at) + {size}",
+        source_start="min(source_at)",
+        source_end=f"max(source_at) + {size}",
+        edits="0L",
+    ).drop("run")
 
 
 def _outermost(passages: DataFrame) -> DataFrame:
