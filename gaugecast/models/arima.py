@@ -64,8 +64,9 @@ def score_orders(segments: Segments, rule: SplitRule, orders: Sequence[Order] =
         valid.withColumn("yhat", _forecast(first, end)),
         sse=array_sum(f"zip_with({owned('y', first, end)}, yhat, (a, b) -> (a - b) * (a - b))"),
     )
+    # Where every series is one piece, a single shuffle serves both the scoring and the choice of the best.
     scored = aggregate(
-        pieces,
+        pieces if segments.any_split else pieces.repartition(*segments.keys),
         [*segments.keys, *_ORDER_COLUMNS],
         model=f"first(struct({', '.join(_FIT_COLUMNS)}))",
         valid_yhat=f"flatten({list_by('segment', 'yhat')})",

@@ -56,17 +56,21 @@ def parse_ranges(requests: DataFrame) -> DataFrame:
 
 def check_ranges(requests: DataFrame, blocks: DataFrame) -> DataFrame:
     """Add the parsed range, the `coverage`, and ``range_status``: 'missing', 'malformed', 'uncovered' or 'ok'."""
+    return _with_range_status(with_scalars(requests, coverage(blocks)))
+
+
+def _with_range_status(covered: DataFrame) -> DataFrame:
     status = """CASE WHEN coalesce(start_text, '') = '' OR coalesce(end_text, '') = '' THEN 'missing'
                      WHEN start_ts IS NULL OR end_ts IS NULL THEN 'malformed'
                      WHEN start_ts >= available_from AND end_ts <= available_to THEN 'ok'
                      ELSE 'uncovered' END"""
-    return with_columns(with_scalars(parse_ranges(requests), coverage(blocks)), range_status=status)
+    return with_columns(parse_ranges(covered), range_status=status)
 
 
 def inside_range(blocks: DataFrame, start: str, end: str) -> Column:
     """The condition that a block lies wholly inside a range. Raises if the range is malformed or not covered."""
-    request = blocks.sparkSession.sql("SELECT string(?) AS start_text, string(?) AS end_text", args=[start, end])
-    verdict = check_ranges(request, blocks).selectExpr(
+    request = {"start_text": F.lit(start).cast("string"), "end_text": F.lit(end).cast("string")}
+    verdict = _with_range_status(coverage(blocks).withColumns(request)).selectExpr(
         "range_status",
         "unix_millis(start_ts)",
         "unix_millis(end_ts)",

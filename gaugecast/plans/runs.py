@@ -139,16 +139,16 @@ def process(blocks: DataFrame, lines: DataFrame, out: str) -> tuple[DataFrame, T
     names = Lookup(blocks.select("block_id", "file_name"), ["block_id"], **stated)
     chosen = names.join(lines.where(names.key_range))
     sizes = aggregate(
-        chosen,
-        ["block_id"],
+        chosen.unionByName(names.table, allowMissingColumns=True),
+        ["block_id", "file_name"],
         n_outputs="count(DISTINCT output_id)",
         n_lines=f"count_if(NOT {dumps.IS_PREAMBLE})",
-        n_chars=f"sum(IF({dumps.IS_PREAMBLE}, 0, length(line_text)))",
+        n_chars=f"sum(IF(NOT {dumps.IS_PREAMBLE}, length(line_text), 0))",
     )
     _, index = side_by_side(
         lines.sparkSession,
         lambda: dumps.write_dumps(dumps.without_preamble(chosen), f"{out}/dumps"),
-        lambda: save(names.table.join(sizes, "block_id", "left").fillna(0), f"{out}/dump_index"),
+        lambda: save(sizes, f"{out}/dump_index"),
     )
     return index, (names.measures["first_ms"], names.measures["last_ms"])
 
