@@ -20,7 +20,7 @@ def benchmark_matches(
     Texts are read as words, without case or punctuation. Numbers, units and capitalized names become typed slots, and
     every ``window`` words of a document are hash-joined with those of the items. Windows that meet an item at one
     offset are one stretch. It counts if its slots are filled consistently: what is one value in the item is one value
-    in the document, and the other way round. ``consistency`` is 1 if that holds throughout, and falls with each
+    in the document, and vice versa. ``consistency`` is 1 if that holds throughout, and falls with each
     conflict. Both sides are also read without slots, since a copy in other case shows other names. An item shorter
     than the window must match whole, and one of fewer than ``min_item_words`` is too common a phrase to count.
 
