@@ -70,7 +70,8 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: int = 3
 
         # Only the few lines that meet another are read again, so the others' texts are never shuffled by key.
         entries = marked.selectExpr("place", "inline(keys)", "true AS is_right")
-        members = stage(with_group_facts(entries, ["key"], _MEETING, **_SIDES), "members")
+        meetings = aggregate(entries, ["key"], n_rows="count(*)", **_SIDES).where(_MEETING)
+        members = stage(lookup_join(entries, meetings, ["key"]), "members")
         wanted = aggregate(members, ["place.doc_id AS doc_id"], line_nos="collect_set(place.line_no)")
         found = with_columns(lookup_join(texts, wanted, ["doc_id"]), lines=r"split(text, '\n')").selectExpr(
             "inline(transform(line_nos, no -> struct(struct(doc_id, no AS line_no) AS place, lines[no] AS line)))"
