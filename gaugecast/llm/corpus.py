@@ -71,7 +71,10 @@ def labelled_sample(
     """
     strata = ["label"] if balanced else []
     known = aggregate(labels.dropna(subset=["doc_id", "label"]), ["bigint(doc_id) AS doc_id"], label="max(label)")
-    drawn = with_columns(known, lot="xxhash64(doc_id)", place="0")
+    # Only about twice as many of the lowest lots as are needed go on to be ranked.
+    counted = lookup_join(known, aggregate(known, strata, n_known="count(*)"), strata)
+    is_low = f"(lot / pow(2, 64) + 0.5) * n_known <= {2 * max_rows + 50}"
+    drawn = with_columns(counted, lot="xxhash64(doc_id)", place="0").where(is_low)
     if balanced:
         drawn = first_rows(drawn, strata, "lot", max_rows)
     drawn = stage(drawn.orderBy("place", "lot").limit(max_rows), "sample")
