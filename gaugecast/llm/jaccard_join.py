@@ -73,12 +73,13 @@ def _joined(
     if not (0 < threshold <= 1 and shingle_words >= 1):
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle must have a word")
     texts, join = one_row_per_id(texts_of(docs)), Join(Fraction(threshold).limit_denominator(1_000_000), every_link)
-    sizes = _screen(texts, shingle_words, join.threshold)
-    suspects = lookup_join(texts, sizes.where("may_link").select("doc_id"), ["doc_id"], "semi")
-    sets, twins = _distinct_sets(suspects, shingle_words)
+    screened = _screen(texts, shingle_words, join.threshold)
+    twins = with_group_facts(screened.where("may_link"), ["digest"], "true", twin_id="min(doc_id)")
+    distinct = lookup_join(texts, twins.where("doc_id = twin_id").select("doc_id"), ["doc_id"], "semi")
+    sets = stage(distinct.mapInArrow(partial(metric_space.whole_sets, width=shingle_words), SETS), "sets")
     links = reduce(DataFrame.union, _links(_first_regions(sets, join.threshold), sets, join, tile_shingles))
-    members = sizes.join(twins, "doc_id", "left")
-    return members.selectExpr("doc_id", "n AS n_shingles", "nvl(twin_id, doc_id) AS twin_id"), links
+    cleared = screened.where("NOT may_link").selectExpr("doc_id", "n AS n_shingles", "doc_id AS twin_id")
+    return cleared.union(twins.select("doc_id", "n", "twin_id")), links
 
 
 def _spare(share: Fraction) -> str:
@@ -87,7 +88,7 @@ def _spare(share: Fraction) -> str:
 
 
 def _screen(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """Each document's size ``n``, and whether it ``may_link``.
+    """Each document's size ``n``, the ``digest`` of its set, and whether it ``may_link``.
 
     It cannot if it has more shingles to itself than a partner may lack. For most documents, counting the shingles of
     one part of the hash range is enough to prove that; any that it does not clear go on.
@@ -99,17 +100,7 @@ def _screen(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFr
         holders = aggregate(held, ["shingle"], doc_id="IF(count(*) = 1, min(doc_id), NULL)")
         counted = samples.join(aggregate(holders, ["doc_id"], n_own="count(*)"), "doc_id", "left")
         may_link = f"doc_id IS NOT NULL AND n > 0 AND nvl(n_own, 0) <= {_spare(threshold)}"
-        return scratch.keep(counted.selectExpr("doc_id", "n", f"{may_link} AS may_link"), "sizes")
-
-
-def _distinct_sets(texts: DataFrame, shingle_words: int) -> tuple[DataFrame, DataFrame]:
-    """Each different set once, under the smallest id that has it, and that ``twin_id`` for every document."""
-    with Scratch(texts.sparkSession) as scratch:
-        sets = stage(texts.mapInArrow(partial(metric_space.whole_sets, width=shingle_words), SETS), "sets")
-        grouped = with_group_facts(sets, ["digest"], "n_rows > 1", "left", twin_id="min(doc_id)")
-        columns = ["doc_id", "nvl(twin_id, doc_id) AS twin_id", "n", "IF(twin_id < doc_id, NULL, shingles) AS shingles"]
-        marked = scratch.keep(grouped.selectExpr(*columns), "sets")
-    return marked.where("twin_id = doc_id").drop("twin_id"), marked.select("doc_id", "twin_id")
+        return scratch.keep(counted.selectExpr("doc_id", "n", "digest", f"{may_link} AS may_link"), "sizes")
 
 
 def _first_regions(sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -16,8 +16,8 @@ from gaugecast.llm.kernels.arrays import Batches, Column, Ragged, portions, runs
 from gaugecast.llm.kernels.hashing import window_hashes
 from gaugecast.llm.kernels.text import in_portions, split_words
 
-SAMPLES = "doc_id long, n long, sample array<long>"
-SETS = "doc_id long, n long, digest binary, shingles array<long>"
+SAMPLES = "doc_id long, n long, digest binary, sample array<long>"
+SETS = "doc_id long, n long, shingles array<long>"
 LINKS = "node long, other long, similarity double"
 DIVISION = "region long, doc_id long, pivot_id long, similarity double, part long, is_left boolean, is_right boolean"
 
@@ -39,20 +39,19 @@ def shingle_sets(texts: Column, width: int) -> Ragged:
 
 
 def sample_sets(batches: Batches, width: int, share: float) -> Iterator[pa.RecordBatch]:
-    """The size of each set, and those of its shingles that lie in the lowest ``share`` of all hashes."""
+    """The size and a digest of each set, and those of its shingles that lie in the lowest ``share`` of all hashes."""
     highest = min(int((share - 0.5) * 2**64), 2**63 - 1)
     for batch in in_portions(batches):
         sets = shingle_sets(batch["text"], width)
+        digests = [blake2b(row, digest_size=16).digest() for row in sets]
         sample = sets.where(sets.values <= highest).to_lists()
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n": sets.sizes, "sample": sample})
+        yield pa.record_batch({"doc_id": batch["doc_id"], "n": sets.sizes, "digest": digests, "sample": sample})
 
 
 def whole_sets(batches: Batches, width: int) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches):
         sets = shingle_sets(batch["text"], width)
-        digests = [blake2b(row, digest_size=16).digest() for row in sets]
-        columns = {"doc_id": batch["doc_id"], "n": sets.sizes, "digest": digests, "shingles": sets.to_lists()}
-        yield pa.record_batch(columns)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "n": sets.sizes, "shingles": sets.to_lists()})
 
 
 @dataclass(frozen=True)
