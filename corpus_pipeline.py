@@ -4,14 +4,15 @@
 
 Each stage takes what the one before has kept. All but the last return rows of their input with all its columns,
 whatever these are called. No rows give no rows, and no text is too long. The first stage gives the session a small
-Arrow batch size, if it has none, so that the pipeline fits executors with little memory beside their heap.
+Arrow batch size, if it has none, so that the pipeline fits executors with little memory beside their heap. `run`
+takes that setting back when it ends.
 """
 
 from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugecast.llm.corpus import prefer_small_batches, read_table
+from gaugecast.llm.corpus import prefer_small_batches, read_table, small_batches
 from gaugecast.llm.decontamination import drop_contaminated
 from gaugecast.llm.jaccard_join import drop_near_duplicates
 from gaugecast.llm.jobs import SOURCE_WEIGHTS, store_and_list_tokens
@@ -76,7 +77,7 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """
     *cleaning, (_, encode) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    with Scratch(spark) as scratch:
+    with small_batches(spark), Scratch(spark) as scratch:
         for name, clean in cleaning:
             docs = stage(clean(spark, docs, sf_dir), name)
         return scratch.keep(encode(spark, docs, sf_dir, out), "token-list")

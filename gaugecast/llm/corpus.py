@@ -1,5 +1,8 @@
 """The corpus tables, and what the operators that refer to documents by ``doc_id`` have in common."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,18 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_BYTES, "4m")
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """`prefer_small_batches` for a stretch of work, after which the session is as it was."""
+    had_limit = spark.conf.get(ARROW_BATCH_BYTES, None) is not None
+    prefer_small_batches(spark)
+    try:
+        yield
+    finally:
+        if not had_limit:
+            spark.conf.unset(ARROW_BATCH_BYTES)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
