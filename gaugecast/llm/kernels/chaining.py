@@ -3,7 +3,8 @@
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cache, cached_property
+from itertools import accumulate, compress, count, pairwise, product
 from typing import NamedTuple
 
 # What a chain pays for each word that it skips in either text, in matched words.
@@ -58,6 +59,20 @@ class PrefixMaxima:
         return best
 
 
+def shared_runs(words: list[int], source: list[int], least: int) -> list[Anchor]:
+    """Every run of ``least`` words or more that two texts share, at its full length."""
+    own, others = (list(zip(*(text[skip:] for skip in range(least)))) for text in (words, source))
+    places, anchors = {kmer: {} for kmer in set(own).intersection(others)}, []
+    for at, kmer in enumerate(others):
+        if kmer in places:
+            places[kmer].setdefault(source[at - 1] if at else None, []).append(at)
+    for at, by_before in enumerate(map(places.get, own)):
+        for before in by_before or ():
+            if not at or before != words[at - 1]:
+                anchors += [Anchor(at, start, _run_size(words, at, source, start)) for start in by_before[before]]
+    return anchors
+
+
 def collinear_chains(anchors: list[Anchor]) -> Iterator[list[Anchor]]:
     """Divide anchors into chains that advance in both texts, the best first, by matched words less the cost of gaps.
 
@@ -103,37 +118,85 @@ class Aligner:
     reach: int
 
     def passages(self, chain: list[Anchor], words: list[int], source: list[int]) -> Iterator[Alignment]:
-        """A chain is cut at each gap that is too unlike, and then at its worst gaps until the pieces are alike."""
+        """A chain is cut at each gap that is too unlike. Each piece gives its longest stretches that are alike."""
         chain = [link for link in chain if words[link.at : link.end] == source[link.source_at : link.source_end]]
+        if len(chain) == 1 and chain[0].size < self.min_words and self._is_enclosed(chain[0], words, source):
+            return
         gaps = [self._gap_edits(one, other, words, source) for one, other in pairwise(chain)]
         cuts = [0, *(at for at, edits in enumerate(gaps, 1) if edits is None), len(chain)]
-        pieces = list(pairwise(cuts)) if chain else []
-        while pieces:
-            first, end = pieces.pop()
-            found = self._extended(chain[first], chain[end - 1], sum(gaps[first : end - 1]), words, source)
-            length = max(found.end - found.start, found.source_end - found.source_start)
-            if found.edits > self.tolerance * length + _ROUNDING:
-                cut = 1 + max(range(first, end - 1), key=gaps.__getitem__)
-                pieces += [(first, cut), (cut, end)]
-            elif found.end - found.start >= self.min_words:
-                yield found
+        for first, end in pairwise(cuts):
+            yield from self._longest(chain[first:end], gaps[first : end - 1], words, source)
+
+    def _longest(self, chain: list[Anchor], gaps: list, words: list[int], source: list[int]) -> Iterator[Alignment]:
+        """From each anchor, the passage to the furthest one possible, unless an earlier passage has got as far."""
+
+        @cache
+        def ends(number: int, is_ahead: bool, is_ragged: bool) -> list[Alignment]:
+            texts = self._beside(chain[number], is_ahead, words, source)
+            if set(texts[0][: self._sight]).isdisjoint(texts[1][: self._sight]):
+                return [Alignment(0, 0, 0, 0, 0)]
+            return self._ragged_extensions(*texts) if is_ragged else [self._extension(*texts)]
+
+        def alignments(first: int, last: int, is_ragged: bool) -> Iterator[Alignment]:
+            for back, ahead in product(ends(first, False, is_ragged), ends(last, True, is_ragged)):
+                yield _extended(chain[first], chain[last], edits[last] - edits[first], back, ahead)
+
+        edits, reached = [0, *accumulate(gaps)], 0
+        for first in range(len(chain)):
+            for last in reversed(range(max(first, reached), len(chain))):
+                (found,) = alignments(first, last, False)
+                if found.end - found.start < self.min_words and self._is_alike(found):
+                    found = next(filter(self._is_passage, alignments(first, last, True)), found)
+                if self._is_passage(found):
+                    yield found
+                    reached = last + 1
+                    break
+
+    @cached_property
+    def _most_edits(self) -> int:
+        """What a passage of ``min_words`` may have, if all its edits leave out words of the source."""
+        return int(self.tolerance * self.min_words / (1 - self.tolerance) + _ROUNDING)
+
+    @cached_property
+    def _sight(self) -> int:
+        """No extension goes so many words without a shared one."""
+        return max(self._most_edits, _PATIENCE + 1) + 1
+
+    def _is_enclosed(self, link: Anchor, words: list[int], source: list[int]) -> bool:
+        (at, source_at, size), sight = link, self._sight
+        ahead = set(words[at + size : at + size + sight]), source[source_at + size : source_at + size + sight]
+        back = set(words[max(0, at - sight) : at]), source[max(0, source_at - sight) : source_at]
+        return set.isdisjoint(*ahead) and set.isdisjoint(*back)
+
+    def _is_alike(self, found: Alignment) -> bool:
+        length = max(found.end - found.start, found.source_end - found.source_start)
+        return found.edits <= self.tolerance * length + _ROUNDING
+
+    def _is_passage(self, found: Alignment) -> bool:
+        return found.end - found.start >= self.min_words and self._is_alike(found)
 
     def _gap_edits(self, one: Anchor, other: Anchor, words: list[int], source: list[int]) -> int | None:
         between = words[one.end : other.at], source[one.source_end : other.source_at]
         return edit_distance(*between, limit=2 * _PATIENCE + int(self.tolerance * _gap(one, other)))
 
-    def _extended(self, first: Anchor, last: Anchor, edits: int, words: list[int], source: list[int]) -> Alignment:
-        starts = (words, first.at), (source, first.source_at)
-        before = (text[max(0, at - self.reach) : at][::-1] for text, at in starts)
-        after = (text[at : at + self.reach] for text, at in ((words, last.end), (source, last.source_end)))
-        back, ahead = self._extension(*before), self._extension(*after)
-        return Alignment(
-            start=first.at - back.end,
-            end=last.end + ahead.end,
-            source_start=first.source_at - back.source_end,
-            source_end=last.source_end + ahead.source_end,
-            edits=edits + back.edits + ahead.edits,
-        )
+    def _beside(self, link: Anchor, is_ahead: bool, words: list[int], source: list[int]) -> list[list[int]]:
+        if is_ahead:
+            return [text[at : at + self.reach] for text, at in ((words, link.end), (source, link.source_end))]
+        return [text[max(0, at - self.reach) : at][::-1] for text, at in ((words, link.at), (source, link.source_at))]
+
+    def _ragged_extensions(self, words: list[int], source: list[int]) -> list[Alignment]:
+        """The alignments of the two starts that may complete a short passage, by ascending edits.
+
+        They end in a shared word and are at most half edits, since unrelated text has a shared word now and then.
+        """
+        most_edits = min(self._most_edits, _most_matches(words, source), _most_matches(source, words))
+        return [
+            Alignment(0, at, 0, at + diagonal, edits)
+            for edits, front in zip(range(most_edits + 1), _wavefronts(words, source))
+            for diagonal, at in front.items()
+            if at >= 2 * edits or at + diagonal >= 2 * edits
+            if not edits or words[at - 1] == source[at + diagonal - 1]
+        ]
 
     def _extension(self, words: list[int], source: list[int]) -> Alignment:
         """The alignment of the two starts that stays furthest within the tolerance."""
@@ -171,5 +234,26 @@ def _wavefronts(one: Sequence, other: Sequence) -> Iterator[dict[int, int]]:
                     front[onto] = to
 
 
+def _extended(first: Anchor, last: Anchor, edits: int, back: Alignment, ahead: Alignment) -> Alignment:
+    return Alignment(
+        start=first.at - back.end,
+        end=last.end + ahead.end,
+        source_start=first.source_at - back.source_end,
+        source_end=last.source_end + ahead.source_end,
+        edits=edits + back.edits + ahead.edits,
+    )
+
+
+def _most_matches(one: Sequence, other: Sequence) -> int:
+    """A bound on the matches in any start of ``one`` that is at least half matches."""
+    places = compress(count(1), map(set(other).__contains__, one))
+    return max((matches for matches, size in enumerate(places, 1) if 2 * matches >= size), default=0)
+
+
+def _run_size(one: Sequence, at: int, other: Sequence, other_at: int) -> int:
+    most = min(len(one) - at, len(other) - other_at)
+    return next((size for size in range(most) if one[at + size] != other[other_at + size]), most)
+
+
 def _gap(one: Anchor, other: Anchor) -> int:
     return max(other.at - one.end, other.source_at - one.source_end)

@@ -3,17 +3,20 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain as concatenated
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from gaugecast.llm.kernels.arrays import Batches, Column, Ragged, ranges, runs, starts_run, to_numpy, whole_groups
-from gaugecast.llm.kernels.chaining import Aligner, Alignment, Anchor, collinear_chains, split_at_gaps
-from gaugecast.llm.kernels.hashing import pair_hashes, window_hashes
+from gaugecast.llm.kernels.chaining import Aligner, Alignment, Anchor, collinear_chains, shared_runs, split_at_gaps
+from gaugecast.llm.kernels.contexts import contexts_at
+from gaugecast.llm.kernels.hashing import pair_hashes, scramble, window_hashes
 from gaugecast.llm.kernels.text import in_portions, split_words
 
 SEEDS = "key long, doc_id long, at long"
+SHORT_SEEDS = "key long, doc_id long, at long, before int, is_right boolean"
 WORDS = "doc_id long, words binary"
 CHAINS = "doc_id long, source_id long, start long, size long, source_start long, source_size long, anchors array<long>"
 PASSAGES = "doc_id long, source_id long, start long, end long, source_start long, source_end long, edits long"
@@ -21,6 +24,7 @@ PASSAGES = "doc_id long, source_id long, start long, end long, source_start long
 # The low bits of a seed's hash give way to those of its place, so that the least hash of a window tells where it is.
 MAX_WINDOW = 64
 _PLACE_BITS = MAX_WINDOW - 1
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -45,6 +49,30 @@ class RepeatFinder:
             at = window_starts + (keys - window_starts & _PLACE_BITS)
             yield pa.record_batch({"key": keys | _PLACE_BITS, "doc_id": batch["doc_id"].take(owners), "at": at})
 
+    def short_seeds(self, batches: Batches, key_filter=None) -> Iterator[pa.RecordBatch]:
+        """Every k-mer of `short_words`, with the word ``before`` it. It ``is_right`` unless ``passages`` cover it.
+
+        At the start of a text, and where a covered stretch ends, a code of the document stands in for that word.
+        """
+        for batch in in_portions(batches):
+            words = word_codes(batch["text"])
+            kmers, is_covered = window_hashes(words, self.short_words), _is_in_passage(words, batch["passages"])
+            is_open = ~words.holding(is_covered).windows(self.short_words, np.logical_and).values
+            docs, at = kmers.spread(to_numpy(batch["doc_id"])), kmers.positions
+            before = words.values[kmers.spread(words.bounds[:-1]) + at - 1]
+            before = np.where((at == 0) | is_open & starts_run(is_open), scramble(docs), before).astype(np.int32)
+            columns = {"key": kmers.values, "doc_id": docs, "at": at, "before": before, "is_right": is_open}
+            seeds = pa.record_batch(columns)
+            yield seeds.filter(key_filter.passes(kmers.values)) if key_filter else seeds
+
+    def contexts(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """A row for each of a text's ``places``, with the words around it."""
+        for batch in in_portions(batches):
+            places = pa.RecordBatch.from_struct_array(batch["places"].flatten())
+            at = Ragged.of_sizes(to_numpy(places["at"]), to_numpy(batch["places"].value_lengths()))
+            places = places.append_column("doc_id", batch["doc_id"].take(at.owners))
+            yield places.append_column("context", contexts_at(word_codes(batch["text"]), at, self.min_words))
+
     def chains(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Chain matches of seeds, sorted by document, source, diagonal and place.
 
@@ -60,22 +88,42 @@ class RepeatFinder:
             rows = [
                 {"doc_id": docs[pair.start], "source_id": sources[pair.start]} | self._framed(piece)
                 for pair in runs(docs, sources)
-                for chain in collinear_chains(anchors[pair])
-                for piece in split_at_gaps(chain, self.max_gap)
+                for piece in self._chained(anchors[pair])
             ]
             yield pa.RecordBatch.from_pylist(rows)
 
+    def stretches(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        """Chains without anchors: the stretches of two texts around all their matches that lie close in both."""
+        margin = self.min_words + self.max_gap
+        for matches in whole_groups(batches, "doc_id"):
+            docs, sources, at, source_at = (to_numpy(matches[x]) for x in ("doc_id", "source_id", "at", "source_at"))
+            order, is_first = np.arange(len(docs)), starts_run(docs, sources)
+            for places in (at, source_at):
+                order = order[np.lexsort((places[order], np.cumsum(is_first)))]
+                is_first[1:] |= np.diff(places[order]) > margin
+            firsts = np.flatnonzero(is_first)
+            columns = {"doc_id": docs[firsts], "source_id": sources[firsts]}
+            for side, places in (("", at[order]), ("source_", source_at[order])):
+                columns[f"{side}start"] = start = np.maximum(np.minimum.reduceat(places, firsts) - margin, 0)
+                columns[f"{side}size"] = np.maximum.reduceat(places, firsts) + margin - start
+            yield pa.record_batch(columns | {"anchors": Ragged.of_sizes(at[:0], np.zeros_like(firsts)).to_lists()})
+
     def align(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """The passages along chains that have been given their stretches of ``words`` and ``source_words``."""
+        """The passages along chains that have been given their stretches of ``words`` and ``source_words``.
+
+        Stretches without anchors are first chained by all the short seeds that they share.
+        """
         aligner = Aligner(self.min_words, 1 - self.min_identity, self.max_gap)
         for batch in batches:
             chains = batch.select(["doc_id", "source_id", "start", "source_start"]).to_pydict().values()
             texts = (Ragged.from_binary(batch[name], np.uint32) for name in ("words", "source_words"))
             rows = []
             for doc, source, at, source_at, anchors, *both in zip(*chains, Ragged.from_lists(batch["anchors"]), *texts):
-                chain = list(map(Anchor._make, anchors.reshape(-1, 3).tolist()))
-                for found in aligner.passages(chain, *(words.tolist() for words in both)):
-                    rows.append([doc, source, *np.add(found, (at, at, source_at, source_at, 0))])
+                both = [words.tolist() for words in both]
+                given = list(map(Anchor._make, anchors.reshape(-1, 3).tolist()))
+                for chain in [given] if given else self._chained(shared_runs(*both, self.short_words)):
+                    for found in aligner.passages(chain, *both):
+                        rows.append([doc, source, *np.add(found, (at, at, source_at, source_at, 0))])
             names = ["doc_id", "source_id", *Alignment._fields]
             yield pa.record_batch(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names)
 
@@ -101,6 +149,24 @@ class RepeatFinder:
         """Two texts that share so many words in a row share a seed."""
         return self.seed_words + self.window - 1
 
+    @property
+    def short_words(self) -> int:
+        """Every passage has so many unchanged words in a row, since its edits leave only one run more than they are."""
+        unchanged = self.min_identity * self.min_words
+        return max(1, ceil(unchanged / (self.min_words - unchanged + 1) - _ROUNDING))
+
+    @property
+    def sure_bigrams(self) -> int:
+        """Every passage has so many unchanged bigrams within ``min_words`` of the start of some such run.
+
+        An edit breaks two bigrams. With fewer around every run, even an unchanged end would not make up the share.
+        """
+        share = 2 * self.min_identity - 1
+        return ceil((share * self.min_words - 1) / (2 - share) - _ROUNDING)
+
+    def _chained(self, anchors: list[Anchor]) -> Iterator[list[Anchor]]:
+        return (piece for chain in collinear_chains(anchors) for piece in split_at_gaps(chain, self.max_gap))
+
     def _window_minima(self, words: Ragged) -> Ragged:
         kmers = window_hashes(words, self.seed_words)
         placed = kmers.holding(kmers.values & ~_PLACE_BITS | kmers.positions & _PLACE_BITS)

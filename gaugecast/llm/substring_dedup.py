@@ -1,14 +1,16 @@
 """Removing passages that repeat an earlier document, exactly or with edits, by seeding, chaining and aligning."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from gaugecast.frames import aggregate, with_columns
 from gaugecast.llm.corpus import one_row_per_id, texts_of
-from gaugecast.llm.grouping import gathered, key_filter
+from gaugecast.llm.grouping import gathered, in_tiles, key_filter
 from gaugecast.llm.kernels import repeats
-from gaugecast.llm.kernels.repeats import CHAINS, MAX_WINDOW, PASSAGES, SEEDS, WORDS, RepeatFinder
+from gaugecast.llm.kernels.contexts import MATCHES, alike_places
+from gaugecast.llm.kernels.repeats import CHAINS, MAX_WINDOW, PASSAGES, SEEDS, SHORT_SEEDS, WORDS, RepeatFinder
 from gaugecast.operators.joins import lookup_join, skew_join, with_group_facts
 from gaugecast.workspace import Scratch, stage, stage_and_measure
 
@@ -37,14 +39,22 @@ def repeated_passages(
     seed_words: int = 8,
     window: int = 16,
     max_gap: int = 100,
+    tile_places: int = 4096,
 ) -> DataFrame:
     """The passages of ``min_words`` or more that a document with a smaller id has too, to within some word edits.
 
-    Every ``window`` neighbouring k-mers of ``seed_words`` words give a seed. Each seed is matched with its first place
-    in the corpus, so a passage that a million documents share makes a million matches, not their square. The matches
-    of two documents are chained across gaps of up to ``max_gap`` words, and the words along each chain are aligned.
-    Every exact repeat is found. An inexact one is found if a seed survives its edits, and if the edits are at most
-    ``1 - min_identity`` of its length. Words are runs of anything but white space, with A to Z in lower case.
+    The edits are at most ``1 - min_identity`` of a passage's length. It starts and ends with shared words, and takes in
+    neither an end that is mostly edits nor a long unlike gap. Words are runs of anything but white space, with A to Z
+    in lower case.
+
+    A quick pass finds most passages. Every ``window`` neighbouring k-mers of ``seed_words`` words give a seed, which is
+    matched with its first place in the corpus, so a passage that a million documents share makes a million matches,
+    not their square. The matches of two documents are chained across gaps of up to ``max_gap`` words, and the words
+    along each chain are aligned. Every exact repeat is found.
+
+    In the text that is left, every k-mer is a seed, with k so small that no passage can be without an unchanged one.
+    It is matched with all earlier places that have enough of the words around it. No task compares more than about
+    ``tile_places`` places with as many others; that setting does not change the result.
 
     Returns ``doc_id, source_id, start, end, source_start, source_end, edits``, in words from 0 with the ends excluded.
     Passages may overlap, but none lies within another; of equal ones, that with the first source is given. Repeats
@@ -56,10 +66,12 @@ def repeated_passages(
     with Scratch(docs.sparkSession) as scratch:
         texts = one_row_per_id(texts_of(docs)).where("doc_id IS NOT NULL")
         matches = _seed_matches(texts, finder)
-        involved = matches.selectExpr("explode(array(doc_id, source_id)) AS doc_id").distinct()
-        words = stage(lookup_join(texts, involved, ["doc_id"], "semi").mapInArrow(repeats.encode_words, WORDS), "words")
-        passages = stage(_aligned(matches, words, finder), "passages")
-        return scratch.keep(_outermost(_with_missed_repeats(passages, matches, words, finder)), "repeated-passages")
+        words = _words_of(texts, matches)
+        passages = stage(_aligned(matches, words, finder, finder.chains), "passages")
+        passages = stage(_with_missed_repeats(passages, matches, words, finder), "passages")
+        further = _further_matches(texts, passages, finder, tile_places)
+        passages = passages.unionByName(_aligned(further, _words_of(texts, further), finder, finder.stretches))
+        return scratch.keep(_outermost(passages), "repeated-passages")
 
 
 def _seed_matches(texts: DataFrame, finder: RepeatFinder) -> DataFrame:
@@ -69,10 +81,45 @@ def _seed_matches(texts: DataFrame, finder: RepeatFinder) -> DataFrame:
         return scratch.keep(shared.select("key", "doc_id", "at", "first.*").where("source_id < doc_id"), "matches")
 
 
-def _aligned(matches: DataFrame, words: DataFrame, finder: RepeatFinder) -> DataFrame:
+def _further_matches(texts: DataFrame, passages: DataFrame, finder: RepeatFinder, tile_places: int) -> DataFrame:
+    """Match the short seeds that ``passages`` do not cover. Only the places that can have a match get their context."""
+    with Scratch(texts.sparkSession) as scratch:
+        places = _meeting_places(texts, passages, finder)
+        columns = f"{places.schema['places'].dataType.elementType.toDDL()}, doc_id long, context binary"
+        members = with_columns(texts.join(places, "doc_id").mapInArrow(finder.contexts, columns), is_left="true")
+        pieces = (f"ceil({side} / {tile_places})" for side in ("n_rows", "n_right"))
+        tiles = gathered(in_tiles(members, "key", "doc_id, at", *pieces).drop("key", "n_rows", "n_right"), "tile")
+        match = partial(alike_places, min_bigrams=finder.sure_bigrams)
+        return scratch.keep(tiles.mapInArrow(match, MATCHES), "matches")
+
+
+def _meeting_places(texts: DataFrame, passages: DataFrame, finder: RepeatFinder) -> DataFrame:
+    """Each document's ``places`` of the short seeds at which uncovered text starts to agree with an earlier text."""
+    with Scratch(texts.sparkSession) as scratch:
+        marked = lookup_join(texts, aggregate(passages, ["doc_id"], passages=_PASSAGE_LIST), ["doc_id"], "left")
+        seeds = marked.mapInArrow(finder.short_seeds, SHORT_SEEDS)
+        # Most seeds occur once. Counting the keys alone, and making the seeds twice, spares shuffling those whole.
+        repeated = aggregate(seeds, ["key"], n="count(*)").where("n > 1").select("key")
+        repeated, count = stage_and_measure(repeated, "keys", n="count(*)")
+        make = partial(finder.short_seeds, key_filter=key_filter(repeated, count["n"]))
+        facts = {
+            "n_right": "count_if(is_right)",
+            "meets": "min(doc_id) < max(IF(is_right, doc_id, NULL)) AND min(before) < max(before)",
+        }
+        members = with_group_facts(stage(marked.mapInArrow(make, SHORT_SEEDS), "seeds"), ["key"], "meets", **facts)
+        listed = "collect_list(struct(key, at, before, is_right, n_rows, n_right))"
+        return scratch.keep(aggregate(members, ["doc_id"], places=listed), "places")
+
+
+def _words_of(texts: DataFrame, matches: DataFrame) -> DataFrame:
+    involved = matches.selectExpr("explode(array(doc_id, source_id)) AS doc_id").distinct()
+    return stage(lookup_join(texts, involved, ["doc_id"], "semi").mapInArrow(repeats.encode_words, WORDS), "words")
+
+
+def _aligned(matches: DataFrame, words: DataFrame, finder: RepeatFinder, chain: Callable) -> DataFrame:
     """Chain the matches, and align each chain on only the stretches of the two texts that it spans."""
     in_order = gathered(matches.drop("key"), "doc_id", "source_id", "at - source_at", "at")
-    chains = stage(in_order.mapInArrow(finder.chains, CHAINS), "chains")
+    chains = stage(in_order.mapInArrow(chain, CHAINS), "chains")
     own = with_columns(chains.join(words, "doc_id"), words="substr(words, int(4 * start + 1), int(4 * size))")
     both = with_columns(
         skew_join(own, words.toDF("source_id", "source_words"), ["source_id"]),

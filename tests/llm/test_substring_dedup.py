@@ -59,3 +59,23 @@ def test_edited_passages_are_taken_out_of_odd_documents(spark):
     assert [tuple(passage.values()) for passage in found[2]["passages"]] == [(2, 202, 1, 0, 200, 7)]
     for doc_id, text in rows:
         assert found[doc_id]["n_removed_words"] == len(words_of(text)) - len(words_of(found[doc_id]["text"]))
+
+
+def replaced(words: list[str], places) -> list[str]:
+    """Damage that is made up for the tests."""
+    return [f"{word}#" if at in places else word for at, word in enumerate(words)]
+
+
+def test_edited_copies_are_found_as_by_the_full_distance_table(spark):
+    random, pairs = Random(0), []
+    for size, percent in [(60, 5), (60, 10), (60, 15), (60, 20), (100, 15), (100, 20)] * 20:
+        one, other, n_edits = prose(random.random(), size), prose(random.random(), size), size * percent // 100
+        pairs += [(one, replaced(one, random.sample(range(size), n_edits)))]
+        pairs += [(other, edited(other, n_edits, random, ["x", "y"]))]
+    # Runs of four at most, a single run between runs of three, and edits that are just too dense.
+    for places in ([*range(4, 45, 5), 48], [*range(3, 20, 4), *range(30, 47, 4)], range(3, 50, 4)):
+        pairs.append((words := prose(random.random(), 50), replaced(words, places)))
+    rows = [(2 * at + side, " ".join(words)) for at, pair in enumerate(pairs) for side, words in enumerate(pair)]
+    found = {(row["doc_id"], row["source_id"]) for row in dicts(repeated_passages(corpus(spark, rows)))}
+    alike = [at for at, pair in enumerate(pairs) if 5 * levenshtein(*pair) <= max(map(len, pair))]
+    assert found == {(2 * at + 1, 2 * at) for at in alike}
