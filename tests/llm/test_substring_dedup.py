@@ -79,3 +79,13 @@ def test_edited_copies_are_found_as_by_the_full_distance_table(spark):
     found = {(row["doc_id"], row["source_id"]) for row in dicts(repeated_passages(corpus(spark, rows)))}
     alike = [at for at, pair in enumerate(pairs) if 5 * levenshtein(*pair) <= max(map(len, pair))]
     assert found == {(2 * at + 1, 2 * at) for at in alike}
+
+
+def test_an_edited_passage_is_found_although_its_parts_come_first_elsewhere(cramped):
+    mosaic, one, other = prose(1, 52), prose(2, 35), prose(3, 35)
+    texts = {1: mosaic[:40], 2: mosaic[12:], 3: prose(4, 9) + mosaic, 4: replaced(mosaic, [26]) + prose(5, 9)}
+    texts |= {at: prose(at, 20) + (one, other)[at % 2] + prose(at + 100, 20) for at in range(10, 50)}
+    texts |= {50: one + other, 51: replaced(one + other, [34, 35])}
+    docs = corpus(cramped, [(doc_id, " ".join(words)) for doc_id, words in texts.items()])
+    found = sorted(tuple(row.values()) for row in dicts(repeated_passages(docs, tile_places=8)))
+    assert found == [(4, 3, 0, 52, 9, 61, 1), (51, 50, 0, 70, 0, 70, 2)]
