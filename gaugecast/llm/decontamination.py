@@ -24,6 +24,10 @@ def benchmark_matches(
     conflict. Both sides are also read without slots, since a copy in other case shows other names. An item shorter
     than the window must match whole, and one of fewer than ``min_item_words`` is too common a phrase to count.
 
+    A window with more slots than fixed words would fit too many texts and is not used. An item that has no other is
+    matched by its whole template, with the same check of its slots. Slots alone are no evidence there either: the
+    template needs half a window of fixed words, or else the document must have half of the item's words unchanged.
+
     Returns ``doc_id, item_id, start, end, coverage, consistency, verbatim``: the stretch in characters from 0, the
     share of the item's windows that it holds, and whether all slots have the item's own values. Null or blank texts
     and documents without an id match nothing. Repeated items count once. Rows that repeat a ``doc_id`` are one
@@ -34,16 +38,24 @@ def benchmark_matches(
         raise ValueError("a window must have a word")
     with Scratch(docs.sparkSession) as scratch:
         items = benchmark.selectExpr("bigint(item_id) AS id", "string(text) AS text").distinct()
-        items = items.mapInArrow(partial(item_windows, widths=widths), f"{WINDOWS}, width long")
-        items, index = stage_and_measure(items, "items", size="count(*)", widths="collect_set(width)")
+        items, index = stage_and_measure(
+            items.mapInArrow(partial(item_windows, widths=widths), WINDOWS),
+            "items",
+            size="count(*)",
+            literal="collect_set(IF(is_template, NULL, width))",
+            template="collect_set(IF(is_template, width, NULL))",
+        )
+        used = {False: sorted(index["literal"]), True: sorted(index["template"])}
 
         # A filter of bounded size keeps nearly all windows of the corpus from ever leaving their task.
-        scan = partial(document_windows, widths=sorted(index["widths"]), key_filter=key_filter(items, index["size"]))
+        scan = partial(document_windows, widths=used, key_filter=key_filter(items, index["size"]))
         texts = one_row_per_id(texts_of(docs)).where("doc_id IS NOT NULL").toDF("id", "text")
         windows = stage(texts.mapInArrow(scan, WINDOWS).drop("n_windows"), "windows")
         renamed = ["id AS item_id", "at AS item_at", "slots AS item_slots"]
         keys = ["key", "is_template"]
         hits = lookup_join(windows, items.selectExpr(*keys, "n_windows", *renamed), keys)
+        n_changed = "size(filter(slots, (slot, at) -> slot != get(item_slots, at)))"
+        hits = hits.where(f"2 * (width - size(slots)) >= {window} OR 2 * {n_changed} <= width")
         return scratch.keep(_stretches(hits).where(f"consistency >= {min_consistency}D").distinct(), "matches")
 
 

@@ -11,7 +11,10 @@ from gaugecast.llm.kernels.arrays import Batches, Column, Ragged, offsets, range
 from gaugecast.llm.kernels.hashing import KeyFilter, span_hashes, window_hashes
 from gaugecast.llm.kernels.text import DIGIT, OTHER, Alphabet, code_points, in_portions
 
-WINDOWS = "key long, id long, is_template boolean, at long, n_windows long, start long, end long, slots array<long>"
+WINDOWS = (
+    "key long, id long, is_template boolean, at long, n_windows long, start long, end long, slots array<long>, "
+    "width long"
+)
 
 FIXED, NUMBER, UNIT, NAME = range(4)
 
@@ -89,19 +92,32 @@ class Reader:
 
 
 def item_windows(batches: Batches, widths: range) -> Iterator[pa.RecordBatch]:
-    """The widest windows that fit each text, with their ``width``."""
+    """The widest windows that fit each text, with their ``width``.
+
+    A window with more slots than fixed words would fit too many texts. If a text has no other, its whole template is
+    its one window.
+    """
     for batch, is_template, tokens in _readings(batches):
-        fitting = np.minimum(tokens.values.sizes, widths[-1])
+        sizes = tokens.values.sizes
+        if not is_template:
+            is_item = sizes >= widths[0]
+        slots_before, lacks_window = offsets(tokens.types != FIXED), is_item.copy()
         for width in widths:
             keys = tokens.window_keys(width)
-            rows = _window_rows(batch, is_template, tokens, width, keys, keys.spread(fitting == width))
-            yield rows.append_column("width", pa.array(np.full(len(rows), width)))
+            firsts = ranges(tokens.values.bounds[:-1], keys.sizes)
+            is_wanted = keys.spread(np.minimum(sizes, widths[-1]) == width)
+            is_wanted &= 2 * (slots_before[firsts + width] - slots_before[firsts]) <= width
+            lacks_window[keys.owners[is_wanted]] = False
+            yield _window_rows(batch, is_template, tokens, width, keys, is_wanted)
+        for width in np.unique(sizes[lacks_window]).tolist():
+            keys = tokens.window_keys(width)
+            yield _window_rows(batch, is_template, tokens, width, keys, keys.spread(lacks_window & (sizes == width)))
 
 
-def document_windows(batches: Batches, widths: list[int], key_filter: KeyFilter) -> Iterator[pa.RecordBatch]:
-    """The windows of all the widths that pass the filter."""
+def document_windows(batches: Batches, widths: dict[bool, list], key_filter: KeyFilter) -> Iterator[pa.RecordBatch]:
+    """The windows that pass the filter, of all the widths that are listed for each value of ``is_template``."""
     for batch, is_template, tokens in _readings(batches):
-        for width in widths:
+        for width in widths[is_template]:
             keys = tokens.window_keys(width)
             yield _window_rows(batch, is_template, tokens, width, keys, key_filter.passes(keys.values))
 
@@ -117,7 +133,6 @@ def _readings(batches: Batches) -> Iterator[tuple[pa.RecordBatch, bool, Tokens]]
 def _window_rows(
     batch: pa.RecordBatch, is_template: bool, tokens: Tokens, width: int, keys: Ragged, is_wanted: np.ndarray
 ) -> pa.RecordBatch:
-    """The wanted windows, but for those with more slots than fixed words, which would fit too many texts."""
     wanted = np.flatnonzero(is_wanted)
     owners = np.searchsorted(keys.bounds, wanted, side="right") - 1
     at = wanted - keys.bounds[owners]
@@ -133,5 +148,6 @@ def _window_rows(
         "start": tokens.starts[firsts] - text_starts,
         "end": tokens.ends[firsts + width - 1] - text_starts,
         "slots": slots.to_lists(),
+        "width": np.full(len(wanted), width),
     }
-    return pa.record_batch(columns).filter(2 * slots.sizes <= width)
+    return pa.record_batch(columns)

@@ -55,6 +55,21 @@ def test_a_match_tells_where_it_is_and_how_consistent(spark, benchmark):
     assert (found[1]["consistency"], found[2]["consistency"]) == (1, 6 / 10)
 
 
+def test_an_item_that_is_mostly_slots_is_matched_by_its_whole_template(spark):
+    car, sum_of = "{} car travels {} {} in {} {}. How many {} in {} {}?", "What is {} plus {} times {}?"
+    items = [(1, car.format("A", 60, "km", 2, "hours", "km", 5, "hours")), (2, sum_of.format(1, 2, 3))]
+    texts = [
+        car.format("A", 90, "miles", 3, "hours", "miles", 7, "hours"),
+        f"try this: {car.format('My', 90, 'miles', 3, 'days', 'miles', 7, 'days')} good luck",
+        sum_of.format(7, 8, 9),
+        car.format("A", 3, "miles", 3, "hours", "feet", 3, "days"),
+        car.format("A", 90, "miles", 3, "hours", "miles", "the", "end"),
+    ]
+    found = benchmark_matches(corpus(spark, list(enumerate(texts))), frame(spark, items, ITEMS))
+    expected = [(0, 1, 1.0, False), (1, 1, 1.0, False), (2, 2, 1.0, False)]
+    assert_same_rows(found.select("doc_id", "item_id", "coverage", "verbatim"), expected)
+
+
 def test_plain_words_match_as_all_windows_compared_would(cramped):
     random, stock = Random(0), prose(0, 150, "bdfgjqvwxz")
 
