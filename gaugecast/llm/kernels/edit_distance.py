@@ -15,13 +15,20 @@ _PAIRS_AT_ONCE = 1 << 19
 _LONG_LINE = 2000
 
 
-def earliest_matches(batches: Batches, max_edits: int) -> Iterator[pa.RecordBatch]:
-    """Within each tile of lines, sorted by tile and place, find each line's ``earlier`` match that comes first."""
+def earliest_matches(batches: Batches, min_chars: list[int]) -> Iterator[pa.RecordBatch]:
+    """Within each tile of lines, sorted by tile and place, find each line's ``earlier`` match that comes first.
+
+    Two lines may differ by one edit for each of the ascending lengths ``min_chars`` that the shorter one reaches.
+    """
     for lines in whole_groups(in_portions(batches, "line"), "tile"):
         characters = code_points(lines["line"])
         earliest = np.arange(len(lines))
-        for shorter, longer in _candidates(lines, characters, max_edits):
-            is_match = within_edits(characters, shorter, longer, max_edits)
+        for shorter, longer in _candidates(lines, characters, len(min_chars)):
+            allowed = np.searchsorted(min_chars, characters.sizes[shorter], side="right")
+            is_match = np.zeros(len(shorter), bool)
+            for edits in np.unique(allowed).tolist():
+                pairs = np.flatnonzero(allowed == edits)
+                is_match[pairs] = within_edits(characters, shorter[pairs], longer[pairs], edits)
             np.minimum.at(earliest, np.maximum(shorter, longer)[is_match], np.minimum(shorter, longer)[is_match])
         matched = np.flatnonzero(earliest < np.arange(len(lines)))
         places = lines["place"].combine_chunks()

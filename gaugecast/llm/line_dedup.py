@@ -44,23 +44,35 @@ def remove_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     )
 
 
-def repeated_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: int = 32, tile_lines: int = 2048) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame,
+    max_edits: int = 2,
+    min_fuzzy_chars: int | None = None,
+    tile_lines: int = 2048,
+    chars_per_edit: int = 12,
+) -> DataFrame:
     """The lines that are within ``max_edits`` characters of an earlier line, by ``doc_id`` and then ``line_no``.
 
-    Lines of fewer than ``min_fuzzy_chars`` characters only match exactly, and blank ones never. Returns ``doc_id,
-    line_no, earlier_doc_id, earlier_line_no, exact``, with lines counted from 0. An exact copy names the first of its
-    text, and any other line the first that is near enough. No task compares more than about ``tile_lines`` lines with
-    as many others; that setting does not change the result. Odd rows are read as in `remove_repeated_lines`.
+    Two lines may differ by one edit for every ``chars_per_edit`` characters of the shorter, since an edit makes another
+    line of one that is a word or two. If ``min_fuzzy_chars`` is given, all the edits are allowed from that length
+    instead, and none below it. Blank lines never match.
+
+    Returns ``doc_id, line_no, earlier_doc_id, earlier_line_no, exact``, with lines counted from 0. An exact copy names
+    the first of its text, and any other line the first that is near enough. No task compares more than about
+    ``tile_lines`` lines with as many others; that setting does not change the result. Odd rows are read as in
+    `remove_repeated_lines`.
     """
-    if not 0 <= max_edits <= MAX_EDITS:
-        raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}")
+    if not 0 <= max_edits <= MAX_EDITS or chars_per_edit < 0:
+        raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}, and chars_per_edit must not be negative")
+    by_length = [edits * chars_per_edit for edits in range(1, max_edits + 1)]
+    min_chars = by_length if min_fuzzy_chars is None else [min_fuzzy_chars] * max_edits
     with Scratch(docs.sparkSession) as scratch:
         texts = one_row_per_id(texts_of(docs)).where("doc_id IS NOT NULL")
         outlines = _lines(texts).selectExpr(
             "place",
             "xxhash64(line) AS print_a",
             "xxhash64(n, line) AS print_b",
-            f"IF(n >= {min_fuzzy_chars}, {_segment_keys('line', '0L', max_edits)}, NULL) AS keys",
+            f"IF(n >= {min(min_chars, default=0)}, {_segment_keys('line', '0L', max_edits)}, NULL) AS keys",
         )
         marked = with_group_facts(
             stage(outlines, "lines"), ["print_a", "print_b"], "n_rows > 1", "left", earlier="min(place)"
@@ -76,7 +88,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_chars: int = 3
         found = with_columns(lookup_join(texts, wanted, ["doc_id"]), lines=r"split(text, '\n')").selectExpr(
             "inline(transform(line_nos, no -> struct(struct(doc_id, no AS line_no) AS place, lines[no] AS line)))"
         )
-        matches = reduce(DataFrame.union, _near_matches(members.join(found, "place"), max_edits, tile_lines))
+        matches = reduce(DataFrame.union, _near_matches(members.join(found, "place"), min_chars, tile_lines))
         near = aggregate(matches, ["place"], earlier="min(earlier)", exact="false")
         columns = ["place.*", "earlier.doc_id AS earlier_doc_id", "earlier.line_no AS earlier_line_no", "exact"]
         return scratch.keep(copies.union(near).selectExpr(*columns), "repeated-lines")
@@ -113,10 +125,10 @@ def _segment_keys(text: str, scope: str, max_edits: int) -> str:
     return f"filter({every}, entry -> entry.at >= 0 AND entry.at + entry.size <= n)"
 
 
-def _near_matches(members: DataFrame, max_edits: int, tile_lines: int) -> Iterator[DataFrame]:
+def _near_matches(members: DataFrame, min_chars: list[int], tile_lines: int) -> Iterator[DataFrame]:
     """Verify the lines that meet under each key. Where both sides are crowds, what else they hold is joined anew."""
     is_crowded = f"least(n_left, n_right) > {tile_lines} AND size > 0"
-    verify = partial(earliest_matches, max_edits=max_edits)
+    verify, max_edits = partial(earliest_matches, min_chars=min_chars), len(min_chars)
     members = with_columns(members, scope="0L", rest=f"IF({is_crowded}, line, NULL)")
     while True:
         members, found = stage_and_measure(members, "members", crowds=f"count_if({is_crowded})")

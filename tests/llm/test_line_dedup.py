@@ -39,6 +39,21 @@ def test_the_join_finds_what_comparing_all_lines_finds(spark, max_edits):
     assert_same_rows(found, brute_force(in_documents(lines), max_edits, 6))
 
 
+def test_the_allowed_edits_follow_the_length_of_the_shorter_line(spark):
+    random = Random(0)
+    originals = [random.choices("abcé😀", k=length) for length in range(8, 34)]
+    lines = ["All rights reserved.", "All rights reserved", "All right reserved!", "Chapter 1", "Chapter 2"]
+    lines += {"".join(edited(random.choice(originals), random.randint(0, 3), random, "abé")): 0 for _ in range(300)}
+
+    def is_near(one: str, other: str) -> bool:
+        return edit_distance(one, other, min(2, len(one) // 12, len(other) // 12)) is not None
+
+    firsts = [next(at for at, other in enumerate(lines) if is_near(line, other)) for line in lines]
+    assert firsts[:5] == [0, 0, 2, 3, 4]
+    found = repeated_lines(corpus(spark, list(enumerate(lines)))).select("doc_id", "earlier_doc_id")
+    assert_same_rows(found, [(at, first) for at, first in enumerate(firsts) if first < at])
+
+
 def test_crowded_segments_are_joined_again_on_what_is_left(cramped):
     random = Random(0)
     lines = [f"Page {random.randrange(10 ** random.randint(1, 5))} of a made-up report on nothing" for _ in range(150)]
