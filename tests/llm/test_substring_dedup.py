@@ -2,6 +2,7 @@ from random import Random
 
 import pytest
 
+from gaugecast.llm import substring_dedup
 from gaugecast.llm.substring_dedup import remove_repeated_passages, repeated_passages
 from tests.llm.support import by_id, corpus, edited, levenshtein, prose, words_of
 from tests.support import dicts
@@ -89,3 +90,28 @@ def test_an_edited_passage_is_found_although_its_parts_come_first_elsewhere(cram
     docs = corpus(cramped, [(doc_id, " ".join(words)) for doc_id, words in texts.items()])
     found = sorted(tuple(row.values()) for row in dicts(repeated_passages(docs, tile_places=8)))
     assert found == [(4, 3, 0, 52, 9, 61, 1), (51, 50, 0, 70, 0, 70, 2)]
+
+
+def test_short_seeds_inside_copies_are_not_stored_and_contexts_take_turns(spark, monkeypatch):
+    originals = [prose(number, 50) for number in range(20)]
+    texts = [*originals, *(replaced(words, [*range(4, 45, 5), 48]) for words in originals), *[prose(99, 3000)] * 2]
+    stage, in_tiles, stored, turns = substring_dedup.stage, substring_dedup.in_tiles, [], []
+
+    def counting_stage(rows, label):
+        staged = stage(rows, label)
+        if "before" in staged.columns:
+            stored.append(staged.count())
+        return staged
+
+    def counting_tiles(members, *arguments):
+        turns.append(members.count())
+        return in_tiles(members, *arguments)
+
+    monkeypatch.setattr(substring_dedup, "stage", counting_stage)
+    monkeypatch.setattr(substring_dedup, "in_tiles", counting_tiles)
+    monkeypatch.setattr(substring_dedup, "_MIN_TURN_BYTES", 1)
+    found = dicts(repeated_passages(corpus(spark, list(enumerate(map(" ".join, texts))))))
+    expected = [*((20 + number, number, 0, 50, 0, 50, 10) for number in range(20)), (41, 40, 0, 3000, 0, 3000, 0)]
+    assert sorted(tuple(row.values()) for row in found) == expected
+    assert 0 < sum(stored) < 1000
+    assert max(turns) < 0.7 * sum(turns)
