@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from gaugecast.frames import aggregate, window, with_columns
 from gaugecast.functions.aggregates import list_by
-from gaugecast.operators.joins import MAX_HEAVY_KEYS, heavy_keys, key_hash, lookup_join
-from gaugecast.session import rows_per_task, shuffle_partitions
+from gaugecast.operators.joins import MAX_HEAVY_KEYS, heavy_keys, heavy_keys_and_total, key_hash, lookup_join
+from gaugecast.session import rows_per_sort, rows_per_task, shuffle_partitions, sorting_tasks
 from gaugecast.workspace import stage
 
 Step = Callable[[DataFrame], DataFrame]
@@ -117,21 +117,32 @@ def order_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str], red
     Without keys all rows form one sequence. ``reduce`` may first merge rows within a series, for instance those of
     equal time; for short series it then needs no shuffle of its own.
 
-    Windows spill to disk, so a series counts as long only if it would also add half again to an average task.
+    The number of tasks follows the number of rows. Windows spill to disk, so a series counts as long only if it would
+    also add half again to an average task.
     """
     spark = rows.sparkSession
     limit = rows_per_task(spark)
-    short, long = separate_long(rows, keys, limit, share=0.5 / shuffle_partitions(spark))
+    short, long, n_short, n_long = None, rows, 0, 0
+    if keys:
+        sizes, n_rows = heavy_keys_and_total(rows, keys, limit)
+        average = min(n_rows / shuffle_partitions(spark), rows_per_sort(spark))
+        heavy = {hashed: n for hashed, n in sizes.items() if n > average / 2}
+        short, long = _separate(rows, keys, heavy)
+        n_long = n_rows if short is None else sum(heavy.values())
+        n_short = n_rows - n_long
+    if n_tasks := sorting_tasks(spark, n_short):
+        short = short.repartition(n_tasks, *keys)
+    elif reduce:
+        short = apply_to_part(short, lambda part: part.repartition(*keys))
     if reduce:
-        short = apply_to_part(short, lambda part: reduce(part.repartition(*keys)))
-        long = apply_to_part(long, reduce)
+        short, long = apply_to_part(short, reduce), apply_to_part(long, reduce)
 
     over = f"{window(keys)} ORDER BY {', '.join(f'{column} NULLS LAST' for column in order)}"
     numbers = {"pos": f"row_number() OVER ({over}) - 1L", "n": f"count(*) OVER ({over} {_WHOLE_SERIES})"}
     return Series(
         keys=tuple(keys),
         short=apply_to_part(short, lambda part: with_columns(part, **numbers)),
-        long=apply_to_part(long, lambda part: number_by_sorting(part, keys, order)),
+        long=apply_to_part(long, lambda part: number_by_sorting(part, keys, order, sorting_tasks(spark, n_long))),
         short_window=over,
         stretch_rows=max(1, limit // 8),
     )
@@ -141,8 +152,11 @@ def separate_long(
     rows: DataFrame, keys: Sequence[str], limit: int, share: float = 0, weight: str = "1"
 ) -> tuple[DataFrame | None, DataFrame | None]:
     """The rows of series that are known not to be `heavy_keys`, and the rest. An empty side is None."""
-    heavy = heavy_keys(rows, keys, limit, share, weight) if keys else None
-    if heavy is None or len(heavy) >= MAX_HEAVY_KEYS:
+    return _separate(rows, keys, heavy_keys(rows, keys, limit, share, weight)) if keys else (None, rows)
+
+
+def _separate(rows: DataFrame, keys: Sequence[str], heavy: dict[int, int]) -> tuple[DataFrame | None, DataFrame | None]:
+    if len(heavy) >= MAX_HEAVY_KEYS:
         return None, rows
     if not heavy:
         return rows, None
@@ -150,15 +164,17 @@ def separate_long(
     return rows.where(f"NOT {is_long}"), rows.where(is_long)
 
 
-def number_by_sorting(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def number_by_sorting(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_tasks: int | None = None
+) -> DataFrame:
     """Add ``pos`` and ``n`` without bringing any series together in one task.
 
     The rows are sorted into ranges and numbered within each. That is written down, because Spark draws the ranges
     from a sample. The size of each range, one number per shuffle partition, then gives every row its overall place.
     """
     sort = _sort_order(keys, order)
-    counted = with_columns(_in_ranges(rows, sort).sortWithinPartitions(*sort).drop("_source"), _row=_ROW_IN_PARTITION)
-    numbered = stage(counted, "sorted")
+    in_order = _in_ranges(rows, sort, n_tasks).sortWithinPartitions(*sort).drop("_source")
+    numbered = stage(with_columns(in_order, _row=_ROW_IN_PARTITION), "sorted")
 
     sizes = dict(numbered.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
@@ -209,6 +225,7 @@ def _sort_order(keys: Sequence[str], order: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(column) for column in (*keys, *order, "_source")]
 
 
-def _in_ranges(rows: DataFrame, sort: Sequence[Column]) -> DataFrame:
-    dealt = with_columns(rows, _source="spark_partition_id()").repartitionByRange(*sort)
+def _in_ranges(rows: DataFrame, sort: Sequence[Column], n_tasks: int | None = None) -> DataFrame:
+    marked = with_columns(rows, _source="spark_partition_id()")
+    dealt = marked.repartitionByRange(n_tasks, *sort) if n_tasks else marked.repartitionByRange(*sort)
     return with_columns(dealt, _range="spark_partition_id()")

@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from gaugecast import metrics
-from gaugecast.session import ROWS_PER_SORT
+from gaugecast.operators import diagnostics
+from gaugecast.session import ROWS_PER_SORT, ROWS_PER_TASK
 from gaugecast.sources.extracts import sample_rows, sample_table
 from tests.support import assert_same_rows, settings
 
@@ -31,3 +32,31 @@ def test_a_writing_task_gets_a_bounded_share_of_the_samples(spark, tmp_path):
     assert max(loads.values()) < 2 * SORTED_ROWS
     expected = [(ms // 20, "large" if ms < 22_000 else None, ms) for ms in range(24_000)]
     assert_same_rows(table.read().select("id", "metric", "ts_ms"), expected)
+
+
+def counters(spark, n_series: int, length: int = 20):
+    """Counters that gain 1 every ten seconds, and miss their sixth report."""
+    tick = f"(id div {n_series} + int(id div {n_series} >= 5))"
+    # Spark would fold plain constants out of the keys, which it cannot do with the labels of a table.
+    texts = {"pod": "pod", "name": "name", "metric": metrics.CPU_USER}
+    labels = (f"IF(id >= 0, '{text}', NULL) AS {label}" for label, text in texts.items())
+    points = f"timestamp_seconds(10 * {tick}) AS ts", f"double({tick}) AS value"
+    return spark.range(n_series * length).selectExpr(f"id % {n_series} AS series_id", *labels, *points)
+
+
+def largest_load(rows, weight: str) -> int:
+    loads = rows.selectExpr("spark_partition_id() AS task", f"{weight} AS weight").groupBy("task").sum("weight")
+    return max(load for _, load in loads.collect())
+
+
+def test_more_series_are_profiled_by_more_tasks(spark):
+    profiles = diagnostics.readiness(counters(spark, 1200), ["series_id"])
+    assert largest_load(profiles, "n_rows") < 2 * SORTED_ROWS
+    assert_same_rows(profiles.select("series_id", "n_times", "median_step"), [(k, 20, 10.0) for k in range(1200)])
+
+
+def test_a_series_beyond_one_sort_is_divided_however_small_its_share(spark):
+    with settings(spark, {ROWS_PER_TASK: 800}):
+        profiles = diagnostics.readiness(counters(spark, 20, 1200), ["series_id"])
+    assert sum("/sorted-" in path for path in profiles.inputFiles()) == 24
+    assert_same_rows(profiles.select("series_id", "n_times", "median_step"), [(k, 1200, 10.0) for k in range(20)])
