@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gaugecast import metrics
-from gaugecast.operators import diagnostics
+from gaugecast.operators import diagnostics, usage
 from gaugecast.session import ROWS_PER_SORT, ROWS_PER_TASK
 from gaugecast.sources.extracts import sample_rows, sample_table
 from tests.support import assert_same_rows, settings
@@ -60,3 +60,9 @@ def test_a_series_beyond_one_sort_is_divided_however_small_its_share(spark):
         profiles = diagnostics.readiness(counters(spark, 20, 1200), ["series_id"])
     assert sum("/sorted-" in path for path in profiles.inputFiles()) == 24
     assert_same_rows(profiles.select("series_id", "n_times", "median_step"), [(k, 1200, 10.0) for k in range(20)])
+
+
+def test_more_counters_are_sorted_by_more_tasks(spark):
+    samples = counters(spark, 1200)
+    assert largest_load(usage.counter_gains(samples, ["series_id", "pod", "name", "metric"]), "1") < 2 * SORTED_ROWS
+    assert_same_rows(usage.daily_cpu_modes(samples).select("user_seconds", "system_seconds"), [(24_000.0, None)])
