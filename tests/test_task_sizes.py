@@ -66,3 +66,9 @@ def test_more_counters_are_sorted_by_more_tasks(spark):
     samples = counters(spark, 1200)
     assert largest_load(usage.counter_gains(samples, ["series_id", "pod", "name", "metric"]), "1") < 2 * SORTED_ROWS
     assert_same_rows(usage.daily_cpu_modes(samples).select("user_seconds", "system_seconds"), [(24_000.0, None)])
+
+
+def test_the_gaps_of_more_series_are_found_by_more_tasks(spark):
+    gaps = diagnostics.gaps(counters(spark, 1200), ["series_id"])
+    assert largest_load(gaps, "20") < 2 * SORTED_ROWS
+    assert_same_rows(gaps.select("series_id", "gap_seconds", "usual_step"), [(k, 20.0, 10.0) for k in range(1200)])
