@@ -24,30 +24,33 @@ def daily_traces(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     trace = [*keys, "day"]
 
-    def in_one_task(pieces: DataFrame) -> DataFrame:
-        is_usable = f"point.timestamps IS NOT NULL AND {finite('point.sample_values')}"
-        kept = f"filter(arrays_zip(timestamps, sample_values), point -> {is_usable})"
-        usable = with_costly_column(pieces, "kept", kept)
-        packed = "collect_list(struct(kept.timestamps AS ms, kept.sample_values AS value))"
-        days = aggregate(usable.where("size(kept) > 0"), trace, pieces=packed)
-        point = f"struct({whole_second('ms')} AS ts, value AS value)"
-        points = f"zip_with(flatten(pieces.ms), flatten(pieces.value), (ms, value) -> {point})"
-        return with_costly_column(days, "items", f"sort_array({points})").drop("pieces")
-
     def in_many_tasks(pieces: DataFrame) -> DataFrame:
         return list_by_sorting(_points(pieces), trace, _POINT)
 
-    limit = rows_per_task(chunks.sparkSession)
-    light, heavy = separate_long(_by_day(chunks, keys), trace, limit, weight="size(timestamps)")
-    traces = union_parts(apply_to_part(light, in_one_task), apply_to_part(heavy, in_many_tasks))
+    light, heavy = _light_and_heavy(chunks, keys)
+    traces = union_parts(light, apply_to_part(heavy, in_many_tasks))
     counts = "bigint(size(items)) AS n", "bigint(size(array_distinct(items.ts))) AS n_seconds"
     return traces.selectExpr(*trace, *counts, *_ARRAYS)
 
 
 def trace_parts(chunks: DataFrame, keys: Sequence[str], part_size: int) -> DataFrame:
-    """The arrays of `daily_traces`, cut into numbered parts of at most so many points."""
-    parts = list_in_parts(_points(_by_day(chunks, keys)), [*keys, "day"], _POINT, part_size)
-    return parts.selectExpr(*keys, "day", "part", *_ARRAYS)
+    """The arrays of `daily_traces`, cut into numbered parts of at most so many points.
+
+    Only a heavy trace is unpacked into a row per point. The others are shuffled packed, and cut once they are sorted.
+    """
+    trace = [*keys, "day"]
+
+    def sliced(traces: DataFrame) -> DataFrame:
+        numbers = f"sequence(0L, (size(items) - 1) div {part_size})"
+        part = f"struct(part, slice(items, int(part * {part_size} + 1), int(least({part_size}, size(items)))))"
+        return traces.selectExpr(*trace, f"inline(transform({numbers}, part -> {part})) AS (part, items)")
+
+    def in_many_tasks(pieces: DataFrame) -> DataFrame:
+        return list_in_parts(_points(pieces), trace, _POINT, part_size)
+
+    light, heavy = _light_and_heavy(chunks, keys)
+    parts = union_parts(apply_to_part(light, sliced), apply_to_part(heavy, in_many_tasks))
+    return parts.selectExpr(*trace, "part", *_ARRAYS)
 
 
 def reporting_pods(chunks: DataFrame) -> DataFrame:
@@ -63,6 +66,25 @@ def reporting_pods(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _light_and_heavy(chunks: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, DataFrame | None]:
+    """The sorted ``items`` of each trace that one task can take, and the packed pieces of the others."""
+    trace = [*keys, "day"]
+
+    def in_one_task(pieces: DataFrame) -> DataFrame:
+        is_usable = f"point.timestamps IS NOT NULL AND {finite('point.sample_values')}"
+        kept = f"filter(arrays_zip(timestamps, sample_values), point -> {is_usable})"
+        usable = with_costly_column(pieces, "kept", kept)
+        packed = "collect_list(struct(kept.timestamps AS ms, kept.sample_values AS value))"
+        days = aggregate(usable.where("size(kept) > 0"), trace, pieces=packed)
+        point = f"struct({whole_second('ms')} AS ts, value AS value)"
+        points = f"zip_with(flatten(pieces.ms), flatten(pieces.value), (ms, value) -> {point})"
+        return with_costly_column(days, "items", f"sort_array({points})").drop("pieces")
+
+    limit = rows_per_task(chunks.sparkSession)
+    light, heavy = separate_long(_by_day(chunks, keys), trace, limit, weight="size(timestamps)")
+    return apply_to_part(light, in_one_task), heavy
+
+
 def _by_day(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
     return cut_at_midnight(chunks.select(*keys, "timestamps", "sample_values"))
 

@@ -6,10 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from gaugecast import metrics
-from gaugecast.operators import diagnostics, usage
+from gaugecast.operators import diagnostics, traces, usage
 from gaugecast.session import ROWS_PER_SORT, ROWS_PER_TASK
 from gaugecast.sources.extracts import sample_rows, sample_table
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, frame, physical_plan, settings
 
 SORTED_ROWS = 1000
 
@@ -72,3 +72,15 @@ def test_the_gaps_of_more_series_are_found_by_more_tasks(spark):
     gaps = diagnostics.gaps(counters(spark, 1200), ["series_id"])
     assert largest_load(gaps, "20") < 2 * SORTED_ROWS
     assert_same_rows(gaps.select("series_id", "gap_seconds", "usual_step"), [(k, 20.0, 10.0) for k in range(1200)])
+
+
+def test_only_heavy_traces_are_unpacked_to_be_cut_into_parts(spark):
+    sizes = {None: 7, "short": 3}
+    rows = [(key, [1000 * k, None, 0], [float(k), 1.0, None]) for key, n in sizes.items() for k in reversed(range(n))]
+    chunks = frame(spark, rows, "cgroup string, timestamps array<long>, sample_values array<double>")
+    expected = [(None, 0, [0.0, 1.0, 2.0]), (None, 1, [3.0, 4.0, 5.0]), (None, 2, [6.0]), ("short", 0, [0.0, 1.0, 2.0])]
+    for limit, any_heavy in ((100, False), (10, True)):
+        with settings(spark, {ROWS_PER_TASK: limit}):
+            parts = traces.trace_parts(chunks, ["cgroup"], 3)
+        assert ("Window" in physical_plan(parts)) == any_heavy
+        assert_same_rows(parts.select("cgroup", "part", "sample_values"), expected)
