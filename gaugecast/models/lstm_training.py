@@ -6,11 +6,10 @@ of that to fill a cluster with, so it is trained on many shards at once and aver
 Neither result depends on the size or the number of tasks.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
-from math import isqrt
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from gaugecast.frames import aggregate, with_columns
 from gaugecast.functions.aggregates import list_by
 from gaugecast.functions.values import scaling_span
 from gaugecast.models.kernels import batches, network, relay
-from gaugecast.models.segments import OVERLAP, Segments, average_vectors, held
+from gaugecast.models.segments import OVERLAP, Segments, held
 from gaugecast.models.workload import Variants
 from gaugecast.operators.joins import join_on, key_hash
 from gaugecast.operators.preparation import FOLDS, LOOK_BACK, SplitRule, fold_start
@@ -122,30 +121,58 @@ class Training:
             return scratch.keep(self._outcome(snapshots, shards), "networks")
 
     def _in_waves(self) -> DataFrame:
-        """The more data there is, the more waves an epoch has and the wider they are. Optimizers are averaged too."""
+        """The more data there is, the more waves an epoch has and the wider they are. Optimizers are averaged too.
+
+        The shards are dealt once, into a file per wave and core, so a wave reads only its own. Between waves the driver
+        holds the states of the networks, whose size does not depend on the data.
+        """
         pieces, lot = self._pieces(PIECE_WINDOWS), key_hash([*self.segments.keys, "number"])
+        spark, cores = pieces.sparkSession, pieces.sparkSession.sparkContext.defaultParallelism
         (n_windows,) = pieces.selectExpr("nvl(sum(n_own), 0)").first()
         n_shards = max(1, n_windows // SHARD_WINDOWS)
-        waves = list(pairwise(n_shards * wave // isqrt(n_shards) for wave in range(isqrt(n_shards) + 1)))
-        with Scratch(pieces.sparkSession) as scratch:
-            mixed = aggregate(pieces, [*self._keys, f"pmod({lot}, {n_shards}) AS shard"], pieces=list_by(lot, "piece"))
-            shards = stage(mixed.sortWithinPartitions("shard"), "shards")
-            history = [with_columns(self._networks(pieces), state=_NO_VALUES)]
+        n_waves = isqrt(n_shards)
+        with Scratch(spark) as scratch:
+            dealt = with_columns(pieces, shard=f"int(pmod({lot}, {n_shards}))")
+            dealt = with_columns(dealt, wave=f"((shard + 1L) * {n_waves} - 1) div {n_shards}")
+            n_rounds = max(1, self.segments.workload.n_tasks // cores)
+            dealt = with_columns(dealt, task=f"int(wave % {n_rounds} * {cores} + shard % {cores})")
+            dealt = dealt.repartitionById(n_rounds * cores, "task")
+            mixed = aggregate(dealt, [*self._keys, "task", "wave", "shard"], pieces=list_by(lot, "piece"))
+            shards = stage(mixed.drop("task").sortWithinPartitions("wave", "shard"), "shards", ["wave"])
+
+            networks = self._networks(pieces).select(*self._identity).toArrow().combine_chunks()
+            if self.variants:
+                networks = networks.sort_by([("units", "descending"), ("grid_pos", "ascending"), ("fold", "ascending")])
+            waves = self._waves(shards, networks, n_waves) if len(networks) else []
+            history = [[np.empty(0, np.float32)] * len(networks)]
             for epoch in range(self.setup.epochs):
-                history.append(reduce(partial(self._after_wave, shards, epoch), waves, history[-1]))
-            dated = (with_columns(states, epoch=str(epoch)) for epoch, states in enumerate(history))
-            weights = "slice(state, 1, size(state) div 3)"
-            snapshots = with_columns(reduce(DataFrame.unionByName, dated), n_shards=f"{n_shards}L", weights=weights)
-            return scratch.keep(self._outcome(snapshots.drop("state"), shards), "networks")
-
-    def _after_wave(self, shards: DataFrame, epoch: int, states: DataFrame, wave: tuple[int, int]) -> DataFrame:
-        first, end = wave
-        work = shards.where(f"shard >= {first} AND shard < {end}")
-        counted = with_columns(states, width=str(end - first))
-        jobs = self.segments.workload.spread_with(work, self._keys, f"shard - {first}", counted, "width")
-        trained = jobs.withColumn("fit", self._learn(range(epoch, epoch + 2), "state", keep="states"))
-        averages = average_vectors(trained, self._identity, "fit.kept", "greatest(fit.n_learned, 1)")
-        return stage(averages.selectExpr(*self._identity, "CAST(average AS array<float>) AS state"), "states")
+                history.append(reduce(partial(_after_wave, self.setup, epoch), waves, history[-1]))
+
+            weights = [[state[: len(state) // 3] for state in states] for states in zip(*history, strict=True)]
+            trained = networks.append_column("history", pa.array(weights, pa.list_(pa.list_(pa.float32()))))
+            dated = f"{n_shards}L AS n_shards", "posexplode(history) AS (epoch, weights)"
+            snapshots = spark.createDataFrame(trained).selectExpr(*self._identity, *dated)
+            return scratch.keep(self._outcome(snapshots, shards), "networks")
+
+    def _waves(self, shards: DataFrame, networks: pa.Table, n_waves: int) -> list[DataFrame]:
+        """For each wave, a row per shard and ``network`` with the runs that it has ``learned`` afterwards.
+
+        A single network needs no shuffle. Of a grid, a task takes many shards for the folds of one candidate.
+        """
+        names = ["units", "optimizer", *(["fold"] if self.variants else [])]
+        rows = (row | {"network": number} for number, row in enumerate(networks.select(names).to_pylist()))
+        fields = (", ".join(f"{value!r} AS {name}" for name, value in row.items()) for row in rows)
+        own = f"array({', '.join(f'struct({entry})' for entry in fields)})"
+        waves = [shards.where(f"wave = {wave}") for wave in range(n_waves)]
+        if self.variants:
+            n_candidates, cores = len(networks) // FOLDS, shards.sparkSession.sparkContext.defaultParallelism
+            n_lanes = min(n_waves, ceil(2 * cores / n_candidates))
+            task = F.expr(f"candidate * {n_lanes} + shard % {n_lanes}")
+            copies = (with_columns(wave, candidate=f"explode(sequence(0, {n_candidates - 1}))") for wave in waves)
+            waves = [wave.repartitionById(n_candidates * n_lanes, task) for wave in copies]
+            own = f"slice({own}, candidate * {FOLDS} + 1, {FOLDS})"
+        columns = "network", "units", "optimizer", f"{self._runs()[0]} AS learned", f"{_NO_RUNS} AS scored"
+        return [wave.selectExpr("pieces", f"inline({own})").selectExpr(*columns) for wave in waves]
 
     @property
     def _keys(self) -> list[str]:
@@ -274,6 +301,27 @@ def _trainer(setup: Setup, epochs: range, keep: str, score_at: Sequence[int]) ->
     return train_lstm.asNondeterministic()
 
 
+def _after_wave(setup: Setup, epoch: int, states: list[np.ndarray], wave: DataFrame) -> list[np.ndarray]:
+    """Each network's mean state after a wave's shards, weighted by their windows. A task sends back only its sums."""
+    train = _trainer(setup, range(epoch, epoch + 2), "states", ()).func
+
+    def add_up(work: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in work:
+            numbers = batch["network"].tolist()
+            given = pa.array([states[number] for number in numbers], pa.list_(pa.float32()))
+            fit = train(batch["learned"], batch["scored"], given, batch["units"], batch["optimizer"])
+            ends, counts = batches.split_lists(fit.field("kept")), fit.field("n_learned").tolist()
+            for number, state, count in zip(numbers, ends, counts, strict=True):
+                sums[number] = sums.get(number, 0) + max(count, 1) * np.append(state.astype(float), 1)
+        yield pa.record_batch({"network": pa.array([*sums], pa.int32()), "total": batches.join_lists([*sums.values()])})
+
+    parts, totals = wave.mapInArrow(add_up, "network int, total array<double>").toArrow(), [0] * len(states)
+    for number, total in zip(parts["network"].to_pylist(), parts["total"].to_numpy(), strict=True):
+        totals[number] = totals[number] + total
+    return [(total[:-1] / total[-1]).astype(np.float32) for total in totals]
+
+
 def _run_leg(setup: Setup) -> Column:
     """Each network's ``progress`` after the ``parts`` of one more leg. One that has none in it stays as it is."""
     look_back, horizon, seed, rate = setup.look_back, setup.horizon, setup.seed, setup.learning_rate

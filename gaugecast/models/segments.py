@@ -178,10 +178,3 @@ def sum_vectors(rows: DataFrame, keys: Sequence[str], vector: str) -> DataFrame:
     """Per group, the element-wise ``total`` of equally long arrays, summed before the shuffle."""
     items = rows.selectExpr(*keys, f"posexplode({vector}) AS (place, item)")
     return aggregate(aggregate(items, [*keys, "place"], item="sum(item)"), keys, total=list_by("place", "item"))
-
-
-def average_vectors(rows: DataFrame, keys: Sequence[str], vector: str, weight: str) -> DataFrame:
-    """Per group, the weighted element-wise ``average`` of equally long arrays."""
-    items = with_columns(rows.selectExpr("*", f"posexplode({vector}) AS (place, item)"), weight=weight)
-    means = aggregate(items, [*keys, "place"], item="try_divide(sum(double(item) * weight), sum(weight))")
-    return aggregate(means, keys, average=list_by("place", "item"))

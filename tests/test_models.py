@@ -207,3 +207,19 @@ def test_impossible_settings_are_refused(whole):
         lstm.fit(whole, ADDITIVE, (50, "adam"))
     with pytest.raises(ValueError):
         Setup(look_back=0)
+
+
+def jobs_of(spark, name: str, action) -> int:
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+
+def test_a_wave_of_a_shared_network_is_a_single_job(spark, whole):
+    fit = partial(lstm.fit_shared, whole, ADDITIVE, (4, "Adam"))
+    few, many = (jobs_of(spark, f"waves-{epochs}", partial(fit, Setup(epochs=epochs))) for epochs in (1, 4))
+    assert many - few == 3
