@@ -147,8 +147,13 @@ def gradient(weights: np.ndarray, batch: Batch) -> np.ndarray:
     shares = batch.used / batch.used.sum(axis=1, keepdims=True, dtype=output.dtype)
     d_output = (output - batch.y.mT) * shares[:, None] * (2 / horizon)
     d_hidden = dense.mT * d_output if horizon == 1 else dense.mT @ d_output
-    d_admitted = d_hidden * (emit - hidden * memory) * admit
-    d_gates = d_admitted * cell * (1 - admit), d_admitted * (1 - cell * cell), d_hidden * hidden * (1 - emit)
+    # Each array is overwritten at its last use, since a new one costs about as much as the arithmetic on it.
+    d_admitted = np.subtract(emit, np.multiply(hidden, memory, out=memory), out=memory)
+    d_admitted *= d_hidden
+    d_admitted *= admit
+    d_emit = _times_complement(np.multiply(d_hidden, hidden, out=d_hidden), emit)
+    d_admit = _times_complement(np.multiply(d_admitted, cell, out=d_hidden), admit)
+    d_gates = d_admit, _times_complement(d_admitted, np.square(cell, out=cell)), d_emit
     parts = *(d_gate @ batch.x for d_gate in d_gates), d_output @ hidden.mT, d_output.sum(axis=2)
     return np.concatenate([part.reshape(len(part), -1) for part in parts], axis=1)
 
@@ -191,12 +196,20 @@ def _layers(weights: np.ndarray, batch: Batch) -> tuple[np.ndarray, np.ndarray,
 def _forward(layers: tuple[np.ndarray, np.ndarray, np.ndarray], x: np.ndarray) -> tuple[np.ndarray, ...]:
     """The output, the three gates, the squashed memory and the hidden state, each with one column per window."""
     gates, dense, bias = layers
-    admit, cell, emit = _logistic(gates[:, 0] @ x.mT), np.tanh(gates[:, 1] @ x.mT), _logistic(gates[:, 2] @ x.mT)
-    memory = np.tanh(admit * cell)
-    hidden = emit * memory
+    admit, cell, emit = _logistic(gates[:, 0] @ x.mT), gates[:, 1] @ x.mT, _logistic(gates[:, 2] @ x.mT)
+    memory = admit * np.tanh(cell, out=cell)
+    hidden = emit * np.tanh(memory, out=memory)
     return dense @ hidden + bias, admit, cell, emit, memory, hidden
 
 
 def _logistic(a: np.ndarray) -> np.ndarray:
+    """The argument is overwritten."""
     with np.errstate(over="ignore"):
-        return 1 / (1 + np.exp(-a))
+        np.exp(np.negative(a, out=a), out=a)
+    a += 1
+    return np.divide(1, a, out=a)
+
+
+def _times_complement(factor: np.ndarray, a: np.ndarray) -> np.ndarray:
+    """``factor * (1 - a)``, written over ``a``."""
+    return np.multiply(factor, np.subtract(1, a, out=a), out=a)
