@@ -32,6 +32,9 @@ _CARRY = {
     "max": "greatest(_earlier, _local)",
 }
 
+# About the room that a sample without labels takes in a sort or an aggregation.
+_SAMPLE_BYTES = 64
+
 # The lower 33 bits of this id count the rows of a partition.
 _ROW_IN_PARTITION = f"monotonically_increasing_id() % {1 << 33}"
 
@@ -117,20 +120,22 @@ def order_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str], red
     Without keys all rows form one sequence. ``reduce`` may first merge rows within a series, for instance those of
     equal time; for short series it then needs no shuffle of its own.
 
-    The number of tasks follows the number of rows. Windows spill to disk, so a series counts as long only if it would
-    also add half again to an average task.
+    The number of tasks follows the number of rows and the length of their keys, which every row carries. Windows spill
+    to disk, so a series counts as long only if it would also add half again to an average task.
     """
     spark = rows.sparkSession
     limit = rows_per_task(spark)
-    short, long, n_short, n_long = None, rows, 0, 0
+    short, long, short_load, long_load = None, rows, 0, 0
     if keys:
-        sizes, n_rows = heavy_keys_and_total(rows, keys, limit)
-        average = min(n_rows / shuffle_partitions(spark), rows_per_sort(spark))
+        sizes, n_rows, key_bytes = heavy_keys_and_total(rows, keys, limit)
+        weight = 1 + key_bytes / _SAMPLE_BYTES
+        average = min(n_rows / shuffle_partitions(spark), rows_per_sort(spark) / weight)
         heavy = {hashed: n for hashed, n in sizes.items() if n > average / 2}
         short, long = _separate(rows, keys, heavy)
         n_long = n_rows if short is None else sum(heavy.values())
-        n_short = n_rows - n_long
-    if n_tasks := sorting_tasks(spark, n_short):
+        short_load, long_load = round(weight * (n_rows - n_long)), round(weight * n_long)
+    long_tasks = sorting_tasks(spark, long_load)
+    if n_tasks := sorting_tasks(spark, short_load):
         short = short.repartition(n_tasks, *keys)
     elif reduce:
         short = apply_to_part(short, lambda part: part.repartition(*keys))
@@ -142,7 +147,7 @@ def order_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str], red
     return Series(
         keys=tuple(keys),
         short=apply_to_part(short, lambda part: with_columns(part, **numbers)),
-        long=apply_to_part(long, lambda part: number_by_sorting(part, keys, order, sorting_tasks(spark, n_long))),
+        long=apply_to_part(long, lambda part: number_by_sorting(part, keys, order, long_tasks)),
         short_window=over,
         stretch_rows=max(1, limit // 8),
     )

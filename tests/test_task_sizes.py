@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gaugecast import metrics
+from gaugecast.frames import with_columns
 from gaugecast.operators import diagnostics, traces, usage
 from gaugecast.session import ROWS_PER_SORT, ROWS_PER_TASK
 from gaugecast.sources.extracts import sample_rows, sample_table
@@ -68,6 +69,12 @@ def test_more_counters_are_sorted_by_more_tasks(spark):
     assert_same_rows(usage.daily_cpu_modes(samples).select("user_seconds", "system_seconds"), [(24_000.0, None)])
 
 
+def test_counters_with_longer_labels_are_sorted_by_more_tasks(spark):
+    samples = with_columns(counters(spark, 400), name="repeat(name, 100)")
+    assert largest_load(usage.counter_gains(samples, ["series_id", "pod", "name", "metric"]), "1") < SORTED_ROWS / 2
+    assert_same_rows(usage.daily_cpu_modes(samples).select("user_seconds", "system_seconds"), [(8000.0, None)])
+
+
 def test_the_gaps_of_more_series_are_found_by_more_tasks(spark):
     gaps = diagnostics.gaps(counters(spark, 1200), ["series_id"])
     assert largest_load(gaps, "20") < 2 * SORTED_ROWS
