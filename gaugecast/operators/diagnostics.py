@@ -34,8 +34,11 @@ def readiness(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def gaps(samples: DataFrame, keys: Sequence[str], tolerance: float = 1.5) -> DataFrame:
-    """The steps between distinct sample times that exceed the series' median step by the factor ``tolerance``."""
-    steps = _with_steps(order_series(samples.select(*keys, "ts"), keys, ["ts"], lambda rows: rows.distinct()))
+    """The steps between distinct sample times that exceed the series' median step by the factor ``tolerance``.
+
+    Repeats of a time are neighbours once sorted, and their steps of zero are blanked. So no task keeps a set of times.
+    """
+    steps = _with_steps(order_series(samples.select(*keys, "ts"), keys, ["ts"])).with_columns(step="nullif(step, 0D)")
     long_steps = steps.with_totals(usual_step="percentile(step, 0.5D)").rows.where(f"step > {tolerance}D * usual_step")
     return long_steps.selectExpr(*keys, "ts_before AS gap_start", "ts AS gap_end", "step AS gap_seconds", "usual_step")
 
@@ -44,10 +47,10 @@ def resample(observations: DataFrame, keys: Sequence[str], seconds: int) -> Data
     """The mean ``y`` on a regular grid. An empty bucket has ``n`` 0 and repeats the last bucket with samples."""
 
     def per_bucket(rows: DataFrame) -> DataFrame:
-        bucket = f"{floor_div('unix_seconds(ts)', seconds)} AS bucket"
-        return aggregate(rows, [*keys, bucket], size="count(*)", y="avg(y)")
+        return aggregate(rows, [*keys, "bucket"], size="count(*)", y="avg(y)")
 
-    filled = order_series(observations, keys, ["bucket"], per_bucket).with_lags(following=("bucket", -1)).rows
+    bucketed = with_columns(observations, bucket=floor_div("unix_seconds(ts)", seconds))
+    filled = order_series(bucketed, keys, ["bucket"], per_bucket).with_lags(following=("bucket", -1)).rows
     grid = with_columns(filled, slot="explode(sequence(bucket, coalesce(following - 1, bucket)))")
     start = f"timestamp_seconds(slot * {seconds}) AS bucket_start"
     return grid.selectExpr(*keys, start, "IF(slot = bucket, size, 0) AS n", "y")

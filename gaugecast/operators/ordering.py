@@ -48,6 +48,7 @@ class Series:
     long: DataFrame | None
     short_window: str
     stretch_rows: int
+    long_tasks: int | None = None
 
     @property
     def rows(self) -> DataFrame:
@@ -72,7 +73,7 @@ class Series:
             reach = [0, *(k for _, k in lags.values())]
             copies = overlapping_stretches(rows, self.stretch_rows, back=max(reach), ahead=-min(reach))
             own_rows = f"_stretch = pos div {self.stretch_rows}"
-            return lagged(copies, self._stretch_window).where(own_rows).drop("_stretch")
+            return lagged(self._by_stretch(copies), self._stretch_window).where(own_rows).drop("_stretch")
 
         return self._apply(lambda rows: lagged(rows, self.short_window), in_stretches)
 
@@ -99,7 +100,7 @@ class Series:
             rows = with_columns(rows, _stretch=f"pos div {self.stretch_rows}")
             totals = aggregate(rows, stretch_keys, _total=f"{function}({value})")
             earlier = f"{function}(_total) OVER ({window(self.keys)} ORDER BY _stretch {_BEFORE_HERE}) AS _earlier"
-            local = with_columns(rows, _local=running(self._stretch_window))
+            local = with_columns(self._by_stretch(rows), _local=running(self._stretch_window))
             joined = lookup_join(local, totals.selectExpr(*stretch_keys, earlier), stretch_keys)
             return with_columns(joined, **{name: _CARRY[function]}).drop("_stretch", "_earlier", "_local")
 
@@ -109,6 +110,9 @@ class Series:
     def _stretch_window(self) -> str:
         return f"{window([*self.keys, '_stretch'])} ORDER BY pos"
 
+    def _by_stretch(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.long_tasks, *self.keys, "_stretch") if self.long_tasks else rows
+
     def _apply(self, to_short: Step, to_long: Step | None = None) -> "Series":
         short, long = apply_to_part(self.short, to_short), apply_to_part(self.long, to_long or to_short)
         return replace(self, short=short, long=long)
@@ -117,8 +121,8 @@ class Series:
 def order_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str], reduce: Step | None = None) -> Series:
     """Number the rows of each series by the ``order`` columns, ascending with nulls last.
 
-    Without keys all rows form one sequence. ``reduce`` may first merge rows within a series, for instance those of
-    equal time; for short series it then needs no shuffle of its own.
+    Without keys all rows form one sequence. ``reduce`` may first merge the rows of a series that tie in that order, such
+    as those of equal time; for short series it then needs no shuffle of its own.
 
     The number of tasks follows the number of rows and the length of their keys, which every row carries. Windows spill
     to disk, so a series counts as long only if it would also add half again to an average task.
@@ -140,7 +144,8 @@ def order_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str], red
     elif reduce:
         short = apply_to_part(short, lambda part: part.repartition(*keys))
     if reduce:
-        short, long = apply_to_part(short, reduce), apply_to_part(long, reduce)
+        short = apply_to_part(short, reduce)
+        long = apply_to_part(long, lambda part: _reduce_in_tasks(part, keys, order, reduce, long_tasks))
 
     over = f"{window(keys)} ORDER BY {', '.join(f'{column} NULLS LAST' for column in order)}"
     numbers = {"pos": f"row_number() OVER ({over}) - 1L", "n": f"count(*) OVER ({over} {_WHOLE_SERIES})"}
@@ -150,6 +155,7 @@ def order_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str], red
         long=apply_to_part(long, lambda part: number_by_sorting(part, keys, order, long_tasks)),
         short_window=over,
         stretch_rows=max(1, limit // 8),
+        long_tasks=long_tasks,
     )
 
 
@@ -225,6 +231,17 @@ def union_parts(short: DataFrame | None, long: DataFrame | None) -> DataFrame:
     return short.unionByName(long)
 
 
+def _reduce_in_tasks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], reduce: Step, n_tasks: int | None
+) -> DataFrame:
+    """Merge equally placed rows in so many tasks. Those without a place may be most of a series, and are not dealt."""
+    if not n_tasks or not set(order) <= set(rows.columns):
+        return reduce(rows)
+    is_placed = " AND ".join(f"{column} IS NOT NULL" for column in order)
+    dealt = rows.where(is_placed).repartition(n_tasks, *keys, *order)
+    return reduce(dealt).unionByName(reduce(rows.where(f"NOT ({is_placed})")))
+
+
 def _sort_order(keys: Sequence[str], order: Sequence[str]) -> list[Column]:
     """Where a row was read breaks ties, so that even a mass of identical rows is spread over the ranges."""
     return [F.asc_nulls_last(column) for column in (*keys, *order, "_source")]

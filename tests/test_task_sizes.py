@@ -81,6 +81,24 @@ def test_the_gaps_of_more_series_are_found_by_more_tasks(spark):
     assert_same_rows(gaps.select("series_id", "gap_seconds", "usual_step"), [(k, 20.0, 10.0) for k in range(1200)])
 
 
+def test_gaps_pass_over_repeated_times_without_a_set_of_them(spark):
+    samples = counters(spark, 3)
+    gaps = diagnostics.gaps(samples.union(samples).union(samples), ["series_id"])
+    assert "HashAggregate" not in physical_plan(gaps)
+    assert_same_rows(gaps.select("series_id", "gap_seconds", "usual_step"), [(k, 20.0, 10.0) for k in range(3)])
+
+
+def test_the_stretches_of_longer_series_go_to_more_tasks(spark):
+    samples = counters(spark, 2, 12_000)
+    with settings(spark, {ROWS_PER_TASK: 200}):
+        every_step = diagnostics.gaps(samples, ["series_id"], tolerance=0.5)
+        gains = usage.counter_gains(samples.union(samples), ["series_id"])
+    assert largest_load(every_step, "1") < 2 * SORTED_ROWS
+    assert largest_load(gains, "1") < 2 * SORTED_ROWS
+    assert_same_rows(every_step.groupBy("gap_seconds", "usual_step").count(), [(10.0, 10.0, 23_996), (20.0, 10.0, 2)])
+    assert_same_rows(gains.groupBy("gain").count(), [(1.0, 23_996), (2.0, 2)])
+
+
 def test_only_heavy_traces_are_unpacked_to_be_cut_into_parts(spark):
     sizes = {None: 7, "short": 3}
     rows = [(key, [1000 * k, None, 0], [float(k), 1.0, None]) for key, n in sizes.items() for k in reversed(range(n))]
